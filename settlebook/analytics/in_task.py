@@ -1,0 +1,116 @@
+"""The two sequential searches that run inside tasks, each on a group of bounded size."""
+
+import heapq
+import sys
+from bisect import bisect_left
+from collections import defaultdict, deque
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks receive these functions whole, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _rows(table: pa.Table, *columns: str) -> list[tuple]:
+    return list(zip(*(table[name].to_pylist() for name in columns), strict=True))
+
+
+def pair_nearest(items: pa.Table, reach: int) -> pa.Table:
+    """Pair one customer's bookings and orders, always taking the closest pair that is left."""
+    order_key = ["batch_label", "country", "order_id"]
+    items = items.sort_by([(name, "ascending") for name in ["row_seq", *order_key]])
+    stacks, queues, levels = defaultdict(deque), defaultdict(deque), defaultdict(list)
+    for index, (row_seq, month, cents) in enumerate(_rows(items, "row_seq", "month", "cents")):
+        (queues if row_seq is None else stacks)[month, cents].append(index)
+    for month, cents in sorted(queues):
+        levels[month].append(cents)
+
+    def options(month: int, cents: int):
+        for lane in (month - 1, month):
+            above = bisect_left(levels[lane], cents)
+            for level in levels[lane][max(above - 1, 0) : above + 1]:
+                if abs(level - cents) <= reach:
+                    yield abs(level - cents), queues[lane, level][0], lane, level
+
+    # Each stack waits with a lower bound on its distance, which is checked when its turn comes.
+    waiting = sorted((0, stack[0], place) for place, stack in stacks.items())
+    bookings, orders = [], []
+    while waiting:
+        bound, _, place = heapq.heappop(waiting)
+        if best := min(options(*place), default=None):
+            distance, _, lane, level = best
+            if distance == bound:
+                bookings.append(stacks[place].popleft())
+                orders.append(queues[lane, level].popleft())
+                if not queues[lane, level]:
+                    del levels[lane][bisect_left(levels[lane], level)]
+            if stacks[place]:
+                heapq.heappush(waiting, (distance, stacks[place][0], place))
+
+    booked, owed = (items.take(pa.array(side, pa.int64())) for side in (bookings, orders))
+    keys = {"row_seq": booked["row_seq"], **{name: owed[name] for name in order_key}}
+    return pa.table({**keys, "booked": booked["cents"], "owed": owed["cents"]})
+
+
+def _subset_sums(debts: list[tuple[int, int]], targets: int) -> tuple[int, int]:
+    """Which targets some subset of the debts adds up to, and which of them several subsets do.
+
+    ``debts`` are sorted (cents, copies). Sets of sums are integers with one bit per cent.
+    """
+    reached, repeated, undecided = 1, 0, targets
+    for cents, copies in debts:
+        for _ in range(copies):
+            if cents >= undecided.bit_length():
+                break
+            relevant = (1 << undecided.bit_length()) - 1
+            moved = (reached << cents) & relevant
+            grown = reached | moved, repeated | (reached & moved) | ((repeated << cents) & relevant)
+            if grown == (reached, repeated):
+                break
+            reached, repeated = grown
+            undecided &= ~repeated
+    return reached & targets, repeated & targets
+
+
+def _only_subset(debts: list[tuple[int, int]], target: int) -> list[int]:
+    """The amounts in the one subset that adds up to ``target``. It holds all copies of each."""
+    chosen = []
+    while target:
+        reached = 1
+        for cents, copies in debts:
+            if cents * copies <= target:
+                reached |= (reached << cents * copies) & ((2 << target) - 1)
+            if reached >> target:
+                chosen.append(cents)
+                target -= cents * copies
+                break
+    return chosen
+
+
+def explain_payments(payments: pa.Table, owed: pa.Table) -> pa.Table:
+    """Find the debts of one customer that add up to each amount paid on one day.
+
+    Returns one row per amount and country in which some debts do. Its parts are their amounts,
+    or null if that is possible in several ways.
+    """
+    amounts = payments["paid"].to_pylist()
+    targets = sum(1 << paid for paid in amounts)
+    by_country = defaultdict(list)
+    for country, cents, copies in sorted(_rows(owed, "country", "cents", "count")):
+        by_country[country].append((cents, copies))
+
+    found = []
+    for country, debts in by_country.items():
+        reached, repeated = _subset_sums(debts, targets)
+        for paid in amounts:
+            if reached >> paid & 1:
+                parts = None if repeated >> paid & 1 else _only_subset(debts, paid)
+                found.append({"paid": paid, "country": country, "parts": parts})
+
+    schema = pa.schema({"paid": pa.int64(), "country": pa.string(), "parts": pa.list_(pa.int64())})
+    result = pa.Table.from_pylist(found, schema)
+    group = payments.take(pa.array([0] * len(found), pa.int64()))
+    for name in ("customer_code", "booked_date"):
+        result = result.append_column(name, group[name])
+    return result
