@@ -9,37 +9,33 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_WHITE_SPACE = " \t\n\x0b\f\r"
+# Each pattern admits only a sign, ASCII digits and separators. The cast alone would also accept
+# exponents and the digits of other scripts.
+_STATEMENT_NUMBER = r"\A\s*+([+-]?[0-9]*+[.,]?[0-9]*+)\s*+\z"
+_PAYMENT_NUMBER = r"\A\s*+(,*+[+-]?[0-9,]*+\.?[0-9,]*+)\s*+\z"
+_LEDGER_NUMBER = r"\A\s*+([+-]?[0-9]*+\.?[0-9]*+)\)*+\s*+\z"
 
 # What surrounds the number in a ledger amount: thousands commas, currency marks, and the
 # debris left when UTF-8 currency signs were decoded as ISO-8859-15.
-_LEDGER_NOISE = r",|€|\$|£|Can|Â|¬|â\x82"
-
-
-def _decimal(text: Column, pattern: str = _NUMBER) -> Column:
-    """Cast plain numbers only; the cast alone would also accept exponents and foreign digits."""
-    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(MONEY))
-
-
-def _trim(text: Column) -> Column:
-    return F.btrim(text, F.lit(_WHITE_SPACE))
+_LEDGER_NOISE = r"[,€$£Â¬]|Can|â\x82"
 
 
 def statement_amount(text: Column) -> Column:
     """Read a statement amount, whose decimal mark is a comma or a dot. Null if unreadable."""
-    return _decimal(F.replace(text, F.lit(","), F.lit(".")), rf"\s*+{_NUMBER}\s*+")
+    number = F.regexp_extract(text, _STATEMENT_NUMBER, 1)
+    return F.replace(number, F.lit(","), F.lit(".")).try_cast(MONEY)
 
 
 def payment_amount(text: Column) -> Column:
     """Read a booked amount, in which commas group thousands. Null if unreadable."""
-    return _decimal(F.replace(_trim(text), F.lit(",")))
+    return F.replace(F.regexp_extract(text, _PAYMENT_NUMBER, 1), F.lit(",")).try_cast(MONEY)
 
 
 def ledger_amount(text: Column) -> Column:
     """Read an accounting-style amount such as ``($1,200.50)``. Null if unreadable."""
-    bare = F.rtrim(_trim(F.regexp_replace(text, _LEDGER_NOISE, "")), F.lit(")"))
-    return _decimal(F.regexp_replace(bare, r"\A[(-]{1,2}", "-"))
+    bare, minus = F.regexp_replace(text, _LEDGER_NOISE, ""), F.lit("-")
+    signed = F.replace(F.replace(bare, F.lit("("), minus), F.lit("--"), minus)
+    return F.regexp_extract(signed, _LEDGER_NUMBER, 1).try_cast(MONEY)
 
 
 def cents(amount: Column | str) -> Column:

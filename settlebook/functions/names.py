@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from settlebook.functions.dates import month_of_label, period_name
 from settlebook.rules import DEFAULT_RULES, Rules
 
 
@@ -49,3 +50,8 @@ def batch_folder() -> Column:
         .when(plain.isNull(), "unassigned")
         .otherwise(F.sha1(F.concat(F.sha1("batch_label"), "country")))
     )
+
+
+def period_folder() -> Column:
+    """The folder name for the period of a row's batch."""
+    return F.coalesce(period_name(month_of_label()), F.lit("none"))

@@ -42,7 +42,7 @@ def sum_check_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     close = open_close(spark, data_dir).keep_journal_sources()
     settings = (close.inputs[name] for name in ("products", "fee_accounts", "brand_accounts"))
     unposted = ledger.unposted_amounts(
-        close.statement, close.fee_summary, close.order_customers, *settings
+        close.statement, close.fee_summary, close.order_customers, *settings, close.rules
     )
     return ledger.sum_check_bridge(close.checks, unposted)
 
@@ -50,12 +50,15 @@ def sum_check_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def miscounted_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the payments and refunds that the close does not count exactly once."""
     close = open_close(spark, data_dir)
-    return bookings.miscounted_bookings(close.bookings, close.order_components, close.statement)
+    return bookings.miscounted_bookings(
+        close.bookings, close.order_components, close.statement, close.rules
+    )
 
 
 def duplicate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List bookings that repeat another within three days, and were probably entered twice."""
-    return bookings.duplicate_bookings(open_close(spark, data_dir).bookings)
+    close = open_close(spark, data_dir)
+    return bookings.duplicate_bookings(close.bookings, rules=close.rules)
 
 
 def commission_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:

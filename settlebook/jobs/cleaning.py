@@ -13,7 +13,8 @@ from settlebook.terms import BATCH
 
 def normalize_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what is left of each seller SKU once its prefixes and suffixes are stripped."""
-    return skus.normalize_skus(drop_header_echoes(Inputs(spark, data_dir)["statement_lines"]))
+    close = open_close(spark, data_dir)
+    return skus.normalize_skus(close.statement, close.rules)
 
 
 def clean_statement_skus(

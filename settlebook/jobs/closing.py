@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.money import total
-from settlebook.jobs.context import open_close
+from settlebook.jobs.context import open_close, statement_records
 from settlebook.plans.close import CloseOptions
 from settlebook.plans.deliveries import close_delivery
 from settlebook.plans.late_payments import StoredReconciliation
@@ -17,7 +17,6 @@ from settlebook.plans.run import CloseRun, run_close
 from settlebook.session import concurrently
 from settlebook.sources.inputs import Inputs
 from settlebook.sources.scratch import output_folder
-from settlebook.sources.statement_files import parse_statement_files
 from settlebook.sources.tables import save
 from settlebook.terms import BATCH, BATCH_ORDER, PAYMENT_JOURNAL
 
@@ -56,8 +55,7 @@ def close_from_files(
 ) -> DataFrame:
     """Close the delivered statement files, after updating the ERP tables from their exports."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    records = parse_statement_files(inputs["statement_files"])
-    summary = close_delivery(inputs, records, inputs["erp_files"], folder.path)
+    summary = close_delivery(inputs, statement_records(inputs), inputs["erp_files"], folder.path)
     return summary.select(*_CLOSE_FIGURES)
 
 
@@ -86,7 +84,7 @@ def reclose_after_late_payments(
     """Apply new payment exports to a stored close, and list the orders that they change."""
     close = open_close(spark, data_dir)
     return (
-        StoredReconciliation(output_folder(spark, output_dir))
+        StoredReconciliation(output_folder(spark, output_dir), close.rules)
         .start_from(close)
         .apply(close.inputs["erp_files"], close.bookings)
         .select(*BATCH_ORDER, "old_delta", "old_tier", "sale", "credit", "delta", "tier")

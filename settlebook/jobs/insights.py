@@ -11,13 +11,14 @@ from settlebook.operators import fees
 
 def lifetime_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each order over all periods, to tell timing differences from real ones."""
-    return variances.lifetime_reconciliation(open_close(spark, data_dir).reconciliation)
+    close = open_close(spark, data_dir)
+    return variances.lifetime_reconciliation(close.reconciliation, close.rules)
 
 
 def open_variance_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how old the variances are that no later period has cleared."""
     close = open_close(spark, data_dir)
-    lifetime = variances.lifetime_reconciliation(close.reconciliation)
+    lifetime = variances.lifetime_reconciliation(close.reconciliation, close.rules)
     return variances.variance_aging(lifetime, close.statement)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.jobs.context import open_close
+from settlebook.jobs.context import open_close, statement_records
 from settlebook.operators import amounts
 from settlebook.operators.keyed import union_tables
 from settlebook.operators.merges import CATALOGUE_VALUES
@@ -13,7 +13,7 @@ from settlebook.plans import deliveries
 from settlebook.sources import delimited, erp_exports
 from settlebook.sources.inputs import Inputs
 from settlebook.sources.scratch import output_folder
-from settlebook.sources.statement_files import CONSOLIDATED_COLUMNS, parse_statement_files
+from settlebook.sources.statement_files import CONSOLIDATED_COLUMNS
 from settlebook.sources.tables import save
 from settlebook.terms import BATCH
 
@@ -29,7 +29,7 @@ def consolidate_statements(
 
     Columns are matched by header name, and a file's folder gives its period and country.
     """
-    records = parse_statement_files(Inputs(spark, data_dir)["statement_files"])
+    records = statement_records(Inputs(spark, data_dir))
     lines = deliveries.load_statements(records, output_folder(spark, output_dir))
     return lines.select(*CONSOLIDATED_COLUMNS)
 
@@ -47,9 +47,9 @@ def load_erp_payments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn the ERP's payment reports, which begin with title rows, into a table of bookings."""
-    files = Inputs(spark, data_dir)["erp_files"]
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     fields = ("customer_name", "customer_code", "memo", "doc_type", "amount")
-    return deliveries.load_payments(files, output_folder(spark, output_dir)).select(
+    return deliveries.load_payments(inputs["erp_files"], folder, inputs.rules).select(
         "path", "record_no", *fields, _amount_rejected(), "account_id"
     )
 
@@ -83,7 +83,7 @@ def merge_statement_deliveries(
     stored = deliveries.StoredStatement(output_folder(spark, output_dir))
     return (
         stored.start_from(inputs["statement_lines"])
-        .merge(parse_statement_files(inputs["statement_files"]))
+        .merge(statement_records(inputs))
         .select(*BATCH, "settlement_id", "action", "source_path", "line_count", "amount", "payout")
     )
 
@@ -116,7 +116,7 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records of all delivered files that a load would leave out, with the reason."""
     inputs = Inputs(spark, data_dir)
     rejected = {
-        "statements": delimited.set_aside(parse_statement_files(inputs["statement_files"])),
+        "statements": delimited.set_aside(statement_records(inputs)),
         **{export.name: export.quarantine(inputs["erp_files"]) for export in erp_exports.EXPORTS},
     }
     return union_tables(

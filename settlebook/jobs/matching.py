@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.analytics import allocation, lump_payments, master_data, typos
 from settlebook.jobs.context import open_close
-from settlebook.operators.triage import red_orders
 from settlebook.sources.inputs import Inputs
 
 
 def allocate_unreferenced_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose for bookings without an order id the red order that each would clear best."""
     close = open_close(spark, data_dir)
-    return allocation.allocate_bookings(red_orders(close.reconciliation), close.bookings)
+    return allocation.allocate_bookings(close.exceptions, close.bookings, close.rules)
 
 
 def match_lump_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the unpaid orders that add up to a payment without an order id."""
     close = open_close(spark, data_dir)
     unpaid = lump_payments.unpaid_orders(close.reconciliation, close.statement)
-    return lump_payments.match_lump_payments(unpaid, close.bookings)
+    return lump_payments.match_lump_payments(unpaid, close.bookings, rules=close.rules)
 
 
 def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

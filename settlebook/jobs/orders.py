@@ -39,9 +39,9 @@ def reconcile_us_sales_tax(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_red_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the red orders come out if both their payments and their refunds are counted."""
-    red = triage.red_orders(open_close(spark, data_dir).reconciliation)
-    retried = reconcile.retry_red_matches(red.withColumn("first_delta", F.col("delta")))
-    return triage.with_reason(retried).select(
+    close = open_close(spark, data_dir)
+    red = triage.red_orders(close.reconciliation).withColumn("first_delta", F.col("delta"))
+    return triage.with_reason(reconcile.retry_red_matches(red, close.rules), close.rules).select(
         *BATCH_ORDER, "first_delta", "sale", "credit", "delta", "tier", "reason"
     )
 
@@ -51,7 +51,7 @@ def match_refunds_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     close = open_close(spark, data_dir)
     lacking = materialize(close.reconciliation.where(reconcile.lacks_refund()))
     matched = reconcile.match_refunds_by_customer(
-        lacking.withColumn("first_delta", F.col("delta")), close.bookings
+        lacking.withColumn("first_delta", F.col("delta")), close.bookings, close.rules
     )
     return matched.withColumnRenamed("refund_status", "status").select(
         *BATCH_ORDER, "customer_code", "status", "first_delta", "credit", "delta", "tier"

@@ -37,6 +37,18 @@ def _spelling(description: Column | str) -> Column:
     return F.regexp_replace(F.lower(description), r"[^\p{L}\p{N}]+", "")
 
 
+def _known_spellings(fee_accounts: DataFrame) -> DataFrame:
+    """The verdict for each spelling whose mapped descriptions all post to one account."""
+    verdict = F.struct(
+        F.min("account_id").alias("label"),
+        F.lit(1.0).alias("confidence"),
+        F.concat(F.lit("spelled like: "), F.min("amount_description")).alias("evidence"),
+    )
+    return fee_accounts.groupBy(_spelling("amount_description").alias("spelling")).agg(
+        F.when(F.min("account_id") == F.max("account_id"), verdict).alias("respelled")
+    )
+
+
 def _describe_fees(lines: DataFrame) -> DataFrame:
     """One row per description: its lines, their sum, and the types it is usually listed under."""
     usual = F.max(F.struct("line_count", "amount_type", "transaction_type"))
@@ -60,11 +72,11 @@ def suggest_accounts(
     """Propose a ledger account for each unmapped fee, from its wording and its statement types.
 
     Each mapped description is one example, so that a fee on every order does not outvote the
-    rare ones. The components of an order are not fees and get no proposal, however spelled.
+    rare ones. A mere respelling of a mapped description gets its account outright. The components
+    of an order are not fees and get no proposal, however spelled.
     """
     description = "amount_description"
     features = F.concat(
-        tagged("spelled like", F.array(_spelling(description))),
         tagged("word", words(description)),
         tagged("amount type", F.array("amount_type")),
         tagged("listed under", F.array(F.concat_ws(" / ", "transaction_type", "amount_type"))),
@@ -79,10 +91,15 @@ def suggest_accounts(
         described.where(is_mapped), described.where(~is_mapped & ~is_component), description
     )
     # Without any evidence the commonest account would be a blind guess, so none is proposed.
-    account_id = F.when(F.col("evidence").isNotNull(), F.col("label"))
+    voted = F.when(F.col("evidence").isNotNull(), F.struct("label", "confidence", "evidence"))
     proposal = ("account_id", "account_name", "confidence", "evidence")
     return (
-        proposals.withColumn("account_id", account_id)
+        proposals.withColumn("spelling", _spelling(description))
+        .join(_known_spellings(fee_accounts), "spelling", "left")
+        .withColumn("verdict", F.coalesce("respelled", voted))
+        .select(description, "line_count", "amount", "verdict.*")
+        .withColumnRenamed("label", "account_id")
+        .fillna({"confidence": 0.0})
         .join(ledger_accounts, "account_id", "left")
         .select(description, *proposal, "line_count", "amount")
     )

@@ -35,7 +35,7 @@ def learn_votes(examples: DataFrame) -> DataFrame:
     """From examples with label and features, one row per feature: its label and weight.
 
     The weight is how much seeing the feature lowers the chance that its label is wrong, as a
-    logarithm. Features that tell nothing are left out.
+    logarithm. Features that tell nothing, or are torn between two labels, are left out.
     """
     example_count = examples.agg(F.count("*")).scalar()
     priors = examples.groupBy("label").agg((F.count("*") / example_count).alias("prior"))
@@ -46,9 +46,11 @@ def learn_votes(examples: DataFrame) -> DataFrame:
         .groupBy("feature")
         .agg(
             F.min_by("label", F.struct(-F.col("count"), "label")).alias("label"),
+            F.max_by("label", F.struct("count", "label")).alias("last_of_tied"),
             F.max("count").alias("hits"),
             F.sum("count").alias("seen"),
         )
+        .where(F.col("label") == F.col("last_of_tied"))
     )
     prior = F.col("prior")
     precision = (F.col("hits") + prior * _PRIOR_EXAMPLES) / (F.col("seen") + _PRIOR_EXAMPLES)

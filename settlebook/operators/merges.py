@@ -103,7 +103,7 @@ def refresh_lookup(
     'inserted', 'updated' if a ``compared`` column changed, or 'unchanged'. As keys no longer
     repeat, row_seq decides nothing any more, and is 0 for inserted rows.
     """
-    values = [name for name in stored.columns if name not in (key, "row_seq")]
+    values = [name for name in stored.columns if name != key and name in delivered.columns]
     before = first_per_key(
         stored.dropna(subset=[key]).select(key, "row_seq", F.struct(*values).alias("previous")),
         [key],

@@ -21,7 +21,6 @@ from settlebook.operators import (
     triage,
 )
 from settlebook.operators.keyed import union_tables
-from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.session import concurrently
 from settlebook.sources.inputs import Inputs
 from settlebook.sources.scratch import materialize
@@ -78,15 +77,11 @@ class Close:
     """
 
     def __init__(
-        self,
-        inputs: Inputs,
-        options: CloseOptions = DEFAULT_OPTIONS,
-        rules: Rules = DEFAULT_RULES,
-        store: Store = _in_scratch,
+        self, inputs: Inputs, options: CloseOptions = DEFAULT_OPTIONS, store: Store = _in_scratch
     ):
         self.inputs = inputs
         self.options = options
-        self.rules = rules
+        self.rules = inputs.rules
         self.kept: dict[str, DataFrame] = {}
         self._store = store
 
@@ -172,12 +167,16 @@ class Close:
         summed = reconcile.sum_components(self.lines, self.rules)
         return reconcile.with_known_customer(summed, self.order_customers)
 
+    @_table
+    def booked_tax(self) -> DataFrame:
+        """The sales tax that the ERP holds for each order."""
+        return reconcile.tax_totals(self.erp_lines, self.rules)
+
     @_table
     def first_match(self) -> DataFrame:
         """Each order against the bookings that name it, before any optional second pass."""
         booked = reconcile.booking_totals(self.bookings)
-        booked_tax = reconcile.tax_totals(self.erp_lines, self.rules)
-        return reconcile.reconcile(self.order_components, booked, booked_tax, self.rules)
+        return reconcile.reconcile(self.order_components, booked, self.booked_tax, self.rules)
 
     @_table
     def reconciliation(self) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.money import total
@@ -31,8 +31,7 @@ DOCUMENT_PARTITIONS = 1024
 
 def _from_no_file(rows: DataFrame) -> DataFrame:
     """Mark lines that were stored before any delivery; every file is newer than they are."""
-    unknown = F.lit(None)
-    return rows.withColumns({"path": unknown.cast("string"), "modified_at": unknown.cast("timestamp")})
+    return rows.selectExpr("*", "string(NULL) AS path", "timestamp(NULL) AS modified_at")
 
 
 def load_statements(records: DataFrame, folder: Folder) -> DataFrame:
@@ -62,38 +61,45 @@ def load_statements(records: DataFrame, folder: Folder) -> DataFrame:
     return lines
 
 
-def load_export(export: Export, rows: DataFrame, files: DataFrame, folder: Folder) -> DataFrame:
+def _load_export(export: Export, rows: DataFrame, files: DataFrame, folder: Folder) -> DataFrame:
     """Write the table made from one kind of export, and quarantine the records it leaves out."""
-    table, _ = concurrently(
+    table = export_table(export, folder)
+    concurrently(
         folder.spark,
         [
-            lambda: save(rows, folder / f"erp/{export.name}"),
+            lambda: table.rewrite(rows, {"current"}, bulk=True),
             lambda: save(export.quarantine(files), folder / "quarantine" / export.name),
         ],
     )
-    return table
+    return table.read()
+
+
+def export_table(export: Export, folder: Folder) -> PartitionedTable:
+    """Where a kind of export is loaded to. It has one partition, to be exchanged as a whole."""
+    return PartitionedTable(folder / "erp" / export.name, "version", lambda: F.lit("current"))
 
 
 def load_orders(files: DataFrame, folder: Folder) -> DataFrame:
     """Load the order exports as they are, overlaps included."""
-    return load_export(erp_exports.ORDERS, erp_exports.read_order_lines(files), files, folder)
+    return _load_export(erp_exports.ORDERS, erp_exports.read_order_lines(files), files, folder)
 
 
 def load_payments(files: DataFrame, folder: Folder, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Load the payment exports."""
-    return load_export(erp_exports.PAYMENTS, erp_exports.read_bookings(files, rules), files, folder)
+    bookings = erp_exports.read_bookings(files, rules)
+    return _load_export(erp_exports.PAYMENTS, bookings, files, folder)
 
 
 def load_products(products: DataFrame, files: DataFrame, folder: Folder) -> DataFrame:
-    """Write the catalogue that results from upserting the product exports into ``products``."""
+    """Upsert the product exports into ``products``, which may be an earlier result, and save it."""
     refreshed = merges.refresh_catalogue(products, erp_exports.PRODUCTS.read(files))
-    return load_export(erp_exports.PRODUCTS, refreshed, files, folder)
+    return _load_export(erp_exports.PRODUCTS, refreshed, files, folder)
 
 
 def load_customers(customer_ids: DataFrame, files: DataFrame, folder: Folder) -> DataFrame:
-    """Write the lookup that results from upserting the customer exports into ``customer_ids``."""
+    """Like ``load_products``, for the customer exports and the lookup of internal ids."""
     refreshed = merges.refresh_customer_ids(customer_ids, erp_exports.CUSTOMERS.read(files))
-    return load_export(erp_exports.CUSTOMERS, refreshed, files, folder)
+    return _load_export(erp_exports.CUSTOMERS, refreshed, files, folder)
 
 
 def merge_groups(table: PartitionedTable, delivered: DataFrame, key: str, number: str) -> DataFrame:
@@ -201,11 +207,10 @@ def _current_orders(erp_orders: DataFrame, files: DataFrame, folder: Folder) ->
     return numbered.unionByName(merges.surviving_lines(stored, replacements, "doc_id"))
 
 
-def _current_bookings(
-    erp_payments: DataFrame, files: DataFrame, folder: Folder, rules: Rules
-) -> DataFrame:
-    stored = amounts.read_payment_amounts(erp_payments)
-    added = merges.with_row_seq(load_payments(files, folder, rules), "record_no", after=stored)
+def _current_bookings(inputs: Inputs, files: DataFrame, folder: Folder) -> DataFrame:
+    stored = amounts.read_payment_amounts(inputs["erp_payments"])
+    delivered = load_payments(files, folder, inputs.rules)
+    added = merges.with_row_seq(delivered, "record_no", after=stored)
     return union_tables(stored, added).select(stored.columns)
 
 
@@ -222,35 +227,33 @@ def close_delivery(
     erp_files: DataFrame,
     output_dir: str,
     options: CloseOptions = DEFAULT_OPTIONS,
-    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Close parsed statement files against the stored ERP tables, updated from ``erp_files``."""
     folder = Folder(stored.spark, output_dir)
     loads = {
         "statement_lines": lambda: as_statement_lines(load_statements(statement_records, folder)),
         "erp_orders": lambda: _current_orders(stored["erp_orders"], erp_files, folder),
-        "erp_payments": lambda: _current_bookings(stored["erp_payments"], erp_files, folder, rules),
+        "erp_payments": lambda: _current_bookings(stored, erp_files, folder),
         "products": lambda: load_products(stored["products"], erp_files, folder),
         "customer_ids": lambda: load_customers(stored["customer_ids"], erp_files, folder),
     }
     stored.validate("erp_orders", "erp_payments", "products", "customer_ids")
     current = dict(zip(loads, concurrently(stored.spark, loads.values()), strict=True))
-    return run_close(stored.replacing(**current), output_dir, options, rules)
+    return run_close(stored.replacing(**current), output_dir, options)
 
 
 def close_delivery_folder(
-    spark: SparkSession,
+    stored: Inputs,
     delivery_dir: str,
-    data_dir: str,
     output_dir: str,
     options: CloseOptions = DEFAULT_OPTIONS,
-    rules: Rules = DEFAULT_RULES,
     fallback_batch: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Close the statements below ``delivery_dir``, with the ERP exports found there.
 
-    ``data_dir`` holds the stored ERP tables and the settings tables.
+    Statements outside a batch folder are closed as ``fallback_batch``, if that is given.
     """
+    spark, rules = stored.spark, stored.rules
     records = statement_files.read_statement_folder(spark, delivery_dir, rules, fallback_batch)
     erp_files = delimited.read_files(spark, delivery_dir, "*.csv")
-    return close_delivery(Inputs(spark, data_dir), records, erp_files, output_dir, options, rules)
+    return close_delivery(stored, records, erp_files, output_dir, options)

@@ -14,12 +14,11 @@ from pyspark.sql.types import StructType
 from settlebook.operators import amounts, controls, customers, fees, triage
 from settlebook.plans.close import DEFAULT_OPTIONS, Close, CloseOptions
 from settlebook.plans.reports import REPORTS
-from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.session import concurrently
 from settlebook.sources import import_files
 from settlebook.sources.folders import Folder
 from settlebook.sources.inputs import Inputs
-from settlebook.sources.tables import PartitionedTable, save
+from settlebook.sources.tables import PartitionedTable, save, table_by_period
 from settlebook.terms import BATCH, FEE_JOURNAL, PAYMENT_JOURNAL
 
 log = logging.getLogger(__name__)
@@ -77,20 +76,21 @@ class CloseRun:
         inputs: Inputs,
         output_dir: str,
         options: CloseOptions = DEFAULT_OPTIONS,
-        rules: Rules = DEFAULT_RULES,
         resume: bool = False,
     ):
         self.folder = Folder(inputs.spark, output_dir)
-        self.close = Close(inputs, options, rules, store=self._stage)
+        self.close = Close(inputs, options, store=self._stage)
         self._enriched = PartitionedTable(self.folder / "enriched_statement")
-        self._progress = Progress(self.folder / "_progress", repr((options, rules)), resume)
+        self._progress = Progress(self.folder / "_progress", repr((options, inputs.rules)), resume)
         self._scope: set[str] = set()
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name == "enriched":
             return self._enriched_stage(build)
         saved = self.folder / "_stages" / name
-        schema = self._progress.once(f"stages/{name}", lambda: save(build(), saved).schema.jsonValue())
+        schema = self._progress.once(
+            f"stages/{name}", lambda: save(build(), saved).schema.jsonValue()
+        )
         return saved.spark.read.schema(StructType.fromJson(schema)).parquet(saved.path)
 
     def _enriched_stage(self, build: Callable[[], DataFrame]) -> DataFrame:
@@ -113,7 +113,7 @@ class CloseRun:
             close.keep("first_match")
         close.keep("reconciliation", "fee_summary", "item_fees", "clawbacks")
         close.keep("payment_journal", "fee_journal", "return_lines")
-        close.keep("draft_checks")
+        close.keep("draft_checks", "unmatched_principals")
         if options.correct:
             close.keep("journals").keep("checks")
         return self
@@ -126,7 +126,7 @@ class CloseRun:
             import_files.write_journal(close.stamped_journals, name, folder / "journals", scope)
 
         def by_batch(place: str, rows: Callable[[Close], DataFrame]) -> None:
-            PartitionedTable(folder / place).write(rows(close), scope)
+            table_by_period(folder / place).replace(close.payouts.select(*BATCH), rows(close))
 
         def whole(place: str, rows: Callable[[Close], DataFrame]) -> None:
             save(rows(close), folder / place)
@@ -183,11 +183,10 @@ def run_close(
     inputs: Inputs,
     output_dir: str,
     options: CloseOptions = DEFAULT_OPTIONS,
-    rules: Rules = DEFAULT_RULES,
     resume: bool = False,
 ) -> DataFrame:
     """Close the batches of a statement, write all outputs, and return one row per batch.
 
     With ``resume``, the steps that the last run in this folder finished are not done again.
     """
-    return CloseRun(inputs, output_dir, options, rules, resume).compute().publish().close.summary
+    return CloseRun(inputs, output_dir, options, resume).compute().publish().close.summary

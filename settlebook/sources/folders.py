@@ -49,15 +49,20 @@ class Folder:
         finally:
             stream.close()
 
-    def read_note(self, name: str) -> Any:
-        """Load a JSON document, or None if it is absent or was cut off while being written."""
+    def read_text(self, name: str) -> str | None:
+        """The content of a small UTF-8 file, or None if it is absent."""
         file_system, location = self._locate(name)
         if not file_system.exists(location):
             return None
         stream = file_system.open(location)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
-        except json.JSONDecodeError:
-            return None
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def read_note(self, name: str) -> Any:
+        """Load a JSON document, or None if it is absent or was cut off while being written."""
+        try:
+            return json.loads(self.read_text(name) or "null")
+        except json.JSONDecodeError:
+            return None

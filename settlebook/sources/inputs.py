@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.session import concurrently
+from settlebook.sources.folders import Folder
 from settlebook.terms import STATEMENT_FIELDS
 
 _FILES = "path string, modified_at timestamp, content binary"
@@ -47,15 +51,23 @@ class Inputs:
     """The input tables by name, as in ``inputs["products"]``.
 
     A table is the DataFrame given under its name, or else ``<data_dir>/<name>.parquet``. It is
-    opened on first use, so a job needs only the tables that it reads.
+    opened on first use, so a job needs only the tables that it reads. Likewise the rules are the
+    given ones, or those in ``<data_dir>/rules.json``, or the defaults.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str | None = None, **tables: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str | None = None,
+        rules: Rules | None = None,
+        **tables: DataFrame,
+    ):
         unknown = sorted(tables.keys() - SCHEMAS.keys())
         if unknown:
             raise InputError(f"unknown input tables: {', '.join(unknown)}")
         self.spark = spark
         self.data_dir = data_dir
+        self.rules = rules or self._stored_rules()
         self._given = tables
         self._opened = dict(tables)
 
@@ -64,6 +76,10 @@ class Inputs:
             self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
         return self._opened[name]
 
+    def _stored_rules(self) -> Rules:
+        text = self.data_dir and Folder(self.spark, self.data_dir).read_text("rules.json")
+        return Rules.from_dict(json.loads(text)) if text else DEFAULT_RULES
+
     def _path(self, name: str) -> str:
         if self.data_dir is None:
             raise InputError(f"the input table {name} was not given")
@@ -71,9 +87,17 @@ class Inputs:
 
     def replacing(self, **tables: DataFrame) -> Inputs:
         """These inputs with some tables exchanged."""
-        return Inputs(self.spark, self.data_dir, **{**self._given, **tables})
+        return Inputs(self.spark, self.data_dir, self.rules, **{**self._given, **tables})
+
+    def has(self, name: str) -> bool:
+        """Whether a table was given or lies in the folder."""
+        return name in self._given or (
+            self.data_dir is not None and Folder(self.spark, self.data_dir).holds(f"{name}.parquet")
+        )
 
     def _missing_columns(self, name: str) -> list[str]:
+        if not self.has(name):
+            return [f"{name}.*"]
         table = self._given.get(name) or self.spark.read.parquet(self._path(name))
         declared = StructType.fromDDL(SCHEMAS[name]).names
         return [f"{name}.{column}" for column in declared if column not in table.columns]

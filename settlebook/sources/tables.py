@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from settlebook.functions.names import batch_folder
+from settlebook.functions.names import batch_folder, period_folder
 from settlebook.sources.folders import Folder
 
 # The partitions that a write is responsible for. None stands for all of them.
@@ -115,12 +113,14 @@ class PartitionedTable:
         return self
 
     def rewrite(self, rows: DataFrame, scope: Collection[str], bulk: bool = False) -> None:
-        """Like ``write``, for rows that are computed from this very table.
+        """Like ``write``, for rows that may be computed from this very table.
 
         They are saved beside it first. If the job stops while partitions are being exchanged,
         the next ``read`` completes the exchange, so no row is lost or left half replaced.
         """
-        if scope:
+        if not self.exists():
+            self.write(rows, scope, bulk)
+        elif scope:
             save(rows, self.folder / "_pending")
             note = {"scope": sorted(scope), "bulk": bulk, "schema": rows.schema.jsonValue()}
             self.folder.write_note(_PENDING_NOTE, note)
@@ -133,17 +133,20 @@ class PartitionedTable:
             self.write(reader.parquet((self.folder / "_pending").path), note["scope"], note["bulk"])
             self.folder.write_note(_PENDING_NOTE, None)
 
-    def upsert(self, changes: DataFrame, key: Sequence[str], keep: Column | None = None) -> None:
-        """Insert or replace rows by key, rewriting only the partitions that they are in.
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Exchange the stored rows that match a row of ``keys`` for ``rows``.
 
-        A change that fails ``keep`` removes its row. The key must determine the partition.
-        ``changes`` is read several times, and applying it twice does no harm.
+        That inserts, updates and removes, and doing it twice does no harm. The keys must determine
+        the partition, and only their partitions are rewritten.
         """
-        surviving = changes if keep is None else changes.where(keep)
         if not self.exists():
-            self.write(surviving)
+            self.write(rows)
             return
-        scope = self.partitions_of(changes)
-        stored = self.read(scope)
-        same_key = reduce(and_, (stored[name].eqNullSafe(changes[name]) for name in key))
-        self.rewrite(stored.join(changes, same_key, "left_anti").unionByName(surviving), scope)
+        scope = self.partitions_of(keys)
+        others = self.read(scope).join(keys, keys.columns, "left_anti")
+        self.rewrite(rows.unionByName(others), scope)
+
+
+def table_by_period(folder: Folder) -> PartitionedTable:
+    """A table for results that are too small to deserve a file per batch."""
+    return PartitionedTable(folder, "period", period_folder)

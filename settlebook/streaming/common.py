@@ -12,7 +12,7 @@ from settlebook.functions.names import batch_folder
 from settlebook.sources import delimited
 from settlebook.sources.folders import Folder
 from settlebook.sources.inputs import SCHEMAS
-from settlebook.sources.tables import PartitionedTable
+from settlebook.sources.tables import PartitionedTable, save
 
 # The arguments of DataStreamWriter.trigger, such as {"processingTime": "1 minute"}.
 Trigger = Mapping[str, Any]
@@ -72,23 +72,16 @@ def on_each_delivery(
 
     After a stop it may get the last delivery again, so it must be safe to repeat.
     """
-
-    def with_cached_rows(changes: DataFrame, delivery: int) -> None:
-        changes.persist()
-        try:
-            changes.count()
-            action(changes, delivery)
-        finally:
-            changes.unpersist()
-
-    writer = _writer(rows, folder, name, trigger)
-    return writer.outputMode("update").foreachBatch(with_cached_rows).start()
+    return _writer(rows, folder, name, trigger).outputMode("update").foreachBatch(action).start()
 
 
 def upsert_into(
     totals: DataFrame, table: PartitionedTable, key: Sequence[str], trigger: Trigger
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate, by writing the rows that each delivery changes."""
-    return on_each_delivery(
-        totals, table.folder, "totals", trigger, lambda changes, _: table.upsert(changes, key)
-    )
+    """Keep a table equal to a streaming aggregate, by writing the rows that a delivery changes."""
+
+    def upsert(changes: DataFrame, _delivery: int) -> None:
+        saved = save(changes, table.folder / "_changes")
+        table.replace(saved.select(*key), saved)
+
+    return on_each_delivery(totals, table.folder, "totals", trigger, upsert)

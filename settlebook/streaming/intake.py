@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from settlebook.functions.money import total
+from settlebook.functions.money import MONEY, total
 from settlebook.operators.amounts import read_statement_amounts
 from settlebook.operators.statement import drop_header_echoes
 from settlebook.rules import DEFAULT_RULES, Rules
@@ -54,8 +54,10 @@ def start_deduplication(
 
 
 def _control_totals(table: Folder, keys: Sequence[str]) -> DataFrame:
+    columns = [*(f"{key} string" for key in keys), f"amount {MONEY}", f"total_amount {MONEY}"]
     return (
-        table.spark.read.parquet(table.path)
+        table.spark.read.schema(", ".join(columns))
+        .parquet(table.path)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("line_count"),

@@ -18,15 +18,14 @@ from settlebook.operators.keyed import union_tables
 from settlebook.operators.statement import typed_lines
 from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.sources.folders import Folder
-from settlebook.sources.tables import PartitionedTable, save
+from settlebook.sources.tables import PartitionedTable, save, table_by_period
 from settlebook.streaming.common import CATCH_UP, Trigger, on_each_delivery
-from settlebook.streaming.totals import batch_period
 from settlebook.terms import BATCH_ORDER, COMPONENTS, EXACT
 
 
 def open_items_table(folder: Folder) -> PartitionedTable:
     """The open items that ``start_reconciliation`` maintains."""
-    return PartitionedTable(folder / "open_items", "period", batch_period)
+    return table_by_period(folder / "open_items")
 
 
 def _movements(arrivals: DataFrame, rules: Rules) -> DataFrame:
@@ -82,7 +81,8 @@ def start_reconciliation(
         added = save(_movements(rows, rules), history / f"delivery={delivery}")
         stored = folder.spark.read.schema(added.schema).parquet(history.path)
         touched = stored.join(added.select("order_id"), "order_id", "left_semi")
-        changes = _reconcile_movements(touched, order_customers, booked_tax, rules)
-        table.upsert(save(changes, folder / "_changes"), BATCH_ORDER, F.col("tier") != EXACT)
+        orders = _reconcile_movements(touched, order_customers, booked_tax, rules)
+        changes = save(orders, table.folder / "_changes")
+        table.replace(changes.select(*BATCH_ORDER), changes.where(F.col("tier") != EXACT))
 
     return [on_each_delivery(arrivals, folder, "open_items", trigger, apply)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,7 @@ from settlebook.functions.money import total
 from settlebook.operators import fees, skus
 from settlebook.operators.statement import amount_lines, typed_lines
 from settlebook.sources.folders import Folder
-from settlebook.sources.tables import PartitionedTable
+from settlebook.sources.tables import PartitionedTable, table_by_period
 from settlebook.streaming.common import CATCH_UP, Trigger, append_to, upsert_into
 from settlebook.terms import BATCH, CORPORATE, MULTI_BRAND, REVENUE_TYPES
 
@@ -20,14 +20,9 @@ DAY_KEY = ("country", "posted_day")
 UNDATED = "quarantine/undated_amounts"
 
 
-def batch_period() -> Column:
-    """The period of a row's batch, as a folder name."""
-    return F.coalesce(period_name(month_of_label()), F.lit("none"))
-
-
 def accruals_table(folder: Folder) -> PartitionedTable:
     """The fee totals that ``start_fee_accruals`` maintains."""
-    return PartitionedTable(folder / "fee_accruals", "period", batch_period)
+    return table_by_period(folder / "fee_accruals")
 
 
 def proceeds_table(folder: Folder) -> PartitionedTable:
