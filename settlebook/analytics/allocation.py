@@ -4,14 +4,18 @@ Pairs are taken greedily: the smallest residual first, then the lowest booking,
 order. The possible pairs are never listed, because a booking can only want the nearest amount
 below or above its own.
 
-A customer whose open items fit a task is solved there in one go. A larger one, such as a guest
-account, is thinned by Spark passes that take all the pairs which nothing else can get in the way
-of, until the rest fits a task or no pair is left. Both ways give the same pairs.
+No task gets more than a set number of items, and the pairs do not depend on that number:
+
+* A customer whose open items fit a task is solved there in one go.
+* A larger one, such as a guest account, is solved in passes, in portions that fit (``_portions``).
+* Where ties leave no such portion, as with very many equal amounts, a pass pairs bookings and
+  orders off by rank, in a join (``_certain_pairs``).
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +30,12 @@ from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.sources.scratch import materialize
 from settlebook.terms import BATCH, BATCH_ORDER
 
-MAX_TASK_ITEMS = 200_000
+MAX_TASK_ITEMS = 500_000
 
 # An open item is a booking, with row_seq, or an order, with its batch and order_id. Both have
 # customer_code, month and cents. Items that agree in these three are at the same place.
 _PLACE = ["customer_code", "month", "cents"]
+_SIDED_PLACE = [*_PLACE, "is_order"]
 
 # A lane holds the orders of one month and the bookings that may pair with them.
 _LANE = ["customer_code", "lane"]
@@ -39,9 +44,7 @@ _LANE = ["customer_code", "lane"]
 # and at one or two amounts.
 _POOL = ["customer_code", "pool"]
 
-_PAIR_SCHEMA = (
-    "row_seq bigint, batch_label string, country string, order_id string, booked bigint, owed bigint"
-)
+_PAIRS = "row_seq long, batch_label string, country string, order_id string, booked long, owed long"
 
 
 def _neighbours(points: DataFrame, marks: DataFrame, reach: int) -> DataFrame:
@@ -116,7 +119,7 @@ def _certain_pairs(items: DataFrame, reach: int) -> DataFrame:
     Within an open pool the n-th booking gets the n-th order, so any number of equal amounts is
     settled in a single pass.
     """
-    bookings, orders = items.where("row_seq IS NOT NULL"), items.where("row_seq IS NULL")
+    bookings, orders = items.where("NOT is_order"), items.where("is_order")
     stacks = materialize(_booking_stacks(bookings, orders, reach), "stacks")
     pools = materialize(_open_pools(stacks, reach), "pools")
     takers = look_up(bookings, stacks.join(pools, _POOL), _PLACE, "inner").where(
@@ -124,8 +127,10 @@ def _certain_pairs(items: DataFrame, reach: int) -> DataFrame:
     )
     offers = pools.select(*_POOL, "pool.batch.*", F.explode("pool.amounts").alias("cents"))
     offered = look_up(orders, offers, ["customer_code", *BATCH, "cents"], "inner")
-    members = union_tables(takers, offered).withColumns(
-        {"is_order": F.col("row_seq").isNull(), "one": F.lit(1)}
+    members = (
+        union_tables(takers, offered)
+        .orderBy("row_seq", *BATCH_ORDER)
+        .withColumns({"position": F.monotonically_increasing_id(), "one": F.lit(1)})
     )
     ranked = with_running_total(
         materialize(members, "members"), [*_POOL, "is_order"], "position", "one", "turn"
@@ -136,44 +141,87 @@ def _certain_pairs(items: DataFrame, reach: int) -> DataFrame:
     return booked.join(owed, turn).drop(*turn)
 
 
-def _with_position(items: DataFrame) -> DataFrame:
-    """Add a whole number that sorts bookings by row_seq and orders by their key."""
-    return items.orderBy("row_seq", *BATCH_ORDER).withColumn(
-        "position", F.monotonically_increasing_id()
+def _live_places(items: DataFrame, reach: int) -> DataFrame:
+    """The count of each place and side that can still pair, and the distance to its nearest mate."""
+    places = items.groupBy(*_SIDED_PLACE).count()
+    bookings = _in_lanes(places.where("NOT is_order"))
+    orders = places.where("is_order").withColumn("lane", F.col("month"))
+    return (
+        union_tables(_neighbours(bookings, orders, reach), _neighbours(orders, bookings, reach))
+        .groupBy(*places.columns)
+        .agg(F.min("distance").alias("distance"))
     )
 
 
-def _take_pairs(items: DataFrame, reach: int, max_task_items: int) -> list[DataFrame]:
-    def solve(customer_items: pa.Table) -> pa.Table:
-        return pair_nearest(customer_items, reach)
+def _portions(live: DataFrame, reach: int, max_items: int) -> DataFrame:
+    """Choose the places to solve next, each with its portion and the reach to solve it to.
+
+    Pairs up to some distance involve only items that have a mate that near, so a customer gets
+    the largest reach whose items fit a task. If not even the exact matches do, these are divided
+    by amount, as different amounts cannot affect each other at distance 0.
+    """
+    nearest_first = Window.partitionBy("customer_code").orderBy("distance")
+    limits = (
+        live.groupBy("customer_code", "distance")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("items", F.sum("count").over(nearest_first))
+        .where(F.col("items") > max_items)
+        .groupBy("customer_code")
+        .agg(F.min("distance").alias("too_far"), F.min("items").alias("items"))
+    )
+    half_full_tasks = F.ceil(F.col("items") * 2 / max(max_items, 1))
+    portion = F.when(F.col("too_far") == 0, F.pmod(F.xxhash64("cents"), half_full_tasks))
+    own_reach = F.greatest(F.coalesce(F.col("too_far") - 1, F.lit(reach)), F.lit(0))
+    return (
+        look_up(live, limits, ["customer_code"])
+        .withColumns({"portion": portion, "reach": own_reach})
+        .where(F.col("distance") <= F.col("reach"))
+        .withColumn("items", F.sum("count").over(Window.partitionBy("customer_code", "portion")))
+        .where(F.col("items") <= max_items)
+        .select(*_SIDED_PLACE, "portion", "reach")
+    )
+
 
-    taken = []
+def _pair_in_passes(items: DataFrame, reach: int, max_items: int) -> Iterator[DataFrame]:
+    """Yield the pairs of customers that are too large for a task, nearest pairs first."""
     while True:
         items = materialize(items, "open-items")
-        sizes = materialize(
-            items.groupBy("customer_code")
-            .agg(F.count("*").alias("items"), F.count("row_seq").alias("bookings"))
-            .where(F.col("bookings").between(1, F.col("items") - 1))
-            .select("customer_code", (F.col("items") <= max_task_items).alias("fits"))
-        )
-        fitting = look_up(items, sizes.where("fits"), ["customer_code"], "left_semi")
-        taken.append(fitting.groupBy("customer_code").applyInArrow(solve, _PAIR_SCHEMA))
-        if sizes.where("NOT fits").isEmpty():
-            return taken
-
-        items = look_up(items, sizes.where("NOT fits"), ["customer_code"], "left_semi")
-        if "position" not in items.columns:
-            items = materialize(_with_position(items), "open-items")
-        pairs = materialize(_certain_pairs(items, reach), "pairs")
-        if pairs.isEmpty():
-            return taken
-        taken.append(pairs)
+        live = materialize(_live_places(items, reach), "places")
+        if live.isEmpty():
+            return
+        items = look_up(items, live, _SIDED_PLACE, "left_semi")
+        portions = materialize(_portions(live, reach, max_items), "portions")
+        if portions.isEmpty():
+            pairs = _certain_pairs(items, reach)
+        else:
+            chosen = look_up(items, portions, _SIDED_PLACE, "inner")
+            pairs = chosen.groupBy("customer_code", "portion").applyInArrow(pair_nearest, _PAIRS)
+        pairs = materialize(pairs, "pairs")
+        yield pairs
         items = union_tables(
-            items.where("row_seq IS NOT NULL").join(pairs, "row_seq", "left_anti"),
-            items.where("row_seq IS NULL").join(pairs, list(BATCH_ORDER), "left_anti"),
+            items.where("NOT is_order").join(pairs, "row_seq", "left_anti"),
+            items.where("is_order").join(pairs, list(BATCH_ORDER), "left_anti"),
         )
 
 
+def _pair(items: DataFrame, reach: int, max_items: int) -> DataFrame:
+    items = materialize(items, "open-items")
+    customers = materialize(
+        items.groupBy("customer_code")
+        .agg(F.count("*").alias("items"), F.count_if("is_order").alias("orders"))
+        .where(F.col("orders").between(1, F.col("items") - 1))
+    )
+    fits = F.col("items") <= max_items
+    small, large = (
+        look_up(items, customers.where(size), ["customer_code"], "left_semi") for size in (fits, ~fits)
+    )
+    by_customer = small.withColumn("reach", F.lit(reach)).groupBy("customer_code")
+    pairs = by_customer.applyInArrow(pair_nearest, _PAIRS)
+    if customers.where(~fits).isEmpty():
+        return pairs
+    return union_tables(pairs, *_pair_in_passes(large, reach, max_items))
+
+
 def allocate_bookings(
     red_orders: DataFrame,
     bookings: DataFrame,
@@ -199,8 +247,9 @@ def allocate_bookings(
         "customer_code", month_of_label().alias("month"), cents("delta").alias("cents"), *BATCH_ORDER
     )
     items = union_tables(loose, unexplained).dropna(subset=_PLACE)
+    items = items.withColumn("is_order", F.col("row_seq").isNull())
     booked, owed = F.col("booked"), F.col("owed")
-    return union_tables(*_take_pairs(items, int(rules.tolerance * 100), max_task_items)).select(
+    return _pair(items, int(rules.tolerance * 100), max_task_items).select(
         "row_seq",
         *BATCH_ORDER,
         from_cents(booked).alias("amount"),

@@ -1,9 +1,10 @@
 """The two sequential searches that run inside tasks, each on a group of bounded size."""
 
-import heapq
 import sys
-from bisect import bisect_left
-from collections import defaultdict, deque
+from collections import defaultdict
+from collections.abc import Iterator
+from heapq import heappop, heappush
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,39 +17,59 @@ def _rows(table: pa.Table, *columns: str) -> list[tuple]:
     return list(zip(*(table[name].to_pylist() for name in columns), strict=True))
 
 
-def pair_nearest(items: pa.Table, reach: int) -> pa.Table:
-    """Pair one customer's bookings and orders, always taking the closest pair that is left."""
+class _Place(NamedTuple):
+    cents: int
+    is_order: bool
+    month: int
+
+    @property
+    def chains(self) -> tuple[int, int]:
+        """A chain joins the orders of a month with the bookings of that month or of the next."""
+        later = 2 * self.month + self.is_order
+        return later - 1, later
+
+
+def _closest_pairs(places: list[_Place], reach: int) -> Iterator[tuple[int, int]]:
+    """Yield the indexes of a booking and an order, the closest first and then the lowest.
+
+    Within a chain sorted by amount the closest pair is always adjacent, so only those are queued.
+    """
+    members, below, above, queued = defaultdict(list), {}, {}, []
+    for index, place in enumerate(places):
+        members[place].append(index)
+
+    def offer(booking: _Place, order: _Place) -> None:
+        distance = abs(order.cents - booking.cents)
+        if distance <= reach and members[booking] and members[order]:
+            heappush(queued, (distance, members[booking][0], members[order][0], booking, order))
+
+    def link(chain: int, lower: _Place | None, upper: _Place | None) -> None:
+        above[chain, lower], below[chain, upper] = upper, lower
+        if lower and upper and lower.is_order != upper.is_order:
+            offer(*((upper, lower) if lower.is_order else (lower, upper)))
+
+    for place in sorted(members):
+        for chain in place.chains:
+            link(chain, below.get((chain, None)), place)
+            link(chain, place, None)
+
+    while queued:
+        _, *heads, booking, order = heappop(queued)
+        if heads == members[booking][:1] + members[order][:1]:
+            yield heappop(members[booking]), heappop(members[order])
+            for used_up in (place for place in (booking, order) if not members[place]):
+                for chain in used_up.chains:
+                    link(chain, below[chain, used_up], above[chain, used_up])
+        offer(booking, order)
+
+
+def pair_nearest(items: pa.Table) -> pa.Table:
+    """Pair bookings and orders of one customer, always taking the closest pair within reach."""
     order_key = ["batch_label", "country", "order_id"]
     items = items.sort_by([(name, "ascending") for name in ["row_seq", *order_key]])
-    stacks, queues, levels = defaultdict(deque), defaultdict(deque), defaultdict(list)
-    for index, (row_seq, month, cents) in enumerate(_rows(items, "row_seq", "month", "cents")):
-        (queues if row_seq is None else stacks)[month, cents].append(index)
-    for month, cents in sorted(queues):
-        levels[month].append(cents)
-
-    def options(month: int, cents: int):
-        for lane in (month - 1, month):
-            above = bisect_left(levels[lane], cents)
-            for level in levels[lane][max(above - 1, 0) : above + 1]:
-                if abs(level - cents) <= reach:
-                    yield abs(level - cents), queues[lane, level][0], lane, level
-
-    # Each stack waits with a lower bound on its distance, which is checked when its turn comes.
-    waiting = sorted((0, stack[0], place) for place, stack in stacks.items())
-    bookings, orders = [], []
-    while waiting:
-        bound, _, place = heapq.heappop(waiting)
-        if best := min(options(*place), default=None):
-            distance, _, lane, level = best
-            if distance == bound:
-                bookings.append(stacks[place].popleft())
-                orders.append(queues[lane, level].popleft())
-                if not queues[lane, level]:
-                    del levels[lane][bisect_left(levels[lane], level)]
-            if stacks[place]:
-                heapq.heappush(waiting, (distance, stacks[place][0], place))
-
-    booked, owed = (items.take(pa.array(side, pa.int64())) for side in (bookings, orders))
+    places = [_Place(*row) for row in _rows(items, *_Place._fields)]
+    pairs = list(_closest_pairs(places, items["reach"][0].as_py()))
+    booked, owed = (items.take(pa.array([p[side] for p in pairs], pa.int64())) for side in (0, 1))
     keys = {"row_seq": booked["row_seq"], **{name: owed[name] for name in order_key}}
     return pa.table({**keys, "booked": booked["cents"], "owed": owed["cents"]})
 

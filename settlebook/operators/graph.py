@@ -10,10 +10,16 @@ from settlebook.sources.scratch import materialize
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """Map each node to the first among itself and its neighbours, in this step's random order."""
+    """Map each node to the first among itself and its neighbours, in this step's order.
+
+    The first step takes the natural order, which at once collapses every star around its smallest
+    node. Later orders are random, and each is used twice: a hub takes the first name among its
+    neighbours in one step, and under that name draws in the rest of them in the next.
+    """
 
     def drawn(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), node).alias("lot"), F.col(node).alias("node"))
+        lot = F.xxhash64(F.lit((step + 1) // 2), node) if step else F.lit(0)
+        return F.struct(lot.alias("lot"), F.col(node).alias("node"))
 
     first = F.least(F.min(drawn("neighbour")), drawn("node"))
     return edges.groupBy("node").agg(first["node"].alias("component"))
@@ -34,10 +40,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     is_loop = F.col("node") == F.col("neighbour")
-    both_ways = links.where(~is_loop).selectExpr(
+    both_ways = links.where(~is_loop).distinct().selectExpr(
         "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
     )
-    edges = materialize(both_ways.distinct(), "edges")
+    edges = materialize(both_ways, "edges")
     steps: list[DataFrame] = []
     while not steps or not edges.isEmpty():
         leaders = materialize(_leaders(edges, len(steps)), "leaders")

@@ -51,7 +51,7 @@ def test_allocation_job_takes_the_pairs_of_the_plain_greedy_search(spark, data_d
     assert_same_rows(matching.allocate_unreferenced_bookings(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("max_task_items", [0, 20, 1000])
+@pytest.mark.parametrize("max_task_items", [0, 6, 20, 1000])
 def test_allocation_is_the_same_however_the_work_is_divided(spark, max_task_items):
     rng = Random(5)
     codes = [f"C{number}" for number in range(60)]
