@@ -18,7 +18,7 @@ REGION_SEPARATOR = " : "
 
 def trial_balance(journals: DataFrame, ledger_accounts: DataFrame) -> DataFrame:
     """The debits, credits and running balance of each account, by country and period."""
-    sides = [total(side).alias(side) for side in ("debit", "credit")]
+    sides = [total(side) for side in ("debit", "credit")]
     month = F.col("month")
     movements = (
         journals.groupBy(*BATCH, "account_id")
@@ -46,7 +46,7 @@ def regional_fee_rollup(
     by_batch = (
         fees.map_fee_accounts(lines, fee_accounts)
         .groupBy(*BATCH, "account_id")
-        .agg(F.count("amount").alias("line_count"), total("amount").alias("amount"))
+        .agg(F.count("amount").alias("line_count"), total("amount"))
         .where(F.col("line_count") > 0)
         .join(payouts.select(*BATCH, "currency"), list(BATCH))
     )
@@ -58,7 +58,7 @@ def regional_fee_rollup(
         .withColumn("depth", F.explode(F.sequence(F.lit(0), deepest)))
         .withColumn("region", F.when(depth == 0, "All").otherwise(region))
         .groupBy("depth", "region", "currency", "account_id")
-        .agg(F.sum("line_count").alias("line_count"), total("amount").alias("amount"))
+        .agg(F.sum("line_count").alias("line_count"), total("amount"))
     )
 
 
@@ -81,7 +81,7 @@ def unposted_amounts(
     causes = {
         "unmatched_orders": counted.where(reconcile.is_component(rules))
         .groupBy(*BATCH_ORDER)
-        .agg(total("amount").alias("amount"))
+        .agg(total("amount"))
         .join(known_orders, "order_id", "left_anti"),
         "unlisted_brands": skus.fill_product_defaults(item_fees)
         .withColumnRenamed("grand_total", "amount")
@@ -93,7 +93,7 @@ def unposted_amounts(
     stacked = union_tables(
         *(rows.select(*BATCH, (-F.col("amount")).alias(name)) for name, rows in causes.items())
     )
-    return stacked.groupBy(*BATCH).agg(*(total(name).alias(name) for name in causes))
+    return stacked.groupBy(*BATCH).agg(*map(total, causes))
 
 
 def sum_check_bridge(checks: DataFrame, unposted: DataFrame) -> DataFrame:

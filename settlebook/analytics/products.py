@@ -19,12 +19,12 @@ from settlebook.terms import (
     CLAWBACK,
     COMMISSION,
     INVENTORY_CLAIMS,
+    IS_REVENUE,
     ITEM_FEES,
     ITEM_PRICE,
     ORDER,
     PRINCIPAL,
     REFUND,
-    REVENUE_TYPES,
 )
 
 ITEM = ("country", "order_id", "sku")
@@ -46,8 +46,8 @@ def cleaning_impact(item_fees: DataFrame, sku_map: DataFrame, products: DataFram
         .unpivot([*BATCH, "grand_total", "moved"], ["before", "after"], "version", "brand")
         .groupBy(*BATCH, "brand")
         .agg(
-            total("grand_total", ~is_after).alias("fees_before"),
-            total("grand_total", is_after).alias("fees_after"),
+            total("grand_total", "fees_before", where="version = 'before'"),
+            total("grand_total", "fees_after", where="version = 'after'"),
             F.sum(F.when(is_after, F.col("moved")).otherwise(0)).alias("lines_gained"),
             F.sum(F.when(~is_after, F.col("moved")).otherwise(0)).alias("lines_lost"),
         )
@@ -56,15 +56,14 @@ def cleaning_impact(item_fees: DataFrame, sku_map: DataFrame, products: DataFram
 
 def net_proceeds(lines: DataFrame, products: DataFrame) -> DataFrame:
     """What each SKU brings in per country after refunds and charges, and its rank there."""
-    is_revenue, transaction = F.col("amount_type").isin(*REVENUE_TYPES), F.col("transaction_type")
     proceeds = materialize(
         amount_lines(lines.where(F.col("sku").isNotNull()))
         .groupBy("country", "sku")
         .agg(
             F.count_distinct("order_id").alias("order_count"),
-            total("amount", is_revenue & (transaction == ORDER)).alias("sold"),
-            total("amount", is_revenue & (transaction == REFUND)).alias("refunded"),
-            total("amount").alias("net"),
+            total("amount", "sold", where=f"{IS_REVENUE} AND transaction_type = '{ORDER}'"),
+            total("amount", "refunded", where=f"{IS_REVENUE} AND transaction_type = '{REFUND}'"),
+            total("amount", "net"),
         )
     )
     levels = proceeds.groupBy("country", "net").count().withColumn("place", -cents("net"))
@@ -79,16 +78,16 @@ def net_proceeds(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def sold_items(lines: DataFrame) -> DataFrame:
     """One row per sold SKU of an order with a positive principal: its commission and whole fee."""
-    description, charged = F.col("amount_description"), -F.col("amount")
-    is_price = (F.col("amount_type") == ITEM_PRICE) & (description == PRINCIPAL)
+    description = F.col("amount_description")
+    is_price = f"amount_type = '{ITEM_PRICE}' AND amount_description = '{PRINCIPAL}'"
     return (
         lines.where((F.col("transaction_type") == ORDER) & description.isin(PRINCIPAL, *ITEM_FEES))
         .where(F.col("order_id").isNotNull() & F.col("sku").isNotNull())
         .groupBy(*ITEM)
         .agg(
-            total("amount", is_price).alias("principal"),
-            total(charged, description == COMMISSION).alias("commission"),
-            total(charged, description != PRINCIPAL).alias("fee"),
+            total("amount", "principal", where=is_price),
+            total("-amount", "commission", where=f"amount_description = '{COMMISSION}'"),
+            total("-amount", "fee", where=f"amount_description <> '{PRINCIPAL}'"),
         )
         .where(F.col("principal") > 0)
     )

@@ -34,7 +34,7 @@ def settlement_tie_out(lines: DataFrame) -> DataFrame:
         .agg(
             F.count("total_amount").alias("payout_rows"),
             from_cents(F.sum(cents("total_amount"))).alias("payout"),
-            total("amount").alias("line_total"),
+            total("amount", "line_total"),
             F.count("rejected_amount").alias("unreadable_lines"),
         )
         .withColumn("difference", (F.col("payout") - F.col("line_total")).cast(MONEY))
@@ -68,7 +68,7 @@ def _shared_line_sets(raw_lines: DataFrame) -> DataFrame:
         .agg(
             F.min("line").alias("line"),
             F.count("*").alias("line_count"),
-            total("amount").alias("amount"),
+            total("amount"),
         )
         .select("line", "file_count", "line_count", "amount")
     )
@@ -100,7 +100,7 @@ def duplicate_files(statement: DataFrame) -> DataFrame:
     later = members.select(
         "line_set", described.alias("later"), F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task")
     )
-    in_both, shared = F.least("earlier.copies", "later.copies"), F.col("shared_lines")
+    shared = F.col("shared_lines")
     relation = (
         F.when(shared == F.col("larger"), "identical")
         .when(shared == F.col("smaller"), "contained")
@@ -109,6 +109,7 @@ def duplicate_files(statement: DataFrame) -> DataFrame:
     return (
         earlier.join(later, ["line_set", "task"])
         .where(F.col("earlier.loaded") < F.col("later.loaded"))
+        .withColumn("in_both", F.least("earlier.copies", "later.copies"))
         .groupBy(
             *BATCH,
             F.col("earlier.file_name").alias("earlier_file"),
@@ -117,8 +118,8 @@ def duplicate_files(statement: DataFrame) -> DataFrame:
             F.greatest("earlier.size", "later.size").alias("larger"),
         )
         .agg(
-            F.sum(in_both * F.col("line_count")).alias("shared_lines"),
-            total(in_both * F.col("amount")).alias("shared_amount"),
+            F.sum(F.col("in_both") * F.col("line_count")).alias("shared_lines"),
+            total("in_both * amount", "shared_amount"),
         )
         .withColumn("relation", relation)
         .drop("smaller", "larger")
@@ -127,16 +128,15 @@ def duplicate_files(statement: DataFrame) -> DataFrame:
 
 def reserve_rollforward(lines: DataFrame) -> DataFrame:
     """Follow each country's reserve: what a period holds back should be released in the next."""
-    description, month = F.col("amount_description"), F.col("month")
-    held, released = F.col("held"), F.col("released")
+    month, held, released = F.col("month"), F.col("held"), F.col("released")
     periods = (
         lines.groupBy(*BATCH)
         .agg(
-            total(-F.col("amount"), description == RESERVE_HELD).alias("held"),
-            total("amount", description == RESERVE_RELEASED).alias("released"),
+            total("-amount", "held", where=f"amount_description = '{RESERVE_HELD}'"),
+            total("amount", "released", where=f"amount_description = '{RESERVE_RELEASED}'"),
         )
         .groupBy("country", month_of_label().alias("month"))
-        .agg(total(held).alias("held"), total(released).alias("released"))
+        .agg(total("held"), total("released"))
         .where(month.isNotNull())
     )
     timeline = Window.partitionBy("country").orderBy(month)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.operators.keyed import look_up
-from settlebook.sources.tables import writer_tasks
+from settlebook.session import shuffle_tasks
 
 MAX_DISTANCE = 2
 
@@ -72,7 +72,7 @@ def suggest_skus(used: DataFrame, products: DataFrame) -> DataFrame:
 
     The case of ASCII letters is ignored. Returns sku, suggested_sku and distance.
     """
-    tasks = writer_tasks(used.sparkSession)
+    tasks = shuffle_tasks(used.sparkSession)
     listed = products.select("sku").where(F.col("sku").isNotNull()).distinct()
     absent = used.select("sku").where(F.col("sku").isNotNull()).distinct()
     # Few bytes of codes become many forms, so the work is spread before it multiplies.

@@ -26,11 +26,11 @@ def lifetime_reconciliation(reconciliation: DataFrame, rules: Rules = DEFAULT_RU
     An order that is red in some period but not over its lifetime is only a timing difference.
     """
     summed = reconciliation.groupBy("country", "order_id").agg(
-        *(total(name).alias(name) for name in ("principal", "facilitator_tax", "grand_total")),
+        *(total(name) for name in ("principal", "facilitator_tax", "grand_total")),
         *(F.max(name).alias(name) for name in BOOKED),
         F.count("*").alias("batch_count"),
         F.count_if(F.col("tier") == RED).alias("red_batches"),
-        total("delta").alias("written_off"),
+        total("delta", "written_off"),
     )
     timing_only = (F.col("red_batches") > 0) & (F.col("tier") != RED)
     history = ("batch_count", "red_batches", "written_off")
@@ -43,7 +43,7 @@ def variance_aging(lifetime: DataFrame, lines: DataFrame) -> DataFrame:
     """Bucket the orders that stay red by the days from their last line to the statement's last."""
     statement_end = lines.select("posted_date").distinct().agg(F.max(posted_day())).scalar()
     last_seen = lines.groupBy("country", "order_id").agg(F.max(posted_day()).alias("last_day"))
-    age, delta = F.col("age"), F.col("delta")
+    age = F.col("age")
     bucket, first_day = F.when(age.isNull(), "undated"), 0
     for last_day in AGE_LIMITS:
         bucket, first_day = bucket.when(age <= last_day, f"{first_day}-{last_day}"), last_day + 1
@@ -54,8 +54,8 @@ def variance_aging(lifetime: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("country", bucket.otherwise(f"{first_day}+").alias("bucket"))
         .agg(
             F.count("*").alias("order_count"),
-            total(delta, delta > 0).alias("underbooked"),
-            total(delta, delta < 0).alias("overbooked"),
+            total("delta", "underbooked", where="delta > 0"),
+            total("delta", "overbooked", where="delta < 0"),
         )
     )
 
@@ -64,24 +64,23 @@ def tolerance_sensitivity(
     reconciliation: DataFrame, thresholds: Sequence[Decimal] = THRESHOLDS
 ) -> DataFrame:
     """The white and red orders, and their levies, that each tolerance would give a country."""
-    size, candidates = F.col("size"), F.lit(sorted(thresholds)).cast(f"array<{MONEY}>")
+    candidates = F.lit(sorted(thresholds)).cast(f"array<{MONEY}>")
     # Orders between the same two thresholds always fall on the same side, so they are summed first.
     band = sum((F.abs("delta") > limit).cast("int") for limit in (0, *thresholds))
     bands = reconciliation.groupBy("country", band.alias("band")).agg(
         F.max(F.abs("delta")).alias("size"),
         F.count("*").alias("orders"),
-        total("delta").alias("delta"),
+        total("delta"),
     )
-    red = size > F.col("threshold")
-    white = ~red & (size > 0)
+    white, red = "size > 0 AND size <= threshold", "size > threshold"
     return (
         bands.withColumn("threshold", F.explode(candidates))
         .groupBy("country", "threshold")
         .agg(
-            F.sum(F.when(white, F.col("orders")).otherwise(0)).alias("white_orders"),
-            F.sum(F.when(red, F.col("orders")).otherwise(0)).alias("red_orders"),
-            total("delta", white).alias("white_levy"),
-            total("delta", red).alias("red_levy"),
+            F.expr(f"sum(if({white}, orders, 0))").alias("white_orders"),
+            F.expr(f"sum(if({red}, orders, 0))").alias("red_orders"),
+            total("delta", "white_levy", where=white),
+            total("delta", "red_levy", where=red),
         )
     )
 
@@ -97,9 +96,9 @@ def scorecard(reconciliation: DataFrame) -> DataFrame:
     }
     periods = (
         reconciliation.groupBy(*BATCH)
-        .agg(*(count.alias(name) for name, count in counts.items()), total("delta").alias("delta"))
+        .agg(*(count.alias(name) for name, count in counts.items()), total("delta"))
         .groupBy("country", month_of_label().alias("month"))
-        .agg(*(F.sum(name).alias(name) for name in counts), total("delta").alias("written_off"))
+        .agg(*(F.sum(name).alias(name) for name in counts), total("delta", "written_off"))
         .where(month.isNotNull())
         .withColumn("exact_rate", F.col("exact_orders") / F.col("order_count"))
     )
@@ -120,11 +119,11 @@ def scorecard(reconciliation: DataFrame) -> DataFrame:
 def top_customers(exceptions: DataFrame, count: int = 20) -> DataFrame:
     """The customers with the largest red variances in each country, and their usual reason."""
     by_reason = exceptions.groupBy("country", "customer_id", "reason").agg(
-        F.count("*").alias("orders"), total(F.abs("delta")).alias("gross_delta")
+        F.count("*").alias("orders"), total("abs(delta)", "gross_delta")
     )
     by_customer = by_reason.groupBy("country", "customer_id").agg(
         F.sum("orders").alias("red_orders"),
-        total("gross_delta").alias("gross_delta"),
+        total("gross_delta"),
         F.min_by("reason", F.struct(-F.col("orders"), "reason")).alias("main_reason"),
     )
     # Spark applies the limit in each task before the shuffle, so a country is never gathered.

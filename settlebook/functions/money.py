@@ -38,10 +38,9 @@ def ledger_amount(text: Column) -> Column:
     return F.regexp_extract(signed, _LEDGER_NUMBER, 1).try_cast(MONEY)
 
 
-def cents(amount: Column | str) -> Column:
-    """An amount as a whole number of cents."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return (amount * 100).cast("long")
+def cents(amount: str) -> Column:
+    """The amount in a column as a whole number of cents."""
+    return F.expr(f"bigint({amount} * 100)")
 
 
 def from_cents(count: Column) -> Column:
@@ -49,11 +48,12 @@ def from_cents(count: Column) -> Column:
     return (count * Decimal("0.01")).cast(MONEY)
 
 
-def total(amount: Column | str, where: Column | None = None) -> Column:
-    """Aggregate: the sum of the amounts that meet ``where``, or 0 if there are none.
+def total(amount: str, name: str | None = None, where: str = "true") -> Column:
+    """Aggregate: the sum of ``amount`` over the rows that meet ``where``, or 0 without any.
 
-    The sum runs in whole cents, because a decimal sum needs a wide buffer that is slower to
-    update and four times the size in a shuffle.
+    Both are SQL expressions. The result is called ``name``, or else like the summed column. The
+    sum runs in whole cents, because a decimal sum needs a wide buffer that is slower to update
+    and four times the size in a shuffle.
     """
-    counted = cents(amount) if where is None else F.when(where, cents(amount))
-    return from_cents(F.coalesce(F.sum(counted), F.lit(0)))
+    summed = f"coalesce(sum(CASE WHEN {where} THEN bigint(({amount}) * 100) END), 0)"
+    return F.expr(f"CAST({summed} * 0.01 AS {MONEY}) AS `{name or amount}`")

@@ -23,7 +23,7 @@ def clean_statement_skus(
     """Write the statement with each seller SKU replaced by the catalogue SKU hidden in it."""
     close = open_close(spark, data_dir).keep("sku_map")
     cleaned = skus.clean_skus(drop_header_echoes(close.inputs["statement_lines"]), close.sku_map)
-    written = write_by_batch(cleaned, output_dir, "cleaned_statement", bulk=True)
+    written = write_by_batch(cleaned, output_dir, "cleaned_statement")
     return written.select("row_seq", *BATCH, "raw_sku", "sku", "resolved")
 
 
@@ -33,7 +33,7 @@ def enrich_statement(
     """Write the typed statement with the customer, product and region of every line."""
     enriched = open_close(spark, data_dir).keep("order_customers").enriched
     line = ("row_seq", *BATCH, "order_id", "amount_description", "sku", "amount", "total_amount")
-    return write_by_batch(enriched, output_dir, "enriched_statement", bulk=True).select(
+    return write_by_batch(enriched, output_dir, "enriched_statement").select(
         *line, *customers.CUSTOMER, *skus.PRODUCT_DEFAULTS, "region_path"
     )
 

@@ -72,8 +72,8 @@ def resume_close(spark: SparkSession, data_dir: str, output_dir: str | None = No
         .groupBy(*BATCH, "journal", "account_id")
         .agg(
             F.count("*").alias("line_count"),
-            total("debit").alias("debit"),
-            total("credit").alias("credit"),
+            total("debit"),
+            total("credit"),
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.plans.close import Close, CloseOptions
 from settlebook.sources.inputs import Inputs
-from settlebook.sources.scratch import materialize, output_folder
+from settlebook.sources.scratch import output_folder
 from settlebook.sources.statement_files import parse_statement_files
 from settlebook.sources.tables import PartitionedTable
 
@@ -21,16 +21,7 @@ def statement_records(inputs: Inputs) -> DataFrame:
     return parse_statement_files(inputs["statement_files"], inputs.rules)
 
 
-def write_by_batch(
-    rows: DataFrame, output_dir: str | None, name: str, bulk: bool = False
-) -> DataFrame:
-    """Write ``<output_dir>/<name>`` divided by batch, and return its rows without recomputing.
-
-    ``bulk`` is for tables as large as the statement, which should be written only once.
-    """
+def write_by_batch(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Write ``<output_dir>/<name>`` divided by batch, and return the table as it was written."""
     table = PartitionedTable(output_folder(rows.sparkSession, output_dir) / name)
-    if bulk:
-        return table.write(rows, bulk=True).read()
-    computed = materialize(rows)
-    table.write(computed)
-    return computed
+    return table.write(rows).read()

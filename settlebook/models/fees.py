@@ -55,11 +55,11 @@ def _describe_fees(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("amount_description").isNotNull())
         .groupBy(*FEE_KIND)
-        .agg(F.count("*").alias("line_count"), total("amount").alias("amount"))
+        .agg(F.count("*").alias("line_count"), total("amount"))
         .groupBy("amount_description")
         .agg(
             F.sum("line_count").alias("line_count"),
-            total("amount").alias("amount"),
+            total("amount"),
             usual["amount_type"].alias("amount_type"),
             usual["transaction_type"].alias("transaction_type"),
         )

@@ -30,13 +30,13 @@ def describe_orders(lines: DataFrame, sku_map: DataFrame, products: DataFrame) -
         .agg(
             F.bool_or(is_sale).alias("sold"),
             F.bool_or(is_refund).alias("refunded"),
-            total("amount", is_sale).alias("price"),
+            total("amount", "price", where=f"transaction_type = '{ORDER}'"),
         )
         .groupBy("country", "order_id")
         .agg(
             F.count_if(sold).alias("items"),
             F.bool_or("refunded").alias("refunded"),
-            total("price").alias("price"),
+            total("price"),
             F.max(F.when(sold, F.struct("price", "sku")))["sku"].alias("sku"),
         )
         .where(F.col("items") > 0)

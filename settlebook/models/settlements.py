@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from settlebook.functions.money import total
 from settlebook.operators.keyed import look_up
 from settlebook.sources.scratch import materialize
-from settlebook.terms import BATCH, REFUND, REVENUE_TYPES
+from settlebook.terms import BATCH, IS_REVENUE, REFUND
 
 SETTLEMENT = (*BATCH, "settlement_id")
-SHARES = ("sales_share", "refund_share", "order_fee_share", "other_share")
+
+# The four kinds of line, as SQL conditions, by the name of their share.
+SHARES = {
+    "sales_share": f"{IS_REVENUE} AND transaction_type IS DISTINCT FROM '{REFUND}'",
+    "refund_share": f"{IS_REVENUE} AND transaction_type = '{REFUND}'",
+    "order_fee_share": f"NOT {IS_REVENUE} AND order_id IS NOT NULL",
+    "other_share": f"NOT {IS_REVENUE} AND order_id IS NULL",
+}
 
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
 _MAD_TO_SIGMA = 1.4826
@@ -19,24 +26,13 @@ _MAD_TO_SIGMA = 1.4826
 
 def settlement_mix(lines: DataFrame) -> DataFrame:
     """One row per settlement, with the shares of four kinds of line in its absolute amounts."""
-    size = F.abs("amount")
-    is_revenue = F.col("amount_type").isin(*REVENUE_TYPES)
-    kind = (
-        F.when(is_revenue & (F.col("transaction_type") == REFUND), "refund_share")
-        .when(is_revenue, "sales_share")
-        .when(F.col("order_id").isNotNull(), "order_fee_share")
-        .otherwise("other_share")
-    )
-    turnover = total(size)
-    shares = (F.try_divide(total(size, kind == name).cast("double"), turnover) for name in SHARES)
+    sums = (total("abs(amount)", name, where=condition) for name, condition in SHARES.items())
+    shares = {name: F.try_divide(F.col(name).cast("double"), "turnover") for name in SHARES}
     return (
         lines.where(F.col("settlement_id").isNotNull())
         .groupBy(*SETTLEMENT)
-        .agg(
-            F.count("amount").alias("line_count"),
-            turnover.alias("turnover"),
-            *(share.alias(name) for name, share in zip(SHARES, shares, strict=True)),
-        )
+        .agg(F.count("amount").alias("line_count"), total("abs(amount)", "turnover"), *sums)
+        .withColumns(shares)
     )
 
 

@@ -10,7 +10,7 @@ from settlebook.operators.fees import without_totals
 from settlebook.operators.journals import CLEARING, CORRECTION, JOURNAL, clearing_lines, post
 from settlebook.operators.keyed import union_tables
 from settlebook.rules import DEFAULT_RULES, Rules
-from settlebook.terms import BATCH, FEE_JOURNAL, PAYMENT_JOURNAL, REVENUE_TYPES
+from settlebook.terms import BATCH, FEE_JOURNAL, IS_REVENUE, PAYMENT_JOURNAL
 
 
 class UnbalancedJournalError(RuntimeError):
@@ -23,8 +23,8 @@ def journal_balances(lines: DataFrame) -> DataFrame:
         lines.groupBy(*JOURNAL)
         .agg(
             F.count("*").alias("line_count"),
-            total("debit").alias("debit"),
-            total("credit").alias("credit"),
+            total("debit"),
+            total("credit"),
         )
         .withColumn("balanced", F.col("debit") == F.col("credit"))
     )
@@ -42,28 +42,26 @@ def require_balanced(lines: DataFrame) -> None:
 
 def control_targets(fee_summary: DataFrame) -> DataFrame:
     """What each journal should clear: JE1 the prices and promotions, JE2 everything else."""
-    is_revenue = F.col("amount_type").isin(*REVENUE_TYPES)
     return (
         without_totals(fee_summary)
         .groupBy(*BATCH)
         .agg(
-            total("amount", is_revenue).alias("je1_target"),
-            total("amount", ~is_revenue).alias("je2_target"),
-            total("amount").alias("statement_total"),
+            total("amount", "je1_target", where=IS_REVENUE),
+            total("amount", "je2_target", where=f"NOT {IS_REVENUE}"),
+            total("amount", "statement_total"),
         )
     )
 
 
 def clearing_amounts(lines: DataFrame) -> DataFrame:
     """What each journal does clear. Fees that merely share the clearing account don't count."""
-    net_debit, journal = F.col("debit") - F.col("credit"), F.col("journal")
     return (
         lines.where(F.col("line_kind") == CLEARING)
         .groupBy(*BATCH)
         .agg(
-            total(net_debit, journal == PAYMENT_JOURNAL).alias("je1_amount"),
-            total(net_debit, journal == FEE_JOURNAL).alias("je2_amount"),
-            total(net_debit).alias("cleared"),
+            total("debit - credit", "je1_amount", where=f"journal = '{PAYMENT_JOURNAL}'"),
+            total("debit - credit", "je2_amount", where=f"journal = '{FEE_JOURNAL}'"),
+            total("debit - credit", "cleared"),
         )
     )
 
@@ -72,7 +70,7 @@ def sum_checks(lines: DataFrame, fee_summary: DataFrame, batches: DataFrame) ->
     """One row per batch with amount, target and difference of each journal and of both."""
 
     def less(amount: str, target: str) -> Column:
-        return (F.col(amount) - F.col(target)).cast(MONEY)
+        return F.expr(f"CAST({amount} - {target} AS {MONEY})")
 
     return (
         batches.select(*BATCH, "currency")

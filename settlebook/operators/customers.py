@@ -91,7 +91,7 @@ def unmatched_exposure(unmatched: DataFrame) -> DataFrame:
     return unmatched.groupBy(*BATCH).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("order_id").alias("order_count"),
-        total("amount").alias("amount"),
+        total("amount"),
     )
 
 
@@ -100,5 +100,5 @@ def unmatched_orders(unmatched: DataFrame) -> DataFrame:
     return (
         unmatched.where(F.col("order_id").isNotNull())
         .groupBy(*BATCH, "order_id", "customer_name", "cause")
-        .agg(F.count("*").alias("line_count"), total("amount").alias("amount"))
+        .agg(F.count("*").alias("line_count"), total("amount"))
     )

@@ -20,7 +20,7 @@ def _with_batch_totals(rows: DataFrame, keys: Sequence[str], sums: Sequence[str]
     """Sum by batch and ``keys``, and add a row with is_total for each batch."""
     detail = [*BATCH, *keys]
     return rows.groupingSets([detail, list(BATCH)], *detail).agg(
-        (F.grouping(keys[0]) == 1).alias("is_total"), *(total(name).alias(name) for name in sums)
+        (F.grouping(keys[0]) == 1).alias("is_total"), *map(total, sums)
     )
 
 
@@ -29,7 +29,7 @@ def fee_summary(lines: DataFrame) -> DataFrame:
     sums = (
         lines.dropna(subset=list(FEE_KIND))
         .groupBy(*BATCH, *FEE_KIND)
-        .agg(F.count("amount").alias("line_count"), total("amount").alias("amount"))
+        .agg(F.count("amount").alias("line_count"), total("amount"))
         .where(F.col("line_count") > 0)
     )
     return _with_batch_totals(sums, FEE_KIND, ["amount"])
@@ -45,14 +45,13 @@ def item_fees_by_sku(lines: DataFrame) -> DataFrame:
 
     Summing comes before the catalogue is joined, so a best seller is one row per batch there.
     """
-    description = F.col("amount_description")
     return (
-        lines.where(description.isin(*ITEM_FEES))
+        lines.where(F.col("amount_description").isin(*ITEM_FEES))
         .groupBy(*BATCH, "sku")
         .agg(
-            total("amount", description == COMMISSION).alias("commission"),
-            total("amount", description == FULFILLMENT).alias("fulfillment"),
-            total("amount").alias("grand_total"),
+            total("amount", "commission", where=f"amount_description = '{COMMISSION}'"),
+            total("amount", "fulfillment", where=f"amount_description = '{FULFILLMENT}'"),
+            total("amount", "grand_total"),
             F.count("amount").alias("line_count"),
         )
         .where(F.col("line_count") > 0)
@@ -91,5 +90,5 @@ def unmapped_fees(summary: DataFrame, fee_accounts: DataFrame) -> DataFrame:
         without_totals(summary)
         .join(fee_accounts, "amount_description", "left_anti")
         .groupBy(*BATCH, "amount_description")
-        .agg(total("amount").alias("amount"))
+        .agg(total("amount"))
     )

@@ -39,6 +39,7 @@ _DIMENSION_DEFAULTS = {
     "brand": CORPORATE,
     "technology": CORPORATE,
 }
+_LINE_TEXTS = ("journal", "line_kind", "account_id", "memo", *_DIMENSION_DEFAULTS)
 
 
 def post(rows: DataFrame, net_debit: Column, **fields: Column | str) -> DataFrame:
@@ -47,12 +48,12 @@ def post(rows: DataFrame, net_debit: Column, **fields: Column | str) -> DataFram
     ``fields`` gives journal, line_kind, account_id and memo, and any dimension that differs from
     its default. Strings are taken as values, not as column names.
     """
-    texts = {**_DIMENSION_DEFAULTS, **fields}
-    return rows.select(
+    texts = {name: F.lit(value) for name, value in {**_DIMENSION_DEFAULTS, **fields}.items()}
+    return rows.withColumns({**texts, "net_debit": net_debit}).selectExpr(
         *BATCH,
-        *(F.lit(value).cast("string").alias(name) for name, value in texts.items()),
-        F.greatest(net_debit, F.lit(0)).cast(MONEY).alias("debit"),
-        F.greatest(-net_debit, F.lit(0)).cast(MONEY).alias("credit"),
+        *(f"string({name}) AS {name}" for name in _LINE_TEXTS),
+        f"CAST(greatest(net_debit, 0) AS {MONEY}) AS debit",
+        f"CAST(greatest(-net_debit, 0) AS {MONEY}) AS credit",
     )
 
 
@@ -92,7 +93,7 @@ def levy_lines(reconciliation: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     variances = (
         reconciliation.where(F.col("tier") != EXACT)
         .groupBy(*BATCH, "tier")
-        .agg(total("delta").alias("delta"))
+        .agg(total("delta"))
     )
     to_revenue = F.col("country").isin(*rules.revenue_levy_countries)
     return post(
@@ -113,7 +114,7 @@ def sales_tax_lines(
         union_tables(reconciliation.select(*BATCH, "tax_adjust"), batches.select(*BATCH))
         .where(F.col("country").isin(*rules.withholding_countries))
         .groupBy(*BATCH)
-        .agg(total("tax_adjust").alias("tax_adjust"))
+        .agg(total("tax_adjust"))
     )
     return post(
         booked,
@@ -186,7 +187,7 @@ def clearing_lines(
     imbalances = (
         union_tables(postings, journals.select(*JOURNAL))
         .groupBy(*JOURNAL)
-        .agg(total("excess_credit").alias("excess_credit"))
+        .agg(total("excess_credit"))
     )
     is_fees = F.col("journal") == FEE_JOURNAL
     return post(

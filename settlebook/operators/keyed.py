@@ -5,19 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Column | str = "row_seq"
-) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = "row_seq") -> DataFrame:
     """Keep the row with the lowest ``order`` of each key.
 
     This is an aggregate rather than a window, so each task passes on one row per key.
     """
-    picked = [F.min_by(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked)
+    others = (name for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*(F.expr(f"min_by(`{c}`, {order}) AS `{c}`") for c in others))
 
 
 def look_up(

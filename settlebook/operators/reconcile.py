@@ -44,12 +44,14 @@ def is_component(rules: Rules = DEFAULT_RULES) -> Column:
 
 def sum_components(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per batch and order, with a zero-filled sum for each component and grand_total."""
-    description = F.col("amount_description")
-    sums = [total("amount", description == text).alias(name) for name, text in COMPONENTS.items()]
+    sums = [
+        total("amount", name, where=f"amount_description = '{description}'")
+        for name, description in COMPONENTS.items()
+    ]
     return (
         lines.where(is_component(rules) & F.col("order_id").isNotNull())
         .groupBy(*BATCH_ORDER)
-        .agg(*sums, total("amount").alias("grand_total"))
+        .agg(*sums, total("amount", "grand_total"))
     )
 
 
@@ -60,63 +62,53 @@ def with_known_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def booking_totals(bookings: DataFrame) -> DataFrame:
     """What was paid and refunded under each memo, which is taken for an order id."""
-    doc_type = F.col("doc_type")
     return (
-        bookings.where(doc_type.isin(PAYMENT, CUSTOMER_REFUND) & F.col("memo").isNotNull())
+        bookings.where(F.col("doc_type").isin(PAYMENT, CUSTOMER_REFUND) & F.col("memo").isNotNull())
         .groupBy(F.col("memo").alias("order_id"))
         .agg(
-            total("amount", doc_type == PAYMENT).alias("paid"),
-            total("amount", doc_type == CUSTOMER_REFUND).alias("refunded"),
+            total("amount", "paid", where=f"doc_type = '{PAYMENT}'"),
+            total("amount", "refunded", where=f"doc_type = '{CUSTOMER_REFUND}'"),
         )
     )
 
 
 def tax_totals(erp_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The sales tax booked for each order: on sales orders, on credit memos, and in all."""
-    doc_type = F.col("doc_type")
     return (
         erp_lines.where((F.col("item") == rules.tax_item) & F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
-            total("amount", doc_type == SALES_ORDER).alias("sales_order_tax"),
-            total("amount", doc_type == CREDIT_MEMO).alias("credit_memo_tax"),
-            total("amount").alias("all_tax"),
+            total("amount", "sales_order_tax", where=f"doc_type = '{SALES_ORDER}'"),
+            total("amount", "credit_memo_tax", where=f"doc_type = '{CREDIT_MEMO}'"),
+            total("amount", "all_tax"),
         )
     )
 
 
-def _or_zero(amount: Column) -> Column:
-    return F.coalesce(amount, F.lit(0))
-
-
 def match_payments(orders: DataFrame) -> DataFrame:
     """Add sale and credit: a net sale counts payments, a net refund refunds, a net zero both."""
-    principal = F.col("principal")
     return orders.withColumns(
         {
-            "sale": _or_zero(F.when(principal >= 0, F.col("paid"))),
-            "credit": _or_zero(F.when(principal <= 0, F.col("refunded"))),
+            "sale": F.expr("if(principal >= 0, coalesce(paid, 0), 0)"),
+            "credit": F.expr("if(principal <= 0, coalesce(refunded, 0), 0)"),
         }
     )
 
 
 def match_sales_tax(orders: DataFrame) -> DataFrame:
     """Add tax_adjust, the booked tax of orders with withheld tax, and mf_tax, what it leaves."""
-    principal, withheld = F.col("principal"), F.col("facilitator_tax")
-    booked = (
-        F.when(principal > 0, F.col("sales_order_tax"))
-        .when(principal < 0, F.col("credit_memo_tax"))
-        .otherwise(F.col("all_tax"))
-    )
-    tax_adjust = _or_zero(F.when(withheld != 0, booked))
-    return orders.withColumns(
-        {"tax_adjust": tax_adjust, "mf_tax": (-withheld - tax_adjust).cast(MONEY)}
-    )
+    booked = """
+        CASE WHEN facilitator_tax = 0 THEN 0
+            WHEN principal > 0 THEN sales_order_tax
+            WHEN principal < 0 THEN credit_memo_tax
+            ELSE all_tax END"""
+    adjusted = orders.withColumn("tax_adjust", F.expr(f"coalesce({booked}, 0)"))
+    return adjusted.withColumn("mf_tax", F.expr("-facilitator_tax - tax_adjust").cast(MONEY))
 
 
 def with_variance(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add delta, the statement's total less the books', and its tier."""
-    delta = F.col("grand_total") - F.col("sale") - F.col("credit") + F.col("tax_adjust")
+    delta = F.expr("grand_total - sale - credit + tax_adjust")
     size = F.abs("delta")
     tier = F.when(size == 0, EXACT).when(size <= rules.tolerance, WHITE).otherwise(RED)
     return orders.withColumn("delta", delta.cast(MONEY)).withColumn("tier", tier)
@@ -137,11 +129,10 @@ def reconcile(
 
 def retry_red_matches(reconciliation: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Match red orders again, against both payments and refunds whatever their sign."""
-    red = F.col("tier") == RED
     rematched = reconciliation.withColumns(
         {
-            "sale": F.when(red, _or_zero(F.col("paid"))).otherwise(F.col("sale")),
-            "credit": F.when(red, _or_zero(F.col("refunded"))).otherwise(F.col("credit")),
+            "sale": F.expr(f"if(tier = '{RED}', coalesce(paid, 0), sale)"),
+            "credit": F.expr(f"if(tier = '{RED}', coalesce(refunded, 0), credit)"),
         }
     )
     return with_variance(rematched, rules)
@@ -167,7 +158,7 @@ def match_refunds_by_customer(
         bookings.where((F.col("doc_type") == CUSTOMER_REFUND) & is_unreferenced(rules))
         .where(F.col("amount").isNotNull())
         .groupBy(customer_code().alias("customer_code"))
-        .agg(total("amount").alias("loose_refunds"))
+        .agg(total("amount", "loose_refunds"))
     )
     verdict = (
         F.when(F.col("loose_refunds").isNull(), "no_refund")

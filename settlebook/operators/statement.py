@@ -44,12 +44,12 @@ def payout_totals(lines: DataFrame) -> DataFrame:
     """One row per batch: its payout, the currency of its first line, and its size."""
     # Grouping by the currency, rather than picking it, keeps the large step a hash aggregate.
     parts = lines.groupBy(*BATCH, "settlement_id", "currency").agg(
-        total("total_amount").alias("payout"),
+        total("total_amount", "payout"),
         F.min("row_seq").alias("row_seq"),
         F.count("*").alias("line_count"),
     )
     return parts.groupBy(*BATCH).agg(
-        total("payout").alias("payout"),
+        total("payout"),
         F.min_by("currency", "row_seq").alias("currency"),
         F.count_distinct("settlement_id").alias("settlement_count"),
         F.sum("line_count").alias("line_count"),

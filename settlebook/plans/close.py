@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, wraps
+from functools import cached_property, partial, wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,7 +97,7 @@ class Close:
         self.keep("order_customers", "payouts", "fee_summary", "item_fees")
         return self.keep("reconciliation", "clawbacks")
 
-    @_table
+    @cached_property
     def statement(self) -> DataFrame:
         """The typed lines of the batches to close."""
         raw = self.inputs["statement_lines"]
@@ -105,12 +105,12 @@ class Close:
             raw = statement.select_batches(raw, self.options.batches)
         return statement.typed_lines(raw)
 
-    @_table
+    @cached_property
     def bookings(self) -> DataFrame:
         """The typed ERP payments and refunds."""
         return amounts.read_payment_amounts(self.inputs["erp_payments"])
 
-    @_table
+    @cached_property
     def erp_lines(self) -> DataFrame:
         """The typed lines of ERP documents."""
         return amounts.read_ledger_amounts(self.inputs["erp_orders"])

@@ -44,7 +44,7 @@ def load_statements(records: DataFrame, folder: Folder) -> DataFrame:
     concurrently(
         folder.spark,
         [
-            lambda: table.write(statement_files.consolidate(records), bulk=True),
+            lambda: table.write(statement_files.consolidate(records)),
             lambda: save(delimited.set_aside(records), quarantine / "statements"),
         ],
     )
@@ -67,7 +67,7 @@ def _load_export(export: Export, rows: DataFrame, files: DataFrame, folder: Fold
     concurrently(
         folder.spark,
         [
-            lambda: table.rewrite(rows, {"current"}, bulk=True),
+            lambda: table.rewrite(rows, {"current"}),
             lambda: save(export.quarantine(files), folder / "quarantine" / export.name),
         ],
     )
@@ -120,7 +120,7 @@ def merge_groups(table: PartitionedTable, delivered: DataFrame, key: str, number
         ],
     )
     surviving = merges.surviving_lines(table.read(scope), replacements, key)
-    table.rewrite(numbered.unionByName(surviving), scope, bulk=True)
+    table.rewrite(numbered.unionByName(surviving), scope)
     return replacements
 
 
@@ -134,7 +134,7 @@ class StoredStatement:
     def start_from(self, statement_lines: DataFrame) -> StoredStatement:
         """Create the table from raw statement lines, unless it exists."""
         if not self.table.exists():
-            self.table.write(_from_no_file(typed_lines(statement_lines)), bulk=True)
+            self.table.write(_from_no_file(typed_lines(statement_lines)))
         return self
 
     def merge(self, records: DataFrame) -> DataFrame:
@@ -152,8 +152,8 @@ class StoredStatement:
             .groupBy(*BATCH, "settlement_id")
             .agg(
                 F.count("*").alias("line_count"),
-                total("amount").alias("amount"),
-                total("total_amount").alias("payout"),
+                total("amount"),
+                total("total_amount", "payout"),
             )
         )
         return merges.with_merge_outcome(settlements, done, "settlement_id")
@@ -176,7 +176,7 @@ class StoredOrders:
     def start_from(self, erp_orders: DataFrame) -> StoredOrders:
         """Create the table from raw ERP lines, unless it exists."""
         if not self.table.exists():
-            self.table.write(_from_no_file(amounts.read_ledger_amounts(erp_orders)), bulk=True)
+            self.table.write(_from_no_file(amounts.read_ledger_amounts(erp_orders)))
         return self
 
     def merge(self, delivered: DataFrame) -> DataFrame:
@@ -191,7 +191,7 @@ class StoredOrders:
             self.table.read()
             .where(has_id)
             .groupBy("doc_id")
-            .agg(F.count("*").alias("line_count"), total("amount").alias("amount"))
+            .agg(F.count("*").alias("line_count"), total("amount"))
         )
         return merges.with_merge_outcome(documents, done, "doc_id")
 

@@ -32,11 +32,11 @@ class Report:
     def describe(self, folder: Folder) -> DataFrame:
         """The row count and control total of each batch's report, as it was written."""
         written = PartitionedTable(folder / self.name).read()
-        is_detail = ~F.col("is_total") if "is_total" in written.columns else None
+        is_detail = "NOT is_total" if "is_total" in written.columns else "true"
         return written.groupBy(*BATCH).agg(
             F.lit(self.name).alias("report"),
             F.count("*").alias("row_count"),
-            total(self.control_column, is_detail).alias("control_total"),
+            total(self.control_column, "control_total", where=is_detail),
         )
 
 

@@ -97,7 +97,7 @@ class CloseRun:
         """The largest stage is also an output, so it is written only once, by batch."""
 
         def write() -> None:
-            self._enriched.write(build(), self._scope, bulk=True)
+            self._enriched.write(build(), self._scope)
 
         self._progress.once("stages/enriched", write)
         return self._enriched.read(self._scope)

@@ -19,7 +19,7 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def _locate(self, name: str = ""):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     def names(self) -> list[str]:

@@ -50,6 +50,6 @@ def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
     spark = rows.sparkSession
     path = fresh_folder(spark, purpose).path
     rows.write.mode("errorifexists").parquet(path)
-    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,9 @@ from settlebook.sources.folders import Folder
 # The partitions that a write is responsible for. None stands for all of them.
 Scope = Collection[str] | None
 
+# Up to this much input, one task can write a whole partition however skewed the rows are.
+SMALL_INPUT_BYTES = 16 << 20
+
 _SCHEMA_NOTE = "_schema.json"
 _PENDING_NOTE = "_pending.json"
 
@@ -24,9 +27,16 @@ def save(rows: DataFrame, folder: Folder) -> DataFrame:
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def writer_tasks(spark: SparkSession) -> int:
-    """How many tasks share a write."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _clustered(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows so that a small partition makes one file and a large one is shared by tasks.
+
+    Rebalancing does that, but would leave all files of a small table to a single task.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    if sum(int(str(size)) for size in sizes) <= SMALL_INPUT_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
 
 
 def data_files(folder: Folder) -> list[str]:
@@ -92,19 +102,9 @@ class PartitionedTable:
             rows = rows.where(F.col(self.column).isin(list(scope)))
         return rows.drop(self.column)
 
-    def write(self, rows: DataFrame, scope: Scope = None, bulk: bool = False) -> PartitionedTable:
-        """Replace the partitions in ``scope`` by ``rows``.
-
-        A large partition is shared among tasks and a small one makes a single file. By default
-        that is planned from a sample, which keeps all tasks busy however few the rows are. With
-        ``bulk`` it is planned from the shuffle itself, which saves a pass over a large input.
-        """
-        placed = rows.withColumn(self.column, self._value())
-        if bulk:
-            placed = placed.hint("rebalance", self.column)
-        else:
-            tasks = writer_tasks(self.folder.spark)
-            placed = placed.repartitionByRange(tasks, self.column, F.xxhash64(*rows.columns))
+    def write(self, rows: DataFrame, scope: Scope = None) -> PartitionedTable:
+        """Replace the partitions in ``scope`` by ``rows``."""
+        placed = _clustered(rows.withColumn(self.column, self._value()), self.column)
         overwrite_partitions(
             placed, self.folder, self.column, scope, lambda part: part.write.format("parquet")
         )
@@ -112,17 +112,17 @@ class PartitionedTable:
             self.folder.write_note(_SCHEMA_NOTE, rows.schema.jsonValue())
         return self
 
-    def rewrite(self, rows: DataFrame, scope: Collection[str], bulk: bool = False) -> None:
+    def rewrite(self, rows: DataFrame, scope: Collection[str]) -> None:
         """Like ``write``, for rows that may be computed from this very table.
 
         They are saved beside it first. If the job stops while partitions are being exchanged,
         the next ``read`` completes the exchange, so no row is lost or left half replaced.
         """
         if not self.exists():
-            self.write(rows, scope, bulk)
+            self.write(rows, scope)
         elif scope:
             save(rows, self.folder / "_pending")
-            note = {"scope": sorted(scope), "bulk": bulk, "schema": rows.schema.jsonValue()}
+            note = {"scope": sorted(scope), "schema": rows.schema.jsonValue()}
             self.folder.write_note(_PENDING_NOTE, note)
             self._finish_rewrite()
 
@@ -130,7 +130,7 @@ class PartitionedTable:
         note = self.folder.read_note(_PENDING_NOTE)
         if note:
             reader = self.folder.spark.read.schema(StructType.fromJson(note["schema"]))
-            self.write(reader.parquet((self.folder / "_pending").path), note["scope"], note["bulk"])
+            self.write(reader.parquet((self.folder / "_pending").path), note["scope"])
             self.folder.write_note(_PENDING_NOTE, None)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:

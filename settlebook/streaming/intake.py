@@ -61,8 +61,8 @@ def _control_totals(table: Folder, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(
             F.count("*").alias("line_count"),
-            total("amount").alias("amount"),
-            total("total_amount").alias("payout"),
+            total("amount"),
+            total("total_amount", "payout"),
         )
     )
 

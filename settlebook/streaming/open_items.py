@@ -44,12 +44,12 @@ def _reconcile_movements(
     orders = (
         movements.where(~is_booking)
         .groupBy(*BATCH_ORDER)
-        .agg(*(total(name).alias(name) for name in (*COMPONENTS, "grand_total")))
+        .agg(*(total(name) for name in (*COMPONENTS, "grand_total")))
     )
     booked = (
         movements.where(is_booking)
         .groupBy("order_id")
-        .agg(total("paid").alias("paid"), total("refunded").alias("refunded"))
+        .agg(total("paid"), total("refunded"))
     )
     known = reconcile.with_known_customer(orders, customers)
     return reconcile.reconcile(known, booked, booked_tax, rules).select(

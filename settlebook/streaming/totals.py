@@ -13,7 +13,7 @@ from settlebook.operators.statement import amount_lines, typed_lines
 from settlebook.sources.folders import Folder
 from settlebook.sources.tables import PartitionedTable, table_by_period
 from settlebook.streaming.common import CATCH_UP, Trigger, append_to, upsert_into
-from settlebook.terms import BATCH, CORPORATE, MULTI_BRAND, REVENUE_TYPES
+from settlebook.terms import BATCH, CORPORATE, IS_REVENUE, MULTI_BRAND
 
 ACCRUAL_KEY = (*BATCH, "account_id", "brand")
 DAY_KEY = ("country", "posted_day")
@@ -41,7 +41,7 @@ def fee_accruals(lines: DataFrame, fee_accounts: DataFrame, products: DataFrame)
         skus.attach_product(fees.map_fee_accounts(amount_lines(lines), fee_accounts), products)
         .withColumn("brand", brand)
         .groupBy(*ACCRUAL_KEY)
-        .agg(F.count("*").alias("line_count"), total("amount").alias("amount"))
+        .agg(F.count("*").alias("line_count"), total("amount"))
     )
 
 
@@ -59,7 +59,6 @@ def start_fee_accruals(
 
 def daily_proceeds(lines: DataFrame) -> DataFrame:
     """Sum revenue and charges by country and posted day, and count the lines settled late."""
-    is_revenue = F.coalesce(F.col("amount_type").isin(*REVENUE_TYPES), F.lit(False))
     return (
         amount_lines(lines)
         .withColumn("posted_day", posted_day())
@@ -67,9 +66,9 @@ def daily_proceeds(lines: DataFrame) -> DataFrame:
         .groupBy(*DAY_KEY)
         .agg(
             F.count("*").alias("line_count"),
-            total("amount", is_revenue).alias("revenue"),
-            total("amount", ~is_revenue).alias("charges"),
-            total("amount").alias("net"),
+            total("amount", "revenue", where=IS_REVENUE),
+            total("amount", "charges", where=f"NOT {IS_REVENUE}"),
+            total("amount", "net"),
             F.count_if(month_of_label() > month_of_day("posted_day")).alias("late_lines"),
         )
     )

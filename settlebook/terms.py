@@ -22,7 +22,10 @@ STATEMENT_FIELDS = (
 ORDER = "Order"
 REFUND = "Refund"
 ITEM_PRICE = "ItemPrice"
-REVENUE_TYPES = (ITEM_PRICE, "Promotion")
+PROMOTION = "Promotion"
+
+# The SQL condition for a line that is revenue, as opposed to a charge. It is never null.
+IS_REVENUE = f"coalesce(amount_type IN ('{ITEM_PRICE}', '{PROMOTION}'), false)"
 
 # Statement amount descriptions that the close treats specially.
 PRINCIPAL = "Principal"

@@ -36,11 +36,12 @@ def test_any_batch_key_survives_the_round_trip(spark, folder):
     assert len(table.partitions_of(rows)) == len(keys)
 
 
-@pytest.mark.parametrize("bulk", [False, True])
-def test_a_write_replaces_its_scope_and_nothing_else(spark, folder, bulk):
+@pytest.mark.parametrize("small_input_bytes", [0, 2**64])
+def test_a_write_replaces_only_its_scope(spark, folder, monkeypatch, small_input_bytes):
+    monkeypatch.setattr(tables, "SMALL_INPUT_BYTES", small_input_bytes)
     table = PartitionedTable(folder).write(numbers(spark, DE=[1], FR=[2], US=[3]))
     untouched = data_files(folder, "*_US")
-    table.write(numbers(spark, DE=[4]), {"M 04.2024_DE", "M 04.2024_FR"}, bulk)
+    table.write(numbers(spark, DE=[4]), {"M 04.2024_DE", "M 04.2024_FR"})
     assert values(table.read(), "country", "n") == [("DE", 4), ("US", 3)]
     assert values(spark.read.parquet(folder.path), "n") == [(3,), (4,)]
     assert data_files(folder, "*_US") == untouched
@@ -67,7 +68,8 @@ def test_a_rewrite_that_stops_halfway_is_completed_by_the_next_read(spark, folde
     assert values(table.read(), "country", "n") == [("DE", 10), ("US", 20)]
 
 
-def test_a_large_batch_is_written_by_several_tasks(spark, folder):
+def test_a_large_batch_is_written_by_several_tasks(spark, folder, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"})
     PartitionedTable(folder).write(numbers(spark, DE=[1], US=list(range(2000))))
     assert len(data_files(folder, "*_DE")) == 1
     assert len(data_files(folder, "*_US")) > 4
