@@ -142,7 +142,7 @@ def _certain_pairs(items: DataFrame, reach: int) -> DataFrame:
 
 
 def _live_places(items: DataFrame, reach: int) -> DataFrame:
-    """The count of each place and side that can still pair, and the distance to its nearest mate."""
+    """The count of each place and side that can still pair, and its nearest mate's distance."""
     places = items.groupBy(*_SIDED_PLACE).count()
     bookings = _in_lanes(places.where("NOT is_order"))
     orders = places.where("is_order").withColumn("lane", F.col("month"))
@@ -212,13 +212,12 @@ def _pair(items: DataFrame, reach: int, max_items: int) -> DataFrame:
         .where(F.col("orders").between(1, F.col("items") - 1))
     )
     fits = F.col("items") <= max_items
-    small, large = (
-        look_up(items, customers.where(size), ["customer_code"], "left_semi") for size in (fits, ~fits)
-    )
+    small = look_up(items, customers.where(fits), ["customer_code"], "left_semi")
     by_customer = small.withColumn("reach", F.lit(reach)).groupBy("customer_code")
     pairs = by_customer.applyInArrow(pair_nearest, _PAIRS)
     if customers.where(~fits).isEmpty():
         return pairs
+    large = look_up(items, customers.where(~fits), ["customer_code"], "left_semi")
     return union_tables(pairs, *_pair_in_passes(large, reach, max_items))
 
 
@@ -244,7 +243,10 @@ def allocate_bookings(
         )
     )
     unexplained = red_orders.select(
-        "customer_code", month_of_label().alias("month"), cents("delta").alias("cents"), *BATCH_ORDER
+        "customer_code",
+        month_of_label().alias("month"),
+        cents("delta").alias("cents"),
+        *BATCH_ORDER,
     )
     items = union_tables(loose, unexplained).dropna(subset=_PLACE)
     items = items.withColumn("is_order", F.col("row_seq").isNull())

@@ -94,3 +94,26 @@ def duplicate_bookings(
         .select(*columns)
         .union(suspect_days.where(follows).select(*columns))
     )
+
+
+def recover_references(bookings: DataFrame, lines: DataFrame) -> DataFrame:
+    """The bookings whose memo is not an order id of the statement, but contains exactly one.
+
+    Padding or a remark beside the id hides a booking from the reconciliation. The memo is cut
+    into runs of letters, digits and inner hyphens, and these are looked up as ids.
+    """
+    order_ids = lines.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    words = F.regexp_extract_all("memo", F.lit(r"[\p{L}\p{N}]++(?:-[\p{L}\p{N}]++)*+"), 0)
+    booking = ("row_seq", "memo", "doc_type", "amount")
+    mentions = (
+        cash_bookings(bookings.where(words != F.array("memo")))
+        .select(*booking)
+        .withColumn("order_id", F.explode(F.array_union(words, F.array("memo"))))
+    )
+    return (
+        look_up(mentions, order_ids, ["order_id"], "left_semi")
+        .groupBy(*booking)
+        .agg(F.min("order_id").alias("order_id"), F.count("*").alias("orders"))
+        .where((F.col("orders") == 1) & (F.col("order_id") != F.col("memo")))
+        .drop("orders")
+    )

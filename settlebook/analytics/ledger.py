@@ -11,7 +11,14 @@ from settlebook.operators import fees, reconcile, skus
 from settlebook.operators.keyed import union_tables
 from settlebook.operators.statement import attach_region
 from settlebook.rules import DEFAULT_RULES, Rules
-from settlebook.terms import BATCH, BATCH_ORDER, INVENTORY_CLAIMS, ITEM_FEES
+from settlebook.terms import (
+    BATCH,
+    BATCH_ORDER,
+    CREDIT_MEMO,
+    INVENTORY_CLAIMS,
+    ITEM_FEES,
+    SALES_ORDER,
+)
 
 REGION_SEPARATOR = " : "
 
@@ -62,6 +69,26 @@ def regional_fee_rollup(
     )
 
 
+def unsettled_orders(erp_lines: DataFrame, booked: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ERP's sales orders that are on no statement, with their value and what was booked.
+
+    The close starts from the statement, so it never sees these. ``booked`` is the result of
+    ``booking_totals``; a payment in it stays on the transit account until the order is settled.
+    """
+    documents = (
+        erp_lines.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.count_if(F.col("doc_type") == SALES_ORDER).alias("line_count"),
+            total("amount", "ordered", where=f"doc_type = '{SALES_ORDER}'"),
+            total("amount", "credited", where=f"doc_type = '{CREDIT_MEMO}'"),
+        )
+        .where(F.col("line_count") > 0)
+    )
+    unsettled = documents.join(lines.select("order_id").distinct(), "order_id", "left_anti")
+    return unsettled.join(booked, "order_id", "left").fillna(0)
+
+
 def unposted_amounts(
     lines: DataFrame,
     fee_summary: DataFrame,

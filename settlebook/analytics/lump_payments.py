@@ -36,7 +36,7 @@ def unpaid_orders(reconciliation: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _search(payments: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One row per amount paid that some orders add up to; country and parts if only one set does."""
+    """One row per amount paid that some orders add up to, with parts if only one set does."""
     owed = candidates.groupBy(*_DAY, "country", "cents").count()
     amounts = payments.select(*_TARGET).distinct().join(owed, _DAY, "left_semi")
     found = amounts.groupBy(*_DAY).cogroup(owed.groupBy(*_DAY))

@@ -38,7 +38,8 @@ def _with_brand(rows: DataFrame, products: DataFrame) -> DataFrame:
 def cleaning_impact(item_fees: DataFrame, sku_map: DataFrame, products: DataFrame) -> DataFrame:
     """How SKU cleaning moves the result of ``item_fees_by_sku`` between brands."""
     before = _with_brand(item_fees, products).withColumnRenamed("brand", "before")
-    both = _with_brand(skus.clean_skus(before, sku_map), products).withColumnRenamed("brand", "after")
+    cleaned = skus.clean_skus(before, sku_map)
+    both = _with_brand(cleaned, products).withColumnRenamed("brand", "after")
     moved = F.when(F.col("before") != F.col("after"), F.col("line_count")).otherwise(0)
     is_after = F.col("version") == "after"
     return (
@@ -129,6 +130,36 @@ def commission_overcharges(items: DataFrame, min_items: int = 5, margin_bp: int
     )
 
 
+def refund_exceptions(lines: DataFrame) -> DataFrame:
+    """The refunded items that were refunded more than they cost, or kept too much commission.
+
+    A refund should return the commission in proportion to the price that it returns. Items whose
+    sale is not on the statement cannot be judged and are left out.
+    """
+    is_price = f"amount_type = '{ITEM_PRICE}' AND amount_description = '{PRINCIPAL}'"
+    is_commission = f"amount_description = '{COMMISSION}'"
+    in_sale, in_refund = (f"transaction_type = '{kind}'" for kind in (ORDER, REFUND))
+    due = "round(greatest(commission, 0) * least(refunded, sold) / nullif(sold, 0), 2)"
+    findings = {
+        "excess_refund": F.expr("greatest(refunded - sold, 0)").cast(MONEY),
+        "commission_owed": F.expr(f"greatest({due} - commission_returned, 0)").cast(MONEY),
+    }
+    return (
+        lines.where(F.col("amount_description").isin(PRINCIPAL, COMMISSION))
+        .dropna(subset=list(ITEM))
+        .groupBy(*ITEM)
+        .agg(
+            total("amount", "sold", where=f"{is_price} AND {in_sale}"),
+            total("-amount", "refunded", where=f"{is_price} AND {in_refund}"),
+            total("-amount", "commission", where=f"{is_commission} AND {in_sale}"),
+            total("amount", "commission_returned", where=f"{is_commission} AND {in_refund}"),
+        )
+        .where("sold > 0 AND refunded > 0")
+        .withColumns(findings)
+        .where("excess_refund > 0 OR commission_owed > 0.01")
+    )
+
+
 def pair_clawbacks(lines: DataFrame) -> DataFrame:
     """Give each clawback the latest reimbursement of its item that was posted no later.
 

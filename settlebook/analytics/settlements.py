@@ -7,13 +7,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlebook.functions.dates import month_of_label, period_name
+from settlebook.functions.dates import month_of_day, month_of_label, period_name, posted_day
 from settlebook.functions.money import MONEY, cents, from_cents, statement_amount, total
 from settlebook.operators.keyed import look_up
 from settlebook.operators.ordered import with_running_total
 from settlebook.operators.statement import drop_header_echoes
 from settlebook.sources.scratch import materialize
-from settlebook.terms import BATCH, RESERVE_HELD, RESERVE_RELEASED, STATEMENT_FIELDS
+from settlebook.terms import BATCH, IS_REVENUE, RESERVE_HELD, RESERVE_RELEASED, STATEMENT_FIELDS
 
 # How many files of a set of copies one task pairs with the rest of the set.
 _FILES_PER_TASK = 256
@@ -89,7 +89,9 @@ def duplicate_files(statement: DataFrame) -> DataFrame:
             F.count("*").alias("size"), F.min("row_seq").alias("loaded")
         )
     )
-    files = contents.groupBy(*file).agg(F.sum("size").alias("size"), F.min("loaded").alias("loaded"))
+    files = contents.groupBy(*file).agg(
+        F.sum("size").alias("size"), F.min("loaded").alias("loaded")
+    )
     spread = contents.groupBy(*settlement).count().where(F.col("count") > 1)
     members = _shared_line_sets(look_up(lines, spread, settlement, "left_semi"))
     members = materialize(look_up(members, files, file))
@@ -97,9 +99,8 @@ def duplicate_files(statement: DataFrame) -> DataFrame:
     described = F.struct("file_name", "copies", "size", "loaded")
     tasks = F.ceil(F.col("file_count") / _FILES_PER_TASK)
     earlier = members.withColumns({"earlier": described, "task": F.pmod(F.hash("loaded"), tasks)})
-    later = members.select(
-        "line_set", described.alias("later"), F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task")
-    )
+    every_task = F.explode(F.sequence(F.lit(0), tasks - 1))
+    later = members.select("line_set", described.alias("later"), every_task.alias("task"))
     shared = F.col("shared_lines")
     relation = (
         F.when(shared == F.col("larger"), "identical")
@@ -152,6 +153,24 @@ def reserve_rollforward(lines: DataFrame) -> DataFrame:
     )
 
 
+def cutoff_differences(lines: DataFrame) -> DataFrame:
+    """What each batch books in its period although it was posted in another month."""
+    months_late = month_of_label() - F.col("month")
+    return (
+        lines.groupBy(*BATCH, "posted_date")
+        .agg(
+            F.count("amount").alias("line_count"),
+            total("amount", "revenue", where=IS_REVENUE),
+            total("amount", "charges", where=f"NOT {IS_REVENUE}"),
+        )
+        .withColumn("month", month_of_day(posted_day()))
+        .withColumns({"posted_month": period_name(F.col("month")), "months_late": months_late})
+        .where((F.col("months_late") != 0) & (F.col("line_count") > 0))
+        .groupBy(*BATCH, "posted_month", "months_late")
+        .agg(F.sum("line_count").alias("line_count"), total("revenue"), total("charges"))
+    )
+
+
 def monetary_unit_sample(
     lines: DataFrame, start: Decimal = Decimal("2500.00"), interval: Decimal = Decimal("5000.00")
 ) -> DataFrame:

@@ -21,8 +21,10 @@ MAX_DISTANCE = 2
 LONG_CODE = 40
 
 
-def _folded(skus: DataFrame) -> DataFrame:
-    return skus.withColumn("code", F.translate("sku", string.ascii_lowercase, string.ascii_uppercase))
+def _codes(skus: DataFrame) -> DataFrame:
+    """Add code, the SKU with ASCII letters in upper case, and spread the rows over all tasks."""
+    code = F.translate("sku", string.ascii_lowercase, string.ascii_uppercase)
+    return skus.withColumn("code", code).repartition(shuffle_tasks(skus.sparkSession), "code")
 
 
 def _shortened_forms(codes: DataFrame) -> DataFrame:
@@ -72,12 +74,9 @@ def suggest_skus(used: DataFrame, products: DataFrame) -> DataFrame:
 
     The case of ASCII letters is ignored. Returns sku, suggested_sku and distance.
     """
-    tasks = shuffle_tasks(used.sparkSession)
     listed = products.select("sku").where(F.col("sku").isNotNull()).distinct()
     absent = used.select("sku").where(F.col("sku").isNotNull()).distinct()
-    # Few bytes of codes become many forms, so the work is spread before it multiplies.
-    known = _folded(listed).repartition(tasks, "code")
-    unknown = _folded(absent.join(listed, "sku", "left_anti")).repartition(tasks, "code")
+    known, unknown = _codes(listed), _codes(absent.join(listed, "sku", "left_anti"))
     suggestion = F.translate("suggested_sku", string.ascii_lowercase, string.ascii_uppercase)
     return (
         _short_candidates(unknown, known)

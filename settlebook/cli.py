@@ -44,7 +44,9 @@ def _close(args: argparse.Namespace) -> None:
     )
     if args.delivery:
         fallback = tuple(args.fallback_batch) if args.fallback_batch else None
-        summary = close_delivery_folder(inputs, args.delivery, args.output, options, fallback)
+        summary = close_delivery_folder(
+            inputs, args.delivery, args.output, options, fallback, args.consolidated_csv
+        )
     else:
         summary = run_close(inputs, args.output, options, args.resume)
     _show(summary.select(*BATCH, *_SHOWN_FIGURES).orderBy(*BATCH), args)
@@ -99,13 +101,16 @@ def _parser() -> argparse.ArgumentParser:
     close = commands.add_parser("close", parents=[reads, shows], help="run a whole close")
     close.set_defaults(command=_close)
     close.add_argument("--output", required=True, help="folder for journals, reports and audits")
-    close.add_argument("--batch", action="append", help="close only this batch; repeatable", **batch)
+    close.add_argument("--batch", action="append", help="a batch to close; repeatable", **batch)
     for name, meaning in _SWITCHES.items():
         close.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=meaning)
     source = close.add_mutually_exclusive_group()
     source.add_argument("--resume", action="store_true", help="continue a stopped close")
     source.add_argument("--delivery", help="close the files below this folder instead")
     close.add_argument("--fallback-batch", help="batch of files outside a batch folder", **batch)
+    close.add_argument(
+        "--consolidated-csv", metavar="NAME", help="take the delivery's statement from these files"
+    )
 
     run = commands.add_parser("run", parents=[reads, shows], help="run a single job")
     run.set_defaults(command=_run)

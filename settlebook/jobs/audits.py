@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.analytics import bookings, ledger, master_data, products, settlements
 from settlebook.jobs.context import open_close
+from settlebook.operators.reconcile import booking_totals
 from settlebook.sources.inputs import Inputs
 
 
@@ -70,3 +71,19 @@ def commission_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_clawbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each clawback takes back an earlier reimbursement, and no more than that."""
     return products.pair_clawbacks(open_close(spark, data_dir).statement)
+
+
+def refund_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List refunds that exceed their sale or did not return its commission, to reclaim."""
+    return products.refund_exceptions(open_close(spark, data_dir).statement)
+
+
+def period_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total what each batch books that was posted in another month, for cut-off accruals."""
+    return settlements.cutoff_differences(open_close(spark, data_dir).statement)
+
+
+def unsettled_erp_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ERP's sales orders that the marketplace has not settled on any statement."""
+    close = open_close(spark, data_dir)
+    return ledger.unsettled_orders(close.erp_lines, booking_totals(close.bookings), close.statement)

@@ -38,4 +38,5 @@ def suggest_fee_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_unusual_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every settlement's mix against its country's, and flag those to check first."""
-    return settlements.flag_unusual(settlements.settlement_mix(open_close(spark, data_dir).statement))
+    mix = settlements.settlement_mix(open_close(spark, data_dir).statement)
+    return settlements.flag_unusual(mix)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.analytics import allocation, lump_payments, master_data, typos
+from settlebook.analytics import allocation, bookings, lump_payments, master_data, typos
 from settlebook.jobs.context import open_close
 from settlebook.sources.inputs import Inputs
 
@@ -15,6 +15,12 @@ def allocate_unreferenced_bookings(spark: SparkSession, data_dir: str) -> DataFr
     return allocation.allocate_bookings(close.exceptions, close.bookings, close.rules)
 
 
+def recover_booking_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the order id inside memos that have other text too, so that they can be corrected."""
+    close = open_close(spark, data_dir)
+    return bookings.recover_references(close.bookings, close.statement)
+
+
 def match_lump_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the unpaid orders that add up to a payment without an order id."""
     close = open_close(spark, data_dir)

@@ -13,6 +13,10 @@ from settlebook.sources.scratch import materialize, output_folder
 from settlebook.terms import BATCH, BATCH_ORDER
 
 
+def _return_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return open_close(spark, data_dir).keep("exceptions").return_lines
+
+
 def order_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each order's value on the statement into price, shipping, taxes and extras."""
     return open_close(spark, data_dir).order_components.select(*reconcile.ORDER_COLUMNS)
@@ -58,6 +62,13 @@ def match_refunds_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_with_second_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile every order as a close does with the red retry and the refund match both on."""
+    close = open_close(spark, data_dir, retry_red=True, match_loose_refunds=True)
+    orders = close.keep("first_match").reconciliation
+    return orders.select(*BATCH_ORDER, "grand_total", *reconcile.OUTCOME, "refund_status")
+
+
 def classify_red_deltas(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -77,23 +88,28 @@ def exception_report(
 
 def rma_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ERP product lines from which the missing refunds would have to be raised."""
-    lines = open_close(spark, data_dir).keep("return_lines").return_lines
+    lines = materialize(_return_lines(spark, data_dir))
     line = ("row_seq", "order_id", "doc_id", "doc_type", "item")
     return triage.describe_return_lines(lines).select(
         *BATCH, *line, "line_count", "pending_receipt"
     )
 
 
+def pending_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the refunded orders whose return is raised but not received, to chase the goods."""
+    return triage.pending_receipts(_return_lines(spark, data_dir))
+
+
 def rma_worklist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each batch's CSV list of the returns that staff still have to raise."""
-    worklist = materialize(triage.return_worklist(open_close(spark, data_dir).return_lines))
+    worklist = materialize(triage.return_worklist(_return_lines(spark, data_dir)))
     import_files.write_worklist(worklist, output_folder(spark, output_dir) / "returns/worklist")
     return worklist
 
 
 def rma_upload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each batch's CSV upload, which raises the returns of single-product documents."""
-    lines = open_close(spark, data_dir).keep("return_lines").return_lines
+    lines = materialize(_return_lines(spark, data_dir))
     upload = materialize(triage.return_upload(lines))
     import_files.write_upload(upload, output_folder(spark, output_dir) / "returns/upload")
     return upload

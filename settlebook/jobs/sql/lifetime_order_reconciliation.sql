@@ -15,7 +15,8 @@ WITH summed AS (
         )::DECIMAL(18, 2) AS credit,
         (SELECT coalesce(sum(amount), 0) FROM erp_lines e
             WHERE e.order_id = o.order_id AND item = 'AVATAX' AND o.withheld <> 0
-                AND (o.principal = 0 OR doc_type = if(o.principal > 0, 'Sales Order', 'Credit Memo'))
+                AND (o.principal = 0
+                    OR doc_type = if(o.principal > 0, 'Sales Order', 'Credit Memo'))
         )::DECIMAL(18, 2) AS tax_adjust
     FROM summed o
 )

@@ -16,8 +16,8 @@ WITH orders AS (
         if(tier = 'red', 'Red Delta Levy', 'White Delta Levy')
     FROM orders WHERE tier <> 'exact' GROUP BY batch_label, country, tier
     UNION ALL
-    SELECT batch_label, country, 'sales_tax', NULL, '474', abs(coalesce(sum(tax_adjust), 0)), 0, NULL,
-        'Record Marketplace Payment - ' || batch_label
+    SELECT batch_label, country, 'sales_tax', NULL, '474', abs(coalesce(sum(tax_adjust), 0)), 0,
+        NULL, 'Record Marketplace Payment - ' || batch_label
     FROM batches LEFT JOIN orders USING (batch_label, country)
     WHERE country = 'US' GROUP BY batch_label, country
 )

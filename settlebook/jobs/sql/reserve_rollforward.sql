@@ -1,7 +1,8 @@
 -- uses: lines
 WITH periods AS (
     SELECT country, period, (period || '-01')::DATE AS first_day,
-        coalesce(-sum(amount) FILTER (amount_description = 'Reserve Held'), 0)::DECIMAL(18, 2) AS held,
+        coalesce(-sum(amount) FILTER (amount_description = 'Reserve Held'), 0)::DECIMAL(18, 2)
+            AS held,
         coalesce(sum(amount) FILTER (amount_description = 'Reserve Released'), 0)::DECIMAL(18, 2)
             AS released
     FROM lines WHERE period IS NOT NULL GROUP BY ALL

@@ -1,6 +1,7 @@
 -- uses: lines
 SELECT country, order_id, sku,
-    sum(amount) FILTER (amount_type = 'ItemPrice' AND amount_description = 'Principal') AS principal,
+    sum(amount) FILTER (amount_type = 'ItemPrice' AND amount_description = 'Principal')
+        AS principal,
     -sum(amount) FILTER (amount_description = 'Commission') AS commission,
     -sum(amount) FILTER (amount_description IN ('Commission', 'FBAPerUnitFulfillmentFee')) AS fee
 FROM lines

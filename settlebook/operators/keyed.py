@@ -24,12 +24,12 @@ def look_up(
     """Join many rows to a lookup that has one row, or a few, per key.
 
     Spark broadcasts the lookup if its size allows. Otherwise adaptive execution splits the
-    partition of a hot key, but only if both sides come straight from a shuffle, which is not so
-    for a lookup that was just grouped by the key. Passing its key through ``greatest`` keeps the
-    value and gives the lookup a shuffle of its own.
+    partition of a hot key, but not if the join shares its partitioning with the step that made
+    the lookup or with the step that follows. Passing the keys through ``greatest`` keeps their
+    values and prevents that sharing.
     """
-    reshuffled = lookup.withColumns({key: F.greatest(key, key) for key in keys})
-    return rows.join(reshuffled, list(keys), how)
+    detached = {key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys}
+    return rows.join(lookup.withColumns(detached), list(keys), how).withColumns(detached)
 
 
 def union_tables(*tables: DataFrame) -> DataFrame:

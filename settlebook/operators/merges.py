@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.operators.keyed import first_per_key, look_up, union_tables
+from settlebook.operators.keyed import first_per_key, look_up
 from settlebook.operators.ordered import with_running_total
 from settlebook.sources.scratch import materialize
 
 CATALOGUE_VALUES = ("asin", "product", "brand", "product_type")
 
+# monotonically_increasing_id counts the rows of a task in this many low bits.
+_BITS_WITHIN_TASK = 33
+
 
 def _file_version() -> Column:
     """Sorts files from oldest to newest."""
@@ -30,9 +33,8 @@ def with_row_seq(records: DataFrame, number: str, after: DataFrame | None = None
     offset = F.col("through") - F.col("records")
     if after is not None:
         offset += after.agg(F.coalesce(F.max("row_seq"), F.lit(0))).scalar()
-    offsets = with_running_total(ranked, [], "rank", "records", "through").select(
-        "path", offset.alias("row_seq")
-    )
+    counted = with_running_total(ranked, [], "rank", "records", "through", [_BITS_WITHIN_TASK])
+    offsets = counted.select("path", offset.alias("row_seq"))
     numbered = look_up(records, materialize(offsets, "offsets"), ["path"])
     return numbered.withColumn("row_seq", F.col("row_seq") + F.col(number))
 

@@ -248,12 +248,19 @@ def close_delivery_folder(
     output_dir: str,
     options: CloseOptions = DEFAULT_OPTIONS,
     fallback_batch: tuple[str, str] | None = None,
+    consolidated_csv: str | None = None,
 ) -> DataFrame:
     """Close the statements below ``delivery_dir``, with the ERP exports found there.
 
-    Statements outside a batch folder are closed as ``fallback_batch``, if that is given.
+    Statements outside a batch folder are closed as ``fallback_batch``, if that is given. With
+    ``consolidated_csv``, a file name or pattern, the statement is read from such files of an
+    earlier consolidation instead of from the marketplace's own.
     """
     spark, rules = stored.spark, stored.rules
-    records = statement_files.read_statement_folder(spark, delivery_dir, rules, fallback_batch)
+    if consolidated_csv:
+        files = delimited.read_files(spark, delivery_dir, consolidated_csv)
+        records = statement_files.parse_consolidated_files(files, rules, fallback_batch)
+    else:
+        records = statement_files.read_statement_folder(spark, delivery_dir, rules, fallback_batch)
     erp_files = delimited.read_files(spark, delivery_dir, "*.csv")
     return close_delivery(stored, records, erp_files, output_dir, options)

@@ -13,6 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The columns to read, each with its header name or its place from 1.
+Columns = Mapping[str, str | int]
+
 # The eight characters in which ISO-8859-1, which Spark can decode, differs from ISO-8859-15.
 _LATIN_1 = "¤¦¨´¸¼½¾"
 _LATIN_9 = "€ŠšŽžŒœŸ"
@@ -71,25 +74,25 @@ def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return as_delivered_files(reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern))
 
 
-def with_layout(
-    headers: DataFrame, dialect: Dialect, columns: Mapping[str, str | int]
-) -> DataFrame:
+def with_layout(headers: DataFrame, dialect: Dialect, columns: Columns) -> DataFrame:
     """Replace the column header by width, its number of fields, and places, those of ``columns``.
 
-    A column is given by its header name, or by its place from 1. An absent one has the place 0.
+    Places count from 1, and an absent column has the place 0.
     """
     places = [
         F.lit(source) if isinstance(source, int) else F.array_position("header", source)
         for source in columns.values()
     ]
+    # If the width could be null, Spark would test it at the scan by parsing each file again.
+    width = F.coalesce(F.size("header"), F.lit(0))
     return (
         headers.withColumn("header", F.transform(dialect.fields(F.col("header")), dialect.unquote))
-        .withColumns({"width": F.size("header"), "places": F.array(*places).cast("array<int>")})
+        .withColumns({"width": width, "places": F.array(*places).cast("array<int>")})
         .drop("header")
     )
 
 
-def with_fields(records: DataFrame, dialect: Dialect, columns: Mapping[str, str | int]) -> DataFrame:
+def with_fields(records: DataFrame, dialect: Dialect, columns: Columns) -> DataFrame:
     """Pick ``columns`` from records that carry their file's layout, and add overlong.
 
     Empty and absent fields are null. A record is overlong if it has more fields than its header.
@@ -98,15 +101,17 @@ def with_fields(records: DataFrame, dialect: Dialect, columns: Mapping[str, str
         name: F.nullif(dialect.unquote(F.expr(f"get(fields, places[{index}] - 1)")), F.lit(""))
         for index, name in enumerate(columns)
     }
+    # Filters are not pushed through a generator, so each record is split once, not once per filter.
+    fields = F.explode_outer(F.array(dialect.fields(F.col("record"))))
     return (
-        records.withColumn("fields", dialect.fields(F.col("record")))
+        records.withColumn("fields", fields)
         .withColumns({**picked, "overlong": F.size("fields") > F.col("width")})
         .drop("fields", "places", "width")
     )
 
 
 def parse_files(
-    files: DataFrame, dialect: Dialect, columns: Mapping[str, str | int], title_records: int = 0
+    files: DataFrame, dialect: Dialect, columns: Columns, title_records: int = 0
 ) -> DataFrame:
     """One row per record after each file's header, without a shuffle.
 

@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return Folder(spark, named)
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return Folder(spark, _single_machine_folder())
 

@@ -104,13 +104,17 @@ class PartitionedTable:
 
     def write(self, rows: DataFrame, scope: Scope = None) -> PartitionedTable:
         """Replace the partitions in ``scope`` by ``rows``."""
+        self._finish_rewrite()
+        self._overwrite(rows, scope)
+        return self
+
+    def _overwrite(self, rows: DataFrame, scope: Scope) -> None:
         placed = _clustered(rows.withColumn(self.column, self._value()), self.column)
         overwrite_partitions(
             placed, self.folder, self.column, scope, lambda part: part.write.format("parquet")
         )
         if self.folder.read_note(_SCHEMA_NOTE) != rows.schema.jsonValue():
             self.folder.write_note(_SCHEMA_NOTE, rows.schema.jsonValue())
-        return self
 
     def rewrite(self, rows: DataFrame, scope: Collection[str]) -> None:
         """Like ``write``, for rows that may be computed from this very table.
@@ -130,7 +134,7 @@ class PartitionedTable:
         note = self.folder.read_note(_PENDING_NOTE)
         if note:
             reader = self.folder.spark.read.schema(StructType.fromJson(note["schema"]))
-            self.write(reader.parquet((self.folder / "_pending").path), note["scope"])
+            self._overwrite(reader.parquet((self.folder / "_pending").path), note["scope"])
             self.folder.write_note(_PENDING_NOTE, None)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:

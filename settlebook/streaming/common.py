@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,6 @@ from settlebook.functions.names import batch_folder
 from settlebook.sources import delimited
 from settlebook.sources.folders import Folder
 from settlebook.sources.inputs import SCHEMAS
-from settlebook.sources.tables import PartitionedTable, save
 
 # The arguments of DataStreamWriter.trigger, such as {"processingTime": "1 minute"}.
 Trigger = Mapping[str, Any]
@@ -35,12 +34,12 @@ def file_stream(spark: SparkSession, folder: str, pattern: str = "*.txt") -> Dat
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:
     """Block until the queries have ended. If one fails, the others are stopped."""
-    queries = list(queries)
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()
 
 
@@ -73,15 +72,3 @@ def on_each_delivery(
     After a stop it may get the last delivery again, so it must be safe to repeat.
     """
     return _writer(rows, folder, name, trigger).outputMode("update").foreachBatch(action).start()
-
-
-def upsert_into(
-    totals: DataFrame, table: PartitionedTable, key: Sequence[str], trigger: Trigger
-) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate, by writing the rows that a delivery changes."""
-
-    def upsert(changes: DataFrame, _delivery: int) -> None:
-        saved = save(changes, table.folder / "_changes")
-        table.replace(saved.select(*key), saved)
-
-    return on_each_delivery(totals, table.folder, "totals", trigger, upsert)

@@ -10,17 +10,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from settlebook.functions.money import MONEY, total
 from settlebook.operators.amounts import read_statement_amounts
+from settlebook.operators.keyed import look_up
 from settlebook.operators.statement import drop_header_echoes
 from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.sources import delimited, statement_files
 from settlebook.sources.folders import Folder
-from settlebook.streaming.common import CATCH_UP, Trigger, append_to
+from settlebook.sources.tables import save
+from settlebook.streaming.common import CATCH_UP, Trigger, append_to, on_each_delivery
 from settlebook.terms import BATCH, STATEMENT_FIELDS
 
 CONSOLIDATED = "consolidated_statement"
 QUARANTINE = "quarantine/statements"
 DISTINCT_LINES = "distinct_lines"
 
+_KEPT_LINES = (
+    "batch_label string, country string, settlement_id string, digest binary, delivery bigint"
+)
+
 
 def start_intake(
     files: DataFrame, folder: Folder, trigger: Trigger = CATCH_UP, rules: Rules = DEFAULT_RULES
@@ -34,23 +40,43 @@ def start_intake(
     ]
 
 
-def drop_copies(statement: DataFrame) -> DataFrame:
+def drop_copies(statement: DataFrame, kept: DataFrame | None = None) -> DataFrame:
     """Keep one of the raw lines that have the same batch, place in their file and text.
 
     A second download repeats lines at the same places, while a charge that was really made twice
-    stands at two places. Only a digest of each line is remembered.
+    stands at two places. Lines get a digest, and are dropped if ``kept`` has it already.
     """
+    identity = ["batch_label", "digest"]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*BATCH, "line_no", *STATEMENT_FIELDS)), 256))
-    lines = drop_header_echoes(statement).withColumn("digest", digest)
-    return lines.dropDuplicates(["digest"]).drop("digest")
+    lines = drop_header_echoes(statement).withColumn("digest", digest).dropDuplicates(identity)
+    if kept is None:
+        return lines
+    # Only a settlement that arrives again can have copies, so the others are not even shuffled.
+    labels = [label for (label,) in statement.select("batch_label").distinct().collect()]
+    settlement = F.xxhash64(*BATCH, "settlement_id").alias("settlement")
+    candidates = kept.where(F.col("batch_label").isin(labels)).select(*identity, settlement)
+    rivals = look_up(candidates, statement.select(settlement).distinct(), ["settlement"], "semi")
+    return lines.join(rivals, identity, "left_anti")
 
 
 def start_deduplication(
     statement: DataFrame, folder: Folder, trigger: Trigger = CATCH_UP
 ) -> list[StreamingQuery]:
-    """Append each arriving line to a typed table, unless a copy of it came before."""
-    lines = read_statement_amounts(drop_copies(statement))
-    return [append_to(lines, folder, DISTINCT_LINES, trigger)]
+    """Append each arriving line to a typed table, unless a copy of it came before.
+
+    A copy may come any time later, so a state store would grow for ever. The table itself serves
+    as the memory instead. Each delivery has its own subfolder, which a repeat writes again.
+    """
+    table = folder / DISTINCT_LINES
+
+    def append_new(rows: DataFrame, delivery: int) -> None:
+        kept = None
+        if delivery > 0:
+            stored = folder.spark.read.schema(_KEPT_LINES).parquet(table.path)
+            kept = stored.where(F.col("delivery") < delivery)
+        save(read_statement_amounts(drop_copies(rows, kept)), table / f"delivery={delivery}")
+
+    return [on_each_delivery(statement, folder, DISTINCT_LINES, trigger, append_new)]
 
 
 def _control_totals(table: Folder, keys: Sequence[str]) -> DataFrame:

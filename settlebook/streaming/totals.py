@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from settlebook.functions.dates import month_of_day, month_of_label, period_name, posted_day
 from settlebook.functions.money import total
 from settlebook.operators import fees, skus
+from settlebook.operators.keyed import union_tables
 from settlebook.operators.statement import amount_lines, typed_lines
 from settlebook.sources.folders import Folder
-from settlebook.sources.tables import PartitionedTable, table_by_period
-from settlebook.streaming.common import CATCH_UP, Trigger, append_to, upsert_into
+from settlebook.sources.tables import PartitionedTable, save, table_by_period
+from settlebook.streaming.common import CATCH_UP, Trigger, append_to, on_each_delivery
 from settlebook.terms import BATCH, CORPORATE, IS_REVENUE, MULTI_BRAND
 
 ACCRUAL_KEY = (*BATCH, "account_id", "brand")
@@ -32,17 +33,23 @@ def proceeds_table(folder: Folder) -> PartitionedTable:
     )
 
 
+def _summed(accruals: DataFrame) -> DataFrame:
+    line_count = F.sum("line_count").alias("line_count")
+    return accruals.groupBy(*ACCRUAL_KEY).agg(line_count, total("amount"))
+
+
 def fee_accruals(lines: DataFrame, fee_accounts: DataFrame, products: DataFrame) -> DataFrame:
     """Sum the mapped fees by batch, account and brand. Fees without a SKU are corporate."""
     brand = F.when(F.col("sku").isNull(), CORPORATE).otherwise(
         F.coalesce("brand", F.lit(MULTI_BRAND))
     )
-    return (
-        skus.attach_product(fees.map_fee_accounts(amount_lines(lines), fee_accounts), products)
-        .withColumn("brand", brand)
-        .groupBy(*ACCRUAL_KEY)
-        .agg(F.count("*").alias("line_count"), total("amount"))
+    by_sku = (
+        fees.map_fee_accounts(lines, fee_accounts)
+        .groupBy(*BATCH, "account_id", "sku")
+        .agg(F.count("amount").alias("line_count"), total("amount"))
+        .where(F.col("line_count") > 0)
     )
+    return _summed(skus.attach_product(by_sku, products).withColumn("brand", brand))
 
 
 def start_fee_accruals(
@@ -52,9 +59,25 @@ def start_fee_accruals(
     folder: Folder,
     trigger: Trigger = CATCH_UP,
 ) -> list[StreamingQuery]:
-    """Keep ``accruals_table`` up to date from a stream of raw statement lines."""
-    totals = fee_accruals(typed_lines(statement), fee_accounts, products)
-    return [upsert_into(totals, accruals_table(folder), ACCRUAL_KEY, trigger)]
+    """Keep ``accruals_table`` up to date from a stream of raw statement lines.
+
+    Each delivery is summed by SKU before it meets the catalogue, and then added to the table. The
+    column as_of_delivery tells whether that has happened, should the delivery be repeated.
+    """
+    table = accruals_table(folder)
+
+    def add(rows: DataFrame, delivery: int) -> None:
+        accrued = fee_accruals(typed_lines(rows), fee_accounts, products)
+        accrued = save(accrued, table.folder / "_changes")
+        scope = table.partitions_of(accrued)
+        if table.exists():
+            stored = table.read(scope)
+            if not stored.where(F.col("as_of_delivery") == delivery).isEmpty():
+                return
+            accrued = _summed(union_tables(stored, accrued))
+        table.rewrite(accrued.withColumn("as_of_delivery", F.lit(delivery).cast("bigint")), scope)
+
+    return [on_each_delivery(statement, folder, "fee_accruals", trigger, add)]
 
 
 def daily_proceeds(lines: DataFrame) -> DataFrame:
@@ -78,8 +101,13 @@ def start_daily_proceeds(
     statement: DataFrame, folder: Folder, trigger: Trigger = CATCH_UP
 ) -> list[StreamingQuery]:
     """Keep ``proceeds_table`` up to date, and set aside the amounts that have no posted day."""
-    lines = typed_lines(statement)
+    lines, table = typed_lines(statement), proceeds_table(folder)
+
+    def update_days(changed: DataFrame, _delivery: int) -> None:
+        days = save(changed, table.folder / "_changes")
+        table.replace(days.select(*DAY_KEY), days)
+
     return [
-        upsert_into(daily_proceeds(lines), proceeds_table(folder), DAY_KEY, trigger),
+        on_each_delivery(daily_proceeds(lines), folder, "daily_proceeds", trigger, update_days),
         append_to(amount_lines(lines.where(posted_day().isNull())), folder, UNDATED, trigger),
     ]

@@ -58,7 +58,7 @@ VALUES = {
     "amount_description": DESCRIPTIONS,
     "posted_date": DAYS,
     "order_id": ORDERS,
-    "memo": ORDERS + [None, "Marketplace"] * 8,
+    "memo": ORDERS + [None, "Marketplace"] * 8 + ["Order #O7, thanks", "O2 and O3"] * 2,
     "sku": SKUS,
     "amount": AMOUNTS,
     "customer_name": NAMES,
@@ -116,7 +116,10 @@ def _statement(rng: Random) -> list[dict]:
         item = {"country": rng.choice(["NL", "SE"]), "sku": rng.choice(["AB123", "AB123", "AB1"])}
         price, fee = rng.choice(["10.00", "16", "80"]), rng.choice(["-0.01", "-1.50", "-1.61"])
         lines.append(line(f"I{number}", "Principal", price, **item))
-        lines.append(line(f"I{number}", "Commission", "-2" if item["country"] == "SE" else fee, **item))
+        flat_in_sweden = "-2" if item["country"] == "SE" else fee
+        lines.append(line(f"I{number}", "Commission", flat_in_sweden, **item))
+        if number % 5 == 0:
+            lines.append(line(f"I{number}", "Principal", "-12", transaction_type="Refund", **item))
     without_amounts = line(None, None, None, "US", "06.2024")
     only_an_echo = line("order-id", "Principal", "1", "FR", settlement_id="settlement-id")
     return [*lines, without_amounts, only_an_echo]
@@ -187,13 +190,14 @@ def awkward_tables(seed: int) -> Tables:
     rng = Random(seed)
     documents = {"doc_id": [*range(60), None], "doc_type": DOCUMENT_TYPES}
     booking_columns = "booked_date customer_name memo amount account_id"
+    product_columns = "product_name asin product brand product_type"
     catalogue_skus = ["AB123", "AB1", "CD456", "PJ10-01", "EF789", "😀1", "", None]
     growing = {
         "statement_lines": _statement(rng),
         "erp_orders": _rows(rng, 170, "order_id customer_name item amount", **documents),
         "erp_payments": _rows(rng, 140, booking_columns, doc_type=BOOKING_TYPES),
         "customer_ids": _rows(rng, 22, "customer_code customer_id"),
-        "products": _rows(rng, 18, "product_name asin product brand product_type", sku=catalogue_skus),
+        "products": _rows(rng, 18, product_columns, sku=catalogue_skus),
     }
     files = {"statement_files": _statement_files(rng), "erp_files": _erp_files(rng)}
     return {name: _numbered(rng, rows) for name, rows in growing.items()} | files | SETTINGS

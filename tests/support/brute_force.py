@@ -77,7 +77,9 @@ def _named_records(file: dict, records: list[list[str]], columns: dict) -> list[
     for number, record in enumerate(records[1:], 1):
         fields = dict(zip(records[0], record, strict=False)) | {1: record[0]}
         picked = {name: fields.get(title) or None for name, title in columns.items()}
-        rows.append(file | picked | {"record_no": number, "overlong": len(record) > len(records[0])})
+        rows.append(
+            file | picked | {"record_no": number, "overlong": len(record) > len(records[0])}
+        )
     return rows
 
 
@@ -131,9 +133,11 @@ def _with_amount(row: dict, notation) -> dict:
 
 
 def load_erp_orders(tables: Tables) -> list[dict]:
+    def doc_id(text: str | None) -> int | None:
+        return int(text) if re.fullmatch("[0-9]{1,18}", text or "") else None
+
     return [
-        _with_amount(row, ledger_amount)
-        | {"doc_id": int(row["doc_id"]) if re.fullmatch("[0-9]{1,18}", row["doc_id"] or "") else None}
+        _with_amount(row, ledger_amount) | {"doc_id": doc_id(row["doc_id"])}
         for row in _usable(tables, erp_exports.ORDERS)
     ]
 
@@ -147,7 +151,9 @@ def load_erp_payments(tables: Tables) -> list[dict]:
     ]
 
 
-def _refresh(stored: list[dict], delivered: list[dict], key: str, compared: list[str]) -> list[dict]:
+def _refresh(
+    stored: list[dict], delivered: list[dict], key: str, compared: list[str]
+) -> list[dict]:
     old = {row[key]: row for row in sorted(stored, key=lambda row: -row["row_seq"])}
     new = {row[key]: row for row in sorted(delivered, key=lambda r: (_version(r), -r["record_no"]))}
     rows = []
@@ -155,7 +161,9 @@ def _refresh(stored: list[dict], delivered: list[dict], key: str, compared: list
         row, previous = new.get(name) or old[name], old.get(name, {})
         changed = any(row[column] != previous.get(column) for column in compared)
         action = "inserted" if not previous else "updated" if changed else "unchanged"
-        history = {"previous_brand": previous.get("brand"), "previous_id": previous.get("customer_id")}
+        history = {
+            "previous_brand": previous.get("brand"), "previous_id": previous.get("customer_id")
+        }
         rows.append(row | history | {"action": action})
     return rows
 

@@ -70,7 +70,9 @@ def _statement() -> list[dict]:
 def _erp_orders() -> list[dict]:
     def product_line(number: int, order_id: str, **fields) -> dict:
         customer = {"order_id": order_id, "customer_name": f"C{number} Buyer"}
-        return {"doc_id": 100 + number, "doc_type": "Sales Order", "item": "PRD1"} | customer | fields
+        return {
+            "doc_id": 100 + number, "doc_type": "Sales Order", "item": "PRD1"
+        } | customer | fields
 
     tax = {"customer_name": "Tax Office", "item": "AVATAX"}
     return [
@@ -95,7 +97,9 @@ def golden_tables() -> Tables:
         "statement_lines": _statement(),
         "erp_orders": _erp_orders(),
         "erp_payments": [booking(memo, a) for memo, amounts in _BOOKINGS.items() for a in amounts],
-        "customer_ids": [{"customer_code": f"C{n}", "customer_id": f"{900 + n}"} for n in range(14)],
+        "customer_ids": [
+            {"customer_code": f"C{n}", "customer_id": f"{900 + n}"} for n in range(14)
+        ],
         "products": [
             {"sku": "AB123", "brand": "Alder", "product": "Lamp", "product_type": "Lighting"},
             {"sku": "CD456", "brand": "Birch"},

@@ -37,7 +37,9 @@ def test_a_delivery_folder_is_closed(spark, awkward_dir, folder, tmp_path):
 def test_a_stream_works_off_its_inbox(spark, awkward_dir, folder, tmp_path):
     tables, inbox = read_tables(awkward_dir), tmp_path / "inbox"
     unpack_files(tables["statement_files"], inbox)
-    main(["stream", "intake", "--data", awkward_dir, "--inbox", str(inbox), "--output", folder.path])
+    main(
+        ["stream", "intake", "--data", awkward_dir, "--inbox", str(inbox), "--output", folder.path]
+    )
     taken_in = spark.read.parquet((folder / "consolidated_statement").path)
     expected = brute_force.consolidate_statements(tables)
     assert_same_rows(taken_in.select("batch_label", "line_no", "sku", "amount"), expected)

@@ -60,7 +60,9 @@ def test_audits_show_what_is_not_posted(german):
     unmapped = fees.unmapped_fees(german.fee_summary, german.inputs["fee_accounts"])
     assert values(exposure) == [(*GERMANY, 1, 1, "25.00")]
     assert values(fees.missing_skus(german.item_fees), "sku", "amount") == [("ZZ999", "-7.50")]
-    assert values(unmapped, "amount_description") == [("Mystery Fee",), ("Principal",), ("Shipping",)]
+    assert values(unmapped, "amount_description") == [
+        ("Mystery Fee",), ("Principal",), ("Shipping",)
+    ]
     assert values(german.payouts, "payout", "currency") == [("328.50", "EUR")]
 
 
@@ -101,7 +103,9 @@ def test_sum_checks_before_and_after_the_correction(german):
         ("JE2", "-57.50", "-61.50", "4.00"),
         ("total", "307.50", "328.50", "-21.00"),
     ]
-    assert values(controls.posted_corrections(german.journals)) == [(*GERMANY, "JE1", "0.00", "21.00")]
+    assert values(
+        controls.posted_corrections(german.journals)
+    ) == [(*GERMANY, "JE1", "0.00", "21.00")]
     assert values(controls.checks_by_journal(german.checks), *columns) == [
         ("JE1", "386.00", "390.00", "-4.00"),
         ("JE2", "-57.50", "-61.50", "4.00"),

@@ -40,7 +40,9 @@ def test_an_earlier_consolidated_csv_is_read_under_a_given_batch(spark, tmp_path
     (tmp_path / "all.csv").write_bytes(text.encode("iso-8859-15"))
     files = delimited.read_files(spark, str(tmp_path), "*.csv")
     lines = consolidate(statement_files.parse_consolidated_files(files, fallback_batch=("L", "DE")))
-    assert values(lines, "batch_label", "country", "sku", "amount") == [("L", "DE", "€, Œ", "-1.50")]
+    assert values(
+        lines, "batch_label", "country", "sku", "amount"
+    ) == [("L", "DE", "€, Œ", "-1.50")]
 
 
 def test_loading_reports_its_faults_and_a_rerun_replaces_the_statement(spark, awkward_dir, folder):
@@ -117,7 +119,9 @@ def test_late_payments_count_once_even_across_a_stop(spark, folder, tmp_path, mo
     assert stored.apply(files, close.bookings).isEmpty()
 
     after = write_tables(tmp_path / "after", brute_force.with_late_payments(tables))
-    for table, name in (stored.reconciliation, "reconcile_orders"), (stored.journal, "payment_journal"):
+    for table, name in (
+        stored.reconciliation, "reconcile_orders"
+    ), (stored.journal, "payment_journal"):
         expected = sql_rows(after, name)
         assert_same_rows(table.read().select(*expected[0]), expected)
     assert values(stored.applied_files()) == [("payments_1.csv",), ("payments_2.csv",)]

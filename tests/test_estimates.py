@@ -32,7 +32,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_quantiles_are_real_values_within_one_percent_of_their_rank(spark, data_dir):
-    variances = group((row for row in sql_rows(data_dir, "reconcile_orders") if row["delta"]), "country")
+    variances = group(
+        (row for row in sql_rows(data_dir, "reconcile_orders") if row["delta"]), "country"
+    )
     rows = insights.approx_delta_quantiles(spark, data_dir).collect()
     assert len(rows) == 6 * len(variances)
     for row in rows:
@@ -66,7 +68,9 @@ def test_brands_fall_back_when_there_is_little_to_learn(spark, inputs_of, brand)
 
 
 def test_refund_scores_rank_held_out_orders_without_seeing_them(spark, sample_dir, tmp_path):
-    rows = learning.predict_order_refunds(spark, sample_dir).orderBy("country", "order_id").collect()
+    rows = learning.predict_order_refunds(spark, sample_dir).orderBy(
+        "country", "order_id"
+    ).collect()
     held_out = [row for row in rows if row.held_out]
     kept = sorted(row.refund_probability for row in held_out if not row.refunded)
     refunded = [row.refund_probability for row in held_out if row.refunded]
@@ -93,7 +97,9 @@ def test_every_sold_order_gets_a_probability(spark, awkward_dir):
         if row["order_id"] is not None
     }
     scored = learning.predict_order_refunds(spark, awkward_dir)
-    assert values(scored.where("refund_probability BETWEEN 0 AND 1"), "country", "order_id") == sorted(sold)
+    assert values(
+        scored.where("refund_probability BETWEEN 0 AND 1"), "country", "order_id"
+    ) == sorted(sold)
 
 
 def test_fees_that_are_taken_off_the_list_get_their_account_back(spark, sample_dir):
@@ -112,7 +118,9 @@ def test_fees_that_are_taken_off_the_list_get_their_account_back(spark, sample_d
 def test_only_the_settlements_that_were_made_odd_are_flagged(spark, inputs_of):
     rng, lines = Random(2), []
     for number in range(30):
-        refunds, charge = (25 if number == 3 else rng.randint(2, 5)), (-4000 if number == 7 else -60)
+        refunds, charge = (
+            25 if number == 3 else rng.randint(2, 5)
+        ), (-4000 if number == 7 else -60)
         parts = [line("A", "Principal", str(rng.randint(20, 80))) for _ in range(40)]
         parts += [line("A", "Commission", "-7", amount_type="ItemFees")] * 40
         parts += [line("A", "Principal", "-50", transaction_type="Refund")] * refunds

@@ -43,7 +43,10 @@ def random_texts(pieces: list[str]):
             money.statement_amount,
             {"9" * 16 + ".99": "9" * 16 + ".99", "9" * 16 + ".995": None, "0" * 50 + "1": "1.00"},
         ),
-        (money.payment_amount, {"1,234.50": "1234.50", "(5.00)": None, ", 5": None, "\t5\n": "5.00"}),
+        (
+            money.payment_amount,
+            {"1,234.50": "1234.50", "(5.00)": None, ", 5": None, "\t5\n": "5.00"},
+        ),
         (
             money.ledger_amount,
             {"$1,234.50": "1234.50", "(€12.00)": "-12.00", "Can$5.00": "5.00", "(-5.00)": "-5.00"},
@@ -63,12 +66,16 @@ def test_amount_examples(spark, notation, expected):
 @given(texts=random_texts([*"01559", *".,-+() \t\n$eÂ\xa0٣", "123", "Can", "â\x82¬"]))
 def test_amounts_are_read_as_a_plain_parser_reads_them(spark, notation, texts):
     expected = {text: getattr(brute_force, notation)(text) for text in texts}
-    written = {text: None if amount is None else str(amount + 0) for text, amount in expected.items()}
+    written = {
+        text: None if amount is None else str(amount + 0) for text, amount in expected.items()
+    }
     assert evaluate(spark, getattr(money, notation), texts) == written
 
 
 def test_unreadable_text_is_kept_and_typing_twice_changes_nothing(spark):
-    raw = spark.createDataFrame([("1,50", None), ("n/a", " ")], "amount string, total_amount string")
+    raw = spark.createDataFrame(
+        [("1,50", None), ("n/a", " ")], "amount string, total_amount string"
+    )
     expected = [("1.50", None, None, None), (None, None, "n/a", " ")]
     assert values(read_statement_amounts(raw)) == expected
     assert values(read_statement_amounts(read_statement_amounts(raw))) == expected
@@ -82,7 +89,9 @@ def test_totals_are_exact_up_to_the_largest_amount(spark):
 
 
 def test_posted_day_takes_only_real_dates_in_the_two_formats(spark):
-    unreadable = ["2023-02-29", "31.04.2024", "2024-1-5", "2024-01-05\n", "0000-01-01", "2024", None]
+    unreadable = [
+        "2023-02-29", "31.04.2024", "2024-1-5", "2024-01-05\n", "0000-01-01", "2024", None
+    ]
     expected = {"2024-02-29": date(2024, 2, 29), "01.03.2024": date(2024, 3, 1)}
     expected |= dict.fromkeys(unreadable)
     assert evaluate(spark, dates.posted_day, expected) == expected

@@ -39,7 +39,9 @@ def payment(row_seq: int, amount, code="C1", day=DAY) -> dict:
 
 def test_allocation_job_takes_the_pairs_of_the_plain_greedy_search(spark, data_dir):
     codes = {row["order_id"]: row["customer_code"] for row in sql_rows(data_dir, "order_customers")}
-    red = [r | {"customer_code": codes[r["order_id"]]} for r in sql_rows(data_dir, "exception_report")]
+    red = [
+        r | {"customer_code": codes[r["order_id"]]} for r in sql_rows(data_dir, "exception_report")
+    ]
     loose = [
         row
         for row in sql_rows(data_dir, "bookings")
@@ -58,7 +60,9 @@ def test_allocation_is_the_same_however_the_work_is_divided(spark, max_task_item
     amounts = ["310.00", "315.00", "320.00", "325.00", "330.00", "350.00", "350.01", "-25", "-5"]
     periods, days = ["12.2023", "01.2024", "02.2024"], [date(2024, 1, 9), date(2024, 2, 1), None]
     orders = [
-        order(f"O{n}", *map(rng.choice, (amounts, codes, ["DE", "US"], periods))) for n in range(900)
+        order(
+            f"O{n}", *map(rng.choice, (amounts, codes, ["DE", "US"], periods))
+        ) for n in range(900)
     ]
     bookings = [payment(n, *map(rng.choice, (amounts, codes, days))) for n in range(1000)]
     tables = spark.createDataFrame(orders, ORDERS), spark.createDataFrame(bookings, BOOKINGS)
@@ -79,7 +83,9 @@ def lumps(spark, orders: list[dict], payments: list[dict]) -> list[tuple]:
 
 
 def test_a_lump_is_matched_only_if_one_set_of_orders_explains_it(spark):
-    debts = {"C1": [30, 30, 45, 7], "C2": [10, 20, 25, 5], "C3": [11, 12], "C4": [40], "C5": [1, 1, 5]}
+    debts = {
+        "C1": [30, 30, 45, 7], "C2": [10, 20, 25, 5], "C3": [11, 12], "C4": [40], "C5": [1, 1, 5]
+    }
     orders = [order(f"{c}-{n}", d, c) for c, owed in debts.items() for n, d in enumerate(owed)]
     orders += [order("abroad", 2, "C4", "US"), order("old", 3, "C4", posted=DAY - timedelta(15))]
     paid = [("C1", 105), ("C2", 30), ("C3", 23), ("C3", 23), ("C4", 40), ("C4", 42), ("C4", 43)]
@@ -116,7 +122,9 @@ def test_the_subset_search_agrees_with_trying_every_subset(seed):
     for subset in (s for size in range(1, 9) for s in combinations(debts, size)):
         if sum(subset) in amounts:
             expected[sum(subset)] = None if sum(subset) in expected else set(subset)
-    assert {row["paid"]: row["parts"] and set(row["parts"]) for row in found.to_pylist()} == expected
+    assert {
+        row["paid"]: row["parts"] and set(row["parts"]) for row in found.to_pylist()
+    } == expected
 
 
 def test_matched_lumps_add_up_and_use_no_order_twice(spark, sample_dir):
@@ -133,7 +141,9 @@ def assert_closest(suggestions, used: set[str], listed: set[str]) -> None:
 
     nearest = {sku: min(distances(sku), default=3) for sku in used - listed}
     rows = suggestions.collect()
-    assert sorted((r.sku, r.distance) for r in rows) == sorted(i for i in nearest.items() if i[1] <= 2)
+    assert sorted((r.sku, r.distance) for r in rows) == sorted(
+        i for i in nearest.items() if i[1] <= 2
+    )
     for row in rows:
         assert row.suggested_sku in listed
         assert brute_force.edit_distance(row.sku, row.suggested_sku) == row.distance

@@ -50,7 +50,9 @@ def test_a_rerun_replaces_only_the_outputs_of_its_batches(spark, golden_dir, fol
 
     tables = read_tables(golden_dir)
     tables["statement_lines"] = [
-        row for row in tables["statement_lines"] if row["country"] == "US" or row["order_id"] == "O1"
+        row for row in tables[
+            "statement_lines"
+        ] if row["country"] == "US" or row["order_id"] == "O1"
     ]
     amended = write_tables(tmp_path / "amended", tables)
     summary = run_close(Inputs(spark, amended), folder.path, CloseOptions(batches=(GERMANY,)))
@@ -72,7 +74,9 @@ def test_a_stopped_close_resumes_without_the_statement(spark, golden_dir, folder
     others = Inputs(spark, **{n: inputs[n] for n in CLOSE_INPUTS if n != "statement_lines"})
     resumed = CloseRun(others, folder.path, resume=True).compute().publish()
     columns = ("batch_label", "journal", "account_id", "memo", "debit", "credit")
-    assert_same_rows(resumed.exported_journals().select(*columns), sql_rows(golden_dir, "journal_lines"))
+    assert_same_rows(
+        resumed.exported_journals().select(*columns), sql_rows(golden_dir, "journal_lines")
+    )
     assert_outputs_match(spark, folder, golden_dir)
     assert finished.items() <= files_in(folder).items()
 
@@ -105,5 +109,7 @@ def test_a_close_cannot_be_resumed_with_other_options(spark, golden_dir, folder)
 def test_missing_input_columns_stop_the_close(spark, golden_dir, folder):
     inputs = Inputs(spark, golden_dir)
     with pytest.raises(InputError, match="products.brand, products.product_type"):
-        run_close(inputs.replacing(products=inputs["products"].drop("brand", "product_type")), folder.path)
+        run_close(
+            inputs.replacing(products=inputs["products"].drop("brand", "product_type")), folder.path
+        )
     assert not files_in(folder)

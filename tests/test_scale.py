@@ -59,7 +59,9 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, con
     assert "skew=true" in physical_plan(joined, capsys)
 
 
-@pytest.mark.parametrize("table", ["enriched", "exception_report", "fee_journal", "payment_journal"])
+@pytest.mark.parametrize(
+    "table", ["enriched", "exception_report", "fee_journal", "payment_journal"]
+)
 def test_the_close_uses_only_equi_joins_and_aggregates(spark, golden_dir, configure, capsys, table):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     close = Close(Inputs(spark, golden_dir), CloseOptions(clean_skus=table == "enriched"))

@@ -1,14 +1,16 @@
 """The streaming jobs, stopped and restarted between deliveries of made-up rows."""
 
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from itertools import count
 from pathlib import Path
 from shutil import copyfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from settlebook import Close, Inputs
-from settlebook.sources.tables import PartitionedTable
 from settlebook.streaming import intake, open_items, totals
 from settlebook.streaming.common import file_stream, table_stream, wait_for
 from tests.support.tables import (
@@ -36,6 +38,28 @@ def deliver(spark, tmp_path):
     return add
 
 
+@pytest.fixture
+def failing_once_written(monkeypatch):
+    """A context in which a delivery fails after its writes, so that the next start repeats it."""
+    for_each_batch = DataStreamWriter.foreachBatch
+
+    def with_failure(writer, action):
+        def write_and_fail(rows, delivery):
+            action(rows, delivery)
+            raise InterruptedError
+
+        return for_each_batch(writer, write_and_fail)
+
+    @contextmanager
+    def context():
+        with monkeypatch.context() as patch:
+            patch.setattr(DataStreamWriter, "foreachBatch", with_failure)
+            with pytest.raises(StreamingQueryException, match="InterruptedError"):
+                yield
+
+    return context
+
+
 def test_intake_takes_each_file_once_however_old(spark, folder, tmp_path):
     def arrive(name: str, year: int, text: str) -> None:
         file = {
@@ -51,30 +75,42 @@ def test_intake_takes_each_file_once_however_old(spark, folder, tmp_path):
     arrive("new.txt", 2024, "amount\tsku\n1,50\tA\n2\tB\ttoo many\n")
     arrive("old.txt", 2001, "sku\tamount\nA\t3\nA\t3\n")
     received = intake.received_files(folder)
-    assert values(received, "country", "line_count", "amount") == [("DE", 1, "1.50"), ("DE", 2, "6.00")]
+    assert values(
+        received, "country", "line_count", "amount"
+    ) == [("DE", 1, "1.50"), ("DE", 2, "6.00")]
     assert values(spark.read.parquet((folder / intake.QUARANTINE).path), "record_no") == [(2,)]
 
 
-def test_a_second_download_is_dropped_but_a_repeated_charge_is_not(deliver, folder):
+def test_copies_are_dropped_but_repeated_charges_are_not(deliver, folder, failing_once_written):
     charges = [line("A", "Commission", "-2.00", line_no=number) for number in (1, 2)]
     download = [charge | {"file_name": "1 (2).txt"} for charge in charges]
-    for rows in (charges[:1], download, charges):
+
+    def take_in(rows: list[dict]) -> None:
         wait_for(intake.start_deduplication(deliver("statement_lines", *rows), folder))
+
+    take_in(charges[:1])
+    with failing_once_written():
+        take_in(download)
+    take_in(charges)
     assert values(intake.distinct_settlements(folder), "line_count", "amount") == [(2, "-4.00")]
 
 
-def test_fee_accruals_are_current_after_each_delivery(spark, golden_dir, deliver, folder):
+def test_fee_accruals_stay_current(spark, golden_dir, deliver, folder, failing_once_written):
     inputs = Inputs(spark, golden_dir)
 
     def accrue(*rows: dict) -> list[tuple]:
         lines = deliver("statement_lines", *rows)
-        wait_for(totals.start_fee_accruals(lines, inputs["fee_accounts"], inputs["products"], folder))
+        wait_for(
+            totals.start_fee_accruals(lines, inputs["fee_accounts"], inputs["products"], folder)
+        )
         return values(totals.accruals_table(folder).read(), "brand", "line_count", "amount")
 
     commission = line("A", "Commission", "-2.00", sku="AB123")
     storage = ("Corporate", 1, "-9.00")
     assert accrue(commission, line(None, "Storage Fee", "-9")) == [("Alder", 1, "-2.00"), storage]
-    assert accrue(commission, commission | {"sku": "?"}, line("A", "Unmapped", "1")) == [
+    with failing_once_written():
+        accrue(commission)
+    assert accrue(commission | {"sku": "?"}, line("A", "Unmapped", "1")) == [
         ("Alder", 2, "-4.00"),
         storage,
         ("Multi-Brand", 1, "-2.00"),
@@ -91,24 +127,19 @@ def test_a_late_line_revises_its_day_and_an_undated_one_is_set_aside(spark, deli
     assert values(spark.read.parquet((folder / totals.UNDATED).path), "order_id") == [("B",)]
 
 
-def test_open_items_follow_lines_and_bookings_in_any_order(inputs_of, deliver, folder, monkeypatch):
+def test_open_items_follow_lines_and_bookings(inputs_of, deliver, folder, failing_once_written):
     erp = Close(inputs_of(**customers_for("A", "B"))).keep("order_customers", "booked_tax")
 
     def after(lines: list[dict], bookings: list[dict]) -> list[tuple]:
         streams = deliver("statement_lines", *lines), deliver("erp_payments", *bookings)
-        wait_for(open_items.start_reconciliation(*streams, erp.order_customers, erp.booked_tax, folder))
+        wait_for(
+            open_items.start_reconciliation(*streams, erp.order_customers, erp.booked_tax, folder)
+        )
         return values(open_items.open_items_table(folder).read(), "order_id", "delta")
 
     assert after([line("A", "Principal", "50")], [booking("B", "30")]) == [("A", "50.00")]
     assert after([line("B", "Principal", "30")], [booking("A", "50")]) == []
 
-    replace = PartitionedTable.replace
-
-    def fail_after_writing(*arguments):
-        replace(*arguments)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
-        patch.setattr(PartitionedTable, "replace", fail_after_writing)
+    with failing_once_written():
         after([line("B", "Principal", "-70")], [])
     assert after([], [booking("B", "-35")]) == [("B", "-5.00")]
