@@ -30,7 +30,7 @@ from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.sources.scratch import materialize
 from settlebook.terms import BATCH, BATCH_ORDER
 
-MAX_TASK_ITEMS = 500_000
+MAX_TASK_ITEMS = 250_000
 
 # An open item is a booking, with row_seq, or an order, with its batch and order_id. Both have
 # customer_code, month and cents. Items that agree in these three are at the same place.

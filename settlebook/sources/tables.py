@@ -21,8 +21,23 @@ _SCHEMA_NOTE = "_schema.json"
 _PENDING_NOTE = "_pending.json"
 
 
+def data_files(folder: Folder) -> list[str]:
+    """The names in a folder that Spark does not treat as hidden."""
+    return [name for name in folder.names() if not name.startswith(("_", "."))]
+
+
+def _check_replaceable(folder: Folder) -> list[str]:
+    """Return the files that a write would replace, and raise if any is not an earlier output."""
+    names = data_files(folder)
+    for name in names:
+        if not name.startswith("part-"):
+            raise FileExistsError(f"cannot replace {folder.path}, because it also holds {name}")
+    return names
+
+
 def save(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write an unpartitioned table in place of its earlier version, and read it back."""
+    _check_replaceable(folder)
     rows.write.mode("overwrite").parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -39,11 +54,6 @@ def _clustered(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
-def data_files(folder: Folder) -> list[str]:
-    """The names of the files in a folder that hold rows."""
-    return [name for name in folder.names() if name.startswith("part-")]
-
-
 def overwrite_partitions(
     rows: DataFrame,
     folder: Folder,
@@ -58,7 +68,7 @@ def overwrite_partitions(
     """
     names = [name for name in folder.names() if name.startswith(f"{column}=")]
     in_scope = [name for name in names if scope is None or name.partition("=")[2] in scope]
-    earlier_files = {name: data_files(folder / name) for name in in_scope}
+    earlier_files = {name: _check_replaceable(folder / name) for name in in_scope}
 
     dynamic = writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     dynamic.partitionBy(column).save(folder.path)

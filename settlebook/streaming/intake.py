@@ -15,6 +15,7 @@ from settlebook.operators.statement import drop_header_echoes
 from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.sources import delimited, statement_files
 from settlebook.sources.folders import Folder
+from settlebook.sources.inputs import SCHEMAS
 from settlebook.sources.tables import save
 from settlebook.streaming.common import CATCH_UP, Trigger, append_to, on_each_delivery
 from settlebook.terms import BATCH, STATEMENT_FIELDS
@@ -23,9 +24,8 @@ CONSOLIDATED = "consolidated_statement"
 QUARANTINE = "quarantine/statements"
 DISTINCT_LINES = "distinct_lines"
 
-_KEPT_LINES = (
-    "batch_label string, country string, settlement_id string, digest binary, delivery bigint"
-)
+_IDENTITY = (*BATCH, "line_no", *STATEMENT_FIELDS)
+_SETTLEMENT = (*BATCH, "settlement_id")
 
 
 def start_intake(
@@ -44,25 +44,34 @@ def drop_copies(statement: DataFrame, kept: DataFrame | None = None) -> DataFram
     """Keep one of the raw lines that have the same batch, place in their file and text.
 
     A second download repeats lines at the same places, while a charge that was really made twice
-    stands at two places. Lines get a digest, and are dropped if ``kept`` has it already.
+    stands at two places. Lines that are among the raw lines ``kept`` earlier are dropped too.
     """
-    identity = ["batch_label", "digest"]
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*BATCH, "line_no", *STATEMENT_FIELDS)), 256))
-    lines = drop_header_echoes(statement).withColumn("digest", digest).dropDuplicates(identity)
-    if kept is None:
-        return lines
-    # Only a settlement that arrives again can have copies, so the others are not even shuffled.
-    labels = [label for (label,) in statement.select("batch_label").distinct().collect()]
-    settlement = F.xxhash64(*BATCH, "settlement_id").alias("settlement")
-    candidates = kept.where(F.col("batch_label").isin(labels)).select(*identity, settlement)
-    rivals = look_up(candidates, statement.select(settlement).distinct(), ["settlement"], "semi")
-    return lines.join(rivals, identity, "left_anti")
+    # Comparing whole lines makes nulls equal; the hash in front only makes that fast.
+    identity = [F.xxhash64(*_IDENTITY).alias("hash"), F.struct(*_IDENTITY).alias("line")]
+    lines = drop_header_echoes(statement).groupBy(*identity).agg(F.min("row_seq").alias("row_seq"))
+    if kept is not None:
+        lines = lines.join(kept.select(*identity), ["hash", "line"], "left_anti")
+    return lines.select("row_seq", "line.*")
+
+
+def _of_settlements(lines: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Narrow stored lines down to those of some settlements, as only they can have new copies."""
+    labels = [label for (label,) in settlements.select("batch_label").distinct().collect()]
+    settlement = F.xxhash64(*_SETTLEMENT).alias("settlement")
+    of_batches = lines.where(F.col("batch_label").isin(labels)).select("*", settlement)
+    return look_up(of_batches, settlements.select(settlement), ["settlement"], "left_semi")
+
+
+def distinct_lines(folder: Folder) -> DataFrame:
+    """The raw lines that ``start_deduplication`` has kept, with the delivery that brought each."""
+    reader = folder.spark.read.schema(f"{SCHEMAS['statement_lines']}, delivery bigint")
+    return reader.parquet((folder / DISTINCT_LINES).path).drop("file_name")
 
 
 def start_deduplication(
     statement: DataFrame, folder: Folder, trigger: Trigger = CATCH_UP
 ) -> list[StreamingQuery]:
-    """Append each arriving line to a typed table, unless a copy of it came before.
+    """Append each arriving line to a table, unless a copy of it came before.
 
     A copy may come any time later, so a state store would grow for ever. The table itself serves
     as the memory instead. Each delivery has its own subfolder, which a repeat writes again.
@@ -72,32 +81,27 @@ def start_deduplication(
     def append_new(rows: DataFrame, delivery: int) -> None:
         kept = None
         if delivery > 0:
-            stored = folder.spark.read.schema(_KEPT_LINES).parquet(table.path)
-            kept = stored.where(F.col("delivery") < delivery)
-        save(read_statement_amounts(drop_copies(rows, kept)), table / f"delivery={delivery}")
+            arriving = save(rows.select(*_SETTLEMENT).distinct(), table / "_arriving")
+            earlier = distinct_lines(folder).where(F.col("delivery") < delivery)
+            kept = _of_settlements(earlier, arriving)
+        save(drop_copies(rows, kept), table / f"delivery={delivery}")
 
     return [on_each_delivery(statement, folder, DISTINCT_LINES, trigger, append_new)]
 
 
-def _control_totals(table: Folder, keys: Sequence[str]) -> DataFrame:
-    columns = [*(f"{key} string" for key in keys), f"amount {MONEY}", f"total_amount {MONEY}"]
-    return (
-        table.spark.read.schema(", ".join(columns))
-        .parquet(table.path)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("line_count"),
-            total("amount"),
-            total("total_amount", "payout"),
-        )
-    )
+def _control_totals(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    line_count = F.count("*").alias("line_count")
+    return lines.groupBy(*keys).agg(line_count, total("amount"), total("total_amount", "payout"))
 
 
 def received_files(folder: Folder) -> DataFrame:
     """The lines, amount and payout of each file that ``start_intake`` has taken in."""
-    return _control_totals(folder / CONSOLIDATED, ["path", *BATCH])
+    reader = folder.spark.read.schema(
+        f"path string, batch_label string, country string, amount {MONEY}, total_amount {MONEY}"
+    )
+    return _control_totals(reader.parquet((folder / CONSOLIDATED).path), ["path", *BATCH])
 
 
 def distinct_settlements(folder: Folder) -> DataFrame:
     """The lines, amount and payout of each settlement that ``start_deduplication`` has kept."""
-    return _control_totals(folder / DISTINCT_LINES, [*BATCH, "settlement_id"])
+    return _control_totals(read_statement_amounts(distinct_lines(folder)), _SETTLEMENT)

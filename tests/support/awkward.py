@@ -11,7 +11,7 @@ from random import Random
 
 from settlebook.sources import erp_exports
 from settlebook.terms import COMPONENTS, INVENTORY_CLAIMS, ITEM_FEES, STATEMENT_FIELDS
-from tests.support.tables import Tables, line
+from tests.support.tables import Tables, customers_for, line
 
 BATCHES = [
     ("Marketplace 12.2023US", "US"),
@@ -186,6 +186,19 @@ def _erp_files(rng: Random) -> list[dict]:
     return files
 
 
+def _guest_account(rng: Random) -> Tables:
+    """A customer whose bookings name no order, and one of whose orders was never settled."""
+    order_ids, prices = [f"G{number}" for number in range(12)], ["45.00", "50.00", "55.00", "95.00"]
+    payer = {"customer_name": ["G1 Guest"], "doc_type": ["Payment"]}
+    return customers_for(*order_ids, "unsettled", code="G1") | {
+        "statement_lines": [
+            line(order_id, "Principal", rng.choice(prices), "US", "01.2024")
+            for order_id in order_ids
+        ],
+        "erp_payments": _rows(rng, 12, "booked_date", amount=prices, **payer),
+    }
+
+
 def awkward_tables(seed: int) -> Tables:
     rng = Random(seed)
     documents = {"doc_id": [*range(60), None], "doc_type": DOCUMENT_TYPES}
@@ -199,5 +212,7 @@ def awkward_tables(seed: int) -> Tables:
         "customer_ids": _rows(rng, 22, "customer_code customer_id"),
         "products": _rows(rng, 18, product_columns, sku=catalogue_skus),
     }
+    for name, rows in _guest_account(rng).items():
+        growing[name] += rows
     files = {"statement_files": _statement_files(rng), "erp_files": _erp_files(rng)}
     return {name: _numbered(rng, rows) for name, rows in growing.items()} | files | SETTINGS

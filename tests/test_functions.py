@@ -83,8 +83,8 @@ def test_unreadable_text_is_kept_and_typing_twice_changes_nothing(spark):
 
 def test_totals_are_exact_up_to_the_largest_amount(spark):
     amounts = spark.createDataFrame([("9999999999999999.98",), ("0.01",), (None,)], "text string")
-    amount = money.statement_amount(F.col("text"))
-    sums = amounts.agg(money.total(amount), money.total(amount, amount < 0))
+    typed = amounts.withColumn("amount", money.statement_amount(F.col("text")))
+    sums = typed.agg(money.total("amount"), money.total("amount", "negative", where="amount < 0"))
     assert values(sums) == [("9999999999999999.99", "0.00")]
 
 

@@ -47,6 +47,18 @@ def test_a_write_replaces_only_its_scope(spark, folder, monkeypatch, small_input
     assert data_files(folder, "*_US") == untouched
 
 
+def test_a_file_that_someone_put_beside_an_output_is_not_overwritten(spark, folder):
+    table = PartitionedTable(folder).write(numbers(spark, DE=[1]))
+    batch = folder / "batch=M 04.2024_DE"
+    remarks = Path(batch.path, "remarks.txt")
+    remarks.write_text("checked")
+    with pytest.raises(FileExistsError, match="remarks.txt"):
+        table.write(numbers(spark, DE=[2]))
+    with pytest.raises(FileExistsError, match="remarks.txt"):
+        tables.save(numbers(spark), batch)
+    assert remarks.read_text() == "checked"
+
+
 def test_an_empty_table_keeps_its_columns(spark, folder):
     table = PartitionedTable(folder).write(numbers(spark))
     assert table.read().columns == ["batch_label", "country", "n"]
