@@ -29,10 +29,18 @@ _FOUND_SCHEMA = (
 
 
 def unpaid_orders(reconciliation: DataFrame, lines: DataFrame) -> DataFrame:
-    """The orders with money owed and no payment booked, with the day they were first posted."""
-    unpaid = reconciliation.where((F.col("sale") == 0) & (F.col("delta") > 0))
-    days = lines.groupBy(*BATCH_ORDER).agg(F.min(posted_day()).alias("posted"))
-    return unpaid.where(F.col("principal") > 0).join(days, list(BATCH_ORDER))
+    """The sales with money owed and no payment booked, with the day they were first posted."""
+    unpaid = materialize(
+        reconciliation.where("principal > 0 AND delta > 0 AND sale = 0").select(
+            *BATCH_ORDER, "customer_code", "delta"
+        )
+    )
+    dates = lines.select(*BATCH_ORDER, "posted_date")
+    return (
+        look_up(dates, unpaid, BATCH_ORDER, "inner")
+        .groupBy(*unpaid.columns)
+        .agg(F.min(posted_day()).alias("posted"))
+    )
 
 
 def _search(payments: DataFrame, candidates: DataFrame) -> DataFrame:

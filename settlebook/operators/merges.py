@@ -58,7 +58,8 @@ def plan_replacements(stored: DataFrame, delivered: DataFrame, key: str) -> Data
     """
     newest = supplying_files(delivered, key)
     stored_versions = (
-        stored.select(key, "path", "modified_at")
+        look_up(stored, newest.select(key), [key], "left_semi")
+        .select(key, "path", "modified_at")
         .distinct()
         .groupBy(key)
         .agg(F.max(_file_version()).alias("stored_version"))

@@ -31,8 +31,9 @@ def rematch(
     """
     named = late.select("memo").distinct()
     relevant = look_up(union_tables(bookings, late), named, ["memo"], "left_semi")
+    touched = reconciliation.join(named.toDF("order_id"), "order_id", "left_semi")
     before = {f"old_{name}": F.col(name) for name in ("sale", "credit", "delta", "tier")}
-    orders = reconciliation.withColumns(before).join(reconcile.booking_totals(relevant), "order_id")
+    orders = touched.withColumns(before).join(reconcile.booking_totals(relevant), "order_id")
     return reconcile.with_variance(reconcile.match_payments(orders), rules).where(
         (F.col("sale") != F.col("old_sale")) | (F.col("credit") != F.col("old_credit"))
     )
@@ -62,8 +63,9 @@ class StoredReconciliation:
         return self
 
     def _recorded(self, name: str, schema: str) -> DataFrame:
-        reader = self._folder.spark.read.schema(schema)
-        return reader.parquet(*([(self._folder / name).path] if self._folder.holds(name) else []))
+        """The rows of a log. An append that was cut off and done again may have doubled some."""
+        paths = [(self._folder / name).path] if self._folder.holds(name) else []
+        return self._folder.spark.read.schema(schema).parquet(*paths).distinct()
 
     def applied_files(self) -> DataFrame:
         """The paths of the payment exports that have been applied."""

@@ -36,6 +36,27 @@ CLOSE_INPUTS = (
     "market_regions",
 )
 
+Rows = Callable[[Close], DataFrame]
+
+# Small tables by their place in the output folder. A run replaces the rows of its own batches.
+_BATCH_TABLES: dict[str, Rows] = {
+    "summary": lambda c: c.keep("summary").summary,
+    "audits/sum_checks": lambda c: controls.checks_by_journal(c.checks),
+    "audits/unmatched_exposure": lambda c: customers.unmatched_exposure(c.unmatched_principals),
+    "audits/missing_skus": lambda c: fees.missing_skus(c.item_fees),
+    "audits/unmapped_fees": lambda c: fees.unmapped_fees(c.fee_summary, c.inputs["fee_accounts"]),
+    "audits/unreadable_amounts": lambda c: amounts.rejected_fields(c.lines, [*BATCH, "row_seq"]),
+}
+
+# These describe the ERP data or the run as a whole, so each run replaces them entirely.
+_RUN_TABLES: dict[str, Rows] = {
+    "audits/table_counts": lambda c: c.table_counts,
+    "audits/tax_like_names": lambda c: customers.tax_like_names(c.order_customers),
+    "audits/unreadable_erp_amounts": lambda c: amounts.unreadable_amounts(
+        erp_orders=c.erp_lines, erp_payments=c.bookings
+    ),
+}
+
 
 class Progress:
     """Which steps of a run have finished, as notes in a folder.
@@ -125,10 +146,10 @@ class CloseRun:
         def journal(name: str) -> None:
             import_files.write_journal(close.stamped_journals, name, folder / "journals", scope)
 
-        def by_batch(place: str, rows: Callable[[Close], DataFrame]) -> None:
+        def by_batch(place: str, rows: Rows) -> None:
             table_by_period(folder / place).replace(close.payouts.select(*BATCH), rows(close))
 
-        def whole(place: str, rows: Callable[[Close], DataFrame]) -> None:
+        def whole(place: str, rows: Rows) -> None:
             save(rows(close), folder / place)
 
         return {
@@ -161,24 +182,6 @@ class CloseRun:
         return import_files.read_journals(self.folder / "journals", self.close.payouts)
 
 
-_BATCH_TABLES: dict[str, Callable[[Close], DataFrame]] = {
-    "summary": lambda c: c.keep("summary").summary,
-    "audits/sum_checks": lambda c: controls.checks_by_journal(c.checks),
-    "audits/missing_skus": lambda c: fees.missing_skus(c.item_fees),
-    "audits/unmapped_fees": lambda c: fees.unmapped_fees(c.fee_summary, c.inputs["fee_accounts"]),
-    "audits/unreadable_amounts": lambda c: amounts.rejected_fields(c.lines, [*BATCH, "row_seq"]),
-}
-
-# These describe the ERP data or the run as a whole, so each run replaces them entirely.
-_RUN_TABLES: dict[str, Callable[[Close], DataFrame]] = {
-    "audits/table_counts": lambda c: c.table_counts,
-    "audits/tax_like_names": lambda c: customers.tax_like_names(c.order_customers),
-    "audits/unreadable_erp_amounts": lambda c: amounts.unreadable_amounts(
-        erp_orders=c.erp_lines, erp_payments=c.bookings
-    ),
-}
-
-
 def run_close(
     inputs: Inputs,
     output_dir: str,

@@ -80,9 +80,12 @@ def start_reconciliation(
     def apply(rows: DataFrame, delivery: int) -> None:
         added = save(_movements(rows, rules), history / f"delivery={delivery}")
         stored = folder.spark.read.schema(added.schema).parquet(history.path)
-        touched = stored.join(added.select("order_id"), "order_id", "left_semi")
-        orders = _reconcile_movements(touched, order_customers, booked_tax, rules)
-        changes = save(orders, table.folder / "_changes")
+        # For a small delivery this filters at the scan, so the large tables are not shuffled.
+        touched = (
+            by_order.join(added.select("order_id"), "order_id", "left_semi")
+            for by_order in (stored, order_customers, booked_tax)
+        )
+        changes = save(_reconcile_movements(*touched, rules), table.folder / "_changes")
         table.replace(changes.select(*BATCH_ORDER), changes.where(F.col("tier") != EXACT))
 
     return [on_each_delivery(arrivals, folder, "open_items", trigger, apply)]

@@ -67,6 +67,7 @@ def test_a_stopped_close_resumes_without_the_statement(spark, golden_dir, folder
     inputs = Inputs(spark, golden_dir)
     CloseRun(inputs, folder.path).compute().publish(["journals/JE1"])
     finished = files_in(folder)
+    # Made up for the test: a journal file that was cut off while being written.
     half_written = Path(folder.path, "journals/JE2/batch=Marketplace 04.2024DE_DE/part-0.csv")
     half_written.parent.mkdir(parents=True)
     half_written.write_text("External ID,Acc")
@@ -93,6 +94,7 @@ def test_only_steps_that_the_same_run_finished_are_skipped(folder):
     first.once("a", lambda: 1)
     with pytest.raises(InterruptedError):
         first.once("b", fail)
+    # Made up for the test: a note that was cut off while being written.
     Path(folder.path, "c.json").write_text('{"run": "')
 
     resumed = Progress(folder, "settings", resume=True)
