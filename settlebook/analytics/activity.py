@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.functions.dates import month_of_day, month_of_label, period_name, posted_day
+from settlebook.functions.dates import month_of_day, period_name, posted_day
 from settlebook.operators.keyed import union_tables
+from settlebook.operators.statement import with_month
 from settlebook.terms import BATCH, BATCH_ORDER, ITEM_PRICE, ORDER, PRINCIPAL, REFUND
 
 # Sketches with 2**14 registers have a standard error of 0.8 percent.
@@ -73,9 +74,8 @@ def distinct_counts(lines: DataFrame, order_customers: DataFrame) -> DataFrame:
     grain = F.lit(["country_period", "country", "period", "all"])[F.grouping_id().cast("int")]
     estimated = ("order_count", "customer_count", "sku_count")
     return (
-        union_tables(by_line, by_order)
-        .withColumn("period", period_name(month_of_label()))
-        .where(F.col("period").isNotNull())
+        with_month(union_tables(by_line, by_order))
+        .withColumn("period", period_name(F.col("month")))
         .cube("country", "period")
         .agg(
             grain.alias("grain"),

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlebook.functions.dates import month_of_label, period_name
+from settlebook.functions.dates import period_name
 from settlebook.functions.money import MONEY, total
 from settlebook.operators import fees, reconcile, skus
 from settlebook.operators.keyed import union_tables
-from settlebook.operators.statement import attach_region
+from settlebook.operators.statement import attach_region, with_month
 from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.terms import (
     BATCH,
@@ -25,15 +25,10 @@ REGION_SEPARATOR = " : "
 
 def trial_balance(journals: DataFrame, ledger_accounts: DataFrame) -> DataFrame:
     """The debits, credits and running balance of each account, by country and period."""
-    sides = [total(side) for side in ("debit", "credit")]
+    sides = [total("debit"), total("credit")]
     month = F.col("month")
-    movements = (
-        journals.groupBy(*BATCH, "account_id")
-        .agg(*sides)
-        .groupBy("country", month_of_label().alias("month"), "account_id")
-        .agg(*sides)
-        .where(month.isNotNull())
-    )
+    batches = journals.groupBy(*BATCH, "account_id").agg(*sides)
+    movements = with_month(batches).groupBy("country", month, "account_id").agg(*sides)
     to_date = Window.partitionBy("country", "account_id").orderBy(month)
     return movements.join(ledger_accounts, "account_id", "left").select(
         "country",

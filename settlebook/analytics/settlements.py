@@ -7,11 +7,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlebook.functions.dates import month_of_day, month_of_label, period_name, posted_day
+from settlebook.functions.dates import month_of_day, period_name, posted_day
 from settlebook.functions.money import MONEY, cents, from_cents, statement_amount, total
-from settlebook.operators.keyed import look_up
+from settlebook.operators.keyed import look_up, with_costly_column
 from settlebook.operators.ordered import with_running_total
-from settlebook.operators.statement import drop_header_echoes
+from settlebook.operators.statement import drop_header_echoes, with_month
 from settlebook.sources.scratch import materialize
 from settlebook.terms import BATCH, IS_REVENUE, RESERVE_HELD, RESERVE_RELEASED, STATEMENT_FIELDS
 
@@ -130,16 +130,11 @@ def duplicate_files(statement: DataFrame) -> DataFrame:
 def reserve_rollforward(lines: DataFrame) -> DataFrame:
     """Follow each country's reserve: what a period holds back should be released in the next."""
     month, held, released = F.col("month"), F.col("held"), F.col("released")
-    periods = (
-        lines.groupBy(*BATCH)
-        .agg(
-            total("-amount", "held", where=f"amount_description = '{RESERVE_HELD}'"),
-            total("amount", "released", where=f"amount_description = '{RESERVE_RELEASED}'"),
-        )
-        .groupBy("country", month_of_label().alias("month"))
-        .agg(total("held"), total("released"))
-        .where(month.isNotNull())
+    batches = lines.groupBy(*BATCH).agg(
+        total("-amount", "held", where=f"amount_description = '{RESERVE_HELD}'"),
+        total("amount", "released", where=f"amount_description = '{RESERVE_RELEASED}'"),
     )
+    periods = with_month(batches).groupBy("country", month).agg(total("held"), total("released"))
     timeline = Window.partitionBy("country").orderBy(month)
     due = F.coalesce(F.sum(held).over(timeline.rangeBetween(-1, -1)), F.lit(0))
     return periods.select(
@@ -155,17 +150,16 @@ def reserve_rollforward(lines: DataFrame) -> DataFrame:
 
 def cutoff_differences(lines: DataFrame) -> DataFrame:
     """What each batch books in its period although it was posted in another month."""
-    months_late = month_of_label() - F.col("month")
+    days = lines.groupBy(*BATCH, "posted_date").agg(
+        F.count("amount").alias("line_count"),
+        total("amount", "revenue", where=IS_REVENUE),
+        total("amount", "charges", where=f"NOT {IS_REVENUE}"),
+    )
+    posted = F.col("posted")
     return (
-        lines.groupBy(*BATCH, "posted_date")
-        .agg(
-            F.count("amount").alias("line_count"),
-            total("amount", "revenue", where=IS_REVENUE),
-            total("amount", "charges", where=f"NOT {IS_REVENUE}"),
-        )
-        .withColumn("month", month_of_day(posted_day()))
-        .withColumns({"posted_month": period_name(F.col("month")), "months_late": months_late})
-        .where((F.col("months_late") != 0) & (F.col("line_count") > 0))
+        with_costly_column(with_month(days), "posted", month_of_day(posted_day()))
+        .where("month <> posted AND line_count > 0")
+        .withColumns({"posted_month": period_name(posted), "months_late": F.col("month") - posted})
         .groupBy(*BATCH, "posted_month", "months_late")
         .agg(F.sum("line_count").alias("line_count"), total("revenue"), total("charges"))
     )

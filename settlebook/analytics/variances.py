@@ -8,9 +8,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlebook.functions.dates import month_of_label, period_name, posted_day
+from settlebook.functions.dates import period_name, posted_day
 from settlebook.functions.money import MONEY, total
 from settlebook.operators.reconcile import BOOKED, OUTCOME, settle
+from settlebook.operators.statement import with_month
 from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.terms import BATCH, EXACT, RED, WHITE
 
@@ -94,12 +95,13 @@ def scorecard(reconciliation: DataFrame) -> DataFrame:
         "white_orders": F.count_if(tier == WHITE),
         "red_orders": F.count_if(tier == RED),
     }
+    batches = reconciliation.groupBy(*BATCH).agg(
+        *(count.alias(name) for name, count in counts.items()), total("delta")
+    )
     periods = (
-        reconciliation.groupBy(*BATCH)
-        .agg(*(count.alias(name) for name, count in counts.items()), total("delta"))
-        .groupBy("country", month_of_label().alias("month"))
+        with_month(batches)
+        .groupBy("country", month)
         .agg(*(F.sum(name).alias(name) for name in counts), total("delta", "written_off"))
-        .where(month.isNotNull())
         .withColumn("exact_rate", F.col("exact_orders") / F.col("order_count"))
     )
     timeline = Window.partitionBy("country").orderBy(month)

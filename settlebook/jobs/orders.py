@@ -13,10 +13,6 @@ from settlebook.sources.scratch import materialize, output_folder
 from settlebook.terms import BATCH, BATCH_ORDER
 
 
-def _return_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_close(spark, data_dir).keep("exceptions").return_lines
-
-
 def order_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each order's value on the statement into price, shipping, taxes and extras."""
     return open_close(spark, data_dir).order_components.select(*reconcile.ORDER_COLUMNS)
@@ -88,28 +84,29 @@ def exception_report(
 
 def rma_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ERP product lines from which the missing refunds would have to be raised."""
-    lines = materialize(_return_lines(spark, data_dir))
+    close = open_close(spark, data_dir).keep("exceptions").keep("return_lines")
     line = ("row_seq", "order_id", "doc_id", "doc_type", "item")
-    return triage.describe_return_lines(lines).select(
+    return triage.describe_return_lines(close.return_candidates, close.return_lines).select(
         *BATCH, *line, "line_count", "pending_receipt"
     )
 
 
 def pending_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the refunded orders whose return is raised but not received, to chase the goods."""
-    return triage.pending_receipts(_return_lines(spark, data_dir))
+    close = open_close(spark, data_dir).keep("exceptions")
+    return triage.pending_receipts(close.return_candidates)
 
 
 def rma_worklist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each batch's CSV list of the returns that staff still have to raise."""
-    worklist = materialize(triage.return_worklist(_return_lines(spark, data_dir)))
+    worklist = materialize(open_close(spark, data_dir).keep("exceptions").return_worklist)
     import_files.write_worklist(worklist, output_folder(spark, output_dir) / "returns/worklist")
     return worklist
 
 
 def rma_upload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each batch's CSV upload, which raises the returns of single-product documents."""
-    lines = materialize(_return_lines(spark, data_dir))
-    upload = materialize(triage.return_upload(lines))
+    close = open_close(spark, data_dir).keep("exceptions").keep("return_lines")
+    upload = materialize(close.return_upload)
     import_files.write_upload(upload, output_folder(spark, output_dir) / "returns/upload")
     return upload

@@ -1,11 +1,11 @@
-"""Lookups and unions that stay balanced when one key holds a large share of the rows."""
+"""Building blocks that keep plans cheap, also when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,6 +32,15 @@ def look_up(
     return rows.join(lookup.withColumns(detached), list(keys), how).withColumns(detached)
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once, and only for these rows.
+
+    Spark pushes a filter on an ordinary column down to the scan, where its expression runs again
+    on every row that was summed into these. It does not push a filter through a generator.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def union_tables(*tables: DataFrame) -> DataFrame:
     """Stack tables by column name, keeping repeats; a column that one lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.sku import hyphen_count, pick_dotted_piece, strip_suffixes
-from settlebook.operators.keyed import first_per_key, look_up
+from settlebook.operators.keyed import first_per_key, look_up, with_costly_column
 from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.terms import CORPORATE, MULTI_BRAND
 
@@ -67,24 +67,27 @@ def resolve_skus(rows: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RU
     is cut into its substrings, but only of the few lengths that catalogue codes have. So the
     work grows with the SKUs plus the catalogue, not with their product.
     """
-    codes = _search_codes(products)
     widths = products.select(F.explode(F.array(F.length("sku"), F.length("asin"))).alias("width"))
     value, width = F.col("normalized"), F.col("width")
     last_start = F.length(value) - width + 1
     searchable = (width > 0) & (last_start > 0) & ~value.endswith(rules.final_ending)
+    # A substring carries a digest of its value, so a long SKU is not repeated for each of them.
+    digest = F.unhex(F.sha2(value, 256))
+    stripped = with_costly_column(normalize_skus(rows, rules), "value_id", digest)
     substrings = (
-        normalize_skus(rows, rules)
-        .select(F.col("sku").alias("raw_sku"), value)
-        .withColumn("widths", widths.agg(F.collect_set("width")).scalar())
+        stripped.withColumn("widths", widths.agg(F.collect_set("width")).scalar())
         .withColumn("width", F.explode_outer("widths"))
         .withColumn("start", F.explode_outer(F.when(searchable, F.sequence(F.lit(1), last_start))))
-        .select("raw_sku", value, value.substr(F.col("start"), width).alias("code"))
+        .select("value_id", value.substr(F.col("start"), width).alias("code"))
     )
-    return (
-        look_up(substrings, codes, ["code"])
-        .groupBy("raw_sku", value)
-        .agg(F.coalesce(F.min("match")["sku"], value).alias("sku"))
-        .select("raw_sku", "sku", (F.col("sku") != value).alias("resolved"))
+    matches = (
+        look_up(substrings, _search_codes(products), ["code"], "inner")
+        .groupBy("value_id")
+        .agg(F.min("match").alias("match"))
+    )
+    cleaned = F.coalesce("match.sku", value)
+    return look_up(stripped, matches, ["value_id"]).select(
+        F.col("sku").alias("raw_sku"), cleaned.alias("sku"), (cleaned != value).alias("resolved")
     )
 
 

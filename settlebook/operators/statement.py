@@ -7,8 +7,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.functions.dates import month_of_label
 from settlebook.functions.money import total
 from settlebook.operators.amounts import read_statement_amounts
+from settlebook.operators.keyed import with_costly_column
 from settlebook.terms import BATCH
 
 
@@ -35,6 +37,11 @@ def select_batches(rows: DataFrame, batches: Collection[tuple[str, str]]) -> Dat
     return rows.where(has_label & F.array(*BATCH).isin(pairs))
 
 
+def with_month(sums: DataFrame) -> DataFrame:
+    """Add the month of the batch to rows summed by batch, and drop batches that name none."""
+    return with_costly_column(sums, "month", month_of_label()).where("month IS NOT NULL")
+
+
 def attach_region(rows: DataFrame, market_regions: DataFrame) -> DataFrame:
     """Add region_path, which is null for a country that is not listed."""
     return rows.join(market_regions.select("country", "region_path"), "country", "left")

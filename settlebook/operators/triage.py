@@ -49,76 +49,92 @@ def with_reason(orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return orders.withColumn("reason", F.when(F.col("tier") == RED, reason))
 
 
+def _lacking_refund(exceptions: DataFrame) -> DataFrame:
+    return exceptions.where(F.col("reason") == MISSING_REFUND)
+
+
 def return_lines(
     exceptions: DataFrame, erp_orders: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The ERP product lines of the orders that lack a refund, once for each batch they are in."""
+    """The ERP product lines of the orders that lack a refund in any batch, each line once."""
     goods = erp_orders.where(
         F.col("item").startswith(rules.product_item_prefix) & F.col("doc_id").isNotNull()
     ).select("row_seq", "order_id", "doc_id", "doc_type", "item")
-    unrefunded = exceptions.where(F.col("reason") == MISSING_REFUND)
-    return look_up(goods, unrefunded.select(*BATCH_ORDER, *ORDER_FIGURES), ["order_id"], "inner")
+    return look_up(goods, _lacking_refund(exceptions), ["order_id"], "left_semi")
+
 
+def return_candidates(exceptions: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per batch and order that lacks a refund and has ``return_lines``.
+
+    doc_id is the order's lowest document. pending_receipt tells whether its return is raised
+    already, on a credit memo.
+    """
+    orders = lines.groupBy("order_id").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.bool_or(F.col("doc_type").eqNullSafe(CREDIT_MEMO)).alias("pending_receipt"),
+    )
+    return _lacking_refund(exceptions).select(*BATCH_ORDER, *ORDER_FIGURES).join(orders, "order_id")
 
-def pending_receipts(lines: DataFrame) -> DataFrame:
-    """The orders among ``return_lines`` whose return is raised already, on a credit memo."""
-    return lines.where(F.col("doc_type") == CREDIT_MEMO).select(*BATCH_ORDER).distinct()
 
+def pending_receipts(candidates: DataFrame) -> DataFrame:
+    """The orders whose return is raised but not received."""
+    return candidates.where("pending_receipt").select(*BATCH_ORDER)
 
-def _with_flag(rows: DataFrame, flagged: DataFrame, name: str) -> DataFrame:
-    """Add ``name``: whether the row's key is among the distinct keys in ``flagged``."""
-    marked = look_up(rows, flagged.withColumn(name, F.lit(True)), flagged.columns)
-    return marked.fillna({name: False})
 
+def return_worklist(candidates: DataFrame) -> DataFrame:
+    """The orders whose return is still to be raised."""
+    return candidates.where("NOT pending_receipt").select(*BATCH_ORDER, "doc_id", *ORDER_FIGURES)
 
-def describe_return_lines(lines: DataFrame) -> DataFrame:
-    """Add line_count, the product lines of the line's document, and pending_receipt."""
-    document = [*BATCH, "doc_id"]
-    sizes = lines.groupBy(*document).agg(F.count("*").alias("line_count"))
-    return _with_flag(look_up(lines, sizes, document), pending_receipts(lines), "pending_receipt")
 
+def _per_batch(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Repeat rows for each batch in which their order lacks a refund, adding pending_receipt."""
+    return look_up(rows, candidates.select(*BATCH_ORDER, "pending_receipt"), ["order_id"], "inner")
 
-def return_worklist(lines: DataFrame) -> DataFrame:
-    """One row per order whose return is still to be raised, with its lowest document id."""
+
+def _documents(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per batch and document, with its line_count and whether a return is pending."""
+    parts = lines.groupBy("order_id", "doc_id").count()
     return (
-        lines.groupBy(*BATCH_ORDER, *ORDER_FIGURES)
-        .agg(
-            F.min("doc_id").alias("doc_id"),
-            F.count_if(F.col("doc_type") == CREDIT_MEMO).alias("credited_lines"),
-        )
-        .where(F.col("credited_lines") == 0)
-        .select(*BATCH_ORDER, "doc_id", *ORDER_FIGURES)
+        _per_batch(parts, candidates)
+        .groupBy(*BATCH, "doc_id")
+        .agg(F.sum("count").alias("line_count"), F.bool_or("pending_receipt").alias("pending"))
     )
 
 
-def return_upload(lines: DataFrame) -> DataFrame:
+def describe_return_lines(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+    """The product lines of each batch, with pending_receipt and their document's line_count."""
+    sizes = _documents(candidates, lines).drop("pending")
+    return look_up(_per_batch(lines, candidates), sizes, [*BATCH, "doc_id"])
+
+
+def return_upload(candidates: DataFrame, lines: DataFrame) -> DataFrame:
     """The documents that can be returned in bulk, because they have a single product line."""
-    single_line = (
-        lines.groupBy(*BATCH, "doc_id")
-        .agg(F.count("*").alias("line_count"), F.min("order_id").alias("order_id"))
-        .where(F.col("line_count") == 1)
-    )
-    return look_up(single_line, pending_receipts(lines), BATCH_ORDER, "left_anti").select(
-        *BATCH, "doc_id", F.lit("T").alias("fba_refund")
+    # Documents of pending orders alone are dropped before they are repeated for each batch.
+    to_raise = look_up(lines, return_worklist(candidates), ["order_id"], "left_semi")
+    eligible = look_up(lines, to_raise.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    return (
+        _documents(candidates, eligible)
+        .where("line_count = 1 AND NOT pending")
+        .select(*BATCH, "doc_id", F.lit("T").alias("fba_refund"))
     )
 
 
-def exception_report(exceptions: DataFrame, lines: DataFrame) -> DataFrame:
+def exception_report(exceptions: DataFrame, candidates: DataFrame) -> DataFrame:
     """The red orders with report_reason, the label that the report shows.
 
     In a batch that lacks refunds, orders whose return is under way are pointed out. In any other
     batch the report uses a shorter list of labels.
     """
     reason = F.col("reason")
-    lacking = exceptions.where(reason == MISSING_REFUND).select(*BATCH).distinct()
-    flagged = _with_flag(exceptions, pending_receipts(lines), "pending_receipt")
+    lacking = _lacking_refund(exceptions).groupBy(*BATCH).agg(F.count("*").alias("missing_refunds"))
+    pending = candidates.select(*BATCH_ORDER, "pending_receipt")
     report_reason = (
         F.when(F.col("pending_receipt"), PENDING_RECEIPT)
-        .when(F.col("batch_lacks_refunds"), reason)
+        .when(F.col("missing_refunds") > 0, reason)
         .when(_looks_returned(), MISSING_RMA)
         .when(reason.isin(MISSING_PAYMENT, BASE_PRICE), reason)
         .otherwise(UNKNOWN)
     )
-    return _with_flag(flagged, lacking, "batch_lacks_refunds").select(
+    return look_up(exceptions.join(pending, list(BATCH_ORDER), "left"), lacking, BATCH).select(
         *BATCH_ORDER, "customer_id", "delta", "reason", report_reason.alias("report_reason")
     )

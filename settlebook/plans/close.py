@@ -198,10 +198,25 @@ class Close:
         """The ERP product lines of the orders that lack a refund."""
         return triage.return_lines(self.exceptions, self.inputs["erp_orders"], self.rules)
 
+    @_table
+    def return_candidates(self) -> DataFrame:
+        """The orders for which a return could be raised, or is pending."""
+        return triage.return_candidates(self.exceptions, self.return_lines)
+
+    @_table
+    def return_worklist(self) -> DataFrame:
+        """The returns to raise by hand."""
+        return triage.return_worklist(self.return_candidates)
+
+    @_table
+    def return_upload(self) -> DataFrame:
+        """The returns that can be raised in bulk."""
+        return triage.return_upload(self.return_candidates, self.return_lines)
+
     @_table
     def exception_report(self) -> DataFrame:
         """The red orders as they are reported."""
-        return triage.exception_report(self.exceptions, self.return_lines)
+        return triage.exception_report(self.exceptions, self.return_candidates)
 
     @_table
     def fee_summary(self) -> DataFrame:
@@ -294,7 +309,7 @@ class Close:
             missing_sku_count=fees.missing_skus(self.item_fees),
             order_count=self.reconciliation,
             red_orders=triage.red_orders(self.reconciliation),
-            rma_orders=triage.return_worklist(self.return_lines),
+            rma_orders=self.return_worklist,
             je1_lines=lines.where(journal == PAYMENT_JOURNAL),
             je2_lines=lines.where(journal == FEE_JOURNAL),
         )

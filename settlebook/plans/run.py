@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from settlebook.operators import amounts, controls, customers, fees, triage
+from settlebook.operators import amounts, controls, customers, fees
 from settlebook.plans.close import DEFAULT_OPTIONS, Close, CloseOptions
 from settlebook.plans.reports import REPORTS
 from settlebook.session import concurrently
@@ -134,7 +134,7 @@ class CloseRun:
             close.keep("first_match")
         close.keep("reconciliation", "fee_summary", "item_fees", "clawbacks")
         close.keep("payment_journal", "fee_journal", "return_lines")
-        close.keep("draft_checks", "unmatched_principals")
+        close.keep("draft_checks", "unmatched_principals", "return_candidates")
         if options.correct:
             close.keep("journals").keep("checks")
         return self
@@ -156,10 +156,10 @@ class CloseRun:
             f"journals/{PAYMENT_JOURNAL}": partial(journal, PAYMENT_JOURNAL),
             f"journals/{FEE_JOURNAL}": partial(journal, FEE_JOURNAL),
             "returns/worklist": lambda: import_files.write_worklist(
-                triage.return_worklist(close.return_lines), folder / "returns/worklist", scope
+                close.return_worklist, folder / "returns/worklist", scope
             ),
             "returns/upload": lambda: import_files.write_upload(
-                triage.return_upload(close.return_lines), folder / "returns/upload", scope
+                close.keep("return_upload").return_upload, folder / "returns/upload", scope
             ),
             **{
                 f"reports/{report.name}": partial(report.write, close, folder / "reports", scope)

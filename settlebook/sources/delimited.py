@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlebook.operators.keyed import with_costly_column
+
 # The columns to read, each with its header name or its place from 1.
 Columns = Mapping[str, str | int]
 
@@ -101,10 +103,8 @@ def with_fields(records: DataFrame, dialect: Dialect, columns: Columns) -> DataF
         name: F.nullif(dialect.unquote(F.expr(f"get(fields, places[{index}] - 1)")), F.lit(""))
         for index, name in enumerate(columns)
     }
-    # Filters are not pushed through a generator, so each record is split once, not once per filter.
-    fields = F.explode_outer(F.array(dialect.fields(F.col("record"))))
     return (
-        records.withColumn("fields", fields)
+        with_costly_column(records, "fields", dialect.fields(F.col("record")))
         .withColumns({**picked, "overlong": F.size("fields") > F.col("width")})
         .drop("fields", "places", "width")
     )

@@ -8,7 +8,7 @@ import pytest
 
 from settlebook import Close, CloseOptions, Inputs, Rules
 from settlebook.jobs import journals as journal_jobs
-from settlebook.operators import controls, customers, fees, triage
+from settlebook.operators import controls, customers, fees
 from tests.support.golden import GERMANY, UNITED_STATES, golden_tables
 from tests.support.tables import (
     assert_same_rows,
@@ -50,9 +50,8 @@ def test_red_orders_get_reasons_and_returns(german):
         ("O7", "Base Price Delta"),
         ("O9", "RMA Missing Refund / Pending Receipt"),
     ]
-    worklist = triage.return_worklist(german.return_lines)
-    assert values(worklist, "order_id", "doc_id") == [("O10", 110), ("O5", 105)]
-    assert values(triage.return_upload(german.return_lines), "doc_id", "fba_refund") == [(105, "T")]
+    assert values(german.return_worklist, "order_id", "doc_id") == [("O10", 110), ("O5", 105)]
+    assert values(german.return_upload, "doc_id", "fba_refund") == [(105, "T")]
 
 
 def test_audits_show_what_is_not_posted(german):
@@ -224,6 +223,7 @@ def test_skus_resolve_to_the_longest_catalogue_code_they_contain(inputs_of):
         "AB123-N01": ("AB123-N01", False),
         "XEF789": ("XEF789", False),
         "AAB": ("AAB", False),
+        "x" * 5000 + "AB123": ("AB123", True),
         None: (None, False),
     }
     asins = {"AB1": "B000000002", "AB123": "B000000001", "EF789": "", "A+B": "B000000003"}

@@ -86,6 +86,12 @@ def test_a_stopped_close_resumes_without_the_statement(spark, golden_dir, folder
     assert files_in(folder) == complete
 
 
+def test_a_close_of_empty_tables_gives_empty_outputs(inputs_of, folder):
+    options = CloseOptions(clean_skus=True, correct=True)
+    assert run_close(inputs_of(), folder.path, options).isEmpty()
+    assert report_manifest(folder / "reports").isEmpty()
+
+
 def test_only_steps_that_the_same_run_finished_are_skipped(folder):
     def fail():
         raise InterruptedError

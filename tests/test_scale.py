@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook import Close, CloseOptions, Inputs
+from settlebook.analytics.settlements import duplicate_files, reserve_rollforward
 from settlebook.analytics.variances import top_customers
 from settlebook.operators.keyed import first_per_key, look_up
 from settlebook.operators.ordered import LEVEL_BITS, with_previous_position, with_running_total
 from tests.support.golden import GERMANY
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, line, values
 
 
 def physical_plan(table: DataFrame, capsys) -> str:
@@ -69,6 +70,13 @@ def test_the_close_uses_only_equi_joins_and_aggregates(spark, golden_dir, config
     assert not re.findall("Cartesian|NestedLoop|Python|Window|BroadcastExchange", plan)
 
 
+def test_hundreds_of_copies_of_a_file_are_each_paired_once(inputs_of):
+    lines = [line("A", "Principal", a, file_name=f"{n}.txt") for n in range(300) for a in "112"]
+    pairs = duplicate_files(inputs_of(statement_lines=lines)["statement_lines"])
+    kinds = pairs.groupBy("shared_lines", "shared_amount", "relation").count()
+    assert values(kinds) == [(3, "4.00", "identical", 300 * 299 // 2)]
+
+
 def test_filters_and_columns_reach_the_scan(spark, golden_dir, capsys):
     close = Close(Inputs(spark, golden_dir), CloseOptions(batches=(GERMANY,)))
     plan = physical_plan(close.reconciliation, capsys)
@@ -77,6 +85,12 @@ def test_filters_and_columns_reach_the_scan(spark, golden_dir, capsys):
     assert not re.findall("posted_date|file_name|sku|booked_date", plan)
 
 
+def test_skus_and_periods_are_parsed_after_the_lines_are_reduced(spark, golden_dir, capsys):
+    close = Close(Inputs(spark, golden_dir))
+    for table in (close.sku_map, reserve_rollforward(close.statement)):
+        assert not re.findall("Condition : .*regexp_extract", physical_plan(table, capsys))
+
+
 def test_the_customer_ranking_is_cut_before_its_shuffle(spark, golden_dir, capsys):
     plan = physical_plan(top_customers(Close(Inputs(spark, golden_dir)).exceptions), capsys)
     assert "row_number(), 20, Partial" in plan
