@@ -18,10 +18,20 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def _locate(self, name: str = ""):
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def create(self) -> str:
+        """Make the folder if it is absent, and return its address with the file system's scheme."""
+        file_system, location = self._locate()
+        file_system.mkdirs(location)
+        return file_system.makeQualified(location).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         file_system, location = self._locate()
@@ -40,15 +50,19 @@ class Folder:
         if not file_system.rename(location, self._locate(new_name)[1]):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
-    def write_note(self, name: str, content: Any) -> None:
-        """Save a small JSON document."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Save a small file."""
         file_system, location = self._locate(name)
         stream = file_system.create(location, True)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_note(self, name: str, content: Any) -> None:
+        """Save a small JSON document."""
+        self.write_bytes(name, json.dumps(content).encode())
+
     def read_text(self, name: str) -> str | None:
         """The content of a small UTF-8 file, or None if it is absent."""
         file_system, location = self._locate(name)

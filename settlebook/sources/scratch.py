@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 from functools import cache
@@ -36,6 +37,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> Folder:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> Folder:
+    """Make a fresh folder that is removed when the application ends."""
+    folder = fresh_folder(spark, purpose)
+    made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder.create())
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
+    return folder
+
+
 def output_folder(spark: SparkSession, path: str | None) -> Folder:
     """The folder that a caller chose for a job's outputs, or else a fresh one."""
     return Folder(spark, path) if path else fresh_folder(spark, "output")
@@ -45,11 +54,17 @@ def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
     """Compute ``rows`` once, for a result that is read several times or ends a long lineage.
 
     Unlike a checkpoint, the Parquet copy lets readers skip columns and tells Spark its true size.
-    It goes into a fresh folder, which is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = fresh_folder(spark, purpose).path
-    rows.write.mode("errorifexists").parquet(path)
-    written = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    path = temporary_folder(spark, purpose).path
+    rows.write.parquet(path, mode="append", compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark free the shuffle files of queries that have ended.
+
+    It does so when their plans are garbage collected, which may otherwise take half an hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
