@@ -2,45 +2,23 @@
 
 from __future__ import annotations
 
-import posixpath
-import re
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from urllib.parse import quote
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.sources.folders import Folder
+from settlebook.sources.task_files import create_file
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith(("/", "file:")):
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
-    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
-
-
-def open_file(path: str) -> pa.NativeFile:
-    """Open a file for reading at any offset."""
-    file_system, location = _locate(path)
-    return file_system.open_input_file(location)
-
-
-@contextmanager
-def task_file(folder: str, suffix: str) -> Iterator[pa.NativeFile]:
+def task_file(folder: str, suffix: str) -> AbstractContextManager[pa.NativeFile]:
     """Write the file of the running task, which appears whole or not at all.
 
     Its name follows from the task's number, so a second attempt replaces the first one's file.
     """
-    file_system, location = _locate(folder)
-    name = f"part-{TaskContext.get().partitionId():08}{suffix}"
-    draft = posixpath.join(location, f".{name}.{uuid.uuid4().hex}")
-    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    file_system.move(draft, posixpath.join(location, name))
+    return create_file(f"{folder}/part-{TaskContext.get().partitionId():08}{suffix}")
 
 
 @contextmanager

@@ -1,45 +1,18 @@
-"""Running array code inside Spark tasks, on Arrow batches of bounded size."""
+"""Running array code on the columns of a table, in Arrow batches of bounded size."""
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
-from pathlib import Path
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructField, StructType
 
-import settlebook
-from settlebook.sources.scratch import temporary_folder
-
-Batches = Iterable[pa.RecordBatch]
+from settlebook.tasks import Batches, map_batches
 
 SLICE_BYTES = 1 << 20
 
 
-@cache
-def ship_library(context: SparkContext) -> None:
-    """Let the executors import this library when it runs from a source folder.
-
-    A library that was itself imported from an archive has reached them through ``--py-files``.
-    """
-    package = Path(settlebook.__file__).parent
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = temporary_folder(SparkSession.active(), "library")
-    name = f"{folder.name}.zip"
-    folder.write_bytes(name, content.getvalue())
-    context.addPyFile((folder / name).path)
-
-
 def slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of at most ``max_bytes``; a larger row is a slice of its own."""
     for batch in batches:
@@ -50,14 +23,6 @@ def slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Record
             yield batch
 
 
-def map_batches(
-    rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str
-) -> DataFrame:
-    """``mapInArrow`` for a task that uses this library."""
-    ship_library(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(task, schema)
-
-
 def schema_with(rows: DataFrame, carried: Sequence[str], added: str) -> StructType:
     """Some of the columns of ``rows``, followed by those that ``added`` declares."""
     fields = [StructField(name, rows.schema[name].dataType) for name in carried]

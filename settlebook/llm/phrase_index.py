@@ -28,9 +28,10 @@ from settlebook.llm.common.arrays import (
     weighted_chunks,
 )
 from settlebook.llm.common.documents import document_key, utf8
-from settlebook.llm.common.tasks import Batches, map_batches, schema_with, ship_library, slices
+from settlebook.llm.common.tasks import schema_with, slices
 from settlebook.operators.keyed import union_tables
 from settlebook.sources.scratch import materialize
+from settlebook.tasks import Batches, map_batches, ship_library
 
 # Words are runs of ASCII letters, ASCII digits and any characters beyond ASCII. This table turns
 # A to Z into lower case and all other bytes into spaces.
@@ -146,7 +147,7 @@ class PhraseIndex:
         item_type = items.schema["item_id"].dataType.simpleString()
         added = f"item_id {item_type}, start long, end long, exact boolean"
         documents = self.documents.withColumnRenamed("segment", "home")
-        ship_library(spark.sparkContext)
+        ship_library(spark)
         return (
             postings.drop("term")
             .groupBy("segment")

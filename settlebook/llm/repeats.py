@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 
 from settlebook.llm.common.arrays import flat_bytes, merge_spans, offsets_of
 from settlebook.llm.common.documents import document_key, join_findings, utf8
-from settlebook.llm.common.tasks import Batches, map_batches, schema_with, slices, with_computed
+from settlebook.llm.common.tasks import schema_with, slices, with_computed
 from settlebook.llm.suffixes.anchors import stretches
 from settlebook.llm.suffixes.external import Workspace
 from settlebook.llm.suffixes.shard import repeated_windows
 from settlebook.operators.keyed import look_up
 from settlebook.session import shuffle_tasks
 from settlebook.sources.scratch import materialize, release_shuffles
+from settlebook.tasks import Batches, map_batches
 
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 

@@ -20,11 +20,12 @@ from xxhash import xxh64_intdigest
 
 from settlebook.llm.common.arrays import chunks
 from settlebook.llm.common.documents import document_key, utf8
-from settlebook.llm.common.tasks import Batches, map_batches, with_computed
+from settlebook.llm.common.tasks import with_computed
 from settlebook.llm.gray_index import GRAY_SHIFTS, GrayIndex, spanning_links
 from settlebook.operators.graph import connected_components
 from settlebook.operators.keyed import look_up
 from settlebook.sources.scratch import materialize
+from settlebook.tasks import Batches, map_batches
 
 HASH_SEED = 42
 

@@ -11,9 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from settlebook.llm.common.arrays import chunks, flat_bytes, ranges, run_starts
-from settlebook.llm.common.tasks import Batches, slices
+from settlebook.llm.common.tasks import slices
 from settlebook.llm.suffixes.external import Workspace
 from settlebook.llm.suffixes.induced_sort import sort_suffixes
+from settlebook.tasks import Batches
 
 # The symbols of a shard's text: its end, the end of an excerpt, and then the 256 bytes.
 END, SEPARATOR, FIRST_BYTE = range(3)

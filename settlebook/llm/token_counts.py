@@ -27,9 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.llm.common.arrays import flat_bytes, offsets_of, ranges, run_starts
-from settlebook.llm.common.tasks import Batches, map_batches, schema_with, slices
+from settlebook.llm.common.tasks import schema_with, slices
 from settlebook.llm.common.vocabulary import SPLIT_PATTERN, broadcast_file, parse_ranks
 from settlebook.llm.prefix_table import load_encoder
+from settlebook.tasks import Batches, map_batches
 
 # How much each rule prefers a part, given where the part's share of the token starts and ends.
 RULES = {

@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 
 from settlebook.llm.common.arrays import list_array, offsets_of, weighted_chunks
 from settlebook.llm.common.documents import utf8
-from settlebook.llm.common.files import list_files, new_dataset, open_file, task_file
-from settlebook.llm.common.tasks import Batches, map_batches, slices, with_computed
+from settlebook.llm.common.files import list_files, new_dataset, task_file
+from settlebook.llm.common.tasks import slices, with_computed
 from settlebook.llm.common.vocabulary import broadcast_file
 from settlebook.llm.patched_blocks import BLOCK, pack, unpack
 from settlebook.llm.word_encoder import load_word_encoder
 from settlebook.session import shuffle_tasks
+from settlebook.sources.task_files import open_file
+from settlebook.tasks import Batches, map_batches
 
 SUFFIX = ".tokens"
 

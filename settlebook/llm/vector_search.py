@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlebook.llm.common.arrays import chunks, flat_lists
-from settlebook.llm.common.tasks import ship_library
 from settlebook.sources.scratch import materialize
+from settlebook.tasks import ship_library
 
 _SHARDS = (
     "shard long, ids array<long>, origin array<long>, step array<long>, cells binary, exact binary"
@@ -63,7 +63,7 @@ class ApproximationFile:
         if not 1 <= bits <= 8:
             raise ValueError("bits must be from 1 to 8")
         spark = vectors.sparkSession
-        ship_library(spark.sparkContext)
+        ship_library(spark)
         dealt, count = _deal(_usable(vectors), block_size, spark.sparkContext.defaultParallelism)
         by_block = dealt.repartition(count, "block").groupBy("block")
         shards = by_block.applyInArrow(lambda rows: _approximate(rows, bits), _SHARDS)
@@ -88,7 +88,7 @@ class ApproximationFile:
         """
         if k < 1:
             raise ValueError("k must be positive")
-        ship_library(queries.sparkSession.sparkContext)
+        ship_library(queries.sparkSession)
         dealt, query_blocks = _deal(_usable(queries).distinct(), block_size, 1)
         shard_count = (self.shards.agg(F.max("shard")).first()[0] or 0) + 1
         tasks = min(shard_count * query_blocks, 100_000)

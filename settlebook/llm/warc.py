@@ -19,10 +19,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from settlebook.llm import warc_records
 from settlebook.llm.common.documents import utf8
-from settlebook.llm.common.files import list_files, new_dataset, open_file, task_file
-from settlebook.llm.common.tasks import SLICE_BYTES, Batches, map_batches, slices
+from settlebook.llm.common.files import list_files, new_dataset, task_file
+from settlebook.llm.common.tasks import SLICE_BYTES, slices
 from settlebook.operators.keyed import look_up
 from settlebook.sources.scratch import materialize
+from settlebook.sources.task_files import open_file
+from settlebook.tasks import Batches, map_batches
 
 SUFFIX = ".warc.gz"
 
