@@ -68,9 +68,7 @@ class WordEncoder:
         """The ids of a UTF-8 text as unsigned 32-bit integers."""
         if not self._is_by_word:
             return self._encode_whole(text.decode())
-        # Case matters only in the names of special tokens.
-        words = (text if b"<" in text else text.lower()).split()
-        return b"".join(map(self._words.__getitem__, words))
+        return b"".join(map(self._words.__getitem__, text.split()))
 
     def _encode_whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -81,7 +79,9 @@ class WordEncoder:
             return self._encode_whole(text)
         if marks := len(plain[2]):
             return self._words[word[:-marks]] + self._words[word[-marks:]]
-        prepared = text.lower() if text.isascii() else text.translate(self._letters)
+        if word != (lowered := word.lower()):
+            return self._words[lowered]
+        prepared = text if text.isascii() else text.translate(self._letters)
         return array("I", [token.id for token in self._tokenize(prepared)]).tobytes()
 
     def _prepare_letter(self, code_point: int) -> str:
