@@ -138,9 +138,10 @@ def _close_blocks(blocks: DataFrame, count: int, max_distance: int) -> DataFrame
 
     Each pair comes once: as ``home``, the block that is searched, and the number of its ``guest``.
     """
-    pairs = blocks.sparkSession.range(1).selectExpr("0 AS low_parent", "0 AS high_parent")
-    low, high = F.col("low"), F.col("high")
-    for shift in reversed(range(0, max((count - 1).bit_length(), 1), _LEVEL_BITS)):
+    shifts = range(0, max((count - 1).bit_length(), 1), _LEVEL_BITS)
+    root = blocks.select(F.shiftright("node", shifts.stop).alias("low_parent")).distinct()
+    pairs, low, high = root.withColumn("high_parent", root.low_parent), F.col("low"), F.col("high")
+    for shift in reversed(shifts):
         nodes = (
             blocks.groupBy(F.shiftright("node", shift).alias("node"))
             .agg(F.bit_and("in_all").alias("in_all"), F.bit_or("in_any").alias("in_any"))

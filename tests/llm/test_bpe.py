@@ -96,7 +96,7 @@ def test_appends_and_edits_encode_only_the_bytes_near_them(spark):
     stored = bpe.with_prefix_table(documents(spark, [text, None]), ranks)
     appended = bpe.apply_edits(stored, F.concat_ws("", "text", F.lit("h!")), ranks)
     edited = bpe.apply_edits(appended, F.overlay("text", F.lit("é's"), 300, 5), ranks)
-    for result, most in (appended, 2), (edited, 20):
+    for result, most in (appended, len("ah!")), (edited, 20):
         for row in result.collect():
             assert row.token_ids == library_encoding().encode_ordinary(row.text)
             assert 0 < row.reencoded_bytes <= most

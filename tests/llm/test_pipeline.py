@@ -12,6 +12,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 RNG = Random(1)
 PASSAGE, ITEM, ORIGINAL = prose(RNG, 100), prose(RNG, 20), prose(RNG, 5000)
+LEFT = {6: f"{prose(RNG, 60)}((", 7: f")){prose(RNG, 60)}"}
 CLEAN = {n: prose(RNG, 60) for n in range(20, 30)} | {30: prose(RNG, 200_000), None: "no id"}
 TEXTS = CLEAN | {
     1: None,
@@ -19,8 +20,8 @@ TEXTS = CLEAN | {
     3: ORIGINAL,
     4: ORIGINAL.upper(),
     5: ORIGINAL + " more",
-    6: f"one{PASSAGE}start",
-    7: f"also{PASSAGE}end",
+    6: LEFT[6].replace("((", f"({PASSAGE}("),
+    7: LEFT[7].replace("))", f"){PASSAGE})"),
     8: PASSAGE,
     9: f"{prose(RNG, 60)} {ITEM}",
 }
@@ -40,7 +41,7 @@ def data_dir(spark, tmp_path_factory) -> str:
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     columns, expected = docs.dtypes, dict(TEXTS)
-    effects = [({1, 2}, {}), ({4, 5}, {}), ({8}, {6: "onestart", 7: "alsoend"}), ({9}, {})]
+    effects = [({1, 2}, {}), ({4, 5}, {}), ({8}, LEFT), ({9}, {})]
     for (name, stage), (dropped, changed) in zip(corpus_pipeline.STAGES, effects):
         docs = materialize(stage(spark, docs, data_dir), name)
         expected = {n: text for n, text in (expected | changed).items() if n not in dropped}
