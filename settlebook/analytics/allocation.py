@@ -4,233 +4,146 @@ Pairs are taken greedily: the smallest residual first, then the lowest booking,
 order. The possible pairs are never listed, because a booking can only want the nearest amount
 below or above its own.
 
-No task gets more than a set number of items, and the pairs do not depend on that number:
-
-* A customer whose open items fit a task is solved there in one go.
-* A larger one, such as a guest account, is solved in passes, in portions that fit (``_portions``).
-* Where ties leave no such portion, as with very many equal amounts, a pass pairs bookings and
-  orders off by rank, in a join (``_certain_pairs``).
+There are always two passes, whatever the data: one for equal amounts and one for the rest. A pass
+cuts each customer's open items into runs, wherever neighbouring amounts are too far apart to pair.
+Runs cannot affect each other, so they are spread over all tasks, and a task solves many at a time.
+The first pass thus divides even a guest account by amount, and leaves only what has no exact match.
+Within a run each pair depends on those before it; its task holds a few integers for each item.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from heapq import heappop, heappush
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.analytics.bookings import cash_bookings
-from settlebook.analytics.in_task import pair_nearest
 from settlebook.functions.dates import month_of_day, month_of_label
 from settlebook.functions.money import cents, from_cents
 from settlebook.functions.names import customer_code, is_unreferenced
 from settlebook.operators.keyed import look_up, union_tables
-from settlebook.operators.ordered import with_running_total
 from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.sources.scratch import materialize
-from settlebook.terms import BATCH, BATCH_ORDER
-
-MAX_TASK_ITEMS = 250_000
-
-# An open item is a booking, with row_seq, or an order, with its batch and order_id. Both have
-# customer_code, month and cents. Items that agree in these three are at the same place.
-_PLACE = ["customer_code", "month", "cents"]
-_SIDED_PLACE = [*_PLACE, "is_order"]
-
-# A lane holds the orders of one month and the bookings that may pair with them.
-_LANE = ["customer_code", "lane"]
-
-# A pool holds bookings that all want the same orders next: those of one batch, at one distance,
-# and at one or two amounts.
-_POOL = ["customer_code", "pool"]
+from settlebook.tasks import Batches, map_batches
+from settlebook.terms import BATCH_ORDER
 
-_PAIRS = "row_seq long, batch_label string, country string, order_id string, booked long, owed long"
+# An open item is a booking, with row_seq, or an order, with its batch and order_id. Items that
+# agree in these columns are at the same place, where they queue by row_seq or by their key.
+_PLACE = ["run", "cents", "is_order", "month"]
 
 
-def _neighbours(points: DataFrame, marks: DataFrame, reach: int) -> DataFrame:
-    """Repeat each point with its neighbour: the nearest mark below, and above, within ``reach``.
+def _closest_pairs(items: pa.Table, reach: int) -> Iterator[tuple[int, int]]:
+    """Yield the rows of a booking and an order, the closest first and then the earliest rows.
 
-    Both have a lane and cents. Windows cover a stretch of amounts, so their size is bounded.
+    A chain links, by amount, the places of one month's orders and of the bookings of that month or
+    of the next. The closest pair is always adjacent in a chain, so only those are queued.
     """
-    amount, width = F.col("cents"), 16 * (reach + 1)
-    stretches = F.sequence(F.floor((amount - reach) / width), F.floor((amount + reach) / width))
-    placed = union_tables(
-        points.withColumn("stretch", F.floor(amount / width)),
-        marks.select(*_LANE, amount, amount.alias("mark"), F.explode(stretches).alias("stretch")),
-    )
-    stretch = Window.partitionBy(*_LANE, "stretch")
-    below = F.max("mark").over(stretch.orderBy(amount))
-    above = F.min("mark").over(stretch.orderBy(amount.desc()))
-    return (
-        placed.withColumn("nearest", F.array_distinct(F.array(below, above)))
-        .where(F.col("mark").isNull())
-        .select(*points.columns, F.explode("nearest").alias("neighbour"))
-        .withColumn("distance", F.abs(F.col("neighbour") - amount))
-        .where(F.col("distance") <= reach)
-    )
-
-
-def _in_lanes(stacks: DataFrame) -> DataFrame:
-    return stacks.withColumn("lane", F.explode(F.array(F.col("month") - 1, "month")))
-
-
-def _booking_stacks(bookings: DataFrame, orders: DataFrame, reach: int) -> DataFrame:
-    """One row per place with bookings that can still pair: its first booking, and its pool."""
-    stacks = bookings.groupBy(*_PLACE).agg(F.min("row_seq").alias("head"))
-    levels = orders.groupBy("customer_code", F.col("month").alias("lane"), "cents").agg(
-        F.min(F.struct(*BATCH)).alias("batch")
-    )
-    wish = F.struct("distance", "batch", "lane")
-    low = F.min(F.struct(wish.alias("wish"), "neighbour"))
-    high = F.min_by("neighbour", F.struct(wish, -F.col("neighbour")))
-    amounts = F.array_distinct(F.array(low["neighbour"], high))
-    return (
-        _neighbours(_in_lanes(stacks), levels, reach)
-        .join(levels.withColumnRenamed("cents", "neighbour"), [*_LANE, "neighbour"])
-        .groupBy(*_PLACE, "head")
-        .agg(low["wish"].withField("amounts", amounts).alias("pool"))
-    )
-
-
-def _open_pools(stacks: DataFrame, reach: int) -> DataFrame:
-    """The pools whose turn it is, each with limit: the first outside booking that is as close."""
-    wanted = (
-        stacks.groupBy(*_POOL)
-        .agg(F.min("head").alias("first"))
-        .select("*", "pool.lane", F.explode("pool.amounts").alias("cents"))
-    )
-    rivals = _in_lanes(stacks).select(*_LANE, "cents", "head", F.col("pool").alias("rival_pool"))
-    claim = F.when(F.col("rival_pool") != F.col("pool"), F.struct("distance", "head"))
-    own_claim = F.struct("pool.distance", F.col("first").alias("head"))
-    limit = F.when(F.col("rival.distance") == F.col("pool.distance"), F.col("rival.head"))
-    return (
-        _neighbours(wanted, rivals, reach)
-        .join(rivals.withColumnRenamed("cents", "neighbour"), [*_LANE, "neighbour"])
-        .groupBy(*_POOL, "first")
-        .agg(F.min(claim).alias("rival"))
-        .where(F.col("rival").isNull() | (own_claim < F.col("rival")))
-        .select(*_POOL, limit.alias("limit"))
-    )
-
-
-def _certain_pairs(items: DataFrame, reach: int) -> DataFrame:
-    """The pairs that the greedy order takes whatever happens elsewhere; at least its next one.
-
-    Within an open pool the n-th booking gets the n-th order, so any number of equal amounts is
-    settled in a single pass.
-    """
-    bookings, orders = items.where("NOT is_order"), items.where("is_order")
-    stacks = materialize(_booking_stacks(bookings, orders, reach), "stacks")
-    pools = materialize(_open_pools(stacks, reach), "pools")
-    takers = look_up(bookings, stacks.join(pools, _POOL), _PLACE, "inner").where(
-        F.col("limit").isNull() | (F.col("row_seq") < F.col("limit"))
-    )
-    offers = pools.select(*_POOL, "pool.batch.*", F.explode("pool.amounts").alias("cents"))
-    offered = look_up(orders, offers, ["customer_code", *BATCH, "cents"], "inner")
-    members = (
-        union_tables(takers, offered)
-        .orderBy("row_seq", *BATCH_ORDER)
-        .withColumns({"position": F.monotonically_increasing_id(), "one": F.lit(1)})
-    )
-    ranked = with_running_total(
-        materialize(members, "members"), [*_POOL, "is_order"], "position", "one", "turn"
-    )
-    turn = [*_POOL, "turn"]
-    booked = ranked.where("NOT is_order").select(*turn, "row_seq", F.col("cents").alias("booked"))
-    owed = ranked.where("is_order").select(*turn, *BATCH_ORDER, F.col("cents").alias("owed"))
-    return booked.join(owed, turn).drop(*turn)
-
-
-def _live_places(items: DataFrame, reach: int) -> DataFrame:
-    """The count of each place and side that can still pair, and its nearest mate's distance."""
-    places = items.groupBy(*_SIDED_PLACE).count()
-    bookings = _in_lanes(places.where("NOT is_order"))
-    orders = places.where("is_order").withColumn("lane", F.col("month"))
-    return (
-        union_tables(_neighbours(bookings, orders, reach), _neighbours(orders, bookings, reach))
-        .groupBy(*places.columns)
-        .agg(F.min("distance").alias("distance"))
-    )
-
-
-def _portions(live: DataFrame, reach: int, max_items: int) -> DataFrame:
-    """Choose the places to solve next, each with its portion and the reach to solve it to.
-
-    Pairs up to some distance involve only items that have a mate that near, so a customer gets
-    the largest reach whose items fit a task. If not even the exact matches do, these are divided
-    by amount, as different amounts cannot affect each other at distance 0.
+    columns = np.stack([items[name].to_numpy() for name in _PLACE])
+    rows = np.lexsort(columns[::-1])
+    starts = np.flatnonzero(np.append(True, np.diff(columns[:, rows]).any(axis=0)))
+    run, amount, is_order, month = columns[:, rows[starts]].tolist()
+    heads, ends = starts.tolist(), [*starts[1:].tolist(), len(rows)]
+    below, above, queued = {}, {}, []
+
+    def chains(place: int) -> list[tuple[int, int]]:
+        later = 2 * month[place] + is_order[place]
+        return [(run[place], later - 1), (run[place], later)]
+
+    def first(place: int) -> int | None:
+        return rows.item(heads[place]) if heads[place] < ends[place] else None
+
+    def offer(booking: int, order: int) -> None:
+        distance, pair = abs(amount[order] - amount[booking]), (first(booking), first(order))
+        if distance <= reach and None not in pair:
+            heappush(queued, (distance, pair, booking, order))
+
+    def link(chain: tuple[int, int], lower: int | None, upper: int | None) -> None:
+        above[chain, lower], below[chain, upper] = upper, lower
+        if None not in (lower, upper) and is_order[lower] != is_order[upper]:
+            offer(*((upper, lower) if is_order[lower] else (lower, upper)))
+
+    for place in range(len(heads)):
+        for chain in chains(place):
+            link(chain, below.get((chain, None)), place)
+            link(chain, place, None)
+
+    while queued:
+        _, pair, booking, order = heappop(queued)
+        if pair == (first(booking), first(order)):
+            yield pair
+            heads[booking] += 1
+            heads[order] += 1
+            for used_up in (place for place in (booking, order) if first(place) is None):
+                for chain in chains(used_up):
+                    link(chain, below[chain, used_up], above[chain, used_up])
+        offer(booking, order)
+
+
+def _whole_runs(batches: Batches) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by run, so that no run is divided."""
+    held = []
+    for batch in batches:
+        runs = batch["run"].to_numpy()
+        if last_start := int(np.argmax(runs == runs[-1])):
+            yield pa.Table.from_batches([*held, batch.slice(0, last_start)])
+            held = []
+        held.append(batch.slice(last_start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _pair_runs(batches: Batches, reach: int) -> Batches:
+    for items in _whole_runs(batches):
+        pairs = np.fromiter(_closest_pairs(items, reach), (np.int64, 2))
+        booking, order = items["item"].to_numpy()[pairs.T]
+        yield pa.record_batch({"booking": booking, "order": order})
+
+
+def with_runs(items: DataFrame, reach: int) -> DataFrame:
+    """Add ``run``, and drop the items of runs that lack either bookings or orders.
+
+    The gaps are found among cells of neighbouring amounts, so the window does not see the items.
     """
-    nearest_first = Window.partitionBy("customer_code").orderBy("distance")
-    limits = (
-        live.groupBy("customer_code", "distance")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("items", F.sum("count").over(nearest_first))
-        .where(F.col("items") > max_items)
-        .groupBy("customer_code")
-        .agg(F.min("distance").alias("too_far"), F.min("items").alias("items"))
-    )
-    half_full_tasks = F.ceil(F.col("items") * 2 / max(max_items, 1))
-    portion = F.when(F.col("too_far") == 0, F.pmod(F.xxhash64("cents"), half_full_tasks))
-    own_reach = F.greatest(F.coalesce(F.col("too_far") - 1, F.lit(reach)), F.lit(0))
-    return (
-        look_up(live, limits, ["customer_code"])
-        .withColumns({"portion": portion, "reach": own_reach})
-        .where(F.col("distance") <= F.col("reach"))
-        .withColumn("items", F.sum("count").over(Window.partitionBy("customer_code", "portion")))
-        .where(F.col("items") <= max_items)
-        .select(*_SIDED_PLACE, "portion", "reach")
-    )
-
-
-def _pair_in_passes(items: DataFrame, reach: int, max_items: int) -> Iterator[DataFrame]:
-    """Yield the pairs of customers that are too large for a task, nearest pairs first."""
-    while True:
-        items = materialize(items, "open-items")
-        live = materialize(_live_places(items, reach), "places")
-        if live.isEmpty():
-            return
-        items = look_up(items, live, _SIDED_PLACE, "left_semi")
-        portions = materialize(_portions(live, reach, max_items), "portions")
-        if portions.isEmpty():
-            pairs = _certain_pairs(items, reach)
-        else:
-            chosen = look_up(items, portions, _SIDED_PLACE, "inner")
-            pairs = chosen.groupBy("customer_code", "portion").applyInArrow(pair_nearest, _PAIRS)
-        pairs = materialize(pairs, "pairs")
-        yield pairs
-        items = union_tables(
-            items.where("NOT is_order").join(pairs, "row_seq", "left_anti"),
-            items.where("is_order").join(pairs, list(BATCH_ORDER), "left_anti"),
+    cell = ["customer_code", "cell"]
+    placed = items.withColumn("cell", F.col("cents") - F.pmod("cents", F.lit(reach + 1)))
+    by_amount = Window.partitionBy("customer_code").orderBy("cell")
+    whole_run = Window.partitionBy("customer_code", "gaps")
+    runs = (
+        placed.groupBy(*cell)
+        .agg(
+            F.min("cents").alias("low"),
+            F.max("cents").alias("high"),
+            F.min("item").alias("item"),
+            F.bit_or(F.when(F.col("is_order"), 1).otherwise(2)).alias("sides"),
         )
+        .withColumn("after_gap", F.col("low") - F.lag("high").over(by_amount) > reach)
+        .withColumn("gaps", F.count_if("after_gap").over(by_amount))
+        .withColumn("sides", F.bit_or("sides").over(whole_run))
+        .withColumn("run", F.min("item").over(whole_run))
+        .where("sides = 3")
+    )
+    return look_up(placed, runs.select(*cell, "run"), cell, "inner")
 
 
-def _pair(items: DataFrame, reach: int, max_items: int) -> DataFrame:
-    items = materialize(items, "open-items")
-    customers = materialize(
-        items.groupBy("customer_code")
-        .agg(F.count("*").alias("items"), F.count_if("is_order").alias("orders"))
-        .where(F.col("orders").between(1, F.col("items") - 1))
-    )
-    fits = F.col("items") <= max_items
-    small = look_up(items, customers.where(fits), ["customer_code"], "left_semi")
-    by_customer = small.withColumn("reach", F.lit(reach)).groupBy("customer_code")
-    pairs = by_customer.applyInArrow(pair_nearest, _PAIRS)
-    if customers.where(~fits).isEmpty():
-        return pairs
-    large = look_up(items, customers.where(~fits), ["customer_code"], "left_semi")
-    return union_tables(pairs, *_pair_in_passes(large, reach, max_items))
+def _pair(items: DataFrame, reach: int) -> DataFrame:
+    """One pass: the items of the ``booking`` and the ``order`` of each pair within ``reach``."""
+    runs = with_runs(items, reach).repartition("run")
+    queues = runs.sortWithinPartitions("run", "row_seq", *BATCH_ORDER).select("item", *_PLACE)
+    return map_batches(queues, partial(_pair_runs, reach=reach), "booking long, order long")
 
 
 def allocate_bookings(
-    red_orders: DataFrame,
-    bookings: DataFrame,
-    rules: Rules = DEFAULT_RULES,
-    max_task_items: int = MAX_TASK_ITEMS,
+    red_orders: DataFrame, bookings: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Pair unreferenced bookings with red orders of their customer.
 
     The booking must fall in the order's period or the month after, and bring its variance within
-    the tolerance. ``max_task_items`` affects only how the work is divided.
+    the tolerance.
     """
     loose = (
         cash_bookings(bookings)
@@ -248,10 +161,18 @@ def allocate_bookings(
         cents("delta").alias("cents"),
         *BATCH_ORDER,
     )
-    items = union_tables(loose, unexplained).dropna(subset=_PLACE)
-    items = items.withColumn("is_order", F.col("row_seq").isNull())
+    items = union_tables(loose, unexplained).dropna(subset=["customer_code", "month", "cents"])
+    numbers = {"is_order": F.col("row_seq").isNull(), "item": F.monotonically_increasing_id()}
+    items = materialize(items.withColumns(numbers), "open-items")
+    exact = materialize(_pair(items, 0), "pairs")
+    taken = exact.select(F.explode(F.array("booking", "order")).alias("item"))
+    near = _pair(items.join(taken, "item", "left_anti"), int(rules.tolerance * 100))
+
     booked, owed = F.col("booked"), F.col("owed")
-    return _pair(items, int(rules.tolerance * 100), max_task_items).select(
+    payers = items.where("NOT is_order").selectExpr("item AS booking", "row_seq", "cents AS booked")
+    debts = items.where("is_order").selectExpr("item AS order", *BATCH_ORDER, "cents AS owed")
+    pairs = exact.union(near).join(payers, "booking").join(debts, "order")
+    return pairs.select(
         "row_seq",
         *BATCH_ORDER,
         from_cents(booked).alias("amount"),

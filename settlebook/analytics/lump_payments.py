@@ -1,31 +1,32 @@
 """Finding the unpaid orders that a customer settled together, in one payment that names none.
 
-This is a subset-sum search, and it is exact for any number of orders: it counts the ways to reach
-each amount in cents instead of trying subsets. Spark reduces a customer's orders to their
-distinct amounts first, so a group is bounded by the largest payment, not by the account's size.
+This is a subset-sum search, and it is exact for any amount and any number of orders. Spark reduces
+the orders that a payment could settle to their distinct amounts. One search covers some payments
+of one customer and day against one country's debts, so a busy account is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.analytics.in_task import explain_payments
+from settlebook.analytics.subset_sums import count_sets, only_set
 from settlebook.functions.dates import posted_day
 from settlebook.functions.money import cents, from_cents
 from settlebook.functions.names import customer_code, is_unreferenced
 from settlebook.operators.keyed import look_up, union_tables
 from settlebook.rules import DEFAULT_RULES, Rules
+from settlebook.session import shuffle_tasks
 from settlebook.sources.scratch import materialize
+from settlebook.tasks import Batches, map_batches
 from settlebook.terms import BATCH_ORDER, PAYMENT
 
 _DAY = ["customer_code", "booked_date"]
 _TARGET = [*_DAY, "paid"]
-_FOUND_SCHEMA = (
-    "paid bigint, country string, parts array<bigint>, customer_code string, booked_date date"
-)
+_FOUND = "customer_code string, booked_date date, country string, paid long, parts array<long>"
+
+_AMOUNTS_PER_SEARCH = 64
 
 
 def unpaid_orders(reconciliation: DataFrame, lines: DataFrame) -> DataFrame:
@@ -43,13 +44,54 @@ def unpaid_orders(reconciliation: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _search(payments: DataFrame, candidates: DataFrame) -> DataFrame:
+def plan_searches(payments: DataFrame, owed: DataFrame) -> DataFrame:
+    """One row per search: customer, day and country, its ``debts``, and some amounts ``paid``."""
+    amounts = payments.select(*_TARGET).distinct()
+    shares = amounts.groupBy(*_DAY).agg(F.ceil(F.count("*") / _AMOUNTS_PER_SEARCH).alias("shares"))
+    asked = (
+        look_up(amounts, shares, _DAY)
+        .groupBy(*_DAY, F.pmod(F.xxhash64("paid"), "shares").alias("share"))
+        .agg(F.collect_list("paid").alias("paid"))
+    )
+    debts = (
+        owed.groupBy(*_DAY, "country", "cents")
+        .agg(F.sum("copies").alias("copies"))
+        .groupBy(*_DAY, "country")
+        .agg(F.collect_list(F.array("cents", "copies")).alias("debts"))
+    )
+    tasks = shuffle_tasks(payments.sparkSession)
+    return asked.join(debts, _DAY).repartition(tasks, *_DAY, "country", "share")
+
+
+def _run_searches(batches: Batches) -> Batches:
+    """Yield the amounts that some debts add up to, with the ``parts`` if only one set does."""
+    for batch in batches:
+        rows, amounts, parts = [], [], []
+        for row, (debts, paid) in enumerate(zip(batch["debts"], batch["paid"])):
+            debts, paid = sorted(map(tuple, debts.as_py())), paid.as_py()
+            for amount, count in zip(paid, count_sets(debts, paid)):
+                if count:
+                    rows.append(row)
+                    amounts.append(amount)
+                    parts.append(only_set(debts, amount) if count == 1 else None)
+        found = batch.select([*_DAY, "country"]).take(pa.array(rows, pa.int64()))
+        found = found.append_column("paid", pa.array(amounts, pa.int64()))
+        yield found.append_column("parts", pa.array(parts, pa.list_(pa.int64())))
+
+
+def _explanations(payments: DataFrame, unpaid: DataFrame, before: int, after: int) -> DataFrame:
     """One row per amount paid that some orders add up to, with parts if only one set does."""
-    owed = candidates.groupBy(*_DAY, "country", "cents").count()
-    amounts = payments.select(*_TARGET).distinct().join(owed, _DAY, "left_semi")
-    found = amounts.groupBy(*_DAY).cogroup(owed.groupBy(*_DAY))
+    paying_days = payments.groupBy(*_DAY).agg(F.max("paid").alias("most"))
+    window = F.sequence(F.date_sub("posted", after), F.date_add("posted", before))
+    debts = (
+        look_up(unpaid, payments.select("customer_code").distinct(), ["customer_code"], "left_semi")
+        .groupBy("customer_code", "country", "posted", "cents")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("booked_date", F.explode(window))
+    )
+    owed = look_up(debts, paying_days, _DAY, "inner").where(F.col("cents") <= F.col("most"))
     return (
-        found.applyInArrow(explain_payments, _FOUND_SCHEMA)
+        map_batches(plan_searches(payments, owed), _run_searches, _FOUND)
         .groupBy(*_TARGET)
         .agg(
             F.min("country").alias("country"),
@@ -58,15 +100,17 @@ def _search(payments: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def _claims(explained: DataFrame, candidates: DataFrame) -> DataFrame:
+def _claims(explained: DataFrame, unpaid: DataFrame, before: int, after: int) -> DataFrame:
     """One row per lump and order, with rivals: how many payments lay claim to it that way."""
+    window = F.sequence(F.date_sub("booked_date", before), F.date_add("booked_date", after))
     lumps = (
         explained.where(F.size("parts") > 0)
         .groupBy(*_TARGET, "country", "parts")
         .agg(F.count("*").alias("rivals"))
         .select(*_TARGET, "country", "rivals", F.explode("parts").alias("cents"))
+        .withColumn("posted", F.explode(window))
     )
-    return look_up(candidates, lumps, [*_DAY, "country", "cents"], "inner")
+    return look_up(unpaid, lumps, ["customer_code", "country", "posted", "cents"], "inner")
 
 
 def match_lump_payments(
@@ -74,37 +118,33 @@ def match_lump_payments(
     bookings: DataFrame,
     days_before: int = 14,
     days_after: int = 2,
-    max_amount: Decimal = Decimal("100000.00"),
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Match unreferenced payments to sets of two or more orders that add up to them exactly.
+    """Match unreferenced payments to the sets of orders that add up to them exactly.
 
     The orders must be the payer's, of one country, and posted from ``days_before`` the booking to
-    ``days_after`` it. A payment with the status 'matched' has one row per order. These payments
-    have one row without an order, for a person to decide:
+    ``days_after`` it. Every unreferenced payment gets a status. It has one row per order if that is
+    'matched' (two or more orders) or 'single_order', and otherwise one row without an order:
 
     * 'ambiguous': several sets fit, as is usual on a busy account;
     * 'contested': another payment is explained by some of the same orders;
-    * 'too_large': it exceeds ``max_amount``, which limits the memory of the search.
+    * 'no_match': no set fits;
+    * 'no_customer', 'undated' or 'no_amount': it lacks a name, a date or a positive amount.
     """
-    payments = bookings.where(
-        (F.col("doc_type") == PAYMENT) & is_unreferenced(rules) & (F.col("amount") > 0)
-    ).select("row_seq", customer_code().alias("customer_code"), "booked_date", "amount")
-    payments = payments.withColumn("paid", cents("amount")).dropna(subset=_DAY)
-    searchable = payments.where(F.col("amount") <= max_amount)
-
-    paying_days = searchable.groupBy(*_DAY).agg(F.max("paid").alias("most"))
-    window = F.sequence(F.date_sub("posted", days_after), F.date_add("posted", days_before))
-    of_payers = look_up(
-        unpaid, searchable.select("customer_code").distinct(), ["customer_code"], "left_semi"
-    ).select("customer_code", *BATCH_ORDER, cents("delta").alias("cents"), "posted")
-    candidates = materialize(
-        look_up(of_payers.withColumn("booked_date", F.explode(window)), paying_days, _DAY, "inner")
-        .where(F.col("cents") <= F.col("most"))
-        .drop("most", "posted")
+    lacking = (
+        F.when(F.col("customer_code").isNull(), "no_customer")
+        .when(F.col("booked_date").isNull(), "undated")
+        .when(F.coalesce("paid", F.lit(0)) <= 0, "no_amount")
+    )
+    payments = materialize(
+        bookings.where((F.col("doc_type") == PAYMENT) & is_unreferenced(rules))
+        .select("row_seq", customer_code().alias("customer_code"), "booked_date", "amount")
+        .withColumn("paid", cents("amount"))
     )
-    explained = materialize(look_up(searchable, _search(searchable, candidates), _TARGET, "inner"))
-    claims = materialize(_claims(explained, candidates))
+    unpaid = materialize(unpaid.withColumn("cents", cents("delta")).drop("delta"))
+    found = _explanations(payments.where(lacking.isNull()), unpaid, days_before, days_after)
+    explained = materialize(look_up(payments, found, _TARGET))
+    claims = materialize(_claims(explained, unpaid, days_before, days_after))
 
     demand = claims.groupBy(*BATCH_ORDER).agg(F.sum("rivals").alias("demand"))
     lumps = (
@@ -113,26 +153,16 @@ def match_lump_payments(
         .agg(F.count("*").alias("order_count"), F.max("demand").alias("demand"))
     )
     status = (
-        F.when(F.col("parts").isNull(), "ambiguous")
+        lacking.when(F.col("country").isNull(), "no_match")
+        .when(F.col("parts").isNull(), "ambiguous")
         .when(F.col("demand") > 1, "contested")
+        .when(F.col("order_count") == 1, "single_order")
         .otherwise("matched")
     )
-    judged = (
-        look_up(explained, lumps, _TARGET)
-        .where(~F.col("order_count").eqNullSafe(1))
-        .select(*payments.columns, status.alias("status"), "order_count")
-    )
-    is_matched = F.col("status") == "matched"
-    return union_tables(
-        judged.where(is_matched).join(claims, _TARGET),
-        judged.where(~is_matched),
-        payments.where(F.col("amount") > max_amount).withColumn("status", F.lit("too_large")),
-    ).select(
-        "row_seq",
-        *_DAY,
-        "amount",
-        "status",
-        "order_count",
-        *BATCH_ORDER,
-        from_cents(F.col("cents")).alias("owed"),
+    judged = look_up(explained, lumps, _TARGET).select(
+        *payments.columns, status.alias("status"), "order_count"
     )
+    has_orders = F.col("status").isin("matched", "single_order")
+    rows = union_tables(judged.where(has_orders).join(claims, _TARGET), judged.where(~has_orders))
+    owed = from_cents(F.col("cents")).alias("owed")
+    return rows.select("row_seq", *_DAY, "amount", "status", "order_count", *BATCH_ORDER, owed)

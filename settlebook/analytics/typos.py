@@ -2,6 +2,8 @@
 
 Two codes within two edits of each other become equal when at most two characters are deleted
 from each. So candidates are found by an equi-join on such shortened forms, and none is missed.
+A code has as many forms as pairs of characters, and a form a bounded number of partners, so the
+work grows in proportion to the codes even if they all share a long prefix.
 """
 
 from __future__ import annotations
@@ -16,10 +18,6 @@ from settlebook.session import shuffle_tasks
 
 MAX_DISTANCE = 2
 
-# The shortened forms of a code grow with the square of its length. Catalogue codes longer than
-# this are found by their thirds instead, of which two edits leave at least one untouched.
-LONG_CODE = 40
-
 
 def _codes(skus: DataFrame) -> DataFrame:
     """Add code, the SKU with ASCII letters in upper case, and spread the rows over all tasks."""
@@ -37,36 +35,26 @@ def _shortened_forms(codes: DataFrame) -> DataFrame:
     )
 
 
-def _short_candidates(unknown: DataFrame, known: DataFrame) -> DataFrame:
+def _of_similar_length(skus: DataFrame, others: DataFrame) -> DataFrame:
+    """The SKUs whose length two edits can turn into that of some other."""
+    reach = F.sequence(F.col("size") - MAX_DISTANCE, F.col("size") + MAX_DISTANCE)
+    sizes = others.select(F.length("sku").alias("size")).distinct().select(F.explode(reach))
+    return skus.join(sizes.toDF("size"), F.length("sku") == F.col("size"), "left_semi")
+
+
+def candidates(unknown: DataFrame, listed: DataFrame) -> DataFrame:
+    """Rows of sku, code and suggested_sku, among which is a closest listed SKU of each near one."""
     # Codes that differ only in the deleted places are equally close along that alignment, so one
     # of them stands for all. That bounds the partners of a form however dense the catalogue is.
     index = (
-        _shortened_forms(known.where(F.length("code") <= LONG_CODE))
+        _shortened_forms(_codes(_of_similar_length(listed, unknown)))
         .groupBy("form", "first", "second")
         .agg(F.min("sku").alias("suggested_sku"))
         .select("form", "suggested_sku")
     )
-    probes = _shortened_forms(unknown.where(F.length("code") <= LONG_CODE + MAX_DISTANCE))
-    return look_up(probes.select("sku", "code", "form"), index, ["form"], "inner").drop("form")
-
-
-def _thirds(codes: DataFrame, slack: int) -> DataFrame:
-    """Add form for each third of a code that may be ``slack`` longer or shorter, and shifted."""
-    offsets = F.lit(list(range(-slack, slack + 1)))
-    third = "substr(code, part * (size div 3) + shift + 1, size div 3)"
-    return (
-        codes.withColumn("growth", F.explode(offsets))
-        .withColumn("size", F.length("code") + F.col("growth"))
-        .where(F.col("size") > LONG_CODE)
-        .withColumn("part", F.explode(F.lit([0, 1, 2])))
-        .withColumn("shift", F.explode(offsets))
-        .select("sku", "code", F.expr(f"xxhash64(size, part, {third})").alias("form"))
-    )
-
-
-def _long_candidates(unknown: DataFrame, known: DataFrame) -> DataFrame:
-    index = _thirds(known, 0).select("form", F.col("sku").alias("suggested_sku"))
-    return _thirds(unknown, MAX_DISTANCE).join(index, "form").drop("form")
+    forms = _shortened_forms(_codes(_of_similar_length(unknown, listed)))
+    probes = forms.select("sku", "code", "form").distinct()
+    return look_up(probes, index, ["form"], "inner").drop("form")
 
 
 def suggest_skus(used: DataFrame, products: DataFrame) -> DataFrame:
@@ -76,11 +64,9 @@ def suggest_skus(used: DataFrame, products: DataFrame) -> DataFrame:
     """
     listed = products.select("sku").where(F.col("sku").isNotNull()).distinct()
     absent = used.select("sku").where(F.col("sku").isNotNull()).distinct()
-    known, unknown = _codes(listed), _codes(absent.join(listed, "sku", "left_anti"))
     suggestion = F.translate("suggested_sku", string.ascii_lowercase, string.ascii_uppercase)
     return (
-        _short_candidates(unknown, known)
-        .unionByName(_long_candidates(unknown, known))
+        candidates(absent.join(listed, "sku", "left_anti"), listed)
         .withColumn("distance", F.levenshtein("code", suggestion, MAX_DISTANCE))
         .where(F.col("distance") >= 0)
         .groupBy("sku")

@@ -1,17 +1,19 @@
 """Allocating bookings, finding lump payments, suggesting SKUs and linking accounts."""
 
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import combinations
 from random import Random
 
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from settlebook.analytics import allocation
 from settlebook.analytics.allocation import allocate_bookings
-from settlebook.analytics.in_task import explain_payments
-from settlebook.analytics.lump_payments import match_lump_payments
-from settlebook.analytics.typos import LONG_CODE, suggest_skus
+from settlebook.analytics.lump_payments import match_lump_payments, plan_searches
+from settlebook.analytics.subset_sums import SEVERAL, TABLE_RUNS, count_sets, only_set
+from settlebook.analytics.typos import candidates, suggest_skus
 from settlebook.jobs import matching
 from tests.support import brute_force
 from tests.support.tables import assert_same_rows, read_tables, sql_rows, values
@@ -53,30 +55,48 @@ def test_allocation_job_takes_the_pairs_of_the_plain_greedy_search(spark, data_d
     assert_same_rows(matching.allocate_unreferenced_bookings(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("max_task_items", [0, 6, 20, 1000])
-def test_allocation_is_the_same_however_the_work_is_divided(spark, max_task_items):
+@pytest.mark.parametrize(("customers", "batch_rows"), [(60, 6), (60, 10_000), (1, 20)])
+def test_allocation_is_the_same_however_it_is_divided(spark, configure, customers, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
     rng = Random(5)
-    codes = [f"C{number}" for number in range(60)]
+    codes = [f"C{number}" for number in range(customers)]
     amounts = ["310.00", "315.00", "320.00", "325.00", "330.00", "350.00", "350.01", "-25", "-5"]
     periods, days = ["12.2023", "01.2024", "02.2024"], [date(2024, 1, 9), date(2024, 2, 1), None]
     orders = [
-        order(
-            f"O{n}", *map(rng.choice, (amounts, codes, ["DE", "US"], periods))
-        ) for n in range(900)
+        order(f"O{n}", *map(rng.choice, (amounts, codes, ["DE", "US"], periods)))
+        for n in range(900)
     ]
     bookings = [payment(n, *map(rng.choice, (amounts, codes, days))) for n in range(1000)]
     tables = spark.createDataFrame(orders, ORDERS), spark.createDataFrame(bookings, BOOKINGS)
-    allocated = allocate_bookings(*tables, max_task_items=max_task_items)
-    assert_same_rows(allocated, brute_force.allocate(orders, bookings))
+    assert_same_rows(allocate_bookings(*tables), brute_force.allocate(orders, bookings))
 
 
 def test_thousands_of_equal_amounts_of_one_customer_pair_off_in_order(spark):
     orders = spark.createDataFrame([order(f"O{n:05}", 49 + n % 2 * 2) for n in range(9000)], ORDERS)
     bookings = spark.createDataFrame([payment(n, 50) for n in range(8000)], BOOKINGS)
-    allocated = allocate_bookings(orders, bookings, max_task_items=100)
+    allocated = allocate_bookings(orders, bookings)
     assert values(allocated, "row_seq", "order_id") == [(n, f"O{n:05}") for n in range(8000)]
 
 
+def test_a_guest_account_with_interleaved_ties_takes_two_passes_of_small_runs(spark, monkeypatch):
+    rng, largest_runs, with_runs = Random(6), [], allocation.with_runs
+
+    def measure(items, reach):
+        runs = with_runs(items, reach)
+        largest_runs.append(runs.groupBy("run").count().agg(F.max("count")).first()[0])
+        return runs
+
+    def amount(*offsets: int) -> int:
+        return rng.randrange(100, 2100, 100) + rng.choice(offsets)
+
+    monkeypatch.setattr(allocation, "with_runs", measure)
+    orders = [order(f"O{n}", amount(0, 1, 3, 5, 7)) for n in range(1000)]
+    bookings = [payment(n, amount(0, 2, 4, 6)) for n in range(1000)]
+    tables = spark.createDataFrame(orders, ORDERS), spark.createDataFrame(bookings, BOOKINGS)
+    assert_same_rows(allocate_bookings(*tables), brute_force.allocate(orders, bookings))
+    assert len(largest_runs) == 2 and max(largest_runs) < 150
+
+
 def lumps(spark, orders: list[dict], payments: list[dict]) -> list[tuple]:
     tables = spark.createDataFrame(orders, ORDERS), spark.createDataFrame(payments, BOOKINGS)
     return values(match_lump_payments(*tables), "row_seq", "status", "order_id")
@@ -90,16 +110,42 @@ def test_a_lump_is_matched_only_if_one_set_of_orders_explains_it(spark):
     orders += [order("abroad", 2, "C4", "US"), order("old", 3, "C4", posted=DAY - timedelta(15))]
     paid = [("C1", 105), ("C2", 30), ("C3", 23), ("C3", 23), ("C4", 40), ("C4", 42), ("C4", 43)]
     paid += [("C5", 6), ("C1", 10**6)]
-    assert lumps(spark, orders, [payment(n, a, code) for n, (code, a) in enumerate(paid)]) == [
+    payments = [payment(n, amount, code) for n, (code, amount) in enumerate(paid)]
+    payments += [payment(9, 52, day=None), payment(10, 52) | {"customer_name": None}]
+    payments += [payment(11, 0), payment(12, 0) | {"amount": None}]
+    assert lumps(spark, orders, payments) == [
         *((0, "matched", f"C1-{n}") for n in range(3)),
         (1, "ambiguous", None),
         (2, "contested", None),
         (3, "contested", None),
+        (4, "single_order", "C4-0"),
+        (5, "no_match", None),
+        (6, "no_match", None),
         (7, "ambiguous", None),
-        (8, "too_large", None),
+        (8, "no_match", None),
+        (9, "undated", None),
+        (10, "no_customer", None),
+        (11, "no_amount", None),
+        (12, "no_amount", None),
     ]
 
 
+def test_payments_of_any_size_are_searched(spark):
+    orders = [order("A", 60_000), order("B", 60_000)]
+    orders += [order(name, d, "C2") for name, d in zip("CDE", ["7000000000.01", 9 * 10**15, 5])]
+    payments = [payment(1, 120_000), payment(2, "9000007000000000.01", "C2")]
+    expected = [(row_seq, "matched", name) for row_seq, name in zip([1, 1, 2, 2], "ABCD")]
+    assert lumps(spark, orders, payments) == expected
+
+
+def test_a_busy_day_is_spread_over_tasks(spark):
+    day = ("'guest' AS customer_code", "date'2024-04-10' AS booked_date")
+    payments = spark.range(1000).selectExpr(*day, "id + 9000 AS paid")
+    owed = spark.range(5000).selectExpr(*day, "'DE' AS country", "id + 999 AS cents", "1 AS copies")
+    sizes = plan_searches(payments, owed).select(F.spark_partition_id(), F.size("paid")).collect()
+    assert len({task for task, _ in sizes}) > 4 and max(size for _, size in sizes) < 100
+
+
 def test_a_busy_account_is_searched_completely(spark):
     orders = [order(f"O{n}", 50 + n % 300) for n in range(20_000)]
     orders += [order("A", "0.10"), order("B", "0.25")]
@@ -107,28 +153,35 @@ def test_a_busy_account_is_searched_completely(spark):
         (1, "matched", "A"),
         (1, "matched", "B"),
         (2, "ambiguous", None),
+        (3, "no_match", None),
     ]
 
 
 @pytest.mark.parametrize("seed", range(30))
 def test_the_subset_search_agrees_with_trying_every_subset(seed):
     rng = Random(seed)
-    debts, amounts = sorted(rng.choices(range(1, 40), k=8)), rng.sample(range(1, 200), 40)
-    owed = [{"country": "DE", "cents": d, "count": debts.count(d)} for d in set(debts)]
-    payments = [{"paid": paid, "customer_code": "C1", "booked_date": DAY} for paid in amounts]
-    found = explain_payments(pa.Table.from_pylist(payments), pa.Table.from_pylist(owed))
+    owed = sorted(rng.choices(rng.sample(range(1, 40), rng.choice([1, 2, 5, 39])), k=11))
+    debts, amounts = list(Counter(owed).items()), rng.sample(range(1, 300), rng.choice([1, 90]))
+    sets = [subset for size in range(1, 12) for subset in combinations(owed, size)]
+    counts = Counter(map(sum, sets))
+    for table_runs in (0, 5, TABLE_RUNS):
+        assert count_sets(debts, amounts, table_runs) == [min(counts[a], SEVERAL) for a in amounts]
+    for subset in (subset for subset in sets if counts[sum(subset)] == 1):
+        assert only_set(debts, sum(subset)) == sorted(set(subset))
+
 
-    expected = {}
-    for subset in (s for size in range(1, 9) for s in combinations(debts, size)):
-        if sum(subset) in amounts:
-            expected[sum(subset)] = None if sum(subset) in expected else set(subset)
-    assert {
-        row["paid"]: row["parts"] and set(row["parts"]) for row in found.to_pylist()
-    } == expected
+def test_more_large_debts_than_the_table_can_hold_are_searched_completely():
+    owed = Random(1).sample(range(10**15), 28)
+    debts, target = [(cents, 1) for cents in owed], sum(owed[::2])
+    assert count_sets(debts, [target, target + 1]) == [1, 0]
+    assert only_set(debts, target) == sorted(owed[::2])
 
 
 def test_matched_lumps_add_up_and_use_no_order_twice(spark, sample_dir):
-    rows = matching.match_lump_payments(spark, sample_dir).where("status = 'matched'").collect()
+    rows = matching.match_lump_payments(spark, sample_dir).collect()
+    loose = (row for row in sql_rows(sample_dir, "bookings") if row["unreferenced"])
+    assert {r.row_seq for r in rows} == {r["row_seq"] for r in loose if r["doc_type"] == "Payment"}
+    rows = [row for row in rows if row.status == "matched"]
     assert len({(row.batch_label, row.order_id) for row in rows}) == len(rows) > 0
     for parts in brute_force.group(rows, "row_seq").values():
         assert brute_force.total(parts, "owed") == parts[0].amount
@@ -157,7 +210,7 @@ def test_every_near_sku_of_the_statement_gets_a_closest_suggestion(spark, data_d
 
 def test_suggestions_are_closest_in_a_dense_catalogue_and_for_long_codes(spark):
     rng = Random(3)
-    lengths = [*[1, 3, 6, 6, 7, 7] * 15, *range(LONG_CODE - 2, LONG_CODE + 4), 90]
+    lengths = [*[1, 3, 6, 6, 7, 7] * 15, *range(38, 44), 90]
     listed = {"".join(rng.choices("ABCé", k=length)) for length in lengths}
     used = {""}
     for sku in sorted(listed) * 6:
@@ -169,6 +222,14 @@ def test_suggestions_are_closest_in_a_dense_catalogue_and_for_long_codes(spark):
     assert_closest(suggest_skus(*tables), used, listed)
 
 
+def test_candidates_grow_in_proportion_for_long_codes_with_a_common_prefix(spark):
+    def count(codes: int) -> int:
+        listed = spark.range(codes).selectExpr("repeat('AB-', 11) || left(md5(string(id)), 12) sku")
+        return candidates(listed.selectExpr("left(sku, 44) || '?' AS sku"), listed).count()
+
+    assert 2 * count(200) == pytest.approx(count(400), rel=0.05)
+
+
 def test_a_long_chain_and_a_large_star_each_form_one_group(spark, inputs_of):
     chain = [{"customer_code": f"A{n:04}", "customer_id": str(n // 2)} for n in range(600)]
     star = [{"customer_code": f"B{n:04}", "customer_id": "guest"} for n in range(3000)]
