@@ -1,7 +1,7 @@
 """Settlebook reconciles marketplace settlements with an ERP and posts them, on Spark."""
 
 from settlebook.plans.close import Close, CloseOptions
-from settlebook.plans.deliveries import close_delivery_folder
+from settlebook.plans.deliveries import close_delivery_folder, close_saved_statement
 from settlebook.plans.run import run_close
 from settlebook.rules import Accounts, Rules
 from settlebook.session import build_session
@@ -15,5 +15,6 @@ __all__ = [
     "Rules",
     "build_session",
     "close_delivery_folder",
+    "close_saved_statement",
     "run_close",
 ]

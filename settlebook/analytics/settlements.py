@@ -1,4 +1,4 @@
-"""Checks on the statement itself: completeness, double loads, reserves and audit samples."""
+"""Checks on the statement itself: completeness, reserves, cut-off and audit samples."""
 
 from __future__ import annotations
 
@@ -8,15 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.functions.dates import month_of_day, period_name, posted_day
-from settlebook.functions.money import MONEY, cents, from_cents, statement_amount, total
-from settlebook.operators.keyed import look_up, with_costly_column
+from settlebook.functions.money import MONEY, cents, from_cents, total
+from settlebook.operators.keyed import with_costly_column
 from settlebook.operators.ordered import with_running_total
-from settlebook.operators.statement import drop_header_echoes, with_month
-from settlebook.sources.scratch import materialize
-from settlebook.terms import BATCH, IS_REVENUE, RESERVE_HELD, RESERVE_RELEASED, STATEMENT_FIELDS
-
-# How many files of a set of copies one task pairs with the rest of the set.
-_FILES_PER_TASK = 256
+from settlebook.operators.statement import with_month
+from settlebook.terms import BATCH, IS_REVENUE, RESERVE_HELD, RESERVE_RELEASED
 
 
 def settlement_tie_out(lines: DataFrame) -> DataFrame:
@@ -42,91 +38,6 @@ def settlement_tie_out(lines: DataFrame) -> DataFrame:
     )
 
 
-def _shared_line_sets(raw_lines: DataFrame) -> DataFrame:
-    """Sum up the lines that the same files hold equally often, and list each such set's files.
-
-    Returns one row per set and file: line_set, file_name, copies (how often the file holds each
-    line of the set), and the set's file_count, line_count and amount. Lines and sets are told
-    apart by digests, so no list of lines or files is ever gathered.
-    """
-    line = F.unhex(F.sha2(F.to_json(F.struct(*BATCH, *STATEMENT_FIELDS)), 256))
-    held = materialize(
-        raw_lines.groupBy(*BATCH, "file_name", line.alias("line")).agg(
-            F.count("*").alias("copies"), F.min(statement_amount(F.col("amount"))).alias("amount")
-        )
-    )
-    digests = (F.xxhash64(F.lit(seed), "file_name", "copies") for seed in (1, 2))
-    line_sets = (
-        held.groupBy(*BATCH, "line")
-        .agg(
-            F.array(*map(F.bit_xor, digests)).alias("holders"),
-            F.count("*").alias("file_count"),
-            F.min("amount").alias("amount"),
-        )
-        .where(F.col("file_count") > 1)
-        .groupBy(*BATCH, "holders", "file_count")
-        .agg(
-            F.min("line").alias("line"),
-            F.count("*").alias("line_count"),
-            total("amount"),
-        )
-        .select("line", "file_count", "line_count", "amount")
-    )
-    members = look_up(held.drop("amount"), line_sets, ["line"], "inner")
-    return members.withColumnRenamed("line", "line_set")
-
-
-def duplicate_files(statement: DataFrame) -> DataFrame:
-    """The pairs of files in a raw statement that share lines, and what they have in common.
-
-    Only settlements that lie in several files are compared at all, and files are paired once per
-    set of shared lines, not once per line. So the pairing costs about as much as its result.
-    """
-    lines = drop_header_echoes(statement).where(F.col("settlement_id").isNotNull())
-    file, settlement = [*BATCH, "file_name"], [*BATCH, "settlement_id"]
-    contents = materialize(
-        lines.groupBy(*file, "settlement_id").agg(
-            F.count("*").alias("size"), F.min("row_seq").alias("loaded")
-        )
-    )
-    files = contents.groupBy(*file).agg(
-        F.sum("size").alias("size"), F.min("loaded").alias("loaded")
-    )
-    spread = contents.groupBy(*settlement).count().where(F.col("count") > 1)
-    members = _shared_line_sets(look_up(lines, spread, settlement, "left_semi"))
-    members = materialize(look_up(members, files, file))
-
-    described = F.struct("file_name", "copies", "size", "loaded")
-    tasks = F.ceil(F.col("file_count") / _FILES_PER_TASK)
-    earlier = members.withColumns({"earlier": described, "task": F.pmod(F.hash("loaded"), tasks)})
-    every_task = F.explode(F.sequence(F.lit(0), tasks - 1))
-    later = members.select("line_set", described.alias("later"), every_task.alias("task"))
-    shared = F.col("shared_lines")
-    relation = (
-        F.when(shared == F.col("larger"), "identical")
-        .when(shared == F.col("smaller"), "contained")
-        .otherwise("overlapping")
-    )
-    return (
-        earlier.join(later, ["line_set", "task"])
-        .where(F.col("earlier.loaded") < F.col("later.loaded"))
-        .withColumn("in_both", F.least("earlier.copies", "later.copies"))
-        .groupBy(
-            *BATCH,
-            F.col("earlier.file_name").alias("earlier_file"),
-            F.col("later.file_name").alias("later_file"),
-            F.least("earlier.size", "later.size").alias("smaller"),
-            F.greatest("earlier.size", "later.size").alias("larger"),
-        )
-        .agg(
-            F.sum(F.col("in_both") * F.col("line_count")).alias("shared_lines"),
-            total("in_both * amount", "shared_amount"),
-        )
-        .withColumn("relation", relation)
-        .drop("smaller", "larger")
-    )
-
-
 def reserve_rollforward(lines: DataFrame) -> DataFrame:
     """Follow each country's reserve: what a period holds back should be released in the next."""
     month, held, released = F.col("month"), F.col("held"), F.col("released")

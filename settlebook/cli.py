@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from settlebook.jobs.catalog import JOBS
 from settlebook.plans.close import Close, CloseOptions
-from settlebook.plans.deliveries import close_delivery_folder
+from settlebook.plans.deliveries import close_delivery_folder, close_saved_statement
 from settlebook.plans.run import run_close
 from settlebook.session import build_session
 from settlebook.sources.folders import Folder
@@ -47,6 +47,8 @@ def _close(args: argparse.Namespace) -> None:
         summary = close_delivery_folder(
             inputs, args.delivery, args.output, options, fallback, args.consolidated_csv
         )
+    elif args.saved_statement:
+        summary = close_saved_statement(inputs, args.saved_statement, args.output, options)
     else:
         summary = run_close(inputs, args.output, options, args.resume)
     _show(summary.select(*BATCH, *_SHOWN_FIGURES).orderBy(*BATCH), args)
@@ -78,7 +80,7 @@ def _start_stream(args: argparse.Namespace) -> list[StreamingQuery]:
         settings = (inputs["fee_accounts"], inputs["products"])
         return totals.start_fee_accruals(lines, *settings, folder, trigger)
     bookings = table_stream(spark, "erp_payments", f"{args.inbox}/erp_payments")
-    erp = Close(inputs).keep("order_customers", "booked_tax")
+    erp = Close(inputs)
     return open_items.start_reconciliation(
         lines, bookings, erp.order_customers, erp.booked_tax, folder, trigger, inputs.rules
     )
@@ -107,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     source = close.add_mutually_exclusive_group()
     source.add_argument("--resume", action="store_true", help="continue a stopped close")
     source.add_argument("--delivery", help="close the files below this folder instead")
+    source.add_argument("--saved-statement", help="close the statement that was saved here instead")
     close.add_argument("--fallback-batch", help="batch of files outside a batch folder", **batch)
     close.add_argument(
         "--consolidated-csv", metavar="NAME", help="take the delivery's statement from these files"

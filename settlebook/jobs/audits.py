@@ -4,8 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.analytics import bookings, ledger, master_data, products, settlements
+from settlebook.analytics import (
+    bookings,
+    double_loads,
+    ledger,
+    master_data,
+    products,
+    settlements,
+    three_way,
+)
 from settlebook.jobs.context import open_close
+from settlebook.operators import statement
 from settlebook.operators.reconcile import booking_totals
 from settlebook.sources.inputs import Inputs
 
@@ -17,7 +26,7 @@ def settlement_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files that were loaded twice, wholly or partly, and the money counted double."""
-    return settlements.duplicate_files(Inputs(spark, data_dir)["statement_lines"])
+    return double_loads.duplicate_files(Inputs(spark, data_dir)["statement_lines"])
 
 
 def reserve_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +83,18 @@ def pair_clawbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refund_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List refunds that exceed their sale or did not return its commission, to reclaim."""
-    return products.refund_exceptions(open_close(spark, data_dir).statement)
+    """List refunds that exceed their sale or did not return its commission, to reclaim.
+
+    Lines of files that were loaded twice count once, since the marketplace did not pay them twice.
+    """
+    lines = statement.drop_copies(Inputs(spark, data_dir)["statement_lines"])
+    return products.refund_exceptions(statement.typed_lines(lines))
+
+
+def three_way_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each sale and refund which of statement, ERP documents and bookings is off."""
+    close = open_close(spark, data_dir)
+    return three_way.disagreements(close.statement, close.erp_lines, close.bookings, close.rules)
 
 
 def period_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from settlebook.functions.money import total
 from settlebook.jobs.context import open_close, statement_records
 from settlebook.plans.close import CloseOptions
-from settlebook.plans.deliveries import close_delivery
+from settlebook.plans.deliveries import close_delivery, close_saved_statement, save_statement_as_csv
+from settlebook.plans.hand_over import hand_over
 from settlebook.plans.late_payments import StoredReconciliation
 from settlebook.plans.reports import REPORTS, report_manifest
 from settlebook.plans.run import CloseRun, run_close
@@ -59,6 +60,26 @@ def close_from_files(
     return summary.select(*_CLOSE_FIGURES)
 
 
+def close_from_saved_statement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the delivered statements as CSV, and close all saved batches in a run of its own."""
+    folder = output_folder(spark, output_dir)
+    saved = folder / "saved_statement"
+    save_statement_as_csv(statement_records(Inputs(spark, data_dir)), saved)
+    summary = close_saved_statement(Inputs(spark, data_dir), saved.path, folder.path)
+    saved_lines = F.col("line_count").alias("saved_lines")
+    return summary.select(*BATCH, saved_lines, *_CLOSE_FIGURES[len(BATCH) :])
+
+
+def hand_over_close_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give staff a folder of CSV files for each batch, and list the files with control totals."""
+    close = open_close(spark, data_dir, correct=True)
+    return hand_over(close, output_folder(spark, output_dir) / "hand_over")
+
+
 def resume_close(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rehearse a restart: stop a close between its two journal exports, and resume it.
 

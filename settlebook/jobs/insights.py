@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.analytics import activity, ledger, products, variances
+from settlebook.analytics import activity, ledger, products, shared_fees, variances
 from settlebook.jobs.context import open_close
 from settlebook.operators import fees
 
@@ -55,6 +55,13 @@ def regional_fee_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.regional_fee_rollup(close.statement, close.payouts, *settings)
 
 
+def allocate_shared_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each brand's full marketplace cost: its own fees, and its share of those without SKU."""
+    close = open_close(spark, data_dir)
+    settings = (close.inputs["products"], close.inputs["fee_accounts"])
+    return shared_fees.brand_costs(close.statement, *settings, close.rules)
+
+
 def sku_cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which brands gain and lose fees if SKUs are cleaned, before switching that on."""
     close = open_close(spark, data_dir)

@@ -57,7 +57,10 @@ def load_erp_payments(
 def refresh_product_catalogue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the catalogue up to date from the product exports, and show what each SKU was."""
+    """Bring the catalogue up to date from the product exports, and show what each SKU was.
+
+    The first run in an output folder starts from the input table, and later ones from its result.
+    """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     return deliveries.load_products(inputs["products"], inputs["erp_files"], folder).select(
         "sku", *CATALOGUE_VALUES, "action", F.col("previous.brand").alias("previous_brand")
@@ -115,10 +118,9 @@ def unreadable_amounts(
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records of all delivered files that a load would leave out, with the reason."""
     inputs = Inputs(spark, data_dir)
-    rejected = {
-        "statements": delimited.set_aside(statement_records(inputs)),
-        **{export.name: export.quarantine(inputs["erp_files"]) for export in erp_exports.EXPORTS},
-    }
+    rejected = {"statements": delimited.set_aside(statement_records(inputs))}
+    for export in erp_exports.EXPORTS:
+        rejected[export.name] = export.quarantine(export.parse(inputs["erp_files"]))
     return union_tables(
         *(rows.select(F.lit(kind).alias("file_kind"), "*") for kind, rows in rejected.items())
     )

@@ -9,6 +9,7 @@ from settlebook.jobs.context import open_close, write_by_batch
 from settlebook.operators import reconcile, triage
 from settlebook.operators.triage import ORDER_FIGURES
 from settlebook.sources import import_files
+from settlebook.sources.csv_files import write_csv_files
 from settlebook.sources.scratch import materialize, output_folder
 from settlebook.terms import BATCH, BATCH_ORDER
 
@@ -79,7 +80,8 @@ def exception_report(
 ) -> DataFrame:
     """Write the report of red orders, which also tells whose return is already under way."""
     close = open_close(spark, data_dir).keep("exceptions")
-    return write_by_batch(close.exception_report, output_dir, "reports/red_deltas")
+    report = write_by_batch(close.exception_report, output_dir, "reports/red_deltas")
+    return report.select(*BATCH_ORDER, "customer_id", "delta", "reason", "report_reason")
 
 
 def rma_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,8 @@ def pending_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def rma_worklist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each batch's CSV list of the returns that staff still have to raise."""
     worklist = materialize(open_close(spark, data_dir).keep("exceptions").return_worklist)
-    import_files.write_worklist(worklist, output_folder(spark, output_dir) / "returns/worklist")
+    folder = output_folder(spark, output_dir) / "returns/worklist"
+    write_csv_files(folder, [import_files.worklist_file(worklist)])
     return worklist
 
 
@@ -108,5 +111,6 @@ def rma_upload(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Write each batch's CSV upload, which raises the returns of single-product documents."""
     close = open_close(spark, data_dir).keep("exceptions").keep("return_lines")
     upload = materialize(close.return_upload)
-    import_files.write_upload(upload, output_folder(spark, output_dir) / "returns/upload")
+    folder = output_folder(spark, output_dir) / "returns/upload"
+    write_csv_files(folder, [import_files.upload_file(upload)])
     return upload

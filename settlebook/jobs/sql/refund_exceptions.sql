@@ -3,7 +3,8 @@ WITH parts AS (
     SELECT country, order_id, sku, transaction_type AS kind,
         if(amount_type = 'ItemPrice' AND amount_description = 'Principal', amount, 0) AS price,
         if(amount_description = 'Commission', amount, 0) AS fee
-    FROM lines WHERE amount IS NOT NULL AND order_id IS NOT NULL AND sku IS NOT NULL
+    FROM (SELECT DISTINCT * EXCLUDE (row_seq, file_name) FROM lines)
+    WHERE amount IS NOT NULL AND order_id IS NOT NULL AND sku IS NOT NULL
 ), items AS (
     SELECT country, order_id, sku,
         sum(if(kind = 'Order', price, 0))::DECIMAL(18, 2) AS sold,

@@ -44,9 +44,10 @@ def _country_median(rows: DataFrame, value: str, name: str, min_settlements: int
         rows.groupBy("country", "measure")
         .agg(F.when(F.count(value) >= min_settlements, median).alias("own"))
         .join(pooled, "measure")
-        .select("country", "measure", F.coalesce("own", "pooled").alias(name))
+        .withColumn("compared_with", F.expr("if(own IS NULL, 'all_countries', 'own_country')"))
+        .select("country", "measure", "compared_with", F.coalesce("own", "pooled").alias(name))
     )
-    return look_up(rows, materialize(medians), ["country", "measure"])
+    return look_up(rows.drop("compared_with"), materialize(medians), ["country", "measure"])
 
 
 def flag_unusual(
@@ -57,7 +58,8 @@ def flag_unusual(
     The score is in robust standard deviations, so the outliers do not hide themselves by
     widening the spread. The spread that is expected shrinks with the square root of a
     settlement's lines, as a small one varies more by chance, but never below ``min_spread``. A
-    country with fewer than ``min_settlements`` is compared with all countries.
+    country with fewer than ``min_settlements`` is compared with all countries, and
+    ``compared_with`` says which it was.
     """
     mix = materialize(mix, "mix")
     departure, root_size = F.col("share") - F.col("usual_share"), F.sqrt("line_count")
@@ -69,8 +71,8 @@ def flag_unusual(
         _country_median(scaled, "scaled", "deviation", min_settlements)
         .withColumn("score", F.abs(departure) / spread)
         .groupBy(*SETTLEMENT)
-        .agg(F.max(F.struct("score", "measure", "usual_share")).alias("worst"))
-        .select(*SETTLEMENT, "worst.measure", "worst.usual_share", "worst.score")
+        .agg(F.max(F.struct("score", "measure", "usual_share", "compared_with")).alias("worst"))
+        .select(*SETTLEMENT, "worst.*")
     )
     return (
         mix.join(worst, list(SETTLEMENT), "left")

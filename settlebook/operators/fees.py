@@ -40,14 +40,15 @@ def without_totals(summary: DataFrame) -> DataFrame:
     return summary.where(~F.col("is_total"))
 
 
-def item_fees_by_sku(lines: DataFrame) -> DataFrame:
+def item_fees_by_sku(lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Commission and fulfilment fees per batch and SKU.
 
     Summing comes before the catalogue is joined, so a best seller is one row per batch there.
+    ``carried`` names columns to keep, which must be the same on all lines of a SKU.
     """
     return (
         lines.where(F.col("amount_description").isin(*ITEM_FEES))
-        .groupBy(*BATCH, "sku")
+        .groupBy(*BATCH, "sku", *carried)
         .agg(
             total("amount", "commission", where=f"amount_description = '{COMMISSION}'"),
             total("amount", "fulfillment", where=f"amount_description = '{FULFILLMENT}'"),

@@ -16,6 +16,8 @@ CATALOGUE_VALUES = ("asin", "product", "brand", "product_type")
 # monotonically_increasing_id counts the rows of a task in this many low bits.
 _BITS_WITHIN_TASK = 33
 
+_VERSION = "struct<modified_at: timestamp, path: string>"
+
 
 def _file_version() -> Column:
     """Sorts files from oldest to newest."""
@@ -101,34 +103,38 @@ def refresh_lookup(
 ) -> DataFrame:
     """Upsert delivered records into a lookup table, leaving one row per key.
 
-    Of the stored rows the first counts; of the delivered ones the first in the newest file.
-    Beside the stored columns the result has previous, a struct of the values before, and action:
-    'inserted', 'updated' if a ``compared`` column changed, or 'unchanged'. As keys no longer
-    repeat, row_seq decides nothing any more, and is 0 for inserted rows.
+    Of the stored rows the first counts; of the delivered ones the first in the newest file, unless
+    the stored row came from a file that is newer still. So deliveries may arrive in any order.
+
+    Beside the stored columns the result has version, the file that a row came from; previous, a
+    struct of the values before; and action: 'inserted', 'updated' if a ``compared`` column changed,
+    or 'unchanged'. As keys no longer repeat, row_seq decides nothing, and is 0 for inserted rows.
     """
     values = [name for name in stored.columns if name != key and name in delivered.columns]
-    before = first_per_key(
-        stored.dropna(subset=[key]).select(key, "row_seq", F.struct(*values).alias("previous")),
-        [key],
-    )
+    if "version" not in stored.columns:
+        stored = stored.withColumn("version", F.lit(None).cast(_VERSION))
+    rows = stored.select(key, "row_seq", "version", F.struct(*values).alias("previous"))
     precedence = F.struct(_file_version(), -F.col("record_no"))
-    latest = delivered.groupBy(key).agg(F.max_by(F.struct(*values), precedence).alias("latest"))
+    latest = delivered.groupBy(key).agg(
+        F.max_by(F.struct(*values), precedence).alias("latest"),
+        F.max(_file_version()).alias("latest_version"),
+    )
+    version = F.greatest("version", "latest_version")
+    current = F.coalesce(F.when(F.col("latest_version") == version, F.col("latest")), "previous")
 
     def compared_values(side: str) -> Column:
         return F.struct(*(f"{side}.{name}" for name in compared))
 
-    changed = F.col("latest").isNotNull() & (
-        compared_values("latest") != compared_values("previous")
-    )
     action = (
         F.when(F.col("previous").isNull(), "inserted")
-        .when(changed, "updated")
+        .when(compared_values("current") != compared_values("previous"), "updated")
         .otherwise("unchanged")
     )
     return (
-        before.join(latest, key, "full")
-        .withColumns({"current": F.coalesce("latest", "previous"), "action": action})
-        .select("row_seq", key, "current.*", "previous", "action")
+        first_per_key(rows.dropna(subset=[key]), [key])
+        .join(latest, key, "full")
+        .withColumns({"current": current, "version": version})
+        .select("row_seq", key, "current.*", "version", "previous", action.alias("action"))
         .fillna({"row_seq": 0})
     )
 

@@ -6,6 +6,8 @@ are joined, so an order with any number of lines or bookings is a single row in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,15 +44,20 @@ def is_component(rules: Rules = DEFAULT_RULES) -> Column:
     return description.isin(*COMPONENTS.values()) & ((description != FACILITATOR_TAX) | withholds)
 
 
-def sum_components(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per batch and order, with a zero-filled sum for each component and grand_total."""
+def sum_components(
+    lines: DataFrame, rules: Rules = DEFAULT_RULES, carried: Sequence[str] = ()
+) -> DataFrame:
+    """One row per batch and order, with a zero-filled sum for each component and grand_total.
+
+    ``carried`` names columns to keep, which must be the same on all lines of an order.
+    """
     sums = [
         total("amount", name, where=f"amount_description = '{description}'")
         for name, description in COMPONENTS.items()
     ]
     return (
         lines.where(is_component(rules) & F.col("order_id").isNotNull())
-        .groupBy(*BATCH_ORDER)
+        .groupBy(*BATCH_ORDER, *carried)
         .agg(*sums, total("amount", "grand_total"))
     )
 
@@ -146,13 +153,17 @@ def lacks_refund() -> Column:
 
 
 def match_refunds_by_customer(
-    reconciliation: DataFrame, bookings: DataFrame, rules: Rules = DEFAULT_RULES
+    reconciliation: DataFrame,
+    bookings: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    all_orders: DataFrame | None = None,
 ) -> DataFrame:
     """Give a customer's refunds without an order id to their one order that lacks a refund.
 
     Adds refund_status: 'matched', 'ambiguous' if several orders of the customer lack a refund,
     'no_refund' if there is none to give, and null for orders that lack none. ``reconciliation``
-    is read twice.
+    is read twice. If it holds only some batches, ``all_orders`` must hold all of them, so that no
+    refund goes to one order now and to another when its batch is closed.
     """
     loose_refunds = (
         bookings.where((F.col("doc_type") == CUSTOMER_REFUND) & is_unreferenced(rules))
@@ -166,7 +177,8 @@ def match_refunds_by_customer(
         .otherwise("matched")
     )
     claimants = (
-        reconciliation.where(lacks_refund())
+        (reconciliation if all_orders is None else all_orders)
+        .where(lacks_refund())
         .groupBy("customer_code")
         .count()
         .join(loose_refunds, "customer_code", "left")

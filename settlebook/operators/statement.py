@@ -11,7 +11,9 @@ from settlebook.functions.dates import month_of_label
 from settlebook.functions.money import total
 from settlebook.operators.amounts import read_statement_amounts
 from settlebook.operators.keyed import with_costly_column
-from settlebook.terms import BATCH
+from settlebook.terms import BATCH, STATEMENT_FIELDS
+
+_IDENTITY = (*BATCH, "line_no", *STATEMENT_FIELDS)
 
 
 def drop_header_echoes(statement: DataFrame) -> DataFrame:
@@ -19,6 +21,21 @@ def drop_header_echoes(statement: DataFrame) -> DataFrame:
     return statement.where(~F.col("settlement_id").eqNullSafe("settlement-id"))
 
 
+def drop_copies(statement: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+    """Keep the first of the raw lines that have the same batch, place in their file and text.
+
+    A second download repeats lines at the same places, while a charge that was really made twice
+    stands at two places. Lines that are among the raw lines ``kept`` earlier are dropped too.
+    """
+    # Comparing whole lines makes nulls equal; the hash in front only makes that fast.
+    identity = [F.xxhash64(*_IDENTITY).alias("hash"), F.struct(*_IDENTITY).alias("line")]
+    first = F.min(F.struct("row_seq", "file_name")).alias("first")
+    lines = drop_header_echoes(statement).groupBy(*identity).agg(first)
+    if kept is not None:
+        lines = lines.join(kept.select(*identity), ["hash", "line"], "left_anti")
+    return lines.select("first.*", "line.*")
+
+
 def typed_lines(statement: DataFrame) -> DataFrame:
     """The lines of a raw statement, with decimal amounts."""
     return read_statement_amounts(drop_header_echoes(statement))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.operators.keyed import look_up
+from settlebook.operators.reconcile import RECONCILIATION_COLUMNS
 from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.terms import BATCH, BATCH_ORDER, CREDIT_MEMO, RED
 
@@ -120,7 +121,7 @@ def return_upload(candidates: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def exception_report(exceptions: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The red orders with report_reason, the label that the report shows.
+    """The red orders with all their figures and report_reason, the label that the report shows.
 
     In a batch that lacks refunds, orders whose return is under way are pointed out. In any other
     batch the report uses a shorter list of labels.
@@ -136,5 +137,5 @@ def exception_report(exceptions: DataFrame, candidates: DataFrame) -> DataFrame:
         .otherwise(UNKNOWN)
     )
     return look_up(exceptions.join(pending, list(BATCH_ORDER), "left"), lacking, BATCH).select(
-        *BATCH_ORDER, "customer_id", "delta", "reason", report_reason.alias("report_reason")
+        *RECONCILIATION_COLUMNS, "reason", report_reason.alias("report_reason")
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial, wraps
 
 from pyspark.sql import DataFrame
@@ -164,6 +164,9 @@ class Close:
     @_table
     def order_components(self) -> DataFrame:
         """The summed price components of each order in each batch."""
+        if "enriched" in self.kept:
+            known = self.enriched.where(F.col("customer_id").isNotNull())
+            return reconcile.sum_components(known, self.rules, carried=customers.CUSTOMER)
         summed = reconcile.sum_components(self.lines, self.rules)
         return reconcile.with_known_customer(summed, self.order_customers)
 
@@ -184,9 +187,18 @@ class Close:
         matched = self.first_match
         if self.options.retry_red:
             matched = reconcile.retry_red_matches(matched, self.rules)
-        if self.options.match_loose_refunds:
-            matched = reconcile.match_refunds_by_customer(matched, self.bookings, self.rules)
-        return matched
+        if not self.options.match_loose_refunds:
+            return matched
+        rivals = None if self.options.batches is None else self.refund_claimants
+        return reconcile.match_refunds_by_customer(matched, self.bookings, self.rules, rivals)
+
+    @_table
+    def refund_claimants(self) -> DataFrame:
+        """The orders that lack a refund in any batch of the statement, chosen or not."""
+        options = replace(self.options, batches=None, clean_skus=False, match_loose_refunds=False)
+        whole = Close(self.inputs, options)
+        whole.kept["order_customers"] = self.order_customers
+        return whole.reconciliation.where(reconcile.lacks_refund())
 
     @_table
     def exceptions(self) -> DataFrame:
@@ -226,6 +238,8 @@ class Close:
     @_table
     def item_fees(self) -> DataFrame:
         """Commission and fulfilment fees per batch and SKU, with the SKU's product."""
+        if "enriched" in self.kept:
+            return fees.item_fees_by_sku(self.enriched, [*skus.PRODUCT_DEFAULTS, "in_catalogue"])
         return skus.attach_product(fees.item_fees_by_sku(self.lines), self.inputs["products"])
 
     @_table
@@ -287,16 +301,30 @@ class Close:
         return journals.stamp(self.journals, *settings, self.rules)
 
     @_table
-    def table_counts(self) -> DataFrame:
-        """The row counts of the inputs and main stages, for the audit trail."""
+    def erp_counts(self) -> DataFrame:
+        """The row counts of the tables that all batches share, for the audit trail."""
         inputs = ("products", "erp_orders", "erp_payments", "customer_ids", "fee_accounts")
-        counted = controls.table_counts(
-            **{name: self.inputs[name] for name in inputs},
-            order_customers=self.order_customers,
-            enrich_statement=self.enriched,
-            clawback_breakdown=self.clawbacks,
-            payment_journal=self.payment_journal,
-        )
+        tables = {name: self.inputs[name] for name in inputs}
+        return controls.table_counts(**tables, order_customers=self.order_customers)
+
+    def _counted_stages(self) -> dict[str, DataFrame]:
+        return {
+            "enrich_statement": self.enriched,
+            "clawback_breakdown": self.clawbacks,
+            "payment_journal": self.payment_journal,
+        }
+
+    @_table
+    def batch_counts(self) -> DataFrame:
+        """Each batch's row counts in the statement and the main stages, for the audit trail."""
+        sizes = self.payouts.select(*BATCH, F.col("line_count").alias("statement"))
+        counts = sizes.join(_rows_per_batch(**self._counted_stages()), list(BATCH), "left")
+        return counts.fillna(0).unpivot(list(BATCH), None, "table_name", "row_count")
+
+    @_table
+    def table_counts(self) -> DataFrame:
+        """The row counts of the inputs and main stages, over all batches together."""
+        counted = self.erp_counts.union(controls.table_counts(**self._counted_stages()))
         line_count = F.coalesce(F.sum("line_count"), F.lit(0))
         return counted.union(self.payouts.agg(F.lit("statement"), line_count))
 

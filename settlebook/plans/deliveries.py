@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from settlebook.sources.erp_exports import Export
 from settlebook.sources.folders import Folder
 from settlebook.sources.inputs import Inputs
 from settlebook.sources.scratch import materialize
-from settlebook.sources.tables import PartitionedTable, save
+from settlebook.sources.tables import CsvTable, PartitionedTable, save
 from settlebook.terms import BATCH
 
 # ERP documents are numbered in sequence, so an export touches few ranges of this many ids.
@@ -34,72 +35,90 @@ def _from_no_file(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "string(NULL) AS path", "timestamp(NULL) AS modified_at")
 
 
-def load_statements(records: DataFrame, folder: Folder) -> DataFrame:
-    """Write parsed statement records as the consolidated statement, and return its lines.
+def load_statements(records: DataFrame, folder: Folder, keep_others: bool = False) -> DataFrame:
+    """Write parsed statement records as the consolidated statement, and return their lines.
 
-    Overlong records, unreadable amounts and files without a batch are listed under
-    ``quarantine/``. Only the overlong records are missing from the statement.
+    They replace the whole statement, or with ``keep_others`` only their own batches. Overlong
+    records, unreadable amounts and files without a batch are listed under ``quarantine/``. Only the
+    overlong records are missing from the statement.
     """
+    records = materialize(delimited.without_usable_text(records), "records")
+    lines = statement_files.consolidate(records)
     table, quarantine = PartitionedTable(folder / "consolidated_statement"), folder / "quarantine"
-    concurrently(
-        folder.spark,
-        [
-            lambda: table.write(statement_files.consolidate(records)),
-            lambda: save(delimited.set_aside(records), quarantine / "statements"),
-        ],
-    )
-    lines = table.read()
-    unreadable = amounts.rejected_fields(lines, ["path", "line_no"])
-    unplaced = lines.where(F.col("batch_label").isNull()).groupBy("path").count()
-    concurrently(
-        folder.spark,
-        [
-            partial(save, unreadable, quarantine / "statement_amounts"),
-            partial(save, unplaced, quarantine / "statements_without_batch"),
-        ],
-    )
+    faults = {
+        "statements": delimited.set_aside(records),
+        "statement_amounts": amounts.rejected_fields(lines, ["path", "line_no"]),
+        "statements_without_batch": lines.where("batch_label IS NULL").groupBy("path").count(),
+    }
+    writes = [partial(save, rows, quarantine / name) for name, rows in faults.items()]
+    writes.append(lambda: table.write(lines, table.partitions_of(lines) if keep_others else None))
+    concurrently(folder.spark, writes)
     return lines
 
 
-def _load_export(export: Export, rows: DataFrame, files: DataFrame, folder: Folder) -> DataFrame:
-    """Write the table made from one kind of export, and quarantine the records it leaves out."""
-    table = export_table(export, folder)
+def save_statement_as_csv(records: DataFrame, folder: Folder) -> None:
+    """Save the lines that have a batch as CSV files. Batches that were saved earlier stay."""
+    lines = statement_files.consolidate(records).where("batch_label IS NOT NULL")
+    lines, table = materialize(lines.drop("modified_at"), "lines"), CsvTable(folder)
+    table.write(lines, table.partitions_of(lines))
+
+
+def read_saved_statement(folder: Folder) -> DataFrame:
+    """The lines that ``save_statement_as_csv`` or ``load_statements`` left in a folder."""
+    if not CsvTable(folder).exists():
+        return PartitionedTable(folder).read()
+    # CSV cannot tell empty text from null. Of the saved columns only the country can be empty.
+    return materialize(CsvTable(folder).read().fillna({"country": ""}), "lines")
+
+
+def export_table(export: Export, folder: Folder) -> PartitionedTable:
+    """Where a kind of export is loaded to. It has one partition, to be exchanged as a whole."""
+    return PartitionedTable(folder / "erp" / export.name, "state", lambda: F.lit("current"))
+
+
+def _load_export(
+    export: Export, build: Callable[[DataFrame], DataFrame], files: DataFrame, folder: Folder
+) -> DataFrame:
+    """Parse one kind of export once, write the table built from it, and quarantine the rest."""
+    records, table = materialize(export.parse(files), "records"), export_table(export, folder)
     concurrently(
         folder.spark,
         [
-            lambda: table.rewrite(rows, {"current"}),
-            lambda: save(export.quarantine(files), folder / "quarantine" / export.name),
+            lambda: table.rewrite(build(records), {"current"}),
+            lambda: save(export.quarantine(records), folder / "quarantine" / export.name),
         ],
     )
     return table.read()
 
 
-def export_table(export: Export, folder: Folder) -> PartitionedTable:
-    """Where a kind of export is loaded to. It has one partition, to be exchanged as a whole."""
-    return PartitionedTable(folder / "erp" / export.name, "version", lambda: F.lit("current"))
-
-
 def load_orders(files: DataFrame, folder: Folder) -> DataFrame:
     """Load the order exports as they are, overlaps included."""
-    return _load_export(erp_exports.ORDERS, erp_exports.read_order_lines(files), files, folder)
+    return _load_export(erp_exports.ORDERS, erp_exports.order_lines, files, folder)
 
 
 def load_payments(files: DataFrame, folder: Folder, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Load the payment exports."""
-    bookings = erp_exports.read_bookings(files, rules)
+    bookings = partial(erp_exports.bookings, rules=rules)
     return _load_export(erp_exports.PAYMENTS, bookings, files, folder)
 
 
+def _upsert_export(
+    export: Export, refresh: Callable, seed: DataFrame, files: DataFrame, folder: Folder
+) -> DataFrame:
+    table = export_table(export, folder)
+    stored = table.read() if table.exists() else seed
+    return _load_export(export, lambda rows: refresh(stored, export.usable(rows)), files, folder)
+
+
 def load_products(products: DataFrame, files: DataFrame, folder: Folder) -> DataFrame:
-    """Upsert the product exports into ``products``, which may be an earlier result, and save it."""
-    refreshed = merges.refresh_catalogue(products, erp_exports.PRODUCTS.read(files))
-    return _load_export(erp_exports.PRODUCTS, refreshed, files, folder)
+    """Upsert the product exports into the folder's catalogue, which starts as ``products``."""
+    return _upsert_export(erp_exports.PRODUCTS, merges.refresh_catalogue, products, files, folder)
 
 
 def load_customers(customer_ids: DataFrame, files: DataFrame, folder: Folder) -> DataFrame:
     """Like ``load_products``, for the customer exports and the lookup of internal ids."""
-    refreshed = merges.refresh_customer_ids(customer_ids, erp_exports.CUSTOMERS.read(files))
-    return _load_export(erp_exports.CUSTOMERS, refreshed, files, folder)
+    refresh = merges.refresh_customer_ids
+    return _upsert_export(erp_exports.CUSTOMERS, refresh, customer_ids, files, folder)
 
 
 def merge_groups(table: PartitionedTable, delivered: DataFrame, key: str, number: str) -> DataFrame:
@@ -196,15 +215,26 @@ class StoredOrders:
         return merges.with_merge_outcome(documents, done, "doc_id")
 
 
-def _current_orders(erp_orders: DataFrame, files: DataFrame, folder: Folder) -> DataFrame:
-    """The lines that ``StoredOrders.merge`` would leave, without copying the stored ones."""
-    stored = _from_no_file(amounts.read_ledger_amounts(erp_orders))
-    delivered = load_orders(files, folder).where(F.col("doc_id").isNotNull())
-    winners = merges.supplying_files(delivered, "doc_id").withColumn("applies", F.lit(True))
+def _superseded(stored: DataFrame, delivered: DataFrame, key: str, number: str) -> DataFrame:
+    """The lines that ``merge_groups`` would leave of typed input lines, without copying these."""
+    stored, delivered = _from_no_file(stored), delivered.dropna(subset=[key])
+    winners = merges.supplying_files(delivered, key).withColumn("applies", F.lit(True))
     replacements = materialize(winners, "replacements")
-    incoming = merges.incoming_lines(delivered, replacements, "doc_id")
-    numbered = merges.with_row_seq(incoming, "record_no", after=stored).select(stored.columns)
-    return numbered.unionByName(merges.surviving_lines(stored, replacements, "doc_id"))
+    incoming = merges.incoming_lines(delivered, replacements, key)
+    numbered = merges.with_row_seq(incoming, number, after=stored).select(stored.columns)
+    return numbered.unionByName(merges.surviving_lines(stored, replacements, key))
+
+
+def reissued_statement(statement_lines: DataFrame, records: DataFrame) -> DataFrame:
+    """The statement after the newest delivered file of each settlement has replaced its lines."""
+    lines = statement_files.consolidate(records).where("batch_label IS NOT NULL")
+    delivered = materialize(lines.withColumn("file_name", file_name()), "delivered")
+    return _superseded(typed_lines(statement_lines), delivered, "settlement_id", "line_no")
+
+
+def _current_orders(erp_orders: DataFrame, files: DataFrame, folder: Folder) -> DataFrame:
+    stored = amounts.read_ledger_amounts(erp_orders)
+    return _superseded(stored, load_orders(files, folder), "doc_id", "record_no")
 
 
 def _current_bookings(inputs: Inputs, files: DataFrame, folder: Folder) -> DataFrame:
@@ -221,17 +251,12 @@ def as_statement_lines(consolidated: DataFrame) -> DataFrame:
     return numbered.withColumn("file_name", file_name()).drop("path", "modified_at")
 
 
-def close_delivery(
-    stored: Inputs,
-    statement_records: DataFrame,
-    erp_files: DataFrame,
-    output_dir: str,
-    options: CloseOptions = DEFAULT_OPTIONS,
-) -> DataFrame:
-    """Close parsed statement files against the stored ERP tables, updated from ``erp_files``."""
-    folder = Folder(stored.spark, output_dir)
+def brought_up_to_date(
+    stored: Inputs, statement: Callable[[], DataFrame], erp_files: DataFrame, folder: Folder
+) -> Inputs:
+    """The inputs with the ERP tables updated from their exports, and with another statement."""
     loads = {
-        "statement_lines": lambda: as_statement_lines(load_statements(statement_records, folder)),
+        "statement_lines": statement,
         "erp_orders": lambda: _current_orders(stored["erp_orders"], erp_files, folder),
         "erp_payments": lambda: _current_bookings(stored, erp_files, folder),
         "products": lambda: load_products(stored["products"], erp_files, folder),
@@ -239,7 +264,46 @@ def close_delivery(
     }
     stored.validate("erp_orders", "erp_payments", "products", "customer_ids")
     current = dict(zip(loads, concurrently(stored.spark, loads.values()), strict=True))
-    return run_close(stored.replacing(**current), output_dir, options)
+    return stored.replacing(**current)
+
+
+def close_delivery(
+    stored: Inputs,
+    statement_records: DataFrame,
+    erp_files: DataFrame,
+    output_dir: str,
+    options: CloseOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Close parsed statement files against the stored ERP tables, updated from ``erp_files``.
+
+    What earlier deliveries left in the output folder for other batches stays.
+    """
+    folder = Folder(stored.spark, output_dir)
+
+    def statement() -> DataFrame:
+        return as_statement_lines(load_statements(statement_records, folder, keep_others=True))
+
+    return run_close(brought_up_to_date(stored, statement, erp_files, folder), output_dir, options)
+
+
+def close_saved_statement(
+    stored: Inputs, statement_dir: str, output_dir: str, options: CloseOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Close a consolidated statement that an earlier run saved, as Parquet or as CSV.
+
+    Neither is it changed, nor are the delivered statements read. The ERP tables are first updated
+    from the input table ``erp_files``, if there is one.
+    """
+
+    def statement() -> DataFrame:
+        return as_statement_lines(read_saved_statement(Folder(stored.spark, statement_dir)))
+
+    if stored.has("erp_files"):
+        folder = Folder(stored.spark, output_dir)
+        current = brought_up_to_date(stored, statement, stored["erp_files"], folder)
+    else:
+        current = stored.replacing(statement_lines=statement())
+    return run_close(current, output_dir, options)
 
 
 def close_delivery_folder(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from settlebook.operators import journals, reconcile
 from settlebook.operators.keyed import look_up, union_tables
@@ -12,6 +13,7 @@ from settlebook.plans.close import Close
 from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.session import concurrently
 from settlebook.sources import erp_exports
+from settlebook.sources.erp_exports import PAYMENTS
 from settlebook.sources.folders import Folder
 from settlebook.sources.scratch import materialize
 from settlebook.sources.tables import PartitionedTable
@@ -62,11 +64,16 @@ class StoredReconciliation:
             )
         return self
 
-    def _recorded(self, name: str, schema: str) -> DataFrame:
+    def _recorded(self, name: str, schema: StructType | str) -> DataFrame:
         """The rows of a log. An append that was cut off and done again may have doubled some."""
         paths = [(self._folder / name).path] if self._folder.holds(name) else []
         return self._folder.spark.read.schema(schema).parquet(*paths).distinct()
 
+    def _record(self, name: str, rows: DataFrame) -> None:
+        """Add to a log the rows that it lacks."""
+        unrecorded = rows.subtract(self._recorded(name, rows.schema))
+        unrecorded.write.mode("append").parquet((self._folder / name).path)
+
     def applied_files(self) -> DataFrame:
         """The paths of the payment exports that have been applied."""
         return self._recorded("applied_files", _APPLIED_FILES)
@@ -76,21 +83,20 @@ class StoredReconciliation:
 
         ``bookings`` are the typed bookings of the original close. Files are recorded as applied
         last, and every step before that can be repeated, so after a stop just call this again.
+        Every new file is recorded, and its overlong records are kept in ``quarantine/payments``.
         """
-        applied = self.applied_files()
-        delivered = erp_exports.read_bookings(erp_files, self._rules)
+        applied = materialize(self.applied_files(), "applied")
+        new_files = PAYMENTS.files_in(erp_files).join(applied, "path", "left_anti")
+        records = materialize(PAYMENTS.parse(new_files), "records")
         earlier = self._recorded("late_bookings", _LATE_BOOKINGS)
-        late = materialize(
-            look_up(delivered.select(earlier.columns), applied, ["path"], "left_anti"), "late"
-        )
+        late = erp_exports.bookings(records, self._rules).select(earlier.columns)
         known = union_tables(bookings, look_up(earlier, applied, ["path"], "left_semi"))
         changes = materialize(rematch(self.reconciliation.read(), known, late, self._rules))
         self._store(changes.select(*RECONCILIATION_COLUMNS))
 
-        unrecorded = late.join(earlier, ["path", "record_no"], "left_anti")
-        unrecorded.write.mode("append").parquet((self._folder / "late_bookings").path)
-        files = late.select("path").distinct()
-        files.write.mode("append").parquet((self._folder / "applied_files").path)
+        self._record("late_bookings", late)
+        self._record("quarantine/payments", PAYMENTS.quarantine(records))
+        self._record("applied_files", new_files.select("path"))
         return changes
 
     def _store(self, changes: DataFrame) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.functions.money import total
+from settlebook.operators.fees import FEE_KIND
 from settlebook.operators.keyed import union_tables
 from settlebook.operators.reconcile import RECONCILIATION_COLUMNS
 from settlebook.plans.close import Close
@@ -19,10 +20,20 @@ from settlebook.terms import BATCH
 
 @dataclass(frozen=True)
 class Report:
-    """A report: its folder name, its rows, and the column whose sum proves it complete."""
+    """A report.
+
+    Attributes:
+        name: The name of its table.
+        title: The name of its CSV file, as staff know it.
+        rows: Its rows in a close.
+        order: What its CSV file is sorted by.
+        control_column: The column whose sum proves it complete.
+    """
 
     name: str
+    title: str
     rows: Callable[[Close], DataFrame]
+    order: tuple[str, ...]
     control_column: str
 
     def write(self, close: Close, folder: Folder, scope: Scope = None) -> None:
@@ -41,11 +52,41 @@ class Report:
 
 
 REPORTS = (
-    Report("reconciliation", lambda c: c.reconciliation.select(*RECONCILIATION_COLUMNS), "delta"),
-    Report("red_deltas", lambda c: c.exception_report, "delta"),
-    Report("unmatched_principals", lambda c: c.unmatched_principals, "amount"),
-    Report("fees", lambda c: c.fee_summary, "amount"),
-    Report("brand_fees", lambda c: c.brand_fees, "grand_total"),
+    Report(
+        "reconciliation",
+        "Recon Summary",
+        lambda close: close.reconciliation.select(*RECONCILIATION_COLUMNS),
+        ("order_id",),
+        "delta",
+    ),
+    Report(
+        "red_deltas",
+        "Red Deltas Report",
+        lambda close: close.exception_report,
+        ("order_id",),
+        "delta",
+    ),
+    Report(
+        "unmatched_principals",
+        "Principals Missing Internal IDs",
+        lambda close: close.unmatched_principals,
+        ("row_seq",),
+        "amount",
+    ),
+    Report(
+        "fees",
+        "Overall Fees Summary",
+        lambda close: close.fee_summary,
+        ("is_total", *FEE_KIND),
+        "amount",
+    ),
+    Report(
+        "brand_fees",
+        "Brand Comm. & Fulfil. Fees",
+        lambda close: close.brand_fees,
+        ("is_total", "brand"),
+        "grand_total",
+    ),
 )
 
 

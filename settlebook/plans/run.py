@@ -16,8 +16,9 @@ from settlebook.plans.close import DEFAULT_OPTIONS, Close, CloseOptions
 from settlebook.plans.reports import REPORTS
 from settlebook.session import concurrently
 from settlebook.sources import import_files
+from settlebook.sources.csv_files import write_csv_files
 from settlebook.sources.folders import Folder
-from settlebook.sources.inputs import Inputs
+from settlebook.sources.inputs import InputError, Inputs
 from settlebook.sources.tables import PartitionedTable, save, table_by_period
 from settlebook.terms import BATCH, FEE_JOURNAL, PAYMENT_JOURNAL
 
@@ -41,6 +42,7 @@ Rows = Callable[[Close], DataFrame]
 # Small tables by their place in the output folder. A run replaces the rows of its own batches.
 _BATCH_TABLES: dict[str, Rows] = {
     "summary": lambda c: c.keep("summary").summary,
+    "audits/table_counts": lambda c: c.batch_counts,
     "audits/sum_checks": lambda c: controls.checks_by_journal(c.checks),
     "audits/unmatched_exposure": lambda c: customers.unmatched_exposure(c.unmatched_principals),
     "audits/missing_skus": lambda c: fees.missing_skus(c.item_fees),
@@ -48,9 +50,9 @@ _BATCH_TABLES: dict[str, Rows] = {
     "audits/unreadable_amounts": lambda c: amounts.rejected_fields(c.lines, [*BATCH, "row_seq"]),
 }
 
-# These describe the ERP data or the run as a whole, so each run replaces them entirely.
+# These describe the ERP data, which all batches share, so each run replaces them entirely.
 _RUN_TABLES: dict[str, Rows] = {
-    "audits/table_counts": lambda c: c.table_counts,
+    "audits/erp_counts": lambda c: c.erp_counts,
     "audits/tax_like_names": lambda c: customers.tax_like_names(c.order_customers),
     "audits/unreadable_erp_amounts": lambda c: amounts.unreadable_amounts(
         erp_orders=c.erp_lines, erp_payments=c.bookings
@@ -123,18 +125,40 @@ class CloseRun:
         self._progress.once("stages/enriched", write)
         return self._enriched.read(self._scope)
 
+    def _check_inputs(self) -> None:
+        """Validate the inputs of a new run, and compare those of a resumed one with the first.
+
+        A resumed run may be given fewer tables, if the steps that read the others have finished.
+        """
+        inputs, once = self.close.inputs, self._progress.once
+        validate = partial(once, "validation", lambda: inputs.validate(*CLOSE_INPUTS))
+        _, marks = concurrently(inputs.spark, [validate, lambda: inputs.marks(*CLOSE_INPUTS)])
+        first_marks = once("inputs", lambda: marks)
+        if changed := [name for name, mark in marks.items() if first_marks.get(name) != mark]:
+            raise InputError(f"cannot resume: these inputs have changed: {', '.join(changed)}")
+
     def compute(self) -> CloseRun:
         """Work out and save every stage, up to the checked journals."""
-        close, options = self.close, self.close.options
-        self._progress.once("validation", partial(close.inputs.validate, *CLOSE_INPUTS))
+        close, options, spark = self.close, self.close.options, self.folder.spark
+        self._check_inputs()
         close.keep("payouts", "order_customers", *(["sku_map"] if options.clean_skus else []))
         self._scope = self._enriched.partitions_of(close.payouts)
         close.keep("enriched")
-        if options.match_loose_refunds:
-            close.keep("first_match")
-        close.keep("reconciliation", "fee_summary", "item_fees", "clawbacks")
-        close.keep("payment_journal", "fee_journal", "return_lines")
-        close.keep("draft_checks", "unmatched_principals", "return_candidates")
+
+        def returns() -> None:
+            close.keep("return_lines").keep("return_candidates")
+
+        def orders() -> None:
+            if options.match_loose_refunds:
+                close.keep("first_match")
+            close.keep("reconciliation")
+            concurrently(spark, [returns, lambda: close.keep("payment_journal")])
+
+        def charges() -> None:
+            close.keep("fee_summary", "item_fees", "clawbacks").keep("fee_journal")
+
+        concurrently(spark, [orders, charges, lambda: close.keep("unmatched_principals")])
+        close.keep("draft_checks")
         if options.correct:
             close.keep("journals").keep("checks")
         return self
@@ -146,6 +170,14 @@ class CloseRun:
         def journal(name: str) -> None:
             import_files.write_journal(close.stamped_journals, name, folder / "journals", scope)
 
+        def worklist() -> None:
+            file = import_files.worklist_file(close.return_worklist)
+            write_csv_files(folder / "returns/worklist", [file], scope)
+
+        def upload() -> None:
+            file = import_files.upload_file(close.keep("return_upload").return_upload)
+            write_csv_files(folder / "returns/upload", [file], scope)
+
         def by_batch(place: str, rows: Rows) -> None:
             table_by_period(folder / place).replace(close.payouts.select(*BATCH), rows(close))
 
@@ -155,12 +187,8 @@ class CloseRun:
         return {
             f"journals/{PAYMENT_JOURNAL}": partial(journal, PAYMENT_JOURNAL),
             f"journals/{FEE_JOURNAL}": partial(journal, FEE_JOURNAL),
-            "returns/worklist": lambda: import_files.write_worklist(
-                close.return_worklist, folder / "returns/worklist", scope
-            ),
-            "returns/upload": lambda: import_files.write_upload(
-                close.keep("return_upload").return_upload, folder / "returns/upload", scope
-            ),
+            "returns/worklist": worklist,
+            "returns/upload": upload,
             **{
                 f"reports/{report.name}": partial(report.write, close, folder / "reports", scope)
                 for report in REPORTS
@@ -190,6 +218,7 @@ def run_close(
 ) -> DataFrame:
     """Close the batches of a statement, write all outputs, and return one row per batch.
 
-    With ``resume``, the steps that the last run in this folder finished are not done again.
+    With ``resume``, the steps that the last run in this folder finished are not done again. That
+    is refused if the options, the rules or an input table have changed since.
     """
     return CloseRun(inputs, output_dir, options, resume).compute().publish().close.summary

@@ -35,6 +35,7 @@ class Rules:
         tax_item: The ERP item on which sales tax is booked.
         product_item_prefix: How ERP items that are goods begin.
         department: The department on every journal line.
+        non_cost_accounts: The accounts of mapped fees that only move money and are no cost.
         accounts: The fixed ledger accounts.
     """
 
@@ -47,6 +48,7 @@ class Rules:
     tax_item: str = "AVATAX"
     product_item_prefix: str = "PRD"
     department: str = "12"
+    non_cost_accounts: tuple[str, ...] = ("742", "1390", "1611")
     accounts: Accounts = Accounts()
 
     def __post_init__(self) -> None:

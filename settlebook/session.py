@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+MAX_CONCURRENT_ACTIONS = 32
+
 # These affect speed only; every job gives the same rows on a default session.
 TUNING = {
     # Split the partition of a hot key even if a later step then has to shuffle again.
@@ -46,7 +48,6 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
     If one fails, the others still finish before its error is raised.
     """
-    actions = list(actions)
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -30,21 +30,24 @@ class Export:
     required: tuple[str, ...] = ()
     title_records: int = 0
 
-    def _records(self, files: DataFrame) -> DataFrame:
-        own = files.where(file_name().startswith(f"{self.name}_") & F.col("path").endswith(".csv"))
+    def files_in(self, files: DataFrame) -> DataFrame:
+        """The delivered files that are of this kind."""
+        return files.where(file_name().startswith(f"{self.name}_") & F.col("path").endswith(".csv"))
+
+    def parse(self, files: DataFrame) -> DataFrame:
+        """All records of this kind's files, as ``delimited.parse_files`` gives them."""
         return delimited.parse_files(
-            own, delimited.COMMA_SEPARATED, self.columns, self.title_records
+            self.files_in(files), delimited.COMMA_SEPARATED, self.columns, self.title_records
         )
 
-    def read(self, files: DataFrame) -> DataFrame:
-        """The usable records of this kind's files: path, modified_at, record_no and the columns."""
-        records = delimited.well_formed(self._records(files))
-        return records.dropna(subset=list(self.required))
+    def usable(self, records: DataFrame) -> DataFrame:
+        """The parsed records that can be loaded: path, modified_at, record_no and the columns."""
+        return delimited.well_formed(records).dropna(subset=list(self.required))
 
-    def quarantine(self, files: DataFrame) -> DataFrame:
-        """The records that ``read`` leaves out, with the reason."""
+    def quarantine(self, records: DataFrame) -> DataFrame:
+        """The parsed records that are not ``usable``, with the reason."""
         faults = {f"no_{name}": F.col(name).isNull() for name in self.required}
-        return delimited.set_aside(self._records(files), **faults)
+        return delimited.set_aside(records, **faults)
 
 
 # The header names as the ERP writes them.
@@ -90,13 +93,13 @@ CUSTOMERS = Export(
 EXPORTS = (ORDERS, PAYMENTS, PRODUCTS, CUSTOMERS)
 
 
-def read_order_lines(files: DataFrame) -> DataFrame:
-    """The typed document lines of the order exports."""
+def order_lines(records: DataFrame) -> DataFrame:
+    """The typed document lines among the parsed records of order exports."""
     doc_id = F.regexp_extract("doc_id", r"\A[0-9]{1,18}\z", 0).try_cast("bigint")
-    return read_ledger_amounts(ORDERS.read(files).withColumn("doc_id", doc_id))
+    return read_ledger_amounts(ORDERS.usable(records).withColumn("doc_id", doc_id))
 
 
-def read_bookings(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The typed payments and refunds of the payment exports."""
-    bookings = PAYMENTS.read(files).fillna({"memo": rules.placeholder_memo})
-    return read_payment_amounts(bookings).withColumn("customer_code", customer_code())
+def bookings(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The typed payments and refunds among the parsed records of payment exports."""
+    usable = PAYMENTS.usable(records).fillna({"memo": rules.placeholder_memo})
+    return read_payment_amounts(usable).withColumn("customer_code", customer_code())

@@ -44,11 +44,10 @@ class Folder:
         file_system, location = self._locate(name)
         return file_system.exists(location)
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give an entry of the folder another name."""
+    def discard(self, name: str) -> None:
+        """Remove a single file that the caller has just written."""
         file_system, location = self._locate(name)
-        if not file_system.rename(location, self._locate(new_name)[1]):
-            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+        file_system.delete(location, False)
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Save a small file."""

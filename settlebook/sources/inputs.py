@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from settlebook.operators.keyed import union_tables
 from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.session import concurrently
 from settlebook.sources.folders import Folder
@@ -95,6 +97,24 @@ class Inputs:
             self.data_dir is not None and Folder(self.spark, self.data_dir).holds(f"{name}.parquet")
         )
 
+    def marks(self, *names: str) -> dict[str, int]:
+        """For each of these tables that is present, a number that changes when the table does.
+
+        A table in the folder is known by the paths, sizes and times of its files, which are not
+        opened. A given DataFrame is known by its rows.
+        """
+
+        def hashes(name: str) -> DataFrame:
+            if (rows := self._given.get(name)) is None:
+                reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                rows = reader.load(self._path(name)).drop("content")
+            digest = F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})).cast("decimal(20)")
+            return rows.select(F.lit(name).alias("name"), digest.alias("digest"))
+
+        marks = dict.fromkeys(filter(self.has, names), 0)
+        sums = union_tables(*map(hashes, marks)).groupBy("name").sum().collect() if marks else []
+        return marks | {name: int(total) for name, total in sums}
+
     def _missing_columns(self, name: str) -> list[str]:
         if not self.has(name):
             return [f"{name}.*"]

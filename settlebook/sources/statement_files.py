@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.functions.names import batch_of_path
 from settlebook.operators.amounts import read_statement_amounts
-from settlebook.operators.keyed import look_up
 from settlebook.operators.statement import drop_header_echoes
 from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.sources import delimited
 from settlebook.sources.delimited import COMMA_SEPARATED, TAB_SEPARATED
-from settlebook.sources.scratch import materialize
 from settlebook.terms import BATCH, STATEMENT_FIELDS
 
 STATEMENT_SUFFIX = ".txt"
@@ -37,16 +35,16 @@ def parse_statement_files(
     Files outside a batch folder get ``fallback_batch``, a (batch_label, country), or else nulls.
     """
     statements = files.where(F.col("path").endswith(STATEMENT_SUFFIX))
-    placed = statements.withColumns(_batch(rules, fallback_batch))
-    return delimited.parse_files(placed, TAB_SEPARATED, _HEADERS)
+    batch = _batch(rules, fallback_batch)
+    return delimited.parse_files(statements, TAB_SEPARATED, _HEADERS, of_path=batch)
 
 
 def parse_consolidated_files(
     files: DataFrame, rules: Rules = DEFAULT_RULES, fallback_batch: tuple[str, str] | None = None
 ) -> DataFrame:
-    """Like ``parse_statement_files``, for statements that were consolidated into CSV earlier."""
-    placed = files.withColumns(_batch(rules, fallback_batch))
-    return delimited.parse_files(placed, COMMA_SEPARATED, _HEADERS)
+    """Like ``parse_statement_files``, for statements that another tool stacked into CSV files."""
+    batch = _batch(rules, fallback_batch)
+    return delimited.parse_files(files, COMMA_SEPARATED, _HEADERS, of_path=batch)
 
 
 def read_statement_folder(
@@ -55,52 +53,9 @@ def read_statement_folder(
     rules: Rules = DEFAULT_RULES,
     fallback_batch: tuple[str, str] | None = None,
 ) -> DataFrame:
-    """The records of all statements below a folder, as ``parse_statement_files`` gives them.
-
-    A file may have any size, because many tasks share it. Each counts the records of its own
-    split; one row per split then tells where the split begins in the file and what the header is.
-    """
-    scanned = spark.read.text(
-        folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{STATEMENT_SUFFIX}"
-    )
-    # The scan reports paths as URIs, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    text = delimited.decode_latin_9(F.col("value").cast("binary"))
-    lines = materialize(
-        scanned.where(~F.col("value").isin("", "\r")).select(
-            path.alias("path"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("scan_id"),
-            F.regexp_replace(text, r"\r\z", "").alias("record"),
-        ),
-        "statement-text",
-    )
-    in_file = Window.partitionBy("path").orderBy("split")
-    earlier_records = F.sum("records").over(in_file) - F.col("records")
-    splits = (
-        lines.groupBy("path", "split")
-        .agg(
-            F.count("*").alias("records"),
-            F.min("scan_id").alias("first_id"),
-            F.min_by("record", "scan_id").alias("first_record"),
-        )
-        .select(
-            "path",
-            "split",
-            (earlier_records - F.col("first_id")).alias("shift"),
-            F.first("first_record").over(in_file).alias("header"),
-        )
-        .withColumns(_batch(rules, fallback_batch))
-    )
-    layouts = materialize(delimited.with_layout(splits, TAB_SEPARATED, _HEADERS), "splits")
-    records = (
-        look_up(lines, layouts, ["path", "split"])
-        .withColumn("record_no", F.col("scan_id") + F.col("shift"))
-        .where(F.col("record_no") > 0)
-        .drop("split", "scan_id", "shift")
-    )
-    return delimited.with_fields(records, TAB_SEPARATED, _HEADERS)
+    """The records of all statements below a folder, as ``parse_statement_files`` gives them."""
+    files = delimited.read_files(spark, folder, f"*{STATEMENT_SUFFIX}")
+    return parse_statement_files(files, rules, fallback_batch)
 
 
 def delivered_lines(records: DataFrame) -> DataFrame:

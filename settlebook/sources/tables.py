@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from settlebook.functions.names import batch_folder, period_folder
+from settlebook.session import concurrently
 from settlebook.sources.folders import Folder
 
 # The partitions that a write is responsible for. None stands for all of them.
@@ -17,7 +18,6 @@ Scope = Collection[str] | None
 # Up to this much input, one task can write a whole partition however skewed the rows are.
 SMALL_INPUT_BYTES = 16 << 20
 
-_SCHEMA_NOTE = "_schema.json"
 _PENDING_NOTE = "_pending.json"
 
 
@@ -26,11 +26,11 @@ def data_files(folder: Folder) -> list[str]:
     return [name for name in folder.names() if not name.startswith(("_", "."))]
 
 
-def _check_replaceable(folder: Folder) -> list[str]:
+def _check_replaceable(folder: Folder, own_names: Collection[str] = ()) -> list[str]:
     """Return the files that a write would replace, and raise if any is not an earlier output."""
     names = data_files(folder)
     for name in names:
-        if not name.startswith("part-"):
+        if not name.startswith("part-") and name not in own_names:
             raise FileExistsError(f"cannot replace {folder.path}, because it also holds {name}")
     return names
 
@@ -54,28 +54,39 @@ def _clustered(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
+def partition_folders(folder: Folder, column: str, scope: Scope) -> list[Folder]:
+    """The folders of the partitions in ``scope`` that exist."""
+    values = (name.partition("=")[2] for name in folder.names() if name.startswith(f"{column}="))
+    return [folder / f"{column}={value}" for value in values if scope is None or value in scope]
+
+
 def overwrite_partitions(
     rows: DataFrame,
     folder: Folder,
     column: str,
     scope: Scope,
     writer: Callable[[DataFrame], DataFrameWriter],
+    own_names: Collection[str] = (),
 ) -> None:
     """Make the partitions in ``scope`` hold exactly ``rows``, and leave the others alone.
 
-    Spark overwrites only partitions for which there are new rows. A partition in scope that had
-    rows and now has none is therefore written separately, as one file without rows.
+    A partition may hold Spark's part files and those called ``own_names``; any other stops the
+    write. Spark overwrites only partitions for which there are new rows. One that had rows and now
+    has none is therefore written separately, and the empty file that this makes is not kept.
     """
-    names = [name for name in folder.names() if name.startswith(f"{column}=")]
-    in_scope = [name for name in names if scope is None or name.partition("=")[2] in scope]
-    earlier_files = {name: _check_replaceable(folder / name) for name in in_scope}
+    in_scope = partition_folders(folder, column, scope)
+    earlier_files = [_check_replaceable(partition, own_names) for partition in in_scope]
 
     dynamic = writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     dynamic.partitionBy(column).save(folder.path)
 
-    for name, files in earlier_files.items():
-        if files and (folder / name).holds(files[0]):
-            writer(rows.drop(column).limit(0)).mode("overwrite").save((folder / name).path)
+    def write_nothing(partition: Folder) -> None:
+        writer(rows.drop(column).limit(0)).mode("overwrite").save(partition.path)
+        for just_written in data_files(partition):
+            partition.discard(just_written)
+
+    stale = (part for part, files in zip(in_scope, earlier_files) if files and part.holds(files[0]))
+    concurrently(folder.spark, (partial(write_nothing, partition) for partition in stale))
 
 
 class PartitionedTable:
@@ -85,6 +96,10 @@ class PartitionedTable:
     rows come back exactly as they were written.
     """
 
+    _FORMAT = "parquet"
+    _OPTIONS: Mapping[str, str | bool] = {}
+    _SCHEMA_NOTE = "_schema.json"
+
     def __init__(
         self, folder: Folder, column: str = "batch", value: Callable[[], Column] = batch_folder
     ):
@@ -94,23 +109,22 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether the table was ever written completely."""
-        return self.folder.read_note(_SCHEMA_NOTE) is not None
+        return self.folder.read_note(self._SCHEMA_NOTE) is not None
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that ``rows`` belong to."""
         return {name for (name,) in rows.select(self._value()).distinct().collect()}
 
     def read(self, scope: Scope = None) -> DataFrame:
-        """The rows of the table, or of some of its partitions."""
+        """The rows of the table, or of some partitions, in which case no other is even listed."""
         self._finish_rewrite()
-        schema = self.folder.read_note(_SCHEMA_NOTE)
+        schema = self.folder.read_note(self._SCHEMA_NOTE)
         if schema is None:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
         declared = StructType.fromJson(schema).add(self.column, "string")
-        rows = self.folder.spark.read.schema(declared).parquet(self.folder.path)
-        if scope is not None:
-            rows = rows.where(F.col(self.column).isin(list(scope)))
-        return rows.drop(self.column)
+        paths = [partition.path for partition in partition_folders(self.folder, self.column, scope)]
+        reader = self.folder.spark.read.options(basePath=self.folder.path, **self._OPTIONS)
+        return reader.load(paths, self._FORMAT, declared).drop(self.column)
 
     def write(self, rows: DataFrame, scope: Scope = None) -> PartitionedTable:
         """Replace the partitions in ``scope`` by ``rows``."""
@@ -118,13 +132,14 @@ class PartitionedTable:
         self._overwrite(rows, scope)
         return self
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self._FORMAT).options(**self._OPTIONS)
+
     def _overwrite(self, rows: DataFrame, scope: Scope) -> None:
         placed = _clustered(rows.withColumn(self.column, self._value()), self.column)
-        overwrite_partitions(
-            placed, self.folder, self.column, scope, lambda part: part.write.format("parquet")
-        )
-        if self.folder.read_note(_SCHEMA_NOTE) != rows.schema.jsonValue():
-            self.folder.write_note(_SCHEMA_NOTE, rows.schema.jsonValue())
+        overwrite_partitions(placed, self.folder, self.column, scope, self._writer)
+        if self.folder.read_note(self._SCHEMA_NOTE) != rows.schema.jsonValue():
+            self.folder.write_note(self._SCHEMA_NOTE, rows.schema.jsonValue())
 
     def rewrite(self, rows: DataFrame, scope: Collection[str]) -> None:
         """Like ``write``, for rows that may be computed from this very table.
@@ -161,6 +176,23 @@ class PartitionedTable:
         self.rewrite(rows.unionByName(others), scope)
 
 
+class CsvTable(PartitionedTable):
+    """A partitioned table that other tools can read: UTF-8 CSV files, each with a header."""
+
+    _FORMAT = "csv"
+    _OPTIONS = {
+        "header": True,
+        "escape": '"',
+        "lineSep": "\n",
+        "multiLine": True,
+        "mode": "FAILFAST",
+        "enforceSchema": False,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+    _SCHEMA_NOTE = "_csv_schema.json"
+
+
 def table_by_period(folder: Folder) -> PartitionedTable:
     """A table for results that are too small to deserve a file per batch."""
     return PartitionedTable(folder, "period", period_folder)

@@ -9,22 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from settlebook.functions.money import MONEY, total
+from settlebook.functions.names import batch_folder
 from settlebook.operators.amounts import read_statement_amounts
 from settlebook.operators.keyed import look_up
-from settlebook.operators.statement import drop_header_echoes
+from settlebook.operators.statement import drop_copies
 from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.sources import delimited, statement_files
 from settlebook.sources.folders import Folder
 from settlebook.sources.inputs import SCHEMAS
-from settlebook.sources.tables import save
+from settlebook.sources.tables import PartitionedTable, Scope, partition_folders, save
 from settlebook.streaming.common import CATCH_UP, Trigger, append_to, on_each_delivery
-from settlebook.terms import BATCH, STATEMENT_FIELDS
+from settlebook.terms import BATCH
 
 CONSOLIDATED = "consolidated_statement"
 QUARANTINE = "quarantine/statements"
 DISTINCT_LINES = "distinct_lines"
 
-_IDENTITY = (*BATCH, "line_no", *STATEMENT_FIELDS)
 _SETTLEMENT = (*BATCH, "settlement_id")
 
 
@@ -40,32 +40,15 @@ def start_intake(
     ]
 
 
-def drop_copies(statement: DataFrame, kept: DataFrame | None = None) -> DataFrame:
-    """Keep one of the raw lines that have the same batch, place in their file and text.
+def distinct_lines(folder: Folder, scope: Scope = None) -> DataFrame:
+    """The raw lines that ``start_deduplication`` has kept, with the delivery that brought each.
 
-    A second download repeats lines at the same places, while a charge that was really made twice
-    stands at two places. Lines that are among the raw lines ``kept`` earlier are dropped too.
+    They can be closed like any statement. With ``scope``, only those batches' files are listed.
     """
-    # Comparing whole lines makes nulls equal; the hash in front only makes that fast.
-    identity = [F.xxhash64(*_IDENTITY).alias("hash"), F.struct(*_IDENTITY).alias("line")]
-    lines = drop_header_echoes(statement).groupBy(*identity).agg(F.min("row_seq").alias("row_seq"))
-    if kept is not None:
-        lines = lines.join(kept.select(*identity), ["hash", "line"], "left_anti")
-    return lines.select("row_seq", "line.*")
-
-
-def _of_settlements(lines: DataFrame, settlements: DataFrame) -> DataFrame:
-    """Narrow stored lines down to those of some settlements, as only they can have new copies."""
-    labels = [label for (label,) in settlements.select("batch_label").distinct().collect()]
-    settlement = F.xxhash64(*_SETTLEMENT).alias("settlement")
-    of_batches = lines.where(F.col("batch_label").isin(labels)).select("*", settlement)
-    return look_up(of_batches, settlements.select(settlement), ["settlement"], "left_semi")
-
-
-def distinct_lines(folder: Folder) -> DataFrame:
-    """The raw lines that ``start_deduplication`` has kept, with the delivery that brought each."""
-    reader = folder.spark.read.schema(f"{SCHEMAS['statement_lines']}, delivery bigint")
-    return reader.parquet((folder / DISTINCT_LINES).path).drop("file_name")
+    table = folder / DISTINCT_LINES
+    schema = f"{SCHEMAS['statement_lines']}, batch string, delivery bigint"
+    paths = [partition.path for partition in partition_folders(table, "batch", scope)]
+    return folder.spark.read.load(paths, "parquet", schema, basePath=table.path).drop("batch")
 
 
 def start_deduplication(
@@ -74,17 +57,21 @@ def start_deduplication(
     """Append each arriving line to a table, unless a copy of it came before.
 
     A copy may come any time later, so a state store would grow for ever. The table itself serves
-    as the memory instead. Each delivery has its own subfolder, which a repeat writes again.
+    as the memory instead. It is divided by batch, so a delivery reads only the batches that it has
+    lines of; and within a batch by delivery, so a repeated delivery replaces its own files.
     """
     table = folder / DISTINCT_LINES
+    settlement = F.xxhash64(*_SETTLEMENT).alias("settlement")
 
     def append_new(rows: DataFrame, delivery: int) -> None:
-        kept = None
-        if delivery > 0:
-            arriving = save(rows.select(*_SETTLEMENT).distinct(), table / "_arriving")
-            earlier = distinct_lines(folder).where(F.col("delivery") < delivery)
-            kept = _of_settlements(earlier, arriving)
-        save(drop_copies(rows, kept), table / f"delivery={delivery}")
+        arriving = save(rows.select(*_SETTLEMENT).distinct(), table / "_arriving")
+        stored = distinct_lines(folder, PartitionedTable(table).partitions_of(arriving))
+        earlier = stored.where(F.col("delivery") < delivery).select("*", settlement)
+        kept = look_up(earlier, arriving.select(settlement), ["settlement"], "left_semi")
+        places = {"batch": batch_folder(), "delivery": F.lit(delivery)}
+        new = drop_copies(rows, kept).withColumns(places).hint("rebalance", "batch")
+        writer = new.write.partitionBy(*places).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(table.path, "overwrite")
 
     return [on_each_delivery(statement, folder, DISTINCT_LINES, trigger, append_new)]
 

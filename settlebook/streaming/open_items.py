@@ -1,13 +1,14 @@
 """A live list of the orders that disagree with the books.
 
 Statement lines and bookings arrive independently and any time apart, so a stream-to-stream join
-would have to remember every row. Instead, each delivery is reduced to what it adds to each order.
-These movements are stored, and the orders that a delivery touches are reconciled anew from them.
+would have to remember every row. Instead, the state is each order's sums so far, in a table that is
+divided into buckets by order id. A delivery is reduced to what it adds to each order, and only the
+buckets of these orders are read and written, however many deliveries came before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,15 +18,26 @@ from settlebook.operators.amounts import read_payment_amounts
 from settlebook.operators.keyed import union_tables
 from settlebook.operators.statement import typed_lines
 from settlebook.rules import DEFAULT_RULES, Rules
+from settlebook.session import shuffle_tasks
 from settlebook.sources.folders import Folder
-from settlebook.sources.tables import PartitionedTable, save, table_by_period
+from settlebook.sources.tables import PartitionedTable, save
 from settlebook.streaming.common import CATCH_UP, Trigger, on_each_delivery
 from settlebook.terms import BATCH_ORDER, COMPONENTS, EXACT
 
+_SUMS = (*COMPONENTS, "grand_total", "paid", "refunded")
+_BUCKETS_NOTE = "_buckets.json"
+
+
+def _by_order(folder: Folder, name: str) -> PartitionedTable:
+    def bucket() -> Column:
+        return F.pmod(F.xxhash64("order_id"), F.lit(folder.read_note(_BUCKETS_NOTE))).cast("string")
+
+    return PartitionedTable(folder / name, "bucket", bucket)
+
 
 def open_items_table(folder: Folder) -> PartitionedTable:
     """The open items that ``start_reconciliation`` maintains."""
-    return table_by_period(folder / "open_items")
+    return _by_order(folder, "open_items")
 
 
 def _movements(arrivals: DataFrame, rules: Rules) -> DataFrame:
@@ -37,24 +49,13 @@ def _movements(arrivals: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _reconcile_movements(
-    movements: DataFrame, customers: DataFrame, booked_tax: DataFrame, rules: Rules
-) -> DataFrame:
+def _open_items(sums: DataFrame, erp_orders: DataFrame, rules: Rules) -> DataFrame:
     is_booking = F.col("batch_label").isNull()
-    orders = (
-        movements.where(~is_booking)
-        .groupBy(*BATCH_ORDER)
-        .agg(*(total(name) for name in (*COMPONENTS, "grand_total")))
-    )
-    booked = (
-        movements.where(is_booking)
-        .groupBy("order_id")
-        .agg(total("paid"), total("refunded"))
-    )
-    known = reconcile.with_known_customer(orders, customers)
-    return reconcile.reconcile(known, booked, booked_tax, rules).select(
-        *BATCH_ORDER, "grand_total", *reconcile.OUTCOME
-    )
+    booked = sums.where(is_booking).select("order_id", "paid", "refunded")
+    orders = sums.where(~is_booking).drop("paid", "refunded").join(erp_orders, "order_id")
+    settled = reconcile.settle(orders.join(booked, "order_id", "left"), rules)
+    disagreeing = settled.where(F.col("tier") != EXACT)
+    return disagreeing.select(*BATCH_ORDER, "grand_total", *reconcile.OUTCOME)
 
 
 def start_reconciliation(
@@ -65,27 +66,34 @@ def start_reconciliation(
     folder: Folder,
     trigger: Trigger = CATCH_UP,
     rules: Rules = DEFAULT_RULES,
+    buckets: int | None = None,
 ) -> list[StreamingQuery]:
     """Keep ``open_items_table`` up to date from streams of raw statement lines and bookings.
 
-    ``order_customers`` and ``booked_tax``, the result of ``tax_totals``, do not change. They are
-    read on every delivery, so they should be stored tables.
+    The first start in a folder fixes the number of ``buckets``, by default that of the session's
+    shuffle partitions. It also stores ``order_customers`` and ``booked_tax``, the result of
+    ``tax_totals``, by bucket; they do not change afterwards.
     """
     arrivals = union_tables(
         typed_lines(statement).select(*BATCH_ORDER, "amount_description", "amount"),
         read_payment_amounts(erp_payments).select("memo", "doc_type", "amount"),
     )
-    table, history = open_items_table(folder), folder / "order_movements"
+    erp_orders, sums = _by_order(folder, "state/erp_orders"), _by_order(folder, "state/order_sums")
+    if not erp_orders.exists():
+        folder.write_note(_BUCKETS_NOTE, buckets or shuffle_tasks(folder.spark))
+        known = order_customers.where(F.col("customer_id").isNotNull()).select("order_id")
+        erp_orders.write(known.join(booked_tax, "order_id", "left"))
 
     def apply(rows: DataFrame, delivery: int) -> None:
-        added = save(_movements(rows, rules), history / f"delivery={delivery}")
-        stored = folder.spark.read.schema(added.schema).parquet(history.path)
-        # For a small delivery this filters at the scan, so the large tables are not shuffled.
-        touched = (
-            by_order.join(added.select("order_id"), "order_id", "left_semi")
-            for by_order in (stored, order_customers, booked_tax)
-        )
-        changes = save(_reconcile_movements(*touched, rules), table.folder / "_changes")
-        table.replace(changes.select(*BATCH_ORDER), changes.where(F.col("tier") != EXACT))
+        added = save(_movements(rows, rules), folder / "state/arriving")
+        scope = sums.partitions_of(added)
+        earlier = [sums.read(scope)] if sums.exists() else []
+        # A rewrite happens wholly or not at all, so one row tells that this delivery is a repeat.
+        if all(stored.where(F.col("as_of_delivery") == delivery).isEmpty() for stored in earlier):
+            both = union_tables(added, *earlier).groupBy(*BATCH_ORDER)
+            as_of = F.lit(delivery).cast("long").alias("as_of_delivery")
+            sums.rewrite(both.agg(*map(total, _SUMS), as_of), scope)
+        items = _open_items(sums.read(scope), erp_orders.read(scope), rules)
+        open_items_table(folder).write(items, scope)
 
     return [on_each_delivery(arrivals, folder, "open_items", trigger, apply)]

@@ -55,6 +55,7 @@ COMPONENTS = {
 PAYMENT = "Payment"
 CUSTOMER_REFUND = "Customer Refund"
 SALES_ORDER = "Sales Order"
+CASH_SALE = "Cash Sale"
 CREDIT_MEMO = "Credit Memo"
 
 # Ledger dimensions for amounts that belong to no single product.

@@ -201,11 +201,14 @@ def control_totals(lines: list[dict], *keys: str) -> list[dict]:
     ]
 
 
-def merge_statement_deliveries(tables: Tables) -> list[dict]:
+def _merged_statement(tables: Tables) -> list[dict]:
     stored = [row for row in tables["statement_lines"] if row["settlement_id"] != "settlement-id"]
     delivered = [row for row in consolidate_statements(tables) if row["batch_label"]]
-    merged = _merge(list(map(_typed_line, stored)), delivered, "settlement_id")
-    return control_totals(merged, "batch_label", "country", "settlement_id")
+    return _merge(list(map(_typed_line, stored)), delivered, "settlement_id")
+
+
+def merge_statement_deliveries(tables: Tables) -> list[dict]:
+    return control_totals(_merged_statement(tables), "batch_label", "country", "settlement_id")
 
 
 def _merged_orders(tables: Tables) -> list[dict]:
@@ -239,6 +242,11 @@ def with_deliveries_loaded(tables: Tables) -> Tables:
     return with_late_payments(tables) | {name: _as_input(rows) for name, rows in loaded.items()}
 
 
+def with_deliveries_merged(tables: Tables) -> Tables:
+    statement = _as_input(_merged_statement(tables))
+    return with_deliveries_loaded(tables) | {"statement_lines": statement}
+
+
 def allocate(orders: list[dict], bookings: list[dict]) -> list[dict]:
     """List every possible pair, and take them from the best down."""
     pairs = []

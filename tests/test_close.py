@@ -194,6 +194,21 @@ def test_a_loose_refund_goes_only_to_a_sole_claimant(inputs_of, orders, switched
     assert values(close.reconciliation, "delta") == [(delta,)] * len(orders)
 
 
+def test_closing_batches_one_by_one_equals_closing_them_together_with_every_option(inputs_of):
+    orders = (("A", "DE"), ("B", "US"))
+    lines = [line(o, "Principal", a, country) for o, country in orders for a in ("30", "-30")]
+    paid = [booking("A", "30"), booking("B", "30"), booking(None, "-30", customer_name="C1 Buyer")]
+    inputs = inputs_of(statement_lines=lines, erp_payments=paid, **customers_for("A", "B"))
+
+    def outcome(*batches: tuple[str, str]) -> list[tuple]:
+        close = Close(inputs, CloseOptions(batches or None, True, True, True, True))
+        orders = close.keep("enriched").reconciliation
+        return values(orders, "order_id", "refund_status", "credit", "delta")
+
+    expected = [("A", "ambiguous", "0.00", "-30.00"), ("B", "ambiguous", "0.00", "-30.00")]
+    assert outcome(GERMANY) + outcome(UNITED_STATES) == outcome() == expected
+
+
 def test_a_batch_that_lacks_no_refund_is_reported_with_the_shorter_labels(inputs_of):
     inputs = inputs_of(
         statement_lines=[line("A", "Principal", "0")],

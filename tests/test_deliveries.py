@@ -1,16 +1,21 @@
 """Loading files from folders, and merging deliveries repeatedly and out of order."""
 
+import csv
+import io
+from datetime import datetime, timezone
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from settlebook import Close, Inputs
+from settlebook import Close, Inputs, close_saved_statement
+from settlebook.jobs import closing, journals, loading
 from settlebook.jobs.context import statement_records
 from settlebook.operators.merges import CATALOGUE_VALUES
 from settlebook.plans import deliveries
 from settlebook.plans.late_payments import StoredReconciliation
-from settlebook.sources import delimited, statement_files
+from settlebook.sources import delimited, erp_exports, statement_files
 from settlebook.sources.statement_files import CONSOLIDATED_COLUMNS, consolidate
 from settlebook.sources.tables import PartitionedTable
 from tests.support import brute_force
@@ -35,6 +40,32 @@ def test_split_files_in_a_folder_give_the_same_lines(spark, awkward_dir, tmp_pat
     assert_same_rows(relative.select(*CONSOLIDATED_COLUMNS), expected)
 
 
+def delivered(path: str, day: int, *lines: str) -> dict:
+    content = "\n".join(lines).encode("iso-8859-15")
+    modified_at = datetime(2024, 5, day, tzinfo=timezone.utc)
+    return {"path": path, "modified_at": modified_at, "content": content}
+
+
+@pytest.mark.parametrize("source", ["table", "folder"])
+def test_an_export_in_many_blocks_gives_the_same_records(inputs_of, tmp_path, configure, source):
+    rng, text = Random(1), io.StringIO()
+    fields = ["", "€5", "a,b", '"', 'say "\n"', "\n\n", "one\r\ntwo\nthree", '"\n,"', "x" * 90]
+    titles = [["Report\nof May"], [], *[["", ""]] * 5, ["Memo", "Type", "Name"]]
+    csv.writer(text).writerows(titles + [rng.choices(fields, k=n % 5) for n in range(300)])
+    files = [delivered("payments_1.csv", 1, text.getvalue(), '5" disk,a,b', "\r", "last,,")]
+    inputs = inputs_of(erp_files=files)
+    if source == "table":
+        blocks = delimited.as_blocks(inputs["erp_files"], block_bytes=7)
+    else:
+        configure({"spark.sql.files.maxPartitionBytes": "700"})
+        unpack_files(files, tmp_path)
+        blocks = delimited.read_files(inputs.spark, str(tmp_path), "*.csv", block_lines=3)
+    assert blocks.count() > 200
+    expected = brute_force.export_records({"erp_files": files}, erp_exports.PAYMENTS)
+    records = erp_exports.PAYMENTS.parse(blocks).drop("path", "modified_at", "record")
+    assert_same_rows(records, expected)
+
+
 def test_an_earlier_consolidated_csv_is_read_under_a_given_batch(spark, tmp_path):
     text = 'settlement-id,sku,amount,note\n7,"€, Œ",-1.5,x\nsettlement-id,sku,amount,note\n'
     (tmp_path / "all.csv").write_bytes(text.encode("iso-8859-15"))
@@ -84,15 +115,79 @@ def test_order_exports_merge_alike_in_any_order(spark, awkward_dir, folder):
     assert_same_rows(merged.select("doc_id", "line_count", "amount"), expected)
 
 
-def test_applying_product_exports_to_their_own_result_changes_nothing(spark, awkward_dir, folder):
+def test_applying_the_same_product_exports_again_changes_nothing(spark, awkward_dir, folder):
     inputs = Inputs(spark, awkward_dir)
     first = deliveries.load_products(inputs["products"], inputs["erp_files"], folder)
     before = values(first, "sku", *CATALOGUE_VALUES)
-    second = deliveries.load_products(first, inputs["erp_files"], folder)
+    second = deliveries.load_products(inputs["products"], inputs["erp_files"], folder)
     assert values(second, "sku", *CATALOGUE_VALUES) == before
     assert set(values(second, "action")) == {("unchanged",)}
 
 
+@pytest.mark.parametrize("days", [(1, 2), (2, 1)])
+def test_two_deliveries_of_lookups_both_survive_in_either_order(spark, inputs_of, folder, days):
+    stored = {"products": [{"sku": "S0"}], "customer_ids": [{"customer_code": "S0"}]}
+    for day in days:
+        records = (f"S{day},own", f"shared,of day {day}", *["S0,changed"] * (day == 1))
+        files = [
+            delivered(f"products_{day}.csv", day, "Feed Name,BRAND", *records),
+            delivered(f"customers_{day}.csv", day, "ID,Internal ID", *records),
+        ]
+        data_dir = inputs_of(erp_files=files, **stored).data_dir
+        products = loading.refresh_product_catalogue(spark, data_dir, folder.path)
+        customers = loading.refresh_customer_ids(spark, data_dir, folder.path)
+    expected = [("S0", "changed"), ("S1", "own"), ("S2", "own"), ("shared", "of day 2")]
+    assert values(products, "sku", "brand") == expected
+    assert values(customers, "customer_code", "customer_id") == expected
+
+
+def statement_file(month: str, *lines: str, name: str = "1.txt") -> dict:
+    header = "settlement-id\ttotal-amount\tcurrency\tsku"
+    return delivered(f"Marketplace {month} - 2024/DE/Data/{name}", 1, header, *lines)
+
+
+def test_a_second_delivery_keeps_the_first_and_both_close_again(spark, inputs_of, folder):
+    for month in ("04", "05"):
+        inputs = inputs_of(statement_files=[statement_file(month, f"7\t{month},50\tEUR")])
+        closed = closing.close_from_files(spark, inputs.data_dir, folder.path)
+        assert values(closed, "batch_label") == [(f"Marketplace {month}.2024DE",)]
+
+    Path(inputs.data_dir, "statement_files.parquet").unlink()
+    saved = folder / "consolidated_statement"
+    files = sorted(Path(saved.path).rglob("*"))
+    closed = close_saved_statement(Inputs(spark, inputs.data_dir), saved.path, folder.path)
+    assert values(closed, "payout", "currency") == [("4.50", "EUR"), ("5.50", "EUR")]
+    assert sorted(Path(saved.path).rglob("*")) == files
+
+
+def test_a_statement_saved_as_csv_comes_back_unchanged(inputs_of, folder):
+    texts = [" a ", 'x,"y"', '"', '""', "€Œ", "", "\\", "a\rb", "#", "\x00", "null"]
+    april = statement_file("04", *(f"{text}\t-0,01\t{text}\t{text}" for text in texts))
+    may, draft = statement_file("05", "7\tnone"), statement_file("05", "8", name="draft.txt")
+
+    def records(*files: dict):
+        return statement_records(inputs_of(statement_files=list(files)))
+
+    for file in (draft, april, may):
+        deliveries.save_statement_as_csv(records(file), folder)
+    assert_same_rows(deliveries.read_saved_statement(folder), consolidate(records(april, may)))
+
+
+def test_a_late_payment_adjusts_the_posted_journal_once(spark, inputs_of, folder):
+    def adjust(*exports: dict) -> list[tuple]:
+        data_dir = inputs_of(**golden_tables(), erp_files=list(exports)).data_dir
+        journals.adjust_posted_journals(spark, data_dir, folder.path)
+        written = PartitionedTable(folder / "adjustments/JE1").read()
+        return values(written, "account_id", "customer_id", "debit", "credit")
+
+    assert adjust() == []
+    posted = sorted(Path(folder.path).glob("posted_journals/*/*"))
+    for _ in range(2):
+        entries = adjust(payment_export(1, "O4,Payment,70.00"))
+        assert entries == [("241", "904", "0.00", "70.00"), ("599", None, "70.00", "0.00")]
+    assert sorted(Path(folder.path).glob("posted_journals/*/*")) == posted
+
+
 def payment_export(number: int, *records: str) -> dict:
     text = "\n".join([*["title"] * 6, "Memo,Type,Amount (Foreign Currency)", *records])
     return {"path": f"payments_{number}.csv", "content": text.encode()}
@@ -100,6 +195,7 @@ def payment_export(number: int, *records: str) -> dict:
 
 def test_late_payments_count_once_even_across_a_stop(spark, folder, tmp_path, monkeypatch):
     exports = [payment_export(1, "O4,Payment,30.00"), payment_export(2, "O4,Payment,40.00")]
+    exports += [payment_export(3, "O4,Payment,1,000.00"), payment_export(4)]
     tables = golden_tables() | {"erp_files": exports}
     close = Close(Inputs(spark, write_tables(tmp_path / "before", tables)))
     files = close.inputs["erp_files"]
@@ -124,5 +220,7 @@ def test_late_payments_count_once_even_across_a_stop(spark, folder, tmp_path, mo
     ), (stored.journal, "payment_journal"):
         expected = sql_rows(after, name)
         assert_same_rows(table.read().select(*expected[0]), expected)
-    assert values(stored.applied_files()) == [("payments_1.csv",), ("payments_2.csv",)]
+    assert values(stored.applied_files()) == [(export["path"],) for export in exports]
+    quarantined = spark.read.parquet((folder / "quarantine/payments").path)
+    assert values(quarantined) == [("payments_3.csv", 1, "overlong", "O4,Payment,1,000.00")]
     assert sorted(Path(folder.path).glob("*/*_US/part-*")) == american_files

@@ -128,7 +128,8 @@ def test_only_the_settlements_that_were_made_odd_are_flagged(spark, inputs_of):
         lines += [part | {"settlement_id": str(number)} for part in parts]
     lines.append(line(None, None, None, "SE", settlement_id="no amounts"))
     flags = learning.flag_unusual_settlements(spark, inputs_of(statement_lines=lines).data_dir)
-    assert flags.count() == 31
+    compared_with = flags.where("country = 'DE'").select("compared_with").distinct()
+    assert flags.count() == 31 and values(compared_with) == [("own_country",)]
     assert values(flags.where("unusual"), "settlement_id", "measure") == [
         ("3", "refund_share"),
         ("7", "other_share"),

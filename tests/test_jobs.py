@@ -6,6 +6,7 @@ from importlib.resources import files
 import pytest
 
 from settlebook.jobs.catalog import JOBS
+from settlebook.plans.adjustments import POSITION
 from settlebook.sources import erp_exports
 from settlebook.terms import BATCH
 from tests.support import brute_force
@@ -63,6 +64,33 @@ def test_closing_from_files_equals_closing_the_loaded_tables(spark, data_dir, tm
     assert_same_rows(JOBS["close_from_files"](spark, data_dir), sql_rows(loaded, "close_period"))
 
 
+def test_closing_the_saved_statement_equals_closing_the_loaded_tables(spark, awkward_dir, tmp_path):
+    tables = brute_force.with_deliveries_loaded(read_tables(awkward_dir))
+    lines = brute_force.group(tables["statement_lines"], *BATCH)
+    expected = [
+        row | {"saved_lines": len(lines[row["batch_label"], row["country"]])}
+        for row in sql_rows(write_tables(tmp_path, tables), "close_period")
+    ]
+    assert_same_rows(JOBS["close_from_saved_statement"](spark, awkward_dir), expected)
+
+
+def test_adjustments_lead_from_the_posted_journals_to_the_restated(spark, data_dir, tmp_path):
+    restated = write_tables(tmp_path, brute_force.with_deliveries_merged(read_tables(data_dir)))
+    versions = {"posted": data_dir, "restated": restated}
+    lines = [
+        row | dict.fromkeys(versions) | {version: row["debit"] - row["credit"]}
+        for version, folder in versions.items()
+        for row in sql_rows(folder, "journal_lines")
+    ]
+    expected = []
+    for rows in brute_force.group(lines, *POSITION).values():
+        old, new = (brute_force.total(rows, version) for version in versions)
+        entry = {"debit": max(new - old, 0), "credit": max(old - new, 0)}
+        expected += [rows[0] | entry | {"posted": old, "restated": new}] * (old != new)
+    assert expected
+    assert_same_rows(JOBS["adjust_posted_journals"](spark, data_dir), expected)
+
+
 def test_both_options_equal_correcting_the_close_of_a_cleaned_statement(spark, data_dir, tmp_path):
     tables = read_tables(data_dir)
     cleaning = {row["row_seq"]: row for row in sql_rows(data_dir, "clean_statement_skus")}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from settlebook import Close, Inputs
 from settlebook.sources import import_files, scratch, tables
+from settlebook.sources.csv_files import CsvOutput, join_parts, read_csv_files, write_csv_files
 from settlebook.sources.tables import PartitionedTable
 from tests.support.awkward import BATCHES
 from tests.support.tables import assert_same_rows, values
@@ -23,6 +24,10 @@ def data_files(folder, pattern: str = "**") -> list[Path]:
     return sorted(Path(folder.path).glob(f"{pattern}/part-*"))
 
 
+def csv_files(folder, pattern: str = "**") -> list[Path]:
+    return sorted(Path(folder.path).glob(f"{pattern}/*.csv"))
+
+
 def records(file: Path) -> list[list[str]]:
     with file.open(newline="") as text:
         return list(csv.reader(text))
@@ -44,7 +49,7 @@ def test_a_write_replaces_only_its_scope(spark, folder, monkeypatch, small_input
     table.write(numbers(spark, DE=[4]), {"M 04.2024_DE", "M 04.2024_FR"})
     assert values(table.read(), "country", "n") == [("DE", 4), ("US", 3)]
     assert values(spark.read.parquet(folder.path), "n") == [(3,), (4,)]
-    assert data_files(folder, "*_US") == untouched
+    assert data_files(folder, "*_US") == untouched and not data_files(folder, "*_FR")
 
 
 def test_a_file_that_someone_put_beside_an_output_is_not_overwritten(spark, folder):
@@ -87,14 +92,53 @@ def test_a_large_batch_is_written_by_several_tasks(spark, folder, configure):
     assert len(data_files(folder, "*_US")) > 4
 
 
-def test_a_batch_is_one_sorted_file_unless_it_is_too_long(spark, folder):
-    rows = numbers(spark, DE=list(range(99, -1, -1)), US=list(range(999, -1, -1))).repartition(5)
-    import_files.write_batch_files(rows, folder, {"n": "No."}, ["n"], max_lines=100)
-    (german,) = data_files(folder, "*_DE")
-    assert records(german) == [["No."], *([str(n)] for n in range(100))]
-    parts = [records(file)[1:] for file in data_files(folder, "*_US")]
-    assert max(map(len, parts)) <= 100
-    assert [int(n) for part in parts for (n,) in part] == list(range(1000))
+def test_a_batch_that_many_tasks_write_is_one_ordered_file(spark, folder, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "70"})
+    rows = numbers(spark, DE=[7], US=list(range(999, -1, -1))).repartition(5)
+    outputs = [CsvOutput("up", rows, {"n": "No."}, ["n"])]
+    outputs.append(CsvOutput("down", rows.where("n > 7"), {"n": "No."}, [-F.col("n")]))
+    write_csv_files(folder, outputs)
+    written = {f"{f.parent.name}/{f.name}": records(f) for f in Path(folder.path).glob("batch=*/*")}
+    assert written == {
+        "batch=M 04.2024_DE/up M 04.2024.csv": [["No."], ["7"]],
+        "batch=M 04.2024_US/up M 04.2024.csv": [["No."], *([str(n)] for n in range(1000))],
+        "batch=M 04.2024_US/down M 04.2024.csv": [["No."], *([str(n)] for n in range(999, 7, -1))],
+    }
+
+
+def test_a_rerun_leaves_no_stale_csv_file_and_spares_those_of_others(spark, folder):
+    def write(name: str, scope=None, **rows) -> list[str]:
+        write_csv_files(folder, [CsvOutput(name, numbers(spark, **rows), {"n": "n"}, ["n"])], scope)
+        return [f"{file.parent.name[-2:]} {file.name}" for file in csv_files(folder)]
+
+    write("old", DE=[1], FR=[2], US=[3])
+    scope = {"M 04.2024_DE", "M 04.2024_FR"}
+    assert write("new", scope, DE=[1]) == ["DE new M 04.2024.csv", "US old M 04.2024.csv"]
+    assert not data_files(folder)
+    Path(folder.path, "batch=M 04.2024_DE/new M 04.2024 checked.csv").touch()
+    with pytest.raises(FileExistsError, match="checked.csv"):
+        write("new", DE=[1])
+
+
+def test_any_text_survives_a_csv_file(spark, folder):
+    texts = [" a ", 'say "hi", twice', "two\nlines\r\n", "\r", "\\", "€😀", None, '"']
+    rows = [("M/ü", "DE", n, text) for n, text in enumerate(texts, 1)]
+    table = spark.createDataFrame(rows, "batch_label string, country string, n long, text string")
+    write_csv_files(folder, [CsvOutput("notes", table, {"n": "No.", "text": "Text"}, ["n"])])
+    (file,) = csv_files(folder)
+    assert file.name == "notes M__.csv"
+    assert [text or None for _, text in records(file)[1:]] == texts
+    read = read_csv_files(folder, {"text": "Text"}, table.limit(1))
+    assert values(read.drop("file_name")) == rows
+
+
+def test_joining_parts_can_be_repeated_after_a_lost_task(tmp_path):
+    files = [{"name": "all.csv", "header": "n", "size": 4}]
+    for parts in ({99999: "1\n", 100000: "2\n"}, {100000: "2\n"}):
+        for number, text in parts.items():
+            (tmp_path / f"part-{number}-x.c000.txt").write_text(text)
+        join_parts(str(tmp_path), files)
+        assert [file.read_text() for file in tmp_path.iterdir()] == ["n\n1\n2\n"]
 
 
 @pytest.fixture(scope="module")
@@ -102,15 +146,15 @@ def close(spark, golden_dir) -> Close:
     return Close(Inputs(spark, golden_dir)).keep_journal_sources().keep("stamped_journals")
 
 
-def export(close, lines, folder, **options):
+def export(close, lines, folder):
     for journal in ("JE1", "JE2"):
-        import_files.write_journal(lines, journal, folder, **options)
+        import_files.write_journal(lines, journal, folder)
     return import_files.read_journals(folder, close.payouts)
 
 
 def test_a_journal_file_has_the_import_layout(close, folder):
     export(close, close.stamped_journals, folder)
-    (file,) = data_files(folder, "JE1/*_DE")
+    (file,) = csv_files(folder, "JE1/*_DE")
     header, _, first_sale, *_ = file.read_text().splitlines()
     assert header == (
         "External ID,Account,Internal ID,DR,CR,Name,Memo,Department,Product,Brand,Technology,"
@@ -128,15 +172,16 @@ def test_an_unbalanced_journal_is_marked_until_a_rerun_balances_it(close, folder
     assert values(exported.where("NOT balanced").select("country", "journal").distinct()) == [
         ("DE", "JE2")
     ]
-    assert sum("_UNBALANCED" in file.name for file in data_files(folder)) == 1
+    marked = [file.name for file in csv_files(folder) if "_UNBALANCED" in file.name]
+    assert marked == ["journal_entry2 Marketplace 04.2024DE_UNBALANCED.csv"]
 
     export(close, close.stamped_journals, folder)
-    assert ["_UNBALANCED" in file.name for file in data_files(folder)] == [False] * 4
+    assert ["_UNBALANCED" in file.name for file in csv_files(folder)] == [False] * 4
 
 
-def test_line_numbers_run_on_through_the_files_of_a_long_journal(close, folder):
-    exported = export(close, close.stamped_journals, folder, max_lines=2)
-    german = import_files.with_line_numbers(exported).where("country = 'DE' AND journal = 'JE1'")
+def test_line_numbers_run_on_through_the_splits_of_a_journal(close, folder, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "0"})
+    german = export(close, close.stamped_journals, folder).where("country = 'DE' AND journal = 'JE1'")
     accounts = ["117", *["241"] * 5, "599", "599", "742"]
     assert values(german, "line_no", "account_id") == list(enumerate(accounts, 1))
 
@@ -146,7 +191,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077", "k8s://localhost"])
+@pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -8,16 +8,18 @@ from settlebook import CloseOptions, Inputs, run_close
 from settlebook.plans.reports import report_manifest
 from settlebook.plans.run import CLOSE_INPUTS, CloseRun, Progress
 from settlebook.sources.inputs import InputError
+from settlebook.sources.tables import table_by_period
 from tests.support.golden import GERMANY
 from tests.support.tables import assert_same_rows, read_tables, sql_rows, values, write_tables
 
 
-def files_in(folder, pattern: str = "**/part-*") -> dict[Path, int]:
-    return {file: file.stat().st_mtime_ns for file in Path(folder.path).glob(pattern)}
+def files_in(folder, pattern: str = "**/[!._]*.*") -> dict[Path, int]:
+    files = filter(Path.is_file, Path(folder.path).glob(pattern))
+    return {file: file.stat().st_mtime_ns for file in files}
 
 
 def lines_in(folder, place: str) -> list[str]:
-    files = sorted(files_in(folder, f"{place}/*/part-*"))
+    files = sorted(files_in(folder, f"{place}/*/*.csv"))
     return [text for file in files for text in file.read_text().splitlines()]
 
 
@@ -46,7 +48,7 @@ def test_a_rerun_replaces_only_the_outputs_of_its_batches(spark, golden_dir, fol
         "110,O10,-35.00,0.00,0.00,-35.00",
     ]
     assert not files_in(folder, "reports/red_deltas/*_US/*")
-    american_files = files_in(folder, "**/*_US/part-*")
+    american_files = files_in(folder, "**/*_US/*")
 
     tables = read_tables(golden_dir)
     tables["statement_lines"] = [
@@ -58,9 +60,13 @@ def test_a_rerun_replaces_only_the_outputs_of_its_batches(spark, golden_dir, fol
     summary = run_close(Inputs(spark, amended), folder.path, CloseOptions(batches=(GERMANY,)))
     assert values(summary, "country", "order_count", "red_orders") == [("DE", 1, 0)]
     assert_outputs_match(spark, folder, amended)
-    assert lines_in(folder, "returns/upload")[1:] == []
-    assert spark.read.parquet((folder / "audits/missing_skus").path).isEmpty()
-    assert files_in(folder, "**/*_US/part-*") == american_files
+    assert lines_in(folder, "returns/upload") == []
+    assert not files_in(folder, "reports/red_deltas/*/part-*")
+    assert table_by_period(folder / "audits/missing_skus").read().isEmpty()
+    counts = spark.read.parquet((folder / "audits/table_counts").path)
+    sizes = values(counts.where("table_name LIKE '%statement'"), "country", "row_count")
+    assert sizes == [("DE", 6)] * 2 + [("US", 9)] * 2
+    assert files_in(folder, "**/*_US/*") == american_files
 
 
 def test_a_stopped_close_resumes_without_the_statement(spark, golden_dir, folder):
@@ -114,6 +120,19 @@ def test_a_close_cannot_be_resumed_with_other_options(spark, golden_dir, folder)
         CloseRun(Inputs(spark, golden_dir), folder.path, CloseOptions(correct=True), resume=True)
 
 
+def test_a_close_cannot_be_resumed_on_changed_inputs(spark, golden_dir, folder, tmp_path):
+    tables = read_tables(golden_dir)
+    inputs = Inputs(spark, write_tables(tmp_path / "tables", tables))
+    CloseRun(inputs.replacing(products=inputs["products"]), folder.path).compute()
+
+    tables["statement_lines"][1]["amount"] = "999.00"
+    amended = Path(write_tables(tmp_path / "amended", tables), "statement_lines.parquet")
+    Path(inputs.data_dir, amended.name).write_bytes(amended.read_bytes())
+    changed = inputs.replacing(products=inputs["products"].limit(1))
+    with pytest.raises(InputError, match="have changed: statement_lines, products$"):
+        run_close(changed, folder.path, resume=True)
+
+
 def test_missing_input_columns_stop_the_close(spark, golden_dir, folder):
     inputs = Inputs(spark, golden_dir)
     with pytest.raises(InputError, match="products.brand, products.product_type"):

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook import Close, CloseOptions, Inputs
-from settlebook.analytics.settlements import duplicate_files, reserve_rollforward
+from settlebook.analytics.double_loads import duplicate_files
+from settlebook.analytics.settlements import reserve_rollforward
 from settlebook.analytics.variances import top_customers
 from settlebook.operators.keyed import first_per_key, look_up
 from settlebook.operators.ordered import LEVEL_BITS, with_previous_position, with_running_total
@@ -70,11 +71,21 @@ def test_the_close_uses_only_equi_joins_and_aggregates(spark, golden_dir, config
     assert not re.findall("Cartesian|NestedLoop|Python|Window|BroadcastExchange", plan)
 
 
+def test_customers_and_products_are_not_joined_again_once_they_are_on_the_lines(spark, golden_dir):
+    close = Close(Inputs(spark, golden_dir)).keep("enriched")
+    for name in ("order_components", "item_fees", "clawbacks", "unmatched_principals"):
+        table = getattr(close, name)
+        assert sorted(table.inputFiles()) == sorted(close.enriched.inputFiles())
+        assert_same_rows(table, getattr(Close(close.inputs), name))
+
+
 def test_hundreds_of_copies_of_a_file_are_each_paired_once(inputs_of):
     lines = [line("A", "Principal", a, file_name=f"{n}.txt") for n in range(300) for a in "112"]
+    lines.insert(30, line("A", "Principal", "1", file_name="part.txt"))
     pairs = duplicate_files(inputs_of(statement_lines=lines)["statement_lines"])
     kinds = pairs.groupBy("shared_lines", "shared_amount", "relation").count()
-    assert values(kinds) == [(3, "4.00", "identical", 300 * 299 // 2)]
+    assert values(kinds) == [(1, "1.00", "contained", 300), (3, "4.00", "identical", 300 * 299 // 2)]
+    assert pairs.where("later_file = 'part.txt'").count() == 10
 
 
 def test_filters_and_columns_reach_the_scan(spark, golden_dir, capsys):

@@ -95,6 +95,27 @@ def test_copies_are_dropped_but_repeated_charges_are_not(deliver, folder, failin
     assert values(intake.distinct_settlements(folder), "line_count", "amount") == [(2, "-4.00")]
 
 
+def spoil(files) -> int:
+    """Made up for the tests: overwrite Parquet files, so that reading any of them fails."""
+    return len([file.write_bytes(b"not Parquet") for file in files])
+
+
+def test_a_late_delivery_reads_only_its_batch_and_the_result_closes(inputs_of, deliver, folder):
+    def take_in(*rows: dict) -> None:
+        wait_for(intake.start_deduplication(deliver("statement_lines", *rows), folder))
+
+    sale = line("A", "Principal", "50")
+    take_in(sale, line("B", "Principal", "9", "US"))
+    assert spoil(Path(folder.path).glob("distinct_lines/*_US/*/part-*"))
+    take_in(sale | {"file_name": "2.txt"}, line("A", "Tax", "4", file_name="2.txt", line_no=2))
+
+    kept = intake.distinct_lines(folder, {"Marketplace 04.2024DE_DE"})
+    assert values(kept, "file_name", "amount") == [("1.txt", "50"), ("2.txt", "4")]
+    inputs = inputs_of(**customers_for("A")).replacing(statement_lines=kept)
+    inputs.validate("statement_lines")
+    assert values(Close(inputs).reconciliation, "order_id", "delta") == [("A", "54.00")]
+
+
 def test_fee_accruals_stay_current(spark, golden_dir, deliver, folder, failing_once_written):
     inputs = Inputs(spark, golden_dir)
 
@@ -143,3 +164,21 @@ def test_open_items_follow_lines_and_bookings(inputs_of, deliver, folder, failin
     with failing_once_written():
         after([line("B", "Principal", "-70")], [])
     assert after([], [booking("B", "-35")]) == [("B", "-5.00")]
+
+
+def test_a_late_booking_reads_only_the_bucket_of_its_order(inputs_of, deliver, folder):
+    others = [f"O{number}" for number in range(30)]
+    erp = Close(inputs_of(**customers_for("A", *others)))
+
+    def take_in(lines: list[dict], bookings: list[dict]) -> None:
+        streams = deliver("statement_lines", *lines), deliver("erp_payments", *bookings)
+        lookups = erp.order_customers, erp.booked_tax
+        wait_for(open_items.start_reconciliation(*streams, *lookups, folder, buckets=4))
+
+    take_in([line(order_id, "Principal", "50") for order_id in ["A", *others]], [])
+    table = open_items.open_items_table(folder)
+    (own,) = table.partitions_of(table.read().where("order_id = 'A'"))
+    assert spoil(Path(folder.path).glob(f"**/bucket=[!{own}]/part-*")) == 9
+    take_in([], [booking("A", "20")])
+    assert values(table.read({own}).where("order_id = 'A'"), "delta") == [("30.00",)]
+    assert len(list(Path(folder.path).glob(f"state/order_sums/bucket={own}/part-*"))) == 1
