@@ -45,6 +45,15 @@ SCHEMAS = {
 }
 
 
+def _stored_at(rows: DataFrame) -> list[str]:
+    """The files or folders of which a table is the plain scan; none if it is anything else."""
+    plan = rows._jdf.queryExecution().analyzed()
+    is_scan = plan.nodeName() == "LogicalRelation"
+    if not is_scan or plan.relation().getClass().getSimpleName() != "HadoopFsRelation":
+        return []
+    return plan.relation().location().rootPaths().mkString("\n").splitlines()
+
+
 class InputError(ValueError):
     """An input table is absent or lacks columns."""
 
@@ -100,14 +109,15 @@ class Inputs:
     def marks(self, *names: str) -> dict[str, int]:
         """For each of these tables that is present, a number that changes when the table does.
 
-        A table in the folder is known by the paths, sizes and times of its files, which are not
-        opened. A given DataFrame is known by its rows.
+        A stored table is known by the paths, sizes and times of its files, which are not opened.
+        Any other DataFrame is known by its rows.
         """
 
         def hashes(name: str) -> DataFrame:
-            if (rows := self._given.get(name)) is None:
+            rows = self[name]
+            if paths := _stored_at(rows):
                 reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-                rows = reader.load(self._path(name)).drop("content")
+                rows = reader.load(paths).drop("content")
             digest = F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})).cast("decimal(20)")
             return rows.select(F.lit(name).alias("name"), digest.alias("digest"))
 

@@ -13,8 +13,8 @@ from tests.support.golden import GERMANY
 from tests.support.tables import assert_same_rows, read_tables, sql_rows, values, write_tables
 
 
-def files_in(folder, pattern: str = "**/[!._]*.*") -> dict[Path, int]:
-    files = filter(Path.is_file, Path(folder.path).glob(pattern))
+def files_in(folder, pattern: str = "**/*") -> dict[Path, int]:
+    files = (f for f in Path(folder.path).glob(pattern) if f.suffix in (".csv", ".parquet"))
     return {file: file.stat().st_mtime_ns for file in files}
 
 
