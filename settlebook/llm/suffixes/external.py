@@ -39,6 +39,11 @@ class Workspace:
             return np.zeros(length, dtype)
         return _mapped(length, dtype)
 
+    @staticmethod
+    def sink(length: int, dtype: np.dtype) -> np.ndarray:
+        """An array for values that nobody needs. All its items share one place."""
+        return np.ndarray(length, dtype, np.zeros(1, dtype), strides=(0,))
+
     def concatenate(self, parts: Iterable[np.ndarray], dtype: np.dtype) -> np.ndarray:
         """Join a stream of arrays, mapped from a file if the result is large."""
         with self.spool() as file:
@@ -95,6 +100,9 @@ class SuffixQueue:
         self._resident: list[Suffixes] = []
         self.nothing = Suffixes(*np.zeros((3, 0), dtype))
 
+    def __len__(self) -> int:
+        return sum(run.size for run in self._spilled + self._resident)
+
     def push(self, suffixes: Suffixes) -> None:
         run = Suffixes(*(column.astype(self._dtype, copy=False) for column in suffixes))
         self._resident.append(run.by_symbol())

@@ -13,7 +13,7 @@ at random through mapped files, so a shard beyond the page cache wants a solid-s
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -61,22 +61,28 @@ def _valleys(text: np.ndarray, space: Workspace) -> Iterator[np.ndarray]:
 
 
 def _induce(
-    text: np.ndarray, counts: np.ndarray, seeds: Iterable[Sorted], space: Workspace, with_lcp: bool
+    text: np.ndarray, counts: np.ndarray, seeds: Iterator[Sorted], space: Workspace, exact: bool
 ) -> Sorted:
-    """Sort all suffixes as far as the order of the valleys in ``seeds`` decides."""
+    """Sort all suffixes from the valleys in ``seeds``.
+
+    If these are ``exact``, in order and with their common prefixes, so is the result. Otherwise
+    suffixes are sorted only as far as their next valley, and get no common prefixes.
+    """
     size = len(text)
-    order, lcp = space.zeros(size, counts.dtype), space.zeros(size + 1, counts.dtype)
+    order = space.zeros(size, counts.dtype)
+    lcp = space.zeros(size + 1, counts.dtype) if exact else space.sink(size + 1, counts.dtype)
     filled = 0
-    for block, is_seed in Sweep(text, counts, space, True, with_lcp).run(seeds):
+    for block, is_seed in Sweep(text, counts, space, True, exact).run(seeds, in_order=exact):
         rows = np.flatnonzero(~is_seed)
         place = slice(filled, filled + len(rows))
         order[place], lcp[place], filled = block.position[rows], block.lcp[rows], place.stop
 
-    # Going down, a suffix comes after the next greater one, and so carries that one's prefix.
+    # Going down, a suffix comes after the next greater one, and so carries that one's prefix. The
+    # result grows from the end of the same arrays, and reaches a seed only after it has been read.
     falling, carried = order[:filled][::-1], lcp[1 : filled + 1][::-1]
-    seeds = ((falling[chunk].copy(), carried[chunk].copy()) for chunk in chunks(filled, space.block))
+    seeds = ((falling[part].copy(), carried[part].copy()) for part in chunks(filled, space.block))
     done = 0
-    for block, _ in Sweep(text, counts, space, False, with_lcp).run(seeds):
+    for block, _ in Sweep(text, counts, space, False, exact).run(seeds, in_order=True):
         place = slice(done, done + block.size)
         order[::-1][place], lcp[::-1][place], done = block.position, block.lcp, place.stop
     # The final 0 was induced as the symbol before the first one, at position -1.
@@ -119,4 +125,5 @@ def _sorted_valleys(
     for chunk in chunks(len(order) - 1, space.block):
         earlier, later, shared = order[chunk], order[1:][chunk], shared_names[1:][chunk]
         starts, parting = valleys.take(later), valleys.take(later + shared)
-        yield starts, parting - starts + common_prefix(text, valleys.take(earlier + shared), parting)
+        beyond = common_prefix(text, valleys.take(earlier + shared), parting)
+        yield starts, parting - starts + beyond

@@ -12,7 +12,7 @@ block. Predecessors that belong in those same buckets skip the queue and are pla
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -101,23 +101,32 @@ class Sweep:
         self._least_after_step = np.zeros(1, dtype)
 
     def run(
-        self, seeds: Iterable[tuple[np.ndarray, np.ndarray]]
+        self, seeds: Iterator[tuple[np.ndarray, np.ndarray]], in_order: bool
     ) -> Iterator[tuple[Suffixes, np.ndarray]]:
-        """From (positions, common prefixes) of the seeds, yield (suffixes, which are seeds)."""
-        for position, lcp in seeds:
-            self._seeds.push(Suffixes(self._symbols(position), position, lcp))
+        """From (positions, common prefixes) of the seeds, yield (suffixes, which are seeds).
+
+        Seeds that come ``in_order`` are read only a block ahead, so they never go to disk.
+        """
+
+        def pop_seeds(below: int) -> Suffixes:
+            while not (in_order and len(self._seeds) >= self._space.block):
+                if (more := next(seeds, None)) is None:
+                    break
+                self._seeds.push(Suffixes(self._symbols(more[0]), *more))
+            return self._seeds.pop(below)
+
         starts, nothing, low = self._bucket_starts, self._queue.nothing, 0
         while low < self._alphabet:
             high = int(starts.searchsorted(starts[low] + self._space.block, "right")) - 1
             if high > low:
-                queued, seeded = self._queue.pop(high), self._seeds.pop(high)
+                queued, seeded = self._queue.pop(high), pop_seeds(high)
                 if queued.size or seeded.size:
                     yield self._step(queued, seeded, high)
             else:
                 high = low + 1
                 while (queued := self._queue.pop(high)).size:
                     yield self._step(queued, nothing, low)
-                while (seeded := self._seeds.pop(high)).size:
+                while (seeded := pop_seeds(high)).size:
                     yield self._step(nothing, seeded, low)
             low = high
 
