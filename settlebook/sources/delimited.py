@@ -196,17 +196,13 @@ def parse_files(
     """One row per record after each file's header, from files or their blocks.
 
     A row has path, modified_at, the columns that ``of_path`` derives from the path, record_no (from
-    1), record (its text), the fields in ``columns``, and overlong. A stream cannot sort its blocks,
-    so there each file stays in one piece.
+    1), record (its text), the fields in ``columns``, and overlong.
     """
     records = dialect.records_of(F.col("content"))
-    if files.isStreaming:
-        placed = files.withColumns({"before": F.lit(0), "header": F.get(records, title_records)})
-    else:
-        blocks = as_blocks(files).repartition(shuffle_tasks(files.sparkSession), "path", "block")
-        if dialect.has_quotes:
-            blocks = _between_records(blocks, dialect)
-        placed = blocks.join(_places_in_file(blocks, records, title_records), ["path", "block"])
+    blocks = as_blocks(files).repartition(shuffle_tasks(files.sparkSession), "path", "block")
+    if dialect.has_quotes:
+        blocks = _between_records(blocks, dialect)
+    placed = blocks.join(_places_in_file(blocks, records, title_records), ["path", "block"])
     record_no = F.col("record_no").cast("long") + F.col("before") - title_records
     numbered = (
         with_layout(placed.withColumns(dict(of_path or {})), dialect, columns)

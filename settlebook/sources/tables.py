@@ -42,7 +42,7 @@ def save(rows: DataFrame, folder: Folder) -> DataFrame:
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def _clustered(rows: DataFrame, column: str) -> DataFrame:
+def clustered(rows: DataFrame, column: str) -> DataFrame:
     """Arrange rows so that a small partition makes one file and a large one is shared by tasks.
 
     Rebalancing does that, but would leave all files of a small table to a single task.
@@ -136,7 +136,7 @@ class PartitionedTable:
         return rows.write.format(self._FORMAT).options(**self._OPTIONS)
 
     def _overwrite(self, rows: DataFrame, scope: Scope) -> None:
-        placed = _clustered(rows.withColumn(self.column, self._value()), self.column)
+        placed = clustered(rows.withColumn(self.column, self._value()), self.column)
         overwrite_partitions(placed, self.folder, self.column, scope, self._writer)
         if self.folder.read_note(self._SCHEMA_NOTE) != rows.schema.jsonValue():
             self.folder.write_note(self._SCHEMA_NOTE, rows.schema.jsonValue())

@@ -8,7 +8,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from settlebook.functions.names import batch_folder
 from settlebook.sources import delimited
 from settlebook.sources.folders import Folder
 from settlebook.sources.inputs import SCHEMAS
@@ -48,16 +47,9 @@ def _writer(rows: DataFrame, folder: Folder, name: str, trigger: Trigger) -> Dat
     return rows.writeStream.option("checkpointLocation", checkpoint.path).trigger(**trigger)
 
 
-def append_to(
-    rows: DataFrame, folder: Folder, name: str, trigger: Trigger, by_batch: bool = False
-) -> StreamingQuery:
+def append_to(rows: DataFrame, folder: Folder, name: str, trigger: Trigger) -> StreamingQuery:
     """Append each row exactly once to the Parquet table ``<folder>/<name>``."""
-    if by_batch:
-        placed = rows.withColumn("batch", batch_folder())
-        writer = _writer(placed, folder, name, trigger).partitionBy("batch")
-    else:
-        writer = _writer(rows, folder, name, trigger)
-    return writer.start((folder / name).path, format="parquet")
+    return _writer(rows, folder, name, trigger).start((folder / name).path, format="parquet")
 
 
 def on_each_delivery(

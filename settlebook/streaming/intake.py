@@ -17,8 +17,8 @@ from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.sources import delimited, statement_files
 from settlebook.sources.folders import Folder
 from settlebook.sources.inputs import SCHEMAS
-from settlebook.sources.tables import PartitionedTable, Scope, partition_folders, save
-from settlebook.streaming.common import CATCH_UP, Trigger, append_to, on_each_delivery
+from settlebook.sources.tables import PartitionedTable, Scope, clustered, partition_folders, save
+from settlebook.streaming.common import CATCH_UP, Trigger, on_each_delivery
 from settlebook.terms import BATCH
 
 CONSOLIDATED = "consolidated_statement"
@@ -28,16 +28,26 @@ DISTINCT_LINES = "distinct_lines"
 _SETTLEMENT = (*BATCH, "settlement_id")
 
 
+def _add_delivery(lines: DataFrame, table: Folder, delivery: int) -> None:
+    """Add lines to a table by batch and delivery, where a repeated delivery replaces its files."""
+    places = {"batch": batch_folder(), "delivery": F.lit(delivery)}
+    writer = clustered(lines.withColumns(places), "batch").write.partitionBy(*places)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(table.path, "overwrite")
+
+
 def start_intake(
     files: DataFrame, folder: Folder, trigger: Trigger = CATCH_UP, rules: Rules = DEFAULT_RULES
 ) -> list[StreamingQuery]:
     """Append the lines of arriving files to the consolidated statement, and quarantine the rest."""
-    records = statement_files.parse_statement_files(files, rules)
-    lines = statement_files.consolidate(records)
-    return [
-        append_to(lines, folder, CONSOLIDATED, trigger, by_batch=True),
-        append_to(delimited.set_aside(records), folder, QUARANTINE, trigger),
-    ]
+    table = folder / CONSOLIDATED
+
+    def take_in(arrived: DataFrame, delivery: int) -> None:
+        parsed = statement_files.parse_statement_files(arrived, rules)
+        records = save(delimited.without_usable_text(parsed), table / "_arriving")
+        save(delimited.set_aside(records), folder / QUARANTINE / f"delivery={delivery}")
+        _add_delivery(statement_files.consolidate(records), table, delivery)
+
+    return [on_each_delivery(files, folder, CONSOLIDATED, trigger, take_in)]
 
 
 def distinct_lines(folder: Folder, scope: Scope = None) -> DataFrame:
@@ -58,7 +68,7 @@ def start_deduplication(
 
     A copy may come any time later, so a state store would grow for ever. The table itself serves
     as the memory instead. It is divided by batch, so a delivery reads only the batches that it has
-    lines of; and within a batch by delivery, so a repeated delivery replaces its own files.
+    lines of.
     """
     table = folder / DISTINCT_LINES
     settlement = F.xxhash64(*_SETTLEMENT).alias("settlement")
@@ -68,10 +78,7 @@ def start_deduplication(
         stored = distinct_lines(folder, PartitionedTable(table).partitions_of(arriving))
         earlier = stored.where(F.col("delivery") < delivery).select("*", settlement)
         kept = look_up(earlier, arriving.select(settlement), ["settlement"], "left_semi")
-        places = {"batch": batch_folder(), "delivery": F.lit(delivery)}
-        new = drop_copies(rows, kept).withColumns(places).hint("rebalance", "batch")
-        writer = new.write.partitionBy(*places).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(table.path, "overwrite")
+        _add_delivery(drop_copies(rows, kept), table, delivery)
 
     return [on_each_delivery(statement, folder, DISTINCT_LINES, trigger, append_new)]
 

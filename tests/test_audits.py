@@ -79,7 +79,7 @@ def test_a_clawback_takes_the_last_reimbursement_of_the_latest_day_up_to_its_own
 def test_cohorts_count_calendar_months_and_ignore_refunds_before_the_sale(run):
     lines = [line(order_id, "Principal", "1", posted_date="2023-12-31") for order_id in "ABCD"]
     days = {"A": "2024-01-01", "B": "2023-12-30", "C": "2024-03-01"}
-    lines += [refund(order_id, "Principal", "-1", posted_date=day) for order_id, day in days.items()]
+    lines += [refund(name, "Principal", "-1", posted_date=day) for name, day in days.items()]
     cohorts = run("refund_cohorts", lines)
     assert values(cohorts, "months_after", "refund_rate") == list(enumerate([0, 0.25, 0.25, 0.5]))
 

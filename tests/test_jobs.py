@@ -77,8 +77,12 @@ def test_closing_the_saved_statement_equals_closing_the_loaded_tables(spark, awk
 def test_adjustments_lead_from_the_posted_journals_to_the_restated(spark, data_dir, tmp_path):
     restated = write_tables(tmp_path, brute_force.with_deliveries_merged(read_tables(data_dir)))
     versions = {"posted": data_dir, "restated": restated}
+    dimensions = {"JE1": dict.fromkeys(("product", "brand", "technology"), "Corporate"), "JE2": {}}
     lines = [
-        row | dict.fromkeys(versions) | {version: row["debit"] - row["credit"]}
+        row
+        | dimensions[row["journal"]]
+        | dict.fromkeys(versions)
+        | {version: row["debit"] - row["credit"]}
         for version, folder in versions.items()
         for row in sql_rows(folder, "journal_lines")
     ]

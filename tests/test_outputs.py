@@ -181,7 +181,8 @@ def test_an_unbalanced_journal_is_marked_until_a_rerun_balances_it(close, folder
 
 def test_line_numbers_run_on_through_the_splits_of_a_journal(close, folder, configure):
     configure({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "0"})
-    german = export(close, close.stamped_journals, folder).where("country = 'DE' AND journal = 'JE1'")
+    exported = export(close, close.stamped_journals, folder)
+    german = exported.where("country = 'DE' AND journal = 'JE1'")
     accounts = ["117", *["241"] * 5, "599", "599", "742"]
     assert values(german, "line_no", "account_id") == list(enumerate(accounts, 1))
 

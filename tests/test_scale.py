@@ -84,7 +84,7 @@ def test_hundreds_of_copies_of_a_file_are_each_paired_once(inputs_of):
     lines.insert(30, line("A", "Principal", "1", file_name="part.txt"))
     pairs = duplicate_files(inputs_of(statement_lines=lines)["statement_lines"])
     kinds = pairs.groupBy("shared_lines", "shared_amount", "relation").count()
-    assert values(kinds) == [(1, "1.00", "contained", 300), (3, "4.00", "identical", 300 * 299 // 2)]
+    assert values(kinds) == [(1, "1.00", "contained", 300), (3, "4.00", "identical", 150 * 299)]
     assert pairs.where("later_file = 'part.txt'").count() == 10
 
 
