@@ -71,3 +71,8 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of ``flat_bytes``."""
     buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def packed_array(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Rows of ids as binary values of little-endian unsigned 32-bit integers."""
+    return binary_array(ids.astype("<u4").view(np.uint8), offsets * 4)

@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 import base64
+import gc
 import os
 from collections.abc import Callable, Hashable
+from functools import lru_cache, wraps
 from pathlib import Path
+from sys import getsizeof
+from threading import Timer
 
+import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from settlebook.llm.common.arrays import binary_array, flat_bytes
+
 # How byte-level vocabularies cut a text into the pieces that they encode one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_FILE_BYTES = 64 << 20
+IDLE_SECONDS = 10
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,18 +43,68 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def kept_while_in_use(load: Callable) -> Callable:
+    """Let a worker keep the last result from task to task, and free it when other work follows."""
+    cached, timers = lru_cache(maxsize=1)(load), []
+
+    def free() -> None:
+        cached.cache_clear()
+        gc.collect()
+
+    @wraps(load)
+    def use(*arguments: Hashable):
+        while timers:
+            timers.pop().cancel()
+        result = cached(*arguments)
+        timers.append(timer := Timer(IDLE_SECONDS, free))
+        timer.daemon = True
+        timer.start()
+        return result
+
+    return use
+
+
 class Memo(dict):
-    """The results of a function by argument. It starts afresh when it holds ``capacity`` of them.
+    """The results of a function by argument. It starts afresh when they take ``max_bytes``.
 
     A hit is a plain dictionary lookup, which matters when there is one for every word of a corpus.
     """
 
-    def __init__(self, compute: Callable, capacity: int):
-        self.compute = compute
-        self.capacity = capacity
+    def __init__(self, compute: Callable, max_bytes: int):
+        self._compute = compute
+        self._max_bytes = self._room = max_bytes
 
     def __missing__(self, key: Hashable):
-        if len(self) >= self.capacity:
+        if self._room <= 0:
             self.clear()
-        value = self[key] = self.compute(key)
+            self._room = self._max_bytes
+        value = self[key] = self._compute(key)
+        self._room -= getsizeof(key) + getsizeof(value)
         return value
+
+
+def encode_by_word(
+    texts: pa.Array, encode: Callable[[bytes], bytes], cut: bool = True
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of UTF-8 texts in a row and their offsets, encoding each distinct word only once.
+
+    ``encode`` gives ids as 32-bit integers. Texts are cut before each space that begins or ends a
+    run of white space, and between a letter and a full stop or comma. For a tokenizer that looks
+    across such places, ``cut`` must be false.
+    """
+    data, offsets = flat_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    if cut:
+        is_space, is_graphic = data == ord(" "), (data > ord(" ")) & (data < 0x7F)
+        # White space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
+        is_solid = is_graphic | (data > 0xC2) & ((data < 0xE1) | (data > 0xE3))
+        is_letter = (data >= ord("a")) & (data <= ord("z"))
+        is_mark = (data == ord(".")) | (data == ord(","))
+        is_cut[1:-1] = is_graphic[:-1] & is_space[1:] | is_letter[:-1] & is_mark[1:]
+        is_cut[:-2] |= is_space[:-1] & is_solid[1:]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = binary_array(data, cuts).dictionary_encode()
+    encoded = list(map(encode, words.dictionary.to_numpy(zero_copy_only=False)))
+    ids, starts = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+    return ids.view(np.int32), starts[np.searchsorted(cuts, offsets)] // 4

@@ -7,7 +7,6 @@ per input row, by which two runs, or two implementations, can be compared.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -128,19 +127,16 @@ def with_encoding_digests(encoded: DataFrame, dropping: list[str]) -> DataFrame:
     return with_computed(encoded, [F.col("token_ids")], added, digests, dropping)
 
 
-def export_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_token_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the corpus as token files, and describe each document as it is read back from them."""
     folder = output_dir or temporary_folder(spark, "tokens").path
     tokenizer = tokenizer_file(WORD_TOKENIZER)
     token_files.write_token_files(_texts(spark, data_dir), folder, tokenizer, end_id=1)
-
-    def checksums(token_ids: pa.Array) -> list[pa.Array]:
-        sums = pa.array(map(zlib.crc32, _as_bytes(token_ids)), pa.int64())
-        return [token_ids.value_lengths().cast(pa.int64()), sums]
-
-    stored = token_files.read_token_files(spark, folder)
-    added = "n_tokens long, ids_crc32 long"
-    return with_computed(stored, [F.col("token_ids")], added, checksums, dropping=["token_ids"])
+    return token_files.read_token_files(spark, folder, packed=True).selectExpr(
+        "doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
+    )
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,8 +40,8 @@ class PrefixEncoder:
             self._endings.add_word(token.decode("latin-1"), (rank, len(token), rank << _ID_BITS))
         self._endings.make_automaton()
         self._sizes = list(map(len, self.tokens))
-        self._may_follow = Memo(self._is_valid_pair, 1 << 19)
-        self._encoded = Memo(self._encode_piece, 600_000)
+        self._may_follow = Memo(self._is_valid_pair, 48 << 20)
+        self._encoded = Memo(self._encode_piece, 96 << 20)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers."""

@@ -1,4 +1,4 @@
-"""Binary token output: a corpus as one stream of ids, in files of patched frame-of-reference blocks.
+"""Binary token output: a corpus as one stream of ids, in patched frame-of-reference blocks.
 
 The files of a folder continue one another in the order of their names. Each is little-endian:
 
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from settlebook.llm.common.arrays import list_array, offsets_of, weighted_chunks
+from settlebook.llm.common.arrays import list_array, packed_array, weighted_chunks
 from settlebook.llm.common.documents import utf8
 from settlebook.llm.common.files import list_files, new_dataset, task_file
 from settlebook.llm.common.tasks import slices, with_computed
@@ -38,7 +38,11 @@ SUFFIX = ".tokens"
 _MAGIC = b"TOKPFOR1"
 _FOOTER = struct.Struct("<qq8s")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("end", "<i8"), ("has_id", "?")])
-_TOKENS_PER_BATCH = 1 << 18
+_TOKENS_PER_BATCH = 1 << 17
+_TEXT_BYTES_PER_BATCH = 1 << 22
+
+# Some documents' ids, all their token ids in a row, and how many each has.
+_Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
 def write_token_files(
@@ -59,15 +63,15 @@ def write_token_files(
     texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("data"))
     ordered = texts.repartitionByRange(shuffle_tasks(spark), *order).sortWithinPartitions(*order)
 
-    def encoded(batches: Batches) -> Iterator[tuple[pa.Array, list[bytes]]]:
-        encoder, end = load_word_encoder(definition.value), struct.pack("<I", end_id)
+    def encoded(batches: Batches) -> Iterator[_Encoded]:
         for batch in batches:
-            yield batch["doc_id"], [encoder.encode(text) + end for text in batch["data"].to_pylist()]
+            ids, offsets = load_word_encoder(definition.value).encode(batch["data"])
+            yield batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
 
     with new_dataset(spark, path) as folder:
 
         def write(batches: Batches) -> Batches:
-            own = slices(batches)
+            own = slices(batches, _TEXT_BYTES_PER_BATCH)
             if first := next(own, None):
                 with task_file(folder, SUFFIX) as file:
                     count = _write_file(file, encoded(chain([first], own)), percentile)
@@ -76,9 +80,12 @@ def write_token_files(
         return map_batches(ordered, write, "tokens long").agg(F.sum("tokens")).first()[0] or 0
 
 
-def read_token_files(spark: SparkSession, path: str, split_tokens: int = 1 << 23) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, path: str, packed: bool = False, split_tokens: int = 1 << 23
+) -> DataFrame:
     """One row per document: doc_id, start (the number of ids before it) and token_ids.
 
+    The ids are a list, or if ``packed`` a binary value of little-endian unsigned 32-bit integers.
     A task reads the documents that start in a range of ``split_tokens`` ids of one file.
     """
 
@@ -89,7 +96,7 @@ def read_token_files(spark: SparkSession, path: str, split_tokens: int = 1 << 23
         for split in chain.from_iterable(batch.to_pylist() for batch in batches):
             with open_file(split["path"]) as file:
                 stop = split["first"] + split_tokens
-                yield from TokenFile(file).batches(split["first"], stop, split["base"])
+                yield from TokenFile(file).batches(split["first"], stop, split["base"], packed)
 
     files = list_files(spark, path, SUFFIX)
     counted = with_computed(files, [F.col("path")], "tokens long", count_tokens)
@@ -97,7 +104,7 @@ def read_token_files(spark: SparkSession, path: str, split_tokens: int = 1 << 23
     base = F.sum("tokens").over(Window.orderBy("path")) - F.col("tokens")
     firsts = F.sequence(F.lit(0), F.col("tokens") - 1, F.lit(split_tokens))
     splits = counted.withColumn("base", base).withColumn("first", F.explode(firsts))
-    schema = "doc_id long, start long, token_ids array<int>"
+    schema = f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}"
     return map_batches(splits.repartition(shuffle_tasks(spark)), read, schema)
 
 
@@ -127,7 +134,7 @@ class TokenFile:
         data = self._read(offsets[0], offsets[-1] - offsets[0], np.dtype(np.uint8))
         return unpack(data, offsets[:-1] - offsets[0])[start - first * BLOCK : stop - first * BLOCK]
 
-    def batches(self, start: int, stop: int, base: int) -> Batches:
+    def batches(self, start: int, stop: int, base: int, packed: bool) -> Batches:
         """The documents that start in a range, in a file that comes after ``base`` ids."""
         documents = self.documents()
         bounds = np.append(0, documents["end"])
@@ -139,7 +146,7 @@ class TokenFile:
             columns = {
                 "doc_id": pa.array(own["doc_id"].copy(), mask=~own["has_id"]),
                 "start": base + offsets[:-1],
-                "token_ids": list_array(ids, offsets - offsets[0]),
+                "token_ids": (packed_array if packed else list_array)(ids, offsets - offsets[0]),
             }
             yield pa.record_batch(columns)
 
@@ -152,28 +159,24 @@ def _token_count(path: str) -> int:
         return TokenFile(file).n_tokens
 
 
-def _write_file(
-    file: pa.NativeFile, batches: Iterable[tuple[pa.Array, list[bytes]]], percentile: float
-) -> int:
-    """Write batches of (doc_ids, encoded texts), holding only the indexes in memory."""
-    block_starts, documents, tokens, waiting = [], [], 0, b""
+def _write_file(file: pa.NativeFile, batches: Iterable[_Encoded], percentile: float) -> int:
+    """Write encoded documents as they come, holding only the indexes in memory."""
+    block_starts, documents, tokens, waiting = [], [], 0, np.zeros(0, np.int32)
 
-    def write_blocks(ids: bytes) -> None:
-        if ids:
-            data, starts = pack(np.frombuffer(ids, "<u4"), percentile)
-            block_starts.append(starts + file.tell())
-            file.write(data)
+    def write_blocks(ids: np.ndarray) -> None:
+        data, starts = pack(ids, percentile)
+        block_starts.append(starts + file.tell())
+        file.write(data)
 
-    for doc_ids, encoded in batches:
+    for doc_ids, token_ids, counts in batches:
         entries = np.zeros(len(doc_ids), _DOCUMENT)
         entries["doc_id"], entries["has_id"] = doc_ids.fill_null(0), doc_ids.is_valid()
-        entries["end"] = tokens + offsets_of(np.array([len(ids) // 4 for ids in encoded]))[1:]
+        entries["end"] = tokens + np.cumsum(counts)
         documents.append(entries)
-        tokens = int(entries["end"][-1])
-        ids = b"".join([waiting, *encoded])
-        whole = len(ids) - len(ids) % (4 * BLOCK)
-        write_blocks(ids[:whole])
-        waiting = ids[whole:]
+        tokens, waiting = tokens + len(token_ids), np.append(waiting, token_ids)
+        while len(waiting) > _TOKENS_PER_BATCH:
+            write_blocks(waiting[:_TOKENS_PER_BATCH])
+            waiting = waiting[_TOKENS_PER_BATCH:]
     write_blocks(waiting)
     file.write(np.concatenate([*block_starts, [file.tell()]]).astype("<i8").tobytes())
     file.write(np.concatenate(documents).tobytes())

@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from settlebook.llm.common.vocabulary import Memo
+from settlebook.llm.common.vocabulary import Memo, encode_by_word, kept_while_in_use
 
 # The first steps of a tokenizer that lowers case, drops white space, and encodes each run of
 # letters and each run of punctuation on its own.
@@ -41,8 +42,8 @@ _WORD_STEPS = {
     },
 }
 
-# Latin-1 letters, which those steps treat one by one, and the punctuation that may follow them.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# Latin-1 letters, which those steps treat one by one.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 class WordEncoder:
@@ -58,38 +59,38 @@ class WordEncoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._is_by_word = all(settings[step] == _WORD_STEPS[step] for step in _WORD_STEPS) and all(
-            re.fullmatch(r"<\S+>", token["content"]) for token in settings["added_tokens"]
+            re.fullmatch(r"<[|\w]+>", token["content"]) for token in settings["added_tokens"]
         )
         self._tokenize = self._tokenizer.model.tokenize
-        self._words = Memo(self._encode_word, 1 << 20)
-        self._letters = Memo(self._prepare_letter, 256)
+        self._words = Memo(self._encode_word, 96 << 20)
+        self._letters = Memo(self._prepare_letter, 1 << 20)
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text as unsigned 32-bit integers."""
-        if not self._is_by_word:
-            return self._encode_whole(text.decode())
-        return b"".join(map(self._words.__getitem__, text.split()))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of UTF-8 texts in a row, and the offsets of the texts in them."""
+        if self._is_by_word:
+            return encode_by_word(texts, self._words.__getitem__)
+        return encode_by_word(texts, self._encode_whole, cut=False)
 
-    def _encode_whole(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def _encode_whole(self, text: bytes) -> bytes:
+        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
     def _encode_word(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(text := word.decode())
-        if not plain:
-            return self._encode_whole(text)
-        if marks := len(plain[2]):
-            return self._words[word[:-marks]] + self._words[word[-marks:]]
-        if word != (lowered := word.lower()):
-            return self._words[lowered]
-        prepared = text if text.isascii() else text.translate(self._letters)
-        return array("I", [token.id for token in self._tokenize(prepared)]).tobytes()
+        if _PLAIN_WORD.fullmatch(text := word.strip().decode()):
+            prepared = text.lower() if text.isascii() else text.translate(self._letters)
+            return array("I", [token.id for token in self._tokenize(prepared)]).tobytes()
+        if word.endswith((b".", b",")) and _PLAIN_WORD.fullmatch(text[:-1]):
+            return self._words[word[:-1]] + self._words[word[-1:]]
+        if len(parts := word.split()) > 1:
+            return b"".join(self._words[b" " + part] for part in parts)
+        return self._encode_whole(word)
 
     def _prepare_letter(self, code_point: int) -> str:
         normalized = self._tokenizer.normalizer.normalize_str(chr(code_point))
         return self._tokenizer.pre_tokenizer.pre_tokenize_str(normalized)[0][0]
 
 
-@lru_cache(maxsize=1)
+@kept_while_in_use
 def load_word_encoder(definition: bytes) -> WordEncoder:
-    """The encoder for the content of a tokenizer file. A worker keeps it from task to task."""
+    """The encoder for the content of a tokenizer file."""
     return WordEncoder(definition.decode())

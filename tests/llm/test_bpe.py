@@ -67,7 +67,7 @@ def test_an_updated_table_equals_a_fresh_one(before, old, new, after):
 
 
 def test_a_memo_stays_within_its_capacity():
-    squares = Memo(lambda n: n * n, 3)
+    squares = Memo(lambda n: n * n, max_bytes=150)
     assert [squares[n] for n in range(10)] == [n * n for n in range(10)] and len(squares) <= 3
 
 

@@ -5,11 +5,13 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from settlebook.llm.common.arrays import list_array
 from settlebook.llm.common.vocabulary import tokenizer_file
 from settlebook.llm.jobs import WORD_TOKENIZER
 from settlebook.llm.patched_blocks import BLOCK, pack, unpack
@@ -46,16 +48,14 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(name):
     definition = Path(tokenizer_file(name)).read_text()
     own, library = WordEncoder(definition), Tokenizer.from_str(definition)
 
-    def check(text: str) -> None:
-        expected = library.encode(text, add_special_tokens=False).ids
-        assert memoryview(own.encode(text.encode())).cast("I").tolist() == expected
+    def check(texts: list[str]) -> None:
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert list_array(*own.encode(pa.array(texts, pa.binary()))).to_pylist() == expected
 
-    for text in [*ODD_TEXTS[1:], *(f"a{chr(n)}B{chr(n)}. {chr(n)}" for n in range(0x3100))]:
-        check(text)
-    for letter in map(chr, range(65, 91)):
-        check(" ".join(letter + chr(mark) for mark in range(0x300, 0x370)))
+    check([*ODD_TEXTS[1:], *(f"a{chr(n)}B{chr(n)}. {chr(n)} x,{chr(n)}" for n in range(0x3100))])
+    check([chr(letter) + chr(mark) for letter in range(65, 91) for mark in range(0x300, 0x370)])
     texts = st.text(max_size=30) | st.text("aT'sÉßÿ×.,!1 \n\u0308", max_size=30)
-    settings(max_examples=300, deadline=None)(given(texts)(check))()
+    settings(max_examples=300, deadline=None)(given(st.lists(texts, max_size=3))(check))()
 
 
 def test_documents_come_back_in_the_order_of_their_ids(spark, tmp_path):
