@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.llm.common.arrays import list_array, offsets_of
+from settlebook.llm.common.arrays import list_array, offsets_of, packed_array
+from settlebook.llm.common.documents import utf8
 from settlebook.llm.common.tasks import with_computed
 from settlebook.llm.common.vocabulary import SPLIT_PATTERN, broadcast_file, parse_ranks
 from settlebook.llm.prefix_table import load_encoder
@@ -27,11 +27,9 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     ranks = broadcast_file(docs.sparkSession, ranks_path)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        encoded = list(map(load_encoder(ranks.value, pattern).encode, _strings(texts)))
-        offsets = offsets_of(np.array([len(ids) // 4 for ids in encoded]))
-        return [list_array(np.frombuffer(b"".join(encoded), np.int32), offsets)]
+        return [list_array(*load_encoder(ranks.value, pattern).encode(texts))]
 
-    return with_computed(docs, [F.col("text")], "token_ids array<int>", compute)
+    return with_computed(docs, [utf8()], "token_ids array<int>", compute)
 
 
 def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
@@ -41,17 +39,24 @@ def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
     """
     ranks = broadcast_file(rows.sparkSession, ranks_path)
     return with_computed(
-        rows, [F.col("token_ids")], "decoded binary", lambda ids: [decode_ids(ids, ranks.value)]
+        rows, [F.col("token_ids")], "decoded binary", lambda ids: [_decoded(ids, ranks.value)]
     )
 
 
-def decode_ids(token_ids: pa.Array, rank_file: bytes) -> pa.Array:
-    """What ``decode`` does to an array of lists of ids."""
-    tokens, ids = _token_table(rank_file), token_ids.flatten()
-    is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-    offsets = offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
-    parts = list_array(tokens.take(pc.if_else(is_known, ids, None)), offsets)
-    return pc.if_else(token_ids.is_valid(), pc.binary_join(parts, b""), None)
+def round_trip(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encode`` and ``decode`` in one pass, which replaces ``text`` by their results.
+
+    ``packed_ids`` has the ids once more, as little-endian unsigned 32-bit integers.
+    """
+    ranks = broadcast_file(docs.sparkSession, ranks_path)
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        encoded = load_encoder(ranks.value, pattern).encode(texts)
+        token_ids = list_array(*encoded)
+        return [token_ids, packed_array(*encoded), _decoded(token_ids, ranks.value)]
+
+    added = "token_ids array<int>, packed_ids binary, decoded binary"
+    return with_computed(docs, [utf8()], added, compute, dropping=["text"])
 
 
 def with_prefix_table(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -80,8 +85,9 @@ def apply_edits(
 
     def compute(texts: pa.Array, tables: pa.Array, new_texts: pa.Array) -> list[pa.Array]:
         encoder = load_encoder(ranks.value, pattern)
-        rows = zip(_strings(texts), tables.to_pylist(), _strings(new_texts))
-        updates = (encoder.update(old if table else "", table or [], new) for old, table, new in rows)
+        encoded_texts = _strings(pc.if_else(tables.is_valid(), texts, None))
+        known = [table or [] for table in tables.to_pylist()]
+        updates = map(encoder.update, encoded_texts, known, _strings(new_texts))
         updated, computed = zip(*updates)
         token_ids = pa.array(list(map(encoder.ids, updated)), _IDS)
         return [new_texts, token_ids, pa.array(updated, _IDS), pa.array(computed, pa.int64())]
@@ -90,6 +96,14 @@ def apply_edits(
     return with_computed(docs, [F.col("text"), F.col("last_tokens"), new_text], added, compute)
 
 
+def _decoded(token_ids: pa.Array, rank_file: bytes) -> pa.Array:
+    tokens, ids = _token_table(rank_file), token_ids.flatten()
+    is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    offsets = offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
+    parts = list_array(tokens.take(pc.if_else(is_known, ids, None)), offsets)
+    return pc.if_else(token_ids.is_valid(), pc.binary_join(parts, b""), None)
+
+
 def _strings(texts: pa.Array) -> list[str]:
     return texts.fill_null("").to_pylist()
 

@@ -6,19 +6,12 @@ per input row, by which two runs, or two implementations, can be compared.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.llm import bpe, language, repeats, simhash, token_counts, token_files, warc
-from settlebook.llm.common.arrays import flat_lists
 from settlebook.llm.common.documents import utf8
-from settlebook.llm.common.tasks import with_computed
-from settlebook.llm.common.vocabulary import broadcast_file, tokenizer_file
+from settlebook.llm.common.vocabulary import tokenizer_file
 from settlebook.llm.decontamination import contamination
 from settlebook.llm.phrase_index import PhraseIndex
 from settlebook.llm.vector_search import ApproximationFile, quantize
@@ -51,7 +44,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word quotations of benchmark items, and of which."""
+    """How many words of each document lie in 13-word quotations, and of which benchmark items."""
     index = PhraseIndex.build(_texts(spark, data_dir))
     item_list = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return contamination(index, read_table(spark, data_dir, "benchmark")).select(
@@ -110,21 +103,17 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of its ids and of their decoding."""
-    encoded = bpe.encode(_texts(spark, data_dir), tokenizer_file(BYTE_RANKS))
-    return with_encoding_digests(encoded, dropping=["text", "token_ids"])
-
-
-def with_encoding_digests(encoded: DataFrame, dropping: list[str]) -> DataFrame:
-    """Decode ``token_ids``, and add n_tokens, ids_sha256 and decoded_sha256."""
-    ranks = broadcast_file(encoded.sparkSession, tokenizer_file(BYTE_RANKS))
+    encoded = bpe.round_trip(_texts(spark, data_dir), tokenizer_file(BYTE_RANKS))
+    return encoded.select("doc_id", *encoding_figures())
 
-    def digests(token_ids: pa.Array) -> list[pa.Array]:
-        contents = _as_bytes(token_ids), bpe.decode_ids(token_ids, ranks.value).to_pylist()
-        in_hex = (pa.array([hashlib.sha256(one).hexdigest() for one in each]) for each in contents)
-        return [token_ids.value_lengths().cast(pa.int64()), *in_hex]
 
-    added = "n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return with_computed(encoded, [F.col("token_ids")], added, digests, dropping)
+def encoding_figures() -> list[Column]:
+    """n_tokens, ids_sha256 and decoded_sha256 of a row of ``bpe.round_trip``."""
+    return [
+        F.expr("length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
 
 
 def export_token_ids(
@@ -141,9 +130,3 @@ def export_token_ids(
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
-
-
-def _as_bytes(token_ids: pa.Array) -> Iterator[np.ndarray]:
-    """Each list of ids as little-endian unsigned 32-bit integers."""
-    ids, offsets = flat_lists(token_ids)
-    return iter(np.split(ids.astype("<u4"), offsets[1:-1]))

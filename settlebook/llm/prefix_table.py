@@ -11,26 +11,36 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
 from itertools import accumulate
 from os.path import commonprefix
 
 import ahocorasick
-import regex
-
-from settlebook.llm.common.vocabulary import Memo, parse_ranks
+import numpy as np
+import pyarrow as pa
+
+from settlebook.llm.common.splitting import compile_split_pattern
+from settlebook.llm.common.vocabulary import (
+    SPLIT_PATTERN,
+    Memo,
+    encode_by_word,
+    kept_while_in_use,
+    parse_ranks,
+)
 
 _ID_BITS = 32
 
 
 class PrefixEncoder:
-    """Encodes texts by a table of ranks, each match of ``pattern`` on its own."""
+    """Encodes texts by a table of ranks, each match of ``pattern`` on its own.
+
+    What the pattern takes for a letter or digit follows the Unicode version of ``regex``.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each byte")
         self._ranks = ranks
-        self._split = regex.compile(pattern).findall
+        self._split = compile_split_pattern(pattern).findall
         # The id after the last one stands for the start of a piece, and has no bytes.
         self._start = max(ranks.values()) + 1
         self.tokens = [b""] * (self._start + 1)
@@ -41,11 +51,15 @@ class PrefixEncoder:
         self._endings.make_automaton()
         self._sizes = list(map(len, self.tokens))
         self._may_follow = Memo(self._is_valid_pair, 48 << 20)
-        self._encoded = Memo(self._encode_piece, 96 << 20)
+        self._encoded = Memo(self._encode_word, 96 << 20)
+        # The usual pattern cuts wherever words are cut, and leaves each of its own matches whole.
+        self._is_by_word = pattern == SPLIT_PATTERN
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as 32-bit integers."""
-        return b"".join(map(self._encoded.__getitem__, self._split(text)))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of UTF-8 texts in a row, and the offsets of the texts in them."""
+        if self._is_by_word:
+            return encode_by_word(texts, self._encoded.__getitem__)
+        return encode_by_word(texts, lambda text: self._joined(self._split(text.decode())), False)
 
     def table(self, text: str) -> list[int]:
         """For each byte of a text, the last token of its piece's prefix that ends there."""
@@ -89,8 +103,13 @@ class PrefixEncoder:
             replaced = b""
         return [*result, *table[offsets[len(before) - tail] :]], computed
 
-    def _encode_piece(self, piece: str) -> bytes:
-        return array("i", self.ids(self.extend(piece.encode()))).tobytes()
+    def _joined(self, pieces: Sequence[str]) -> bytes:
+        return b"".join([self._encoded[piece.encode()] for piece in pieces])
+
+    def _encode_word(self, word: bytes) -> bytes:
+        if self._is_by_word and len(pieces := self._split(word.decode())) > 1:
+            return self._joined(pieces)
+        return array("i", self.ids(self.extend(word))).tobytes()
 
     def _is_valid_pair(self, pair: int) -> bool:
         """Whether merging the bytes of two tokens, lowest rank first, leads to just these two."""
@@ -105,7 +124,7 @@ class PrefixEncoder:
         return False
 
 
-@lru_cache(maxsize=1)
+@kept_while_in_use
 def load_encoder(rank_file: bytes, pattern: str) -> PrefixEncoder:
-    """The encoder for the content of a rank file. A worker keeps it from task to task."""
+    """The encoder for the content of a rank file."""
     return PrefixEncoder(parse_ranks(rank_file), pattern)

@@ -129,7 +129,7 @@ def _token_sizes(text: str, rank_file: bytes) -> np.ndarray:
         return sizes[encoding.encode_to_numpy(text, disallowed_special=())]
     except ValueError:
         # The library's pattern matcher gives up on about a million spaces in a row.
-        return sizes[np.frombuffer(load_encoder(rank_file, SPLIT_PATTERN).encode(text), np.int32)]
+        return sizes[load_encoder(rank_file, SPLIT_PATTERN).encode(pa.array([text]))[0]]
 
 
 def _count_batch(
@@ -149,7 +149,7 @@ def _count_batch(
     names, starts, ends = parts.flatten().flatten()
     starts = np.clip(starts.fill_null(0).to_numpy(), 0, np.diff(bounds)[doc])
     ends = np.clip(ends.fill_null(len(data)).to_numpy(), starts, np.diff(bounds)[doc])
-    inside, crossing = _interval_join(*tokens, bounds[doc] + starts, bounds[doc] + ends, rule)
+    inside, crossing = _interval_join(tokens, bounds[doc] + starts, bounds[doc] + ends, rule)
     described = {"doc_id": batch["doc_id"].take(doc), "part": place.astype(np.int32), "name": names}
     counts = {"n_tokens": inside + crossing, "n_crossing": crossing}
     totals = {"doc_tokens": np.array(list(map(len, sizes)))[doc]}
@@ -157,9 +157,10 @@ def _count_batch(
 
 
 def _interval_join(
-    token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: str
+    tokens: tuple[np.ndarray, np.ndarray], starts: np.ndarray, ends: np.ndarray, rule: str
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each part, how many of the ordered tokens lie inside it, and how many it is given."""
+    token_starts, token_ends = tokens
     low = np.searchsorted(token_ends, starts, "right")
     high = np.where(ends > starts, np.searchsorted(token_starts, ends), low)
     inner_low = np.clip(np.searchsorted(token_starts, starts), low, high)

@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from settlebook.llm import bpe
+from settlebook.llm.common.arrays import list_array
 from settlebook.llm.common.vocabulary import SPLIT_PATTERN, Memo, tokenizer_file
 from settlebook.llm.jobs import BYTE_RANKS
 from settlebook.llm.prefix_table import PrefixEncoder, load_encoder
@@ -23,7 +25,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 
-TEXTS = st.text(max_size=30) | st.text("ae th'sl1.é😀\n ", max_size=40)
+TEXTS = st.text(max_size=30) | st.text("ae th'sl1.é😀\n \u00a0\u2003", max_size=40)
 
 
 def encoder(name: str = BYTE_RANKS) -> PrefixEncoder:
@@ -35,10 +37,17 @@ def encoder(name: str = BYTE_RANKS) -> PrefixEncoder:
 @given(text=TEXTS)
 def test_ids_are_those_of_the_library(name, text):
     own, expected = encoder(name), library_encoding(name).encode_ordinary(text)
-    assert memoryview(own.encode(text)).cast("i").tolist() == expected
+    assert own.encode(pa.array([text]))[0].tolist() == expected
     assert own.ids(own.table(text)) == expected
 
 
+def test_every_character_is_split_from_its_neighbours_as_the_library_splits_it():
+    characters = map(chr, [*range(0x600), *range(0x2000, 0x2100), *range(0x11D00, 0x11E00)])
+    texts = [f"a{c} {c}  {c}1 b.{c}'s{c}" for c in characters]
+    encoded = list_array(*encoder().encode(pa.array(texts))).to_pylist()
+    assert encoded == list(map(library_encoding().encode_ordinary, texts))
+
+
 def test_one_table_holds_the_encoding_of_every_prefix():
     word = "unbelievablyantidisestablishmentarianism"
     table = encoder().table(word)
@@ -55,7 +64,7 @@ def test_ranks_in_any_order_give_the_ids_of_the_library(seed):
     library = tiktoken.Encoding("x", pat_str=r"\w+", mergeable_ranks=ranks, special_tokens={})
     own = PrefixEncoder(ranks, r"\w+")
     for text in ("".join(rng.choices("ab", k=rng.randint(1, 25))) for _ in range(200)):
-        assert own.ids(own.table(text)) == library.encode_ordinary(text)
+        assert own.encode(pa.array([text]))[0].tolist() == library.encode_ordinary(text)
         assert own.update(text[:4], own.table(text[:4]), text)[0] == own.table(text)
 
 
