@@ -14,6 +14,9 @@ from settlebook.llm import bpe, decontamination, jobs, language, repeats, simhas
 from settlebook.llm.common.vocabulary import tokenizer_file
 from settlebook.sources.scratch import materialize
 
+# The shortest repeated passage that is cut out: about fifty words.
+PASSAGE_BYTES = 256
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are not clearly in any one language.
@@ -33,12 +36,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that occurs more than once, and correct ``n_chars``.
+    """Cut out every passage that occurs more than once, and correct ``n_chars``.
 
     A document goes if the cuts leave only white space, as they do of long repeated rows. Documents
     without repeats, null and empty ones among them, stay as they are.
     """
-    return repeats.without_repeats(docs, min_bytes=400, length_column="n_chars")
+    return repeats.without_repeats(docs, min_bytes=PASSAGE_BYTES, length_column="n_chars")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +57,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text has no tokens.
     """
-    encoded = bpe.encode(docs.select("doc_id", "text"), tokenizer_file(jobs.BYTE_RANKS))
-    return jobs.with_encoding_digests(encoded, dropping=["text"])
+    encoded = bpe.round_trip(docs.select("doc_id", "text"), tokenizer_file(jobs.BYTE_RANKS))
+    return encoded.select("doc_id", "token_ids", *jobs.encoding_figures())
 
 
 STAGES = [
