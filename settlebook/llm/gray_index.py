@@ -59,7 +59,7 @@ class GrayIndex:
         self._levels.insert(0, _Level(1, ~(set_in_all ^ set_in_any)[:, None], set_in_all[:, None]))
 
     def search(self, probes: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
-        """Yield the pairs within ``max_distance`` in portions, as a row of probes and of matches."""
+        """Yield the pairs within ``max_distance`` in portions: a row of probes, one of matches."""
         nodes, distances = np.zeros(len(probes), np.intp), np.zeros(len(probes), np.uint8)
         pending = [(0, probes, nodes, distances)]
         while pending:

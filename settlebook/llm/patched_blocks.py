@@ -36,7 +36,7 @@ def _first_bytes(counts: np.ndarray, row_bytes: int) -> np.ndarray:
 
 
 def _sections(headers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte, whether it is of a header (0), plane (1) or patch (2); and the block starts."""
+    """Whether each byte is of a header (0), plane (1) or patch (2); and where the blocks start."""
     sizes = np.full((len(headers), 3), _HEADER.itemsize)
     sizes[:, 1] = headers["width"].astype(int) * _PLANE_BYTES
     sizes[:, 2] = headers["exceptions"].astype(int) * (headers["patch"] + 1)

@@ -211,7 +211,7 @@ class _PostingLists:
         return self._entries[self._entries.searchsorted(bases + earliest)] - bases
 
 
-def _windows(sequence: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _windows(sequence: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """The item of each window, and its terms; those of a short item end in _NO_TERM."""
     item, first = ranges(offsets_of(counts)[:-1], np.maximum(counts - window + 1, counts > 0))
     terms = sequence.astype(np.int64).take(first[:, None] + np.arange(window), mode="clip")
@@ -240,7 +240,7 @@ def _intersect(lists: _PostingLists, terms: np.ndarray, slop: int) -> tuple[np.n
 
 
 def _unite(matches: np.ndarray) -> np.ndarray:
-    """Merge the overlapping columns (doc, item, exact, start, end) that agree in the first three."""
+    """Merge overlapping columns (doc, item, exact, start, end) that agree in the first three."""
     matches = matches[:, np.lexsort(matches[3::-1])]
     group = np.cumsum(np.any([run_starts(row) for row in matches[:3]], axis=0)) << 32
     reach = np.maximum.accumulate(group + matches[4])

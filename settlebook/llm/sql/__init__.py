@@ -1,4 +1,4 @@
-"""What some of the corpus jobs compute, stated a second time as plain DuckDB SQL to test against."""
+"""What some corpus jobs compute, stated a second time as plain DuckDB SQL to test against."""
 
 from importlib.resources import files
 

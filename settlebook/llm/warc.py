@@ -1,4 +1,4 @@
-"""Web archives: writing pages with repeated payloads as revisits, and reading archives in splits."""
+"""Web archives: writing pages with repeated payloads as revisits, and reading them in splits."""
 
 from __future__ import annotations
 

@@ -62,14 +62,15 @@ def test_document_languages(spark, sample_dir):
 def test_near_duplicates(spark, sample_dir, texts):
     prints = {doc_id: support.plain_fingerprint(text) for doc_id, text in texts.items()}
     groups, smallest = support.close_groups(prints.values(), 2), {}
-    expected = [(n, f"{own:016x}", smallest.setdefault(groups[own], n)) for n, own in prints.items()]
+    expected = [(n, f"{fp:016x}", smallest.setdefault(groups[fp], n)) for n, fp in prints.items()]
     assert rows_of(jobs.near_duplicates(spark, sample_dir)) == Counter(expected)
 
 
 def test_encoding_round_trip(spark, sample_dir, texts):
     encoded = {doc_id: library_encoding().encode_ordinary(text) for doc_id, text in texts.items()}
     assert rows_of(jobs.encoding_round_trip(spark, sample_dir)) == Counter(
-        (n, len(ids), digest(as_bytes(ids)), digest(texts[n].encode())) for n, ids in encoded.items()
+        (doc_id, len(ids), digest(as_bytes(ids)), digest(texts[doc_id].encode()))
+        for doc_id, ids in encoded.items()
     )
 
 
