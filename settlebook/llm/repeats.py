@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.llm.common.arrays import flat_bytes, merge_spans, offsets_of
@@ -123,15 +123,16 @@ def _repeated_runs(
 ) -> DataFrame:
     """From key, data and copied, the runs of repeated windows: key, start and windows."""
     if not anchor_lengths:
-        whole = texts.withColumns({"start": F.lit(0), "anchor": F.xxhash64("data")})
-        return _search_shards(whole, window, space)
+        windows = F.length("data") - (window - 1)
+        whole = {"start": F.lit(0), "windows": windows, "anchor": F.xxhash64("data")}
+        return _search_shards(texts.withColumns(whole), window, space)
 
-    excerpts = _shared_excerpts(texts, window, anchor_lengths[0], crowd)
-    runs = _search_shards(excerpts.where("NOT crowded"), window, space)
-    crowded = excerpts.where("crowded")
-    if crowded.isEmpty():
+    suspects = _suspects(texts, window, anchor_lengths[0], crowd)
+    runs = _search_shards(_excerpts(suspects, window, crowded=False), window, space)
+    if suspects.where(F.array_contains("wanted.crowded", True)).isEmpty():
         return runs
 
+    crowded = _excerpts(suspects, window, crowded=True)
     copied = (F.count("*") > 1) | F.bool_or("copied")
     distinct = crowded.groupBy("data").agg(copied.alias("copied")).withColumn("key", _digest())
     found = _repeated_runs(materialize(distinct, "crowd"), window, anchor_lengths[1:], crowd, space)
@@ -145,8 +146,8 @@ def _digest() -> Column:
     return F.unhex(F.sha2("data", 256))
 
 
-def _shared_excerpts(texts: DataFrame, window: int, anchor_bytes: int, crowd: int) -> DataFrame:
-    """The excerpts whose anchor occurs more than once: key, start, data, copied, anchor, crowded."""
+def _suspects(texts: DataFrame, window: int, anchor_bytes: int, crowd: int) -> DataFrame:
+    """The texts that have anchors which occur more than once, with those stretches: ``wanted``."""
 
     def anchor_windows(batches: Batches) -> Batches:
         for batch in slices(batches):
@@ -177,16 +178,43 @@ def _shared_excerpts(texts: DataFrame, window: int, anchor_bytes: int, crowd: in
     # Excerpts overlap, so it is their texts that are stored.
     suspects = materialize(texts.join(wanted, "key"), "suspects")
     release_shuffles(texts.sparkSession)
-    data = F.substring("data", F.col("start") + 1, F.col("windows") + (window - 1))
-    return suspects.select("key", "data", "copied", F.inline("wanted")).withColumn("data", data)
+    return suspects
+
+
+def _excerpts(suspects: DataFrame, window: int, crowded: bool) -> DataFrame:
+    """One row for each wanted stretch that is crowded, or is not, with its bytes as ``data``."""
+    chosen = F.filter("wanted", lambda stretch: stretch.crowded == crowded)
+
+    def cut_from(data: Column) -> Column:
+        def cut(stretch: Column) -> Column:
+            excerpt = F.substring(data, stretch.start + 1, stretch.windows + (window - 1))
+            return stretch.withField("data", excerpt)
+
+        return F.transform(chosen, cut)
+
+    # As the argument of a function a text is read once, and not copied anew for each excerpt.
+    excerpts = F.transform(F.array("data"), cut_from)[0]
+    return suspects.select("key", "copied", F.inline(excerpts))
 
 
 def _search_shards(excerpts: DataFrame, window: int, space: Workspace) -> DataFrame:
+    """Sort the suffixes of each shard, and store the runs of repeated windows that this shows.
+
+    Of equal excerpts one is sorted, and none if their anchor has only excerpts with copies, since
+    then no window is in doubt.
+    """
+    equals = Window.partitionBy("anchor", "data").orderBy("data")
+    in_doubt = F.bool_or(~F.col("copied")).over(Window.partitionBy("anchor"))
+    copies = {
+        "copied": F.col("copied") | (F.count("*").over(equals) > 1),
+        "is_first": F.row_number().over(equals) == 1,
+    }
+    to_sort = F.when(F.col("is_first") & in_doubt, F.col("data")).alias("data")
     shards = (
-        excerpts.select("anchor", "key", "start", "data", "copied")
-        .repartition(shuffle_tasks(excerpts.sparkSession), "anchor")
-        .sortWithinPartitions("anchor", "data")
-        .drop("anchor")
+        excerpts.repartition(shuffle_tasks(excerpts.sparkSession), "anchor")
+        .withColumns(copies)
+        .select("key", "start", "windows", "copied", to_sort)
     )
     schema = schema_with(shards, ["key"], "start int, windows int")
-    return map_batches(shards, partial(repeated_windows, window=window, space=space), schema)
+    search = partial(repeated_windows, window=window, space=space)
+    return materialize(map_batches(shards, search, schema), "runs")

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from settlebook.llm.common.arrays import chunks, flat_bytes, ranges, run_starts
+from settlebook.llm.common.arrays import chunks, flat_bytes, offsets_of, ranges, run_starts
 from settlebook.llm.common.tasks import slices
 from settlebook.llm.suffixes.external import Workspace
 from settlebook.llm.suffixes.induced_sort import sort_suffixes
@@ -23,11 +23,11 @@ END, SEPARATOR, FIRST_BYTE = range(3)
 def repeated_windows(excerpts: Batches, window: int, space: Workspace) -> Batches:
     """Yield (key, start, windows) for each run of windows that occur again in the shard.
 
-    ``excerpts`` has key, start, data and copied, which says that the excerpt stands for several.
-    Equal excerpts that arrive one after the other are sorted only once.
+    ``excerpts`` has key, start, windows, data and copied, which says that the excerpt has a copy.
+    The data of such an excerpt may be null.
     """
     with space.spool() as owners:
-        text = space.concatenate(_lay_out(excerpts, window, owners), np.uint16)
+        text = space.concatenate(_lay_out(excerpts, owners), np.uint16)
         is_repeated = _mark_repeats(text, window, space)
         end = owners.tell()
         owners.seek(0)
@@ -35,27 +35,16 @@ def repeated_windows(excerpts: Batches, window: int, space: Workspace) -> Batche
             yield _runs(pickle.load(owners), is_repeated)
 
 
-def _lay_out(excerpts: Batches, window: int, owners: IO[bytes]) -> Iterator[np.ndarray]:
+def _lay_out(excerpts: Batches, owners: IO[bytes]) -> Iterator[np.ndarray]:
     """Yield the text of the shard, and note in ``owners`` where each excerpt lies in it."""
-    written, held = 0, None
+    written = 0
     for batch in slices(excerpts):
-        # The last row of the batch before is looked at again, as it may turn out to have a copy.
-        rows = batch if held is None else pa.concat_batches([held, batch])
-        data = rows["data"]
-        same = pc.equal(data[1:], data[:-1]).to_numpy(zero_copy_only=False)
-        is_new = np.append(held is None, ~same)
-        sizes = pc.binary_length(data).to_numpy().astype(np.int64) + 1
-        ends = written + np.cumsum(sizes * is_new)
-        notes = {
-            "key": pa.concat_arrays([rows["key"]]),
-            "start": rows["start"].to_numpy(),
-            "place": ends - sizes,
-            "windows": sizes - window,
-            "copied": pc.or_(rows["copied"], np.append(same, False) | np.append(False, same)),
-        }
-        pickle.dump(pa.record_batch(notes), owners)
-        written, held = int(ends[-1]), rows.slice(len(rows) - 1)
-        content, offsets = flat_bytes(data.filter(is_new))
+        places = written + offsets_of(pc.binary_length(batch["data"]).fill_null(-1).to_numpy() + 1)
+        # Taking the rows copies them; a slice would be saved with the whole batch behind it.
+        notes = batch.drop_columns("data").take(np.arange(batch.num_rows))
+        pickle.dump(notes.append_column("place", pa.array(places[:-1])), owners)
+        written = places[-1]
+        content, offsets = flat_bytes(batch["data"].drop_null())
         yield np.insert(content.astype(np.uint16) + FIRST_BYTE, offsets[1:], SEPARATOR)
     yield np.array([END])
 

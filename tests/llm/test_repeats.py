@@ -85,11 +85,13 @@ def test_equal_windows_get_equal_anchors_and_none_is_left_out(anchor_bytes):
     assert covered == [(row, i) for row, text in enumerate(texts) for i in range(len(text) - 19)]
 
 
-def test_copies_of_an_excerpt_are_found_across_batches():
-    rows = [{"key": n, "start": 0, "data": data, "copied": False} for n, data in enumerate("abbc")]
-    rows = [row | {"data": row["data"].encode() + b"x"} for row in rows]
-    found = repeated_windows((pa.RecordBatch.from_pylist([row]) for row in rows), 2, Workspace())
-    assert {row["key"] for batch in found for row in batch.to_pylist()} == {1, 2}
+def test_a_shard_finds_repeats_across_batches_but_not_across_excerpts():
+    given = [(b"abcd", True), (None, True), (b"xbcy", False), (b"dxyy", False)]
+    table = pa.table(dict(zip(["data", "copied"], zip(*given))) | {"key": range(4)})
+    table = table.append_column("start", [[10] * 4]).append_column("windows", [[3] * 4])
+    found = repeated_windows(table.to_batches(max_chunksize=1), 2, Workspace())
+    runs = [tuple(row.values()) for batch in found for row in batch.to_pylist()]
+    assert runs == [(0, 10, 3), (1, 10, 3), (2, 11, 1)]
 
 
 def assert_cut_like_brute_force(spark, texts, length, ids=None, **limits):
