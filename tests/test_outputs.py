@@ -11,6 +11,7 @@ from settlebook import Close, Inputs
 from settlebook.sources import import_files, scratch, tables
 from settlebook.sources.csv_files import CsvOutput, join_parts, read_csv_files, write_csv_files
 from settlebook.sources.tables import PartitionedTable
+from settlebook.sources.task_files import create_file
 from tests.support.awkward import BATCHES
 from tests.support.tables import assert_same_rows, values
 
@@ -132,6 +133,17 @@ def test_any_text_survives_a_csv_file(spark, folder):
     assert values(read.drop("file_name")) == rows
 
 
+def test_the_file_of_a_lost_task_does_not_appear(tmp_path):
+    path = tmp_path / "50% done.csv"
+    with pytest.raises(InterruptedError), create_file(f"file:{path}") as stream:
+        stream.write(b"half")
+        raise InterruptedError
+    assert not path.exists()
+    with create_file(f"file:{path}") as stream:
+        stream.write(b"whole")
+    assert path.read_text() == "whole"
+
+
 def test_joining_parts_can_be_repeated_after_a_lost_task(tmp_path):
     files = [{"name": "all.csv", "header": "n", "size": 4}]
     for parts in ({99999: "1\n", 100000: "2\n"}, {100000: "2\n"}):
