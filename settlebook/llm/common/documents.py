@@ -17,7 +17,9 @@ def document_key() -> Column:
     Unlike the bare id it matches when the id is null, and it tells different texts under one id
     apart. Unlike a digest of the text it spreads a large group of copies over all tasks.
     """
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # Being nullable, the hash has the type of a stored one. A cast would cost joins a shuffle.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct(F.col("doc_id"), text_hash.alias("text_hash"))
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:

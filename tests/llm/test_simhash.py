@@ -1,5 +1,6 @@
 """SimHash fingerprints, the Gray-order index, and groups of near duplicates."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -95,10 +96,13 @@ def test_groups_are_named_after_their_smallest_id(spark):
     }
 
 
-def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     texts = ["a b", "A  B", "a b", "c", "c", None, " ", "d", "e"]
     docs = with_clashing_columns(documents(spark, texts, [3, None, 3, None, None, 6, 5, 7, 7]))
     kept = drop_near_duplicates(docs)
+    kept.explain("formatted")
+    assert len(re.findall(r"Exchange\nInput.*row#", capsys.readouterr().out)) == 1
     expected = [(3, "a b"), (None, "c"), (5, " "), (7, "d"), (7, "e")]
     assert kept.columns == docs.columns
     assert rows_of(kept) == Counter((*row, *CLASHING) for row in expected)
