@@ -23,8 +23,10 @@ OPEN, TEXT, CLOSE = "<turn>", "<text>", "</turn>\n"
 # A delta adds to a message's text. These kinds of events discard the text so far.
 RESETS = ("message", "edit", "regenerate", "delete")
 
+TURNS_PER_PART = 128
+
 _MARKER_REST = r"(?=\\*+(?:/?turn|text)>)"
-_LAST = (1 << 63) - 1
+_LAST_PART = (1 << 63) - 1
 
 
 def escape(text: Column | str) -> Column:
@@ -37,8 +39,14 @@ def unescape(text: Column | str) -> Column:
     return F.regexp_replace(text, rf"<\\{_MARKER_REST}", "<")
 
 
-def fold_events(events: DataFrame, turns_per_part: int = 128) -> DataFrame:
-    """The final messages of a log: conv_id, part, turn, message_id, role and text.
+def in_parts(log: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Partition a log by conversation and ``part``, which is added; a null turn is in the last."""
+    part = F.coalesce(F.expr(f"turn div {int(turns_per_part)}"), F.lit(_LAST_PART))
+    return log.withColumn("part", part).repartition("conv_id", "part")
+
+
+def fold_events(events: DataFrame) -> DataFrame:
+    """The final messages of a log ``in_parts``: conv_id, part, turn, message_id, role and text.
 
     An event has conv_id, seq, turn, message_id, kind, role and text. The events of one message,
     which conv_id, turn and message_id name together, are folded in the order of seq. ``delta``
@@ -47,21 +55,18 @@ def fold_events(events: DataFrame, turns_per_part: int = 128) -> DataFrame:
 
     An event that was logged twice counts once, and one of another kind, or none, is ignored. A null
     seq comes first; with equal seq, deltas come last and then kind and text decide. Null texts and
-    roles are empty. A null conv_id, turn or message_id is a value like any other, and a null turn
-    lies in the last part. Other columns are ignored.
+    roles are empty. A null conv_id, turn or message_id is a value like any other. Other columns are
+    ignored.
     """
     is_delta = F.col("kind") == "delta"
     event = F.struct("seq", is_delta.alias("is_delta"), "kind", "text", "role")
-    part = F.coalesce(F.expr(f"turn div {int(turns_per_part)}"), F.lit(_LAST))
     logs = (
         events.where(is_delta | F.col("kind").isin(*RESETS))
-        .select("conv_id", part.alias("part"), "turn", "message_id", event.alias("event"))
-        .repartition("conv_id", "part")
         .groupBy("conv_id", "part", "turn", "message_id")
-        .agg(F.sort_array(F.collect_set("event")).alias("log"))
+        .agg(F.sort_array(F.collect_set(event)).alias("log"))
     )
-    since_reset = F.array_position(F.reverse("log.is_delta"), False).cast("int")
-    live = F.when(since_reset > 0, F.slice("log", -since_reset, since_reset)).otherwise(F.col("log"))
+    since_reset = F.nullifzero(F.array_position(F.reverse("log.is_delta"), False).cast("int"))
+    live = F.coalesce(F.slice("log", -since_reset, since_reset), "log")
     role = F.coalesce(F.try_element_at(F.array_compact("log.role"), F.lit(-1)), F.lit(""))
     return (
         logs.withColumn("live", live)
@@ -86,7 +91,8 @@ def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
     span = F.when(F.col("role") == trained_role, F.struct(start.alias("start"), "length"))
     in_order = F.sort_array(F.collect_list(F.struct("end", "rendered")))["rendered"]
     return (
-        messages.select("conv_id", "part", "turn", "message_id", "role", escape("text").alias("text"))
+        messages.select("conv_id", "part", "turn", "message_id", "role", "text")
+        .withColumn("text", escape("text"))
         .withColumns({"rendered": rendered, "length": F.length("text")})
         .withColumn("end", end.cast("int"))
         .groupBy("conv_id", "part")
@@ -98,9 +104,9 @@ def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
     )
 
 
-def format_chats(events: DataFrame, turns_per_part: int = 128) -> DataFrame:
+def format_chats(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """From an event log to training text, in one shuffle. An empty log gives no rows."""
-    return render(fold_events(events, turns_per_part))
+    return render(fold_events(in_parts(events, turns_per_part)))
 
 
 def parse_turns(formatted: Column | str) -> Column:
@@ -130,7 +136,7 @@ def read_back(rendered: DataFrame) -> DataFrame:
     loss_chars and loss_sha256 (over the masked texts in a row), and formatted_chars. A digest needs
     its whole input in one value, so here, unlike in ``render``, a conversation must fit in a row.
     """
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     parts = rendered.withColumn("turns", parse_turns("formatted")).select(
         "conv_id",
         F.size("turns").alias("n_turns"),

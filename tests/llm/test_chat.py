@@ -37,7 +37,8 @@ def test_deltas_edits_and_regenerations_fold_into_final_messages(spark):
         (15, 3, "delete", "user", None),
         (16, 3, "edit", None, "back"),
     )
-    folded = chat.fold_events(with_clashing_columns(events)).select("turn", "role", "text")
+    clashing = with_clashing_columns(events.selectExpr("*", "'x' AS part", "'y' AS log"))
+    folded = chat.fold_events(chat.in_parts(clashing)).select("turn", "role", "text")
     assert sorted(rows_of(folded).elements()) == [
         (0, "user", "What?"),
         (1, "assistant", "HaHa!"),
