@@ -25,6 +25,7 @@ RESETS = ("message", "edit", "regenerate", "delete")
 
 TURNS_PER_PART = 128
 
+_MESSAGE = ("conv_id", "part", "turn", "message_id")
 _MARKER_REST = r"(?=\\*+(?:/?turn|text)>)"
 _LAST_PART = (1 << 63) - 1
 
@@ -56,23 +57,24 @@ def fold_events(events: DataFrame) -> DataFrame:
     An event that was logged twice counts once, and one of another kind, or none, is ignored. A null
     seq comes first; with equal seq, deltas come last and then kind and text decide. Null texts and
     roles are empty. A null conv_id, turn or message_id is a value like any other. Other columns are
-    ignored.
+    ignored. Discarded drafts are sorted but never gathered, so there may be any number of them.
     """
     is_delta = F.col("kind") == "delta"
     event = F.struct("seq", is_delta.alias("is_delta"), "kind", "text", "role")
-    logs = (
-        events.where(is_delta | F.col("kind").isin(*RESETS))
-        .groupBy("conv_id", "part", "turn", "message_id")
-        .agg(F.sort_array(F.collect_set(event)).alias("log"))
-    )
-    since_reset = F.nullifzero(F.array_position(F.reverse("log.is_delta"), False).cast("int"))
-    live = F.coalesce(F.slice("log", -since_reset, since_reset), "log")
-    role = F.coalesce(F.try_element_at(F.array_compact("log.role"), F.lit(-1)), F.lit(""))
+    backwards = Window.partitionBy(*_MESSAGE).orderBy(F.desc("event"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    role = F.coalesce(F.first("event.role", ignorenulls=True).over(whole), F.lit(""))
+    later_resets = F.count_if(~F.col("event.is_delta")).over(later)
     return (
-        logs.withColumn("live", live)
+        events.where(is_delta | F.col("kind").isin(*RESETS))
+        .select(*_MESSAGE, event.alias("event"))
+        .withColumns({"role": role, "later_resets": later_resets})
+        .where("later_resets = 0")
+        .groupBy(*_MESSAGE, "role")
+        .agg(F.sort_array(F.collect_set("event")).alias("live"))
         .where("live[0].kind != 'delete'")
-        .withColumns({"role": role, "text": F.array_join("live.text", "")})
-        .drop("log", "live")
+        .select(*_MESSAGE, "role", F.array_join("live.text", "").alias("text"))
     )
 
 

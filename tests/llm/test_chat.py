@@ -65,6 +65,20 @@ def test_nulls_and_ties_have_their_places(spark):
     assert chat.read_back(chat.format_chats(events.limit(0))).collect() == []
 
 
+def test_a_message_with_very_many_drafts_keeps_its_role_and_its_last_text(spark):
+    events = spark.range(200_002).selectExpr(
+        "1 AS conv_id",
+        "id AS seq",
+        "0 AS turn",
+        "0 AS message_id",
+        "if(id % 4 = 0, 'regenerate', 'delta') AS kind",
+        "if(id = 0, 'assistant', NULL) AS role",
+        "concat(id, ';') AS text",
+    )
+    folded = chat.fold_events(chat.in_parts(events)).select("role", "text")
+    assert rows_of(folded) == {("assistant", "200000;200001;"): 1}
+
+
 def test_escaping_removes_markers_changes_nothing_else_and_can_be_undone(spark):
     rng, bits = Random(1), ["<", ">", "\\", "/", "turn>", "text>", "\n", "$1", "</turn>", "<turn>"]
     texts = ["".join(rng.choices(bits, k=rng.randrange(9))) for _ in range(3000)]
