@@ -115,7 +115,8 @@ class PhraseIndex:
 
         A row is a passage: key, doc_id, item_id, start and end in words, and whether it is
         ``exact``. Overlapping matches of one item and kind are united. Items are searched in blocks
-        of about ``block_bytes``, which bounds what is broadcast.
+        of about ``block_bytes``. A block's passages are stored and its broadcast is freed before
+        the next is loaded, so memory does not grow with the number of items.
         """
         if window < 1 or slop < 0:
             raise ValueError("window must be positive, and slop not negative")
@@ -148,12 +149,11 @@ class PhraseIndex:
         added = f"item_id {item_type}, start long, end long, exact boolean"
         documents = self.documents.withColumnRenamed("segment", "home")
         ship_library(spark)
-        return (
-            postings.drop("term")
-            .groupBy("segment")
-            .cogroup(documents.groupBy("home"))
-            .applyInArrow(search_segment, schema_with(documents, ["key"], added))
-        )
+        segments = postings.drop("term").groupBy("segment").cogroup(documents.groupBy("home"))
+        found = segments.applyInArrow(search_segment, schema_with(documents, ["key"], added))
+        passages = materialize(found, "passages")
+        sought.destroy()
+        return passages
 
 
 def _segments(batches: Batches, segment_bytes: int) -> Iterator[pa.Table]:
