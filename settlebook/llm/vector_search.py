@@ -29,14 +29,15 @@ _SHARDS = (
     "shard long, ids array<long>, origin array<long>, step array<long>, cells binary, exact binary"
 )
 _BOUNDS_PER_STEP = 1 << 21
+_LONG = np.iinfo(np.int64)
 
 
 def quantize(vector: Column | str, scale: int = 256) -> Column:
-    """Turn each component x into floor(scale * x); null if it is null, not finite or too large."""
+    """Turn each component x into the long nearest to floor(scale * x); null unless x is finite."""
 
     def whole(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        value = component.cast("double")
+        return F.when(F.abs(value) < math.inf, F.floor(value * scale))
 
     return F.transform(vector, whole)
 
@@ -46,8 +47,8 @@ class ApproximationFile:
     """Integer vectors and their approximations, stored as one row per shard.
 
     Both the vectors and the queries are rows of vec_id and vector; other columns are ignored. A row
-    takes no part if its id, its vector or a component is null, or if the vector is 2**31 or more
-    long, so that a score could overflow. A short vector counts as padded with zeros.
+    takes no part if its id, its vector or a component is null. A short vector counts as padded with
+    zeros. Scores are exact, and one that no long can hold counts as the nearest long.
     """
 
     shards: DataFrame
@@ -109,8 +110,7 @@ class ApproximationFile:
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    return rows.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62))
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
 
 
 def _deal(rows: DataFrame, block_size: int, at_least: int) -> tuple[DataFrame, int]:
@@ -132,14 +132,17 @@ def _approximate(rows: pa.Table, bits: int) -> pa.Table:
     rows = rows.sort_by("vec_id")
     vectors = _matrix(rows["vector"], 1)
     origin = vectors.min(axis=0)
-    step = ((vectors.max(axis=0) - origin) >> bits) + 1
+    # The distance between two longs may need all 64 bits.
+    distances = (vectors - origin).view(np.uint64)
+    step = (distances.max(axis=0) >> bits) + 1
+    narrowest = np.min_scalar_type(min(int(origin.min()), ~int(vectors.max()), -1))
     shard = {
         "shard": rows["block"][0].as_py(),
         "ids": rows["vec_id"].to_numpy(),
         "origin": origin,
-        "step": step,
-        "cells": ((vectors - origin) // step).astype(np.uint8).tobytes(),
-        "exact": vectors.astype("<i4").tobytes(),
+        "step": step.view(np.int64),
+        "cells": (distances // step).astype(np.uint8).tobytes(),
+        "exact": vectors.astype(narrowest.newbyteorder("<")).tobytes(),
     }
     return pa.Table.from_pylist([shard])
 
@@ -148,24 +151,24 @@ class Shard:
     """The vectors of one shard, in the order of their ids. ``reads`` counts the exact ones read."""
 
     def __init__(self, row: pa.Table):
-        self.ids, self._origin, self._step = (
-            row[name][0].values.to_numpy() for name in ("ids", "origin", "step")
-        )
-        self.width = len(self._origin)
-        cells = np.frombuffer(row["cells"][0].as_buffer(), np.uint8)
-        self._cells = cells.reshape(-1, self.width).astype(np.float64)
-        self._exact = np.frombuffer(row["exact"][0].as_buffer(), "<i4").reshape(-1, self.width)
-        self.reads = 0
+        ids, origin, step = (row[name][0].values.to_numpy() for name in ("ids", "origin", "step"))
+        cells, exact = (row[name][0].as_buffer() for name in ("cells", "exact"))
+        self.ids, self.width, self.reads = ids, len(origin), 0
+        self._origin, self._step = origin.astype(float), step.view(np.uint64).astype(float)
+        self._largest = np.abs(self._origin) + 256 * self._step
+        self._cells = np.frombuffer(cells, np.uint8).reshape(-1, self.width).astype(float)
+        self._exact = np.frombuffer(exact, f"<i{len(exact) // len(cells)}").reshape(-1, self.width)
 
     def bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
         """For each query, an upper bound of every score, and how far below it the score may be."""
         middle, radius = self._origin + (self._step - 1) / 2, (self._step - 1) / 2
-        rounding = 2.0**-50 * self.width * (np.abs(self._origin) + 256 * self._step)
+        rounding = 2.0**-50 * self.width * self._largest
         for chunk in chunks(len(queries), max(_BOUNDS_PER_STEP // len(self.ids), 1)):
             weights = queries[chunk].astype(np.float64)
             slack = np.abs(weights) @ (radius + rounding)
             upper = (weights * self._step) @ self._cells.T
             upper += (weights @ middle + slack)[:, None]
+            np.maximum(upper, _LONG.min, out=upper)
             yield from zip(np.floor(upper, out=upper), 2 * slack)
 
     def refine(
@@ -173,15 +176,14 @@ class Shard:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The best ``k`` rows and their scores. Rows whose bound is minus infinity are left out."""
         kth = min(k, len(upper))
-        assured = np.partition(upper, -kth)[-kth] - spread
+        assured = min(np.partition(upper, -kth)[-kth] - spread, _LONG.max / 2)
         waiting = np.flatnonzero((upper >= assured) & (upper > -np.inf))
         waiting = waiting[np.argsort(-upper[waiting], kind="stable")]
         rows, scores, count = waiting[:0], np.zeros(0, np.int64), 2 * k
         while len(waiting):
             read, waiting, count = waiting[:count], waiting[count:], 2 * count
-            self.reads += len(read)
-            rows, scores = np.append(rows, read), np.append(scores, self._exact[read] @ query)
-            best = np.lexsort((rows, -scores))[:k]
+            rows, scores = np.append(rows, read), np.append(scores, self._scores(read, query))
+            best = np.lexsort((rows, ~scores))[:k]
             rows, scores = rows[best], scores[best]
             if len(waiting):
                 strongest_unread = (int(upper[waiting[0]]), -waiting[0])
@@ -189,6 +191,17 @@ class Shard:
                     break
         return rows, scores
 
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Read and score some rows, with unbounded integers where 64 bits might overflow."""
+        self.reads += len(rows)
+        vectors, sizes = self._exact[rows], np.abs(query.astype(float))
+        scores = vectors @ query
+        if self._largest @ sizes > _LONG.max / 2:
+            large = np.abs(vectors.astype(float)) @ sizes > _LONG.max / 2
+            unbounded = vectors[large].astype(object) @ query.astype(object)
+            scores[large] = unbounded.clip(_LONG.min, _LONG.max)
+        return scores
+
 
 def _search_shard(block: pa.Table, stored: pa.Table, k: int, skip_own: bool) -> pa.Table:
     found = [np.zeros((3, 0), np.int64)]

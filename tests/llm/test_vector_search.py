@@ -1,6 +1,7 @@
 """Exact top-k search with vector-approximation files."""
 
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +13,19 @@ from tests.llm.support import rows_of, with_clashing_columns
 VECTORS = "vec_id long, vector array<long>"
 
 
+def plain_score(one: list[int], other: list[int]) -> int:
+    return min(max(sum(a * b for a, b in zip(one, other)), -(2**63)), 2**63 - 1)
+
+
 def plain_top_k(rows: list[tuple], queries: list[tuple], k: int) -> Counter:
     found = Counter()
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, v)), n) for n, v in rows if n != query_id]
+        scores = [(-plain_score(query, vector), n) for n, vector in rows if n != query_id]
         found.update((query_id, i, n, -score) for i, (score, n) in enumerate(sorted(scores)[:k], 1))
     return found
 
 
-@pytest.mark.parametrize(("bits", "largest"), [(1, 2), (3, 300), (6, 2**29)])
+@pytest.mark.parametrize(("bits", "largest"), [(1, 2), (3, 300), (6, 2**29), (8, 2**33)])
 def test_results_are_those_of_scoring_every_pair(spark, tmp_path, bits, largest):
     rng = np.random.default_rng(bits)
     vectors = rng.integers(-largest, largest, (400, 6)).tolist()
@@ -48,7 +53,7 @@ def test_few_exact_vectors_are_read(spark):
 
 
 def test_components_are_rounded_down_and_unusable_vectors_take_no_part(spark):
-    unusable = [None, [1.0, None], [float("nan")], [float("-inf"), 0.0], [3e38], [1e8]]
+    unusable = [None, [1.0, None], [float("nan")], [float("-inf"), 0.0], [float("inf")]]
     rows = [*enumerate([[1.0, -0.001], [0.5, 0.999], *unusable]), (None, [9.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     vectors = table.select("vec_id", quantize("embedding").alias("vector"))
@@ -57,3 +62,16 @@ def test_components_are_rounded_down_and_unusable_vectors_take_no_part(spark):
     assert stored.top_k(vectors, 5, skip_own=False).count() == 4
     assert stored.top_k(vectors.limit(0), 5).collect() == []
     assert ApproximationFile.build(vectors.limit(0)).top_k(vectors, 5).collect() == []
+
+
+@pytest.mark.parametrize("bits", [1, 6])
+def test_finite_vectors_of_any_size_take_part(spark, bits):
+    sizes = [0.0, 0.5, -0.5, 128.0, -1e8, 1e8, 2.0**40, -(2.0**40), 1.7e308, -1.7e308]
+    embeddings = [[a, b] for a in sizes for b in sizes]
+    table = spark.createDataFrame([*enumerate(embeddings)], "vec_id long, embedding array<double>")
+    vectors = table.select("vec_id", quantize("embedding").alias("vector"))
+    whole = {x: plain_score([int(Fraction(x) * 256)], [1]) for x in sizes}
+    rows = [(n, [whole[x] for x in embedding]) for n, embedding in enumerate(embeddings)]
+    stored = ApproximationFile.build(vectors, bits=bits)
+    for k in (2, 90):
+        assert rows_of(stored.top_k(vectors, k)) == plain_top_k(rows, rows, k)
