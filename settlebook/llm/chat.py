@@ -131,35 +131,49 @@ def masked_texts(formatted: Column | str, loss_spans: Column | str) -> Column:
     return F.transform(loss_spans, text)
 
 
-def read_back(rendered: DataFrame) -> DataFrame:
+def read_back(rendered: DataFrame, parts: DataFrame | None = None) -> DataFrame:
     """Control figures of each conversation, taken from the result of ``render`` alone.
 
     They are n_turns, turns_sha256 (over role and text of each turn, a line break after either),
-    loss_chars and loss_sha256 (over the masked texts in a row), and formatted_chars. A digest needs
-    its whole input in one value, so here, unlike in ``render``, a conversation must fit in a row.
+    loss_chars and loss_sha256 (over the masked texts in a row), and formatted_chars.
+
+    A conversation of one part is digested where it lies. Only the others are brought together, and
+    since a digest needs its whole input in one value, they must fit in a row here. If ``rendered``
+    is not stored, pass the log ``in_parts`` as ``parts``, to tell the two kinds apart more cheaply.
     """
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    parts = rendered.withColumn("turns", parse_turns("formatted")).select(
-        "conv_id",
-        F.size("turns").alias("n_turns"),
-        F.length("formatted").alias("chars"),
-        F.struct(
-            "part",
-            F.array_join(lines, "").alias("turns"),
-            F.array_join(masked_texts("formatted", "loss_spans"), "").alias("loss"),
-        ).alias("texts"),
+    undivided = (
+        (rendered if parts is None else parts)
+        .groupBy("conv_id")
+        .agg(F.min("part").alias("part"), (F.min("part") == F.max("part")).alias("is_whole"))
+        .where("is_whole")
     )
-    whole = parts.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sum("chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list("texts")).alias("texts"),
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    loss = F.array_join(masked_texts("formatted", "loss_spans"), "")
+    digests = _digests(F.col("said"), F.col("loss"))
+    piece = F.when(F.col("is_whole").isNull(), F.struct("part", "said", "loss"))
+    whole = (
+        rendered.join(undivided, ["conv_id", "part"], "left")
+        .withColumn("turns", parse_turns("formatted"))
+        .withColumns({"said": F.array_join(lines, ""), "loss": loss})
+        .groupBy("conv_id")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            F.sum(F.length("loss")).alias("loss_chars"),
+            F.sum(F.length("formatted")).alias("formatted_chars"),
+            F.max(F.when(F.col("is_whole"), digests)).alias("digests"),
+            F.sort_array(F.collect_list(piece)).alias("pieces"),
+        )
     )
-    loss = F.array_join("texts.loss", "")
-    return whole.select(
+    joined = _digests(F.array_join("pieces.said", ""), F.array_join("pieces.loss", ""))
+    return whole.withColumn("digests", F.coalesce("digests", joined)).select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("texts.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        "digests.turns_sha256",
+        "loss_chars",
+        "digests.loss_sha256",
         "formatted_chars",
     )
+
+
+def _digests(said: Column, loss: Column) -> Column:
+    return F.struct(F.sha2(said, 256).alias("turns_sha256"), F.sha2(loss, 256).alias("loss_sha256"))

@@ -110,6 +110,21 @@ def test_a_long_conversation_is_rendered_in_parts_and_read_back(spark):
     assert rows_of(chat.read_back(rendered)) == {expected: 1}
 
 
+def test_figures_do_not_depend_on_how_conversations_are_divided(spark):
+    turn_numbers = {1: [0, 1], 2: [0, 3, 4, 9], 3: [6, 7], 4: [None], 5: [0, None], None: [0, 1]}
+    rows, expected = [], {}
+    for conv_id, turns in turn_numbers.items():
+        rows += [(conv_id, 0, turn, 0, "message", "assistant", f"é{turn}") for turn in turns]
+        said = "".join(f"assistant\né{turn}\n" for turn in turns)
+        loss = "".join(f"é{turn}" for turn in turns)
+        digests = [sha256(text.encode()).hexdigest() for text in (said, loss)]
+        length = len(loss) + len(turns) * len("<turn>assistant<text></turn>\n")
+        expected[conv_id, len(turns), digests[0], len(loss), digests[1], length] = 1
+    for turns_per_part in (2, 100):
+        parts = chat.in_parts(spark.createDataFrame(rows, EVENTS), turns_per_part)
+        assert rows_of(chat.read_back(chat.render(chat.fold_events(parts)), parts)) == expected
+
+
 def test_formatting_takes_one_shuffle_and_no_python(spark, capsys):
     events = spark.range(9).select(
         *(F.col("id").alias(name) for name in ("conv_id", "seq", "turn", "message_id")),
