@@ -13,15 +13,14 @@ from settlebook.terms import BATCH
 
 def normalize_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what is left of each seller SKU once its prefixes and suffixes are stripped."""
-    close = open_close(spark, data_dir)
-    return skus.normalize_skus(close.statement, close.rules)
+    return open_close(spark, data_dir).normalized_skus
 
 
 def clean_statement_skus(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the statement with each seller SKU replaced by the catalogue SKU hidden in it."""
-    close = open_close(spark, data_dir).keep("sku_map")
+    close = open_close(spark, data_dir).keep_sku_map()
     cleaned = skus.clean_skus(drop_header_echoes(close.inputs["statement_lines"]), close.sku_map)
     written = write_by_batch(cleaned, output_dir, "cleaned_statement")
     return written.select("row_seq", *BATCH, "raw_sku", "sku", "resolved")

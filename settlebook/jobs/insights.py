@@ -64,14 +64,14 @@ def allocate_shared_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which brands gain and lose fees if SKUs are cleaned, before switching that on."""
-    close = open_close(spark, data_dir)
+    close = open_close(spark, data_dir).keep("normalized_skus")
     item_fees = fees.item_fees_by_sku(close.statement)
     return products.cleaning_impact(item_fees, close.sku_map, close.inputs["products"])
 
 
 def sku_net_proceeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each country's products, by cleaned SKU, by what is left after refunds and fees."""
-    close = open_close(spark, data_dir, clean_skus=True).keep("sku_map")
+    close = open_close(spark, data_dir, clean_skus=True).keep_sku_map()
     return products.net_proceeds(close.lines, close.inputs["products"])
 
 

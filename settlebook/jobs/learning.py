@@ -24,7 +24,7 @@ def predict_missing_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_order_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each sold order its chance of a refund; ids ending in 0, 1 or 2 serve as a test."""
-    close = open_close(spark, data_dir)
+    close = open_close(spark, data_dir).keep("normalized_skus")
     orders = refunds.describe_orders(close.statement, close.sku_map, close.inputs["products"])
     return refunds.predict_refunds(orders, F.substring("order_id", -1, 1).isin("0", "1", "2"))
 

@@ -36,5 +36,5 @@ def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_catalogue_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a catalogue SKU for each mistyped one that cleaning leaves unresolved."""
-    close = open_close(spark, data_dir).keep("sku_map")
+    close = open_close(spark, data_dir).keep_sku_map()
     return typos.suggest_skus(close.sku_map, close.inputs["products"])

@@ -24,6 +24,19 @@ def _with_batch_totals(rows: DataFrame, keys: Sequence[str], sums: Sequence[str]
     )
 
 
+def summed_lines(lines: DataFrame) -> DataFrame:
+    """Sum the lines as far as both ``fee_summary`` and ``item_fees_by_sku`` allow, in one pass.
+
+    Only item fees keep their SKU. ``line_count`` is the number of readable lines in a sum.
+    """
+    sku = F.when(F.col("amount_description").isin(*ITEM_FEES), F.col("sku"))
+    return (
+        lines.groupBy(*BATCH, *FEE_KIND, sku.alias("sku"))
+        .agg(F.count("amount").alias("line_count"), total("amount"))
+        .where(F.col("line_count") > 0)
+    )
+
+
 def fee_summary(lines: DataFrame) -> DataFrame:
     """Sum all amounts by their three describing texts; lines that lack one are left out."""
     sums = (
@@ -40,11 +53,14 @@ def without_totals(summary: DataFrame) -> DataFrame:
     return summary.where(~F.col("is_total"))
 
 
-def item_fees_by_sku(lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def item_fees_by_sku(
+    lines: DataFrame, carried: Sequence[str] = (), summed: bool = False
+) -> DataFrame:
     """Commission and fulfilment fees per batch and SKU.
 
     Summing comes before the catalogue is joined, so a best seller is one row per batch there.
-    ``carried`` names columns to keep, which must be the same on all lines of a SKU.
+    ``carried`` names columns to keep, which must be the same on all lines of a SKU. ``summed``
+    says that the rows are ``summed_lines``.
     """
     return (
         lines.where(F.col("amount_description").isin(*ITEM_FEES))
@@ -53,7 +69,7 @@ def item_fees_by_sku(lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame
             total("amount", "commission", where=f"amount_description = '{COMMISSION}'"),
             total("amount", "fulfillment", where=f"amount_description = '{FULFILLMENT}'"),
             total("amount", "grand_total"),
-            F.count("amount").alias("line_count"),
+            (F.sum("line_count") if summed else F.count("amount")).alias("line_count"),
         )
         .where(F.col("line_count") > 0)
     )

@@ -63,9 +63,19 @@ def _search_codes(products: DataFrame) -> DataFrame:
 def resolve_skus(rows: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Map each distinct SKU to the longest catalogue SKU whose code or ASIN it contains.
 
-    Returns raw_sku, sku and resolved. "Contains" is turned into an equi-join: each stripped SKU
-    is cut into its substrings, but only of the few lengths that catalogue codes have. So the
-    work grows with the SKUs plus the catalogue, not with their product.
+    Returns raw_sku, sku and resolved.
+    """
+    return resolve_normalized(normalize_skus(rows, rules), products, rules)
+
+
+def resolve_normalized(
+    normalized: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """``resolve_skus`` from the result of ``normalize_skus``, which is read twice.
+
+    "Contains" is turned into an equi-join: each stripped SKU is cut into its substrings, but only
+    of the few lengths that catalogue codes have. So the work grows with the SKUs plus the
+    catalogue, not with their product.
     """
     widths = products.select(F.explode(F.array(F.length("sku"), F.length("asin"))).alias("width"))
     value, width = F.col("normalized"), F.col("width")
@@ -73,7 +83,7 @@ def resolve_skus(rows: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RU
     searchable = (width > 0) & (last_start > 0) & ~value.endswith(rules.final_ending)
     # A substring carries a digest of its value, so a long SKU is not repeated for each of them.
     digest = F.unhex(F.sha2(value, 256))
-    stripped = with_costly_column(normalize_skus(rows, rules), "value_id", digest)
+    stripped = with_costly_column(normalized, "value_id", digest)
     substrings = (
         stripped.withColumn("widths", widths.agg(F.collect_set("width")).scalar())
         .withColumn("width", F.explode_outer("widths"))

@@ -94,8 +94,20 @@ class Close:
 
     def keep_journal_sources(self) -> Close:
         """Store what the two journals and their checks are made from."""
-        self.keep("order_customers", "payouts", "fee_summary", "item_fees")
-        return self.keep("reconciliation", "clawbacks")
+
+        def orders() -> None:
+            self.keep("order_customers").keep("reconciliation", "clawbacks")
+
+        concurrently(self.inputs.spark, [orders, self.keep_fees, partial(self.keep, "payouts")])
+        return self
+
+    def keep_fees(self) -> Close:
+        """Store the fee summary and the item fees, in one pass over the lines."""
+        return self.keep("summed_lines").keep("fee_summary", "item_fees")
+
+    def keep_sku_map(self) -> Close:
+        """Store the cleaned form of each SKU, stripping each only once."""
+        return self.keep("normalized_skus").keep("sku_map")
 
     @cached_property
     def statement(self) -> DataFrame:
@@ -126,10 +138,15 @@ class Close:
         tables = (self.inputs[name] for name in ("erp_orders", "tax_agencies", "customer_ids"))
         return customers.order_customers(*tables)
 
+    @_table
+    def normalized_skus(self) -> DataFrame:
+        """Each SKU on the statement without its prefixes and suffixes."""
+        return skus.normalize_skus(self.statement, self.rules)
+
     @_table
     def sku_map(self) -> DataFrame:
         """The cleaned form of each SKU on the statement."""
-        return skus.resolve_skus(self.statement, self.inputs["products"], self.rules)
+        return skus.resolve_normalized(self.normalized_skus, self.inputs["products"], self.rules)
 
     @_table
     def lines(self) -> DataFrame:
@@ -230,17 +247,24 @@ class Close:
         """The red orders as they are reported."""
         return triage.exception_report(self.exceptions, self.return_candidates)
 
+    @_table
+    def summed_lines(self) -> DataFrame:
+        """The lines in a few sums. Once kept, both fee tables are made from these."""
+        return fees.summed_lines(self.lines)
+
     @_table
     def fee_summary(self) -> DataFrame:
         """The statement summed by kind of amount."""
-        return fees.fee_summary(self.lines)
+        return fees.fee_summary(self.kept.get("summed_lines") or self.lines)
 
     @_table
     def item_fees(self) -> DataFrame:
         """Commission and fulfilment fees per batch and SKU, with the SKU's product."""
         if "enriched" in self.kept:
             return fees.item_fees_by_sku(self.enriched, [*skus.PRODUCT_DEFAULTS, "in_catalogue"])
-        return skus.attach_product(fees.item_fees_by_sku(self.lines), self.inputs["products"])
+        summed = "summed_lines" in self.kept
+        by_sku = fees.item_fees_by_sku(self.summed_lines if summed else self.lines, summed=summed)
+        return skus.attach_product(by_sku, self.inputs["products"])
 
     @_table
     def brand_fees(self) -> DataFrame:

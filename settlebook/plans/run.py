@@ -141,7 +141,8 @@ class CloseRun:
         """Work out and save every stage, up to the checked journals."""
         close, options, spark = self.close, self.close.options, self.folder.spark
         self._check_inputs()
-        close.keep("payouts", "order_customers", *(["sku_map"] if options.clean_skus else []))
+        cleaning = [close.keep_sku_map] if options.clean_skus else []
+        concurrently(spark, [partial(close.keep, "payouts", "order_customers"), *cleaning])
         self._scope = self._enriched.partitions_of(close.payouts)
         close.keep("enriched")
 

@@ -79,6 +79,21 @@ def test_customers_and_products_are_not_joined_again_once_they_are_on_the_lines(
         assert_same_rows(table, getattr(Close(close.inputs), name))
 
 
+@pytest.mark.parametrize(
+    ("stored", "name"),
+    [
+        ("summed_lines", "fee_summary"),
+        ("summed_lines", "item_fees"),
+        ("normalized_skus", "sku_map"),
+    ],
+)
+def test_a_stored_reduction_of_the_statement_replaces_it(spark, awkward_dir, stored, name):
+    inputs = Inputs(spark, awkward_dir)
+    table = getattr(Close(inputs).keep(stored), name)
+    assert not set(table.inputFiles()) & set(inputs["statement_lines"].inputFiles())
+    assert_same_rows(table, getattr(Close(inputs), name))
+
+
 def test_hundreds_of_copies_of_a_file_are_each_paired_once(inputs_of):
     lines = [line("A", "Principal", a, file_name=f"{n}.txt") for n in range(300) for a in "112"]
     lines.insert(30, line("A", "Principal", "1", file_name="part.txt"))
