@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from settlebook.functions.dates import posted_day
 from settlebook.functions.names import is_unreferenced
 from settlebook.operators.keyed import look_up
 from settlebook.operators.ordered import with_previous_position
 from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.sources.scratch import materialize
-from settlebook.terms import CUSTOMER_REFUND, PAYMENT
+from settlebook.terms import CUSTOMER_REFUND, ORDER, PAYMENT, PRINCIPAL, REFUND
 
 
 def cash_bookings(bookings: DataFrame) -> DataFrame:
@@ -117,3 +120,51 @@ def recover_references(bookings: DataFrame, lines: DataFrame) -> DataFrame:
         .where((F.col("orders") == 1) & (F.col("order_id") != F.col("memo")))
         .drop("orders")
     )
+
+
+def booking_delays(
+    lines: DataFrame,
+    bookings: DataFrame,
+    percents: Sequence[int] = (50, 90, 99),
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Per country, the days from the first posting of a sale, or a refund, to its first booking.
+
+    ``p90_days`` is the fewest days within which 90 percent of the booked orders were booked, and
+    null if none were. Undated lines and bookings are left out. The percentiles are exact: they are
+    read from a histogram, which has one row per number of days however many orders there are.
+    """
+    side, kind = ["country", "transaction_type"], F.col("transaction_type")
+    posted = (
+        lines.where((F.col("amount_description") == PRINCIPAL) & kind.isin(ORDER, REFUND))
+        .groupBy(*side, "order_id")
+        .agg(F.min(posted_day()).alias("posted"))
+        .dropna(subset=["order_id", "posted"])
+    )
+    settles = F.when(F.col("doc_type") == PAYMENT, ORDER).otherwise(REFUND)
+    booked = (
+        cash_bookings(bookings)
+        .where(~is_unreferenced(rules))
+        .groupBy(F.col("memo").alias("order_id"), settles.alias("transaction_type"))
+        .agg(F.min("booked_date").alias("booked"))
+    )
+    counts = {
+        "posted_orders": F.count("*"),
+        "booked_orders": F.count("booked"),
+        "booked_in_later_month": F.count_if(F.col("booked") > F.last_day("posted")),
+    }
+
+    def percentile(percent: int) -> Column:
+        is_reached = 100 * F.col("up_to") >= percent * F.col("in_all")
+        return F.min(F.when(is_reached, F.col("days"))).alias(f"p{percent}_days")
+
+    histogram = Window.partitionBy(*side)
+    return (
+        posted.join(booked, ["order_id", "transaction_type"], "left")
+        .groupBy(*side, F.datediff("booked", "posted").alias("days"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .withColumn("up_to", F.sum("booked_orders").over(histogram.orderBy("days")))
+        .withColumn("in_all", F.sum("booked_orders").over(histogram))
+        .groupBy(*side)
+        .agg(*(F.sum(name).alias(name) for name in counts), *map(percentile, percents))
+    )

@@ -4,9 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlebook.analytics import activity, ledger, products, shared_fees, variances
+from settlebook.analytics import (
+    activity,
+    bookings,
+    ledger,
+    products,
+    sales_tax,
+    shared_fees,
+    variances,
+)
 from settlebook.jobs.context import open_close
-from settlebook.operators import fees
+from settlebook.operators import fees, statement
+from settlebook.sources.inputs import Inputs
 
 
 def lifetime_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +51,21 @@ def top_variance_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return variances.top_customers(open_close(spark, data_dir).exceptions)
 
 
+def booking_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long sales and refunds take to be booked, to choose the day of the close."""
+    close = open_close(spark, data_dir)
+    return bookings.booking_delays(close.statement, close.bookings, rules=close.rules)
+
+
+def sales_tax_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each country's monthly net sales, and the tax on them that the seller must pay over.
+
+    Lines of files that were loaded twice count once, so that no tax is declared twice.
+    """
+    lines = statement.drop_copies(Inputs(spark, data_dir)["statement_lines"])
+    return sales_tax.tax_return(statement.typed_lines(lines))
+
+
 def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum both journals into each account's monthly movements and running balance."""
     close = open_close(spark, data_dir).keep_journal_sources()

@@ -23,6 +23,7 @@ ORDER = "Order"
 REFUND = "Refund"
 ITEM_PRICE = "ItemPrice"
 PROMOTION = "Promotion"
+WITHHELD_TAX = "ItemWithheldTax"
 
 # The SQL condition for a line that is revenue, as opposed to a charge. It is never null.
 IS_REVENUE = f"coalesce(amount_type IN ('{ITEM_PRICE}', '{PROMOTION}'), false)"
@@ -38,6 +39,7 @@ RESERVE_HELD = "Reserve Held"
 RESERVE_RELEASED = "Reserve Released"
 ITEM_FEES = (COMMISSION, FULFILLMENT)
 INVENTORY_CLAIMS = (CLAWBACK, REIMBURSEMENT)
+CHARGED_TAXES = ("Tax", "ShippingTax", "GiftWrapTax")
 
 # The descriptions that make up the value of an order, by the column they are summed into.
 COMPONENTS = {

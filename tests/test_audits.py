@@ -152,3 +152,41 @@ def test_shared_fees_are_split_to_the_cent_with_ties_to_the_first_brand(run):
         ("DE", "d", "-2.00", "0.00"),
         ("US", "Corporate", "0.00", "-3.00"),
     ]
+
+
+def test_tax_is_declared_once_in_the_month_of_posting_and_by_whoever_holds_it(run):
+    lines = [
+        line("A", "Principal", "100", posted_date="31.03.2024"),
+        line("A", "Principal", "-10", amount_type="Promotion"),
+        line("A", "Tax", "17,10", posted_date="01.04.2024"),
+        line("A", "Commission", "-15", amount_type="ItemFees"),
+        line("B", "Principal", "50"),
+        line("B", "Tax", "9.50"),
+        line("B", "ShippingTax", "1"),
+        line("B", "WithheldVAT-Principal", "-9.50", amount_type="ItemWithheldTax"),
+        line("C", "Principal", "20"),
+        line("D", "Principal", "unreadable"),
+        refund("A", "Principal", "-90"),
+        refund("A", "Tax", "-17.10"),
+    ]
+    lines += [row | {"file_name": "1 (2).txt"} for row in lines]
+    assert values(run("sales_tax_return", lines).drop("country")) == [
+        ("2024-03", "Order", "seller", 1, "90.00", "17.10", "0.00", "17.10"),
+        ("2024-04", "Order", "marketplace", 1, "50.00", "10.50", "9.50", "1.00"),
+        ("2024-04", "Order", "nobody", 1, "20.00", "0.00", "0.00", "0.00"),
+        ("2024-04", "Refund", "seller", 1, "-90.00", "-17.10", "0.00", "-17.10"),
+    ]
+
+
+def test_booking_delays_run_to_the_first_booking_of_the_same_kind(run):
+    delays = dict(zip("ABCDEFGHIJ", [-1, 0, 1, 1, 2, 3, 4, 10, 11, 40]))
+    lines = [line(order, "Principal", "9", posted_date="2024-04-20") for order in [*delays, "K"]]
+    lines += [line("L", "Principal", "9"), refund("A", "Principal", "-9", posted_date="2024-04-21")]
+    payments = [
+        booking(order_id, "9", booked_date=date(2024, 4, 20) + timedelta(days))
+        for order_id, days in [*delays.items(), ("A", 50), ("L", 60)]
+    ]
+    assert values(run("booking_delays", lines, erp_payments=payments).drop("country")) == [
+        ("Order", 11, 10, 2, 2, 11, 40),
+        ("Refund", 1, 0, 0, None, None, None),
+    ]
