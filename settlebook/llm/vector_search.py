@@ -6,15 +6,26 @@ promising first, until no unread one can displace the kth result (Weber, Schek a
 quantitative analysis and performance study for similarity-search methods in high-dimensional
 spaces", 1998). As a high score is a small distance, an upper bound here is a lower bound there.
 
-Vectors and queries are both cut into blocks of bounded size, and a task works on one block of
-each. Nothing is broadcast or collected, so the queries may be as many as the vectors.
+Vectors and queries are both stored as files of bounded size. A task takes one file of queries
+through a lane of shards, and what it has found in one shard prunes the next. Only file names and
+results are shuffled, and nothing is broadcast, so the queries may be as many as the vectors.
+
+A file is little-endian:
+
+    header      the numbers of vectors, of dimensions, and of bytes in a component (8 bytes each)
+    ids         in ascending order (8 bytes each)
+    grid        where each dimension's first cell starts, then how wide its cells are (8 bytes each)
+    cells       for each vector, its cell in each dimension (1 byte each)
+    vectors     the exact components, which are read page by page when they are needed
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import struct
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +33,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlebook.llm.common.arrays import chunks, flat_lists
-from settlebook.sources.scratch import materialize
-from settlebook.tasks import ship_library
+from settlebook.llm.common.files import list_files, new_dataset, task_file
+from settlebook.sources.scratch import temporary_folder
+from settlebook.sources.task_files import open_file
+from settlebook.tasks import Batches, map_batches
+
+SUFFIX = ".vectors"
 
-_SHARDS = (
-    "shard long, ids array<long>, origin array<long>, step array<long>, cells binary, exact binary"
-)
+_HEADER = struct.Struct("<qqq")
+_PAGE_BYTES = 1 << 13
 _BOUNDS_PER_STEP = 1 << 21
+_MAX_TASKS = 100_000
 _LONG = np.iinfo(np.int64)
 
+# The ids and the scores of one query's results, best first.
+Results = tuple[np.ndarray, np.ndarray]
+_NO_RESULTS = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
 
 def quantize(vector: Column | str, scale: int = 256) -> Column:
     """Turn each component x into the long nearest to floor(scale * x); null unless x is finite."""
@@ -44,7 +63,7 @@ def quantize(vector: Column | str, scale: int = 256) -> Column:
 
 @dataclass(frozen=True)
 class ApproximationFile:
-    """Integer vectors and their approximations, stored as one row per shard.
+    """Integer vectors and their approximations, stored as one file per shard.
 
     Both the vectors and the queries are rows of vec_id and vector; other columns are ignored. A row
     takes no part if its id, its vector or a component is null. A short vector counts as padded with
@@ -64,100 +83,125 @@ class ApproximationFile:
         if not 1 <= bits <= 8:
             raise ValueError("bits must be from 1 to 8")
         spark = vectors.sparkSession
-        ship_library(spark)
-        dealt, count = _deal(_usable(vectors), block_size, spark.sparkContext.defaultParallelism)
-        by_block = dealt.repartition(count, "block").groupBy("block")
-        shards = by_block.applyInArrow(lambda rows: _approximate(rows, bits), _SHARDS)
-        if path is None:
-            return cls(materialize(shards, "vectors"))
-        shards.write.parquet(path, compression="zstd")
+        path = path or temporary_folder(spark, "vectors").path
+        rows = _usable(vectors)
+        count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+        needed = math.ceil(count * (width or 1) / block_size)
+        dealt = rows.repartition(max(needed, spark.sparkContext.defaultParallelism), *rows.columns)
+        with new_dataset(spark, path) as folder:
+
+            def write(batches: Batches) -> Batches:
+                if own := list(batches):
+                    with task_file(folder, SUFFIX) as file:
+                        _write_shard(file, pa.Table.from_batches(own), bits)
+                yield from ()
+
+            map_batches(dealt, write, "shard long").count()
         return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ApproximationFile:
-        """Open a file that was built earlier."""
-        return cls(spark.read.parquet(path))
+        """Open the shards that were built earlier."""
+        number = F.regexp_extract("path", r"(\d+)\D*$", 1).cast("long")
+        return cls(list_files(spark, path, SUFFIX).select(number.alias("shard"), "path"))
 
     def top_k(
-        self, queries: DataFrame, k: int, skip_own: bool = True, block_size: int = 1 << 20
+        self,
+        queries: DataFrame,
+        k: int,
+        skip_own: bool = True,
+        block_size: int = 1 << 18,
+        lane_shards: int = 256,
     ) -> DataFrame:
         """Each query's ``k`` highest scores, or all if fewer: query_id, rank, vec_id and score.
 
         Ties go to the smaller vec_id. With ``skip_own``, rows that have the query's id are no
         candidates. A repeated candidate counts each time and a repeated query once; different
-        queries under one id are ranked separately.
+        queries under one id are ranked separately. Without queries or vectors there are no rows.
+        A task has queries of about ``block_size`` components, and at most ``lane_shards`` shards.
         """
         if k < 1:
             raise ValueError("k must be positive")
-        ship_library(queries.sparkSession)
-        dealt, query_blocks = _deal(_usable(queries).distinct(), block_size, 1)
-        shard_count = (self.shards.agg(F.max("shard")).first()[0] or 0) + 1
-        tasks = min(shard_count * query_blocks, 100_000)
-
-        def tiles(rows: DataFrame, name: str, count: int):
-            copies = rows.withColumn(name, F.explode(F.expr(f"sequence(0L, {count - 1})")))
-            return copies.repartition(tasks, "shard", "block").groupBy("shard", "block")
-
-        asked = tiles(dealt.withColumn("variant", F.xxhash64("vector")), "shard", shard_count)
-        best = asked.cogroup(tiles(self.shards, "block", query_blocks)).applyInArrow(
-            lambda block, shard: _search_shard(block, shard, k, skip_own),
-            "query_id long, variant long, vec_id long, score long",
+
+        def search(batches: Batches) -> Batches:
+            for tile in chain.from_iterable(batch.to_pylist() for batch in batches):
+                yield _search_lane(tile["shard"], tile["path"], tile["lane_paths"], k, skip_own)
+
+        asked = self.build(_usable(queries).distinct(), block_size=block_size)
+        shards, blocks = self._count(), asked._count()
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        lanes = max(math.ceil(shards / lane_shards), min(cores // blocks, shards))
+        in_lanes = self.shards.groupBy((F.col("shard") % lanes).alias("lane"))
+        tasks = min(blocks * lanes, _MAX_TASKS)
+        tiles = (
+            asked.shards.withColumn("lane", F.explode(F.expr(f"sequence(0L, {lanes - 1})")))
+            .join(in_lanes.agg(F.collect_list("path").alias("lane_paths")), "lane")
+            .repartitionById(tasks, F.expr(f"int((shard * {lanes} + lane) % {tasks})"))
         )
-        by_score = Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id")
+        best = map_batches(tiles, search, "query long, query_id long, vec_id long, score long")
+        by_score = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
         ranked = best.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
+    def _count(self) -> int:
+        return max(len(self.shards.inputFiles()), 1)
+
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
 
 
-def _deal(rows: DataFrame, block_size: int, at_least: int) -> tuple[DataFrame, int]:
-    """Add ``block``, spreading even equal vectors; also return the number of blocks."""
-    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    blocks = max(math.ceil(count * max(width or 0, 1) / block_size), at_least)
-    return rows.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks))), blocks
-
-
-def _matrix(vectors: pa.ChunkedArray, min_width: int) -> np.ndarray:
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     components, offsets = flat_lists(vectors.combine_chunks())
     lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), lengths.max(initial=min_width)), np.int64)
+    matrix = np.zeros((len(lengths), lengths.max(initial=1)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = components
     return matrix
 
 
-def _approximate(rows: pa.Table, bits: int) -> pa.Table:
+def _write_shard(file: pa.NativeFile, rows: pa.Table, bits: int) -> None:
     rows = rows.sort_by("vec_id")
-    vectors = _matrix(rows["vector"], 1)
+    vectors = _matrix(rows["vector"])
     origin = vectors.min(axis=0)
     # The distance between two longs may need all 64 bits.
     distances = (vectors - origin).view(np.uint64)
     step = (distances.max(axis=0) >> bits) + 1
     narrowest = np.min_scalar_type(min(int(origin.min()), ~int(vectors.max()), -1))
-    shard = {
-        "shard": rows["block"][0].as_py(),
-        "ids": rows["vec_id"].to_numpy(),
-        "origin": origin,
-        "step": step.view(np.int64),
-        "cells": (distances // step).astype(np.uint8).tobytes(),
-        "exact": vectors.astype(narrowest.newbyteorder("<")).tobytes(),
-    }
-    return pa.Table.from_pylist([shard])
+    file.write(_HEADER.pack(*vectors.shape, narrowest.itemsize))
+    for longs in rows["vec_id"].to_numpy(), origin, step:
+        file.write(longs.astype("<i8").tobytes())
+    file.write((distances // step).astype(np.uint8).tobytes())
+    file.write(vectors.astype(narrowest.newbyteorder("<")).tobytes())
 
 
 class Shard:
-    """The vectors of one shard, in the order of their ids. ``reads`` counts the exact ones read."""
+    """The vectors of one open file, in the order of their ids. ``reads`` counts exact ones read."""
 
-    def __init__(self, row: pa.Table):
-        ids, origin, step = (row[name][0].values.to_numpy() for name in ("ids", "origin", "step"))
-        cells, exact = (row[name][0].as_buffer() for name in ("cells", "exact"))
-        self.ids, self.width, self.reads = ids, len(origin), 0
-        self._origin, self._step = origin.astype(float), step.view(np.uint64).astype(float)
+    def __init__(self, file: pa.NativeFile):
+        count, self.width, size = _HEADER.unpack(file.read(_HEADER.size))
+        self.ids, self.reads = np.frombuffer(file.read(8 * count), "<i8"), 0
+        self._origin = np.frombuffer(file.read(8 * self.width), "<i8").astype(float)
+        self._step = np.frombuffer(file.read(8 * self.width), "<u8").astype(float)
         self._largest = np.abs(self._origin) + 256 * self._step
-        self._cells = np.frombuffer(cells, np.uint8).reshape(-1, self.width).astype(float)
-        self._exact = np.frombuffer(exact, f"<i{len(exact) // len(cells)}").reshape(-1, self.width)
+        cells = np.frombuffer(file.read(count * self.width), np.uint8)
+        self._cells = cells.reshape(count, self.width).astype(float)
+        self._file, self._exact_at = file, file.tell()
+        self._exact = np.empty((count, self.width), f"<i{size}")
+        self._page_rows = max(_PAGE_BYTES // (size * self.width), 1)
+        self._is_unread = np.ones(-(-count // self._page_rows), bool)
+
+    def vectors(self, rows: np.ndarray) -> np.ndarray:
+        """Some exact vectors. Only the pages that hold them are read, and no page twice."""
+        self.reads += len(rows)
+        pages = rows // self._page_rows
+        for page in set(pages[self._is_unread[pages]].tolist()):
+            first = page * self._page_rows
+            place = self._exact[first : first + self._page_rows]
+            data = self._file.read_at(place.nbytes, self._exact_at + first * place[0].nbytes)
+            place[:] = np.frombuffer(data, place.dtype).reshape(place.shape)
+            self._is_unread[page] = False
+        return self._exact[rows]
 
     def bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
         """For each query, an upper bound of every score, and how far below it the score may be."""
@@ -172,29 +216,36 @@ class Shard:
             yield from zip(np.floor(upper, out=upper), 2 * slack)
 
     def refine(
-        self, query: np.ndarray, upper: np.ndarray, spread: float, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` rows and their scores. Rows whose bound is minus infinity are left out."""
-        kth = min(k, len(upper))
-        assured = min(np.partition(upper, -kth)[-kth] - spread, _LONG.max / 2)
-        waiting = np.flatnonzero((upper >= assured) & (upper > -np.inf))
-        waiting = waiting[np.argsort(-upper[waiting], kind="stable")]
-        rows, scores, count = waiting[:0], np.zeros(0, np.int64), 2 * k
+        self,
+        query: np.ndarray,
+        upper: np.ndarray,
+        spread: float,
+        k: int,
+        best: Results = _NO_RESULTS,
+    ) -> Results:
+        """The top ``k`` of this shard and the ``best`` so far, but for bounds of minus infinity."""
+        ids, scores = best
+        if len(ids) == k:
+            assured = float(scores[-1])
+        else:
+            kth = min(k, len(upper))
+            assured = min(np.partition(upper, -kth)[-kth] - spread, _LONG.max / 2)
+        waiting = np.flatnonzero(upper >= max(assured, float(_LONG.min)))
+        waiting, count = waiting[np.argsort(-upper[waiting], kind="stable")], 2 * k
         while len(waiting):
+            strongest_unread = (int(upper[waiting[0]]), -int(self.ids[waiting[0]]))
+            if len(ids) == k and strongest_unread < (int(scores[-1]), -int(ids[-1])):
+                break
             read, waiting, count = waiting[:count], waiting[count:], 2 * count
-            rows, scores = np.append(rows, read), np.append(scores, self._scores(read, query))
-            best = np.lexsort((rows, ~scores))[:k]
-            rows, scores = rows[best], scores[best]
-            if len(waiting):
-                strongest_unread = (int(upper[waiting[0]]), -waiting[0])
-                if strongest_unread < (int(scores[-1]), -rows[-1]):
-                    break
-        return rows, scores
+            ids = np.append(ids, self.ids[read])
+            scores = np.append(scores, self._scores(read, query))
+            top = np.lexsort((ids, ~scores))[:k]
+            ids, scores = ids[top], scores[top]
+        return ids, scores
 
     def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
         """Read and score some rows, with unbounded integers where 64 bits might overflow."""
-        self.reads += len(rows)
-        vectors, sizes = self._exact[rows], np.abs(query.astype(float))
+        vectors, sizes = self.vectors(rows), np.abs(query.astype(float))
         scores = vectors @ query
         if self._largest @ sizes > _LONG.max / 2:
             large = np.abs(vectors.astype(float)) @ sizes > _LONG.max / 2
@@ -203,17 +254,25 @@ class Shard:
         return scores
 
 
-def _search_shard(block: pa.Table, stored: pa.Table, k: int, skip_own: bool) -> pa.Table:
-    found = [np.zeros((3, 0), np.int64)]
-    if stored.num_rows:
-        shard = Shard(stored)
-        queries = _matrix(block["vector"], shard.width)[:, : shard.width]
-        query_ids = block["vec_id"].to_numpy()
-        for number, (upper, spread) in enumerate(shard.bounds(queries)):
-            if skip_own:
-                upper[shard.ids == query_ids[number]] = -np.inf
-            rows, scores = shard.refine(queries[number], upper, spread, k)
-            found.append(np.stack([np.full(len(rows), number), shard.ids[rows], scores]))
-    asked, vec_ids, scores = np.hstack(found)
-    columns = {"query_id": block["vec_id"].take(asked), "variant": block["variant"].take(asked)}
-    return pa.table(columns | {"vec_id": vec_ids, "score": scores})
+def _search_lane(
+    block: int, block_path: str, shard_paths: Sequence[str], k: int, skip_own: bool
+) -> pa.RecordBatch:
+    """Take one block of queries through some shards. ``query`` numbers them across all blocks."""
+    with open_file(block_path) as file:
+        asked = Shard(file)
+        numbers = np.arange(len(asked.ids))
+        queries = asked.vectors(numbers).astype(np.int64)
+    best = [_NO_RESULTS] * len(queries)
+    for path in shard_paths:
+        with open_file(path) as file:
+            shard = Shard(file)
+            padding = (0, max(shard.width - asked.width, 0))
+            fitted = np.pad(queries[:, : shard.width], [(0, 0), padding])
+            for number, (upper, spread) in enumerate(shard.bounds(fitted)):
+                if skip_own:
+                    upper[shard.ids == asked.ids[number]] = -np.inf
+                best[number] = shard.refine(fitted[number], upper, spread, k, best[number])
+    vec_ids, scores = map(np.concatenate, zip(*best))
+    owners = numbers.repeat([len(ids) for ids, _ in best])
+    columns = {"query": (block << 32) + owners, "query_id": asked.ids[owners]}
+    return pa.record_batch(columns | {"vec_id": vec_ids, "score": scores})

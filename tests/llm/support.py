@@ -33,6 +33,20 @@ ODD_TEXTS = [
 ]
 
 
+class CountingFile:
+    """An open file that counts the bytes which are ``fetched`` by random access."""
+
+    def __init__(self, file):
+        self._file, self.fetched = file, 0
+
+    def __getattr__(self, name: str):
+        return getattr(self._file, name)
+
+    def read_at(self, size: int, offset: int) -> bytes:
+        self.fetched += size
+        return self._file.read_at(size, offset)
+
+
 def documents(spark, texts: Iterable[str | None], ids: Iterable | None = None) -> DataFrame:
     rows = list(enumerate(texts) if ids is None else zip(ids, texts, strict=True))
     return spark.createDataFrame(rows, "doc_id long, text string")

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from settlebook.llm.vector_search import ApproximationFile, Shard, quantize
-from tests.llm.support import rows_of, with_clashing_columns
+from settlebook.sources.task_files import open_file
+from tests.llm.support import CountingFile, rows_of, with_clashing_columns
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -37,21 +38,42 @@ def test_results_are_those_of_scoring_every_pair(spark, tmp_path, bits, largest)
     table = with_clashing_columns(spark.createDataFrame(rows, VECTORS))
     ApproximationFile.build(table, str(tmp_path / "file"), bits, block_size=300)
     stored = ApproximationFile.load(spark, str(tmp_path / "file"))
-    found = stored.top_k(spark.createDataFrame(queries, VECTORS), 5, block_size=150)
-    assert rows_of(found) == plain_top_k(rows, list(dict(queries).items()), 5)
+    asked = spark.createDataFrame(queries, VECTORS)
+    for lane_shards in (5, 100):
+        found = stored.top_k(asked, 5, block_size=150, lane_shards=lane_shards)
+        assert rows_of(found) == plain_top_k(rows, list(dict(queries).items()), 5)
 
 
-def test_few_exact_vectors_are_read(spark):
+@pytest.fixture(scope="module")
+def normal_shards(spark) -> tuple[np.ndarray, list[str]]:
     vectors = np.random.default_rng(0).normal(0, 32, (40_000, 32)).astype(np.int64)
     table = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "vector": [*vectors]}))
-    shard = Shard(ApproximationFile.build(table).shards.limit(1).toArrow())
-    for query, (upper, spread) in zip(vectors, shard.bounds(vectors[:20])):
-        exact = vectors[shard.ids] @ query
-        assert (upper - spread - 1 <= exact).all() and (exact <= upper).all()
-        assert shard.refine(query, upper, spread, 5)[1].tolist() == sorted(exact)[:-6:-1]
+    return vectors, sorted(row.path for row in ApproximationFile.build(table).shards.collect())
+
+
+def test_few_exact_vectors_are_read(normal_shards):
+    vectors, paths = normal_shards
+    with open_file(paths[0]) as file:
+        shard = Shard(file)
+        for query, (upper, spread) in zip(vectors, shard.bounds(vectors[:20])):
+            exact = vectors[shard.ids] @ query
+            assert (upper - spread - 1 <= exact).all() and (exact <= upper).all()
+            assert shard.refine(query, upper, spread, 5)[1].tolist() == sorted(exact)[:-6:-1]
     assert shard.reads < 20 * len(shard.ids) / 30
 
 
+def test_a_shard_that_cannot_improve_the_results_reads_no_exact_vector(normal_shards):
+    vectors, paths = normal_shards
+    with open_file(paths[0]) as file:
+        shard = Shard(counted := CountingFile(file))
+        upper, spread = next(shard.bounds(vectors[:1]))
+        best = np.arange(-5, 0), np.full(5, int(upper.max()))
+        assert shard.refine(vectors[0], upper, spread, 5, best)[0].tolist() == [*range(-5, 0)]
+        assert counted.fetched == 0
+        assert (shard.vectors(np.array([7, 7])) == vectors[shard.ids[7]]).all()
+        assert 0 < counted.fetched <= 8192
+
+
 def test_components_are_rounded_down_and_unusable_vectors_take_no_part(spark):
     unusable = [None, [1.0, None], [float("nan")], [float("-inf"), 0.0], [float("inf")]]
     rows = [*enumerate([[1.0, -0.001], [0.5, 0.999], *unusable]), (None, [9.0])]
