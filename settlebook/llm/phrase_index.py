@@ -2,8 +2,8 @@
 
 The index is divided by document: each task cuts its texts into segments of bounded size, and
 stores for every term of a segment the positions at which it stands. So no posting list grows with
-the corpus, however common its term, and building the index needs no shuffle. A search reads the
-lists of the terms that it asks for, and intersects them segment by segment, rarest term first.
+the corpus, however common its term. A search sends its terms to the segments, and in each one
+intersects their lists, rarest term first. Neither building nor searching shuffles a posting.
 """
 
 from __future__ import annotations
@@ -11,12 +11,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from settlebook.llm.common.arrays import (
     binary_array,
@@ -28,15 +33,20 @@ from settlebook.llm.common.arrays import (
     weighted_chunks,
 )
 from settlebook.llm.common.documents import document_key, utf8
+from settlebook.llm.common.files import list_files, new_dataset, task_file
 from settlebook.llm.common.tasks import schema_with, slices
 from settlebook.operators.keyed import union_tables
-from settlebook.sources.scratch import materialize
-from settlebook.tasks import Batches, map_batches, ship_library
+from settlebook.sources.folders import Folder
+from settlebook.sources.scratch import materialize, temporary_folder
+from settlebook.sources.task_files import open_file
+from settlebook.tasks import Batches, map_batches
 
 # Words are runs of ASCII letters, ASCII digits and any characters beyond ASCII. This table turns
 # A to Z into lower case and all other bytes into spaces.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
+_SUFFIX = ".parquet"
+_SCHEMA_NOTE = "_schema.json"
 _NO_TERM = -1
 _CANDIDATES_PER_STEP = 1 << 20
 
@@ -63,8 +73,12 @@ def split_words(texts: list[bytes]) -> Words:
 
 @dataclass(frozen=True)
 class PhraseIndex:
-    """A stored index. Its table has a row for each term and for each document of a segment."""
+    """A stored index: Parquet ``files`` in which each row group is one segment.
 
+    Read as a ``table``, they have a row for each term and for each document of a segment.
+    """
+
+    files: DataFrame
     table: DataFrame
 
     @classmethod
@@ -75,30 +89,34 @@ class PhraseIndex:
 
         A null text has no words. Every row is a document, whether its id is null or repeated.
         """
-
-        def index_segments(batches: Batches) -> Batches:
-            for number, segment in enumerate(_segments(batches, segment_bytes)):
-                yield from _invert(segment, number).to_batches()
-
+        spark = docs.sparkSession
+        path = path or temporary_folder(spark, "index").path
         texts = docs.select(document_key().alias("key"), utf8().alias("data"))
         columns = "first int, n_words int, term binary, gaps array<int>, segment long"
-        rows = map_batches(texts, index_segments, schema_with(texts, ["key"], columns))
-        task = F.shiftleft(F.spark_partition_id().cast("long"), 32)
-        rows = rows.withColumn("segment", task + F.col("segment"))
-        if path is None:
-            return cls(materialize(rows, "index"))
-        rows.write.parquet(path, compression="zstd")
-        return cls.load(docs.sparkSession, path)
+        with new_dataset(spark, path) as folder:
+
+            def write(batches: Batches) -> Batches:
+                _write_segments(folder, _segments(batches, segment_bytes))
+                yield from ()
+
+            map_batches(texts, write, "segment long").count()
+            schema = schema_with(texts, ["key"], columns)
+            Folder(spark, path).write_note(_SCHEMA_NOTE, schema.jsonValue())
+        return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PhraseIndex:
-        """Open an index that was built earlier."""
-        return cls(spark.read.parquet(path))
+        """Open an index that was built earlier. One whose build did not finish is refused."""
+        schema = Folder(spark, path).read_note(_SCHEMA_NOTE)
+        if schema is None:
+            raise FileNotFoundError(f"{path} holds no complete index")
+        table = spark.read.schema(StructType.fromJson(schema)).parquet(path)
+        return cls(list_files(spark, path, _SUFFIX), table)
 
     @property
     def documents(self) -> DataFrame:
         """Each document's segment, key, first position in the segment, and number of words."""
-        return self.table.where("term IS NULL").select("segment", "key", "first", "n_words")
+        return self.table.where("n_words IS NOT NULL").select("segment", "key", "first", "n_words")
 
     @property
     def postings(self) -> DataFrame:
@@ -128,29 +146,24 @@ class PhraseIndex:
         return union_tables(*found).select("key", "key.doc_id", "item_id", "start", "end", "exact")
 
     def _search(self, items: DataFrame, window: int, slop: int) -> DataFrame:
-        spark = items.sparkSession
         block = items.toArrow()
         words = split_words(block["data"].to_pylist())
-        vocabulary = len(words.terms)
-        sought = spark.sparkContext.broadcast((block["item_id"], words.sequence, words.counts))
-
-        def search_segment(postings: pa.Table, documents: pa.Table) -> pa.Table:
-            item_ids, sequence, counts = sought.value
-            documents = documents.sort_by([("first", "ascending"), ("n_words", "ascending")])
-            bounds = offsets_of(documents["n_words"].to_numpy())
-            lists = _PostingLists(postings, vocabulary, int(bounds[-1]) + window + slop)
-            doc, item, exact, start, end = _passages(lists, bounds, sequence, counts, window, slop)
-            columns = {"key": documents["key"].take(doc), "item_id": item_ids.take(item)}
-            return pa.table(columns | {"start": start, "end": end, "exact": exact == 1})
-
-        numbers = pa.table({"term": words.terms, "number": np.arange(vocabulary)})
-        postings = self.postings.join(F.broadcast(spark.createDataFrame(numbers)), "term")
+        sought = items.sparkSession.sparkContext.broadcast((block["item_id"], *words))
+
+        def search_files(batches: Batches) -> Batches:
+            item_ids, vocabulary, sequence, counts = sought.value
+            windows = _windows(sequence, counts, window)
+            for documents, postings in _read_segments(batches, vocabulary):
+                bounds = offsets_of(documents["n_words"].to_numpy())
+                lists = _PostingLists(postings, len(vocabulary), int(bounds[-1]) + window + slop)
+                doc, item, exact, start, end = _passages(lists, bounds, *windows, slop)
+                owners = {"key": documents["key"].take(doc), "item_id": item_ids.take(item)}
+                spans = {"start": start, "end": end, "exact": exact == 1}
+                yield from pa.table(owners | spans).to_batches()
+
         item_type = items.schema["item_id"].dataType.simpleString()
         added = f"item_id {item_type}, start long, end long, exact boolean"
-        documents = self.documents.withColumnRenamed("segment", "home")
-        ship_library(spark)
-        segments = postings.drop("term").groupBy("segment").cogroup(documents.groupBy("home"))
-        found = segments.applyInArrow(search_segment, schema_with(documents, ["key"], added))
+        found = map_batches(self.files, search_files, schema_with(self.table, ["key"], added))
         passages = materialize(found, "passages")
         sought.destroy()
         return passages
@@ -168,6 +181,30 @@ def _segments(batches: Batches, segment_bytes: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _write_segments(folder: str, segments: Iterator[pa.Table]) -> None:
+    """Invert the segments of the running task, and write each as a row group of its file."""
+    inverted = map(_invert, segments, count(TaskContext.get().partitionId() << 32))
+    if first := next(inverted, None):
+        options = {"compression": "zstd", "use_dictionary": False}
+        with task_file(folder, _SUFFIX) as file:
+            with pq.ParquetWriter(file, first.schema, **options) as writer:
+                for rows in chain([first], inverted):
+                    writer.write_table(rows, row_group_size=rows.num_rows)
+
+
+def _read_segments(files: Batches, vocabulary: pa.Array) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Each segment's documents, and its lists of the terms in ``vocabulary`` by their number."""
+    for path in chain.from_iterable(batch["path"].to_pylist() for batch in files):
+        with open_file(path) as file:
+            stored = pq.ParquetFile(file)
+            for group in range(stored.num_row_groups):
+                rows = stored.read_row_group(group, use_threads=False)
+                documents = rows.select(["key", "n_words"]).filter(rows["n_words"].is_valid())
+                numbers = pc.index_in(rows["term"], vocabulary)
+                postings = pa.table({"number": numbers, "gaps": rows["gaps"]})
+                yield documents, postings.filter(numbers.is_valid())
+
+
 def _invert(segment: pa.Table, number: int) -> pa.Table:
     words = split_words(segment["data"].to_pylist())
     by_term = np.sort(words.sequence.astype(np.int64) << 32 | np.arange(len(words.sequence)))
@@ -190,7 +227,7 @@ class _PostingLists:
 
     def __init__(self, postings: pa.Table, vocabulary: int, reach: int):
         postings = postings.sort_by("number")
-        numbers = postings["number"].to_numpy()
+        numbers = postings["number"].to_numpy().astype(np.int64)
         gaps, offsets = flat_lists(postings["gaps"].combine_chunks())
         sums = offsets_of(gaps)
         self._stride = 2 * reach
@@ -249,15 +286,9 @@ def _unite(matches: np.ndarray) -> np.ndarray:
 
 
 def _passages(
-    lists: _PostingLists,
-    bounds: np.ndarray,
-    sequence: np.ndarray,
-    counts: np.ndarray,
-    window: int,
-    slop: int,
+    lists: _PostingLists, bounds: np.ndarray, items: np.ndarray, terms: np.ndarray, slop: int
 ) -> np.ndarray:
     """The united matches in a segment whose documents start at the positions ``bounds``."""
-    items, terms = _windows(sequence, counts, window)
     rarest = lists.counts[terms].min(axis=1)
     items, terms, rarest = items[rarest > 0], terms[rarest > 0], rarest[rarest > 0]
     found = [np.zeros((5, 0), np.int64)]

@@ -90,6 +90,18 @@ def test_a_twentieth_of_the_words_contaminates(spark):
     }
 
 
+def test_many_terms_are_sought_in_a_long_segment(spark):
+    item = " ".join(f"q{n}" for n in range(20_000))
+    index = PhraseIndex.build(documents(spark, ["other " * 200_000 + item]))
+    found = index.search(benchmark(spark, [item])).select("start", "end")
+    assert rows_of(found) == {(200_000, 220_000): 1}
+
+
+def test_an_unfinished_index_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        PhraseIndex.load(spark, str(tmp_path))
+
+
 def test_clean_rows_stay_as_they_are(spark):
     docs = with_clashing_columns(documents(spark, ["a b", "b a", "b a", None], [1, 1, 1, None]))
     kept = drop_contaminated(docs, benchmark(spark, ["a b"]))
