@@ -14,6 +14,7 @@ Through the two indexes any document, or any range of tokens, is read without th
 from __future__ import annotations
 
 import struct
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -121,9 +122,15 @@ class TokenFile:
         self._documents_at = footer_at - self.n_documents * _DOCUMENT.itemsize
         self._block_index_at = self._documents_at - 8 * (-(-self.n_tokens // BLOCK) + 1)
 
-    def documents(self) -> np.ndarray:
-        """The document index."""
-        return self._read(self._documents_at, self.n_documents, _DOCUMENT)
+    def documents(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        """The index entries of the documents that start in a range of ids, and their bounds.
+
+        They are found by bisection, so a range costs the same in a file of any size.
+        """
+        numbers = range(self.n_documents)
+        low, high = (bisect_left(numbers, edge, key=self._start_of) for edge in (start, stop))
+        entries = self._entries(low, high - low)
+        return entries, np.append(self._start_of(low), entries["end"])
 
     def tokens(self, start: int, stop: int) -> np.ndarray:
         """The ids from ``start`` up to ``stop``, decoding only the blocks that hold them."""
@@ -136,10 +143,7 @@ class TokenFile:
 
     def batches(self, start: int, stop: int, base: int, packed: bool) -> Batches:
         """The documents that start in a range, in a file that comes after ``base`` ids."""
-        documents = self.documents()
-        bounds = np.append(0, documents["end"])
-        low, high = np.searchsorted(bounds[:-1], [start, stop])
-        documents, bounds = documents[low:high], bounds[low : high + 1]
+        documents, bounds = self.documents(start, stop)
         for chunk in weighted_chunks(np.diff(bounds), _TOKENS_PER_BATCH):
             own, offsets = documents[chunk], bounds[chunk.start : chunk.stop + 1]
             ids = self.tokens(offsets[0], offsets[-1]).view(np.int32)
@@ -150,6 +154,12 @@ class TokenFile:
             }
             yield pa.record_batch(columns)
 
+    def _start_of(self, document: int) -> int:
+        return self._entries(document - 1, 1)["end"][0] if document else 0
+
+    def _entries(self, first: int, count: int) -> np.ndarray:
+        return self._read(self._documents_at + first * _DOCUMENT.itemsize, count, _DOCUMENT)
+
     def _read(self, offset: int, count: int, dtype: np.dtype) -> np.ndarray:
         return np.frombuffer(self._file.read_at(count * dtype.itemsize, offset), dtype)
 

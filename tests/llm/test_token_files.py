@@ -18,7 +18,7 @@ from settlebook.llm.patched_blocks import BLOCK, pack, unpack
 from settlebook.llm.token_files import TokenFile, read_token_files, write_token_files
 from settlebook.llm.word_encoder import WordEncoder
 from settlebook.sources.task_files import open_file
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, CountingFile, documents, prose, with_clashing_columns
 
 
 @settings(max_examples=200, deadline=None)
@@ -79,6 +79,18 @@ def test_documents_come_back_in_the_order_of_their_ids(spark, tmp_path):
         assert TokenFile(file).tokens(127, 300).tolist() == sum(encoded[:40], [])[127:300]
 
 
+def test_a_range_is_found_without_reading_the_whole_index(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    docs = documents(spark, ["a"] * 20_000)
+    write_token_files(docs, str(tmp_path), tokenizer_file(WORD_TOKENIZER), 1)
+    with open_file(str(next(tmp_path.glob("*.tokens")))) as file:
+        stored = TokenFile(counted := CountingFile(file))
+        entries, bounds = stored.documents(1001, 1006)
+        assert entries["doc_id"].tolist() == [501, 502] and bounds.tolist() == [1002, 1004, 1006]
+        assert counted.fetched < 1000
+        assert not len(stored.documents(39_999, 50_000)[0])
+
+
 def test_an_empty_table_gives_no_files_and_a_cut_file_is_refused(spark, tmp_path):
     tokenizer = tokenizer_file(WORD_TOKENIZER)
     assert write_token_files(documents(spark, []), str(tmp_path), tokenizer, 1) == 0
