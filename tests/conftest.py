@@ -3,6 +3,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from settlebook import Inputs, build_session
@@ -20,7 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -41,6 +42,36 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def lose_first_attempts(spark, monkeypatch, tmp_path_factory):
+    """Once called, kills the process of each Python task's first attempt, without any clean-up.
+
+    Even tasks die when they have read their input, and odd ones when they have done all their work.
+    The call returns a folder that gets a file for each loss.
+    """
+    frame, losses = type(spark.range(0)), tmp_path_factory.mktemp("losses")
+    map_in_arrow = frame.mapInArrow
+
+    def die_if(parity: int) -> None:
+        context = TaskContext.get()
+        if context.attemptNumber() == 0 and context.partitionId() % 2 == parity:
+            (losses / str(context.taskAttemptId())).touch()
+            os._exit(1)
+
+    def then_die(batches, parity: int):
+        yield from batches
+        die_if(parity)
+
+    def map_with_losses(rows, task, schema):
+        return map_in_arrow(rows, lambda batches: then_die(task(then_die(batches, 0)), 1), schema)
+
+    def start() -> Path:
+        monkeypatch.setattr(frame, "mapInArrow", map_with_losses)
+        return losses
+
+    return start
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "output"))
