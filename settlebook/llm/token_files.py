@@ -20,10 +20,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from settlebook.llm.common.arrays import list_array, packed_array, weighted_chunks
+from settlebook.llm.common.arrays import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    packed_array,
+    weighted_chunks,
+)
 from settlebook.llm.common.documents import utf8
 from settlebook.llm.common.files import list_files, new_dataset, task_file
 from settlebook.llm.common.tasks import slices, with_computed
@@ -40,7 +46,7 @@ _MAGIC = b"TOKPFOR1"
 _FOOTER = struct.Struct("<qq8s")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("end", "<i8"), ("has_id", "?")])
 _TOKENS_PER_BATCH = 1 << 17
-_TEXT_BYTES_PER_BATCH = 1 << 22
+_BYTES_PER_BATCH = 1 << 22
 
 # Some documents' ids, all their token ids in a row, and how many each has.
 _Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
@@ -52,27 +58,45 @@ def write_token_files(
     """Encode every whole text, append ``end_id``, and write the ids in the order of doc_id.
 
     ``path`` must be a new or empty folder, and ``tokenizer_path`` is a file of the tokenizers
-    library. Returns the number of ids. A null text is empty, so it has the end id only. Null ids
-    come first, and rows with one id all stay, ordered by a hash of their text. Other columns are
-    ignored. An empty table gives a folder without files.
+    library. Returns the number of ids. A null text is empty, so it has the end id only. A null
+    doc_id is ordered as the smallest long, and rows with one id all stay, ordered by a hash of
+    their text. Other columns are ignored. An empty table gives a folder without files.
+
+    Texts are read once and encoded where they lie; only their token ids are shuffled.
     """
     if not 0 < percentile <= 100:
         raise ValueError("percentile must be above 0 and at most 100")
     spark = docs.sparkSession
     definition = broadcast_file(spark, tokenizer_path)
-    order = [F.col("doc_id"), F.xxhash64("data")]
-    texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("data"))
-    ordered = texts.repartitionByRange(shuffle_tasks(spark), *order).sortWithinPartitions(*order)
+    id_type = load_word_encoder(definition.value).id_type
+    files = shuffle_tasks(spark)
+    bounds = _file_bounds(docs, files)
+
+    def encode(batches: Batches) -> Batches:
+        for batch in slices(batches, _BYTES_PER_BATCH):
+            ids, offsets = load_word_encoder(definition.value).encode(batch["data"])
+            data = binary_array(ids.astype(id_type).view(np.uint8), offsets * id_type.itemsize)
+            file = _file_numbers(bounds, batch["place"].to_numpy(), batch["lot"].to_numpy())
+            carried = {name: batch[name] for name in ("doc_id", "lot")}
+            yield pa.record_batch(carried | {"data": data, "file": file})
 
     def encoded(batches: Batches) -> Iterator[_Encoded]:
         for batch in batches:
-            ids, offsets = load_word_encoder(definition.value).encode(batch["data"])
+            data, offsets = flat_bytes(batch["data"])
+            ids, offsets = data.view(id_type).astype(np.int32), offsets // id_type.itemsize
             yield batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
 
+    texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("data"))
+    texts = texts.withColumns({"place": _place(), "lot": F.xxhash64("data")})
+    ordered = (
+        map_batches(texts, encode, "doc_id long, lot long, data binary, file int")
+        .repartitionById(files, "file")
+        .sortWithinPartitions(_place(), "lot")
+    )
     with new_dataset(spark, path) as folder:
 
         def write(batches: Batches) -> Batches:
-            own = slices(batches, _TEXT_BYTES_PER_BATCH)
+            own = slices(batches, _BYTES_PER_BATCH)
             if first := next(own, None):
                 with task_file(folder, SUFFIX) as file:
                     count = _write_file(file, encoded(chain([first], own)), percentile)
@@ -164,6 +188,24 @@ class TokenFile:
         return np.frombuffer(self._file.read_at(count * dtype.itemsize, offset), dtype)
 
 
+def _place() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
+
+
+def _file_bounds(docs: DataFrame, files: int) -> np.ndarray:
+    """The ids that divide the documents about evenly among files. No text is read for this."""
+    shares = [number / files for number in range(1, files + 1)]
+    ids = docs.agg(F.percentile_approx(_place(), shares, max(10 * files, 1000))).first()[0]
+    return np.array(ids or [], np.int64)[:-1]
+
+
+def _file_numbers(bounds: np.ndarray, places: np.ndarray, lots: np.ndarray) -> np.ndarray:
+    """The file of each document. Rows of an id that spans several are divided by their hashes."""
+    first, last = (np.searchsorted(bounds, places, side) for side in ("left", "right"))
+    fraction = (lots >> 32) + (1 << 31)
+    return (first + (fraction * (last - first + 1) >> 32)).astype(np.int32)
+
+
 def _token_count(path: str) -> int:
     with open_file(path) as file:
         return TokenFile(file).n_tokens

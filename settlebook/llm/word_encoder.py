@@ -65,6 +65,11 @@ class WordEncoder:
         self._words = Memo(self._encode_word, 96 << 20)
         self._letters = Memo(self._prepare_letter, 1 << 20)
 
+    @property
+    def id_type(self) -> np.dtype:
+        """The narrowest type that holds every id of the vocabulary."""
+        return np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts in a row, and the offsets of the texts in them."""
         if self._is_by_word:

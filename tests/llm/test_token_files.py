@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from settlebook.llm.common.arrays import list_array
@@ -79,6 +80,18 @@ def test_documents_come_back_in_the_order_of_their_ids(spark, tmp_path):
         assert TokenFile(file).tokens(127, 300).tolist() == sum(encoded[:40], [])[127:300]
 
 
+def test_the_rows_of_one_very_frequent_id_are_spread_over_files_in_order(spark, tmp_path):
+    ids = [*range(-300, 300), *[0] * 3000]
+    docs = documents(spark, ["a " * (number % 500) for number in range(len(ids))], ids)
+    write_token_files(docs, str(tmp_path), tokenizer_file(WORD_TOKENIZER), 1)
+    stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    expected = docs.orderBy("doc_id", F.xxhash64("text")).collect()
+    assert [(row.doc_id, "a " * (len(row.token_ids) - 1)) for row in stored] == expected
+    for path in tmp_path.glob("*.tokens"):
+        with open_file(str(path)) as file:
+            assert TokenFile(file).n_documents < len(ids) / 4
+
+
 def test_a_range_is_found_without_reading_the_whole_index(spark, tmp_path, configure):
     configure({"spark.sql.shuffle.partitions": "1"})
     docs = documents(spark, ["a"] * 20_000)
