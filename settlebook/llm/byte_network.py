@@ -31,6 +31,7 @@ class ByteNetwork:
         def random(rows: int, columns: int, scale: float) -> np.ndarray:
             return rng.standard_normal((rows, columns), np.float32) * np.float32(scale)
 
+        self._shape = dict(classes=classes, widths=widths, filters=filters, dimensions=dimensions)
         self.reach = max(widths)
         inputs, features = self.reach * dimensions, len(widths) * filters
         self._mask = np.arange(inputs)[:, None] < np.repeat(widths, filters) * dimensions
@@ -45,6 +46,18 @@ class ByteNetwork:
     def weights(self) -> list[np.ndarray]:
         return [self.embedding, self.filters, self.filter_bias, self.output, self.output_bias]
 
+    def to_dict(self) -> dict:
+        """The network's shape and weights as plain numbers."""
+        return {"shape": self._shape, "weights": [weights.tolist() for weights in self.weights]}
+
+    @classmethod
+    def from_dict(cls, stored: dict) -> ByteNetwork:
+        """The inverse of ``to_dict``."""
+        network = cls(rng=np.random.default_rng(0), **stored["shape"])
+        for weights, values in zip(network.weights, stored["weights"], strict=True):
+            weights[:] = values
+        return network
+
     def predict(self, windows: np.ndarray) -> np.ndarray:
         """The probability of each class for each row of symbols."""
         return self._classify(self._convolve(windows)[1].max(axis=0))[1]

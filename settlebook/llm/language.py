@@ -7,16 +7,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlebook.llm.byte_network import PADDING, ByteNetwork
 from settlebook.llm.common.arrays import chunks, flat_bytes, offsets_of, ranges
 from settlebook.llm.common.documents import utf8
 from settlebook.llm.common.tasks import where_computed, with_computed
+from settlebook.sources.folders import Folder
 
 UNDETERMINED = "und"
 
+_MODEL_NOTE = "language_model.json"
 _WINDOWS_PER_PASS = 32
 _WINDOWS_PER_STEP = 96
 
@@ -47,6 +49,20 @@ class LanguageModel:
     network: ByteNetwork | None
     window_bytes: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a folder, so that later runs judge their texts exactly alike."""
+        network = self.network and self.network.to_dict()
+        Folder(spark, path).write_note(_MODEL_NOTE, vars(self) | {"network": network})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Open a model that was saved earlier."""
+        stored = Folder(spark, path).read_note(_MODEL_NOTE)
+        if stored is None:
+            raise FileNotFoundError(f"{path} holds no language model")
+        network = stored.pop("network")
+        return cls(**stored, network=network and ByteNetwork.from_dict(network))
+
     def classify(self, texts: pa.Array, has_letter: pa.Array) -> list[pa.Array]:
         """The language and score of each UTF-8 text."""
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))

@@ -8,7 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlebook.llm.byte_network import PADDING, ByteNetwork
-from settlebook.llm.language import Training, _sample, identify, keep_identified, train
+from settlebook.llm.language import (
+    LanguageModel,
+    Training,
+    _sample,
+    identify,
+    keep_identified,
+    train,
+)
 from tests.llm.support import CLASHING, documents, rows_of, with_clashing_columns
 
 # Made-up languages. The first two have the same letters, so only their order tells them apart.
@@ -77,6 +84,16 @@ def test_order_and_partitioning_do_not_change_the_model(labelled, model):
     assert all((a == b).all() for a, b in zip(again.network.weights, model.network.weights))
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    docs = documents(spark, [speech(Random(5), language, 3) for language in SYLLABLES])
+    with pytest.raises(FileNotFoundError):
+        LanguageModel.load(spark, str(tmp_path))
+    for original in model, LanguageModel([], None, 128):
+        original.save(spark, str(tmp_path))
+        loaded = LanguageModel.load(spark, str(tmp_path))
+        assert rows_of(identify(docs, loaded)) == rows_of(identify(docs, original))
+
+
 def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
     texts = [None, "", "12 ?! ½ 😀", "γος", "γος", "漢字"]
     docs = with_clashing_columns(documents(spark, texts, [None] * 6).withColumn("score", F.lit(7)))
