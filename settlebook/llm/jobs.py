@@ -9,17 +9,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlebook.llm import bpe, language, repeats, simhash, token_counts, token_files, warc
+from settlebook.llm import bpe, language, repeats, simhash, token_counts, token_files, urls, warc
+from settlebook.llm.alignment import TokenAlignment
+from settlebook.llm.collocations import collocations, strongest
 from settlebook.llm.common.documents import utf8
 from settlebook.llm.common.vocabulary import tokenizer_file
 from settlebook.llm.decontamination import contamination
 from settlebook.llm.phrase_index import PhraseIndex
+from settlebook.llm.url_filter import UrlFilter
 from settlebook.llm.vector_search import ApproximationFile, quantize
+from settlebook.operators.keyed import look_up
 from settlebook.sources.scratch import temporary_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+# The hand-written rules about URLs: host, path and verdict.
+LISTED_URLS = [
+    ("org", "/", urls.ALLOW),
+    ("example.org", "/es/", urls.BLOCK),
+    ("example.org", "/en/1", urls.BLOCK),
+    ("com", "/fr/", urls.ALLOW),
+    ("com", "/de/", urls.BLOCK),
+]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``."""
@@ -128,5 +143,42 @@ def export_token_ids(
     )
 
 
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its pieces, and how usual that is."""
+    files = tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL)
+    aligned = TokenAlignment.build(_texts(spark, data_dir), *files).documents()
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most cohesive phrases of two to four words that occur 30 times."""
+    scored = collocations(read_table(spark, data_dir, "documents"), max_words=4, min_count=30)
+    return strongest(scored, 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL: by the listed rules, and else by mined ones.
+
+    Rules are mined from the pages that the list decides, and from those whose document is labelled;
+    a toxic or poor one is unwanted. A page's document is the last number in its path.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    listed = urls.rule_list(spark, LISTED_URLS)
+    is_unwanted = F.bool_or(F.col("toxic").eqNullSafe(1) | F.col("quality").eqNullSafe(0))
+    labels = (
+        read_table(spark, data_dir, "labels")
+        .dropna(how="all", subset=["toxic", "quality"])
+        .groupBy("doc_id")
+        .agg(F.when(is_unwanted, urls.BLOCK).otherwise(urls.ALLOW).alias("label"))
+    )
+    doc_id = F.try_element_at(F.regexp_extract_all("path", F.lit("[0-9]+"), 0), F.lit(-1))
+    decided = urls.with_listed_rule(pages, listed).withColumn("doc_id", doc_id.try_cast("long"))
+    examples = look_up(decided, labels, ["doc_id"]).selectExpr(
+        "url", "coalesce(verdict, label) AS verdict"
+    )
+    return UrlFilter.mine(examples).judge(pages, listed).drop("url")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

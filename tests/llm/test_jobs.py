@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from settlebook.llm import jobs
 from settlebook.llm.common.vocabulary import tokenizer_file
 from settlebook.llm.sql import plain_sql
-from tests.llm import support
+from tests.llm import plain_alignment, support
 from tests.llm.support import library_encoding, rows_of
 
 
@@ -29,7 +29,10 @@ def as_bytes(ids: list[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-@pytest.mark.parametrize("name", ["benchmark_contamination", "archive_pages", "nearest_embeddings"])
+@pytest.mark.parametrize(
+    "name",
+    ["benchmark_contamination", "archive_pages", "nearest_embeddings", "strongest_collocations"],
+)
 def test_job_gives_the_rows_of_its_sql(spark, sample_dir, name):
     expected = support.run_sql(sample_dir, plain_sql(name))
     assert expected and rows_of(getattr(jobs, name)(spark, sample_dir)) == expected
@@ -81,3 +84,16 @@ def test_export_token_ids(spark, sample_dir, texts):
         expected.append((doc_id, start, len(ids), zlib.crc32(as_bytes(ids))))
         start += len(ids)
     assert rows_of(jobs.export_token_ids(spark, sample_dir)) == Counter(expected)
+
+
+def test_align_tokenizers(spark, sample_dir, texts):
+    scored = plain_alignment.scored(list(texts.items()))
+    expected = Counter((*row[:-1], row[-1] and digest(row[-1].encode())) for row in scored)
+    assert rows_of(jobs.align_tokenizers(spark, sample_dir)) == expected
+
+
+def test_judge_urls(spark, sample_dir):
+    rows = jobs.judge_urls(spark, sample_dir).collect()
+    listed = Counter((*row[:4], row.rule and row.verdict) for row in rows)
+    assert listed == support.run_sql(sample_dir, plain_sql("listed_url_rules"))
+    assert all(row.rule or (row.verdict == "block") == bool(row.mined_rule) for row in rows)

@@ -12,6 +12,9 @@ JOBS = [
     jobs.nearest_embeddings,
     jobs.near_duplicates,
     jobs.export_token_ids,
+    jobs.align_tokenizers,
+    jobs.strongest_collocations,
+    jobs.judge_urls,
 ]
 
 
