@@ -1,9 +1,11 @@
 """Cutting delivered text files into numbered records and named fields.
 
 Spark's CSV source matches the columns of several files by position, cannot number records, cannot
-skip title rows, and cannot split a file with quoted line breaks. Delivered files need all four, so
-they are taken as blocks of whole lines, spread over the tasks, and cut up with built-in
-expressions. Only a short summary of each block meets those of the other blocks of its file.
+skip title rows, and cannot split a file with quoted line breaks. Delivered files need all four.
+
+A file in a folder is read in splits, whose records are cut and numbered where they lie; see
+``file_splits``. A file that is a row of a table or stream is in one task already, which cuts it into
+records. These cross one exchange, in blocks, so that all tasks share the work on their fields.
 """
 
 from __future__ import annotations
@@ -11,19 +13,17 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlebook.operators.keyed import with_costly_column
 from settlebook.session import shuffle_tasks
+from settlebook.sources import file_splits
 
 # The columns to read, each with its header name or its place from 1.
 Columns = Mapping[str, str | int]
 
-# The sizes of a block. They are primes, so that in a file of records of one size the cuts cannot
-# all fall inside a quoted field.
-BLOCK_BYTES = 1_048_573
-BLOCK_LINES = 8191
+BLOCK_RECORDS = 8192
 
 # The eight characters in which ISO-8859-1, which Spark can decode, differs from ISO-8859-15.
 _LATIN_1 = "¤¦¨´¸¼½¾"
@@ -32,8 +32,6 @@ _LATIN_9 = "€ŠšŽžŒœŸ"
 # A quote that is not closed runs to the end of the text.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 
-_BLOCK = ["path", "modified_at", "block"]
-
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -59,6 +57,11 @@ class Dialect:
         """The records in some bytes. Empty lines are not records."""
         return F.array_remove(self.records(self.decode(content)), "")
 
+    def text_of(self, record: str) -> Column:
+        """The text in a column with the bytes of one record up to its line feed."""
+        length = F.length(record) - F.endswith(record, F.lit(b"\r")).cast("int")
+        return self.decode(F.substring(record, 1, length))
+
 
 def _csv_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"), 0)
@@ -88,68 +91,12 @@ def as_delivered_files(binary_files: DataFrame) -> DataFrame:
     return binary_files.select("path", F.col("modificationTime").alias("modified_at"), "content")
 
 
-def as_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Cut the content of files into blocks of whole lines, unless they are blocks already.
-
-    A block has path, modified_at, content, and ``block``, by which those of a file sort.
-    """
-    if "block" in files.columns:
-        return files
-    lines = F.lit(rf"(?s).{{1,{block_bytes}}}+[^\n]*+\n?")
-    texts = F.regexp_extract_all(F.decode("content", "ISO-8859-1"), lines, 0)
-    cut = files.select("path", "modified_at", F.posexplode_outer(texts).alias("block", "text"))
-    return cut.select(*_BLOCK, F.encode("text", "ISO-8859-1").alias("content"))
-
-
-def read_files(
-    spark: SparkSession, folder: str, pattern: str, block_lines: int = BLOCK_LINES
-) -> DataFrame:
-    """The files below a folder whose names match a glob pattern, of any size, as blocks."""
-    options = {"lineSep": "\n", "recursiveFileLookup": True, "pathGlobFilter": pattern}
-    lines = spark.read.text(folder, **options).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.concat("value", F.lit("\n")).alias("content"),
-    )
-    block = F.struct("split", F.expr(f"line div {block_lines} AS lines"))
-    # The scan reports paths as URIs, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    return _concatenated(lines, block, "line").withColumn("path", path)
-
-
-def _concatenated(pieces: DataFrame, block: Column, order: str) -> DataFrame:
-    """Join the contents of pieces into blocks. Strings pass bytes of any encoding through."""
-    contents = F.collect_list(F.struct(order, F.col("content").cast("string").alias("content")))
-    content = F.array_join(F.sort_array(contents)["content"], "").cast("binary")
-    grouped = pieces.groupBy("path", "modified_at", block.alias("joined")).agg(content)
-    return grouped.toDF(*_BLOCK, "content")
+def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The files below a folder whose names match a glob pattern, for ``parse_files``.
 
-
-def _between_records(blocks: DataFrame, dialect: Dialect) -> DataFrame:
-    """Join each block that begins inside a quoted field to the block before it.
-
-    A block alone tells how it ends if it begins outside quotes, and how if it begins inside. Where
-    the two agree, it settles the state. Otherwise it passes the state on or inverts it.
+    They may have any size, since a row holds only their path, modified_at and where to find them.
     """
-
-    def ends_in_quotes(opening: str) -> Column:
-        text = F.concat(F.lit(opening), F.decode("content", "ISO-8859-1"))
-        return F.exists(dialect.records(text), lambda record: record.endswith("\n")).cast("int")
-
-    in_file = Window.partitionBy("path").orderBy("block")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    outside, inside, inversions = F.col("outside"), F.col("inside"), F.col("inversions")
-    settled = F.last(F.when(outside == inside, outside + inversions), ignorenulls=True)
-    state = F.coalesce(settled.over(earlier), F.lit(0)) + F.lag(inversions, 1, 0).over(in_file)
-    runs = (
-        blocks.withColumns({"outside": ends_in_quotes(""), "inside": ends_in_quotes('"')})
-        .withColumn("inversions", F.count_if(outside > inside).over(in_file))
-        .withColumn("starts_record", state % 2 == 0)
-        .select("path", "block", F.count_if("starts_record").over(in_file).alias("run"))
-    )
-    return _concatenated(blocks.join(runs, ["path", "block"]), F.col("run"), "block")
+    return file_splits.list_files(spark, folder, pattern)
 
 
 def with_layout(headers: DataFrame, dialect: Dialect, columns: Columns) -> DataFrame:
@@ -193,38 +140,47 @@ def parse_files(
     title_records: int = 0,
     of_path: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """One row per record after each file's header, from files or their blocks.
+    """One row per record after each file's header, from files with content or ``read_files``.
 
     A row has path, modified_at, the columns that ``of_path`` derives from the path, record_no (from
     1), record (its text), the fields in ``columns``, and overlong.
     """
-    records = dialect.records_of(F.col("content"))
-    blocks = as_blocks(files).repartition(shuffle_tasks(files.sparkSession), "path", "block")
-    if dialect.has_quotes:
-        blocks = _between_records(blocks, dialect)
-    placed = blocks.join(_places_in_file(blocks, records, title_records), ["path", "block"])
-    record_no = F.col("record_no").cast("long") + F.col("before") - title_records
-    numbered = (
-        with_layout(placed.withColumns(dict(of_path or {})), dialect, columns)
-        .select("*", F.posexplode_outer(records).alias("record_no", "record"))
-        .withColumn("record_no", record_no)
-        .where(F.col("record_no") > 0)
-        .drop("content", "block", "before")
-    )
-    return with_fields(numbered, dialect, columns)
 
+    def describe(headers: DataFrame) -> DataFrame:
+        return with_layout(headers.withColumns(dict(of_path or {})), dialect, columns)
+
+    def describe_bytes(headers: DataFrame) -> DataFrame:
+        return describe(headers.withColumn("header", dialect.text_of("header")))
+
+    lead = title_records + 1
+    if "content" in files.columns:
+        return with_fields(_records_of_contents(files, dialect, lead, describe), dialect, columns)
+    numbered = file_splits.numbered_records(files, dialect.has_quotes, lead, describe_bytes)
+    carried = numbered.drop("record").columns
+    records = numbered.select(*carried, dialect.text_of("record").alias("record"))
+    return with_fields(records, dialect, columns)
+
+
+def _records_of_contents(
+    files: DataFrame, dialect: Dialect, lead: int, describe: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``file_splits.numbered_records`` gives, as text, for files whose content is a column."""
+
+    def block(before: Column) -> Column:
+        records = F.slice("records", before + lead + 1, F.lit(BLOCK_RECORDS))
+        return F.struct(before.cast("long").alias("before"), records.alias("block"))
 
-def _places_in_file(blocks: DataFrame, records: Column, title_records: int) -> DataFrame:
-    """For each block, how many records come ``before`` it, and its file's ``header``."""
-    in_file = Window.partitionBy("path").orderBy("block")
-    header_at = F.greatest(title_records - F.col("before"), F.lit(-1)).cast("int")
-    header = F.first(F.get("firsts", header_at), ignorenulls=True).over(in_file)
-    summary = {"size": F.size("records"), "firsts": F.slice("records", 1, title_records + 1)}
+    cut = with_costly_column(files, "records", dialect.records_of(F.col("content")))
+    headed = cut.select("path", "modified_at", "records", F.get("records", lead - 1).alias("header"))
+    starts = F.expr(f"sequence(0, greatest(size(records) - {lead + 1}, 0), {BLOCK_RECORDS})")
     return (
-        with_costly_column(blocks, "records", records)
-        .withColumns(summary)
-        .withColumn("before", F.sum("size").over(in_file) - F.col("size"))
-        .select("path", "block", "before", header.alias("header"))
+        describe(headed)
+        .select("*", F.inline_outer(F.transform(starts, block)))
+        .drop("records")
+        .repartition(shuffle_tasks(files.sparkSession), "path", "before")
+        .select("*", F.posexplode("block").alias("record_no", "record"))
+        .withColumn("record_no", F.col("before") + F.col("record_no") + 1)
+        .drop("before", "block")
     )
 
 
