@@ -3,10 +3,57 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+_HADOOP = "org.apache.hadoop.fs"
+
+
+class _Storage:
+    """The Hadoop file system of a path, as the session's settings make it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+
+    @cached_property
+    def path_class(self):
+        return getattr(self._spark._jvm, f"{_HADOOP}.Path")
+
+    @cached_property
+    def file_system(self):
+        settings = self._spark._jsparkSession.sessionState().newHadoopConf()
+        return self.path_class(f"{self._path}/").getFileSystem(settings)
+
+    @cached_property
+    def _without_checksums(self):
+        """A local disk has a hidden checksum beside each file, which is not to be published."""
+        gateway, checked = self._spark.sparkContext._gateway, f"{_HADOOP}.ChecksumFileSystem"
+        if is_instance_of(gateway, self.file_system, checked):
+            return self.file_system.getRawFileSystem()
+        return self.file_system
+
+    def rename(self, source: str, target: str, replace: bool) -> None:
+        file_system, jvm = self._without_checksums, self._spark._jvm
+        old, new = self.path_class(source), self.path_class(target)
+        if not replace and file_system.exists(new):
+            raise FileExistsError(target)
+        file_system.mkdirs(new.getParent())
+        if not file_system.exists(new) or target.startswith("file:"):
+            if not file_system.rename(old, new):
+                raise OSError(f"cannot rename {source} to {target}")
+            return
+        # Other file systems replace a file only through this call, which HDFS does in one step.
+        choices = getattr(jvm, f"{_HADOOP}.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(choices, 1)
+        options[0] = choices.OVERWRITE
+        getattr(jvm, f"{_HADOOP}.FileUtil").rename(file_system, old, new, options)
+
 
 class Folder:
     """A folder that need not exist yet. ``folder / "name"`` is a folder inside it."""
@@ -14,30 +61,47 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._storage = _Storage(spark, self.path)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        inner = Folder(self.spark, f"{self.path}/{name}")
+        inner._storage = self._storage
+        return inner
 
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
     def _locate(self, name: str = ""):
-        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+        return self._storage.file_system, self._storage.path_class(f"{self.path}/{name}")
 
     def create(self) -> str:
-        """Make the folder if it is absent, and return its address with the file system's scheme."""
+        """Make the folder if it is absent, and return its ``address``."""
         file_system, location = self._locate()
         file_system.mkdirs(location)
-        return file_system.makeQualified(location).toString()
+        return self.address()
+
+    def address(self) -> str:
+        """Where an existing folder really is: behind any mount table, and with its scheme."""
+        file_system, location = self._locate()
+        return file_system.resolvePath(location).toString()
+
+    def _entries(self) -> list:
+        file_system, location = self._locate()
+        return list(file_system.listStatus(location)) if file_system.exists(location) else []
 
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
+        return sorted(status.getPath().getName() for status in self._entries())
+
+    def sizes(self) -> dict[str, int]:
+        """The length of each of the folder's entries, by name."""
+        return {status.getPath().getName(): status.getLen() for status in self._entries()}
+
+    def total_bytes(self) -> int:
+        """The size of all files in and below the folder."""
         file_system, location = self._locate()
-        if not file_system.exists(location):
-            return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+        return file_system.getContentSummary(location).getLength()
 
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
@@ -79,3 +143,27 @@ class Folder:
             return json.loads(self.read_text(name) or "null")
         except json.JSONDecodeError:
             return None
+
+    @contextmanager
+    def staging(self) -> Iterator[Staging]:
+        """A new hidden folder in this one, which goes again with whatever was not published."""
+        staging = Staging(Folder(self.spark, self.create()))
+        file_system, location = staging.folder._locate()
+        file_system.mkdirs(location)
+        try:
+            yield staging
+        finally:
+            file_system.delete(location, True)
+
+
+class Staging:
+    """A ``folder`` in which files are drafted, so that each appears whole or not at all."""
+
+    def __init__(self, destination: Folder):
+        self.folder = destination / f"_staging-{uuid.uuid4().hex}"
+        self._destination = destination
+
+    def publish(self, draft: str, name: str, replace: bool = True) -> None:
+        """Give a finished draft its place below the destination. No byte is copied."""
+        target = self._destination / name
+        target._storage.rename((self.folder / draft).path, target.path, replace)

@@ -26,7 +26,7 @@ def data_files(folder: Folder) -> list[str]:
     return [name for name in folder.names() if not name.startswith(("_", "."))]
 
 
-def _check_replaceable(folder: Folder, own_names: Collection[str] = ()) -> list[str]:
+def check_replaceable(folder: Folder, own_names: Collection[str] = ()) -> list[str]:
     """Return the files that a write would replace, and raise if any is not an earlier output."""
     names = data_files(folder)
     for name in names:
@@ -37,7 +37,7 @@ def _check_replaceable(folder: Folder, own_names: Collection[str] = ()) -> list[
 
 def save(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write an unpartitioned table in place of its earlier version, and read it back."""
-    _check_replaceable(folder)
+    check_replaceable(folder)
     rows.write.mode("overwrite").parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -60,6 +60,13 @@ def partition_folders(folder: Folder, column: str, scope: Scope) -> list[Folder]
     return [folder / f"{column}={value}" for value in values if scope is None or value in scope]
 
 
+def write_nothing(partition: Folder) -> None:
+    """Write a result without rows in place of an earlier one, and keep no empty file of it."""
+    partition.spark.range(0).write.mode("overwrite").parquet(partition.path)
+    for just_written in partition.names():
+        partition.discard(just_written)
+
+
 def overwrite_partitions(
     rows: DataFrame,
     folder: Folder,
@@ -72,19 +79,14 @@ def overwrite_partitions(
 
     A partition may hold Spark's part files and those called ``own_names``; any other stops the
     write. Spark overwrites only partitions for which there are new rows. One that had rows and now
-    has none is therefore written separately, and the empty file that this makes is not kept.
+    has none is therefore written separately.
     """
     in_scope = partition_folders(folder, column, scope)
-    earlier_files = [_check_replaceable(partition, own_names) for partition in in_scope]
+    earlier_files = [check_replaceable(partition, own_names) for partition in in_scope]
 
     dynamic = writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     dynamic.partitionBy(column).save(folder.path)
 
-    def write_nothing(partition: Folder) -> None:
-        writer(rows.drop(column).limit(0)).mode("overwrite").save(partition.path)
-        for just_written in data_files(partition):
-            partition.discard(just_written)
-
     stale = (part for part, files in zip(in_scope, earlier_files) if files and part.holds(files[0]))
     concurrently(folder.spark, (partial(write_nothing, partition) for partition in stale))
 
@@ -145,7 +147,9 @@ class PartitionedTable:
         """Like ``write``, for rows that may be computed from this very table.
 
         They are saved beside it first. If the job stops while partitions are being exchanged,
-        the next ``read`` completes the exchange, so no row is lost or left half replaced.
+        the next ``read`` completes the exchange, so no row is lost or left half replaced. That
+        suits small results which other tools read as plain folders; a ``VersionedTable`` writes
+        its rows only once.
         """
         if not self.exists():
             self.write(rows, scope)

@@ -12,6 +12,18 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 
+from settlebook.sources.folders import Folder
+
+_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs", "abfs", "abfss")
+
+
+def task_address(folder: Folder) -> str:
+    """The path by which tasks reach an existing folder. Raises if PyArrow lacks its file system."""
+    address = folder.address()
+    if address.partition(":")[0] not in _SCHEMES:
+        raise ValueError(f"tasks cannot open {address}; use one of {', '.join(_SCHEMES)}")
+    return address
+
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of an absolute path as Spark writes it, and the path within that system."""

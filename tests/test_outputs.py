@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlebook import Close, Inputs
+from settlebook.sources import csv_files as csv_writer
 from settlebook.sources import import_files, scratch, tables
-from settlebook.sources.csv_files import CsvOutput, join_parts, read_csv_files, write_csv_files
+from settlebook.sources.csv_files import CsvOutput, read_csv_files, write_csv_files
+from settlebook.sources.folders import Folder, Staging
 from settlebook.sources.tables import PartitionedTable
 from settlebook.sources.task_files import create_file
 from tests.support.awkward import BATCHES
@@ -93,8 +95,8 @@ def test_a_large_batch_is_written_by_several_tasks(spark, folder, configure):
     assert len(data_files(folder, "*_US")) > 4
 
 
-def test_a_batch_that_many_tasks_write_is_one_ordered_file(spark, folder, configure):
-    configure({"spark.sql.files.maxRecordsPerFile": "70"})
+def test_a_batch_that_many_tasks_write_is_one_ordered_file(spark, folder, monkeypatch):
+    monkeypatch.setattr(csv_writer, "PART_LINES", 70)
     rows = numbers(spark, DE=[7], US=list(range(999, -1, -1))).repartition(5)
     outputs = [CsvOutput("up", rows, {"n": "No."}, ["n"])]
     outputs.append(CsvOutput("down", rows.where("n > 7"), {"n": "No."}, [-F.col("n")]))
@@ -144,13 +146,44 @@ def test_the_file_of_a_lost_task_does_not_appear(tmp_path):
     assert path.read_text() == "whole"
 
 
-def test_joining_parts_can_be_repeated_after_a_lost_task(tmp_path):
-    files = [{"name": "all.csv", "header": "n", "size": 4}]
-    for parts in ({99999: "1\n", 100000: "2\n"}, {100000: "2\n"}):
-        for number, text in parts.items():
-            (tmp_path / f"part-{number}-x.c000.txt").write_text(text)
-        join_parts(str(tmp_path), files)
-        assert [file.read_text() for file in tmp_path.iterdir()] == ["n\n1\n2\n"]
+def write_numbers(folder, rows) -> None:
+    write_csv_files(folder, [CsvOutput("all", rows, {"n": "n"}, ["n"])])
+
+
+@pytest.mark.parametrize("step", [(csv_writer, "_parts_in_order"), (Staging, "publish")])
+def test_a_rerun_that_fails_keeps_the_earlier_file(spark, folder, monkeypatch, step):
+    def stop(*_):
+        raise InterruptedError
+
+    write_numbers(folder, numbers(spark, DE=[1]))
+    before = sorted(Path(folder.path).rglob("*"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(*step, stop)
+        write_numbers(folder, numbers(spark, DE=list(range(50))))
+    assert sorted(Path(folder.path).rglob("*")) == before
+    assert list(map(records, csv_files(folder))) == [[["n"], ["1"]]]
+
+
+def test_files_are_written_and_replaced_behind_a_mount_table(spark, tmp_path):
+    spark.conf.set("fs.viewfs.mounttable.books.link./close", tmp_path.as_uri())
+    folder = Folder(spark, "viewfs://books/close/exports")
+    write_numbers(folder, numbers(spark, DE=[7], US=[8]))
+    write_numbers(folder, rows := numbers(spark, DE=list(range(1, 51))))
+    (file,) = tmp_path.glob("exports/batch=*/*")
+    assert records(file) == [["n"], *([str(n)] for n in range(1, 51))]
+    read = read_csv_files(folder, {"n": "n"}, rows.limit(1))
+    assert values(read, "line_no", "n") == [(n, str(n)) for n in range(1, 51)]
+
+
+def test_a_name_has_its_whole_label_or_nothing_is_written(spark, folder):
+    def write(label: str) -> None:
+        write_numbers(folder, numbers(spark, DE=[1]).withColumn("batch_label", F.lit(label)))
+
+    with pytest.raises(ValueError, match="too long"):
+        write("x" * 248)
+    assert not Path(folder.path).exists()
+    write("x" * 247)
+    assert [file.name for file in csv_files(folder)] == [f"all {'x' * 247}.csv"]
 
 
 @pytest.fixture(scope="module")
