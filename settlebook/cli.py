@@ -15,9 +15,11 @@ from settlebook.plans.close import Close, CloseOptions
 from settlebook.plans.deliveries import close_delivery_folder, close_saved_statement
 from settlebook.plans.run import run_close
 from settlebook.session import build_session
+from settlebook.sources.commits import Commits
 from settlebook.sources.folders import Folder
 from settlebook.sources.inputs import SCHEMAS, InputError, Inputs
 from settlebook.sources.tables import save
+from settlebook.sources.versioned import VersionedTable
 from settlebook.streaming import intake, open_items, totals
 from settlebook.streaming.common import CATCH_UP, file_stream, table_stream, wait_for
 from settlebook.terms import BATCH
@@ -86,6 +88,17 @@ def _start_stream(args: argparse.Namespace) -> list[StreamingQuery]:
     )
 
 
+def _history(args: argparse.Namespace) -> None:
+    for commit in Commits(Folder(build_session(), args.table)).history():
+        facts = ", ".join(f"{name} {value}" for name, value in commit.facts.items())
+        print(f"{commit.version:6}  {commit.committed_at}  {facts}")
+
+
+def _restore(args: argparse.Namespace) -> None:
+    commit = VersionedTable(Folder(build_session(), args.table)).restore(args.version)
+    print(f"version {commit.version} equals version {args.version}")
+
+
 def _list_jobs(_args: argparse.Namespace) -> None:
     for name, job in JOBS.items():
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
@@ -127,6 +140,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", required=True, help="folder for the table and its checkpoint")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
+    history = commands.add_parser("history", help="list the versions of a stored table")
+    history.set_defaults(command=_history)
+    history.add_argument("table", help="its folder, such as close/erp/products")
+
+    restore = commands.add_parser("restore", help="undo the later loads of a stored table")
+    restore.set_defaults(command=_restore)
+    restore.add_argument("table", help="its folder, such as close/erp/products")
+    restore.add_argument("version", type=int, help="the version to go back to")
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 

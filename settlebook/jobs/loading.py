@@ -91,6 +91,19 @@ def merge_statement_deliveries(
     )
 
 
+def statement_revisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge delivered files, and show by order what reissued settlements now say differently.
+
+    The stored statement is compared with its first version, so earlier merges count too.
+    """
+    inputs = Inputs(spark, data_dir)
+    stored = deliveries.StoredStatement(output_folder(spark, output_dir))
+    stored.start_from(inputs["statement_lines"]).merge(statement_records(inputs))
+    return stored.revisions()
+
+
 def merge_erp_order_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

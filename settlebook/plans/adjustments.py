@@ -15,12 +15,13 @@ from settlebook.functions.money import MONEY, total
 from settlebook.operators.controls import require_balanced
 from settlebook.operators.journals import JOURNAL
 from settlebook.plans.close import Close
-from settlebook.plans.deliveries import brought_up_to_date, reissued_statement
+from settlebook.plans.deliveries import brought_up_to_date, export_table, reissued_statement
 from settlebook.session import concurrently
+from settlebook.sources.erp_exports import EXPORTS
 from settlebook.sources.folders import Folder
 from settlebook.sources.inputs import Inputs
-from settlebook.sources.scratch import materialize
 from settlebook.sources.tables import PartitionedTable
+from settlebook.sources.versioned import VersionedTable
 from settlebook.terms import FEE_JOURNAL, PAYMENT_JOURNAL
 
 POSITION = (*JOURNAL, "account_id", "customer_id", "product", "brand", "technology")
@@ -46,6 +47,17 @@ def adjusting_entries(posted: DataFrame, restated: DataFrame) -> DataFrame:
     )
 
 
+def adjustment_history(folder: Folder) -> VersionedTable:
+    """The entries of every run of ``adjust``, each with the versions of the exports behind it."""
+    return VersionedTable(folder / "restated/entries")
+
+
+def entries_since(folder: Folder, version: int) -> DataFrame:
+    """What is left to post of the latest entries, if those of an earlier run have been posted."""
+    entries = adjusting_entries(*adjustment_history(folder).differing(version))
+    return entries.drop("posted", "restated")
+
+
 def adjust(
     loaded: Inputs, statement_records: DataFrame, erp_files: DataFrame, folder: Folder
 ) -> DataFrame:
@@ -53,8 +65,10 @@ def adjust(
 
     The first run stores the journals of the ``loaded`` tables in ``posted_journals/``, where they
     stay as they are. The entries lead from there to the current state, so those of a later run
-    replace the earlier ones; it must be given all files that were delivered since the posting.
+    replace the earlier ones; it must be given all files that were delivered since the posting. The
+    current state is made from the arguments alone, never from what an earlier run has loaded.
     """
+    loads = folder / "restated"
 
     def posted() -> DataFrame:
         table = PartitionedTable(folder / "posted_journals")
@@ -64,12 +78,13 @@ def adjust(
 
     def restated() -> DataFrame:
         statement = partial(reissued_statement, loaded["statement_lines"], statement_records)
-        current = brought_up_to_date(loaded, statement, erp_files, folder)
+        current = brought_up_to_date(loaded, statement, erp_files, loads, cumulative=False)
         return Close(current).keep_journal_sources().journals
 
     versions = concurrently(folder.spark, [posted, restated])
-    entries = materialize(adjusting_entries(*versions), "adjustments")
-    require_balanced(entries)
+    draft = adjustment_history(folder).stage(adjusting_entries(*versions))
+    require_balanced(entries := draft.rows)
+    draft.commit(**{export.name: export_table(export, loads).version() for export in EXPORTS})
 
     def write(journal: str) -> None:
         own = entries.where(F.col("journal") == journal)

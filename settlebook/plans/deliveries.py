@@ -23,6 +23,7 @@ from settlebook.sources.folders import Folder
 from settlebook.sources.inputs import Inputs
 from settlebook.sources.scratch import materialize
 from settlebook.sources.tables import CsvTable, PartitionedTable, save
+from settlebook.sources.versioned import VersionedTable
 from settlebook.terms import BATCH
 
 # ERP documents are numbered in sequence, so an export touches few ranges of this many ids.
@@ -71,9 +72,9 @@ def read_saved_statement(folder: Folder) -> DataFrame:
     return materialize(CsvTable(folder).read().fillna({"country": ""}), "lines")
 
 
-def export_table(export: Export, folder: Folder) -> PartitionedTable:
-    """Where a kind of export is loaded to. It has one partition, to be exchanged as a whole."""
-    return PartitionedTable(folder / "erp" / export.name, "state", lambda: F.lit("current"))
+def export_table(export: Export, folder: Folder) -> VersionedTable:
+    """Where a kind of export is loaded to. Each load is a new version of the whole table."""
+    return VersionedTable(folder / "erp" / export.name, "part", lambda: F.lit("all"))
 
 
 def _load_export(
@@ -84,7 +85,7 @@ def _load_export(
     concurrently(
         folder.spark,
         [
-            lambda: table.rewrite(build(records), {"current"}),
+            lambda: table.write(build(records)),
             lambda: save(export.quarantine(records), folder / "quarantine" / export.name),
         ],
     )
@@ -103,25 +104,38 @@ def load_payments(files: DataFrame, folder: Folder, rules: Rules = DEFAULT_RULES
 
 
 def _upsert_export(
-    export: Export, refresh: Callable, seed: DataFrame, files: DataFrame, folder: Folder
+    export: Export,
+    refresh: Callable,
+    seed: DataFrame,
+    files: DataFrame,
+    folder: Folder,
+    cumulative: bool,
 ) -> DataFrame:
     table = export_table(export, folder)
-    stored = table.read() if table.exists() else seed
+    stored = table.read() if cumulative and table.exists() else seed
     return _load_export(export, lambda rows: refresh(stored, export.usable(rows)), files, folder)
 
 
-def load_products(products: DataFrame, files: DataFrame, folder: Folder) -> DataFrame:
-    """Upsert the product exports into the folder's catalogue, which starts as ``products``."""
-    return _upsert_export(erp_exports.PRODUCTS, merges.refresh_catalogue, products, files, folder)
+def load_products(
+    products: DataFrame, files: DataFrame, folder: Folder, cumulative: bool = True
+) -> DataFrame:
+    """Upsert the product exports into the folder's catalogue, which starts as ``products``.
+
+    Unless the load is ``cumulative``, it starts from ``products`` again, whatever the folder holds.
+    """
+    export, refresh = erp_exports.PRODUCTS, merges.refresh_catalogue
+    return _upsert_export(export, refresh, products, files, folder, cumulative)
 
 
-def load_customers(customer_ids: DataFrame, files: DataFrame, folder: Folder) -> DataFrame:
+def load_customers(
+    customer_ids: DataFrame, files: DataFrame, folder: Folder, cumulative: bool = True
+) -> DataFrame:
     """Like ``load_products``, for the customer exports and the lookup of internal ids."""
-    refresh = merges.refresh_customer_ids
-    return _upsert_export(erp_exports.CUSTOMERS, refresh, customer_ids, files, folder)
+    export, refresh = erp_exports.CUSTOMERS, merges.refresh_customer_ids
+    return _upsert_export(export, refresh, customer_ids, files, folder, cumulative)
 
 
-def merge_groups(table: PartitionedTable, delivered: DataFrame, key: str, number: str) -> DataFrame:
+def merge_groups(table: VersionedTable, delivered: DataFrame, key: str, number: str) -> DataFrame:
     """Replace or insert whole groups of lines in a table, and return what was done to each.
 
     Only partitions that lose or gain lines are rewritten. ``number`` names the column with a
@@ -139,15 +153,16 @@ def merge_groups(table: PartitionedTable, delivered: DataFrame, key: str, number
         ],
     )
     surviving = merges.surviving_lines(table.read(scope), replacements, key)
-    table.rewrite(numbered.unionByName(surviving), scope)
+    if scope:
+        table.write(numbered.unionByName(surviving), scope)
     return replacements
 
 
 class StoredStatement:
-    """The consolidated statement as a table by batch, into which deliveries are merged."""
+    """The consolidated statement as a table by batch. Each merge that changes it is a version."""
 
     def __init__(self, folder: Folder):
-        self.table = PartitionedTable(folder / "statement")
+        self.table = VersionedTable(folder / "statement")
         self._set_aside = folder / "quarantine/unmerged_statement_lines"
 
     def start_from(self, statement_lines: DataFrame) -> StoredStatement:
@@ -177,12 +192,34 @@ class StoredStatement:
         )
         return merges.with_merge_outcome(settlements, done, "settlement_id")
 
+    def revisions(self, since: int = 1, until: int | None = None) -> DataFrame:
+        """What reissued settlements say differently in a later version than in an earlier one.
+
+        There is a row for each batch, settlement, order and description whose number of lines or
+        whose sum has changed. Settlements that are new are left out.
+        """
+        old, new = self.table.differing(since, until)
+        reissued = look_up(new, old.select("settlement_id").distinct(), ["settlement_id"], "semi")
+        sides = (rows.withColumn("is_new", F.lit(rows is reissued)) for rows in (old, reissued))
+        return (
+            union_tables(*sides)
+            .dropna(subset=["settlement_id"])
+            .groupBy(*BATCH, "settlement_id", "order_id", "amount_description")
+            .agg(
+                F.count_if(~F.col("is_new")).alias("old_lines"),
+                F.count_if("is_new").alias("new_lines"),
+                total("amount", "old_amount", where="NOT is_new"),
+                total("amount", "new_amount", where="is_new"),
+            )
+            .where("old_lines <> new_lines OR old_amount <> new_amount")
+        )
+
 
 class StoredOrders:
     """The snapshot of ERP document lines, into which overlapping exports are merged."""
 
     def __init__(self, folder: Folder):
-        self.table = PartitionedTable(
+        self.table = VersionedTable(
             folder / "erp/order_snapshot",
             column="id_range",
             value=lambda: F.expr(
@@ -252,15 +289,23 @@ def as_statement_lines(consolidated: DataFrame) -> DataFrame:
 
 
 def brought_up_to_date(
-    stored: Inputs, statement: Callable[[], DataFrame], erp_files: DataFrame, folder: Folder
+    stored: Inputs,
+    statement: Callable[[], DataFrame],
+    erp_files: DataFrame,
+    folder: Folder,
+    cumulative: bool = True,
 ) -> Inputs:
-    """The inputs with the ERP tables updated from their exports, and with another statement."""
+    """The inputs with the ERP tables updated from their exports, and with another statement.
+
+    If ``cumulative``, the two lookups also keep what earlier runs have loaded into the folder.
+    """
+    into = erp_files, folder, cumulative
     loads = {
         "statement_lines": statement,
         "erp_orders": lambda: _current_orders(stored["erp_orders"], erp_files, folder),
         "erp_payments": lambda: _current_bookings(stored, erp_files, folder),
-        "products": lambda: load_products(stored["products"], erp_files, folder),
-        "customer_ids": lambda: load_customers(stored["customer_ids"], erp_files, folder),
+        "products": lambda: load_products(stored["products"], *into),
+        "customer_ids": lambda: load_customers(stored["customer_ids"], *into),
     }
     stored.validate("erp_orders", "erp_payments", "products", "customer_ids")
     current = dict(zip(loads, concurrently(stored.spark, loads.values()), strict=True))

@@ -17,6 +17,7 @@ from settlebook.sources.erp_exports import PAYMENTS
 from settlebook.sources.folders import Folder
 from settlebook.sources.scratch import materialize
 from settlebook.sources.tables import PartitionedTable
+from settlebook.sources.versioned import VersionedTable
 from settlebook.terms import BATCH, BATCH_ORDER
 
 _LATE_BOOKINGS = "path string, record_no bigint, memo string, doc_type string, amount decimal(18,2)"
@@ -45,7 +46,7 @@ class StoredReconciliation:
     """A reconciliation and its payment journal, stored by batch and kept up to date."""
 
     def __init__(self, folder: Folder, rules: Rules = DEFAULT_RULES):
-        self.reconciliation = PartitionedTable(folder / "reconciliation")
+        self.reconciliation = VersionedTable(folder / "reconciliation")
         self.journal = PartitionedTable(folder / "payment_journal")
         self._folder = folder
         self._rules = rules
@@ -105,7 +106,7 @@ class StoredReconciliation:
         if not scope:
             return
         unchanged = self.reconciliation.read(scope).join(changes, list(BATCH_ORDER), "left_anti")
-        updated = materialize(unchanged.unionByName(changes), "reconciliation")
+        draft = self.reconciliation.stage(unchanged.unionByName(changes), scope)
         batches = changes.select(*BATCH).distinct()
-        self.journal.write(journals.payment_journal(updated, batches, self._rules), scope)
-        self.reconciliation.rewrite(updated, scope)
+        self.journal.write(journals.payment_journal(draft.rows, batches, self._rules), scope)
+        draft.commit()

@@ -211,6 +211,19 @@ def merge_statement_deliveries(tables: Tables) -> list[dict]:
     return control_totals(_merged_statement(tables), "batch_label", "country", "settlement_id")
 
 
+def statement_revisions(tables: Tables) -> list[dict]:
+    keys = ("batch_label", "country", "settlement_id", "order_id", "amount_description")
+    merged = [row for row in _merged_statement(tables) if row["action"] == "replaced"]
+    reissued = {row["settlement_id"] for row in merged}
+    stored = (row for row in tables["statement_lines"] if row["settlement_id"] in reissued)
+    old, new, rows = group(map(_typed_line, stored), *keys), group(merged, *keys), []
+    for key in old | new:
+        before, after = ((len(s.get(key, [])), total(s.get(key, []), "amount")) for s in (old, new))
+        columns = (*keys, "old_lines", "old_amount", "new_lines", "new_amount")
+        rows += [dict(zip(columns, key + before + after))] * (before != after)
+    return rows
+
+
 def _merged_orders(tables: Tables) -> list[dict]:
     stored = [_with_amount(row, ledger_amount) for row in tables["erp_orders"]]
     return _merge(stored, load_erp_orders(tables), "doc_id")

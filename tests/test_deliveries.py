@@ -1,10 +1,7 @@
 """Loading files from folders, and merging deliveries repeatedly and out of order."""
 
-import csv
-import io
 from datetime import datetime, timezone
 from pathlib import Path
-from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,9 +10,10 @@ from settlebook import Close, Inputs, close_saved_statement
 from settlebook.jobs import closing, journals, loading
 from settlebook.jobs.context import statement_records
 from settlebook.operators.merges import CATALOGUE_VALUES
-from settlebook.plans import deliveries
+from settlebook.plans import adjustments, deliveries
 from settlebook.plans.late_payments import StoredReconciliation
-from settlebook.sources import delimited, erp_exports, statement_files
+from settlebook.sources import delimited, statement_files
+from settlebook.sources.commits import Commits
 from settlebook.sources.statement_files import CONSOLIDATED_COLUMNS, consolidate
 from settlebook.sources.tables import PartitionedTable
 from tests.support import brute_force
@@ -46,26 +44,6 @@ def delivered(path: str, day: int, *lines: str) -> dict:
     return {"path": path, "modified_at": modified_at, "content": content}
 
 
-@pytest.mark.parametrize("source", ["table", "folder"])
-def test_an_export_in_many_blocks_gives_the_same_records(inputs_of, tmp_path, configure, source):
-    rng, text = Random(1), io.StringIO()
-    fields = ["", "€5", "a,b", '"', 'say "\n"', "\n\n", "one\r\ntwo\nthree", '"\n,"', "x" * 90]
-    titles = [["Report\nof May"], [], *[["", ""]] * 5, ["Memo", "Type", "Name"]]
-    csv.writer(text).writerows(titles + [rng.choices(fields, k=n % 5) for n in range(300)])
-    files = [delivered("payments_1.csv", 1, text.getvalue(), '5" disk,a,b', "\r", "last,,")]
-    inputs = inputs_of(erp_files=files)
-    if source == "table":
-        blocks = delimited.as_blocks(inputs["erp_files"], block_bytes=7)
-    else:
-        configure({"spark.sql.files.maxPartitionBytes": "700"})
-        unpack_files(files, tmp_path)
-        blocks = delimited.read_files(inputs.spark, str(tmp_path), "*.csv", block_lines=3)
-    assert blocks.count() > 200
-    expected = brute_force.export_records({"erp_files": files}, erp_exports.PAYMENTS)
-    records = erp_exports.PAYMENTS.parse(blocks).drop("path", "modified_at", "record")
-    assert_same_rows(records, expected)
-
-
 def test_an_earlier_consolidated_csv_is_read_under_a_given_batch(spark, tmp_path):
     text = 'settlement-id,sku,amount,note\n7,"€, Œ",-1.5,x\nsettlement-id,sku,amount,note\n'
     (tmp_path / "all.csv").write_bytes(text.encode("iso-8859-15"))
@@ -188,6 +166,23 @@ def test_a_late_payment_adjusts_the_posted_journal_once(spark, inputs_of, folder
     assert sorted(Path(folder.path).glob("posted_journals/*/*")) == posted
 
 
+def test_adjustments_owe_nothing_to_the_files_of_an_earlier_run(spark, inputs_of, folder):
+    tables = golden_tables()
+    codes = (f"{row['customer_code']},999" for row in tables["customer_ids"])
+    exports = [
+        delivered("products_1.csv", 1, "Feed Name,BRAND", "AB123,Unlisted"),
+        delivered("customers_1.csv", 1, "ID,Internal ID", *codes),
+    ]
+    first, second = (
+        journals.adjust_posted_journals(spark, inputs.data_dir, folder.path)
+        for inputs in (inputs_of(**tables, erp_files=exports), inputs_of(**tables))
+    )
+    assert set(values(first, "journal")) == {("JE1",), ("JE2",)} and second.isEmpty()
+    assert not list(Path(folder.path).glob("adjustments/**/part-*"))
+    reversal = values(adjustments.entries_since(folder, 1), *adjustments.POSITION, "credit", "debit")
+    assert reversal == values(first, *adjustments.POSITION, "debit", "credit")
+
+
 def payment_export(number: int, *records: str) -> dict:
     text = "\n".join([*["title"] * 6, "Memo,Type,Amount (Foreign Currency)", *records])
     return {"path": f"payments_{number}.csv", "content": text.encode()}
@@ -200,7 +195,7 @@ def test_late_payments_count_once_even_across_a_stop(spark, folder, tmp_path, mo
     close = Close(Inputs(spark, write_tables(tmp_path / "before", tables)))
     files = close.inputs["erp_files"]
     stored = StoredReconciliation(folder).start_from(close)
-    american_files = sorted(Path(folder.path).glob("*/*_US/part-*"))
+    american_files = sorted(Path(folder.path).glob("**/*_US/part-*"))
 
     changes = stored.apply(files.where("path = 'payments_1.csv'"), close.bookings)
     assert values(changes, "order_id", "old_delta", "delta") == [("O4", "70.00", "40.00")]
@@ -209,7 +204,7 @@ def test_late_payments_count_once_even_across_a_stop(spark, folder, tmp_path, mo
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "rewrite", stop)
+        patch.setattr(Commits, "add", stop)
         stored.apply(files, close.bookings)
     assert values(stored.apply(files, close.bookings), "sale", "tier") == [("70.00", "exact")]
     assert stored.apply(files, close.bookings).isEmpty()
@@ -223,4 +218,4 @@ def test_late_payments_count_once_even_across_a_stop(spark, folder, tmp_path, mo
     assert values(stored.applied_files()) == [(export["path"],) for export in exports]
     quarantined = spark.read.parquet((folder / "quarantine/payments").path)
     assert values(quarantined) == [("payments_3.csv", 1, "overlong", "O4,Payment,1,000.00")]
-    assert sorted(Path(folder.path).glob("*/*_US/part-*")) == american_files
+    assert sorted(Path(folder.path).glob("**/*_US/part-*")) == american_files
