@@ -1,61 +1,82 @@
 """A live list of the orders that disagree with the books.
 
 Statement lines and bookings arrive independently and any time apart, so a stream-to-stream join
-would have to remember every row. Instead, the state is each order's sums so far, in a table that is
-divided into buckets by order id. A delivery is reduced to what it adds to each order, and only the
-buckets of these orders are read and written, however many deliveries came before.
+would have to remember every row. Instead, a delivery is reduced to what it adds to each order, and
+that is appended to a change log. Its orders are looked up there and settled twice, without the
+delivery and with it. The difference is appended to the open items, which are a change log too. So
+what a delivery writes depends on its own orders, and not on how many came before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from settlebook.functions.money import total
+from settlebook.functions.money import MONEY, total
 from settlebook.operators import reconcile
 from settlebook.operators.amounts import read_payment_amounts
 from settlebook.operators.keyed import union_tables
 from settlebook.operators.statement import typed_lines
 from settlebook.rules import DEFAULT_RULES, Rules
-from settlebook.session import shuffle_tasks
 from settlebook.sources.folders import Folder
-from settlebook.sources.tables import PartitionedTable, save
+from settlebook.streaming.change_log import BUCKET_BYTES, ChangeLog
 from settlebook.streaming.common import CATCH_UP, Trigger, on_each_delivery
-from settlebook.terms import BATCH_ORDER, COMPONENTS, EXACT
+from settlebook.terms import BATCH_ORDER, EXACT
 
-_SUMS = (*COMPONENTS, "grand_total", "paid", "refunded")
-_BUCKETS_NOTE = "_buckets.json"
+_STATED = ("principal", "facilitator_tax", "grand_total")
+_PAID, _TAXES = reconcile.BOOKED[:2], reconcile.BOOKED[2:]
+_FIGURES = ("grand_total", *reconcile.OUTCOME)
 
 
-def _by_order(folder: Folder, name: str) -> PartitionedTable:
-    def bucket() -> Column:
-        return F.pmod(F.xxhash64("order_id"), F.lit(folder.read_note(_BUCKETS_NOTE))).cast("string")
+class OpenItems:
+    """The open items that ``start_reconciliation`` maintains in a folder."""
 
-    return PartitionedTable(folder / name, "bucket", bucket)
+    def __init__(self, folder: Folder):
+        self.log = ChangeLog(folder / "open_items", "order_id", ["copies"])
 
+    def read(self, version: int | None = None) -> DataFrame:
+        """One row per batch and order that is not exact, now or as of a version of the log."""
+        return self.log.read(version).drop("copies")
 
-def open_items_table(folder: Folder) -> PartitionedTable:
+    def changes(self, version: int) -> DataFrame:
+        """The items that one version 'opened', 'changed' or 'settled', with old_delta and delta."""
+        old, new = (F.max(F.when(F.col("copies") == n, F.col("delta"))) for n in (-1, 1))
+        change = F.when(old.isNull(), "opened").when(new.isNull(), "settled").otherwise("changed")
+        figures = change.alias("change"), old.alias("old_delta"), new.alias("delta")
+        return self.log.appended(version).groupBy(*BATCH_ORDER).agg(*figures)
+
+
+def open_items_table(folder: Folder) -> OpenItems:
     """The open items that ``start_reconciliation`` maintains."""
-    return _by_order(folder, "open_items")
+    return OpenItems(folder)
 
 
 def _movements(arrivals: DataFrame, rules: Rules) -> DataFrame:
-    """What a delivery adds to orders: components per batch, and bookings, which have no batch."""
+    """What a delivery adds to orders: components per batch, and bookings, which have no batch.
+
+    The count of ``movements`` keeps an order in the log when its amounts cancel out.
+    """
     is_booking = F.col("batch_label").isNull()
     return union_tables(
         reconcile.sum_components(arrivals.where(~is_booking), rules),
         reconcile.booking_totals(arrivals.where(is_booking)),
-    )
+    ).selectExpr(*BATCH_ORDER, *_STATED, *_PAID, "1L AS movements")
 
 
-def _open_items(sums: DataFrame, erp_orders: DataFrame, rules: Rules) -> DataFrame:
-    is_booking = F.col("batch_label").isNull()
-    booked = sums.where(is_booking).select("order_id", "paid", "refunded")
-    orders = sums.where(~is_booking).drop("paid", "refunded").join(erp_orders, "order_id")
-    settled = reconcile.settle(orders.join(booked, "order_id", "left"), rules)
-    disagreeing = settled.where(F.col("tier") != EXACT)
-    return disagreeing.select(*BATCH_ORDER, "grand_total", *reconcile.OUTCOME)
+def _item_changes(earlier: DataFrame, added: DataFrame, rules: Rules) -> DataFrame:
+    """The open items of some orders with ``copies`` -1 as they were, and with 1 as they are now."""
+    twice = earlier.withColumn("copies", F.explode(F.lit([-1, 1])))
+    sums = (
+        union_tables(twice, added.withColumn("copies", F.lit(1)))
+        .groupBy(*BATCH_ORDER, "copies")
+        .agg(F.sum("is_known").alias("is_known"), *map(total, (*_STATED, *reconcile.BOOKED)))
+    )
+    whole_order = Window.partitionBy("order_id", "copies")
+    booked = {name: F.sum(name).over(whole_order).cast(MONEY) for name in reconcile.BOOKED}
+    orders = sums.withColumns(booked | {"is_known": F.sum("is_known").over(whole_order)})
+    settled = reconcile.settle(orders.where("is_known > 0 AND batch_label IS NOT NULL"), rules)
+    return settled.where(F.col("tier") != EXACT).select(*BATCH_ORDER, *_FIGURES, "copies")
 
 
 def start_reconciliation(
@@ -66,34 +87,39 @@ def start_reconciliation(
     folder: Folder,
     trigger: Trigger = CATCH_UP,
     rules: Rules = DEFAULT_RULES,
-    buckets: int | None = None,
+    bucket_bytes: int = BUCKET_BYTES,
 ) -> list[StreamingQuery]:
     """Keep ``open_items_table`` up to date from streams of raw statement lines and bookings.
 
-    The first start in a folder fixes the number of ``buckets``, by default that of the session's
-    shuffle partitions. It also stores ``order_customers`` and ``booked_tax``, the result of
-    ``tax_totals``, by bucket; they do not change afterwards.
+    The first start in a folder stores ``order_customers`` and ``booked_tax``, the result of
+    ``tax_totals``; they do not change afterwards.
     """
     arrivals = union_tables(
         typed_lines(statement).select(*BATCH_ORDER, "amount_description", "amount"),
         read_payment_amounts(erp_payments).select("memo", "doc_type", "amount"),
     )
-    erp_orders, sums = _by_order(folder, "state/erp_orders"), _by_order(folder, "state/order_sums")
-    if not erp_orders.exists():
-        folder.write_note(_BUCKETS_NOTE, buckets or shuffle_tasks(folder.spark))
-        known = order_customers.where(F.col("customer_id").isNotNull()).select("order_id")
-        erp_orders.write(known.join(booked_tax, "order_id", "left"))
+    state, items = folder / "state", OpenItems(folder).log
+    erp = ChangeLog(state / "erp_orders", "order_id", ["is_known", *_TAXES], bucket_bytes)
+    sums = ChangeLog(state / "order_sums", "order_id", ["movements", *_STATED, *_PAID], bucket_bytes)
+    if not erp.commits.latest().version:
+        known = order_customers.where("customer_id IS NOT NULL").selectExpr("order_id", "1 is_known")
+        erp.append(known.join(booked_tax, "order_id", "left"))
+    erp.compact()
+
+    def lacks(log: ChangeLog, delivery: int) -> bool:
+        return log.commits.latest().facts.get("delivery", -1) < delivery
 
     def apply(rows: DataFrame, delivery: int) -> None:
-        added = save(_movements(rows, rules), folder / "state/arriving")
-        scope = sums.partitions_of(added)
-        earlier = [sums.read(scope)] if sums.exists() else []
-        # A rewrite happens wholly or not at all, so one row tells that this delivery is a repeat.
-        if all(stored.where(F.col("as_of_delivery") == delivery).isEmpty() for stored in earlier):
-            both = union_tables(added, *earlier).groupBy(*BATCH_ORDER)
-            as_of = F.lit(delivery).cast("long").alias("as_of_delivery")
-            sums.rewrite(both.agg(*map(total, _SUMS), as_of), scope)
-        items = _open_items(sums.read(scope), erp_orders.read(scope), rules)
-        open_items_table(folder).write(items, scope)
+        # The sums are committed last, so a delivery that is repeated finds them as they were.
+        if lacks(sums, delivery):
+            added = sums.stage(_movements(rows, rules))
+            if lacks(items, delivery):
+                logs = [erp, sums] if sums.commits.latest().version else [erp]
+                earlier = union_tables(*(log.look_up(added.rows) for log in logs))
+                changes = items.summed(_item_changes(earlier, added.rows, rules))
+                items.append(changes, delivery=delivery)
+            added.commit(delivery=delivery)
+        sums.compact()
+        items.compact()
 
     return [on_each_delivery(arrivals, folder, "open_items", trigger, apply)]

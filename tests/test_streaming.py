@@ -2,10 +2,12 @@
 
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
+from hashlib import sha1
 from itertools import count
 from pathlib import Path
 from shutil import copyfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -165,6 +167,14 @@ def test_open_items_follow_lines_and_bookings(inputs_of, deliver, folder, failin
         after([line("B", "Principal", "-70")], [])
     assert after([], [booking("B", "-35")]) == [("B", "-5.00")]
 
+    table = open_items.open_items_table(folder)
+    assert [values(table.changes(version), "order_id", "change") for version in range(1, 5)] == [
+        [("A", "opened")],
+        [("A", "settled")],
+        [("B", "opened")],
+        [("B", "changed")],
+    ]
+
 
 def test_a_late_booking_reads_only_the_bucket_of_its_order(inputs_of, deliver, folder):
     others = [f"O{number}" for number in range(30)]
@@ -173,12 +183,31 @@ def test_a_late_booking_reads_only_the_bucket_of_its_order(inputs_of, deliver, f
     def take_in(lines: list[dict], bookings: list[dict]) -> None:
         streams = deliver("statement_lines", *lines), deliver("erp_payments", *bookings)
         lookups = erp.order_customers, erp.booked_tax
-        wait_for(open_items.start_reconciliation(*streams, *lookups, folder, buckets=4))
+        wait_for(open_items.start_reconciliation(*streams, *lookups, folder, bucket_bytes=700))
 
     take_in([line(order_id, "Principal", "50") for order_id in ["A", *others]], [])
-    table = open_items.open_items_table(folder)
-    (own,) = table.partitions_of(table.read().where("order_id = 'A'"))
-    assert spoil(Path(folder.path).glob(f"**/bucket=[!{own}]/part-*")) == 9
+    state = Path(folder.path, "state")
+    buckets = state.glob("*/*/bucket=*/part-*")
+    own = {file for file in buckets if "A" in pq.ParquetFile(file).read()["order_id"].to_pylist()}
+    assert len(own) == 2 and spoil(set(state.glob("**/part-*")) - own) >= 6
     take_in([], [booking("A", "20")])
-    assert values(table.read({own}).where("order_id = 'A'"), "delta") == [("30.00",)]
-    assert len(list(Path(folder.path).glob(f"state/order_sums/bucket={own}/part-*"))) == 1
+    table = open_items.open_items_table(folder)
+    assert values(table.read().where("order_id = 'A'"), "delta") == [("30.00",)]
+
+
+def test_what_a_delivery_writes_does_not_grow_with_the_history(inputs_of, deliver, folder):
+    ids = [sha1(bytes(number)).hexdigest() for number in range(6000)]
+    erp = Close(inputs_of(**customers_for(*ids)))
+
+    def take_in(sold: list[str], paid: list[str]) -> int:
+        before = set(Path(folder.path).glob("**/part-*"))
+        lines = deliver("statement_lines", *(line(order, "Principal", "50") for order in sold))
+        payments = deliver("erp_payments", *(booking(order, "20") for order in paid))
+        lookups = erp.order_customers, erp.booked_tax
+        wait_for(open_items.start_reconciliation(lines, payments, *lookups, folder))
+        return sum(file.stat().st_size for file in set(Path(folder.path).glob("**/part-*")) - before)
+
+    take_in(ids[:500], [])
+    early = take_in([], ids[:200])
+    assert take_in(ids[500:], []) > 10 * early
+    assert take_in([], ids[200:400]) < 1.1 * early
