@@ -3,15 +3,25 @@
 This is a subset-sum search, and it is exact for any amount and any number of orders. Spark reduces
 the orders that a payment could settle to their distinct amounts. One search covers some payments
 of one customer and day against one country's debts, so a busy account is spread over many tasks.
+
+A task gives each payment only a bounded effort. One that it cannot decide is divided into cases by
+its largest debts, and further rounds share these among all tasks, dividing them again if need be.
+A payment's cases are dropped as soon as two sets have been found for it, and never before.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from settlebook.analytics.subset_sums import count_sets, only_set
+from settlebook.analytics.subset_sums import SEVERAL, TABLE_RUNS, Case, cases, count_sets, only_set
 from settlebook.functions.dates import posted_day
 from settlebook.functions.money import cents, from_cents
 from settlebook.functions.names import customer_code, is_unreferenced
@@ -22,11 +32,37 @@ from settlebook.sources.scratch import materialize
 from settlebook.tasks import Batches, map_batches
 from settlebook.terms import BATCH_ORDER, PAYMENT
 
+log = logging.getLogger(__name__)
+
 _DAY = ["customer_code", "booked_date"]
 _TARGET = [*_DAY, "paid"]
-_FOUND = "customer_code string, booked_date date, country string, paid long, parts array<long>"
+_DEBTOR = [*_DAY, "country"]
+
+# Sets that add up to an amount paid, or an open case of it, in which the first debts are ``free``.
+_OUTCOME = pa.schema(
+    {
+        "customer_code": pa.string(),
+        "booked_date": pa.date32(),
+        "country": pa.string(),
+        "paid": pa.int64(),
+        "rest": pa.int64(),
+        "ways": pa.int32(),
+        "parts": pa.list_(pa.int64()),
+        "free": pa.int32(),
+        "off_centre": pa.float64(),
+    }
+)
 
 _AMOUNTS_PER_SEARCH = 64
+_CASES_PER_DIVISION = 16
+
+
+@dataclass(frozen=True)
+class Effort:
+    """The memory and the time that a task gives to one case. Neither changes a result."""
+
+    table_runs: int = TABLE_RUNS
+    steps: int = 1 << 23
 
 
 def unpaid_orders(reconciliation: DataFrame, lines: DataFrame) -> DataFrame:
@@ -53,33 +89,72 @@ def plan_searches(payments: DataFrame, owed: DataFrame) -> DataFrame:
         .groupBy(*_DAY, F.pmod(F.xxhash64("paid"), "shares").alias("share"))
         .agg(F.collect_list("paid").alias("paid"))
     )
-    debts = (
-        owed.groupBy(*_DAY, "country", "cents")
-        .agg(F.sum("copies").alias("copies"))
-        .groupBy(*_DAY, "country")
-        .agg(F.collect_list(F.array("cents", "copies")).alias("debts"))
-    )
     tasks = shuffle_tasks(payments.sparkSession)
-    return asked.join(debts, _DAY).repartition(tasks, *_DAY, "country", "share")
+    return asked.join(_debts(owed), _DAY).repartition(tasks, *_DEBTOR, "share")
 
 
-def _run_searches(batches: Batches) -> Batches:
-    """Yield the amounts that some debts add up to, with the ``parts`` if only one set does."""
+def _debts(owed: DataFrame) -> DataFrame:
+    """The distinct amounts that a day's payments could settle, so no more than these have cents."""
+    copies = owed.groupBy(*_DEBTOR, "cents").agg(F.sum("copies").alias("copies"))
+    debts = F.sort_array(F.collect_list(F.array("cents", "copies")))
+    return copies.groupBy(*_DEBTOR).agg(debts.alias("debts"))
+
+
+def _search(debts: list, asked: list[dict], effort: Effort) -> Iterator[dict]:
+    """Yield the sets that solve some cases, and the cases that replace those left undecided."""
+    counts = count_sets(debts, [each["rest"] for each in asked], effort.table_runs, effort.steps)
+    for each, count in zip(asked, counts):
+        if count is None:
+            free, divided = cases(debts, Case(*map(each.get, Case._fields)), _CASES_PER_DIVISION)
+            half = sum(cents * copies for cents, copies in debts[:free]) / 2
+            for case in divided:
+                yield each | case._asdict() | {"free": free, "off_centre": abs(case.rest - half)}
+        elif count * each["ways"] == 1:
+            yield each | {"parts": sorted(each["parts"] + only_set(debts, each["rest"]))}
+        elif count:
+            yield each | {"ways": SEVERAL}
+
+
+def _run_searches(batches: Batches, effort: Effort) -> Batches:
     for batch in batches:
-        rows, amounts, parts = [], [], []
-        for row, (debts, paid) in enumerate(zip(batch["debts"], batch["paid"])):
-            debts, paid = sorted(map(tuple, debts.as_py())), paid.as_py()
-            for amount, count in zip(paid, count_sets(debts, paid)):
-                if count:
-                    rows.append(row)
-                    amounts.append(amount)
-                    parts.append(only_set(debts, amount) if count == 1 else None)
-        found = batch.select([*_DAY, "country"]).take(pa.array(rows, pa.int64()))
-        found = found.append_column("paid", pa.array(amounts, pa.int64()))
-        yield found.append_column("parts", pa.array(parts, pa.list_(pa.int64())))
-
-
-def _explanations(payments: DataFrame, unpaid: DataFrame, before: int, after: int) -> DataFrame:
+        debtors, outcomes = batch.select(_DEBTOR).to_pylist(), []
+        for debtor, debts, asked in zip(debtors, batch["debts"], batch["asked"]):
+            found = _search(list(map(tuple, debts.as_py())), asked.as_py(), effort)
+            outcomes += (debtor | outcome for outcome in found)
+        yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
+
+
+def search_rounds(payments: DataFrame, owed: DataFrame, effort: Effort) -> Iterator[DataFrame]:
+    """The outcomes after each round, of which the last holds no open case."""
+    tasks, task = shuffle_tasks(payments.sparkSession), partial(_run_searches, effort=effort)
+
+    def run(searches: DataFrame, debts: str, asked: str) -> DataFrame:
+        rows = searches.selectExpr(*_DEBTOR, f"{debts} AS debts", f"{asked} AS asked")
+        return map_batches(rows, task, from_arrow_schema(_OUTCOME))
+
+    whole = "struct(cents AS paid, cents AS rest, 1 AS ways, CAST(array() AS array<long>) AS parts)"
+    outcomes = run(plan_searches(payments, owed), "debts", f"transform(paid, cents -> {whole})")
+    # The smallest cases go first, which keeps the list short, and among them the most promising.
+    in_turn = Window.partitionBy(*_TARGET).orderBy("free", "off_centre", "country", *Case._fields)
+    debts = None
+    while True:
+        yield (outcomes := materialize(outcomes, "lumps"))
+        found, undecided = outcomes.where("free IS NULL"), outcomes.where("free IS NOT NULL")
+        if not (count := undecided.count()):
+            return
+        log.info("%d cases of lump payments are open", count)
+        debts = debts or materialize(_debts(owed.join(undecided, _DEBTOR, "left_semi")), "debts")
+        ambiguous = found.groupBy(*_TARGET).agg(F.sum("ways").alias("sets")).where("sets > 1")
+        still_open = undecided.join(ambiguous, _TARGET, "left_anti")
+        ranked = still_open.withColumn("is_due", F.row_number().over(in_turn) <= 4 * tasks)
+        due = ranked.where("is_due").join(debts, _DEBTOR).repartition(tasks, *_TARGET, "rest")
+        searched = run(due, "slice(debts, 1, free)", "array(struct(paid, rest, ways, parts))")
+        outcomes = union_tables(found, ranked.where("NOT is_due").drop("is_due"), searched)
+
+
+def _explanations(
+    payments: DataFrame, unpaid: DataFrame, before: int, after: int, effort: Effort
+) -> DataFrame:
     """One row per amount paid that some orders add up to, with parts if only one set does."""
     paying_days = payments.groupBy(*_DAY).agg(F.max("paid").alias("most"))
     window = F.sequence(F.date_sub("posted", after), F.date_add("posted", before))
@@ -90,13 +165,10 @@ def _explanations(payments: DataFrame, unpaid: DataFrame, before: int, after: in
         .withColumn("booked_date", F.explode(window))
     )
     owed = look_up(debts, paying_days, _DAY, "inner").where(F.col("cents") <= F.col("most"))
-    return (
-        map_batches(plan_searches(payments, owed), _run_searches, _FOUND)
-        .groupBy(*_TARGET)
-        .agg(
-            F.min("country").alias("country"),
-            F.when(F.count("*") == 1, F.min("parts")).alias("parts"),
-        )
+    *_, found = search_rounds(payments, owed, effort)
+    return found.groupBy(*_TARGET).agg(
+        F.min("country").alias("country"),
+        F.when(F.sum("ways") == 1, F.min("parts")).alias("parts"),
     )
 
 
@@ -119,6 +191,7 @@ def match_lump_payments(
     days_before: int = 14,
     days_after: int = 2,
     rules: Rules = DEFAULT_RULES,
+    effort: Effort = Effort(),
 ) -> DataFrame:
     """Match unreferenced payments to the sets of orders that add up to them exactly.
 
@@ -142,7 +215,7 @@ def match_lump_payments(
         .withColumn("paid", cents("amount"))
     )
     unpaid = materialize(unpaid.withColumn("cents", cents("delta")).drop("delta"))
-    found = _explanations(payments.where(lacking.isNull()), unpaid, days_before, days_after)
+    found = _explanations(payments.where(lacking.isNull()), unpaid, days_before, days_after, effort)
     explained = materialize(look_up(payments, found, _TARGET))
     claims = materialize(_claims(explained, unpaid, days_before, days_after))
 

@@ -2,16 +2,22 @@
 
 The sums that can be reached are kept as runs of consecutive cents. A few large debts give a few
 runs, and many small ones give runs that merge, so the cost does not depend on the amounts' size.
-Debts whose sums no longer fit the table are tried depth first against it. The answer is exact and
-the memory bounded; as for any exact method, contrived amounts can take exponential time.
+Debts whose sums no longer fit the table are tried depth first against it.
+
+Prices share their endings, so their sums fall into few residue classes and never merge into runs.
+For each class, the least and the greatest sum of the debts still to be tried are therefore known to
+the search. That rules most targets out at once, and steers it to where sets are most plentiful.
+
+The answer is exact and the memory bounded. As for any exact method, some amounts take exponential
+time; such a search can be stopped, and divided into ``cases`` that other tasks take on.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import accumulate
-from math import gcd
+from math import gcd, inf, lcm
+from typing import NamedTuple
 
 import numpy as np
 
@@ -22,11 +28,27 @@ SEVERAL = 2
 TABLE_RUNS = 1 << 19
 
 _LOT = 7
+_RESIDUE_CELLS = 1 << 22
+_PRICE_STEPS = (10_000, 1000, 100, 10, 1)
+_HUGE = 4 * 10**18
 _NO_SUMS = np.zeros((2, 0), np.int64)
 
 
-def count_sets(debts: Debts, targets: Sequence[int], table_runs: int = TABLE_RUNS) -> list[int]:
-    """For each target, how many sets of orders add up to it: 0, 1 or ``SEVERAL``."""
+class Case(NamedTuple):
+    """What is left of a target once the debts in ``parts`` are taken, in so many ``ways``."""
+
+    rest: int
+    ways: int
+    parts: list[int]
+
+
+def count_sets(
+    debts: Debts, targets: Sequence[int], table_runs: int = TABLE_RUNS, steps: float = inf
+) -> list[int | None]:
+    """For each target, how many sets of orders add up to it: 0, 1 or ``SEVERAL``.
+
+    The count is None if it is still open when ``steps`` partial sums have been tried.
+    """
     left = sum(cents * copies for cents, copies in debts)
     # There are as many sets for a sum as for what it leaves of the total.
     sought = np.array([min(target, left - target) for target in targets])
@@ -36,7 +58,7 @@ def count_sets(debts: Debts, targets: Sequence[int], table_runs: int = TABLE_RUN
     lots = [(cents, min(n, _LOT)) for cents, copies in usable for n in range(copies, 0, -_LOT)]
     # Round amounts go last: if only they are left over, their divisor rules most targets out.
     waiting = sorted(lots, key=lambda debt: (gcd(debt[0], 10_000), debt), reverse=True)
-    reached, repeated = np.array([[0], [1]]), _NO_SUMS
+    reached, repeated, tabled = np.array([[0], [1]]), _NO_SUMS, []
     ways = _ways(reached, repeated, sought)
     while waiting and (ways < SEVERAL).any() and reached.size + repeated.size <= 2 * table_runs:
         (cents, copies), undecided = waiting.pop(), sought[ways < SEVERAL]
@@ -45,12 +67,36 @@ def count_sets(debts: Debts, targets: Sequence[int], table_runs: int = TABLE_RUN
             useful = max(int(undecided.min()) - left, 0), int(undecided.max()) + 1
             reached, repeated = _add_debt(reached, repeated, cents, copies, *useful)
             ways = np.maximum(ways, _ways(reached, repeated, sought))
+            tabled.append((cents, copies))
+    if not waiting or (ways == SEVERAL).all():
+        return ways.tolist()
+    search = _DepthFirst(reached, repeated, tabled, waiting, int(sought[ways < SEVERAL].max()))
     return [
-        found if found == SEVERAL or not waiting else _search(reached, repeated, waiting, target)
+        found if found == SEVERAL else search.count(target, steps)
         for target, found in zip(sought.tolist(), ways.tolist())
     ]
 
 
+def cases(debts: Debts, case: Case, count: int) -> tuple[int, list[Case]]:
+    """Divide a case by deciding the last debts, until that gives ``count`` cases or ends.
+
+    Returns how many debts are still free, and the cases, whose sets together are those sought.
+    """
+    free, room, divided = len(debts), sum(cents * copies for cents, copies in debts), [case]
+    while free and 0 < len(divided) < count:
+        free -= 1
+        (cents, copies), following = debts[free], {}
+        room -= cents * copies
+        for rest, ways, parts in divided:
+            for taken in range(max(-((room - rest) // cents), 0), min(copies, rest // cents) + 1):
+                left = rest - taken * cents
+                is_choice = 0 < taken < copies or left in following
+                chosen = [*parts, cents] if taken else parts
+                following[left] = Case(left, SEVERAL if is_choice else ways, chosen)
+        divided = list(following.values())
+    return free, divided
+
+
 def only_set(debts: Debts, target: int) -> list[int]:
     """The amounts in the one set that adds up to ``target``. It holds all orders of each."""
     if (rest := sum(cents * copies for cents, copies in debts) - target) < target:
@@ -96,28 +142,68 @@ def _ways(reached: np.ndarray, repeated: np.ndarray, sums: np.ndarray) -> np.nda
     )
 
 
-def _search(reached: np.ndarray, repeated: np.ndarray, debts: Debts, target: int) -> int:
-    """Count the ways to take some of ``debts`` so that the table supplies the rest of a target."""
-    debts = sorted(debt for debt in debts if debt[0] <= target)
-    divisor = gcd(*(cents for cents, _ in debts)) or 1
-    if not ((target - reached[0]) % divisor < reached[1] - reached[0]).any():
-        return 0
-    room = list(accumulate((c * n for c, n in debts), initial=int(reached[1, -1]) - 1))
-    portion = max(TABLE_RUNS // (len(debts) + 1), 64)
-    found, pending = 0, [(len(debts), np.array([target]), np.array([1]))]
-    while pending and found < SEVERAL:
-        count, rests, ways = pending.pop()
-        if not count:
-            found += int(_ways(reached, repeated, rests) @ ways)
-            continue
-        (cents, copies), limit = debts[count - 1], min(room[count - 1], target)
-        taken = np.arange(min(copies, target // cents) + 1)
-        rests, place = np.unique(rests[:, None] - taken * cents, return_inverse=True)
-        ways = np.bincount(place.ravel(), np.outer(ways, 1 + (taken % copies > 0)).ravel())
-        # Most sets have about half of what the debts left can give, so such rests are tried first.
-        possible = np.flatnonzero((rests >= 0) & (rests <= limit))
-        possible = possible[np.argsort(abs(rests[possible] - room[count - 1] / 2))]
-        for start in reversed(range(0, len(possible), portion)):
-            part = possible[start : start + portion]
-            pending.append((count - 1, rests[part], ways[part].clip(max=SEVERAL)))
-    return min(found, SEVERAL)
+def _modulus(debts: Debts, rows: int) -> int:
+    """The finest classes that fit into so many rows: by endings, and by what all debts differ in."""
+    common = gcd(*(cents - debts[0][0] for cents, _ in debts)) or 1
+    choices = [*(lcm(common, step) for step in _PRICE_STEPS), *_PRICE_STEPS]
+    return next((modulus for modulus in choices if modulus * rows <= _RESIDUE_CELLS), 1)
+
+
+def _with_debt(bounds: np.ndarray, cents: int, copies: int) -> np.ndarray:
+    """The least and the greatest sum of each residue class, once a debt may be part of them."""
+    least, greatest = bounds
+    for _ in range(copies):
+        lower, upper = np.roll([least, greatest], cents % len(least), axis=1)
+        least = np.minimum(least, lower + cents)
+        greatest = np.maximum(greatest, np.where(upper < 0, -1, np.minimum(upper + cents, _HUGE)))
+    return np.stack([least, greatest])
+
+
+class _DepthFirst:
+    """A search for sets of the ``waiting`` debts, to which a table of the others supplies the rest."""
+
+    def __init__(
+        self, reached: np.ndarray, repeated: np.ndarray, tabled: Debts, waiting: Debts, most: int
+    ):
+        self._reached, self._repeated = reached, repeated
+        self._debts = sorted(debt for debt in waiting if debt[0] <= most)
+        self._divisor = gcd(*(cents for cents, _ in self._debts)) or 1
+        self._modulus = _modulus(self._debts, len(tabled) + len(self._debts))
+        bounds = np.repeat([[_HUGE], [-1]], self._modulus, axis=1)
+        bounds[:, 0] = 0
+        for debt in tabled:
+            bounds = _with_debt(bounds, *debt)
+        # The bounds of the table together with the first 0, 1, 2, ... debts.
+        self._bounds = [bounds]
+        for debt in self._debts:
+            self._bounds.append(_with_debt(self._bounds[-1], *debt))
+
+    def _slack(self, count: int, rests: np.ndarray) -> np.ndarray:
+        """How far sums lie within the bounds of their classes; negative if they lie outside."""
+        least, greatest = self._bounds[count][:, rests % self._modulus]
+        return np.minimum(rests - least, greatest - rests)
+
+    def count(self, target: int, steps: float) -> int | None:
+        starts, ends = self._reached
+        if target < 0 or not ((target - starts) % self._divisor < ends - starts).any():
+            return 0
+        portion = max(TABLE_RUNS // (len(self._debts) + 1), 64)
+        found, pending = 0, [(len(self._debts), np.array([target]), np.array([1]))]
+        while pending and found < SEVERAL:
+            count, rests, ways = pending.pop()
+            if not count:
+                found += int(_ways(self._reached, self._repeated, rests) @ ways)
+                continue
+            if (steps := steps - len(rests)) < 0:
+                return None
+            cents, copies = self._debts[count - 1]
+            taken = np.arange(min(copies, target // cents) + 1)
+            rests, place = np.unique(rests[:, None] - taken * cents, return_inverse=True)
+            ways = np.bincount(place.ravel(), np.outer(ways, 1 + (taken % copies > 0)).ravel())
+            # Most sets lie in the middle of a wide class, so such rests are tried first.
+            slack = self._slack(count - 1, rests)
+            possible = np.argsort(-slack)[: np.count_nonzero(slack >= 0)]
+            for start in reversed(range(0, len(possible), portion)):
+                part = possible[start : start + portion]
+                pending.append((count - 1, rests[part], ways[part].clip(max=SEVERAL)))
+        return min(found, SEVERAL)
