@@ -4,147 +4,115 @@ Pairs are taken greedily: the smallest residual first, then the lowest booking,
 order. The possible pairs are never listed, because a booking can only want the nearest amount
 below or above its own.
 
-There are always two passes, whatever the data: one for equal amounts and one for the rest. A pass
-cuts each customer's open items into runs, wherever neighbouring amounts are too far apart to pair.
-Runs cannot affect each other, so they are spread over all tasks, and a task solves many at a time.
-The first pass thus divides even a guest account by amount, and leaves only what has no exact match.
-Within a run each pair depends on those before it; its task holds a few integers for each item.
+The work goes in rounds. A round cuts a customer's open items by amount into *tiles* of a bounded
+size, and tasks take the pairs of each tile that are sure whatever happens in the others. What has
+to wait for a neighbouring tile goes into the next round, which cuts elsewhere. An ordinary customer
+is one tile and takes one round. Items of one amount that follow each other in the greedy order
+reach their task as a single *lot*, so even a price that most orders have is only a few rows there.
+
+Some inputs are sequential by nature, such as all bookings lying just below all orders. If a round
+decides little, the next has tiles of twice the size, so there are only logarithmically many.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from functools import partial
-from heapq import heappop, heappush
+from itertools import chain, count, groupby, islice
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlebook.analytics.bookings import cash_bookings
+from settlebook.analytics.mutual_pairs import OUTSIDE, Lot, pair_lots
 from settlebook.functions.dates import month_of_day, month_of_label
 from settlebook.functions.money import cents, from_cents
 from settlebook.functions.names import customer_code, is_unreferenced
 from settlebook.operators.keyed import look_up, union_tables
+from settlebook.operators.ordered import with_running_total
 from settlebook.rules import DEFAULT_RULES, Rules
+from settlebook.session import shuffle_tasks
 from settlebook.sources.scratch import materialize
 from settlebook.tasks import Batches, map_batches
 from settlebook.terms import BATCH_ORDER
 
-# An open item is a booking, with row_seq, or an order, with its batch and order_id. Items that
-# agree in these columns are at the same place, where they queue by row_seq or by their key.
-_PLACE = ["run", "cents", "is_order", "month"]
+log = logging.getLogger(__name__)
 
+TILE_ITEMS = 1 << 18
 
-def _closest_pairs(items: pa.Table, reach: int) -> Iterator[tuple[int, int]]:
-    """Yield the rows of a booking and an order, the closest first and then the earliest rows.
+# An open item is a booking, with row_seq, or an order, with its batch and order_id.
+_ITEM = ["customer_code", "is_order", "month", "cents", "row_seq", *BATCH_ORDER]
+_TILE = ["customer_code", "tile"]
+_LANE = [*_TILE, "is_order", "month"]
+_DECIDED = pa.struct(dict.fromkeys(["item", "partner", "size"], pa.int64()))
+
+_LOT_BITS = 16
+_AMOUNTS_PER_TILE = 8
+_SLOW_PROGRESS = 7 / 8
 
-    A chain links, by amount, the places of one month's orders and of the bookings of that month or
-    of the next. The closest pair is always adjacent in a chain, so only those are queued.
-    """
-    columns = np.stack([items[name].to_numpy() for name in _PLACE])
-    rows = np.lexsort(columns[::-1])
-    starts = np.flatnonzero(np.append(True, np.diff(columns[:, rows]).any(axis=0)))
-    run, amount, is_order, month = columns[:, rows[starts]].tolist()
-    heads, ends = starts.tolist(), [*starts[1:].tolist(), len(rows)]
-    below, above, queued = {}, {}, []
-
-    def chains(place: int) -> list[tuple[int, int]]:
-        later = 2 * month[place] + is_order[place]
-        return [(run[place], later - 1), (run[place], later)]
-
-    def first(place: int) -> int | None:
-        return rows.item(heads[place]) if heads[place] < ends[place] else None
-
-    def offer(booking: int, order: int) -> None:
-        distance, pair = abs(amount[order] - amount[booking]), (first(booking), first(order))
-        if distance <= reach and None not in pair:
-            heappush(queued, (distance, pair, booking, order))
-
-    def link(chain: tuple[int, int], lower: int | None, upper: int | None) -> None:
-        above[chain, lower], below[chain, upper] = upper, lower
-        if None not in (lower, upper) and is_order[lower] != is_order[upper]:
-            offer(*((upper, lower) if is_order[lower] else (lower, upper)))
-
-    for place in range(len(heads)):
-        for chain in chains(place):
-            link(chain, below.get((chain, None)), place)
-            link(chain, place, None)
-
-    while queued:
-        _, pair, booking, order = heappop(queued)
-        if pair == (first(booking), first(order)):
-            yield pair
-            heads[booking] += 1
-            heads[order] += 1
-            for used_up in (place for place in (booking, order) if first(place) is None):
-                for chain in chains(used_up):
-                    link(chain, below[chain, used_up], above[chain, used_up])
-        offer(booking, order)
-
-
-def _whole_runs(batches: Batches) -> Iterator[pa.Table]:
-    """Regroup batches that are sorted by run, so that no run is divided."""
-    held = []
-    for batch in batches:
-        runs = batch["run"].to_numpy()
-        if last_start := int(np.argmax(runs == runs[-1])):
-            yield pa.Table.from_batches([*held, batch.slice(0, last_start)])
-            held = []
-        held.append(batch.slice(last_start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _pair_runs(batches: Batches, reach: int) -> Batches:
-    for items in _whole_runs(batches):
-        pairs = np.fromiter(_closest_pairs(items, reach), (np.int64, 2))
-        booking, order = items["item"].to_numpy()[pairs.T]
-        yield pa.record_batch({"booking": booking, "order": order})
-
-
-def with_runs(items: DataFrame, reach: int) -> DataFrame:
-    """Add ``run``, and drop the items of runs that lack either bookings or orders.
-
-    The gaps are found among cells of neighbouring amounts, so the window does not see the items.
-    """
-    cell = ["customer_code", "cell"]
-    placed = items.withColumn("cell", F.col("cents") - F.pmod("cents", F.lit(reach + 1)))
-    by_amount = Window.partitionBy("customer_code").orderBy("cell")
-    whole_run = Window.partitionBy("customer_code", "gaps")
-    runs = (
-        placed.groupBy(*cell)
-        .agg(
-            F.min("cents").alias("low"),
-            F.max("cents").alias("high"),
-            F.min("item").alias("item"),
-            F.bit_or(F.when(F.col("is_order"), 1).otherwise(2)).alias("sides"),
-        )
-        .withColumn("after_gap", F.col("low") - F.lag("high").over(by_amount) > reach)
-        .withColumn("gaps", F.count_if("after_gap").over(by_amount))
-        .withColumn("sides", F.bit_or("sides").over(whole_run))
-        .withColumn("run", F.min("item").over(whole_run))
-        .where("sides = 3")
-    )
-    return look_up(placed, runs.select(*cell, "run"), cell, "inner")
 
+class Round(NamedTuple):
+    """How many items were open in a round, the size of its tiles, what tasks got, and the pairs."""
 
-def _pair(items: DataFrame, reach: int) -> DataFrame:
-    """One pass: the items of the ``booking`` and the ``order`` of each pair within ``reach``."""
-    runs = with_runs(items, reach).repartition("run")
-    queues = runs.sortWithinPartitions("run", "row_seq", *BATCH_ORDER).select("item", *_PLACE)
-    return map_batches(queues, partial(_pair_runs, reach=reach), "booking long, order long")
+    open_items: int
+    tile_items: int
+    lots: DataFrame
+    pairs: DataFrame
 
 
 def allocate_bookings(
-    red_orders: DataFrame, bookings: DataFrame, rules: Rules = DEFAULT_RULES
+    red_orders: DataFrame,
+    bookings: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    tile_items: int = TILE_ITEMS,
 ) -> DataFrame:
     """Pair unreferenced bookings with red orders of their customer.
 
     The booking must fall in the order's period or the month after, and bring its variance within
-    the tolerance.
+    the tolerance. ``tile_items`` changes the cost and not the result.
     """
+    rounds = allocation_rounds(red_orders, bookings, rules, tile_items)
+    return union_tables(*(each.pairs for each in rounds))
+
+
+def allocation_rounds(
+    red_orders: DataFrame,
+    bookings: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    tile_items: int = TILE_ITEMS,
+) -> Iterator[Round]:
+    """The rounds of ``allocate_bookings``, one by one."""
+    items, earlier = _open_items(red_orders, bookings, rules), None
+    for number in count():
+        items = materialize(items, "open-items")
+        accounts = items.groupBy("customer_code").count()
+        size, largest = (n or 0 for n in accounts.agg(F.sum("count"), F.max("count")).first())
+        if earlier and not size:
+            return
+        if earlier and size > _SLOW_PROGRESS * earlier:
+            tile_items *= 2
+        log.info("allocating %d open items in tiles of %d", size, tile_items)
+
+        if is_divided := largest > tile_items:
+            crowded = accounts.where(F.col("count") > tile_items)
+            tiled = _with_tiles(items, crowded, tile_items, shift=number % 2 * tile_items // 2)
+        else:
+            tiled = items.selectExpr("*", "0L AS tile")
+        in_order = tiled.orderBy(*_TILE, "is_order", "row_seq", *BATCH_ORDER)
+        numbered = materialize(in_order.withColumn("item", F.monotonically_increasing_id()), "items")
+        lots = _lots(numbered).unionByName(_outsiders(numbered)) if is_divided else _lots(numbered)
+        decided = _decide(lots, int(rules.tolerance * 100))
+        yield Round(size, tile_items, lots, _described(decided.dropna(), numbered))
+        if not is_divided:
+            return
+        waiting = decided.where("partner IS NULL")
+        items, earlier = numbered.join(waiting, "item", "left_semi").select(*_ITEM), size
+
+
+def _open_items(red_orders: DataFrame, bookings: DataFrame, rules: Rules) -> DataFrame:
     loose = (
         cash_bookings(bookings)
         .where(is_unreferenced(rules))
@@ -162,20 +130,84 @@ def allocate_bookings(
         *BATCH_ORDER,
     )
     items = union_tables(loose, unexplained).dropna(subset=["customer_code", "month", "cents"])
-    numbers = {"is_order": F.col("row_seq").isNull(), "item": F.monotonically_increasing_id()}
-    items = materialize(items.withColumns(numbers), "open-items")
-    exact = materialize(_pair(items, 0), "pairs")
-    taken = exact.select(F.explode(F.array("booking", "order")).alias("item"))
-    near = _pair(items.join(taken, "item", "left_anti"), int(rules.tolerance * 100))
+    return items.withColumn("is_order", F.col("row_seq").isNull()).select(*_ITEM)
+
+
+def _with_tiles(items: DataFrame, crowded: DataFrame, tile_items: int, shift: int) -> DataFrame:
+    """Add ``tile``. An amount is never divided, and however common it is, it has neighbours."""
+    amount = ["customer_code", "cents"]
+    weight = F.least(F.count("*"), F.lit(max(tile_items // _AMOUNTS_PER_TILE, 1))).alias("weight")
+    own = look_up(items, crowded, ["customer_code"], "left_semi")
+    weights = materialize(own.groupBy(*amount).agg(weight), "amounts")
+    counted = with_running_total(weights, ["customer_code"], "cents", "weight", "through")
+    tiles = counted.selectExpr(*amount, f"(through - 1 + {shift}) div {tile_items} AS tile")
+    return look_up(items, tiles, amount).fillna({"tile": 0})
+
+
+def _lots(numbered: DataFrame) -> DataFrame:
+    """Unite the items of one lane and amount that have consecutive numbers."""
+    queue = [*_LANE, "cents", "block"]
+    gaps = F.col("item") - F.row_number().over(Window.partitionBy(*queue).orderBy("item"))
+    return (
+        numbered.withColumn("block", F.shiftright("item", _LOT_BITS))
+        .withColumn("gaps", gaps)
+        .groupBy(*queue, "gaps")
+        .agg(F.min("item").alias("item"), F.count("*").alias("size"))
+        .select(*_TILE, *Lot._fields)
+    )
+
+
+def _outsiders(numbered: DataFrame) -> DataFrame:
+    """For each tile, side and month, the nearest amount below the tile and the nearest above it."""
+    account = Window.partitionBy("customer_code")
+    lane = Window.partitionBy("customer_code", "is_order", "month").orderBy("tile")
+    first = F.coalesce(F.lag("tile").over(lane), F.min("tile").over(account))
+    last = F.coalesce(F.lead("tile").over(lane), F.max("tile").over(account))
+    return (
+        numbered.groupBy(*_LANE)
+        .agg(F.min("cents").alias("low"), F.max("cents").alias("high"))
+        .withColumns({"home": F.col("tile"), "first": first, "last": last})
+        .withColumn("tile", F.explode(F.sequence("first", "last")))
+        .where("tile <> home")
+        .selectExpr(*_LANE, "if(tile < home, low, high) AS cents", f"{OUTSIDE}L item", "1L size")
+    )
+
 
+def _decide(lots: DataFrame, reach: int) -> DataFrame:
+    """One row for each pair of an item and its partner, and one without for each item that waits."""
+    tasks = shuffle_tasks(lots.sparkSession)
+    tiles = lots.repartition(tasks, *_TILE).sortWithinPartitions(*lots.columns)
+    task = partial(_pair_tiles, reach=reach)
+    decided = materialize(map_batches(tiles, task, "item long, partner long, size long"), "pairs")
+    return (
+        decided.repartition(tasks, "item")
+        .withColumn("step", F.explode(F.expr("sequence(0L, size - 1)")))
+        .selectExpr("item + step AS item", "partner + step AS partner")
+    )
+
+
+def _pair_tiles(batches: Batches, reach: int) -> Batches:
+    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    tiles = ((Lot(*row[2:]) for row in own) for _, own in groupby(rows, lambda row: row[:2]))
+    decided = chain.from_iterable(pair_lots(lots, reach) for lots in tiles)
+    while some := list(islice(decided, 1 << 14)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, _DECIDED))
+
+
+def _described(pairs: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Within a tile, bookings have lower numbers than orders."""
     booked, owed = F.col("booked"), F.col("owed")
-    payers = items.where("NOT is_order").selectExpr("item AS booking", "row_seq", "cents AS booked")
-    debts = items.where("is_order").selectExpr("item AS order", *BATCH_ORDER, "cents AS owed")
-    pairs = exact.union(near).join(payers, "booking").join(debts, "order")
-    return pairs.select(
-        "row_seq",
-        *BATCH_ORDER,
-        from_cents(booked).alias("amount"),
-        from_cents(owed).alias("delta"),
-        from_cents(owed - booked).alias("residual"),
+    payers = numbered.where("NOT is_order").selectExpr("item booking", "row_seq", "cents booked")
+    debts = numbered.where("is_order").selectExpr("item AS order", *BATCH_ORDER, "cents owed")
+    sides = pairs.selectExpr("least(item, partner) AS booking", "greatest(item, partner) AS order")
+    return (
+        sides.join(payers, "booking")
+        .join(debts, "order")
+        .select(
+            "row_seq",
+            *BATCH_ORDER,
+            from_cents(booked).alias("amount"),
+            from_cents(owed).alias("delta"),
+            from_cents(owed - booked).alias("residual"),
+        )
     )

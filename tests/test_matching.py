@@ -9,12 +9,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from settlebook.analytics import allocation
-from settlebook.analytics.allocation import allocate_bookings
-from settlebook.analytics.lump_payments import match_lump_payments, plan_searches
-from settlebook.analytics.subset_sums import SEVERAL, TABLE_RUNS, count_sets, only_set
+from settlebook.analytics import lump_payments
+from settlebook.analytics.allocation import allocate_bookings, allocation_rounds
+from settlebook.analytics.lump_payments import Effort, match_lump_payments, plan_searches
+from settlebook.analytics.mutual_pairs import OUTSIDE, Lot, pair_lots
+from settlebook.analytics.subset_sums import SEVERAL, TABLE_RUNS, Case, cases, count_sets, only_set
 from settlebook.analytics.typos import candidates, suggest_skus
 from settlebook.jobs import matching
+from settlebook.operators.keyed import union_tables
 from tests.support import brute_force
 from tests.support.tables import assert_same_rows, read_tables, sql_rows, values
 
@@ -78,28 +80,67 @@ def test_thousands_of_equal_amounts_of_one_customer_pair_off_in_order(spark):
     assert values(allocated, "row_seq", "order_id") == [(n, f"O{n:05}") for n in range(8000)]
 
 
-def test_a_guest_account_with_interleaved_ties_takes_two_passes_of_small_runs(spark, monkeypatch):
-    rng, largest_runs, with_runs = Random(6), [], allocation.with_runs
+@pytest.mark.parametrize("seed", range(60))
+def test_a_range_of_amounts_decides_only_what_the_greedy_order_decides(seed):
+    rng, reach, partners = Random(seed), seed % 7, {}
+    lots = sorted(
+        Lot(n >= 40, rng.randrange(3), rng.randrange(seed + 5), n, 1) for n in range(40 + seed)
+    )
+    for _, booking, debt in sorted(
+        (abs(b.cents - o.cents), b.item, o.item)
+        for b, o in combinations(lots, 2)
+        if o.is_order > b.is_order and 0 <= b.month - o.month <= 1 and abs(b.cents - o.cents) <= reach
+    ):
+        if booking not in partners and debt not in partners:
+            partners |= {booking: debt, debt: booking}
+
+    for low, high in [(0, 99), (2, seed // 2 + 3)]:
+        inside = {lot for lot in lots if low <= lot.cents <= high}
+        outside = {lot._replace(item=OUTSIDE) for lot in set(lots) - inside}
+        decided = {item: partner for item, partner, _ in pair_lots(sorted(inside | outside), reach)}
+        waiting = {item for item, partner in decided.items() if partner is None}
+        decided |= {partner: item for item, partner in decided.items()}
+        sure = {lot.item for lot in inside} - waiting
+        assert all(decided.get(item) == partners.get(item) for item in sure)
+        assert outside or not waiting
+
+
+def test_a_dense_guest_account_is_spread_over_tiles_in_a_few_rounds(spark):
+    rng = Random(6)
+
+    def amount() -> Decimal:
+        return Decimal(rng.randrange(3000, 5000)) / 100
+
+    periods, days = ["03.2024", "04.2024"], [DAY, DAY + timedelta(30)]
+    orders = [order(f"O{n}", amount(), period=rng.choice(periods)) for n in range(700)]
+    bookings = [payment(n, amount(), day=rng.choice(days)) for n in range(700)]
+    tables = spark.createDataFrame(orders, ORDERS), spark.createDataFrame(bookings, BOOKINGS)
+    rounds = list(allocation_rounds(*tables, tile_items=160))
+    pairs = union_tables(*(each.pairs for each in rounds))
+    assert_same_rows(pairs, brute_force.allocate(orders, bookings))
 
-    def measure(items, reach):
-        runs = with_runs(items, reach)
-        largest_runs.append(runs.groupBy("run").count().agg(F.max("count")).first()[0])
-        return runs
+    tiles = Counter(values(rounds[0].lots.where("item >= 0"), "tile"))
+    assert len(tiles) == 9 and max(tiles.values()) <= 170
+    assert len(rounds) <= 4 and {each.tile_items for each in rounds} == {160}
+    assert rounds[1].open_items < rounds[0].open_items / 2
 
-    def amount(*offsets: int) -> int:
-        return rng.randrange(100, 2100, 100) + rng.choice(offsets)
 
-    monkeypatch.setattr(allocation, "with_runs", measure)
-    orders = [order(f"O{n}", amount(0, 1, 3, 5, 7)) for n in range(1000)]
-    bookings = [payment(n, amount(0, 2, 4, 6)) for n in range(1000)]
-    tables = spark.createDataFrame(orders, ORDERS), spark.createDataFrame(bookings, BOOKINGS)
-    assert_same_rows(allocate_bookings(*tables), brute_force.allocate(orders, bookings))
-    assert len(largest_runs) == 2 and max(largest_runs) < 150
+def test_a_price_that_all_orders_have_reaches_its_task_as_a_few_lots(spark):
+    guest, price = "'G' AS customer_code", "CAST(49.99 AS decimal(18,2))"
+    batch = "'M 04.2024DE' AS batch_label", "'DE' AS country"
+    orders = spark.range(10**5, 2 * 10**5).selectExpr(
+        *batch, "string(id) AS order_id", guest, f"{price} AS delta"
+    )
+    one = spark.createDataFrame([payment(0, 50, "G")], BOOKINGS)
+    bookings = one.withColumn("row_seq", F.explode(F.expr("sequence(100000L, 219999)")))
+    (only,) = allocation_rounds(orders, bookings)
+    assert only.lots.count() < 20
+    assert values(only.pairs.groupBy(F.expr("string(row_seq) = order_id")).count()) == [(True, 10**5)]
 
 
-def lumps(spark, orders: list[dict], payments: list[dict]) -> list[tuple]:
+def lumps(spark, orders: list[dict], payments: list[dict], **options) -> list[tuple]:
     tables = spark.createDataFrame(orders, ORDERS), spark.createDataFrame(payments, BOOKINGS)
-    return values(match_lump_payments(*tables), "row_seq", "status", "order_id")
+    return values(match_lump_payments(*tables, **options), "row_seq", "status", "order_id")
 
 
 def test_a_lump_is_matched_only_if_one_set_of_orders_explains_it(spark):
@@ -177,6 +218,45 @@ def test_more_large_debts_than_the_table_can_hold_are_searched_completely():
     assert only_set(debts, target) == sorted(owed[::2])
 
 
+@pytest.mark.parametrize(
+    "step, ending, unreachable", [(100, 99, 40_000_000), (1000, 995, 40_000_001), (700, 3, 35_000_500)]
+)
+def test_a_hundred_prices_with_one_ending_are_decided_in_few_steps(step, ending, unreachable):
+    owed = [price + ending for price in Random(1).sample(range(140_000, 2_000_000, step), 100)]
+    smallest = sum(sorted(owed)[:38])
+    targets = [unreachable, sum(owed[:38]), smallest, smallest - step]
+    assert count_sets([(cents, 1) for cents in owed], targets, steps=10**6) == [0, SEVERAL, 1, 0]
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_the_cases_of_a_search_together_have_its_sets(seed):
+    rng = Random(seed)
+    debts = sorted(Counter(rng.choices(range(1, 60), k=9)).items())
+    for target in rng.sample(range(1, 300), 20):
+        free, divided = cases(debts, Case(target, 1, []), 4)
+        ways = sum(case.ways * count_sets(debts[:free], [case.rest])[0] for case in divided)
+        assert [min(ways, SEVERAL)] == count_sets(debts, [target])
+
+
+def test_a_search_that_is_too_hard_for_one_task_is_shared(spark, monkeypatch):
+    open_cases, search_rounds = [], lump_payments.search_rounds
+
+    def measure(*arguments):
+        for outcomes in search_rounds(*arguments):
+            open_cases.append(outcomes.where("free IS NOT NULL").count())
+            yield outcomes
+
+    monkeypatch.setattr(lump_payments, "search_rounds", measure)
+    owed = Random(2).sample(range(10**9), 16)
+    owed.append(owed[0] + owed[2])
+    orders = [order(f"O{n:02}", amount) for n, amount in enumerate(owed)]
+    paid = [sum(owed[1::2]), sum(owed[1::2]) + 1, sum(owed[:8])]
+    found = lumps(spark, orders, list(map(payment, range(3), paid)), effort=Effort(8, 100))
+    matched = [(0, "matched", f"O{n:02}") for n in range(1, 16, 2)]
+    assert found == [*matched, (1, "no_match", None), (2, "ambiguous", None)]
+    assert open_cases[0] >= 32 and open_cases[-1] == 0
+
+
 def test_matched_lumps_add_up_and_use_no_order_twice(spark, sample_dir):
     rows = matching.match_lump_payments(spark, sample_dir).collect()
     loose = (row for row in sql_rows(sample_dir, "bookings") if row["unreferenced"])
