@@ -36,42 +36,43 @@ def settlement_mix(lines: DataFrame) -> DataFrame:
     )
 
 
-def _country_median(rows: DataFrame, value: str, name: str, min_settlements: int) -> DataFrame:
-    """Add ``name``: the median of a value per country and measure, or over all countries."""
-    median = F.percentile_approx(value, 0.5)
+def _country_median(rows: DataFrame, value: str, name: str, pooled_weight: float) -> DataFrame:
+    """Add ``name``: a value's median per country and measure, drawn to that of all countries."""
+    median, weight = F.percentile_approx(value, 0.5), F.col("own_weight")
     pooled = rows.groupBy("measure").agg(median.alias("pooled"))
+    blend = weight * F.col("own") + (1 - weight) * F.col("pooled")
     medians = (
         rows.groupBy("country", "measure")
-        .agg(F.when(F.count(value) >= min_settlements, median).alias("own"))
+        .agg(median.alias("own"), (F.count("*") / (F.count("*") + pooled_weight)).alias("own_weight"))
         .join(pooled, "measure")
-        .withColumn("compared_with", F.expr("if(own IS NULL, 'all_countries', 'own_country')"))
-        .select("country", "measure", "compared_with", F.coalesce("own", "pooled").alias(name))
+        .select("country", "measure", "own_weight", blend.alias(name))
     )
-    return look_up(rows.drop("compared_with"), materialize(medians), ["country", "measure"])
+    return look_up(rows.drop("own_weight"), materialize(medians), ["country", "measure"])
 
 
 def flag_unusual(
-    mix: DataFrame, threshold: float = 4.0, min_spread: float = 0.01, min_settlements: int = 8
+    mix: DataFrame, threshold: float = 4.0, min_spread: float = 0.01, pooled_weight: float = 2.0
 ) -> DataFrame:
     """Score each settlement by the share that is furthest from its country's median.
 
     The score is in robust standard deviations, so the outliers do not hide themselves by
     widening the spread. The spread that is expected shrinks with the square root of a
-    settlement's lines, as a small one varies more by chance, but never below ``min_spread``. A
-    country with fewer than ``min_settlements`` is compared with all countries, and
-    ``compared_with`` says which it was.
+    settlement's lines, as a small one varies more by chance, but never below ``min_spread``.
+
+    A country's median and spread are blended with those of all countries, which count like
+    ``pooled_weight`` settlements. So its own figures gain ``own_weight`` gradually as it has more.
     """
     mix = materialize(mix, "mix")
     departure, root_size = F.col("share") - F.col("usual_share"), F.sqrt("line_count")
     shares = mix.unpivot([*SETTLEMENT, "line_count"], list(SHARES), "measure", "share").dropna()
-    centred = _country_median(shares, "share", "usual_share", min_settlements)
+    centred = _country_median(shares, "share", "usual_share", pooled_weight)
     scaled = centred.withColumn("scaled", F.abs(departure) * root_size)
     spread = F.hypot(_MAD_TO_SIGMA * F.col("deviation") / root_size, F.lit(min_spread))
     worst = (
-        _country_median(scaled, "scaled", "deviation", min_settlements)
+        _country_median(scaled, "scaled", "deviation", pooled_weight)
         .withColumn("score", F.abs(departure) / spread)
         .groupBy(*SETTLEMENT)
-        .agg(F.max(F.struct("score", "measure", "usual_share", "compared_with")).alias("worst"))
+        .agg(F.max(F.struct("score", "measure", "usual_share", "own_weight")).alias("worst"))
         .select(*SETTLEMENT, "worst.*")
     )
     return (

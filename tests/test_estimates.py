@@ -10,6 +10,7 @@ import pytest
 from settlebook import Close, Inputs
 from settlebook.jobs import insights, learning
 from settlebook.models.fees import suggest_accounts
+from settlebook.models.settlements import SHARES, flag_unusual
 from tests.support.brute_force import group
 from tests.support.tables import line, read_tables, sql_rows, values, write_tables
 
@@ -128,9 +129,21 @@ def test_only_the_settlements_that_were_made_odd_are_flagged(spark, inputs_of):
         lines += [part | {"settlement_id": str(number)} for part in parts]
     lines.append(line(None, None, None, "SE", settlement_id="no amounts"))
     flags = learning.flag_unusual_settlements(spark, inputs_of(statement_lines=lines).data_dir)
-    compared_with = flags.where("country = 'DE'").select("compared_with").distinct()
-    assert flags.count() == 31 and values(compared_with) == [("own_country",)]
+    weights = flags.where("country = 'DE'").select("own_weight").distinct()
+    assert flags.count() == 31 and values(weights) == [(30 / 32,)]
     assert values(flags.where("unusual"), "settlement_id", "measure") == [
         ("3", "refund_share"),
         ("7", "other_share"),
     ]
+
+
+def test_a_score_changes_gradually_with_the_number_of_a_countrys_settlements(spark):
+    sizes = {"large": 200} | {f"C{size:02}": size for size in range(2, 13)}
+    rows = [(country, str(n)) for country, size in sizes.items() for n in range(size)]
+    shares = (f"if(country = 'large', 0.2D, 0.3D) AS {name}" for name in SHARES)
+    mix = spark.createDataFrame(rows, "country string, settlement_id string").selectExpr(
+        "*", "'M' AS batch_label", "100 AS line_count", *shares
+    )
+    scores = [score for _, score in sorted(set(values(flag_unusual(mix), "country", "score")))][:-1]
+    steps = [earlier - later for earlier, later in zip(scores, scores[1:])]
+    assert len(steps) == 10 and 0 < min(steps) and max(steps) < 0.2 * scores[0]
