@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlebook.analytics import (
+    audit_trail,
     bookings,
     double_loads,
     ledger,
@@ -12,11 +14,15 @@ from settlebook.analytics import (
     products,
     settlements,
     three_way,
+    transit,
 )
-from settlebook.jobs.context import open_close
+from settlebook.jobs.context import open_close, write_by_batch
 from settlebook.operators import statement
 from settlebook.operators.reconcile import booking_totals
+from settlebook.session import concurrently
 from settlebook.sources.inputs import Inputs
+from settlebook.sources.scratch import materialize, output_folder
+from settlebook.sources.tables import PartitionedTable, save
 
 
 def settlement_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +112,34 @@ def unsettled_erp_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ERP's sales orders that the marketplace has not settled on any statement."""
     close = open_close(spark, data_dir)
     return ledger.unsettled_orders(close.erp_lines, booking_totals(close.bookings), close.statement)
+
+
+def trace_statement_postings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the audit trail: the order or journal line that takes in each amount, or why none does."""
+    trail = audit_trail.trace_postings(open_close(spark, data_dir).keep_journal_sources())
+    return write_by_batch(trail, output_dir, "audit_trail")
+
+
+def reconcile_transit_accounts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give the month-end balances of the transit accounts, and write the open items behind them.
+
+    Movements that belong to no month are in no balance, and are set aside.
+    """
+    close = open_close(spark, data_dir).keep("reconciliation", "payouts")
+    moved = transit.movements(close.bookings, close.payment_journal, close.rules)
+    balances = materialize(transit.item_balances(moved, close.statement), "balances")
+    folder = output_folder(spark, output_dir)
+    by_month = PartitionedTable(folder / "transit_open_items", "month_end", lambda: F.col("month"))
+    undated = moved.where("month IS NULL").drop("month", "booking")
+    concurrently(
+        spark,
+        [
+            lambda: by_month.write(transit.open_items(balances)),
+            lambda: save(undated, folder / "quarantine/undated_transit_movements"),
+        ],
+    )
+    return transit.month_ends(balances)

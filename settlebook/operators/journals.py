@@ -31,6 +31,7 @@ from settlebook.terms import (
 CLEARING = "clearing"
 CORRECTION = "correction"
 JOURNAL = (*BATCH, "journal")
+POSTING_REF = "posting_ref"
 
 _DIMENSION_DEFAULTS = {
     "order_id": None,
@@ -46,7 +47,8 @@ def post(rows: DataFrame, net_debit: Column, **fields: Column | str) -> DataFram
     """Make one journal line of each row.
 
     ``fields`` gives journal, line_kind, account_id and memo, and any dimension that differs from
-    its default. Strings are taken as values, not as column names.
+    its default. Strings are taken as values, not as column names. If the rows have a
+    ``POSTING_REF``, their lines keep it.
     """
     texts = {name: F.lit(value) for name, value in {**_DIMENSION_DEFAULTS, **fields}.items()}
     return rows.withColumns({**texts, "net_debit": net_debit}).selectExpr(
@@ -54,6 +56,7 @@ def post(rows: DataFrame, net_debit: Column, **fields: Column | str) -> DataFram
         *(f"string({name}) AS {name}" for name in _LINE_TEXTS),
         f"CAST(greatest(net_debit, 0) AS {MONEY}) AS debit",
         f"CAST(greatest(-net_debit, 0) AS {MONEY}) AS credit",
+        *({POSTING_REF} & {*rows.columns}),
     )
 
 

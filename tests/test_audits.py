@@ -5,8 +5,10 @@ from datetime import date, timedelta
 import pytest
 
 from settlebook.jobs.catalog import JOBS
+from settlebook.sources.tables import PartitionedTable
+from tests.support.brute_force import group, total
 from tests.support.golden import golden_tables
-from tests.support.tables import booking, customers_for, line, values
+from tests.support.tables import assert_same_rows, booking, customers_for, line, sql_rows, values
 
 
 @pytest.fixture
@@ -190,3 +192,39 @@ def test_booking_delays_run_to_the_first_booking_of_the_same_kind(run):
         ("Order", 11, 10, 2, 2, 11, 40),
         ("Refund", 1, 0, 0, None, None, None),
     ]
+
+
+def test_the_lines_of_each_posting_add_up_to_it(spark, awkward_dir):
+    orders = {row["row_seq"]: row["order_id"] for row in sql_rows(awkward_dir, "lines")}
+    reconciled = group(sql_rows(awkward_dir, "reconcile_orders"), "batch_label", "country", "order_id")
+    trail = JOBS["trace_statement_postings"](spark, awkward_dir).dropna(subset="journal").collect()
+    for (ref,), lines in group(trail, "posting_ref").items():
+        first, amount = min(lines), total(lines, "amount")
+        assert first.row_seq == ref
+        if first.route == "order":
+            assert amount == reconciled[first.batch_label, first.country, orders[ref]][0]["grand_total"]
+        else:
+            assert abs(amount) == abs(first.posted)
+
+
+def test_a_payment_is_in_transit_until_the_period_of_its_order(spark, inputs_of, folder):
+    def paid(memo: str | None, amount: str, month: int | None) -> dict:
+        return booking(memo, amount, account_id="241", booked_date=month and date(2024, month, 9))
+
+    payments = [paid("A", "50", 2), paid("B", "7", 3), paid(None, "5", 3), paid(None, "-5", 3)]
+    inputs = inputs_of(
+        statement_lines=[line("A", "Principal", "50"), line("B", "Principal", "7", period="03.2024")],
+        erp_payments=[*payments, paid("C", "1", None)],
+        **customers_for("A", "B"),
+    )
+    balances = JOBS["reconcile_transit_accounts"](spark, inputs.data_dir, folder.path)
+    assert values(balances.drop("account_id")) == [
+        ("DE", "2024-02", "50.00", "0.00", "50.00", "50.00", 1),
+        ("DE", "2024-03", "7.00", "7.00", "50.00", "50.00", 1),
+        ("DE", "2024-04", "0.00", "50.00", "0.00", "0.00", 0),
+        (None, "2024-03", "0.00", "0.00", "0.00", "10.00", 2),
+    ]
+    items = [row for row in sql_rows(inputs.data_dir, "transit_items") if row["balance"]]
+    assert_same_rows(PartitionedTable(folder / "transit_open_items", "month_end").read(), items)
+    undated = spark.read.parquet((folder / "quarantine/undated_transit_movements").path)
+    assert values(undated, "reference", "booked") == [("C", "1.00")]
