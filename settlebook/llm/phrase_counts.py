@@ -1,14 +1,16 @@
 """Exact counts of all frequent phrases of a corpus, by language.
 
-Nearly all phrases are rare, and to shuffle them would take many times the size of the corpus. But a
-phrase can be frequent only if it is so without its first word, and without its last (Agrawal and
-Srikant, "Fast algorithms for mining association rules", 1994). So the texts are read once for each
-length, and tasks count only the phrases that pass a Bloom filter of the frequent shorter ones.
+Nearly all phrases are rare, and to shuffle their text would take many times the size of the corpus.
+So the texts are read twice (Park, Chen and Yu, "An effective hash-based algorithm for mining
+association rules", 1995). First each phrase is counted in a cell of a sketch, which is divided
+among the tasks and costs four bytes a phrase to fill. A cell's count can only be too high. Then the
+phrases of the crowded cells, which a Bloom filter tells, are counted exactly by their text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,11 +19,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from settlebook.llm.common.arrays import binary_array, flat_bytes, offsets_of
 from settlebook.llm.common.tasks import slices
-from settlebook.operators.keyed import union_tables
+from settlebook.session import shuffle_tasks
 from settlebook.sources.scratch import materialize
 from settlebook.tasks import Batches, map_batches
 
@@ -33,12 +34,14 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 
 _FOLDED = bytes.maketrans(BLANKS + BREAKS, b" " * len(BLANKS) + b"\n" * len(BREAKS)).lower()
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_PHRASES_PER_SLOT = 3
-_BYTES_PER_SUM = 1 << 24
+_CELL_BITS = 24
+_MAX_CELL_COUNT = 255
+_CELLS_PER_SLOT = 3
+_BYTES_PER_SUM = 24 << 20
 
 
 def frequent_phrases(
-    docs: DataFrame, max_words: int = 4, min_count: int = 30, filter_bytes: int = 32 << 20
+    docs: DataFrame, max_words: int = 4, min_count: int = 30, filter_bytes: int = 64 << 20
 ) -> DataFrame:
     """Each phrase of up to ``max_words`` that occurs ``min_count`` times: lang, words and count.
 
@@ -46,31 +49,35 @@ def frequent_phrases(
     occurrences may overlap. The phrase of no words has the number of all words of its language.
 
     A null lang is 'und', a null text is empty, repeated rows count each time, and other columns are
-    ignored. An empty table gives no rows. A task needs about twenty bytes of memory for each byte
-    of its longest text. No filter takes more than ``filter_bytes``; one that is too small lets more
-    rare phrases into the shuffle, and changes no count.
+    ignored. An empty table gives no rows. A task needs about thirty bytes of memory for each byte
+    of its longest text. The sketch has 2**24 cells for each shuffle partition, and the filter takes
+    at most ``filter_bytes``. If either is too small, more rare phrases are shuffled as text, and no
+    count changes.
     """
     if max_words < 1 or min_count < 1:
         raise ValueError("max_words and min_count must be positive")
+    heading = F.concat(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)), F.lit("\n"))
     texts = docs.select(
-        F.make_valid_utf8(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))).alias("lang"),
+        F.make_valid_utf8(heading).cast("binary").alias("heading"),
         F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
     )
-    levels: list[DataFrame] = []
-    for length in range(1, max_words + 1):
-        shorter = _filter_of(levels[-1], length - 1, filter_bytes) if levels else None
-        count = partial(_count_phrases, length=length, shorter=shorter)
-        frequent = (
-            map_batches(texts, count, "lang string, phrase binary, count long")
-            .groupBy("lang", "phrase")
-            .agg(F.sum("count").alias("count"))
-            .where(F.col("count") >= min_count)
-        )
-        levels.append(materialize(frequent, "phrases"))
-        if shorter:
-            shorter.unpersist()
-    words = F.array_remove(F.split(F.col("phrase").cast("string"), " "), "")
-    return union_tables(*levels).select("lang", words.alias("words"), "count")
+    sketch = _Sketch(max_words, (shuffle_tasks(docs.sparkSession) - 1).bit_length())
+    crowded = _filter_of(sketch.crowded_cells(texts, min_count), filter_bytes)
+    count = partial(_count_phrases, sketch=sketch, crowded=crowded)
+    frequent = (
+        map_batches(texts, count, "key string, count long")
+        .groupBy("key")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") >= min_count)
+    )
+    phrase = F.substring_index("key", "\n", -1)
+    lang = F.left("key", F.length("key") - F.length(phrase) - 1).alias("lang")
+    words = F.array_remove(F.split(phrase, " "), "").alias("words")
+    return materialize(frequent.select(lang, words, "count"), "phrases")
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    return (values ^ (values >> 32)) * _MULTIPLIER
 
 
 class _Words:
@@ -82,75 +89,130 @@ class _Words:
         data = np.frombuffer(bytearray(data).translate(_FOLDED), np.uint8)
         is_break = data == ord("\n")
         is_kept = ~is_break & (data != ord(" "))
-        starts, ends = (np.flatnonzero(is_kept[1:] != is_kept[:-1]) + 1).reshape(-1, 2).T
+        starts, ends = (np.flatnonzero(is_kept[1:] != is_kept[:-1]) + 1).reshape(-1, 2).T.copy()
         data[ends], is_kept[ends] = ord(" "), True
-        self._words = binary_array(data[is_kept], offsets_of(ends - starts + 1))
-        self._piece = np.searchsorted(np.flatnonzero(is_break), starts)
+        self._data, self._bounds = data[is_kept], offsets_of(ends - starts + 1)
+        self.spelled = binary_array(self._data, self._bounds)
         self.counts = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
-
-    def phrase_starts(self, length: int) -> np.ndarray:
-        """The words with which a phrase of this length begins."""
-        last = self._piece[length - 1 :]
-        return np.flatnonzero(self._piece[: len(last)] == last)
-
-    def phrases(self, starts: np.ndarray, length: int) -> pa.Array:
-        words = (self._words.take(starts + place) for place in range(length))
-        return pc.binary_join_element_wise(*words, b"")
-
-    def hashes(self, length: int) -> np.ndarray:
-        """A hash of each sequence of so many words."""
-        coded = self._words.dictionary_encode()
-        distinct = map(xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))
-        hashes = single = np.fromiter(distinct, np.uint64).take(coded.indices)
-        for place in range(1, length):
-            hashes = hashes[:-1] * _MULTIPLIER + single[place:]
-        return hashes
-
-
-def _marks(hashes: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each hash, a 64-bit slot of the filter, and the three bits that stand for it there."""
+        # Whether each word may continue a phrase, and last that nothing continues the last word.
+        self.continues = np.ones(len(starts) + 1, bool)
+        self.continues[np.searchsorted(starts, np.flatnonzero(is_break))] = False
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each word's length, first eight bytes and last eight bytes."""
+        padded = np.append(self._data, np.zeros(8, np.uint8))
+        eights = np.ndarray(len(self._data), "<u8", padded, strides=(1,))
+        lengths = np.diff(self._bounds)
+        used = np.minimum(lengths, 8)
+        unused = (64 - 8 * used).view(np.uint64)
+        head, tail = eights[self._bounds[:-1]] << unused, eights[self._bounds[1:] - used] << unused
+        return _mixed(_mixed(head + lengths.view(np.uint64)) + tail)
+
+
+@dataclass(frozen=True)
+class _Sketch:
+    """Counters in 2**bucket_bits buckets, each of which one task holds."""
+
+    max_words: int
+    bucket_bits: int
+
+    def cells(self, words: _Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, the cell of each sequence of so many words, and whether it is a phrase."""
+        hashes = single = words.hashes()
+        is_phrase = np.ones(len(single), bool)
+        for length in range(1, self.max_words + 1):
+            yield hashes >> (64 - _CELL_BITS - self.bucket_bits), is_phrase
+            hashes = _mixed(hashes[:-1]) + single[length:]
+            is_phrase = is_phrase[:-1] & words.continues[length:-1]
+
+    def crowded_cells(self, texts: DataFrame, min_count: int) -> DataFrame:
+        tallies = map_batches(texts.select("text"), self._tally, "bucket int, entries binary")
+        add_up = partial(_add_up, enough=min(min_count, _MAX_CELL_COUNT))
+        buckets = tallies.repartitionById(1 << self.bucket_bits, "bucket")
+        return materialize(map_batches(buckets, add_up, "cell long"), "cells")
+
+    def _tally(self, batches: Batches) -> Batches:
+        """For each bucket, entries of 32 bits: the number of a cell in it, and a count."""
+        by_length = (each for part in slices(batches) for each in self.cells(_Words(part["text"])))
+        buckets = np.arange((1 << self.bucket_bits) + 1)
+        for held in _gathered(cells[is_phrase] for cells, is_phrase in by_length):
+            cells, counts = np.unique(np.concatenate(held).view(np.int64), return_counts=True)
+            entries = (cells << 8 | np.minimum(counts, _MAX_CELL_COUNT)).astype(np.uint32)
+            edges = 4 * np.searchsorted(cells, buckets << _CELL_BITS)
+            columns = [buckets[:-1].astype(np.int32), binary_array(entries.view(np.uint8), edges)]
+            yield pa.record_batch(columns, ["bucket", "entries"])
+
+
+def _add_up(batches: Batches, enough: int) -> Batches:
+    """Yield each cell of one bucket at the moment in which its count becomes ``enough``."""
+    counters = np.zeros(1 << _CELL_BITS, np.uint8)
+    for batch in batches:
+        data, offsets = flat_bytes(batch["entries"])
+        filled = []
+        for entries in np.split(data.view(np.uint32), offsets[1:-1] // 4):
+            cells = (entries >> 8).astype(np.int64)
+            before = counters[cells]
+            counters[cells] = after = np.minimum(before + (entries & _MAX_CELL_COUNT), enough)
+            filled.append(cells[(after == enough) & (before < enough)])
+        first_cell = batch["bucket"][0].as_py() << _CELL_BITS
+        yield pa.record_batch({"cell": first_cell + np.concatenate(filled)})
+
+
+def _marks(cells: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each cell, a 64-bit slot of the filter, and the three bits that stand for it there."""
+    hashes = _mixed(cells.view(np.uint64) * _MULTIPLIER)
     first, second, third = (np.uint64(1) << ((hashes >> shift) & 63) for shift in (14, 20, 26))
-    return (((hashes >> 32) * slots) >> 32).astype(np.int32), (first | second | third).view(np.int64)
+    return (((hashes >> 32) * slots) >> 32).view(np.int64), (first | second | third).view(np.int64)
 
 
-def _filter_of(frequent: DataFrame, length: int, max_bytes: int) -> Broadcast[np.ndarray]:
-    slots = max(min(frequent.count() // _PHRASES_PER_SLOT, max_bytes // 8), 1)
+def _filter_of(cells: DataFrame, max_bytes: int) -> Broadcast[np.ndarray]:
+    slots = max(min(cells.count() // _CELLS_PER_SLOT, max_bytes // 8), 1)
 
     def mark(batches: Batches) -> Batches:
-        for batch in slices(batches):
-            hashes = _Words(batch["phrase"]).hashes(length)[::length]
-            yield pa.record_batch(list(_marks(hashes, slots)), ["slot", "bits"])
+        for batch in batches:
+            yield pa.record_batch([*_marks(batch["cell"].to_numpy(), slots)], ["slot", "bits"])
 
-    marks = map_batches(frequent.select("phrase"), mark, "slot int, bits long")
+    marks = map_batches(cells, mark, "slot long, bits long")
     used, bits = marks.groupBy("slot").agg(F.bit_or("bits")).toArrow().columns
     bloom = np.zeros(slots, np.int64)
     bloom[used.to_numpy()] = bits.to_numpy()
-    return frequent.sparkSession.sparkContext.broadcast(bloom)
+    return cells.sparkSession.sparkContext.broadcast(bloom)
 
 
-def _count_phrases(batches: Batches, length: int, shorter: Broadcast[np.ndarray] | None) -> Batches:
-    held: list[pa.RecordBatch] = []
-    for batch in slices(batches):
-        words = _Words(batch["text"])
-        starts = words.phrase_starts(length)
-        if shorter:
-            slot, bits = _marks(words.hashes(length - 1), len(shorter.value))
-            may_be_frequent = (shorter.value.take(slot) & bits) == bits
-            starts = starts[may_be_frequent[starts] & may_be_frequent[starts + 1]]
-        else:
-            no_words = pa.repeat(b"", batch.num_rows)
-            yield pa.record_batch({"lang": batch["lang"], "phrase": no_words, "count": words.counts})
-        owner = np.repeat(np.arange(batch.num_rows), words.counts)[starts]
-        found = {"lang": batch["lang"].take(owner), "phrase": words.phrases(starts, length)}
-        held.append(pa.record_batch(found))
-        if sum(part.nbytes for part in held) >= _BYTES_PER_SUM:
-            yield from _summed(held)
-            held = []
-    if held:
-        yield from _summed(held)
+def _count_phrases(batches: Batches, sketch: _Sketch, crowded: Broadcast[np.ndarray]) -> Batches:
+    """Count by ``key``, a language's heading followed by words, the phrases that may be frequent.
 
+    A phrase is only if it is so without its first word, and without its last.
+    """
+    totals = []
 
-def _summed(occurrences: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    grouped = pa.Table.from_batches(occurrences).group_by(["lang", "phrase"], use_threads=False)
-    for part in grouped.aggregate([([], "count_all")]).to_batches():
-        yield pa.record_batch(part.columns, ["lang", "phrase", "count"])
+    def occurrences(batch: pa.RecordBatch) -> Iterator[pa.Array]:
+        words = _Words(batch["text"])
+        totals.append((batch["heading"], words.counts))
+        owner = np.repeat(np.arange(batch.num_rows), words.counts)
+        passed = np.ones(len(owner) + 1, bool)
+        for length, (cells, is_phrase) in enumerate(sketch.cells(words), 1):
+            passed = is_phrase & passed[:-1] & passed[1:]
+            slot, bits = _marks(cells[passed], len(crowded.value))
+            passed[np.flatnonzero(passed)] = (crowded.value.take(slot) & bits) == bits
+            starts = np.flatnonzero(passed)
+            parts = (words.spelled.take(starts + place) for place in range(length))
+            yield pc.binary_join_element_wise(batch["heading"].take(owner[starts]), *parts, b"")
+
+    for held in _gathered(keys for batch in slices(batches) for keys in occurrences(batch)):
+        totals.append(pc.value_counts(pa.chunked_array(held)).flatten())
+        for keys, counts in totals:
+            yield pa.record_batch({"key": keys.cast(pa.string()), "count": counts})
+        totals.clear()
+
+
+def _gathered(arrays: Iterable) -> Iterator[list]:
+    """Collect arrays until they are worth adding up."""
+    held, size = [], 0
+    for array in arrays:
+        held.append(array)
+        if (size := size + array.nbytes) >= _BYTES_PER_SUM:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
