@@ -47,7 +47,10 @@ def is_held_out() -> Column:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the strings of 400 bytes that occur more than once."""
+    """What is left of each document without the strings of 400 bytes that occur more than once.
+
+    In the remaining ``text``, what a cut has left of a character is replaced by U+FFFD.
+    """
     docs = _texts(spark, data_dir).withColumn("n_bytes", F.length(utf8()).cast("long"))
     return repeats.remove_repeats(docs, min_bytes=400).select(
         "doc_id",
@@ -55,6 +58,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

@@ -62,7 +62,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, **limits) -> DataFrame
 
     A null text is empty. Every row is a document, whether its id is null or repeated, so two equal
     rows lose their text to each other. Columns called repeats or kept are replaced. A cut may fall
-    inside a character; ``without_repeats`` gives valid text.
+    inside a character; ``without_repeats`` gives valid text. An empty table stays empty. A very long
+    text is sorted in excerpts like any other, but one task holds it whole to cut it.
     """
 
     def cut(texts: pa.Array, repeats: pa.Array) -> list[pa.Array]:

@@ -42,7 +42,8 @@ def test_repeated_passages(spark, sample_dir, texts):
     expected = Counter()
     for (doc_id, text), spans in zip(texts.items(), support.repeated_spans([*texts.values()], 400)):
         size, kept = len(text.encode()), support.outside(text, spans)
-        expected[doc_id, size, size - len(kept), len(spans), digest(kept)] += 1
+        left = kept.decode(errors="replace")
+        expected[doc_id, size, size - len(kept), len(spans), digest(kept), left] += 1
     assert rows_of(jobs.repeated_passages(spark, sample_dir)) == expected
 
 
