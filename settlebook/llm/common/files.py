@@ -1,37 +1,90 @@
-"""Files in formats that Spark has no writer for, written and read by tasks in a shared folder."""
+"""Datasets in formats that Spark has no writer for, written and read by tasks in a shared folder.
+
+Each task writes one file, which appears whole or not at all. When all have, a manifest of the names
+and sizes that they reported is written last. A reader refuses a folder that has no manifest or does
+not agree with it, since a missing file would otherwise just give fewer rows, or wrong ones.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Mapping
+from itertools import chain
+from typing import Any
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.sources.folders import Folder
-from settlebook.sources.task_files import create_file
+from settlebook.sources.task_files import create_file, task_address
+from settlebook.tasks import Batches, map_batches
+
+_STARTED = "_started.json"
+_MANIFEST = "_manifest.json"
+
 
+class IncompleteDataset(FileNotFoundError):
+    """A folder does not hold exactly the files that its writer finished."""
 
-def task_file(folder: str, suffix: str) -> AbstractContextManager[pa.NativeFile]:
-    """Write the file of the running task, which appears whole or not at all.
 
-    Its name follows from the task's number, so a second attempt replaces the first one's file.
+def write_dataset(
+    rows: DataFrame,
+    path: str,
+    suffix: str,
+    write: Callable[[pa.NativeFile, Batches], int],
+    notes: Mapping[str, Any] | None = None,
+) -> int:
+    """Let each task that has rows ``write`` them to a file, and add up the counts that it returns.
+
+    The folder must be new or empty, or hold a write of the same kind that was stopped. Files of
+    that write which this one does not replace stay, and the manifest tells readers to skip them.
+    ``notes`` are JSON documents to save beside the files, by name.
     """
-    return create_file(f"{folder}/part-{TaskContext.get().partitionId():08}{suffix}")
+    folder = Folder(rows.sparkSession, path)
+    was_stopped = folder.read_note(_STARTED) == suffix and folder.read_note(_MANIFEST) is None
+    if folder.names() and not was_stopped:
+        raise FileExistsError(f"{path} is not empty")
+    for name, note in {_STARTED: suffix, **(notes or {})}.items():
+        folder.write_note(name, note)
+    address = task_address(folder)
+
+    def task(batches: Batches) -> Batches:
+        own = (batch for batch in batches if batch.num_rows)
+        if first := next(own, None):
+            # A second attempt gets the same name, and so replaces the file of the first.
+            name = f"part-{TaskContext.get().partitionId():08}{suffix}"
+            with create_file(f"{address}/{name}") as file:
+                items, size = write(file, chain([first], own)), file.tell()
+            yield pa.record_batch({"name": [name], "size": [size], "items": [items]})
 
+    written = map_batches(rows, task, "name string, size long, items long").collect()
+    sizes = {name: size for name, size, _ in written}
+    abandoned = [name for name in folder.names() if name.startswith("part-") and name not in sizes]
+    folder.write_note(_MANIFEST, {"sizes": sizes, "abandoned": abandoned})
+    return sum(items for _, _, items in written)
 
-@contextmanager
-def new_dataset(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give tasks an empty folder to write to, and mark it complete when they all have."""
+
+def checked_paths(spark: SparkSession, path: str, suffix: str) -> list[str]:
+    """The paths under which Spark finds just the files of a dataset, after checking them all."""
     folder = Folder(spark, path)
-    if folder.names():
-        raise FileExistsError(f"{path} is not empty")
-    yield folder.create()
-    folder.write_bytes("_SUCCESS", b"")
+    if (manifest := folder.read_note(_MANIFEST)) is None:
+        raise IncompleteDataset(f"no write to {path} has finished")
+    skipped = set(manifest["abandoned"])
+    differing = {name for name, _ in folder.sizes().items() ^ manifest["sizes"].items()}
+    if wrong := [name for name in differing - skipped if name.endswith(suffix)]:
+        raise IncompleteDataset(f"in {path}, {min(wrong)} is missing, extra or of another size")
+    address = task_address(folder)
+    return [f"{address}/{name}" for name in manifest["sizes"]] if skipped else [address]
+
 
+def list_files(spark: SparkSession, path: str, suffix: str, foreign: bool = False) -> DataFrame:
+    """The path and length of each file of a dataset.
 
-def list_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
-    """The path and length of each file with this suffix in or below ``path``."""
+    With ``foreign``, a path that ``write_dataset`` has never written to gives all files with this
+    suffix in or below it, of which nobody can tell whether they are complete.
+    """
+    folder = Folder(spark, path)
+    is_own = not foreign or folder.holds(_STARTED) or folder.holds(_MANIFEST)
+    paths = checked_paths(spark, path, suffix) if is_own else [path]
     options = {"pathGlobFilter": f"*{suffix}", "recursiveFileLookup": "true"}
-    return spark.read.load(path, "binaryFile", **options).select("path", "length")
+    return spark.read.load(paths, "binaryFile", **options).select("path", "length")

@@ -33,7 +33,7 @@ from settlebook.llm.common.arrays import (
     weighted_chunks,
 )
 from settlebook.llm.common.documents import document_key, utf8
-from settlebook.llm.common.files import list_files, new_dataset, task_file
+from settlebook.llm.common.files import checked_paths, list_files, write_dataset
 from settlebook.llm.common.tasks import schema_with, slices
 from settlebook.operators.keyed import union_tables
 from settlebook.sources.folders import Folder
@@ -93,24 +93,20 @@ class PhraseIndex:
         path = path or temporary_folder(spark, "index").path
         texts = docs.select(document_key().alias("key"), utf8().alias("data"))
         columns = "first int, n_words int, term binary, gaps array<int>, segment long"
-        with new_dataset(spark, path) as folder:
 
-            def write(batches: Batches) -> Batches:
-                _write_segments(folder, _segments(batches, segment_bytes))
-                yield from ()
+        def write(file: pa.NativeFile, batches: Batches) -> int:
+            return _write_segments(file, _segments(batches, segment_bytes))
 
-            map_batches(texts, write, "segment long").count()
-            schema = schema_with(texts, ["key"], columns)
-            Folder(spark, path).write_note(_SCHEMA_NOTE, schema.jsonValue())
+        schema = schema_with(texts, ["key"], columns).jsonValue()
+        write_dataset(texts, path, _SUFFIX, write, notes={_SCHEMA_NOTE: schema})
         return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PhraseIndex:
         """Open an index that was built earlier. One whose build did not finish is refused."""
-        schema = Folder(spark, path).read_note(_SCHEMA_NOTE)
-        if schema is None:
-            raise FileNotFoundError(f"{path} holds no complete index")
-        table = spark.read.schema(StructType.fromJson(schema)).parquet(path)
+        paths = checked_paths(spark, path, _SUFFIX)
+        schema = StructType.fromJson(Folder(spark, path).read_note(_SCHEMA_NOTE))
+        table = spark.read.schema(schema).parquet(*paths)
         return cls(list_files(spark, path, _SUFFIX), table)
 
     @property
@@ -181,15 +177,14 @@ def _segments(batches: Batches, segment_bytes: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _write_segments(folder: str, segments: Iterator[pa.Table]) -> None:
-    """Invert the segments of the running task, and write each as a row group of its file."""
+def _write_segments(file: pa.NativeFile, segments: Iterator[pa.Table]) -> int:
+    """Invert the segments of the running task, write each as a row group, and count them."""
     inverted = map(_invert, segments, count(TaskContext.get().partitionId() << 32))
-    if first := next(inverted, None):
-        options = {"compression": "zstd", "use_dictionary": False}
-        with task_file(folder, _SUFFIX) as file:
-            with pq.ParquetWriter(file, first.schema, **options) as writer:
-                for rows in chain([first], inverted):
-                    writer.write_table(rows, row_group_size=rows.num_rows)
+    first = next(inverted)
+    with pq.ParquetWriter(file, first.schema, compression="zstd", use_dictionary=False) as writer:
+        for written, rows in enumerate(chain([first], inverted), 1):
+            writer.write_table(rows, row_group_size=rows.num_rows)
+    return written
 
 
 def _read_segments(files: Batches, vocabulary: pa.Array) -> Iterator[tuple[pa.Table, pa.Table]]:

@@ -31,7 +31,7 @@ from settlebook.llm.common.arrays import (
     weighted_chunks,
 )
 from settlebook.llm.common.documents import utf8
-from settlebook.llm.common.files import list_files, new_dataset, task_file
+from settlebook.llm.common.files import list_files, write_dataset
 from settlebook.llm.common.tasks import slices, with_computed
 from settlebook.llm.common.vocabulary import broadcast_file
 from settlebook.llm.patched_blocks import BLOCK, pack, unpack
@@ -57,12 +57,13 @@ def write_token_files(
 ) -> int:
     """Encode every whole text, append ``end_id``, and write the ids in the order of doc_id.
 
-    ``path`` must be a new or empty folder, and ``tokenizer_path`` is a file of the tokenizers
+    ``path`` is a folder for ``write_dataset``, and ``tokenizer_path`` is a file of the tokenizers
     library. Returns the number of ids. A null text is empty, so it has the end id only. A null
     doc_id is ordered as the smallest long, and rows with one id all stay, ordered by a hash of
     their text. Other columns are ignored. An empty table gives a folder without files.
 
-    Texts are read once and encoded where they lie; only their token ids are shuffled.
+    Texts are read once and encoded where they lie; only their token ids are shuffled. A text of any
+    length is encoded whole, in memory that is a small multiple of its size.
     """
     if not 0 < percentile <= 100:
         raise ValueError("percentile must be above 0 and at most 100")
@@ -93,16 +94,11 @@ def write_token_files(
         .repartitionById(files, "file")
         .sortWithinPartitions(_place(), "lot")
     )
-    with new_dataset(spark, path) as folder:
 
-        def write(batches: Batches) -> Batches:
-            own = slices(batches, _BYTES_PER_BATCH)
-            if first := next(own, None):
-                with task_file(folder, SUFFIX) as file:
-                    count = _write_file(file, encoded(chain([first], own)), percentile)
-                yield pa.record_batch({"tokens": [count]})
+    def write(file: pa.NativeFile, batches: Batches) -> int:
+        return _write_file(file, encoded(slices(batches, _BYTES_PER_BATCH)), percentile)
 
-        return map_batches(ordered, write, "tokens long").agg(F.sum("tokens")).first()[0] or 0
+    return write_dataset(ordered, path, SUFFIX, write)
 
 
 def read_token_files(
@@ -111,7 +107,8 @@ def read_token_files(
     """One row per document: doc_id, start (the number of ids before it) and token_ids.
 
     The ids are a list, or if ``packed`` a binary value of little-endian unsigned 32-bit integers.
-    A task reads the documents that start in a range of ``split_tokens`` ids of one file.
+    A task reads the documents that start in a range of ``split_tokens`` ids of one file. A folder
+    that lacks a file, or has one too many, raises ``IncompleteDataset``.
     """
 
     def count_tokens(paths: pa.Array) -> list[pa.Array]:

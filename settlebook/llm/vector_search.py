@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlebook.llm.common.arrays import chunks, flat_lists
-from settlebook.llm.common.files import list_files, new_dataset, task_file
+from settlebook.llm.common.files import list_files, write_dataset
 from settlebook.sources.scratch import temporary_folder
 from settlebook.sources.task_files import open_file
 from settlebook.tasks import Batches, map_batches
@@ -88,20 +88,17 @@ class ApproximationFile:
         count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
         needed = math.ceil(count * (width or 1) / block_size)
         dealt = rows.repartition(max(needed, spark.sparkContext.defaultParallelism), *rows.columns)
-        with new_dataset(spark, path) as folder:
 
-            def write(batches: Batches) -> Batches:
-                if own := list(batches):
-                    with task_file(folder, SUFFIX) as file:
-                        _write_shard(file, pa.Table.from_batches(own), bits)
-                yield from ()
+        def write(file: pa.NativeFile, batches: Batches) -> int:
+            _write_shard(file, shard := pa.Table.from_batches(batches), bits)
+            return shard.num_rows
 
-            map_batches(dealt, write, "shard long").count()
+        write_dataset(dealt, path, SUFFIX, write)
         return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ApproximationFile:
-        """Open the shards that were built earlier."""
+        """Open the shards that were built earlier; raises ``IncompleteDataset`` if one is amiss."""
         number = F.regexp_extract("path", r"(\d+)\D*$", 1).cast("long")
         return cls(list_files(spark, path, SUFFIX).select(number.alias("shard"), "path"))
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from settlebook.llm import warc_records
 from settlebook.llm.common.documents import utf8
-from settlebook.llm.common.files import list_files, new_dataset, task_file
+from settlebook.llm.common.files import list_files, write_dataset
 from settlebook.llm.common.tasks import SLICE_BYTES, slices
 from settlebook.operators.keyed import look_up
 from settlebook.sources.scratch import materialize
@@ -57,21 +57,18 @@ def write_warc(
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the largest id is a
     response, and the others are revisits that refer to it. A null id is the smallest. Rows that
     share the largest id are all responses, and wholly equal rows share their record id. Null html
-    is an empty payload, and a null url is written as about:blank. Other columns are ignored.
+    is an empty payload, and a null url is written as about:blank. Other columns are ignored. An
+    empty table gives a folder without archives, and a page of any length is one record.
     """
     date = (captured or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = _with_originals(pages, min_revisit_bytes)
-    with new_dataset(pages.sparkSession, path) as folder:
 
-        def write(batches: Batches) -> Batches:
-            own = chain.from_iterable(batch.to_pylist() for batch in slices(batches))
-            if first := next(own, None):
-                with task_file(folder, SUFFIX) as file:
-                    for count, page in enumerate(chain([first], own), 1):
-                        file.write(_page_member(date=date, **page))
-                yield pa.record_batch({"records": [count]})
+    def write(file: pa.NativeFile, batches: Batches) -> int:
+        own = chain.from_iterable(batch.to_pylist() for batch in slices(batches))
+        for count, page in enumerate(own, 1):
+            file.write(_page_member(date=date, **page))
+        return count
 
-        return map_batches(rows, write, "records long").agg(F.sum("records")).first()[0] or 0
+    return write_dataset(_with_originals(pages, min_revisit_bytes), path, SUFFIX, write)
 
 
 def read_warc(spark: SparkSession, path: str, split_bytes: int = 8 << 20) -> DataFrame:
@@ -80,8 +77,9 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 8 << 20) -> Dat
     A row is a record: its path, offset and compressed length, record_type, url, declared_sha1 (in
     hex), headers and http_headers (with names in lower case), and payload. The payload of an HTTP
     message is its body as it was sent. A damaged archive fails the read, naming file and offset.
+    So does a folder of ``write_warc`` that lacks an archive or has one too many.
     """
-    files = list_files(spark, path, SUFFIX).where("length > 0")
+    files = list_files(spark, path, SUFFIX, foreign=True).where("length > 0")
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     splits = files.withColumn("start", F.explode(starts))
 

@@ -78,6 +78,22 @@ def test_large_repeated_payloads_revisit_the_page_with_the_largest_id(spark, tmp
     assert by_id["7"].url == "about:blank"
 
 
+def test_revisits_follow_the_plain_rule_on_random_pages(spark, tmp_path):
+    rng = Random(3)
+    payloads = [None, "", *(letter * size for letter in "aé" for size in (499, 500, 999, 1000))]
+    rows = [(n, "http://example.org/", rng.choice(payloads)) for n in rng.sample(range(999), 60)]
+    expected = {}
+    for page_id, _, html in rows:
+        last = max(other for other, _, same in rows if same == html)
+        is_revisit = len((html or "").encode()) >= 1000 and page_id != last
+        expected[page_id] = ("revisit", str(last)) if is_revisit else ("response", None)
+    write_warc(pages(spark, rows), str(tmp_path))
+    assert expected == {
+        int(r.headers["warc-page-id"]): (r.record_type, r.headers.get("warc-refers-to-page-id"))
+        for r in read_warc(spark, str(tmp_path)).collect()
+    }
+
+
 def test_an_archive_is_plain_gzip_in_the_standard_layout(spark, tmp_path):
     noon = datetime(2024, 4, 1, 12, tzinfo=timezone.utc)
     write_warc(pages(spark, [(1, "http://example.org/", "<p>")]), str(tmp_path), captured=noon)
@@ -92,8 +108,8 @@ def test_an_archive_is_plain_gzip_in_the_standard_layout(spark, tmp_path):
 
 
 def test_no_pages_give_no_records_and_a_damaged_file_is_named(spark, tmp_path):
-    assert write_warc(pages(spark, []), str(tmp_path)) == 0
-    assert read_warc(spark, str(tmp_path)).collect() == []
+    assert write_warc(pages(spark, []), str(tmp_path / "own")) == 0
+    assert read_warc(spark, str(tmp_path / "own")).collect() == []
     # Made up for the test: an archive that was cut off.
     (tmp_path / "cut.warc.gz").write_bytes(resource(b"abc")[:-1])
     with pytest.raises(PythonException, match="cut.warc.gz: no valid record"):
