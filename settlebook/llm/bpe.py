@@ -46,7 +46,8 @@ def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
 def round_trip(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``encode`` and ``decode`` in one pass, which replaces ``text`` by their results.
 
-    ``packed_ids`` has the ids once more, as little-endian unsigned 32-bit integers.
+    ``packed_ids`` has the ids once more, as little-endian unsigned 32-bit integers. A text of any
+    length is encoded whole by one task, in time and memory that are in proportion to it.
     """
     ranks = broadcast_file(docs.sparkSession, ranks_path)
 

@@ -108,7 +108,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is "und" with score 0, and so is every text if the model
     knows no language. A tie goes to the first language by name. Rows are judged one by one, and
-    columns of the two names are replaced.
+    columns of the two names are replaced. An empty table stays empty.
     """
     return with_computed(docs, _inputs(), "lang_pred string, score double", model.classify)
 

@@ -66,7 +66,7 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a group
     is all that links connect. ``component_id`` is the smallest id in the group, null only if all
     are, and ``first`` is that document's key. Texts without words are linked like any others.
-    Repeated rows each give a row, and other columns are ignored.
+    Repeated rows each give a row, and other columns are ignored. An empty table gives no rows.
     """
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
     components = connected_components(close_fingerprints(prints, max_distance))

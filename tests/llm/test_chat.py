@@ -46,6 +46,32 @@ def test_deltas_edits_and_regenerations_fold_into_final_messages(spark):
     ]
 
 
+def test_folding_a_random_log_equals_replaying_it_event_by_event(spark):
+    rng, texts, roles = Random(7), {}, {}
+    kinds, speakers = ["delta"] * 5 + [*chat.RESETS, "rating", None], ["user", "assistant", None, None]
+    events = [
+        (rng.randrange(9), rng.randrange(30), rng.randrange(8), rng.randrange(2), rng.choice(kinds))
+        + (rng.choice(speakers), rng.choice(["a", "b", "é ", None]))
+        for _ in range(700)
+    ]
+
+    def place(event: tuple) -> tuple:
+        _, seq, _, _, kind, role, text = event
+        return seq, kind == "delta", kind, text or "", role or ""
+
+    known = {event for event in events if event[4] in ("delta", *chat.RESETS)}
+    for conv_id, _, turn, message_id, kind, role, text in sorted(known, key=place):
+        key = conv_id, turn, message_id
+        roles[key] = role or roles.get(key, "")
+        so_far = texts.get(key, "") if kind == "delta" else ""
+        texts[key] = None if kind == "delete" or so_far is None else so_far + (text or "")
+
+    folded = chat.fold_events(chat.in_parts(spark.createDataFrame(events + events[:99], EVENTS), 3))
+    assert rows_of(folded.drop("part")) == {
+        (*key, roles[key], text): 1 for key, text in texts.items() if text is not None
+    }
+
+
 def test_nulls_and_ties_have_their_places(spark):
     events = log(
         spark,
