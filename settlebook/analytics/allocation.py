@@ -102,7 +102,7 @@ def allocation_rounds(
         else:
             tiled = items.selectExpr("*", "0L AS tile")
         in_order = tiled.orderBy(*_TILE, "is_order", "row_seq", *BATCH_ORDER)
-        numbered = materialize(in_order.withColumn("item", F.monotonically_increasing_id()), "items")
+        numbered = materialize(in_order.withColumn("item", F.monotonically_increasing_id()))
         lots = _lots(numbered).unionByName(_outsiders(numbered)) if is_divided else _lots(numbered)
         decided = _decide(lots, int(rules.tolerance * 100))
         yield Round(size, tile_items, lots, _described(decided.dropna(), numbered))
@@ -174,7 +174,7 @@ def _outsiders(numbered: DataFrame) -> DataFrame:
 
 
 def _decide(lots: DataFrame, reach: int) -> DataFrame:
-    """One row for each pair of an item and its partner, and one without for each item that waits."""
+    """One row for each item and its partner, and one without a partner for each that waits."""
     tasks = shuffle_tasks(lots.sparkSession)
     tiles = lots.repartition(tasks, *_TILE).sortWithinPartitions(*lots.columns)
     task = partial(_pair_tiles, reach=reach)

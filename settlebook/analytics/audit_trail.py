@@ -36,9 +36,12 @@ def trace_postings(close: Close) -> DataFrame:
     """One row per line with a readable amount, with the journal and ``route`` that it takes.
 
     The route of a line in JE1 is 'order', and it has the tier of that order. In JE2 it is the kind
-    of the journal line, whose account_id and credit less debit, ``posted``, are given. Lines that go
-    into one order or journal line share the lowest of their row_seq as posting_ref. A line in
+    of the journal line, whose account_id and credit less debit, ``posted``, are given. Lines that
+    go into one order or journal line share the lowest of their row_seq as posting_ref. A line in
     neither journal has the route 'no_customer', 'unlisted_brand', 'incomplete' or 'unmapped'.
+
+    If the settings give a component of orders a fee account too, its lines are in both journals.
+    They are shown with their order, so the lines shown for that fee do not add up to it.
     """
     lines, description = amount_lines(close.lines), F.col("amount_description")
     is_item_fee, is_claim = description.isin(*ITEM_FEES), description.isin(*INVENTORY_CLAIMS)
@@ -87,7 +90,6 @@ def _to_claims(lines: DataFrame, close: Close) -> DataFrame:
 
 
 def _to_orders_and_accounts(lines: DataFrame, close: Close) -> DataFrame:
-    """An order takes a line in first. Should its description have an account too, that is unseen."""
     is_part, kind = F.coalesce(is_component(close.rules), F.lit(False)), [*BATCH, *FEE_KIND]
     tiers = close.reconciliation.select(*BATCH_ORDER, F.col("tier").alias("order_tier"))
     orders = lines.where(is_part).groupBy(*BATCH_ORDER).agg(F.min("row_seq").alias("order_ref"))

@@ -94,7 +94,7 @@ def plan_searches(payments: DataFrame, owed: DataFrame) -> DataFrame:
 
 
 def _debts(owed: DataFrame) -> DataFrame:
-    """The distinct amounts that a day's payments could settle, so no more than these have cents."""
+    """Each day's distinct debts: however many orders, at most one per cent of its top payment."""
     copies = owed.groupBy(*_DEBTOR, "cents").agg(F.sum("copies").alias("copies"))
     debts = F.sort_array(F.collect_list(F.array("cents", "copies")))
     return copies.groupBy(*_DEBTOR).agg(debts.alias("debts"))

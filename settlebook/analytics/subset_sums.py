@@ -143,7 +143,7 @@ def _ways(reached: np.ndarray, repeated: np.ndarray, sums: np.ndarray) -> np.nda
 
 
 def _modulus(debts: Debts, rows: int) -> int:
-    """The finest classes that fit into so many rows: by endings, and by what all debts differ in."""
+    """The finest classes that fit in so many rows: by endings, and by what all debts differ in."""
     common = gcd(*(cents - debts[0][0] for cents, _ in debts)) or 1
     choices = [*(lcm(common, step) for step in _PRICE_STEPS), *_PRICE_STEPS]
     return next((modulus for modulus in choices if modulus * rows <= _RESIDUE_CELLS), 1)
@@ -160,7 +160,7 @@ def _with_debt(bounds: np.ndarray, cents: int, copies: int) -> np.ndarray:
 
 
 class _DepthFirst:
-    """A search for sets of the ``waiting`` debts, to which a table of the others supplies the rest."""
+    """A search for sets of the ``waiting`` debts, to which a table of the others adds the rest."""
 
     def __init__(
         self, reached: np.ndarray, repeated: np.ndarray, tabled: Debts, waiting: Debts, most: int

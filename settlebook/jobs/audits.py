@@ -117,7 +117,7 @@ def unsettled_erp_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_statement_postings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the audit trail: the order or journal line that takes in each amount, or why none does."""
+    """Write the audit trail: the order or journal line that takes each amount, or why none does."""
     trail = audit_trail.trace_postings(open_close(spark, data_dir).keep_journal_sources())
     return write_by_batch(trail, output_dir, "audit_trail")
 

@@ -3,7 +3,8 @@ WITH placed AS (
     SELECT l.row_seq, batch_label, country, amount, order_id, amount_type, transaction_type,
         amount_description AS kind, coalesce(c.brand, 'Multi-Brand') AS fee_brand, o.tier,
         b.account_id AS brand_account, f.account_id AS fee_account,
-        kind IN ('Principal', 'Shipping', 'Tax', 'ShippingTax', 'GiftWrap', 'GiftWrapTax', 'Goodwill')
+        kind IN ('Principal', 'Shipping', 'Tax', 'ShippingTax', 'GiftWrap', 'GiftWrapTax',
+                'Goodwill')
             OR kind = 'MarketplaceFacilitatorTax-Principal' AND country = 'US' AS is_component,
         amount_type IS NULL OR transaction_type IS NULL OR kind IS NULL AS is_incomplete
     FROM lines l

@@ -21,5 +21,6 @@ SELECT e.country, e.account_id, e.month, reference, booking,
     sum(if(p.month = e.month, cleared, 0)) AS cleared_then,
     sum(if(p.month <= e.month, booked - cleared, 0))::DECIMAL(18, 2) AS balance,
     max(p.month) FILTER (p.month <= e.month) AS last_moved
-FROM ends e JOIN placed p ON p.country IS NOT DISTINCT FROM e.country AND p.account_id = e.account_id
+FROM ends e
+JOIN placed p ON p.country IS NOT DISTINCT FROM e.country AND p.account_id = e.account_id
 GROUP BY e.country, e.account_id, e.month, reference, booking

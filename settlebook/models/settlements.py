@@ -40,10 +40,11 @@ def _country_median(rows: DataFrame, value: str, name: str, pooled_weight: float
     """Add ``name``: a value's median per country and measure, drawn to that of all countries."""
     median, weight = F.percentile_approx(value, 0.5), F.col("own_weight")
     pooled = rows.groupBy("measure").agg(median.alias("pooled"))
+    credibility = F.count("*") / (F.count("*") + pooled_weight)
     blend = weight * F.col("own") + (1 - weight) * F.col("pooled")
     medians = (
         rows.groupBy("country", "measure")
-        .agg(median.alias("own"), (F.count("*") / (F.count("*") + pooled_weight)).alias("own_weight"))
+        .agg(median.alias("own"), credibility.alias("own_weight"))
         .join(pooled, "measure")
         .select("country", "measure", "own_weight", blend.alias(name))
     )

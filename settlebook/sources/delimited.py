@@ -4,8 +4,8 @@ Spark's CSV source matches the columns of several files by position, cannot numb
 skip title rows, and cannot split a file with quoted line breaks. Delivered files need all four.
 
 A file in a folder is read in splits, whose records are cut and numbered where they lie; see
-``file_splits``. A file that is a row of a table or stream is in one task already, which cuts it into
-records. These cross one exchange, in blocks, so that all tasks share the work on their fields.
+``file_splits``. A file that is a row of a table or stream is in one task already, which cuts it
+into records. These cross one exchange, in blocks, so that all tasks share the work on their fields.
 """
 
 from __future__ import annotations
@@ -171,10 +171,10 @@ def _records_of_contents(
         return F.struct(before.cast("long").alias("before"), records.alias("block"))
 
     cut = with_costly_column(files, "records", dialect.records_of(F.col("content")))
-    headed = cut.select("path", "modified_at", "records", F.get("records", lead - 1).alias("header"))
+    header = F.get("records", lead - 1).alias("header")
     starts = F.expr(f"sequence(0, greatest(size(records) - {lead + 1}, 0), {BLOCK_RECORDS})")
     return (
-        describe(headed)
+        describe(cut.select("path", "modified_at", "records", header))
         .select("*", F.inline_outer(F.transform(starts, block)))
         .drop("records")
         .repartition(shuffle_tasks(files.sparkSession), "path", "before")

@@ -104,12 +104,12 @@ def _lines(files: DataFrame) -> DataFrame:
 
 def _with_fixed_splits(scan: DataFrame) -> DataFrame:
     """Plan a scan once. Its splits would otherwise change when the number of executors does."""
-    spark = scan.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+    spark, rows = scan.sparkSession, scan._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
 
 
 def _placed_splits(lines: DataFrame, reader: _SplitReader) -> tuple[DataFrame, int]:
-    """Each split's opening state, the records ``before`` it and what it ``sent``; and their size."""
+    """Each split's first state, the records ``before`` it and what it ``sent``; and their size."""
     in_file = Window.partitionBy("uri").orderBy("start")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     outside, inside = (F.col("outcomes")[case]["ends_inside"] for case in (0, 1))
@@ -181,7 +181,8 @@ class _SplitReader:
 
     def _splits(self, batches: Batches) -> Iterator[tuple[int, str, int, Iterator[Pieces]]]:
         by_split = groupby(_runs_of_lines(batches), itemgetter(0))
-        for split, ((uri, start), runs) in enumerate(by_split, TaskContext.get().partitionId() << 32):
+        first_number = TaskContext.get().partitionId() << 32
+        for split, ((uri, start), runs) in enumerate(by_split, first_number):
             yield split, uri, start, cut_split(map(itemgetter(1), runs), self.has_quotes, not start)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import gc
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from settlebook.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @cache
@@ -61,6 +64,20 @@ def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, have Spark free the shuffle files of the session's queries as each one ends.
+
+    It otherwise does so when their plans are garbage collected, which may take half an hour.
+    """
+    earlier = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, earlier)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Have Spark free the shuffle files of queries that have ended.
 

@@ -70,9 +70,9 @@ class VersionedTable:
         return self.stage(rows, scope).commit(**facts)
 
     def restore(self, version: int) -> Commit:
-        """Make a new version that equals an earlier one, as after a wrong delivery. No row moves."""
-        earlier = self.commits.get(version)
-        return self.commits.add(self.commits.latest(), earlier.schema, earlier.data, restored=version)
+        """Make a new version that equals an earlier one, as after a wrong delivery."""
+        base, earlier = self.commits.latest(), self.commits.get(version)
+        return self.commits.add(base, earlier.schema, earlier.data, restored=version)
 
     def differing(self, since: int, until: int | None = None) -> tuple[DataFrame, DataFrame]:
         """The rows of two versions, without the partitions that they share, which are not read."""

@@ -68,7 +68,7 @@ class ChangeLog:
         return self.commits.read(commit.schema, () if is_merge else commit.data.keys() - earlier)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
-        """All rows, not yet added up, whose key has the hash of one in the stored table ``keys``."""
+        """All rows, not added up, whose key has the hash of one in the stored table ``keys``."""
         commit, hashes = self.commits.get(), keys.select(F.xxhash64(self._key).alias("_hash"))
         runs = _runs(commit)
         finest = max(run.buckets for run in runs.values())
@@ -118,8 +118,9 @@ class ChangeLog:
     def _stage(self, rows: DataFrame, base: Commit, replaced: Sequence[str], buckets: int) -> Draft:
         target, schema = self.commits.data_folder(base), rows.schema.jsonValue()
         if buckets > 1:
-            dealt = rows.withColumn("bucket", self._bucket(buckets))
-            dealt.repartitionById(buckets, "bucket").write.partitionBy("bucket").parquet(target.path)
+            placed = rows.withColumn("bucket", self._bucket(buckets))
+            dealt = placed.repartitionById(buckets, "bucket")
+            dealt.write.partitionBy("bucket").parquet(target.path)
         else:
             rows.hint("rebalance").write.parquet(target.path)
         runs = {name: run for name, run in base.data.items() if name not in replaced}

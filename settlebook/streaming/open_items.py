@@ -9,6 +9,8 @@ what a delivery writes depends on its own orders, and not on how many came befor
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -98,11 +100,12 @@ def start_reconciliation(
         typed_lines(statement).select(*BATCH_ORDER, "amount_description", "amount"),
         read_payment_amounts(erp_payments).select("memo", "doc_type", "amount"),
     )
-    state, items = folder / "state", OpenItems(folder).log
-    erp = ChangeLog(state / "erp_orders", "order_id", ["is_known", *_TAXES], bucket_bytes)
-    sums = ChangeLog(state / "order_sums", "order_id", ["movements", *_STATED, *_PAID], bucket_bytes)
+    by_order = partial(ChangeLog, key="order_id", bucket_bytes=bucket_bytes)
+    erp = by_order(folder / "state/erp_orders", sums=["is_known", *_TAXES])
+    sums = by_order(folder / "state/order_sums", sums=["movements", *_STATED, *_PAID])
+    items = OpenItems(folder).log
     if not erp.commits.latest().version:
-        known = order_customers.where("customer_id IS NOT NULL").selectExpr("order_id", "1 is_known")
+        known = order_customers.dropna(subset="customer_id").selectExpr("order_id", "1 AS is_known")
         erp.append(known.join(booked_tax, "order_id", "left"))
     erp.compact()
 

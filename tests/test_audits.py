@@ -6,6 +6,7 @@ import pytest
 
 from settlebook.jobs.catalog import JOBS
 from settlebook.sources.tables import PartitionedTable
+from settlebook.terms import BATCH_ORDER
 from tests.support.brute_force import group, total
 from tests.support.golden import golden_tables
 from tests.support.tables import assert_same_rows, booking, customers_for, line, sql_rows, values
@@ -194,15 +195,16 @@ def test_booking_delays_run_to_the_first_booking_of_the_same_kind(run):
     ]
 
 
-def test_the_lines_of_each_posting_add_up_to_it(spark, awkward_dir):
-    orders = {row["row_seq"]: row["order_id"] for row in sql_rows(awkward_dir, "lines")}
-    reconciled = group(sql_rows(awkward_dir, "reconcile_orders"), "batch_label", "country", "order_id")
-    trail = JOBS["trace_statement_postings"](spark, awkward_dir).dropna(subset="journal").collect()
+def test_the_lines_of_each_posting_add_up_to_it(spark, sample_dir):
+    orders = {row["row_seq"]: row["order_id"] for row in sql_rows(sample_dir, "lines")}
+    reconciled = group(sql_rows(sample_dir, "reconcile_orders"), *BATCH_ORDER)
+    trail = JOBS["trace_statement_postings"](spark, sample_dir).dropna(subset="journal").collect()
     for (ref,), lines in group(trail, "posting_ref").items():
         first, amount = min(lines), total(lines, "amount")
         assert first.row_seq == ref
         if first.route == "order":
-            assert amount == reconciled[first.batch_label, first.country, orders[ref]][0]["grand_total"]
+            (order,) = reconciled[first.batch_label, first.country, orders[ref]]
+            assert amount == order["grand_total"]
         else:
             assert abs(amount) == abs(first.posted)
 
@@ -212,8 +214,9 @@ def test_a_payment_is_in_transit_until_the_period_of_its_order(spark, inputs_of,
         return booking(memo, amount, account_id="241", booked_date=month and date(2024, month, 9))
 
     payments = [paid("A", "50", 2), paid("B", "7", 3), paid(None, "5", 3), paid(None, "-5", 3)]
+    lines = [line("A", "Principal", "50"), line("B", "Principal", "7", period="03.2024")]
     inputs = inputs_of(
-        statement_lines=[line("A", "Principal", "50"), line("B", "Principal", "7", period="03.2024")],
+        statement_lines=lines,
         erp_payments=[*payments, paid("C", "1", None)],
         **customers_for("A", "B"),
     )

@@ -179,8 +179,9 @@ def test_adjustments_owe_nothing_to_the_files_of_an_earlier_run(spark, inputs_of
     )
     assert set(values(first, "journal")) == {("JE1",), ("JE2",)} and second.isEmpty()
     assert not list(Path(folder.path).glob("adjustments/**/part-*"))
-    reversal = values(adjustments.entries_since(folder, 1), *adjustments.POSITION, "credit", "debit")
-    assert reversal == values(first, *adjustments.POSITION, "debit", "credit")
+    position, reversal = adjustments.POSITION, adjustments.entries_since(folder, 1)
+    expected = values(first, *position, "credit", "debit")
+    assert values(reversal, *position, "debit", "credit") == expected
 
 
 def payment_export(number: int, *records: str) -> dict:

@@ -89,7 +89,8 @@ def test_a_range_of_amounts_decides_only_what_the_greedy_order_decides(seed):
     for _, booking, debt in sorted(
         (abs(b.cents - o.cents), b.item, o.item)
         for b, o in combinations(lots, 2)
-        if o.is_order > b.is_order and 0 <= b.month - o.month <= 1 and abs(b.cents - o.cents) <= reach
+        if o.is_order > b.is_order and 0 <= b.month - o.month <= 1
+        if abs(b.cents - o.cents) <= reach
     ):
         if booking not in partners and debt not in partners:
             partners |= {booking: debt, debt: booking}
@@ -135,7 +136,8 @@ def test_a_price_that_all_orders_have_reaches_its_task_as_a_few_lots(spark):
     bookings = one.withColumn("row_seq", F.explode(F.expr("sequence(100000L, 219999)")))
     (only,) = allocation_rounds(orders, bookings)
     assert only.lots.count() < 20
-    assert values(only.pairs.groupBy(F.expr("string(row_seq) = order_id")).count()) == [(True, 10**5)]
+    in_order = only.pairs.groupBy(F.expr("string(row_seq) = order_id")).count()
+    assert values(in_order) == [(True, 10**5)]
 
 
 def lumps(spark, orders: list[dict], payments: list[dict], **options) -> list[tuple]:
@@ -219,7 +221,8 @@ def test_more_large_debts_than_the_table_can_hold_are_searched_completely():
 
 
 @pytest.mark.parametrize(
-    "step, ending, unreachable", [(100, 99, 40_000_000), (1000, 995, 40_000_001), (700, 3, 35_000_500)]
+    "step, ending, unreachable",
+    [(100, 99, 40_000_000), (1000, 995, 40_000_001), (700, 3, 35_000_500)],
 )
 def test_a_hundred_prices_with_one_ending_are_decided_in_few_steps(step, ending, unreachable):
     owed = [price + ending for price in Random(1).sample(range(140_000, 2_000_000, step), 100)]

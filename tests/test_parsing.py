@@ -3,6 +3,7 @@
 import csv
 import io
 import re
+from collections import defaultdict
 from itertools import pairwise
 from random import Random
 
@@ -30,7 +31,7 @@ def fields_of(text: str) -> list[list[str]]:
     st.integers(1, 4),
 )
 def test_the_pieces_of_any_splits_make_up_the_records(lines, cuts, part_lines):
-    records, before, state = {}, 0, 0
+    records, before, state = defaultdict(str), 0, 0
     for low, high in pairwise(sorted({0, len(lines), *(cut for cut in cuts if cut < len(lines))})):
         own = pa.array(lines[low:high], pa.binary())
         parts = (own[start : start + part_lines] for start in range(0, len(own), part_lines))
@@ -39,7 +40,7 @@ def test_the_pieces_of_any_splits_make_up_the_records(lines, cuts, part_lines):
             for text, number, is_record, is_fragment in zip(pieces.texts.to_pylist(), *kinds):
                 assert not (is_record and before + number in records)
                 if is_record or is_fragment:
-                    records[before + number] = records.get(before + number, "") + f"{text.decode()}\n"
+                    records[before + number] += f"{text.decode()}\n"
         before, state = before + pieces.number[state][-1], int(pieces.ends_inside[state])
     expected = fields_of("".join(f"{line}\n" for line in lines))
     assert {n: fields_of(text) for n, text in records.items()} == {
@@ -75,8 +76,8 @@ def test_a_file_in_many_splits_gives_the_same_records(
         monkeypatch.setattr(file_splits, name, limit)
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    others = [delivered("payments_2.csv", 1), delivered("payments_3.csv", 1, "a"), delivered("x.csv", 1)]
-    unpack_files(export + others, tmp_path)
+    short = [delivered("payments_2.csv", 1), delivered("payments_3.csv", 1, "a")]
+    unpack_files([*export, *short, export[0] | {"path": "other.csv"}], tmp_path)
     records = PAYMENTS.parse(delimited.read_files(spark, str(tmp_path), "*.csv"))
     # As when executors come or go between the two readings.
     configure({"spark.sql.files.maxPartitionBytes": "900"})

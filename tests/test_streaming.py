@@ -205,7 +205,8 @@ def test_what_a_delivery_writes_does_not_grow_with_the_history(inputs_of, delive
         payments = deliver("erp_payments", *(booking(order, "20") for order in paid))
         lookups = erp.order_customers, erp.booked_tax
         wait_for(open_items.start_reconciliation(lines, payments, *lookups, folder))
-        return sum(file.stat().st_size for file in set(Path(folder.path).glob("**/part-*")) - before)
+        written = set(Path(folder.path).glob("**/part-*")) - before
+        return sum(file.stat().st_size for file in written)
 
     take_in(ids[:500], [])
     early = take_in([], ids[:200])
