@@ -23,7 +23,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.llm.common.arrays import binary_array, flat_bytes, list_array, offsets_of, run_starts
+from settlebook.llm.common.arrays import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    run_starts,
+)
 from settlebook.llm.common.documents import utf8
 from settlebook.llm.common.tasks import schema_with, slices, with_computed
 from settlebook.llm.common.vocabulary import broadcast_file
@@ -113,7 +119,7 @@ class TokenAlignment:
 
     @classmethod
     def build(cls, docs: DataFrame, a_path: str, b_path: str) -> TokenAlignment:
-        """Encode every whole text by a file of the tokenizers library and by a SentencePiece model."""
+        """Encode every whole text by a file of the tokenizers library and a SentencePiece model."""
         spark = docs.sparkSession
         a_file, b_file = broadcast_file(spark, a_path), broadcast_file(spark, b_path)
         known = spark.sparkContext.broadcast(load_pair(a_file.value, b_file.value).vocabularies)
@@ -123,7 +129,8 @@ class TokenAlignment:
 
         texts = docs.select("doc_id", "text")
         ids = with_computed(texts, [utf8()], "a_ids binary, b_ids binary", encode, ["text"])
-        return cls(materialize(ids.withColumn("row", F.monotonically_increasing_id()), "ids"), known)
+        numbered = ids.withColumn("row", F.monotonically_increasing_id())
+        return cls(materialize(numbered, "ids"), known)
 
     def groups(self) -> DataFrame:
         """One row per group: doc_id, start and end in the bytes of space and text, a_ids, b_ids."""
@@ -170,8 +177,8 @@ class TokenAlignment:
         """
         least, has_rare_pairs = self._least_count_among(broadcast_pairs)
         is_frequent = ~F.col("is_identical") & (F.col("n_docs") >= least)
-        frequent = self._counts.where(is_frequent).select("pair", "n_docs").toArrow().sort_by("pair")
-        pairs, counts = (np.append(-1, column.to_numpy()) for column in frequent.columns)
+        frequent = self._counts.where(is_frequent).select("pair", "n_docs").toArrow()
+        pairs, counts = (np.append(-1, each.to_numpy()) for each in frequent.sort_by("pair"))
         identical = F.max(F.when(F.col("is_identical"), F.col("n_docs")).otherwise(0))
         vectors = self._by_a_id(identical, F.max("n_docs"))
         shared = self.encoded.sparkSession.sparkContext.broadcast((pairs, counts, *vectors))

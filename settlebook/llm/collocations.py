@@ -72,8 +72,8 @@ def score_phrases(counts: DataFrame, nested_percent: int = 80) -> DataFrame:
         return count.cast("decimal(20,0)")
 
     def cut(place: Column) -> Column:
-        left, right = starts[place], ends[size - place]
-        score = F.call_function("div", exact(starts[size]) * SCORE_SCALE, exact(left) + exact(right))
+        whole, left, right = exact(starts[size]), starts[place], ends[size - place]
+        score = F.call_function("div", whole * SCORE_SCALE, exact(left) + exact(right))
         return F.struct(score.alias("score"), place.alias("k"), left.alias("l"), right.alias("r"))
 
     weakest = F.array_min(F.transform(F.sequence(F.lit(1), size - 1), cut))
@@ -102,8 +102,9 @@ def strongest(scored: DataFrame, limit: int) -> DataFrame:
     while heats[-1] < shuffle_tasks(scored.sparkSession):
         heats.append(heats[-1] * _RANKING_FAN_IN)
     for count in reversed(heats):
-        heat = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(count))).orderBy(*order)
-        scored = scored.withColumn("rank", F.row_number().over(heat)).where(F.col("rank") <= limit)
+        heat = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(count)))
+        rank = F.row_number().over(heat.orderBy(*order))
+        scored = scored.withColumn("rank", rank).where(F.col("rank") <= limit)
     return scored.withColumn("rank", F.col("rank").cast("long"))
 
 

@@ -117,7 +117,7 @@ class _Sketch:
     bucket_bits: int
 
     def cells(self, words: _Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, the cell of each sequence of so many words, and whether it is a phrase."""
+        """For each length, the cell of each run of so many words, and whether it is a phrase."""
         hashes = single = words.hashes()
         is_phrase = np.ones(len(single), bool)
         for length in range(1, self.max_words + 1):

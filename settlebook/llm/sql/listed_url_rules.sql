@@ -1,6 +1,6 @@
 WITH rules (domain, prefix, verdict) AS (
-    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
-        ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'),
+        ('example.org', '/en/1', 'block'), ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
 ),
 addresses AS (
     SELECT page_id, if(contains(url, '://'), url[strpos(url, '://') + 3 :], '') AS rest FROM pages

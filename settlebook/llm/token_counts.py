@@ -50,7 +50,7 @@ def count_by_section(docs: DataFrame, ranks_path: str, rule: str = "largest") ->
     """Count the tokens of each text's ``lead``, its first sentence, and of each ``paragraph``.
 
     The sections cover the text; the white space after one belongs to it. An empty text has an
-    empty lead, and an empty table gives no rows. A text of any length is encoded whole, in one task.
+    empty lead, and an empty table gives no rows. One task encodes a text of any length whole.
     """
 
     def sections(batch: pa.RecordBatch) -> pa.Array:

@@ -155,7 +155,7 @@ class UrlFilter:
         """Give every row a ``verdict`` on its url, with the columns that explain it.
 
         A rule of ``listed`` decides where one fits, as in ``with_listed_rule``. Otherwise a URL is
-        blocked if it satisfies a mined rule, and allowed if not. A null URL, or one without ``://``,
+        blocked if it satisfies a mined rule, and allowed if not. One that is null or lacks ``://``
         has no tokens and is allowed. A URL of any length is read whole, repeated rows are judged
         alike, and an empty table stays empty. Columns with the names of added ones are replaced.
         """
@@ -165,7 +165,7 @@ class UrlFilter:
 
 
 def _frequent_combinations(baskets: DataFrame, least: int, mining: Mining) -> list[tuple[str, ...]]:
-    """The combinations that at least so many unwanted URLs have, each with its rarest token first."""
+    """The combinations that at least so many unwanted URLs have, each rarest token first."""
     tokens = baskets.select("basket", "blocked", "examples", F.explode("tokens").alias("token"))
     frequent = (
         tokens.groupBy("token")
@@ -215,12 +215,13 @@ def _measure(candidates: Sequence[tuple[str, ...]], baskets: DataFrame) -> list[
 
 def _pruned(rules: Sequence[MinedRule], min_confidence: float) -> tuple[MinedRule, ...]:
     """The confident rules that gain something by each of their tokens, the best first."""
-    confident = {frozenset(rule.tokens): rule for rule in rules if rule.confidence >= min_confidence}
+    confident = [rule for rule in rules if rule.confidence >= min_confidence]
+    confidences = {frozenset(rule.tokens): rule.confidence for rule in confident}
 
     def is_redundant(rule: MinedRule) -> bool:
         sizes = range(1, len(rule.tokens))
-        parts = {frozenset(part) for size in sizes for part in combinations(rule.tokens, size)}
-        return any(confident[part].confidence >= rule.confidence for part in parts & confident.keys())
+        parts = (frozenset(part) for size in sizes for part in combinations(rule.tokens, size))
+        return any(confidences.get(part, -1) >= rule.confidence for part in parts)
 
-    kept = (rule for rule in confident.values() if not is_redundant(rule))
+    kept = (rule for rule in confident if not is_redundant(rule))
     return tuple(sorted(kept, key=lambda rule: (-rule.confidence, -rule.blocked, rule.tokens)))

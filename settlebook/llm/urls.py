@@ -55,7 +55,7 @@ def rule_list(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Dat
 
 
 def with_listed_rule(pages: DataFrame, rules: DataFrame, inline_rules: int = 64) -> DataFrame:
-    """Add the host and path of ``url``, and the ``rule`` that fits it with its ``verdict``, or nulls.
+    """Add the host and path of ``url``, and the ``rule`` that fits with its ``verdict``, if any.
 
     A rule is a row of host, path and verdict. It fits its host and all subdomains, where the path
     starts with its own, and it is named by both, like ``example.org/es/``. The longest name wins,
@@ -71,7 +71,8 @@ def with_listed_rule(pages: DataFrame, rules: DataFrame, inline_rules: int = 64)
     usable = rules.where((F.col("host") != "") & F.col("verdict").isNotNull())
     usable = usable.select(host, path, F.struct(sizes, listed)).toDF("host", "path", "choice")
 
-    located = pages.select(F.struct("*"), host_of("url"), path_of("url")).toDF("row", "host", "path")
+    parts = F.struct("*"), host_of("url"), path_of("url")
+    located = pages.select(*parts).toDF("row", "host", "path")
     if len(few := usable.take(inline_rules + 1)) <= inline_rules:
         judged = located.withColumn("listed", _first_that_fits(few))
     else:

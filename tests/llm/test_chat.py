@@ -48,7 +48,8 @@ def test_deltas_edits_and_regenerations_fold_into_final_messages(spark):
 
 def test_folding_a_random_log_equals_replaying_it_event_by_event(spark):
     rng, texts, roles = Random(7), {}, {}
-    kinds, speakers = ["delta"] * 5 + [*chat.RESETS, "rating", None], ["user", "assistant", None, None]
+    kinds = ["delta"] * 5 + [*chat.RESETS, "rating", None]
+    speakers = ["user", "assistant", None, None]
     events = [
         (rng.randrange(9), rng.randrange(30), rng.randrange(8), rng.randrange(2), rng.choice(kinds))
         + (rng.choice(speakers), rng.choice(["a", "b", "é ", None]))

@@ -50,8 +50,8 @@ def plain_collocations(rows, max_words: int, min_count: int) -> Counter:
 def random_rows(seed: int, size: int = 300) -> list[tuple]:
     """Made-up texts in which a third of the words are the same, and some phrases are fixed."""
     rng = Random(seed)
-    words = ["the"] * 6 + ["The", "a", "a!b", "ab", "\u00c9", "\u00e9", "\U0001f600", "\uffee", "\x01"]
-    words += ["new york", "in new york city", "a\u00a0b"]
+    words = ["the"] * 6 + ["The", "a", "a!b", "ab", "\u00c9", "\u00e9", "\U0001f600"]
+    words += ["\uffee", "\x01", "new york", "in new york city", "a\u00a0b"]
     gaps = [" "] * 12 + ["\t", "  ", ", ", ".", "\n", "\x0b", "?"]
 
     def text() -> str:
@@ -86,14 +86,14 @@ def test_scores_equal_the_plain_version(spark, configure, tasks, max_words, min_
 
 def test_occurrences_overlap_and_a_long_text_is_counted_whole(spark):
     scored = mining.collocations(corpus(spark, [("en", "Ha " * 600_000)]))
-    assert rows_of(scored) == {("en", "ha ha ha ha", 599_997, 600_000, 599_998, 600_000, 999_996): 1}
+    assert scored.collect() == [("en", "ha ha ha ha", 599_997, 600_000, 599_998, 600_000, 999_996)]
 
 
 def test_products_beyond_64_bits_are_exact(spark):
     n, left, right, both = 9 * 10**18, 5 * 10**18 + 1, 5 * 10**18, 4 * 10**18
     rows = [("en", [], n), ("en", ["x"], left), ("en", ["y"], right), ("en", ["x", "y"], both)]
     counts = spark.createDataFrame(rows, "lang string, words array<string>, count long")
-    assert rows_of(mining.score_phrases(counts)) == {("en", "x y", both, left, right, n, 799_999): 1}
+    assert mining.score_phrases(counts).collect() == [("en", "x y", both, left, right, n, 799_999)]
 
 
 def test_the_phrases_of_one_common_word_are_spread_over_all_ranges(spark):

@@ -1,6 +1,7 @@
 """The byte convolutional network, and language identification with it."""
 
 from collections import Counter
+from math import exp
 from random import Random
 
 import numpy as np
@@ -41,6 +42,27 @@ def model(labelled):
     return train(labelled, BRIEF)
 
 
+def test_the_forward_pass_equals_plain_loops():
+    rng, widths, dimensions = np.random.default_rng(2), [1, 1, 3, 3], 2
+    network = ByteNetwork(3, rng, widths=(1, 3), filters=2, dimensions=dimensions)
+    for weights in (network.filter_bias, network.output, network.output_bias):
+        weights[:] = rng.standard_normal(weights.shape)
+
+    def response(symbols: list[int], number: int) -> float:
+        inputs = [x for symbol in symbols[: widths[number]] for x in network.embedding[symbol]]
+        return sum(x * network.filters[place, number] for place, x in enumerate(inputs))
+
+    windows = rng.integers(250, PADDING + 1, (6, 9))
+    for window, predicted in zip(windows.tolist(), network.predict(windows)):
+        pooled = (max(response(window[start:], n) for start in range(9 - 2)) for n in range(4))
+        features = [max(value + bias, 0) for value, bias in zip(pooled, network.filter_bias)]
+        odds = [
+            exp(bias + sum(x * weight for x, weight in zip(features, weights)))
+            for weights, bias in zip(network.output.T, network.output_bias)
+        ]
+        assert predicted.tolist() == pytest.approx([each / sum(odds) for each in odds], rel=1e-4)
+
+
 def test_gradients_agree_with_finite_differences():
     rng = np.random.default_rng(0)
     network = ByteNetwork(3, rng, widths=(1, 3), filters=4, dimensions=3)
