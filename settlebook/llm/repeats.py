@@ -3,8 +3,8 @@
 A suffix array finds the repeats within one shard, so the corpus is sharded by content: each window
 goes to the shard of its anchor, which equal windows share. Consecutive windows with one anchor
 travel together as an excerpt, and one whose anchor occurs nowhere else does not travel at all.
-Each task sorts the suffixes of its shard by external induced sorting, in bounded memory however
-large the shard is.
+Each task sorts the suffixes of its shard by external induced sorting, with queues and arrays on
+disk. The sort looks symbols up at random, so shards are made small enough for the page cache.
 
 An anchor that very many excerpts share would overload its shard. Its excerpts are reduced to the
 distinct ones, which are sharded anew by longer anchors. The longest anchor covers a whole window,
@@ -29,9 +29,11 @@ from settlebook.llm.suffixes.external import Workspace
 from settlebook.llm.suffixes.shard import repeated_windows
 from settlebook.operators.keyed import look_up
 from settlebook.session import shuffle_tasks
-from settlebook.sources.scratch import materialize, release_shuffles
+from settlebook.sources.scratch import freeing_shuffles, materialize
 from settlebook.tasks import Batches, map_batches
 
+SHARD_BYTES = 64 << 20
+
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
 
@@ -50,11 +52,10 @@ def find_repeats(
     texts = docs.select(document_key().alias("key"), utf8().alias("data"))
     texts = texts.where(F.length("data") >= min_bytes).withColumn("copied", F.lit(False))
     anchor_lengths = [max(min_bytes // 4, 1), min_bytes - min_bytes // 10, min_bytes]
-    runs = _repeated_runs(texts, min_bytes, anchor_lengths, crowd, space)
     span = F.struct("start", (F.col("start") + F.col("windows") + (min_bytes - 1)).alias("end"))
-    repeats = materialize(runs.groupBy("key").agg(F.collect_set(span).alias("repeats")), "repeats")
-    release_shuffles(docs.sparkSession)
-    return repeats
+    with freeing_shuffles(docs.sparkSession):
+        runs = _repeated_runs(texts, min_bytes, anchor_lengths, crowd, space)
+        return materialize(runs.groupBy("key").agg(F.collect_set(span).alias("repeats")), "repeats")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, **limits) -> DataFrame:
@@ -62,8 +63,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, **limits) -> DataFrame
 
     A null text is empty. Every row is a document, whether its id is null or repeated, so two equal
     rows lose their text to each other. Columns called repeats or kept are replaced. A cut may fall
-    inside a character; ``without_repeats`` gives valid text. An empty table stays empty. A very long
-    text is sorted in excerpts like any other, but one task holds it whole to cut it.
+    inside a character; ``without_repeats`` gives valid text. An empty table stays empty. A very
+    long text is sorted in excerpts like any other, but one task holds it whole to cut it.
     """
 
     def cut(texts: pa.Array, repeats: pa.Array) -> list[pa.Array]:
@@ -126,11 +127,15 @@ def _repeated_runs(
     if not anchor_lengths:
         windows = F.length("data") - (window - 1)
         whole = {"start": F.lit(0), "windows": windows, "anchor": F.xxhash64("data")}
-        return _search_shards(texts.withColumns(whole), window, space)
+        (size,) = texts.agg(F.sum(F.length("data"))).first()
+        return _search_shards(texts.withColumns(whole), size or 0, window, space)
 
     suspects = _suspects(texts, window, anchor_lengths[0], crowd)
-    runs = _search_shards(_excerpts(suspects, window, crowded=False), window, space)
-    if suspects.where(F.array_contains("wanted.crowded", True)).isEmpty():
+    stretch_bytes = F.when(~F.col("crowded"), F.col("windows") + (window - 1))
+    wanted = suspects.select(F.inline("wanted"))
+    size, has_crowds = wanted.agg(F.sum(stretch_bytes), F.bool_or("crowded")).first()
+    runs = _search_shards(_excerpts(suspects, window, crowded=False), size or 0, window, space)
+    if not has_crowds:
         return runs
 
     crowded = _excerpts(suspects, window, crowded=True)
@@ -177,9 +182,7 @@ def _suspects(texts: DataFrame, window: int, anchor_bytes: int, crowd: int) -> D
         .agg(F.collect_set(F.struct("start", "windows", "anchor", "crowded")).alias("wanted"))
     )
     # Excerpts overlap, so it is their texts that are stored.
-    suspects = materialize(texts.join(wanted, "key"), "suspects")
-    release_shuffles(texts.sparkSession)
-    return suspects
+    return materialize(texts.join(wanted, "key"), "suspects")
 
 
 def _excerpts(suspects: DataFrame, window: int, crowded: bool) -> DataFrame:
@@ -198,12 +201,13 @@ def _excerpts(suspects: DataFrame, window: int, crowded: bool) -> DataFrame:
     return suspects.select("key", "copied", F.inline(excerpts))
 
 
-def _search_shards(excerpts: DataFrame, window: int, space: Workspace) -> DataFrame:
+def _search_shards(excerpts: DataFrame, size: int, window: int, space: Workspace) -> DataFrame:
     """Sort the suffixes of each shard, and store the runs of repeated windows that this shows.
 
-    Of equal excerpts one is sorted, and none if their anchor has only excerpts with copies, since
-    then no window is in doubt.
+    ``size`` is the bytes of all excerpts. Of equal excerpts one is sorted, and none if their anchor
+    has only excerpts with copies, since then no window is in doubt.
     """
+    count = max(shuffle_tasks(excerpts.sparkSession), -(-size // SHARD_BYTES))
     equals = Window.partitionBy("anchor", "data").orderBy("data")
     in_doubt = F.bool_or(~F.col("copied")).over(Window.partitionBy("anchor"))
     copies = {
@@ -212,7 +216,7 @@ def _search_shards(excerpts: DataFrame, window: int, space: Workspace) -> DataFr
     }
     to_sort = F.when(F.col("is_first") & in_doubt, F.col("data")).alias("data")
     shards = (
-        excerpts.repartition(shuffle_tasks(excerpts.sparkSession), "anchor")
+        excerpts.repartition(count, "anchor")
         .withColumns(copies)
         .select("key", "start", "windows", "copied", to_sort)
     )

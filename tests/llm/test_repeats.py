@@ -135,6 +135,21 @@ def test_a_passage_in_every_document_does_not_pile_up_under_one_anchor(spark, mo
     assert max(largest) <= 20
 
 
+def test_more_text_makes_more_shards_and_not_larger_ones(spark, monkeypatch):
+    frame, counts = type(spark.range(0)), []
+    repartition = frame.repartition
+
+    def measure(rows, count, *keys):
+        counts.append(count)
+        return repartition(rows, count, *keys)
+
+    monkeypatch.setattr(frame, "repartition", measure)
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 1000)
+    text = prose(Random(6), 800)
+    assert_cut_like_brute_force(spark, [text, text[1:]], 40)
+    assert counts[0] >= 2 * len(text) / 1000 > 8
+
+
 def test_cut_texts_stay_valid_and_keep_their_columns(spark):
     texts = ["Aé-shared-ü!", "Bĩ-shared-ö?", " copy of it ", " copy of it\n", " ", None]
     docs = with_clashing_columns(documents(spark, texts).selectExpr("*", "-1 AS n", "0 AS kept"))
