@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -76,12 +75,3 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_CLEANUP_SETTING, earlier)
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark free the shuffle files of queries that have ended.
-
-    It does so when their plans are garbage collected, which may otherwise take half an hour.
-    """
-    gc.collect()
-    spark._jvm.System.gc()
