@@ -175,6 +175,16 @@ def test_files_are_written_and_replaced_behind_a_mount_table(spark, tmp_path):
     assert values(read, "line_no", "n") == [(n, str(n)) for n in range(1, 51)]
 
 
+def test_a_draft_replaces_a_file_by_hadoops_own_rule_where_the_path_is_not_a_local_uri(folder):
+    folder.write_bytes("a.csv", b"old")
+    staging = Staging(folder)
+    staging.folder.write_bytes("draft", b"new")
+    with pytest.raises(FileExistsError):
+        staging.publish("draft", "a.csv", replace=False)
+    staging.publish("draft", "a.csv")
+    assert Path(folder.path, "a.csv").read_text() == "new"
+
+
 def test_a_name_has_its_whole_label_or_nothing_is_written(spark, folder):
     def write(label: str) -> None:
         write_numbers(folder, numbers(spark, DE=[1]).withColumn("batch_label", F.lit(label)))
