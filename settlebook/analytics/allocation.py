@@ -35,7 +35,7 @@ from settlebook.operators.keyed import look_up, union_tables
 from settlebook.operators.ordered import with_running_total
 from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.session import shuffle_tasks
-from settlebook.sources.scratch import materialize
+from settlebook.sources.scratch import Scratch, materialize
 from settlebook.tasks import Batches, map_batches
 from settlebook.terms import BATCH_ORDER
 
@@ -87,22 +87,24 @@ def allocation_rounds(
     """The rounds of ``allocate_bookings``, one by one."""
     items, earlier = _open_items(red_orders, bookings, rules), None
     for number in count():
-        items = materialize(items, "open-items")
-        accounts = items.groupBy("customer_code").count()
-        size, largest = (n or 0 for n in accounts.agg(F.sum("count"), F.max("count")).first())
-        if earlier and not size:
-            return
-        if earlier and size > _SLOW_PROGRESS * earlier:
-            tile_items *= 2
-        log.info("allocating %d open items in tiles of %d", size, tile_items)
-
-        if is_divided := largest > tile_items:
-            crowded = accounts.where(F.col("count") > tile_items)
-            tiled = _with_tiles(items, crowded, tile_items, shift=number % 2 * tile_items // 2)
-        else:
-            tiled = items.selectExpr("*", "0L AS tile")
-        in_order = tiled.orderBy(*_TILE, "is_order", "row_seq", *BATCH_ORDER)
-        numbered = materialize(in_order.withColumn("item", F.monotonically_increasing_id()))
+        with Scratch() as scratch:
+            items = scratch.materialize(items, "open-items")
+            accounts = items.groupBy("customer_code").count()
+            size, largest = (n or 0 for n in accounts.agg(F.sum("count"), F.max("count")).first())
+            if earlier and not size:
+                return
+            if earlier and size > _SLOW_PROGRESS * earlier:
+                tile_items *= 2
+            log.info("allocating %d open items in tiles of %d", size, tile_items)
+
+            if is_divided := largest > tile_items:
+                crowded = accounts.where(F.col("count") > tile_items)
+                shift = number % 2 * tile_items // 2
+                tiled = _with_tiles(items, crowded, tile_items, shift, scratch)
+            else:
+                tiled = items.selectExpr("*", "0L AS tile")
+            in_order = tiled.orderBy(*_TILE, "is_order", "row_seq", *BATCH_ORDER)
+            numbered = materialize(in_order.withColumn("item", F.monotonically_increasing_id()))
         lots = _lots(numbered).unionByName(_outsiders(numbered)) if is_divided else _lots(numbered)
         decided = _decide(lots, int(rules.tolerance * 100))
         yield Round(size, tile_items, lots, _described(decided.dropna(), numbered))
@@ -133,12 +135,14 @@ def _open_items(red_orders: DataFrame, bookings: DataFrame, rules: Rules) -> Dat
     return items.withColumn("is_order", F.col("row_seq").isNull()).select(*_ITEM)
 
 
-def _with_tiles(items: DataFrame, crowded: DataFrame, tile_items: int, shift: int) -> DataFrame:
+def _with_tiles(
+    items: DataFrame, crowded: DataFrame, tile_items: int, shift: int, scratch: Scratch
+) -> DataFrame:
     """Add ``tile``. An amount is never divided, and however common it is, it has neighbours."""
     amount = ["customer_code", "cents"]
     weight = F.least(F.count("*"), F.lit(max(tile_items // _AMOUNTS_PER_TILE, 1))).alias("weight")
     own = look_up(items, crowded, ["customer_code"], "left_semi")
-    weights = materialize(own.groupBy(*amount).agg(weight), "amounts")
+    weights = scratch.materialize(own.groupBy(*amount).agg(weight), "amounts")
     counted = with_running_total(weights, ["customer_code"], "cents", "weight", "through")
     tiles = counted.selectExpr(*amount, f"(through - 1 + {shift}) div {tile_items} AS tile")
     return look_up(items, tiles, amount).fillna({"tile": 0})

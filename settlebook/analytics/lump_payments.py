@@ -12,7 +12,7 @@ A payment's cases are dropped as soon as two sets have been found for it, and ne
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,7 +28,7 @@ from settlebook.functions.names import customer_code, is_unreferenced
 from settlebook.operators.keyed import look_up, union_tables
 from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.session import shuffle_tasks
-from settlebook.sources.scratch import materialize
+from settlebook.sources.scratch import Scratch, materialize
 from settlebook.tasks import Batches, map_batches
 from settlebook.terms import BATCH_ORDER, PAYMENT
 
@@ -124,7 +124,12 @@ def _run_searches(batches: Batches, effort: Effort) -> Batches:
         yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
 
 
-def search_rounds(payments: DataFrame, owed: DataFrame, effort: Effort) -> Iterator[DataFrame]:
+def search_rounds(
+    payments: DataFrame,
+    owed: DataFrame,
+    effort: Effort,
+    store: Callable[[DataFrame, str], DataFrame] = materialize,
+) -> Iterator[DataFrame]:
     """The outcomes after each round, of which the last holds no open case."""
     tasks, task = shuffle_tasks(payments.sparkSession), partial(_run_searches, effort=effort)
 
@@ -138,12 +143,12 @@ def search_rounds(payments: DataFrame, owed: DataFrame, effort: Effort) -> Itera
     in_turn = Window.partitionBy(*_TARGET).orderBy("free", "off_centre", "country", *Case._fields)
     debts = None
     while True:
-        yield (outcomes := materialize(outcomes, "lumps"))
+        yield (outcomes := store(outcomes, "lumps"))
         found, undecided = outcomes.where("free IS NULL"), outcomes.where("free IS NOT NULL")
         if not (count := undecided.count()):
             return
         log.info("%d cases of lump payments are open", count)
-        debts = debts or materialize(_debts(owed.join(undecided, _DEBTOR, "left_semi")), "debts")
+        debts = debts or store(_debts(owed.join(undecided, _DEBTOR, "left_semi")), "debts")
         ambiguous = found.groupBy(*_TARGET).agg(F.sum("ways").alias("sets")).where("sets > 1")
         still_open = undecided.join(ambiguous, _TARGET, "left_anti")
         ranked = still_open.withColumn("is_due", F.row_number().over(in_turn) <= 4 * tasks)
@@ -153,7 +158,7 @@ def search_rounds(payments: DataFrame, owed: DataFrame, effort: Effort) -> Itera
 
 
 def _explanations(
-    payments: DataFrame, unpaid: DataFrame, before: int, after: int, effort: Effort
+    payments: DataFrame, unpaid: DataFrame, before: int, after: int, effort: Effort, work: Scratch
 ) -> DataFrame:
     """One row per amount paid that some orders add up to, with parts if only one set does."""
     paying_days = payments.groupBy(*_DAY).agg(F.max("paid").alias("most"))
@@ -165,7 +170,11 @@ def _explanations(
         .withColumn("booked_date", F.explode(window))
     )
     owed = look_up(debts, paying_days, _DAY, "inner").where(F.col("cents") <= F.col("most"))
-    *_, found = search_rounds(payments, owed, effort)
+    rounds = search_rounds(payments, owed, effort, work.materialize)
+    found = next(rounds)
+    for later in rounds:
+        work.free(found)
+        found = later
     return found.groupBy(*_TARGET).agg(
         F.min("country").alias("country"),
         F.when(F.sum("ways") == 1, F.min("parts")).alias("parts"),
@@ -215,8 +224,10 @@ def match_lump_payments(
         .withColumn("paid", cents("amount"))
     )
     unpaid = materialize(unpaid.withColumn("cents", cents("delta")).drop("delta"))
-    found = _explanations(payments.where(lacking.isNull()), unpaid, days_before, days_after, effort)
-    explained = materialize(look_up(payments, found, _TARGET))
+    with Scratch() as work:
+        usable = payments.where(lacking.isNull())
+        found = _explanations(usable, unpaid, days_before, days_after, effort, work)
+        explained = materialize(look_up(payments, found, _TARGET))
     claims = materialize(_claims(explained, unpaid, days_before, days_after))
 
     demand = claims.groupBy(*BATCH_ORDER).agg(F.sum("rivals").alias("demand"))

@@ -11,7 +11,6 @@ from settlebook.functions.names import customer_code
 from settlebook.operators.customers import name_appearances
 from settlebook.operators.graph import connected_components
 from settlebook.operators.keyed import look_up, union_tables
-from settlebook.sources.scratch import materialize
 
 
 def _appearances(rows: DataFrame, key: str, value: str) -> DataFrame:
@@ -66,7 +65,7 @@ def linked_accounts(customer_ids: DataFrame, erp_orders: DataFrame) -> DataFrame
     links = _links_through(customer_ids, "customer_id").union(
         _links_through(look_up(named, codes, ["customer_code"], "left_semi"), "order_id")
     )
-    members = materialize(connected_components(links).withColumnRenamed("node", "customer_code"))
+    members = connected_components(links).withColumnRenamed("node", "customer_code")
     groups = members.groupBy("component").agg(
         F.min("customer_code").alias("group_code"), F.count("*").alias("group_size")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlebook.operators.keyed import look_up
-from settlebook.sources.scratch import materialize
+from settlebook.sources.scratch import Scratch, materialize
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -37,21 +37,23 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each step merges every node into a randomly chosen leader, which removes a constant share of
     the nodes whatever the graph's shape. So even a long chain takes only logarithmically many
-    steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The
+    result is a stored table, and the tables of the steps are freed.
     """
     is_loop = F.col("node") == F.col("neighbour")
     both_ways = links.where(~is_loop).distinct().selectExpr(
         "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
     )
-    edges = materialize(both_ways, "edges")
-    steps: list[DataFrame] = []
-    while not steps or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, len(steps)), "leaders")
-        merged = _renamed(_renamed(edges, "node", leaders), "neighbour", leaders)
-        edges = materialize(merged.where(~is_loop).distinct(), "edges")
-        steps.append(leaders)
-
-    components = steps.pop()
-    for earlier in reversed(steps):
-        components = _renamed(earlier, "component", components)
-    return components.select("node", "component")
+    with Scratch() as scratch:
+        edges = scratch.materialize(both_ways, "edges")
+        steps: list[DataFrame] = []
+        while not steps or not edges.isEmpty():
+            leaders = scratch.materialize(_leaders(edges, len(steps)), "leaders")
+            merged = _renamed(_renamed(edges, "node", leaders), "neighbour", leaders)
+            edges = scratch.advance(edges, merged.where(~is_loop).distinct(), "edges")
+            steps.append(leaders)
+
+        components = steps.pop()
+        for earlier in reversed(steps):
+            components = _renamed(earlier, "component", components)
+        return materialize(components.select("node", "component"), "components")

@@ -42,11 +42,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> Folder:
 def temporary_folder(spark: SparkSession, purpose: str) -> Folder:
     """Make a fresh folder that is removed when the application ends."""
     folder = fresh_folder(spark, purpose)
-    made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder.create())
-    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
+    folder.create()
+    file_system, made = _located(folder)
+    file_system.deleteOnExit(made)
     return folder
 
 
+def _located(folder: Folder):
+    """The Hadoop file system that really holds an existing folder, and its path there."""
+    path = getattr(folder.spark._jvm, "org.apache.hadoop.fs.Path")(folder.address())
+    return path.getFileSystem(folder.spark._jsc.hadoopConfiguration()), path
+
+
 def output_folder(spark: SparkSession, path: str | None) -> Folder:
     """The folder that a caller chose for a job's outputs, or else a fresh one."""
     return Folder(spark, path) if path else fresh_folder(spark, "output")
@@ -56,11 +63,58 @@ def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
     """Compute ``rows`` once, for a result that is read several times or ends a long lineage.
 
     Unlike a checkpoint, the Parquet copy lets readers skip columns and tells Spark its true size.
+    It stays until the application ends; ``Scratch`` is for tables that can go sooner.
     """
-    spark = rows.sparkSession
-    path = temporary_folder(spark, purpose).path
-    rows.write.parquet(path, mode="append", compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, temporary_folder(rows.sparkSession, purpose))
+
+
+def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder.path, mode="append", compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+class Scratch:
+    """The working tables of one computation. They go when it frees them, ends or fails.
+
+    So a loop needs room for two of its steps, however many it takes. Whatever is to outlast the
+    ``with`` block must be stored by the plain ``materialize`` before the block ends.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, Folder] = {}
+        self._made: list[Folder] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        for folder in list(self._made):
+            self._remove(folder)
+
+    def materialize(self, rows: DataFrame, purpose: str = "rows") -> DataFrame:
+        """Compute ``rows`` once, into a fresh folder."""
+        folder = temporary_folder(rows.sparkSession, purpose)
+        self._made.append(folder)
+        table = _stored(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def free(self, table: DataFrame) -> None:
+        """Remove a table whose readers are all stored. One that was made elsewhere stays."""
+        if folder := self._folders.pop(table, None):
+            self._remove(folder)
+
+    def advance(self, table: DataFrame, rows: DataFrame, purpose: str = "rows") -> DataFrame:
+        """Store ``rows``, which are the last to read ``table``, and free that."""
+        successor = self.materialize(rows, purpose)
+        self.free(table)
+        return successor
+
+    def _remove(self, folder: Folder) -> None:
+        self._made.remove(folder)
+        file_system, made = _located(folder)
+        file_system.delete(made, True)
+        file_system.cancelDeleteOnExit(made)
 
 
 @contextmanager
