@@ -4,7 +4,7 @@ A suffix array finds the repeats within one shard, so the corpus is sharded by c
 goes to the shard of its anchor, which equal windows share. Consecutive windows with one anchor
 travel together as an excerpt, and one whose anchor occurs nowhere else does not travel at all.
 Each task sorts the suffixes of its shard by external induced sorting, with queues and arrays on
-disk. The sort looks symbols up at random, so shards are made small enough for the page cache.
+disk, so its memory does not depend on the size of the shard.
 
 An anchor that very many excerpts share would overload its shard. Its excerpts are reduced to the
 distinct ones, which are sharded anew by longer anchors. The longest anchor covers a whole window,
@@ -29,7 +29,7 @@ from settlebook.llm.suffixes.external import Workspace
 from settlebook.llm.suffixes.shard import repeated_windows
 from settlebook.operators.keyed import look_up
 from settlebook.session import shuffle_tasks
-from settlebook.sources.scratch import freeing_shuffles, materialize
+from settlebook.sources.scratch import Scratch, freeing_shuffles, materialize
 from settlebook.tasks import Batches, map_batches
 
 SHARD_BYTES = 64 << 20
@@ -53,8 +53,8 @@ def find_repeats(
     texts = texts.where(F.length("data") >= min_bytes).withColumn("copied", F.lit(False))
     anchor_lengths = [max(min_bytes // 4, 1), min_bytes - min_bytes // 10, min_bytes]
     span = F.struct("start", (F.col("start") + F.col("windows") + (min_bytes - 1)).alias("end"))
-    with freeing_shuffles(docs.sparkSession):
-        runs = _repeated_runs(texts, min_bytes, anchor_lengths, crowd, space)
+    with freeing_shuffles(docs.sparkSession), Scratch() as scratch:
+        runs = _repeated_runs(texts, min_bytes, anchor_lengths, crowd, space, scratch)
         return materialize(runs.groupBy("key").agg(F.collect_set(span).alias("repeats")), "repeats")
 
 
@@ -121,28 +121,35 @@ def _between(data: bytes, spans: Sequence[tuple[int, int]]) -> list[bytes]:
 
 
 def _repeated_runs(
-    texts: DataFrame, window: int, anchor_lengths: Sequence[int], crowd: int, space: Workspace
+    texts: DataFrame,
+    window: int,
+    anchor_lengths: Sequence[int],
+    crowd: int,
+    space: Workspace,
+    scratch: Scratch,
 ) -> DataFrame:
     """From key, data and copied, the runs of repeated windows: key, start and windows."""
     if not anchor_lengths:
         windows = F.length("data") - (window - 1)
         whole = {"start": F.lit(0), "windows": windows, "anchor": F.xxhash64("data")}
         (size,) = texts.agg(F.sum(F.length("data"))).first()
-        return _search_shards(texts.withColumns(whole), size or 0, window, space)
+        return _search_shards(texts.withColumns(whole), size or 0, window, space, scratch)
 
-    suspects = _suspects(texts, window, anchor_lengths[0], crowd)
+    suspects = _suspects(texts, window, anchor_lengths[0], crowd, scratch)
     stretch_bytes = F.when(~F.col("crowded"), F.col("windows") + (window - 1))
     wanted = suspects.select(F.inline("wanted"))
     size, has_crowds = wanted.agg(F.sum(stretch_bytes), F.bool_or("crowded")).first()
-    runs = _search_shards(_excerpts(suspects, window, crowded=False), size or 0, window, space)
+    excerpts = _excerpts(suspects, window, crowded=False)
+    runs = _search_shards(excerpts, size or 0, window, space, scratch)
     if not has_crowds:
         return runs
 
     crowded = _excerpts(suspects, window, crowded=True)
     copied = (F.count("*") > 1) | F.bool_or("copied")
     distinct = crowded.groupBy("data").agg(copied.alias("copied")).withColumn("key", _digest())
-    found = _repeated_runs(materialize(distinct, "crowd"), window, anchor_lengths[1:], crowd, space)
-    found = materialize(found.toDF("digest", "within", "windows"), "runs")
+    distinct = scratch.materialize(distinct, "crowd")
+    found = _repeated_runs(distinct, window, anchor_lengths[1:], crowd, space, scratch)
+    found = scratch.materialize(found.toDF("digest", "within", "windows"), "runs")
     places = crowded.select("key", "start", _digest().alias("digest"))
     placed = look_up(places, found, ["digest"], "inner")
     return runs.unionByName(placed.selectExpr("key", "start + within AS start", "windows"))
@@ -152,7 +159,9 @@ def _digest() -> Column:
     return F.unhex(F.sha2("data", 256))
 
 
-def _suspects(texts: DataFrame, window: int, anchor_bytes: int, crowd: int) -> DataFrame:
+def _suspects(
+    texts: DataFrame, window: int, anchor_bytes: int, crowd: int, scratch: Scratch
+) -> DataFrame:
     """The texts that have anchors which occur more than once, with those stretches: ``wanted``."""
 
     def anchor_windows(batches: Batches) -> Batches:
@@ -169,7 +178,7 @@ def _suspects(texts: DataFrame, window: int, anchor_bytes: int, crowd: int) -> D
             yield pa.record_batch(columns)
 
     schema = schema_with(texts, ["key"], "start int, windows int, anchor long, twice boolean")
-    anchored = materialize(map_batches(texts, anchor_windows, schema), "anchors")
+    anchored = scratch.materialize(map_batches(texts, anchor_windows, schema), "anchors")
     shared = (
         anchored.groupBy("anchor")
         .agg(F.count("*").alias("uses"), F.bool_or("twice").alias("twice"))
@@ -182,7 +191,7 @@ def _suspects(texts: DataFrame, window: int, anchor_bytes: int, crowd: int) -> D
         .agg(F.collect_set(F.struct("start", "windows", "anchor", "crowded")).alias("wanted"))
     )
     # Excerpts overlap, so it is their texts that are stored.
-    return materialize(texts.join(wanted, "key"), "suspects")
+    return scratch.advance(anchored, texts.join(wanted, "key"), "suspects")
 
 
 def _excerpts(suspects: DataFrame, window: int, crowded: bool) -> DataFrame:
@@ -201,7 +210,9 @@ def _excerpts(suspects: DataFrame, window: int, crowded: bool) -> DataFrame:
     return suspects.select("key", "copied", F.inline(excerpts))
 
 
-def _search_shards(excerpts: DataFrame, size: int, window: int, space: Workspace) -> DataFrame:
+def _search_shards(
+    excerpts: DataFrame, size: int, window: int, space: Workspace, scratch: Scratch
+) -> DataFrame:
     """Sort the suffixes of each shard, and store the runs of repeated windows that this shows.
 
     ``size`` is the bytes of all excerpts. Of equal excerpts one is sorted, and none if their anchor
@@ -222,4 +233,4 @@ def _search_shards(excerpts: DataFrame, size: int, window: int, space: Workspace
     )
     schema = schema_with(shards, ["key"], "start int, windows int")
     search = partial(repeated_windows, window=window, space=space)
-    return materialize(map_batches(shards, search, schema), "runs")
+    return scratch.materialize(map_batches(shards, search, schema), "runs")

@@ -70,8 +70,7 @@ def near_duplicate_groups(
     """
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
     components = connected_components(close_fingerprints(prints, max_distance))
-    components = materialize(components.toDF("fingerprint", "component"), "components")
-    grouped = look_up(prints, components, ["fingerprint"])
+    grouped = look_up(prints, components.toDF("fingerprint", "component"), ["fingerprint"])
     grouped = grouped.withColumn("component", F.coalesce("component", "fingerprint"))
     first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
     firsts = grouped.groupBy("component").agg(first.alias("first"))

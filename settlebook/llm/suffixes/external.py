@@ -1,21 +1,22 @@
-"""Arrays and priority queues that move to a task's spill folder when they outgrow memory.
+"""The memory limits of a sort, and the array operations that keep to them.
 
-The files have no names and vanish with the task. Nothing in them is needed after a lost executor.
+An array within the limit is a plain one. A larger one is a file, and permuting it does not jump
+about in that file: the moves pass through a priority queue, which hands them out window by window.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import IO, NamedTuple
+from typing import IO
 
 import numpy as np
 
+from settlebook.llm.common.arrays import chunks
+from settlebook.llm.suffixes.spill import Columns, DiskArray, DiskQueue, spill_folder
 
-def _spill_folder() -> str | None:
-    return os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None
+Array = np.ndarray | DiskArray
 
 
 @dataclass(frozen=True)
@@ -29,103 +30,86 @@ class Workspace:
     block: int = 1 << 17
     resident_bytes: int = 16 << 20
 
+    def _window(self, dtype: np.dtype) -> int:
+        return max(self.resident_bytes // np.dtype(dtype).itemsize, 1)
+
     def spool(self) -> IO[bytes]:
         """A file that stays in memory while it is small."""
-        return tempfile.SpooledTemporaryFile(self.resident_bytes, dir=_spill_folder())
+        return tempfile.SpooledTemporaryFile(self.resident_bytes, dir=spill_folder())
 
-    def zeros(self, length: int, dtype: np.dtype) -> np.ndarray:
-        """A writable array, mapped from a file if it is large."""
-        if length * np.dtype(dtype).itemsize <= self.resident_bytes:
-            return np.zeros(length, dtype)
-        return _mapped(length, dtype)
+    def queue(self, dtypes: Sequence[np.dtype]) -> DiskQueue:
+        """An empty priority queue. It spills at half the limit, since merging copies its runs."""
+        return DiskQueue(dtypes, self.block, self.resident_bytes // 2)
 
-    @staticmethod
-    def sink(length: int, dtype: np.dtype) -> np.ndarray:
-        """An array for values that nobody needs. All its items share one place."""
-        return np.ndarray(length, dtype, np.zeros(1, dtype), strides=(0,))
+    def zeros(self, length: int, dtype: np.dtype) -> Array:
+        """A writable array."""
+        if length <= self._window(dtype):
+            return np.zeros(length, dtype)
+        with tempfile.TemporaryFile(dir=spill_folder()) as file:
+            file.truncate(length * np.dtype(dtype).itemsize)
+            return DiskArray(file, dtype, self._window(dtype))
 
-    def concatenate(self, parts: Iterable[np.ndarray], dtype: np.dtype) -> np.ndarray:
-        """Join a stream of arrays, mapped from a file if the result is large."""
+    def concatenate(self, parts: Iterable[np.ndarray], dtype: np.dtype) -> Array:
+        """Join a stream of arrays into one that is only to be read."""
         with self.spool() as file:
             for part in parts:
-                file.write(np.ascontiguousarray(part, dtype))
-            is_large = file.tell() > self.resident_bytes
+                part = np.ascontiguousarray(part, dtype)
+                if file.tell() + part.nbytes > self.resident_bytes:
+                    file.rollover()
+                file.write(part)
+            if file.tell() > self.resident_bytes:
+                return DiskArray(file, dtype, self._window(dtype))
             file.seek(0)
-            if is_large:
-                return np.asarray(np.memmap(file, dtype, "r"))
             return np.frombuffer(file.read(), dtype)
 
+    def scatter(self, moves: Iterable[Columns], length: int, dtype: np.dtype) -> Array:
+        """The array that a stream of (places, values) fills, written from front to end.
 
-def _mapped(shape: int | tuple[int, int], dtype: np.dtype) -> np.ndarray:
-    with tempfile.TemporaryFile(dir=_spill_folder()) as file:
-        return np.asarray(np.memmap(file, dtype, "w+", shape=shape))
-
-
-class Suffixes(NamedTuple):
-    """Suffix tuples in columns: first symbol, position, and common prefix with the one before."""
-
-    symbol: np.ndarray
-    position: np.ndarray
-    lcp: np.ndarray
-
-    @property
-    def size(self) -> int:
-        return len(self.symbol)
-
-    def take(self, rows: np.ndarray | slice) -> Suffixes:
-        return Suffixes(*(column[rows] for column in self))
-
-    @staticmethod
-    def stack(parts: Sequence[Suffixes]) -> Suffixes:
-        return Suffixes(*map(np.concatenate, zip(*parts)))
-
-    def by_symbol(self) -> Suffixes:
-        """These tuples, stably sorted."""
-        if (self.symbol[1:] >= self.symbol[:-1]).all():
-            return self
-        return self.take(np.argsort(self.symbol, kind="stable"))
-
-
-class SuffixQueue:
-    """A disk-backed priority queue: lowest symbol first, and first in, first out among equals.
-
-    Each push is a sorted run. When the runs in memory reach the limit they are merged into one run
-    on disk, and a pop merges the heads of all runs.
-    """
-
-    def __init__(self, space: Workspace, dtype: np.dtype):
-        self._space = space
-        self._dtype = dtype
-        self._spilled: list[Suffixes] = []
-        self._resident: list[Suffixes] = []
-        self.nothing = Suffixes(*np.zeros((3, 0), dtype))
-
-    def __len__(self) -> int:
-        return sum(run.size for run in self._spilled + self._resident)
-
-    def push(self, suffixes: Suffixes) -> None:
-        run = Suffixes(*(column.astype(self._dtype, copy=False) for column in suffixes))
-        self._resident.append(run.by_symbol())
-        if sum(3 * run.symbol.nbytes for run in self._resident) > self._space.resident_bytes:
-            merged = Suffixes.stack(self._resident).by_symbol()
-            stored = _mapped((3, merged.size), self._dtype)
-            for row, column in zip(stored, merged):
-                row[:] = column
-            self._spilled.append(Suffixes(*stored))
-            self._resident = []
-
-    def pop(self, below: int) -> Suffixes:
-        """Remove the first tuples whose symbol is less than ``below``, a block of them at most.
-
-        If there are more than a block, they must all have the same symbol.
+        Places that get no value are zero.
         """
-        heads, room, bound = [self.nothing], self._space.block, self._dtype(below)
-        for runs in (self._spilled, self._resident):
-            for index, run in enumerate(runs):
-                count = min(int(run.symbol.searchsorted(bound)), room)
-                if count:
-                    heads.append(run.take(slice(count)))
-                    runs[index] = run.take(slice(count, None))
-                    room -= count
-            runs[:] = [run for run in runs if run.size]
-        return Suffixes.stack(heads).by_symbol()
+        window = self._window(dtype)
+
+        def filled(part: slice, own: Iterable[Columns]) -> np.ndarray:
+            items = np.zeros(part.stop - part.start, dtype)
+            for places, values in own:
+                items.put(places, values)
+            return items
+
+        if length <= window:
+            return filled(slice(0, length), moves)
+        windows = self._by_window(moves, length, window, dtype)
+        return self.concatenate((filled(*each) for each in windows), dtype)
+
+    def gather(self, array: Array, requests: Iterable[np.ndarray], count: int) -> Array:
+        """The items at a stream of ``count`` places; ``array`` is read once, from front to end."""
+        if isinstance(array, np.ndarray):
+            return self.concatenate(map(array.take, requests), array.dtype)
+
+        def numbered() -> Iterator[Columns]:
+            asked = 0
+            for places in requests:
+                yield places, np.arange(asked, asked + len(places))
+                asked += len(places)
+
+        def answers() -> Iterator[Columns]:
+            window, serial = self._window(array.dtype), np.min_scalar_type(-count - 1)
+            for part, own in self._by_window(numbered(), len(array), window, serial):
+                items = array[part]
+                yield from ((numbers, items.take(places)) for places, numbers in own)
+
+        return self.scatter(answers(), count, array.dtype)
+
+    def _by_window(
+        self, moves: Iterable[Columns], length: int, window: int, dtype: np.dtype
+    ) -> Iterator[tuple[slice, Iterator[Columns]]]:
+        """Each window of an array in turn, with its own (places within the window, values)."""
+        queue = self.queue([np.int32, np.min_scalar_type(-window), dtype])
+        for places, values in moves:
+            numbers = places // np.int64(window)
+            queue.push([numbers, places - numbers * window, values])
+
+        def drain(number: int) -> Iterator[Columns]:
+            while len((popped := queue.pop(number + 1))[0]):
+                yield popped[1:]
+
+        return ((part, drain(number)) for number, part in enumerate(chunks(length, window)))

@@ -7,8 +7,10 @@ names, at most half as long, is sorted in the same way. See Nong, Zhang and Chan
 algorithms for linear time suffix array construction", 2011, and for the priority queues Bingmann,
 Fischer and Osipov, "Inducing suffix and LCP arrays in external memory", 2013.
 
-Queues and results are read and written in order. The texts and the lists of valleys are looked up
-at random through mapped files, so a shard beyond the page cache wants a solid-state disk.
+One scan of the text gives each valley the symbols on both its sides. They travel with the tuples,
+and every permutation goes through a queue, so files are read and written in order. Three things
+are still looked up, a block at a time and from front to end: slopes and stretches longer than the
+symbols carried, the common prefix at the seam of each bucket, and two numbers for each bucket.
 """
 
 from __future__ import annotations
@@ -18,41 +20,37 @@ from collections.abc import Iterator
 import numpy as np
 
 from settlebook.llm.common.arrays import chunks
-from settlebook.llm.suffixes.external import Workspace
-from settlebook.llm.suffixes.sweep import Sweep, common_prefix
+from settlebook.llm.suffixes.external import Array, Workspace
+from settlebook.llm.suffixes.sweep import Step, Sweep, common_prefix
+from settlebook.llm.suffixes.tuples import Packing, Suffixes
 
-Sorted = tuple[np.ndarray, np.ndarray]
+Sorted = tuple[Array, Array]
 
 
-def sort_suffixes(text: np.ndarray, alphabet: int, space: Workspace) -> Sorted:
+def sort_suffixes(text: Array, alphabet: int, space: Workspace) -> Sorted:
     """The positions of all suffixes in order, and each one's common prefix with the one before.
 
     Symbols are below ``alphabet``. The last is 0, which occurs nowhere else.
     """
-    dtype = np.int32 if len(text) < 1 << 30 else np.int64
-    counts = space.zeros(alphabet, dtype)
+    counts = np.zeros(alphabet, np.int32 if len(text) < 1 << 30 else np.int64)
+    if len(text) == 1:
+        return _sort_distinct(np.zeros(1, counts.dtype), space)
     for chunk in chunks(len(text), space.block):
-        np.add.at(counts, text[chunk], dtype(1))
-    if counts.max() == 1:
-        return _sort_distinct(text, counts, space)
+        counts += np.bincount(text[chunk], minlength=alphabet)
+    return _Level(text, counts, space).sort()
 
-    valleys = space.concatenate(_valleys(text, space), dtype)
-    by_name = sort_suffixes(*_name_stretches(text, counts, valleys, space), space)
-    return _induce(text, counts, _sorted_valleys(text, valleys, by_name, space), space, True)
 
-
-def _sort_distinct(text: np.ndarray, counts: np.ndarray, space: Workspace) -> Sorted:
-    order, ends = space.zeros(len(text), counts.dtype), np.cumsum(counts, out=counts)
-    for chunk in chunks(len(text), space.block):
-        order[ends[text[chunk]] - 1] = np.arange(chunk.start, chunk.stop)
-    return order, space.zeros(len(text), counts.dtype)
+def _sort_distinct(names: Array, space: Workspace) -> Sorted:
+    """Where every name occurs once, it is the rank of its suffix."""
+    parts = chunks(len(names), space.block)
+    moves = ((names[part], np.arange(part.start, part.stop)) for part in parts)
+    return space.scatter(moves, len(names), names.dtype), space.zeros(len(names), names.dtype)
 
 
-def _valleys(text: np.ndarray, space: Workspace) -> Iterator[np.ndarray]:
+def _valley_positions(text: Array, block: int) -> Iterator[np.ndarray]:
     """The positions where the text falls for the last time before it rises or ends."""
     changes, falls = np.zeros(1, np.int64), np.zeros(1, bool)
-    for chunk in chunks(len(text) - 1, space.block):
-        earlier, later = text[chunk], text[1:][chunk]
+    for chunk, earlier, later in _neighbours(text, block):
         changed = np.flatnonzero(earlier != later)
         changes = np.append(changes[-1], changed + chunk.start + 1)
         falls = np.append(falls[-1], (earlier > later)[changed])
@@ -60,70 +58,148 @@ def _valleys(text: np.ndarray, space: Workspace) -> Iterator[np.ndarray]:
     yield changes[-1:]
 
 
-def _induce(
-    text: np.ndarray, counts: np.ndarray, seeds: Iterator[Sorted], space: Workspace, exact: bool
-) -> Sorted:
-    """Sort all suffixes from the valleys in ``seeds``.
-
-    If these are ``exact``, in order and with their common prefixes, so is the result. Otherwise
-    suffixes are sorted only as far as their next valley, and get no common prefixes.
-    """
-    size = len(text)
-    order = space.zeros(size, counts.dtype)
-    lcp = space.zeros(size + 1, counts.dtype) if exact else space.sink(size + 1, counts.dtype)
-    filled = 0
-    for block, is_seed in Sweep(text, counts, space, True, exact).run(seeds, in_order=exact):
-        rows = np.flatnonzero(~is_seed)
-        place = slice(filled, filled + len(rows))
-        order[place], lcp[place], filled = block.position[rows], block.lcp[rows], place.stop
-
-    # Going down, a suffix comes after the next greater one, and so carries that one's prefix. The
-    # result grows from the end of the same arrays, and reaches a seed only after it has been read.
-    falling, carried = order[:filled][::-1], lcp[1 : filled + 1][::-1]
-    seeds = ((falling[part].copy(), carried[part].copy()) for part in chunks(filled, space.block))
-    done = 0
-    for block, _ in Sweep(text, counts, space, False, exact).run(seeds, in_order=True):
-        place = slice(done, done + block.size)
-        order[::-1][place], lcp[::-1][place], done = block.position, block.lcp, place.stop
-    # The final 0 was induced as the symbol before the first one, at position -1.
-    order[0], lcp[0] = size - 1, 0
-    return order, lcp[:size]
-
-
-def _name_stretches(
-    text: np.ndarray, counts: np.ndarray, valleys: np.ndarray, space: Workspace
-) -> tuple[np.ndarray, int]:
-    """Number the distinct stretches between valleys in order; return their text and alphabet."""
-    parts = list(chunks(len(valleys), space.block))
-    order, _ = _induce(text, counts, ((valleys[part],) * 2 for part in parts), space, False)
-    next_valley = space.zeros(len(text), valleys.dtype)
-    for part in parts:
-        next_valley[valleys[part]] = np.arange(part.start, part.stop) + 1
-
-    names = space.zeros(len(valleys), valleys.dtype)
-    starts = lengths = numbers = np.zeros(1, np.int64)
-    for chunk in chunks(len(text) - 1, space.block):
-        ends = next_valley.take(order[1:][chunk])
-        ends = ends[np.flatnonzero(ends)].astype(np.int64)
-        starts = np.append(starts[-1], valleys[ends - 1])
-        lengths = np.append(lengths[-1], valleys[ends] - starts[1:] + 1)
-        is_new = lengths[1:] != lengths[:-1]
-        alike = np.flatnonzero(~is_new)
-        shared = common_prefix(text, starts[alike], starts[alike + 1], lengths[alike])
-        is_new[alike] = shared < lengths[alike]
-        numbers = np.cumsum(np.append(numbers[-1], is_new))
-        names[ends - 1] = numbers[1:]
-    return names, int(numbers[-1]) + 1
-
-
-def _sorted_valleys(
-    text: np.ndarray, valleys: np.ndarray, by_name: Sorted, space: Workspace
-) -> Iterator[Sorted]:
-    """Turn the order and common prefixes of the text of names into those of the valleys."""
-    order, shared_names = by_name
-    yield valleys[-1:], np.zeros(1, valleys.dtype)
-    for chunk in chunks(len(order) - 1, space.block):
-        earlier, later, shared = order[chunk], order[1:][chunk], shared_names[1:][chunk]
-        starts, parting = valleys.take(later), valleys.take(later + shared)
-        beyond = common_prefix(text, valleys.take(earlier + shared), parting)
-        yield starts, parting - starts + beyond
+def _neighbours(array: Array, block: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """All items but the last, in blocks: (their places, the items, the item after each)."""
+    for chunk in chunks(len(array) - 1, block):
+        items = array[chunk.start : chunk.stop + 1]
+        yield chunk, items[:-1], items[1:]
+
+
+def _backwards(array: Array, block: int) -> Iterator[np.ndarray]:
+    for chunk in chunks(len(array), block):
+        yield array[len(array) - chunk.stop : len(array) - chunk.start][::-1]
+
+
+class _Level:
+    """One level of the recursion: a text whose symbols occur ``counts`` times."""
+
+    def __init__(self, text: Array, counts: Array, space: Workspace):
+        self._text, self._counts, self._space, self._index = text, counts, space, counts.dtype
+        self._packing = Packing(text, len(counts))
+        fields = {"position": self._index, "length": self._index, "before": "i8", "ahead": "i8"}
+        valley = np.dtype(list(fields.items()))
+        self._valleys = space.concatenate(self._describe_valleys(valley), valley)
+
+    def sort(self) -> Sorted:
+        """The suffix and common-prefix arrays of the text."""
+        steps = self._induce(self._sorted_valleys(*self._sort_names()), exact=True)
+        size = left = len(self._text)
+        order, lcp = self._space.zeros(size, self._index), self._space.zeros(size, self._index)
+        for block, _, _ in steps:
+            start = left - block.size
+            # The final 0 is induced as the symbol before the first one, at position -1.
+            order[start:left] = np.where(block.position < 0, size - 1, block.position)[::-1]
+            lcp[start + 1 : left + 1] = block.lcp[::-1][: size - start - 1]
+            left = start
+        return order, lcp
+
+    def _describe_valleys(self, valley: np.dtype) -> Iterator[np.ndarray]:
+        """Each valley with the length of its stretch, both ends included, and its surroundings."""
+        space, packing = self._space, self._packing
+
+        def described(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            columns = [starts, ends - starts + 1, packing.before(starts), packing.ahead(starts)]
+            return np.rec.fromarrays(columns, valley)
+
+        positions = space.concatenate(_valley_positions(self._text, space.block), self._index)
+        for _, starts, ends in _neighbours(positions, space.block):
+            yield described(starts, ends)
+        yield described(positions[-1:], positions[-1:])
+
+    def _seeds(self, valleys: np.ndarray, lcp: np.ndarray) -> Suffixes:
+        symbols = self._packing.first(valleys["ahead"])
+        return Suffixes(symbols, valleys["position"], lcp, valleys["before"])
+
+    def _induce(self, valleys: Iterator[Suffixes], exact: bool) -> Iterator[Step]:
+        """Sort all suffixes from the valleys, and give them from the greatest down.
+
+        If the valleys are ``exact``, in order and with their common prefixes, so is the result.
+        Otherwise suffixes are sorted only as far as their next valley, whose ``lcp`` they keep.
+        """
+        space = self._space
+        record = np.dtype(list(zip(Suffixes._fields, Suffixes.dtypes(self._index))))
+        upwards = Sweep(self._packing, self._counts, space, True, exact).run(valleys, exact)
+        # Without common prefixes, only the top of a falling slope matters to the way down.
+        kept = (
+            block.take(np.flatnonzero(~is_seed & (is_last | exact)))
+            for block, is_seed, is_last in upwards
+        )
+        falling = space.concatenate((np.rec.fromarrays(each, record) for each in kept), record)
+
+        def descending() -> Iterator[Suffixes]:
+            """Going down, a suffix comes after the next greater one, and carries its prefix."""
+            lcp = np.zeros(1, self._index)
+            for tuples in _backwards(falling, space.block):
+                lcp = np.append(lcp[-1], tuples["lcp"])
+                carried = lcp[:-1] if exact else lcp[1:]
+                yield Suffixes(tuples["symbol"], tuples["position"], carried, tuples["before"])
+
+        return Sweep(self._packing, self._counts, space, False, exact).run(descending(), True)
+
+    def _sort_names(self) -> Sorted:
+        names, counts = self._name_stretches()
+        if len(counts) == len(names):
+            return _sort_distinct(names, self._space)
+        return _Level(names, counts, self._space).sort()
+
+    def _sort_stretches(self) -> Array:
+        """The numbers of the valleys in the order of their stretches."""
+        space, count = self._space, len(self._valleys)
+        # The slopes that a valley induces lead to the valley before it, whose number they carry.
+        seeds = (
+            self._seeds(self._valleys[part], np.arange(part.start - 1, part.stop - 1) % count)
+            for part in chunks(count, space.block)
+        )
+        steps = self._induce(seeds, exact=False)
+        reached = (block.lcp[is_last & ~is_seed] for block, is_seed, is_last in steps)
+        descending = space.concatenate(reached, self._index)
+        return space.concatenate(_backwards(descending, space.block), self._index)
+
+    def _name_stretches(self) -> tuple[Array, Array]:
+        """Number the distinct stretches in order; return their text, and how often each occurs."""
+        space, count, numbers = self._space, len(self._valleys), self._sort_stretches()
+        parts = list(chunks(count, space.block))
+
+        def ascending_names() -> Iterator[np.ndarray]:
+            stretches = space.gather(self._valleys, (numbers[part] for part in parts), count)
+            yield (names := np.zeros(1, np.int64))
+            for _, earlier, later in _neighbours(stretches, space.block):
+                length = later["length"] * (earlier["length"] == later["length"])
+                is_new = (length == 0) | (self._shared(earlier, later, length) < length)
+                yield (names := names[-1] + np.cumsum(is_new))
+
+        ascending = space.concatenate(ascending_names(), self._index)
+        counts = space.zeros(int(ascending[-1:][0]) + 1, self._index)
+        for names in (ascending[part] for part in parts):
+            counts[names[0] : names[-1] + 1] += np.bincount(names - names[0])
+        moves = ((numbers[part], ascending[part]) for part in parts)
+        return space.scatter(moves, count, self._index), counts
+
+    def _shared(
+        self, valleys: np.ndarray, others: np.ndarray, enough: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The common prefixes of pairs of valleys, as ``common_prefix`` gives them."""
+        width = self._packing.width
+        shared = self._packing.agreement(valleys["ahead"], others["ahead"])
+        rows = np.flatnonzero((shared == width) & (enough is None or enough > width))
+        beyond = (side["position"][rows] + width for side in (valleys, others))
+        missing = None if enough is None else enough[rows] - width
+        shared[rows] += common_prefix(self._text, *beyond, missing)
+        return shared
+
+    def _sorted_valleys(self, order: Array, shared_names: Array) -> Iterator[Suffixes]:
+        """Turn the order and common prefixes of the text of names into those of the valleys."""
+        space, count = self._space, 3 * (len(order) - 1)
+
+        def requests() -> Iterator[np.ndarray]:
+            """Each valley, and those at which it and the one before it in order part."""
+            for chunk, earlier, later in _neighbours(order, -(-space.block // 3)):
+                shared = shared_names[chunk.start + 1 : chunk.stop + 1]
+                yield np.column_stack([later, later + shared, earlier + shared]).ravel()
+
+        found = space.gather(self._valleys, requests(), count)
+        yield self._seeds(self._valleys[-1:], np.zeros(1, self._index))
+        for chunk in chunks(count, 3 * space.block):
+            valleys, parting, other = found[chunk].reshape(-1, 3).T
+            alike = parting["position"] - valleys["position"]
+            yield self._seeds(valleys, alike + self._shared(parting, other))

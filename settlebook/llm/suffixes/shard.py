@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from settlebook.llm.common.arrays import chunks, flat_bytes, offsets_of, ranges, run_starts
 from settlebook.llm.common.tasks import slices
-from settlebook.llm.suffixes.external import Workspace
+from settlebook.llm.suffixes.external import Array, Workspace
 from settlebook.llm.suffixes.induced_sort import sort_suffixes
 from settlebook.tasks import Batches
 
@@ -49,17 +49,21 @@ def _lay_out(excerpts: Batches, owners: IO[bytes]) -> Iterator[np.ndarray]:
     yield np.array([END])
 
 
-def _mark_repeats(text: np.ndarray, window: int, space: Workspace) -> np.ndarray:
+def _mark_repeats(text: Array, window: int, space: Workspace) -> Array:
     """Whether the suffix at each position shares ``window`` symbols with a neighbour in order."""
     order, lcp = sort_suffixes(text, FIRST_BYTE + 256, space)
-    is_repeated = space.zeros(len(text), bool)
-    for chunk in chunks(len(text), space.block):
-        ranks = np.flatnonzero(lcp[chunk] >= window) + chunk.start
-        is_repeated[order[ranks]] = is_repeated[order[ranks - 1]] = True
-    return is_repeated
 
+    def marks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for chunk in chunks(len(text), space.block):
+            positions = order[chunk]
+            is_long = np.append(lcp[chunk.start : chunk.stop + 1] >= window, False)
+            repeated = positions[(is_long[:-1] | is_long[1:])[: len(positions)]]
+            yield repeated, np.ones(len(repeated), bool)
 
-def _runs(owners: pa.RecordBatch, is_repeated: np.ndarray) -> pa.RecordBatch:
+    return space.scatter(marks(), len(text), bool)
+
+
+def _runs(owners: pa.RecordBatch, is_repeated: Array) -> pa.RecordBatch:
     start, place, windows, copied = (
         owners[name].to_numpy(zero_copy_only=False)
         for name in ("start", "place", "windows", "copied")

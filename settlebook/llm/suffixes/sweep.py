@@ -4,7 +4,7 @@ Suffixes with the same first symbol are in the order of the suffixes that follow
 sweep takes suffixes out of a priority queue in order, and for each puts in the one that starts a
 position earlier. The new tuple carries its common prefix with the tuple that entered the same
 bucket before it: one more than the least common prefix met in between (Fischer, "Inducing the
-LCP-array", 2011).
+LCP-array", 2011). It also carries the symbols before it, so the text is not needed to go on.
 
 To work on arrays instead of single tuples, a step takes out as many whole buckets as fit in a
 block. Predecessors that belong in those same buckets skip the queue and are placed at once.
@@ -13,18 +13,20 @@ block. Predecessors that belong in those same buckets skip the queue and are pla
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 from settlebook.llm.common.arrays import run_starts
-from settlebook.llm.suffixes.external import Suffixes, SuffixQueue, Workspace
+from settlebook.llm.suffixes.external import Array, Workspace
+from settlebook.llm.suffixes.tuples import Packing, Suffixes
 
 # The order of the suffixes of one bucket, by where they came from.
 QUEUED, PLACED, SEED = range(3)
 
 
 def common_prefix(
-    text: np.ndarray, left: np.ndarray, right: np.ndarray, enough: np.ndarray | None = None
+    text: Array, left: np.ndarray, right: np.ndarray, enough: np.ndarray | None = None
 ) -> np.ndarray:
     """Compare pairs of different suffixes directly, stopping once ``enough`` symbols agree."""
     shared = np.zeros(len(left), np.int64)
@@ -75,24 +77,29 @@ def _order_by_successors(group: np.ndarray, successor: np.ndarray, roots: int) -
     return order
 
 
+class Step(NamedTuple):
+    """A block of suffixes in order, which of them are seeds, and which induce no further one."""
+
+    suffixes: Suffixes
+    is_seed: np.ndarray
+    is_last: np.ndarray
+
+
 class Sweep:
-    """A sweep over ``text``, whose symbols occur ``counts`` times, upwards or downwards.
+    """A sweep over the text of ``packing``, whose symbols occur ``counts`` times, up or down.
 
     A downward sweep mirrors the alphabet, so that both directions share all their code. Without
-    ``with_lcp`` only the order is found, and the common prefixes mean nothing.
+    ``with_lcp`` only the order is found, and each tuple keeps the ``lcp`` of its seed as a label.
     """
 
     def __init__(
-        self, text: np.ndarray, counts: np.ndarray, space: Workspace, upwards: bool, with_lcp: bool
+        self, packing: Packing, counts: Array, space: Workspace, upwards: bool, with_lcp: bool
     ):
-        dtype = counts.dtype.type
-        self._text, self._space, self._upwards, self._with_lcp = text, space, upwards, with_lcp
-        self._dtype = dtype
+        self._packing, self._text, self._counts, self._space = packing, packing.text, counts, space
+        self._upwards, self._with_lcp = upwards, with_lcp
+        self._dtype = dtype = counts.dtype.type
         self._alphabet = len(counts)
-        self._bucket_starts = space.zeros(len(counts) + 1, np.int64)
-        self._bucket_starts[1:] = counts if upwards else counts[::-1]
-        np.cumsum(self._bucket_starts, out=self._bucket_starts)
-        self._queue, self._seeds = SuffixQueue(space, dtype), SuffixQueue(space, dtype)
+        self._queue, self._seeds = (space.queue(Suffixes.dtypes(dtype)) for _ in range(2))
         self._last = (-1, 0, False)
         # For each bucket, the step that last pushed to it and the least common prefix in the rest
         # of that step; and for each step, the least one in all steps since.
@@ -100,46 +107,65 @@ class Sweep:
         self._least_after_push = space.zeros(len(counts), dtype)
         self._least_after_step = np.zeros(1, dtype)
 
-    def run(
-        self, seeds: Iterator[tuple[np.ndarray, np.ndarray]], in_order: bool
-    ) -> Iterator[tuple[Suffixes, np.ndarray]]:
-        """From (positions, common prefixes) of the seeds, yield (suffixes, which are seeds).
+    def run(self, seeds: Iterator[Suffixes], in_order: bool) -> Iterator[Step]:
+        """Yield the seeds and all suffixes that they induce, in the order of the sweep.
 
-        Seeds that come ``in_order`` are read only a block ahead, so they never go to disk.
+        Seeds that come ``in_order`` are read only a block ahead, so they do not pile up on disk.
         """
 
+        def pop_queued(below: int) -> Suffixes:
+            return Suffixes(*self._queue.pop(below))
+
         def pop_seeds(below: int) -> Suffixes:
             while not (in_order and len(self._seeds) >= self._space.block):
                 if (more := next(seeds, None)) is None:
                     break
-                self._seeds.push(Suffixes(self._symbols(more[0]), *more))
-            return self._seeds.pop(below)
+                self._seeds.push(more._replace(symbol=self._oriented(more.symbol)))
+            return Suffixes(*self._seeds.pop(below))
 
-        starts, nothing, low = self._bucket_starts, self._queue.nothing, 0
+        nothing, low = Suffixes(*self._queue.nothing), 0
         while low < self._alphabet:
-            high = int(starts.searchsorted(starts[low] + self._space.block, "right")) - 1
+            high = low + self._buckets_in_block(low)
             if high > low:
-                queued, seeded = self._queue.pop(high), pop_seeds(high)
+                queued, seeded = pop_queued(high), pop_seeds(high)
                 if queued.size or seeded.size:
                     yield self._step(queued, seeded, high)
             else:
                 high = low + 1
-                while (queued := self._queue.pop(high)).size:
+                while (queued := pop_queued(high)).size:
                     yield self._step(queued, nothing, low)
                 while (seeded := pop_seeds(high)).size:
                     yield self._step(nothing, seeded, low)
             low = high
 
-    def _symbols(self, position: np.ndarray) -> np.ndarray:
-        symbols = self._text.take(position).astype(self._dtype, copy=False)
+    def _buckets_in_block(self, low: int) -> int:
+        """How many whole buckets, from ``low`` on, fit in a block."""
+        block, top = self._space.block, self._alphabet - low
+        if self._upwards:
+            sizes = self._counts[low : low + block]
+        else:
+            sizes = self._counts[max(top - block, 0) : top][::-1]
+        return int(sizes.cumsum().searchsorted(block, "right"))
+
+    def _oriented(self, symbols: np.ndarray) -> np.ndarray:
+        symbols = symbols.astype(self._dtype, copy=False)
         return symbols if self._upwards else self._alphabet - 1 - symbols
 
     def _induced(self, suffixes: Suffixes, is_seed: np.ndarray | bool) -> np.ndarray:
-        """The symbol before each suffix if this sweep sorts the suffix there, or else -1."""
-        before = self._symbols(suffixes.position - 1)
+        """The symbol before each suffix if this sweep sorts the suffix there, or else -1.
+
+        Tuples that have used up the symbols they carried get new ones.
+        """
+        if len(spent := np.flatnonzero(suffixes.before == 0)):
+            suffixes.before[spent] = self._packing.before(suffixes.position[spent])
+        before = self._oriented(self._packing.first(suffixes.before))
         return (before + 1) * (before >= suffixes.symbol + is_seed) - 1
 
-    def _step(self, queued: Suffixes, seeded: Suffixes, high: int) -> tuple[Suffixes, np.ndarray]:
+    def _predecessors(self, suffixes: Suffixes, rows: np.ndarray, symbol: np.ndarray) -> Suffixes:
+        before = self._packing.rest(suffixes.before[rows])
+        return Suffixes(symbol, suffixes.position[rows] - 1, suffixes.lcp[rows], before)
+
+    def _step(self, queued: Suffixes, seeded: Suffixes, high: int) -> Step:
         """Sort a block that holds all that is left of the buckets below ``high``."""
         block, is_seed = self._merge(queued, seeded)
         induced = self._induced(block, is_seed)
@@ -147,7 +173,7 @@ class Sweep:
             block, is_seed, induced = self._place(block, is_seed, induced, high)
         self._last = (block.symbol[-1], block.position[-1], is_seed[-1])
         self._push(block, induced, high)
-        return block, is_seed
+        return Step(block, is_seed, induced < 0)
 
     def _merge(self, queued: Suffixes, seeded: Suffixes) -> tuple[Suffixes, np.ndarray]:
         both = Suffixes.stack([queued, seeded])
@@ -169,10 +195,9 @@ class Sweep:
         """Add the chains of predecessors that stay below ``high`` to a sorted block."""
         waves, successors, induces, offset = [roots], [np.arange(roots.size)], [induced], 0
         while len(rows := np.flatnonzero((induces[-1] >= 0) & (induces[-1] < high))):
-            symbol = induces[-1][rows]
             successors.append(rows + offset)
             offset += waves[-1].size
-            waves.append(Suffixes(symbol, waves[-1].position[rows] - 1, np.zeros_like(symbol)))
+            waves.append(self._predecessors(waves[-1], rows, induces[-1][rows]))
             induces.append(self._induced(waves[-1], False))
         items, successor = Suffixes.stack(waves), np.concatenate(successors)
         origin = np.full(items.size, PLACED)
@@ -212,9 +237,10 @@ class Sweep:
         rows = np.flatnonzero(induced >= high)
         narrow = induced[rows].astype(np.min_scalar_type(self._alphabet))
         rows = rows[np.argsort(narrow, kind="stable")]
-        symbol = induced[rows]
-        lcp = self._carried(block.lcp, rows, symbol) if self._with_lcp else symbol
-        self._queue.push(Suffixes(symbol, block.position[rows] - 1, lcp))
+        pushed = self._predecessors(block, rows, induced[rows])
+        if self._with_lcp:
+            pushed = pushed._replace(lcp=self._carried(block.lcp, rows, pushed.symbol))
+        self._queue.push(pushed)
 
     def _carried(self, lcp: np.ndarray, rows: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         """The common prefixes of the tuples that these rows of a block push to these buckets."""

@@ -14,9 +14,10 @@ from hypothesis import strategies as st
 from settlebook.llm import repeats
 from settlebook.llm.common.arrays import flat_bytes
 from settlebook.llm.suffixes.anchors import stretches
-from settlebook.llm.suffixes.external import Suffixes, SuffixQueue, Workspace
+from settlebook.llm.suffixes.external import Workspace
 from settlebook.llm.suffixes.induced_sort import sort_suffixes
 from settlebook.llm.suffixes.shard import repeated_windows
+from settlebook.llm.suffixes.tuples import Suffixes
 from tests.llm.support import (
     CLASHING,
     documents,
@@ -29,13 +30,14 @@ from tests.llm.support import (
 
 
 def test_a_queue_that_has_spilled_keeps_equal_symbols_in_their_order():
-    queue = SuffixQueue(Workspace(block=7, resident_bytes=100), np.int32)
+    queue = Workspace(block=7, resident_bytes=400).queue(Suffixes.dtypes(np.int32))
     symbols = np.random.default_rng(0).integers(0, 4, 60)
     for positions in np.split(np.arange(60), 12):
-        queue.push(Suffixes(symbols[positions], positions, -positions))
+        queue.push(Suffixes(symbols[positions], positions, -positions, positions << 40))
     popped = []
     for symbol in range(4):
-        while (block := queue.pop(symbol + 1)).size:
+        while (block := Suffixes(*queue.pop(symbol + 1))).size:
+            assert (block.before >> 40 == block.position).all()
             assert block.size <= 7 and (block.lcp == -block.position).all()
             popped += block.position.tolist()
     assert popped == np.argsort(symbols, kind="stable").tolist()
@@ -51,9 +53,9 @@ def test_suffixes_and_common_prefixes_equal_those_of_a_plain_sort(runs, block, r
     text = [symbol for symbols, times in runs for symbol in symbols * times] + [0]
     order, lcp = sort_suffixes(np.array(text, np.uint16), 6, Workspace(block, resident_bytes))
     expected = sorted(range(len(text)), key=lambda start: text[start:])
-    assert order.tolist() == expected
+    assert order[:].tolist() == expected
     shared = (commonprefix([text[a:], text[b:]]) for a, b in zip(expected, expected[1:]))
-    assert lcp.tolist() == [0, *map(len, shared)]
+    assert lcp[:].tolist() == [0, *map(len, shared)]
 
 
 def test_a_text_is_sorted_in_far_less_memory_than_its_arrays_take():
@@ -64,6 +66,7 @@ def test_a_text_is_sorted_in_far_less_memory_than_its_arrays_take():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < (order.nbytes + lcp.nbytes) / 4
+    order, lcp = order[:], lcp[:]
     assert len(np.unique(order)) == len(text) and lcp.max() >= 50_000
     assert (text[order[:-1] + lcp[1:]] < text[order[1:] + lcp[1:]]).all()
     data = text.tobytes()
