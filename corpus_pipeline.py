@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlebook.llm import bpe, decontamination, jobs, language, repeats, simhash
 from settlebook.llm.common.vocabulary import tokenizer_file
-from settlebook.sources.scratch import materialize
+from settlebook.sources.scratch import Scratch, materialize
 
 # The shortest repeated passage that is cut out: about fifty words.
 PASSAGE_BYTES = 256
@@ -71,8 +71,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents, storing each result as Parquet in the shared folder."""
+    """Apply the stages to the documents, storing each result as Parquet in the shared folder.
+
+    A stage's result is freed once the next one is stored, so two copies of the corpus are enough.
+    """
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *cleaning, (last_name, last_stage) = STAGES
+    with Scratch() as scratch:
+        for name, stage in cleaning:
+            docs = scratch.advance(docs, stage(spark, docs, sf_dir), name)
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
