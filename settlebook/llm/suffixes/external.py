@@ -7,8 +7,9 @@ about in that file: the moves pass through a priority queue, which hands them ou
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import IO
 
 import numpy as np
@@ -18,6 +19,9 @@ from settlebook.llm.suffixes.spill import Columns, DiskArray, DiskQueue, spill_f
 
 Array = np.ndarray | DiskArray
 
+# Places below this fit in 16 bits, which numpy sorts in linear time.
+_RADIX_SORTED = 1 << 15
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -80,30 +84,39 @@ class Workspace:
         windows = self._by_window(moves, length, window, dtype)
         return self.concatenate((filled(*each) for each in windows), dtype)
 
-    def gather(self, array: Array, requests: Iterable[np.ndarray], count: int) -> Array:
-        """The items at a stream of ``count`` places; ``array`` is read once, from front to end."""
-        if isinstance(array, np.ndarray):
-            return self.concatenate(map(array.take, requests), array.dtype)
-
-        def numbered() -> Iterator[Columns]:
-            asked = 0
-            for places in requests:
-                yield places, np.arange(asked, asked + len(places))
-                asked += len(places)
-
-        def answers() -> Iterator[Columns]:
-            window, serial = self._window(array.dtype), np.min_scalar_type(-count - 1)
-            for part, own in self._by_window(numbered(), len(array), window, serial):
-                items = array[part]
-                yield from ((numbers, items.take(places)) for places, numbers in own)
+    def gather(
+        self, read: Callable[[np.ndarray], np.ndarray], length: int, requests: Iterable[np.ndarray]
+    ) -> Iterator[np.ndarray]:
+        """What ``read`` gives for each block of places in files of ``length`` items.
 
-        return self.scatter(answers(), count, array.dtype)
+        The files are read in passes from front to end. A pass answers half as many requests as
+        there are items, which bounds both the number of passes and the disk that one takes.
+        """
+        requests, dtype = iter(requests), read(np.zeros(0, np.int64)).dtype
+
+        def numbered(bounds: list[int]) -> Iterator[Columns]:
+            while bounds[-1] <= length // 2 and (places := next(requests, None)) is not None:
+                bounds.append(bounds[-1] + len(places))
+                yield places, np.arange(*bounds[-2:])
+
+        def answer(start: int, places: np.ndarray, numbers: np.ndarray) -> Columns:
+            order = np.argsort(places, kind="stable")
+            return numbers[order], read(places[order].astype(np.int64) + start)
+
+        window = min(self.block, self._window(dtype), _RADIX_SORTED)
+        while True:
+            bounds = [0]
+            windows = self._by_window(numbered(bounds), length, window, np.int64)
+            if len(bounds) == 1:
+                return
+            answers = (answer(part.start, *asked) for part, own in windows for asked in own)
+            yield from _slices(self.scatter(answers, bounds[-1], dtype), bounds)
 
     def _by_window(
         self, moves: Iterable[Columns], length: int, window: int, dtype: np.dtype
     ) -> Iterator[tuple[slice, Iterator[Columns]]]:
-        """Each window of an array in turn, with its own (places within the window, values)."""
-        queue = self.queue([np.int32, np.min_scalar_type(-window), dtype])
+        """Queue all moves, then give each window with its (places within the window, values)."""
+        queue = self.queue([*map(np.min_scalar_type, (length // window + 1, -window)), dtype])
         for places, values in moves:
             numbers = places // np.int64(window)
             queue.push([numbers, places - numbers * window, values])
@@ -113,3 +126,20 @@ class Workspace:
                 yield popped[1:]
 
         return ((part, drain(number)) for number, part in enumerate(chunks(length, window)))
+
+
+def _slices(array: Array, bounds: Sequence[int]) -> Iterator[np.ndarray]:
+    return (array[start:stop] for start, stop in pairwise(bounds))
+
+
+def neighbours(array: Array, block: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """All items but the last, in blocks: (their places, the items, the item after each)."""
+    for chunk in chunks(len(array) - 1, block):
+        items = array[chunk.start : chunk.stop + 1]
+        yield chunk, items[:-1], items[1:]
+
+
+def backwards(array: Array, block: int) -> Iterator[np.ndarray]:
+    """All items from the last to the first, in blocks."""
+    for chunk in chunks(len(array), block):
+        yield array[len(array) - chunk.stop : len(array) - chunk.start][::-1]

@@ -7,7 +7,7 @@ names, at most half as long, is sorted in the same way. See Nong, Zhang and Chan
 algorithms for linear time suffix array construction", 2011, and for the priority queues Bingmann,
 Fischer and Osipov, "Inducing suffix and LCP arrays in external memory", 2013.
 
-One scan of the text gives each valley the symbols on both its sides. They travel with the tuples,
+Scans of the text give each valley the symbols on both its sides. They travel with the tuples,
 and every permutation goes through a queue, so files are read and written in order. Three things
 are still looked up, a block at a time and from front to end: slopes and stretches longer than the
 symbols carried, the common prefix at the seam of each bucket, and two numbers for each bucket.
@@ -20,9 +20,10 @@ from collections.abc import Iterator
 import numpy as np
 
 from settlebook.llm.common.arrays import chunks
-from settlebook.llm.suffixes.external import Array, Workspace
-from settlebook.llm.suffixes.sweep import Step, Sweep, common_prefix
+from settlebook.llm.suffixes.external import Array, Workspace, backwards, neighbours
+from settlebook.llm.suffixes.sweep import Step, Sweep
 from settlebook.llm.suffixes.tuples import Packing, Suffixes
+from settlebook.llm.suffixes.valleys import Valleys
 
 Sorted = tuple[Array, Array]
 
@@ -47,27 +48,8 @@ def _sort_distinct(names: Array, space: Workspace) -> Sorted:
     return space.scatter(moves, len(names), names.dtype), space.zeros(len(names), names.dtype)
 
 
-def _valley_positions(text: Array, block: int) -> Iterator[np.ndarray]:
-    """The positions where the text falls for the last time before it rises or ends."""
-    changes, falls = np.zeros(1, np.int64), np.zeros(1, bool)
-    for chunk, earlier, later in _neighbours(text, block):
-        changed = np.flatnonzero(earlier != later)
-        changes = np.append(changes[-1], changed + chunk.start + 1)
-        falls = np.append(falls[-1], (earlier > later)[changed])
-        yield changes[:-1][falls[:-1] & ~falls[1:]]
-    yield changes[-1:]
-
-
-def _neighbours(array: Array, block: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """All items but the last, in blocks: (their places, the items, the item after each)."""
-    for chunk in chunks(len(array) - 1, block):
-        items = array[chunk.start : chunk.stop + 1]
-        yield chunk, items[:-1], items[1:]
-
-
-def _backwards(array: Array, block: int) -> Iterator[np.ndarray]:
-    for chunk in chunks(len(array), block):
-        yield array[len(array) - chunk.stop : len(array) - chunk.start][::-1]
+def _as_tuples(seeds: np.ndarray, lcp: np.ndarray) -> Suffixes:
+    return Suffixes(seeds["symbol"], seeds["position"], lcp, seeds["before"])
 
 
 class _Level:
@@ -76,9 +58,7 @@ class _Level:
     def __init__(self, text: Array, counts: Array, space: Workspace):
         self._text, self._counts, self._space, self._index = text, counts, space, counts.dtype
         self._packing = Packing(text, len(counts))
-        fields = {"position": self._index, "length": self._index, "before": "i8", "ahead": "i8"}
-        valley = np.dtype(list(fields.items()))
-        self._valleys = space.concatenate(self._describe_valleys(valley), valley)
+        self._valleys = Valleys(self._packing, self._index, space)
 
     def sort(self) -> Sorted:
         """The suffix and common-prefix arrays of the text."""
@@ -93,23 +73,6 @@ class _Level:
             left = start
         return order, lcp
 
-    def _describe_valleys(self, valley: np.dtype) -> Iterator[np.ndarray]:
-        """Each valley with the length of its stretch, both ends included, and its surroundings."""
-        space, packing = self._space, self._packing
-
-        def described(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-            columns = [starts, ends - starts + 1, packing.before(starts), packing.ahead(starts)]
-            return np.rec.fromarrays(columns, valley)
-
-        positions = space.concatenate(_valley_positions(self._text, space.block), self._index)
-        for _, starts, ends in _neighbours(positions, space.block):
-            yield described(starts, ends)
-        yield described(positions[-1:], positions[-1:])
-
-    def _seeds(self, valleys: np.ndarray, lcp: np.ndarray) -> Suffixes:
-        symbols = self._packing.first(valleys["ahead"])
-        return Suffixes(symbols, valleys["position"], lcp, valleys["before"])
-
     def _induce(self, valleys: Iterator[Suffixes], exact: bool) -> Iterator[Step]:
         """Sort all suffixes from the valleys, and give them from the greatest down.
 
@@ -129,10 +92,9 @@ class _Level:
         def descending() -> Iterator[Suffixes]:
             """Going down, a suffix comes after the next greater one, and carries its prefix."""
             lcp = np.zeros(1, self._index)
-            for tuples in _backwards(falling, space.block):
+            for tuples in backwards(falling, space.block):
                 lcp = np.append(lcp[-1], tuples["lcp"])
-                carried = lcp[:-1] if exact else lcp[1:]
-                yield Suffixes(tuples["symbol"], tuples["position"], carried, tuples["before"])
+                yield _as_tuples(tuples, lcp[:-1] if exact else lcp[1:])
 
         return Sweep(self._packing, self._counts, space, False, exact).run(descending(), True)
 
@@ -146,14 +108,12 @@ class _Level:
         """The numbers of the valleys in the order of their stretches."""
         space, count = self._space, len(self._valleys)
         # The slopes that a valley induces lead to the valley before it, whose number they carry.
-        seeds = (
-            self._seeds(self._valleys[part], np.arange(part.start - 1, part.stop - 1) % count)
-            for part in chunks(count, space.block)
-        )
+        blocks = (np.arange(part.start, part.stop) for part in chunks(count, space.block))
+        seeds = (_as_tuples(self._valleys.seeds_at(each), (each - 1) % count) for each in blocks)
         steps = self._induce(seeds, exact=False)
         reached = (block.lcp[is_last & ~is_seed] for block, is_seed, is_last in steps)
         descending = space.concatenate(reached, self._index)
-        return space.concatenate(_backwards(descending, space.block), self._index)
+        return space.concatenate(backwards(descending, space.block), self._index)
 
     def _name_stretches(self) -> tuple[Array, Array]:
         """Number the distinct stretches in order; return their text, and how often each occurs."""
@@ -161,12 +121,13 @@ class _Level:
         parts = list(chunks(count, space.block))
 
         def ascending_names() -> Iterator[np.ndarray]:
-            stretches = space.gather(self._valleys, (numbers[part] for part in parts), count)
             yield (names := np.zeros(1, np.int64))
-            for _, earlier, later in _neighbours(stretches, space.block):
+            overlapping = (numbers[part.start : part.stop + 1] for part in parts)
+            for stretches in self._valleys.stretches(overlapping):
+                earlier, later = stretches[:-1], stretches[1:]
                 length = later["length"] * (earlier["length"] == later["length"])
-                is_new = (length == 0) | (self._shared(earlier, later, length) < length)
-                yield (names := names[-1] + np.cumsum(is_new))
+                shared = self._valleys.common_prefix(earlier, later, length)
+                yield (names := names[-1] + np.cumsum((length == 0) | (shared < length)))
 
         ascending = space.concatenate(ascending_names(), self._index)
         counts = space.zeros(int(ascending[-1:][0]) + 1, self._index)
@@ -175,31 +136,17 @@ class _Level:
         moves = ((numbers[part], ascending[part]) for part in parts)
         return space.scatter(moves, count, self._index), counts
 
-    def _shared(
-        self, valleys: np.ndarray, others: np.ndarray, enough: np.ndarray | None = None
-    ) -> np.ndarray:
-        """The common prefixes of pairs of valleys, as ``common_prefix`` gives them."""
-        width = self._packing.width
-        shared = self._packing.agreement(valleys["ahead"], others["ahead"])
-        rows = np.flatnonzero((shared == width) & (enough is None or enough > width))
-        beyond = (side["position"][rows] + width for side in (valleys, others))
-        missing = None if enough is None else enough[rows] - width
-        shared[rows] += common_prefix(self._text, *beyond, missing)
-        return shared
-
     def _sorted_valleys(self, order: Array, shared_names: Array) -> Iterator[Suffixes]:
         """Turn the order and common prefixes of the text of names into those of the valleys."""
-        space, count = self._space, 3 * (len(order) - 1)
-
-        def requests() -> Iterator[np.ndarray]:
-            """Each valley, and those at which it and the one before it in order part."""
-            for chunk, earlier, later in _neighbours(order, -(-space.block // 3)):
-                shared = shared_names[chunk.start + 1 : chunk.stop + 1]
-                yield np.column_stack([later, later + shared, earlier + shared]).ravel()
-
-        found = space.gather(self._valleys, requests(), count)
-        yield self._seeds(self._valleys[-1:], np.zeros(1, self._index))
-        for chunk in chunks(count, 3 * space.block):
-            valleys, parting, other = found[chunk].reshape(-1, 3).T
-            alike = parting["position"] - valleys["position"]
-            yield self._seeds(valleys, alike + self._shared(parting, other))
+        valleys, block = self._valleys, -(-self._space.block // 2)
+        # Each valley and the one before it in order part after the stretches that they share.
+        partings = (
+            np.append(earlier, later) + np.tile(shared_names[chunk.start + 1 : chunk.stop + 1], 2)
+            for chunk, earlier, later in neighbours(order, block)
+        )
+        yield _as_tuples(valleys.seeds_at(order[:1]), np.zeros(1, self._index))
+        ascending = valleys.seeds(later for _, _, later in neighbours(order, block))
+        for seeds, stretches in zip(ascending, valleys.stretches(partings), strict=True):
+            other, own = np.split(stretches, 2)
+            alike = own["position"] - seeds["position"]
+            yield _as_tuples(seeds, alike + valleys.common_prefix(own, other))

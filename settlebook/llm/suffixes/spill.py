@@ -102,22 +102,21 @@ class _ResidentRun:
 
 
 class _StoredRun:
-    """A sorted run that is appended to a file, column after column."""
-
-    def __init__(self, file: IO[bytes], columns: Columns):
-        self._descriptor, self._columns, self._popped = file.fileno(), [], 0
-        self.size = len(columns[0])
-        for column in columns:
-            self._columns.append((file.tell(), column.dtype))
-            file.write(np.ascontiguousarray(column))
-        file.flush()
+    """A sorted run in a file of its own. It lies there backwards, so each pop shortens the file."""
+
+    def __init__(self, columns: Columns):
+        records = np.rec.fromarrays([column[::-1] for column in columns])
+        self._record, self.size = records.dtype, len(records)
+        file = tempfile.TemporaryFile(dir=spill_folder())
+        file.write(records)
+        self._file = file.detach()
+        weakref.finalize(self, self._file.close)
 
-    def _read(self, start: int, dtype: np.dtype, row: int, count: int) -> bytes:
-        width = dtype.itemsize
-        return os.pread(self._descriptor, count * width, start + (self._popped + row) * width)
+    def _read(self, row: int, size: int) -> bytes:
+        return os.pread(self._file.fileno(), size, (self.size - 1 - row) * self._record.itemsize)
 
     def _key(self, row: int) -> int:
-        return int.from_bytes(self._read(*self._columns[0], row, 1), sys.byteorder)
+        return int.from_bytes(self._read(row, self._record[0].itemsize), sys.byteorder)
 
     def count(self, below: int, room: int) -> int:
         if self._key(0) >= below:
@@ -125,9 +124,10 @@ class _StoredRun:
         return bisect_left(range(min(self.size, room)), below, key=self._key)
 
     def pop(self, count: int) -> Columns:
-        head = [np.frombuffer(self._read(*each, 0, count), each[1]) for each in self._columns]
-        self._popped, self.size = self._popped + count, self.size - count
-        return head
+        records = np.frombuffer(self._read(count - 1, count * self._record.itemsize), self._record)
+        self.size -= count
+        self._file.truncate(self.size * self._record.itemsize)
+        return [records[name][::-1] for name in self._record.names]
 
 
 class DiskQueue:
@@ -142,7 +142,6 @@ class DiskQueue:
         self.nothing = [np.zeros(0, dtype) for dtype in dtypes]
         self._block = block
         self._capacity = resident_bytes // sum(column.itemsize for column in self.nothing)
-        self._file: IO[bytes] | None = None
         self._stored: list[_StoredRun] = []
         self._resident: list[_ResidentRun] = []
         self._held = 0
@@ -165,10 +164,7 @@ class DiskQueue:
         if len(merged[0]) <= self._capacity // 2:
             self._resident, self._held = [_ResidentRun(merged)], len(merged[0])
             return
-        if self._file is None:
-            self._file = tempfile.TemporaryFile(dir=spill_folder())
-            weakref.finalize(self, self._file.close)
-        self._stored.append(_StoredRun(self._file, merged))
+        self._stored.append(_StoredRun(merged))
         self._resident, self._held = [], 0
 
     def pop(self, below: int) -> Columns:

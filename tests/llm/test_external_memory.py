@@ -1,5 +1,6 @@
 """Sorting suffixes beyond memory: arrays in files, permutations, and the symbols tuples carry."""
 
+import os
 import re
 from concurrent.futures import ProcessPoolExecutor
 from multiprocessing import get_context
@@ -37,20 +38,28 @@ def test_an_array_in_a_file_is_read_and_written_like_a_plain_one():
     assert not len(stored[rows[:0]])
 
 
-def test_permutations_go_through_their_files_once_and_in_order(monkeypatch):
-    rng, reads, read = np.random.default_rng(1), [], DiskArray.__getitem__
+def test_requests_in_any_order_are_answered_in_a_few_passes_from_front_to_end():
+    rng, windows = np.random.default_rng(1), []
     values, places, wanted = rng.random(1000), rng.permutation(1000), rng.integers(0, 1000, 3000)
     stored = TINY.scatter(zip(np.split(places, 100), np.split(values[places], 100)), 1000, float)
     assert (stored[:] == values).all()
 
-    def noted(array, rows):
-        reads.extend(range(rows.start, rows.stop))
-        return read(array, rows)
+    def read(rows: np.ndarray) -> np.ndarray:
+        windows.extend(rows * stored.dtype.itemsize // TINY.resident_bytes)
+        return stored[rows]
 
-    with monkeypatch.context() as patch:
-        patch.setattr(DiskArray, "__getitem__", noted)
-        found = TINY.gather(stored, np.split(wanted, 200), len(wanted))
-    assert (found[:] == values[wanted]).all() and reads == list(range(1000))
+    found = TINY.gather(read, len(stored), np.split(wanted, 200))
+    assert (np.stack(list(found)) == values[wanted].reshape(200, -1)).all()
+    assert np.count_nonzero(np.diff(windows) < 0) < 2 * len(wanted) / len(stored)
+
+
+def test_a_queue_gives_its_disk_back_as_it_is_emptied():
+    queue = Workspace(block=100, resident_bytes=256).queue([np.int32, np.int64])
+    queue.push([np.arange(400) % 4, np.arange(400)])
+    (run,) = queue._stored
+    for key in range(4):
+        assert os.fstat(run._file.fileno()).st_size == 12 * (400 - 100 * key)
+        assert queue.pop(key + 1)[1].tolist() == list(range(key, 400, 4))
 
 
 @pytest.mark.parametrize("alphabet", [2, 258, 2**20, 2**40])
