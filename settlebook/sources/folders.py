@@ -146,21 +146,26 @@ class Folder:
 
     @contextmanager
     def staging(self) -> Iterator[Staging]:
-        """A new hidden folder in this one, which goes again with whatever was not published."""
+        """A new hidden folder in this one, which goes with its drafts unless they are pledged."""
         staging = Staging(Folder(self.spark, self.create()))
         file_system, location = staging.folder._locate()
         file_system.mkdirs(location)
         try:
             yield staging
         finally:
-            file_system.delete(location, True)
+            if not staging.is_pledged:
+                file_system.delete(location, True)
 
 
 class Staging:
-    """A ``folder`` in which files are drafted, so that each appears whole or not at all."""
+    """A ``folder`` in which files are drafted, so that each appears whole or not at all.
 
-    def __init__(self, destination: Folder):
-        self.folder = destination / f"_staging-{uuid.uuid4().hex}"
+    While it ``is_pledged``, it outlasts a failure, and a later run can open it by its ``name``.
+    """
+
+    def __init__(self, destination: Folder, name: str | None = None):
+        self.folder = destination / (name or f"_staging-{uuid.uuid4().hex}")
+        self.is_pledged = False
         self._destination = destination
 
     def publish(self, draft: str, name: str, replace: bool = True) -> None:

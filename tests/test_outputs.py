@@ -164,6 +164,57 @@ def test_a_rerun_that_fails_keeps_the_earlier_file(spark, folder, monkeypatch, s
     assert list(map(records, csv_files(folder))) == [[["n"], ["1"]]]
 
 
+def stop_a_renaming_rerun(spark, folder, monkeypatch, step) -> None:
+    """Write the file "all", and stop at ``step`` the rerun that has "one" and "two" instead."""
+    publish = Staging.publish
+
+    def stop(*arguments):
+        if step == (Staging, "publish"):
+            publish(*arguments)
+        raise InterruptedError
+
+    write_numbers(folder, numbers(spark, DE=[1]))
+    outputs = [CsvOutput(n, numbers(spark, DE=[2]), {"n": "n"}, ["n"]) for n in ("one", "two")]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(*step, stop)
+        write_csv_files(folder, outputs)
+
+
+BEFORE_CLEARING, WHILE_CLEARING = (csv_writer, "write_nothing"), (Folder, "discard")
+
+
+@pytest.mark.parametrize("step", [BEFORE_CLEARING, WHILE_CLEARING, (Staging, "publish")])
+def test_a_stopped_exchange_of_files_is_finished_by_the_next_read(spark, folder, monkeypatch, step):
+    stop_a_renaming_rerun(spark, folder, monkeypatch, step)
+    read = read_csv_files(folder, {"n": "n"}, numbers(spark, DE=[0]))
+    names = ["one M 04.2024.csv", "two M 04.2024.csv"]
+    assert values(read, "file_name", "n") == [(name, "2") for name in names]
+    assert tables.data_files(folder / "batch=M 04.2024_DE") == names
+
+
+def test_a_write_of_other_batches_finishes_a_stopped_exchange(spark, folder, monkeypatch):
+    stop_a_renaming_rerun(spark, folder, monkeypatch, WHILE_CLEARING)
+    other = CsvOutput("all", numbers(spark, US=[3]), {"n": "n"}, ["n"])
+    write_csv_files(folder, [other], {"M 04.2024_US"})
+    assert [records(file)[1] for file in csv_files(folder)] == [["2"], ["2"], ["3"]]
+
+
+def test_finishing_an_exchange_spares_a_file_that_someone_added(spark, folder, monkeypatch):
+    stop_a_renaming_rerun(spark, folder, monkeypatch, BEFORE_CLEARING)
+    Path(folder.path, "batch=M 04.2024_DE/checked.csv").touch()
+    with pytest.raises(FileExistsError, match="checked.csv"):
+        csv_writer.finish_exchange(folder)
+    assert [file.name for file in csv_files(folder)] == ["all M 04.2024.csv", "checked.csv"]
+
+
+def test_an_exchange_whose_drafts_are_lost_keeps_the_earlier_file(spark, folder, monkeypatch):
+    stop_a_renaming_rerun(spark, folder, monkeypatch, BEFORE_CLEARING)
+    for draft in data_files(folder):
+        draft.unlink()
+    csv_writer.finish_exchange(folder)
+    assert list(map(records, csv_files(folder))) == [[["n"], ["1"]]]
+
+
 def test_files_are_written_and_replaced_behind_a_mount_table(spark, tmp_path):
     spark.conf.set("fs.viewfs.mounttable.books.link./close", tmp_path.as_uri())
     folder = Folder(spark, "viewfs://books/close/exports")
