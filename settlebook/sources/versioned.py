@@ -13,6 +13,9 @@ from settlebook.sources.commits import Commit, Commits, Draft
 from settlebook.sources.folders import Folder
 from settlebook.sources.tables import Scope, clustered, partition_folders
 
+# Makes the new rows of some partitions from their stored rows and the changes to them.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class VersionedTable:
     """A Parquet table by batch, or by the value of another expression, with all its versions.
@@ -49,8 +52,10 @@ class VersionedTable:
 
     def stage(self, rows: DataFrame, scope: Scope = None) -> Draft:
         """Store the rows that are to replace the partitions in ``scope``, or else all of them."""
-        base, schema = self.commits.latest(), rows.schema.jsonValue()
-        target = self.commits.data_folder(base)
+        return self._stage(rows, scope, self.commits.latest())
+
+    def _stage(self, rows: DataFrame, scope: Scope, base: Commit) -> Draft:
+        target, schema = self.commits.data_folder(base), rows.schema.jsonValue()
         placed = clustered(rows.withColumn(self._column, self._value()), self._column)
         placed.write.partitionBy(self._column).parquet(target.path)
         written = {
@@ -69,6 +74,15 @@ class VersionedTable:
         """``stage`` and commit."""
         return self.stage(rows, scope).commit(**facts)
 
+    def merge(self, changes: DataFrame, combine: Combine, **facts: Any) -> Commit:
+        """Work the stored table ``changes`` into the partitions that it touches; no other is read.
+
+        If another job commits meanwhile, this one fails instead of undoing that job's changes.
+        """
+        base, scope = self.commits.latest(), self.partitions_of(changes)
+        stored = self.read(scope, base.version) if base.version else changes.limit(0)
+        return self._stage(combine(stored, changes), scope, base).commit(**facts)
+
     def restore(self, version: int) -> Commit:
         """Make a new version that equals an earlier one, as after a wrong delivery."""
         base, earlier = self.commits.latest(), self.commits.get(version)

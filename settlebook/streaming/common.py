@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from settlebook.sources import delimited
+from settlebook.sources.commits import Commits
 from settlebook.sources.folders import Folder
 from settlebook.sources.inputs import SCHEMAS
 
@@ -42,6 +43,21 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
+def is_due(table: Commits, delivery: int) -> bool:
+    """Whether a table that commits every delivery has yet to get this one.
+
+    Raises if it is neither the table's last delivery nor its next, as when the table or the
+    stream's checkpoint was lost. Going on would leave rows out or count them twice.
+    """
+    expected = table.latest().facts.get("delivery", -1) + 1
+    if delivery not in (expected - 1, expected):
+        raise ValueError(
+            f"{table.folder.path} is out of step with the stream's checkpoint: "
+            f"it expects delivery {expected}, not {delivery}"
+        )
+    return delivery == expected
+
+
 def _writer(rows: DataFrame, folder: Folder, name: str, trigger: Trigger) -> DataStreamWriter:
     checkpoint = folder / "_checkpoints" / name
     return rows.writeStream.option("checkpointLocation", checkpoint.path).trigger(**trigger)

@@ -23,7 +23,7 @@ from settlebook.operators.statement import typed_lines
 from settlebook.rules import DEFAULT_RULES, Rules
 from settlebook.sources.folders import Folder
 from settlebook.streaming.change_log import BUCKET_BYTES, ChangeLog
-from settlebook.streaming.common import CATCH_UP, Trigger, on_each_delivery
+from settlebook.streaming.common import CATCH_UP, Trigger, is_due, on_each_delivery
 from settlebook.terms import BATCH_ORDER, EXACT
 
 _STATED = ("principal", "facilitator_tax", "grand_total")
@@ -109,14 +109,11 @@ def start_reconciliation(
         erp.append(known.join(booked_tax, "order_id", "left"))
     erp.compact()
 
-    def lacks(log: ChangeLog, delivery: int) -> bool:
-        return log.commits.latest().facts.get("delivery", -1) < delivery
-
     def apply(rows: DataFrame, delivery: int) -> None:
         # The sums are committed last, so a delivery that is repeated finds them as they were.
-        if lacks(sums, delivery):
+        if is_due(sums.commits, delivery):
             added = sums.stage(_movements(rows, rules))
-            if lacks(items, delivery):
+            if is_due(items.commits, delivery):
                 logs = [erp, sums] if sums.commits.latest().version else [erp]
                 earlier = union_tables(*(log.look_up(added.rows) for log in logs))
                 changes = items.summed(_item_changes(earlier, added.rows, rules))

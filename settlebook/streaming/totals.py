@@ -1,4 +1,8 @@
-"""Running totals of arriving statement lines, ahead of the close."""
+"""Running totals of arriving statement lines, ahead of the close.
+
+Each delivery makes one version of a table, in which the months that it touches are written once.
+So a reader never sees half a delivery, and the totals can be read as they stood after any of them.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from settlebook.functions.dates import month_of_day, month_of_label, period_name, posted_day
-from settlebook.functions.money import total
+from settlebook.functions.money import MONEY, total
+from settlebook.functions.names import period_folder
 from settlebook.operators import fees, skus
 from settlebook.operators.keyed import union_tables
 from settlebook.operators.statement import amount_lines, typed_lines
 from settlebook.sources.folders import Folder
-from settlebook.sources.tables import PartitionedTable, save, table_by_period
-from settlebook.streaming.common import CATCH_UP, Trigger, append_to, on_each_delivery
+from settlebook.sources.tables import save
+from settlebook.sources.versioned import Combine, VersionedTable
+from settlebook.streaming.common import CATCH_UP, Trigger, append_to, is_due, on_each_delivery
 from settlebook.terms import BATCH, CORPORATE, IS_REVENUE, MULTI_BRAND
 
 ACCRUAL_KEY = (*BATCH, "account_id", "brand")
@@ -21,21 +27,32 @@ DAY_KEY = ("country", "posted_day")
 UNDATED = "quarantine/undated_amounts"
 
 
-def accruals_table(folder: Folder) -> PartitionedTable:
+def accruals_table(folder: Folder) -> VersionedTable:
     """The fee totals that ``start_fee_accruals`` maintains."""
-    return table_by_period(folder / "fee_accruals")
+    return VersionedTable(folder / "fee_accruals", "period", period_folder)
 
 
-def proceeds_table(folder: Folder) -> PartitionedTable:
+def proceeds_table(folder: Folder) -> VersionedTable:
     """The daily totals that ``start_daily_proceeds`` maintains."""
-    return PartitionedTable(
+    return VersionedTable(
         folder / "daily_proceeds", "month", lambda: period_name(month_of_day("posted_day"))
     )
 
 
-def _summed(accruals: DataFrame) -> DataFrame:
+def _take_in(table: VersionedTable, changes: DataFrame, combine: Combine, delivery: int) -> None:
+    # A repeated delivery is computed too, since Spark saves a query's state only as its rows pass.
+    stored = save(changes, table.folder / "_changes")
+    if is_due(table.commits, delivery):
+        table.merge(stored, combine, delivery=delivery)
+
+
+def _summed(*accruals: DataFrame) -> DataFrame:
     line_count = F.sum("line_count").alias("line_count")
-    return accruals.groupBy(*ACCRUAL_KEY).agg(line_count, total("amount"))
+    return union_tables(*accruals).groupBy(*ACCRUAL_KEY).agg(line_count, total("amount"))
+
+
+def _with_days_replaced(stored: DataFrame, days: DataFrame) -> DataFrame:
+    return days.unionByName(stored.join(days, list(DAY_KEY), "left_anti"))
 
 
 def fee_accruals(lines: DataFrame, fee_accounts: DataFrame, products: DataFrame) -> DataFrame:
@@ -61,21 +78,12 @@ def start_fee_accruals(
 ) -> list[StreamingQuery]:
     """Keep ``accruals_table`` up to date from a stream of raw statement lines.
 
-    Each delivery is summed by SKU before it meets the catalogue, and then added to the table. The
-    column as_of_delivery tells whether that has happened, should the delivery be repeated.
+    Each delivery is summed by SKU before it meets the catalogue, and then added to the table.
     """
     table = accruals_table(folder)
 
     def add(rows: DataFrame, delivery: int) -> None:
-        accrued = fee_accruals(typed_lines(rows), fee_accounts, products)
-        accrued = save(accrued, table.folder / "_changes")
-        scope = table.partitions_of(accrued)
-        if table.exists():
-            stored = table.read(scope)
-            if not stored.where(F.col("as_of_delivery") == delivery).isEmpty():
-                return
-            accrued = _summed(union_tables(stored, accrued))
-        table.rewrite(accrued.withColumn("as_of_delivery", F.lit(delivery).cast("bigint")), scope)
+        _take_in(table, fee_accruals(typed_lines(rows), fee_accounts, products), _summed, delivery)
 
     return [on_each_delivery(statement, folder, "fee_accruals", trigger, add)]
 
@@ -103,11 +111,27 @@ def start_daily_proceeds(
     """Keep ``proceeds_table`` up to date, and set aside the amounts that have no posted day."""
     lines, table = typed_lines(statement), proceeds_table(folder)
 
-    def update_days(changed: DataFrame, _delivery: int) -> None:
-        days = save(changed, table.folder / "_changes")
-        table.replace(days.select(*DAY_KEY), days)
+    def update_days(changed: DataFrame, delivery: int) -> None:
+        _take_in(table, changed, _with_days_replaced, delivery)
 
     return [
         on_each_delivery(daily_proceeds(lines), folder, "daily_proceeds", trigger, update_days),
         append_to(amount_lines(lines.where(posted_day().isNull())), folder, UNDATED, trigger),
     ]
+
+
+def revised_days(folder: Folder, since: int) -> DataFrame:
+    """The days that version ``since`` of ``proceeds_table`` had, and that got more lines later.
+
+    Each has its ``added_lines``, its ``reported_net``, its ``net`` now, and their ``difference``.
+    """
+    earlier, now = proceeds_table(folder).differing(since)
+    reported = earlier.selectExpr(*DAY_KEY, "line_count AS reported_lines", "net AS reported_net")
+    revised = now.join(reported, list(DAY_KEY)).where("line_count > reported_lines")
+    return revised.selectExpr(
+        *DAY_KEY,
+        "line_count - reported_lines AS added_lines",
+        "reported_net",
+        "net",
+        f"CAST(net - reported_net AS {MONEY}) AS difference",
+    )

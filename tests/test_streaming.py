@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from settlebook import Close, Inputs
 from settlebook.streaming import intake, open_items, totals
-from settlebook.streaming.common import file_stream, table_stream, wait_for
+from settlebook.streaming.common import file_stream, is_due, table_stream, wait_for
 from tests.support.tables import (
     booking,
     customers_for,
@@ -140,6 +140,52 @@ def test_fee_accruals_stay_current(spark, golden_dir, deliver, folder, failing_o
     ]
 
 
+def test_accruals_touch_only_the_period_of_a_delivery_and_keep_their_history(
+    spark, golden_dir, deliver, folder
+):
+    inputs, table = Inputs(spark, golden_dir), totals.accruals_table(folder)
+
+    def accrue(*rows: dict) -> None:
+        lookups = inputs["fee_accounts"], inputs["products"]
+        wait_for(totals.start_fee_accruals(deliver("statement_lines", *rows), *lookups, folder))
+
+    april = line(None, "Storage Fee", "-9")
+    accrue(april, line(None, "Storage Fee", "-4", period="05.2024"))
+    assert spoil(Path(table.folder.path).glob("*/period=2024-05/part-*")) == 1
+    accrue(april)
+    assert len(list(Path(table.folder.path).glob("*/period=*/part-*"))) == 3
+    history = [values(table.read({"2024-04"}, version), "amount") for version in (1, 2)]
+    assert history == [[("-9.00",)], [("-18.00",)]]
+
+
+def test_a_table_that_is_out_of_step_with_its_stream_is_refused(spark, deliver, folder):
+    commits = totals.proceeds_table(folder).commits
+    with pytest.raises(ValueError, match="expects delivery 0, not 3"):
+        is_due(commits, 3)
+    commits.add(commits.latest(), {}, {}, delivery=4)
+    assert [is_due(commits, delivery) for delivery in (4, 5)] == [False, True]
+
+    lines = deliver("statement_lines", line("A", "Principal", "10", posted_date="30.04.2024"))
+    with pytest.raises(StreamingQueryException, match="expects delivery 5, not 0"):
+        wait_for(totals.start_daily_proceeds(lines, folder))
+
+
+def test_reported_days_show_their_revisions_once(deliver, folder, failing_once_written):
+    def take_in(*sales: tuple[str, str]) -> None:
+        rows = (line("A", "Principal", amount, posted_date=day) for day, amount in sales)
+        wait_for(totals.start_daily_proceeds(deliver("statement_lines", *rows), folder))
+
+    take_in(("2024-03-31", "1"), ("2024-04-29", "5"), ("2024-04-30", "10"))
+    table = totals.proceeds_table(folder)
+    assert spoil(Path(table.folder.path).glob("*/month=2024-03/part-*")) == 1
+    with failing_once_written():
+        take_in(("2024-04-30", "-3"))
+    take_in(("2024-04-30", "1"), ("2024-05-01", "7"))
+    assert table.version() == 3
+    revised = values(totals.revised_days(folder, since=1))
+    assert revised == [("DE", date(2024, 4, 30), 2, "10.00", "8.00", "-2.00")]
+
+
 def test_a_late_line_revises_its_day_and_an_undated_one_is_set_aside(spark, deliver, folder):
     on_time = line("A", "Principal", "10", posted_date="30.04.2024")
     late = line("A", "Fee", "-1", period="09.2024", posted_date="2024-04-30", amount_type=None)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlebook.cli import main
+from settlebook.operators.keyed import union_tables
 from settlebook.sources.commits import Commits, ConcurrentWriteError
 from settlebook.sources.versioned import VersionedTable
 from settlebook.streaming import change_log
@@ -47,6 +48,16 @@ def test_a_write_from_the_table_itself_stores_its_rows_once_and_keeps_the_past(t
     assert [values(rows, "n") for rows in table.differing(1)] == [[(1,), (2,)], [(10,)]]
 
 
+def test_a_merge_that_is_overtaken_does_not_undo_the_other_write(spark, table):
+    def append_after_another_job(stored, changes):
+        table.merge(numbers(spark, DE=[4]), union_tables)
+        return union_tables(stored, changes)
+
+    with pytest.raises(ConcurrentWriteError):
+        table.merge(numbers(spark, DE=[5]), append_after_another_job)
+    assert values(table.read(), "n") == [(1,), (2,), (3,), (4,)]
+
+
 def test_a_write_that_stops_or_comes_second_changes_nothing(spark, table):
     overtaken = table.stage(numbers(spark, DE=[4]))
     assert table.version() == 1 and not table.expired(keep=1)
