@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from settlebook.functions.names import batch_folder, period_folder
 from settlebook.session import concurrently
-from settlebook.sources.folders import Folder
+from settlebook.sources.folders import Folder, Staging
 
 # The partitions that a write is responsible for. None stands for all of them.
 Scope = Collection[str] | None
@@ -18,7 +18,10 @@ Scope = Collection[str] | None
 # Up to this much input, one task can write a whole partition however skewed the rows are.
 SMALL_INPUT_BYTES = 16 << 20
 
-_PENDING_NOTE = "_pending.json"
+# For the folder of each partition, the names of its new files and where their drafts are.
+Drafts = Mapping[str, Mapping[str, str]]
+
+_EXCHANGE_NOTE = "_exchange.json"
 
 
 def data_files(folder: Folder) -> list[str]:
@@ -67,6 +70,57 @@ def write_nothing(partition: Folder) -> None:
         partition.discard(just_written)
 
 
+def exchange_files(
+    folder: Folder, staging: Staging, drafts: Drafts, earlier: Mapping[str, list[str]]
+) -> None:
+    """Make some partitions hold their drafts instead of their ``earlier`` files, by renaming.
+
+    A partition with a file that no draft replaces is cleared first. The drafts are then noted
+    beforehand and outlast a failure, so that ``finish_exchange`` can put them in.
+    """
+    if to_clear := _losing_files(earlier, drafts):
+        staging.is_pledged = True
+        note = {"staging": staging.folder.name, "drafts": drafts, "earlier": earlier}
+        folder.write_note(_EXCHANGE_NOTE, note)
+    _publish(folder, staging, drafts, to_clear)
+    if to_clear:
+        folder.write_note(_EXCHANGE_NOTE, None)
+        staging.is_pledged = False
+
+
+def finish_exchange(folder: Folder) -> None:
+    """Complete a call of ``exchange_files`` that was stopped, if there was one.
+
+    Its hidden staging folder stays behind, and may be removed afterwards.
+    """
+    if not (note := folder.read_note(_EXCHANGE_NOTE)):
+        return
+    staging = Staging(Folder(folder.spark, folder.address()), note["staging"])
+    drafts, present, waiting = note["drafts"], {}, {}
+    for place, files in drafts.items():
+        own_names = [*files, *note["earlier"].get(place, ())]
+        present[place] = check_replaceable(folder / place, own_names)
+        waiting[place] = {name: at for name, at in files.items() if staging.folder.holds(at)}
+    # Where drafts were lost, the earlier files are all that the partition has.
+    complete = {place for place in drafts if waiting[place] == drafts[place]}
+    _publish(folder, staging, waiting, _losing_files(present, drafts) & complete)
+    folder.write_note(_EXCHANGE_NOTE, None)
+
+
+def _losing_files(present: Mapping[str, list[str]], drafts: Drafts) -> set[str]:
+    return {place for place, names in present.items() if set(names) - drafts[place].keys()}
+
+
+def _publish(folder: Folder, staging: Staging, drafts: Drafts, to_clear: set[str]) -> None:
+    def exchange(place: str) -> None:
+        if place in to_clear:
+            write_nothing(folder / place)
+        for name, draft in drafts[place].items():
+            staging.publish(draft, f"{place}/{name}")
+
+    concurrently(folder.spark, (partial(exchange, place) for place in drafts))
+
+
 def overwrite_partitions(
     rows: DataFrame,
     folder: Folder,
@@ -119,7 +173,7 @@ class PartitionedTable:
 
     def read(self, scope: Scope = None) -> DataFrame:
         """The rows of the table, or of some partitions, in which case no other is even listed."""
-        self._finish_rewrite()
+        finish_exchange(self.folder)
         schema = self.folder.read_note(self._SCHEMA_NOTE)
         if schema is None:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
@@ -130,41 +184,46 @@ class PartitionedTable:
 
     def write(self, rows: DataFrame, scope: Scope = None) -> PartitionedTable:
         """Replace the partitions in ``scope`` by ``rows``."""
-        self._finish_rewrite()
-        self._overwrite(rows, scope)
+        finish_exchange(self.folder)
+        overwrite_partitions(self._placed(rows), self.folder, self.column, scope, self._writer)
+        self._note_schema(rows)
         return self
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self._FORMAT).options(**self._OPTIONS)
 
-    def _overwrite(self, rows: DataFrame, scope: Scope) -> None:
-        placed = clustered(rows.withColumn(self.column, self._value()), self.column)
-        overwrite_partitions(placed, self.folder, self.column, scope, self._writer)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return clustered(rows.withColumn(self.column, self._value()), self.column)
+
+    def _note_schema(self, rows: DataFrame) -> None:
         if self.folder.read_note(self._SCHEMA_NOTE) != rows.schema.jsonValue():
             self.folder.write_note(self._SCHEMA_NOTE, rows.schema.jsonValue())
 
     def rewrite(self, rows: DataFrame, scope: Collection[str]) -> None:
         """Like ``write``, for rows that may be computed from this very table.
 
-        They are saved beside it first. If the job stops while partitions are being exchanged,
-        the next ``read`` completes the exchange, so no row is lost or left half replaced. That
-        suits small results which other tools read as plain folders; a ``VersionedTable`` writes
-        its rows only once.
+        They are written once, beside it, and their files are renamed into it. If the job stops
+        meanwhile, the next ``read`` completes the exchange, so no row is lost or left half
+        replaced. That suits results which other tools read as plain folders; a ``VersionedTable``
+        also keeps its past, and does not disturb a running reader.
         """
         if not self.exists():
             self.write(rows, scope)
         elif scope:
-            save(rows, self.folder / "_pending")
-            note = {"scope": sorted(scope), "schema": rows.schema.jsonValue()}
-            self.folder.write_note(_PENDING_NOTE, note)
-            self._finish_rewrite()
-
-    def _finish_rewrite(self) -> None:
-        note = self.folder.read_note(_PENDING_NOTE)
-        if note:
-            reader = self.folder.spark.read.schema(StructType.fromJson(note["schema"]))
-            self._overwrite(reader.parquet((self.folder / "_pending").path), note["scope"])
-            self.folder.write_note(_PENDING_NOTE, None)
+            finish_exchange(self.folder)
+            in_scope = partition_folders(self.folder, self.column, scope)
+            earlier = {partition.name: check_replaceable(partition) for partition in in_scope}
+            with self.folder.staging() as staging:
+                drafts = dict.fromkeys(earlier, {}) | self._draft(rows, staging.folder / "rows")
+                self._note_schema(rows)
+                exchange_files(self.folder, staging, drafts, earlier)
+
+    def _draft(self, rows: DataFrame, folder: Folder) -> Drafts:
+        self._writer(self._placed(rows)).partitionBy(self.column).save(folder.path)
+        return {
+            place.name: {name: f"{folder.name}/{place.name}/{name}" for name in data_files(place)}
+            for place in partition_folders(folder, self.column, None)
+        }
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Exchange the stored rows that match a row of ``keys`` for ``rows``.

@@ -75,19 +75,28 @@ def test_an_empty_table_keeps_its_columns(spark, folder):
 
 def test_a_rewrite_that_stops_halfway_is_completed_by_the_next_read(spark, folder, monkeypatch):
     table = PartitionedTable(folder).write(numbers(spark, DE=[1], US=[2]))
-    overwrite = tables.overwrite_partitions
+    publish = Staging.publish
 
-    def stop_halfway(rows, *arguments):
-        overwrite(rows.where("country = 'DE'"), *arguments)
-        raise InterruptedError
+    def stop_halfway(staging, draft, name):
+        if "_US" in name:
+            raise InterruptedError
+        publish(staging, draft, name)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(tables, "overwrite_partitions", stop_halfway)
+        patch.setattr(Staging, "publish", stop_halfway)
         stored = table.read()
         table.rewrite(stored.withColumn("n", F.col("n") * 10), table.partitions_of(stored))
     assert values(table.read(), "country", "n") == [("DE", 10), ("US", 20)]
 
 
+def test_a_rewrite_writes_its_rows_once_and_leaves_plain_parquet(spark, folder):
+    table = PartitionedTable(folder).write(numbers(spark, DE=[1], FR=[2], US=[3]))
+    tenfold = table.read().where("country = 'DE'").withColumn("n", F.col("n") * 10)
+    table.rewrite(tenfold, {"M 04.2024_DE", "M 04.2024_FR"})
+    assert values(spark.read.parquet(folder.path), "country", "n") == [("DE", 10), ("US", 3)]
+    assert len(data_files(folder)) == 2 and not list(Path(folder.path).glob("_staging-*"))
+
+
 def test_a_large_batch_is_written_by_several_tasks(spark, folder, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"})
     PartitionedTable(folder).write(numbers(spark, DE=[1], US=list(range(2000))))
@@ -180,7 +189,7 @@ def stop_a_renaming_rerun(spark, folder, monkeypatch, step) -> None:
         write_csv_files(folder, outputs)
 
 
-BEFORE_CLEARING, WHILE_CLEARING = (csv_writer, "write_nothing"), (Folder, "discard")
+BEFORE_CLEARING, WHILE_CLEARING = (tables, "write_nothing"), (Folder, "discard")
 
 
 @pytest.mark.parametrize("step", [BEFORE_CLEARING, WHILE_CLEARING, (Staging, "publish")])
@@ -203,7 +212,7 @@ def test_finishing_an_exchange_spares_a_file_that_someone_added(spark, folder, m
     stop_a_renaming_rerun(spark, folder, monkeypatch, BEFORE_CLEARING)
     Path(folder.path, "batch=M 04.2024_DE/checked.csv").touch()
     with pytest.raises(FileExistsError, match="checked.csv"):
-        csv_writer.finish_exchange(folder)
+        tables.finish_exchange(folder)
     assert [file.name for file in csv_files(folder)] == ["all M 04.2024.csv", "checked.csv"]
 
 
@@ -211,7 +220,7 @@ def test_an_exchange_whose_drafts_are_lost_keeps_the_earlier_file(spark, folder,
     stop_a_renaming_rerun(spark, folder, monkeypatch, BEFORE_CLEARING)
     for draft in data_files(folder):
         draft.unlink()
-    csv_writer.finish_exchange(folder)
+    tables.finish_exchange(folder)
     assert list(map(records, csv_files(folder))) == [[["n"], ["1"]]]
 
 
