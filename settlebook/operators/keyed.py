@@ -32,6 +32,21 @@ def look_up(
     return rows.join(lookup.withColumns(detached), list(keys), how).withColumns(detached)
 
 
+def probably_among(rows: DataFrame, keys: DataFrame, key: str, words: int) -> DataFrame:
+    """All rows whose ``key`` is in ``keys``, and some others, without shuffling the rows.
+
+    The keys become a Bloom filter in which each sets three bits of one 64-bit word. So at most
+    ``words`` rows are broadcast, however many keys there are. Of the other rows, about one in a
+    hundred passes at five keys to a word, and one in four at twenty.
+    """
+    word = F.pmod(F.shiftrightunsigned(F.xxhash64(key), 18), F.lit(words))
+    bit = f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {{}}) & 63))"
+    bits = F.expr(" | ".join(bit.format(shift) for shift in (0, 6, 12)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once, and only for these rows.
 

@@ -17,6 +17,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from settlebook.operators.keyed import probably_among
 from settlebook.sources.commits import Commit, Commits, Draft
 from settlebook.sources.folders import Folder
 from settlebook.sources.tables import partition_folders
@@ -27,6 +28,9 @@ BUCKET_BYTES = 32 << 20
 # Up to so many keys are looked up by broadcasting their hashes, so that the log is not shuffled.
 BROADCAST_KEYS = 4_000_000
 
+# More keys are joined to those rows of the log that pass a Bloom filter of so many words.
+FILTER_WORDS = 4_000_000
+
 
 class Run(NamedTuple):
     """The size of a run in bytes, and its number of buckets, which is a power of two."""
@@ -79,10 +83,12 @@ class ChangeLog:
                 scope = {str(bucket % run.buckets) for bucket in wanted}
                 found = partition_folders(self.commits.folder / name, "bucket", scope)
                 places += [f"{name}/{bucket.name}" for bucket in found]
+        rows = self.commits.read(commit.schema, places)
         if sum(wanted.values()) <= BROADCAST_KEYS:
             hashes = F.broadcast(hashes)
-        is_wanted = F.xxhash64(self._key) == F.col("_hash")
-        return self.commits.read(commit.schema, places).join(hashes, is_wanted, "left_semi")
+        else:
+            rows = probably_among(rows, keys, self._key, FILTER_WORDS)
+        return rows.join(hashes, F.xxhash64(self._key) == F.col("_hash"), "left_semi")
 
     def stage(self, rows: DataFrame) -> Draft:
         """Store rows as a run that is added to the log when it is committed."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlebook.cli import main
-from settlebook.operators.keyed import union_tables
+from settlebook.operators.keyed import probably_among, union_tables
 from settlebook.sources.commits import Commits, ConcurrentWriteError
 from settlebook.sources.versioned import VersionedTable
 from settlebook.streaming import change_log
@@ -97,3 +97,27 @@ def test_merging_runs_changes_no_sum(spark, folder, monkeypatch, broadcast_keys)
     assert values(log.read(version=1)) == [(key, 1) for key in range(20)]
     found = log.look_up(spark.range(3, 40, 11).toDF("key"))
     assert values(log.summed(found)) == [(3, 3), (25, -1)]
+
+
+@pytest.mark.parametrize("words, share", [(200, 0.02), (50, 0.3)])
+def test_a_bloom_filter_keeps_all_its_keys_and_few_others(spark, words, share):
+    rows = spark.range(51_000).selectExpr("nullif(id, 0) AS key")
+    keys = rows.where("key IS NULL OR key < 1000")
+    passed = {key for (key,) in probably_among(rows, keys, "key", words).collect()}
+    assert passed >= {None, *range(1, 1000)} and len(passed) - 1000 < share * 50_000
+    assert probably_among(rows, keys.limit(0), "key", words).isEmpty()
+
+
+def test_too_many_keys_to_broadcast_filter_the_log_before_its_shuffle(
+    spark, folder, monkeypatch, configure
+):
+    monkeypatch.setattr(change_log, "BROADCAST_KEYS", 20)
+    monkeypatch.setattr(change_log, "FILTER_WORDS", 20)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    log = ChangeLog(folder, "id", ["copies"])
+    log.append(spark.range(20_000).withColumn("copies", F.lit(1)))
+    found = log.look_up(spark.range(100))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    steps = ["Exchange hashpartitioning", "BroadcastHashJoin", "FileScan"]
+    assert sorted(steps, key=plan.index) == steps
+    assert sorted(row.id for row in found.collect()) == list(range(100))
