@@ -11,8 +11,10 @@ from settlebook import Close, CloseOptions, Inputs
 from settlebook.analytics.double_loads import duplicate_files
 from settlebook.analytics.settlements import reserve_rollforward
 from settlebook.analytics.variances import top_customers
+from settlebook.jobs import cleaning
 from settlebook.operators.keyed import first_per_key, look_up
 from settlebook.operators.ordered import LEVEL_BITS, with_previous_position, with_running_total
+from settlebook.sources import scratch
 from tests.support.golden import GERMANY
 from tests.support.tables import assert_same_rows, line, values
 
@@ -120,3 +122,32 @@ def test_skus_and_periods_are_parsed_after_the_lines_are_reduced(spark, golden_d
 def test_the_customer_ranking_is_cut_before_its_shuffle(spark, golden_dir, capsys):
     plan = physical_plan(top_customers(Close(Inputs(spark, golden_dir)).exceptions), capsys)
     assert "row_number(), 20, Partial" in plan
+
+
+@pytest.fixture
+def stored_tables(monkeypatch) -> list[DataFrame]:
+    """Gets the plan of every working table that is stored during a test."""
+    tables, store = [], scratch._stored
+
+    def note_and_store(rows, folder):
+        tables.append(rows)
+        return store(rows, folder)
+
+    monkeypatch.setattr(scratch, "_stored", note_and_store)
+    return tables
+
+
+@pytest.fixture
+def joins_on(spark, golden_dir, stored_tables, capsys):
+    """The kinds of join that a job plans on a key, when its inputs look small to Spark."""
+
+    def planned(key: str, job) -> set[str]:
+        for table in (job(spark, golden_dir), *stored_tables):
+            table.explain()
+        return set(re.findall(rf"(\w+Join) \[{key}#", capsys.readouterr().out))
+
+    return planned
+
+
+def test_cleaning_does_not_broadcast_the_substrings_of_skus(joins_on):
+    assert joins_on("code", cleaning.clean_statement_skus) == {"SortMergeJoin"}
