@@ -159,3 +159,7 @@ def test_refund_prediction_does_not_broadcast_the_substrings_of_skus(joins_on):
 
 def test_the_cleaning_impact_does_not_broadcast_the_substrings_of_skus(joins_on):
     assert joins_on("code", insights.sku_cleaning_impact) == {"SortMergeJoin"}
+
+
+def test_net_proceeds_do_not_broadcast_the_substrings_of_skus(joins_on):
+    assert joins_on("code", insights.sku_net_proceeds) == {"SortMergeJoin"}
