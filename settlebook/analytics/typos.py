@@ -13,7 +13,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlebook.operators.keyed import look_up
+from settlebook.operators.keyed import match_expanded
 from settlebook.session import shuffle_tasks
 
 MAX_DISTANCE = 2
@@ -54,7 +54,7 @@ def candidates(unknown: DataFrame, listed: DataFrame) -> DataFrame:
     )
     forms = _shortened_forms(_codes(_of_similar_length(unknown, listed)))
     probes = forms.select("sku", "code", "form").distinct()
-    return look_up(probes, index, ["form"], "inner").drop("form")
+    return match_expanded(probes, index, ["form"]).drop("form")
 
 
 def suggest_skus(used: DataFrame, products: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from settlebook import Close, CloseOptions, Inputs
 from settlebook.analytics.double_loads import duplicate_files
 from settlebook.analytics.settlements import reserve_rollforward
 from settlebook.analytics.variances import top_customers
-from settlebook.jobs import cleaning, insights, learning
+from settlebook.jobs import cleaning, insights, learning, matching
 from settlebook.operators.keyed import first_per_key, look_up
 from settlebook.operators.ordered import LEVEL_BITS, with_previous_position, with_running_total
 from settlebook.sources import scratch
@@ -163,3 +163,7 @@ def test_the_cleaning_impact_does_not_broadcast_the_substrings_of_skus(joins_on)
 
 def test_net_proceeds_do_not_broadcast_the_substrings_of_skus(joins_on):
     assert joins_on("code", insights.sku_net_proceeds) == {"SortMergeJoin"}
+
+
+def test_suggestions_do_not_broadcast_the_shortened_forms_of_skus(joins_on):
+    assert joins_on("form", matching.suggest_catalogue_skus) == {"SortMergeJoin"}
