@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from settlebook.functions.money import MONEY, total
 from settlebook.operators.controls import require_balanced
 from settlebook.operators.journals import JOURNAL
-from settlebook.plans.close import Close
+from settlebook.plans.close import journals_of
 from settlebook.plans.deliveries import brought_up_to_date, export_table, reissued_statement
 from settlebook.session import concurrently
 from settlebook.sources.erp_exports import EXPORTS
@@ -73,13 +73,13 @@ def adjust(
     def posted() -> DataFrame:
         table = PartitionedTable(folder / "posted_journals")
         if not table.exists():
-            table.write(Close(loaded).keep_journal_sources().journals)
+            table.write(journals_of(loaded))
         return table.read()
 
     def restated() -> DataFrame:
         statement = partial(reissued_statement, loaded["statement_lines"], statement_records)
         current = brought_up_to_date(loaded, statement, erp_files, loads, cumulative=False)
-        return Close(current).keep_journal_sources().journals
+        return journals_of(current)
 
     versions = concurrently(folder.spark, [posted, restated])
     draft = adjustment_history(folder).stage(adjusting_entries(*versions))

@@ -11,7 +11,7 @@ from settlebook import Close, CloseOptions, Inputs
 from settlebook.analytics.double_loads import duplicate_files
 from settlebook.analytics.settlements import reserve_rollforward
 from settlebook.analytics.variances import top_customers
-from settlebook.jobs import cleaning, insights, learning, matching
+from settlebook.jobs import cleaning, insights, journals, learning, matching
 from settlebook.operators.keyed import first_per_key, look_up
 from settlebook.operators.ordered import LEVEL_BITS, with_previous_position, with_running_total
 from settlebook.sources import scratch
@@ -167,3 +167,32 @@ def test_net_proceeds_do_not_broadcast_the_substrings_of_skus(joins_on):
 
 def test_suggestions_do_not_broadcast_the_shortened_forms_of_skus(joins_on):
     assert joins_on("form", matching.suggest_catalogue_skus) == {"SortMergeJoin"}
+
+
+def test_adjusting_stores_only_what_the_journals_read(spark, golden_dir, stored_tables):
+    assert journals.adjust_posted_journals(spark, golden_dir).isEmpty()
+    stored = [set(table.columns) for table in stored_tables]
+    assert ["principal" in columns for columns in stored if "delta" in columns] == [False, False]
+    assert ["sku" in columns for columns in stored if "commission" in columns] == [False, False]
+
+
+def test_item_fees_that_are_summed_in_one_row_come_apart_again(inputs_of):
+    commission, fulfilment = "Commission", "FBAPerUnitFulfillmentFee"
+    fees = [
+        ("A", commission, "-1"),
+        ("A", commission, "-2"),
+        ("A", fulfilment, "-4"),
+        ("B", commission, "unreadable"),
+        ("B", fulfilment, "-8"),
+        ("B", None, "16"),
+        (None, fulfilment, "0"),
+    ]
+    lines = [line("O1", description, amount, sku=sku) for sku, description, amount in fees]
+    sums = Close(inputs_of(statement_lines=lines)).summed_lines
+    assert values(sums, "sku", "amount_description", "line_count", "amount") == [
+        ("A", commission, 2, "-3.00"),
+        ("A", fulfilment, 1, "-4.00"),
+        ("B", fulfilment, 1, "-8.00"),
+        (None, fulfilment, 1, "0.00"),
+        (None, None, 1, "16.00"),
+    ]
