@@ -14,6 +14,7 @@ from settlebook.analytics.variances import top_customers
 from settlebook.jobs import cleaning, insights, journals, learning, matching
 from settlebook.operators.keyed import first_per_key, look_up
 from settlebook.operators.ordered import LEVEL_BITS, with_previous_position, with_running_total
+from settlebook.operators.skus import attach_product
 from settlebook.sources import scratch
 from tests.support.golden import GERMANY
 from tests.support.tables import assert_same_rows, line, values
@@ -169,6 +170,29 @@ def test_suggestions_do_not_broadcast_the_shortened_forms_of_skus(joins_on):
     assert joins_on("form", matching.suggest_catalogue_skus) == {"SortMergeJoin"}
 
 
+def test_the_cleaning_impact_does_not_broadcast_the_catalogue(joins_on):
+    assert joins_on("sku", insights.sku_cleaning_impact) == {"SortMergeJoin"}
+
+
+def test_a_best_seller_is_split_when_it_meets_the_catalogue(spark, configure, capsys):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        }
+    )
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "string(if(id % 3 = 0, 0, id)) AS sku", "sha1(string(id)) AS text"
+    )
+    products = spark.range(3).selectExpr(
+        "id AS row_seq", "string(id) AS sku", "'b' AS brand", "'' AS product", "'' AS product_type"
+    )
+    branded = attach_product(rows, products).agg(F.count_if(F.col("text") != F.col("brand")))
+    assert branded.collect()[0][0] == 20_002
+    assert "skew=true" in physical_plan(branded, capsys)
+
+
 def test_adjusting_stores_only_what_the_journals_read(spark, golden_dir, stored_tables):
     assert journals.adjust_posted_journals(spark, golden_dir).isEmpty()
     stored = [set(table.columns) for table in stored_tables]
