@@ -193,6 +193,27 @@ def test_a_best_seller_is_split_when_it_meets_the_catalogue(spark, configure, ca
     assert "skew=true" in physical_plan(branded, capsys)
 
 
+@pytest.fixture
+def broadcasts_of(spark, golden_dir, stored_tables, capsys):
+    """The broadcast joins of a job, both those planned and those chosen while it runs."""
+
+    def executed(job) -> list[str]:
+        for table in (job(spark, golden_dir), *stored_tables):
+            assert table.collect()
+            table.explain()
+        return re.findall(r"Broadcast\w+Join.*", capsys.readouterr().out)
+
+    return executed
+
+
+def test_refund_prediction_broadcasts_no_table(broadcasts_of):
+    assert broadcasts_of(learning.predict_order_refunds) == []
+
+
+def test_the_cleaning_impact_broadcasts_no_table(broadcasts_of):
+    assert broadcasts_of(insights.sku_cleaning_impact) == []
+
+
 def test_adjusting_stores_only_what_the_journals_read(spark, golden_dir, stored_tables):
     assert journals.adjust_posted_journals(spark, golden_dir).isEmpty()
     stored = [set(table.columns) for table in stored_tables]
