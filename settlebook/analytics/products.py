@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from settlebook.functions.dates import posted_day
 from settlebook.functions.money import MONEY, cents, total
 from settlebook.operators import skus
-from settlebook.operators.keyed import look_up
+from settlebook.operators.keyed import look_up, look_up_large
 from settlebook.operators.ordered import with_running_total
 from settlebook.operators.statement import amount_lines
 from settlebook.sources.scratch import materialize
@@ -72,7 +72,7 @@ def net_proceeds(lines: DataFrame, products: DataFrame) -> DataFrame:
         "country", "net", (F.col("at_or_above") - F.col("count") + 1).alias("net_rank")
     )
     charges = (F.col("net") - F.col("sold") - F.col("refunded")).cast(MONEY).alias("charges")
-    return look_up(_with_brand(proceeds, products), ranks, ["country", "net"]).select(
+    return look_up_large(_with_brand(proceeds, products), ranks, ["country", "net"]).select(
         "country", "sku", "brand", "order_count", "sold", "refunded", charges, "net", "net_rank"
     )
 

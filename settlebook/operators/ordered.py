@@ -41,9 +41,11 @@ def with_running_total(
         *block_keys, (F.col("_through") - F.col("_sum")).alias("_offset")
     )
     within_block = F.sum(value).over(Window.partitionBy(*block_keys).orderBy(position))
+    # Spark overrates the offsets, which come from a join, and would broadcast the rows instead.
+    # The window has already sorted those by block, so merging costs them no further shuffle.
     return (
         blocked.withColumn(name, within_block)
-        .join(offsets, block_keys)
+        .join(offsets.hint("merge"), block_keys)
         .withColumn(name, F.col(name) + F.col("_offset"))
         .drop(block, "_offset")
     )

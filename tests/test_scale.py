@@ -214,6 +214,10 @@ def test_the_cleaning_impact_broadcasts_no_table(broadcasts_of):
     assert broadcasts_of(insights.sku_cleaning_impact) == []
 
 
+def test_net_proceeds_broadcast_no_table(broadcasts_of):
+    assert broadcasts_of(insights.sku_net_proceeds) == []
+
+
 def test_adjusting_stores_only_what_the_journals_read(spark, golden_dir, stored_tables):
     assert journals.adjust_posted_journals(spark, golden_dir).isEmpty()
     stored = [set(table.columns) for table in stored_tables]
