@@ -50,15 +50,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the strings of 400 bytes that occur more than once.
 
     In the remaining ``text``, what a cut has left of a character is replaced by U+FFFD.
+
+    A repeated passage of over 50 words may be too short to be cut. ``has_repeated_passage`` says
+    whether the document had any, cut or not, and ``n_passage_bytes`` how much of it they cover.
     """
     docs = _texts(spark, data_dir).withColumn("n_bytes", F.length(utf8()).cast("long"))
-    return repeats.remove_repeats(docs, min_bytes=400).select(
+    covered = F.aggregate("passages", F.lit(0), lambda total, span: total + (span.end - span.start))
+    return repeats.remove_repeats(docs, min_bytes=400, passage_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
         F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        (F.size("passages") > 0).alias("has_repeated_passage"),
+        covered.cast("long").alias("n_passage_bytes"),
     )
 
 

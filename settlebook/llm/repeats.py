@@ -8,13 +8,17 @@ disk, so its memory does not depend on the size of the shard.
 
 An anchor that very many excerpts share would overload its shard. Its excerpts are reduced to the
 distinct ones, which are sharded anew by longer anchors. The longest anchor covers a whole window,
-so that nothing but copies, which are counted before they are shuffled, can pile up under it.
+so that little but copies, which are counted before they are shuffled, can pile up under it.
+
+Passages of words are found in the same way, with a word in the place of each byte. A task then
+also holds the distinct words of its shard.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +28,9 @@ from pyspark.sql import functions as F
 from settlebook.llm.common.arrays import flat_bytes, merge_spans, offsets_of
 from settlebook.llm.common.documents import document_key, join_findings, utf8
 from settlebook.llm.common.tasks import schema_with, slices, with_computed
-from settlebook.llm.suffixes.anchors import stretches
+from settlebook.llm.suffixes.anchors import Stretches, stretches, word_stretches
 from settlebook.llm.suffixes.external import Workspace
-from settlebook.llm.suffixes.shard import repeated_windows
+from settlebook.llm.suffixes.shard import repeated_windows, repeated_word_windows
 from settlebook.operators.keyed import look_up
 from settlebook.session import shuffle_tasks
 from settlebook.sources.scratch import Scratch, freeing_shuffles, materialize
@@ -35,6 +39,18 @@ from settlebook.tasks import Batches, map_batches
 SHARD_BYTES = 64 << 20
 
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+_SPANS = "array<struct<start: int, end: int>>"
+
+
+class _Unit(NamedTuple):
+    """What windows are made of: how texts are divided into stretches, and shards are searched."""
+
+    stretches: Callable[..., Stretches]
+    search: Callable[..., Batches]
+
+
+_BYTES = _Unit(stretches, repeated_windows)
+_WORDS = _Unit(word_stretches, repeated_word_windows)
 
 
 def find_repeats(
@@ -49,32 +65,48 @@ def find_repeats(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    texts = docs.select(document_key().alias("key"), utf8().alias("data"))
-    texts = texts.where(F.length("data") >= min_bytes).withColumn("copied", F.lit(False))
-    anchor_lengths = [max(min_bytes // 4, 1), min_bytes - min_bytes // 10, min_bytes]
-    span = F.struct("start", (F.col("start") + F.col("windows") + (min_bytes - 1)).alias("end"))
-    with freeing_shuffles(docs.sparkSession), Scratch() as scratch:
-        runs = _repeated_runs(texts, min_bytes, anchor_lengths, crowd, space, scratch)
-        return materialize(runs.groupBy("key").agg(F.collect_set(span).alias("repeats")), "repeats")
+    return _find(docs, _BYTES, min_bytes, crowd, space)
+
+
+def find_passages(
+    docs: DataFrame, min_words: int, crowd: int = 1024, space: Workspace = Workspace()
+) -> DataFrame:
+    """Like ``find_repeats`` for ``min_words`` words in a row; the byte spans are ``passages``.
+
+    Words are compared whole and exactly, whatever ASCII white space lies between them. So a passage
+    is found however few bytes it has, and also where its lines are broken differently.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
+    return _find(docs, _WORDS, min_words, crowd, space).withColumnRenamed("repeats", "passages")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, **limits) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, passage_words: int | None = None, **limits
+) -> DataFrame:
     """Add ``repeats``, the maximal runs of repeated bytes, and ``kept``, all other bytes in a row.
 
     A null text is empty. Every row is a document, whether its id is null or repeated, so two equal
     rows lose their text to each other. Columns called repeats or kept are replaced. A cut may fall
     inside a character; ``without_repeats`` gives valid text. An empty table stays empty. A very
     long text is sorted in excerpts like any other, but one task holds it whole to cut it.
+
+    With ``passage_words``, also add or replace ``passages``: the maximal spans of what
+    ``find_passages`` finds for that many words. They are only reported, and change no cut.
     """
 
-    def cut(texts: pa.Array, repeats: pa.Array) -> list[pa.Array]:
+    def cut(texts: pa.Array, repeats: pa.Array, *passages: pa.Array) -> list[pa.Array]:
         spans = _merged(repeats)
         kept = map(b"".join, map(_between, texts.to_pylist(), spans))
-        return [pa.array(spans, pa.list_(_SPAN)), pa.array(list(kept), pa.binary())]
+        reported = (pa.array(_merged(each), pa.list_(_SPAN)) for each in passages)
+        return [pa.array(spans, pa.list_(_SPAN)), pa.array(list(kept), pa.binary()), *reported]
 
     joined = join_findings(docs, find_repeats(docs, min_bytes, **limits))
-    added = "repeats array<struct<start: int, end: int>>, kept binary"
-    return with_computed(joined, [utf8(), F.col("repeats")], added, cut)
+    inputs, added = [utf8(), F.col("repeats")], f"repeats {_SPANS}, kept binary"
+    if passage_words is not None:
+        joined = join_findings(joined, find_passages(docs, passage_words, **limits))
+        inputs, added = [*inputs, F.col("passages")], f"{added}, passages {_SPANS}"
+    return with_computed(joined, inputs, added, cut)
 
 
 def without_repeats(
@@ -120,35 +152,49 @@ def _between(data: bytes, spans: Sequence[tuple[int, int]]) -> list[bytes]:
     return [data[start:end] for start, end in zip(edges[::2], edges[1::2])]
 
 
+def _find(docs: DataFrame, unit: _Unit, window: int, crowd: int, space: Workspace) -> DataFrame:
+    texts = docs.select(document_key().alias("key"), utf8().alias("data"))
+    texts = texts.where(F.length("data") >= window).withColumn("copied", F.lit(False))
+    anchor_lengths = [max(window // 4, 1), window - window // 10, window]
+    span = F.struct("start", (F.col("start") + F.col("windows") + (window - 1)).alias("end"))
+    with freeing_shuffles(docs.sparkSession), Scratch() as scratch:
+        runs = _repeated_runs(texts, unit, window, anchor_lengths, crowd, space, scratch)
+        return materialize(runs.groupBy("key").agg(F.collect_set(span).alias("repeats")), "repeats")
+
+
 def _repeated_runs(
     texts: DataFrame,
+    unit: _Unit,
     window: int,
     anchor_lengths: Sequence[int],
     crowd: int,
     space: Workspace,
     scratch: Scratch,
 ) -> DataFrame:
-    """From key, data and copied, the runs of repeated windows: key, start and windows."""
+    """From key, data and copied, the runs of repeated windows: key, start and windows.
+
+    Whatever the unit, a run or a stretch covers ``windows + window - 1`` bytes from its start.
+    """
     if not anchor_lengths:
-        windows = F.length("data") - (window - 1)
-        whole = {"start": F.lit(0), "windows": windows, "anchor": F.xxhash64("data")}
+        # Excerpts of different lengths can hold the same window, so they keep their last anchor.
+        whole = {"start": F.lit(0), "windows": F.length("data") - (window - 1)}
         (size,) = texts.agg(F.sum(F.length("data"))).first()
-        return _search_shards(texts.withColumns(whole), size or 0, window, space, scratch)
+        return _search_shards(texts.withColumns(whole), size or 0, unit, window, space, scratch)
 
-    suspects = _suspects(texts, window, anchor_lengths[0], crowd, scratch)
+    suspects = _suspects(texts, unit, window, anchor_lengths[0], crowd, scratch)
     stretch_bytes = F.when(~F.col("crowded"), F.col("windows") + (window - 1))
     wanted = suspects.select(F.inline("wanted"))
     size, has_crowds = wanted.agg(F.sum(stretch_bytes), F.bool_or("crowded")).first()
     excerpts = _excerpts(suspects, window, crowded=False)
-    runs = _search_shards(excerpts, size or 0, window, space, scratch)
+    runs = _search_shards(excerpts, size or 0, unit, window, space, scratch)
     if not has_crowds:
         return runs
 
     crowded = _excerpts(suspects, window, crowded=True)
     copied = (F.count("*") > 1) | F.bool_or("copied")
-    distinct = crowded.groupBy("data").agg(copied.alias("copied")).withColumn("key", _digest())
-    distinct = scratch.materialize(distinct, "crowd")
-    found = _repeated_runs(distinct, window, anchor_lengths[1:], crowd, space, scratch)
+    distinct = crowded.groupBy("anchor", "data").agg(copied.alias("copied"))
+    distinct = scratch.materialize(distinct.withColumn("key", _digest()), "crowd")
+    found = _repeated_runs(distinct, unit, window, anchor_lengths[1:], crowd, space, scratch)
     found = scratch.materialize(found.toDF("digest", "within", "windows"), "runs")
     places = crowded.select("key", "start", _digest().alias("digest"))
     placed = look_up(places, found, ["digest"], "inner")
@@ -160,13 +206,13 @@ def _digest() -> Column:
 
 
 def _suspects(
-    texts: DataFrame, window: int, anchor_bytes: int, crowd: int, scratch: Scratch
+    texts: DataFrame, unit: _Unit, window: int, anchor_length: int, crowd: int, scratch: Scratch
 ) -> DataFrame:
     """The texts that have anchors which occur more than once, with those stretches: ``wanted``."""
 
     def anchor_windows(batches: Batches) -> Batches:
         for batch in slices(batches):
-            found = stretches(*flat_bytes(batch["data"]), window, anchor_bytes)
+            found = unit.stretches(*flat_bytes(batch["data"]), window, anchor_length)
             copied = batch["copied"].to_numpy(zero_copy_only=False)[found.row]
             columns = {
                 "key": batch["key"].take(found.row),
@@ -211,7 +257,7 @@ def _excerpts(suspects: DataFrame, window: int, crowded: bool) -> DataFrame:
 
 
 def _search_shards(
-    excerpts: DataFrame, size: int, window: int, space: Workspace, scratch: Scratch
+    excerpts: DataFrame, size: int, unit: _Unit, window: int, space: Workspace, scratch: Scratch
 ) -> DataFrame:
     """Sort the suffixes of each shard, and store the runs of repeated windows that this shows.
 
@@ -232,5 +278,5 @@ def _search_shards(
         .select("key", "start", "windows", "copied", to_sort)
     )
     schema = schema_with(shards, ["key"], "start int, windows int")
-    search = partial(repeated_windows, window=window, space=space)
+    search = partial(unit.search, window=window, space=space)
     return scratch.materialize(map_batches(shards, search, schema), "runs")

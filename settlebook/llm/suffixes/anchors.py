@@ -12,8 +12,10 @@ from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+from xxhash import xxh64_intdigest
 
-from settlebook.llm.common.arrays import chunks, ranges, run_starts
+from settlebook.llm.common.arrays import chunks, offsets_of, ranges, run_starts
+from settlebook.llm.suffixes.words import split_words
 
 _BASE = 0x9E3779B97F4A7C15
 _WINDOWS_PER_STEP = 1 << 16
@@ -86,3 +88,19 @@ def stretches(data: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes:
         anchor=anchors[np.searchsorted(changes, starts, "right") - 1].view(np.int64),
         recurs=np.searchsorted(recurrences, ends) > np.searchsorted(recurrences, starts, "right"),
     )
+
+
+def word_stretches(
+    data: np.ndarray, offsets: np.ndarray, window: int, anchor_words: int
+) -> Stretches:
+    """The ``stretches`` of windows of words, located in bytes. Texts may be too short for any."""
+    words, hashes = split_words(data, offsets, xxh64_intdigest)
+    counts = np.diff(words.offsets)
+    is_long = counts >= window
+    if not is_long.any():
+        return Stretches(*np.zeros((4, 0), np.int64), recurs=np.zeros(0, bool))
+    hashes = hashes[np.repeat(is_long, counts)]
+    found = stretches(hashes, offsets_of(counts[is_long]), window, anchor_words)
+    row = np.flatnonzero(is_long)[found.row]
+    located = words.in_bytes(words.offsets[row] + found.start, found.windows, window)
+    return found._replace(row=row, **located)

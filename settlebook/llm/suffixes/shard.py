@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import count
 from typing import IO
 
 import numpy as np
@@ -14,10 +16,11 @@ from settlebook.llm.common.arrays import chunks, flat_bytes, offsets_of, ranges,
 from settlebook.llm.common.tasks import slices
 from settlebook.llm.suffixes.external import Array, Workspace
 from settlebook.llm.suffixes.induced_sort import sort_suffixes
+from settlebook.llm.suffixes.words import Words, split_words
 from settlebook.tasks import Batches
 
-# The symbols of a shard's text: its end, the end of an excerpt, and then the 256 bytes.
-END, SEPARATOR, FIRST_BYTE = range(3)
+# The symbols of a shard's text: its end, the end of an excerpt, and then the bytes or words.
+END, SEPARATOR, FIRST_SYMBOL = range(3)
 
 
 def repeated_windows(excerpts: Batches, window: int, space: Workspace) -> Batches:
@@ -28,13 +31,25 @@ def repeated_windows(excerpts: Batches, window: int, space: Workspace) -> Batche
     """
     with space.spool() as owners:
         text = space.concatenate(_lay_out(excerpts, owners), np.uint16)
-        is_repeated = _mark_repeats(text, window, space)
+        is_repeated = _mark_repeats(text, FIRST_SYMBOL + 256, window, space)
         end = owners.tell()
         owners.seek(0)
         while owners.tell() < end:
             yield _runs(pickle.load(owners), is_repeated)
 
 
+def repeated_word_windows(excerpts: Batches, window: int, space: Workspace) -> Batches:
+    """The ``repeated_windows`` of words, located in bytes. The distinct words stay in memory."""
+    symbols = defaultdict(count(FIRST_SYMBOL).__next__)
+    with space.spool() as owners:
+        text = space.concatenate(_lay_out_words(excerpts, owners, symbols.__getitem__), np.int32)
+        is_repeated = _mark_repeats(text, FIRST_SYMBOL + len(symbols), window, space)
+        end = owners.tell()
+        owners.seek(0)
+        while owners.tell() < end:
+            yield _word_runs(*pickle.load(owners), window, is_repeated)
+
+
 def _lay_out(excerpts: Batches, owners: IO[bytes]) -> Iterator[np.ndarray]:
     """Yield the text of the shard, and note in ``owners`` where each excerpt lies in it."""
     written = 0
@@ -45,13 +60,29 @@ def _lay_out(excerpts: Batches, owners: IO[bytes]) -> Iterator[np.ndarray]:
         pickle.dump(notes.append_column("place", pa.array(places[:-1])), owners)
         written = places[-1]
         content, offsets = flat_bytes(batch["data"].drop_null())
-        yield np.insert(content.astype(np.uint16) + FIRST_BYTE, offsets[1:], SEPARATOR)
+        yield np.insert(content.astype(np.uint16) + FIRST_SYMBOL, offsets[1:], SEPARATOR)
     yield np.array([END])
 
 
-def _mark_repeats(text: Array, window: int, space: Workspace) -> Array:
+def _lay_out_words(
+    excerpts: Batches, owners: IO[bytes], symbol_of: Callable[[bytes], int]
+) -> Iterator[np.ndarray]:
+    """Like ``_lay_out`` with one symbol for each word, and note where the words lie too."""
+    written = 0
+    for batch in slices(excerpts):
+        words, symbols = split_words(*flat_bytes(batch["data"].fill_null(b"")), symbol_of)
+        counts = np.diff(words.offsets)
+        places = written + offsets_of(counts + (counts > 0))
+        notes = batch.drop_columns("data").take(np.arange(batch.num_rows))
+        pickle.dump((notes.append_column("place", pa.array(places[:-1])), words), owners)
+        written = places[-1]
+        yield np.insert(symbols.astype(np.int32), words.offsets[1:][counts > 0], SEPARATOR)
+    yield np.array([END])
+
+
+def _mark_repeats(text: Array, symbols: int, window: int, space: Workspace) -> Array:
     """Whether the suffix at each position shares ``window`` symbols with a neighbour in order."""
-    order, lcp = sort_suffixes(text, FIRST_BYTE + 256, space)
+    order, lcp = sort_suffixes(text, symbols, space)
 
     def marks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for chunk in chunks(len(text), space.block):
@@ -78,3 +109,23 @@ def _runs(owners: pa.RecordBatch, is_repeated: Array) -> pa.RecordBatch:
         "windows": np.append(np.diff(firsts, append=len(hits)), windows[whole]).astype(np.int32),
     }
     return pa.record_batch(runs)
+
+
+def _word_runs(
+    owners: pa.RecordBatch, words: Words, window: int, is_repeated: Array
+) -> pa.RecordBatch:
+    in_words = {
+        "key": np.arange(owners.num_rows),
+        "start": words.offsets[:-1],
+        "windows": np.diff(words.offsets) - (window - 1),
+        "place": owners["place"],
+        "copied": owners["copied"],
+    }
+    single = pa.record_batch(in_words).filter(pc.invert(owners["copied"]))
+    row, first, windows = (column.to_numpy() for column in _runs(single, is_repeated).columns)
+    runs = {"key": owners["key"].take(row), **words.in_bytes(first, windows, window)}
+    runs["start"] += owners["start"].to_numpy()[row]
+    copies = owners.filter(owners["copied"])
+    return pa.record_batch(
+        {name: pa.concat_arrays([pa.array(runs[name]), copies[name]]) for name in runs}
+    )

@@ -94,6 +94,21 @@ def repeated_spans(texts: list[str | None], length: int) -> list[list[tuple[int,
     return spans
 
 
+def passage_spans(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]:
+    contents = [(text or "").encode() for text in texts]
+    words = [data.split() for data in contents]
+    windows = [[tuple(own[i : i + length]) for i in range(len(own) - length + 1)] for own in words]
+    counts = Counter(window for own in windows for window in own)
+    spans = []
+    for data, own in zip(contents, windows):
+        places, marks = list(re.finditer(rb"\S+", data)), bytearray(len(data))
+        for first in (first for first, window in enumerate(own) if counts[window] > 1):
+            start, end = places[first].start(), places[first + length - 1].end()
+            marks[start:end] = b"x" * (end - start)
+        spans.append([run.span() for run in re.finditer(b"x+", marks)])
+    return spans
+
+
 def outside(text: str | None, spans: list[tuple[int, int]]) -> bytes:
     data = bytearray((text or "").encode())
     for start, end in reversed(spans):

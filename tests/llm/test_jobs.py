@@ -40,10 +40,13 @@ def test_job_gives_the_rows_of_its_sql(spark, sample_dir, name):
 
 def test_repeated_passages(spark, sample_dir, texts):
     expected = Counter()
+    passages = dict(zip(texts, support.passage_spans([*texts.values()], 51)))
     for (doc_id, text), spans in zip(texts.items(), support.repeated_spans([*texts.values()], 400)):
         size, kept = len(text.encode()), support.outside(text, spans)
         left = kept.decode(errors="replace")
-        expected[doc_id, size, size - len(kept), len(spans), digest(kept), left] += 1
+        cuts = doc_id, size, size - len(kept), len(spans), digest(kept), left
+        covered = sum(end - start for start, end in passages[doc_id])
+        expected[(*cuts, covered > 0, covered)] += 1
     assert rows_of(jobs.repeated_passages(spark, sample_dir)) == expected
 
 

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from settlebook.llm import repeats
+from settlebook.llm import jobs, repeats
 from settlebook.llm.common.arrays import flat_bytes
 from settlebook.llm.suffixes.anchors import stretches
 from settlebook.llm.suffixes.external import Workspace
@@ -22,6 +22,7 @@ from tests.llm.support import (
     CLASHING,
     documents,
     outside,
+    passage_spans,
     prose,
     repeated_spans,
     rows_of,
@@ -153,6 +154,39 @@ def test_more_text_makes_more_shards_and_not_larger_ones(spark, monkeypatch):
     assert counts[0] >= 2 * len(text) / 1000 > 8
 
 
+def test_a_run_of_one_window_is_found_in_a_crowd_of_longer_runs(spark):
+    texts = [letter * size for letter in "abcdef" for size in (40, 41, 42)]
+    assert_cut_like_brute_force(spark, texts, 40, crowd=2)
+
+
+def test_a_passage_of_51_words_is_reported_even_if_it_is_too_short_to_be_cut(spark, tmp_path):
+    rng = Random(7)
+    over, under = prose(rng, 51), prose(rng, 50)
+    texts = [f"1 {over} 2", "3 " + over.replace(" ", "\n"), f"4 {under} 5", f"6 {under} 7", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(jobs.repeated_passages(spark, str(tmp_path)).collect())
+    assert [(row.n_removed, row.text) for row in rows] == [(0, text or "") for text in texts]
+    reported = [(row.has_repeated_passage, row.n_passage_bytes) for row in rows]
+    assert reported == [(True, len(over))] * 2 + [(False, 0)] * 3
+
+
+@pytest.mark.parametrize(("length", "crowd"), [(12, 2), (12, 1024), (1, 1024), (400, 1024)])
+def test_passages_of_words_equal_those_of_brute_force(spark, length, crowd):
+    rng = Random(8)
+    passage, split, copy = prose(rng, 20, "aé").split(), prose(rng, 12).split(), prose(rng, 30)
+    texts = [copy, copy, copy + "s", None, "", " \n" * 300, prose(rng, 90)]
+    texts += [2 * f"{prose(rng, 12)} "]
+    texts += [" ".join(words) for words in (split[:6], split[6:], split)]
+    texts += [f"{word} " * times for word in "uvwxyz" for times in (11, 12, 13, 14)]
+    for space in rng.choices([" ", "\t", " \r\n"], k=60):
+        texts.append(prose(rng, 5) + space.join(passage[rng.randrange(9) :]) + prose(rng, 5))
+    ids = [0, 0, None, *range(3, len(texts))]
+    limits = {"crowd": crowd, "space": Workspace(512, 4096)}
+    result = repeats.remove_repeats(documents(spark, texts, ids), 1000, length, **limits).collect()
+    found = Counter((row.doc_id, tuple(map(tuple, row.passages))) for row in result)
+    assert found == Counter(zip(ids, map(tuple, passage_spans(texts, length))))
+
+
 def test_cut_texts_stay_valid_and_keep_their_columns(spark):
     texts = ["Aé-shared-ü!", "Bĩ-shared-ö?", " copy of it ", " copy of it\n", " ", None]
     docs = with_clashing_columns(documents(spark, texts).selectExpr("*", "-1 AS n", "0 AS kept"))
